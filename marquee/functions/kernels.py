@@ -1,0 +1,278 @@
+"""What one task does with one block of a matrix, as functions from Arrow tables to an Arrow table.
+
+Spark cuts the matrices into blocks of bounded size, routes them and merges the results; see
+``operators.tiles`` and ``operators.factorization``.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+
+from marquee.functions.scores import SCALE, TIE_MARGIN
+
+# These functions travel with their tasks, so executors need NumPy and Arrow but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+MATCHES = "id bigint, target bigint, score double"
+SHARED_MATCHES = f"{MATCHES}, shared bigint"
+PARTIAL_VECTORS = "id bigint, block int, vector array<double>"
+ROUTED_VECTORS = "id bigint, blocks array<int>, vector array<double>"
+
+_QUERIES_AT_ONCE = 256
+_CELLS_AT_ONCE = 4096
+_DENSE_FEATURES = 256
+
+
+def _lists(table: pa.Table | pa.RecordBatch, name: str) -> tuple[np.ndarray, pa.Array]:
+    """A list column as the row number of every element, and the elements."""
+    column = table[name]
+    lists = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    return lists.value_parent_indices().to_numpy(), lists.flatten()
+
+
+def _fields(structs: pa.StructArray) -> list[np.ndarray]:
+    return [field.to_numpy(zero_copy_only=False) for field in structs.flatten()]
+
+
+def _matrix(table: pa.Table | pa.RecordBatch) -> np.ndarray:
+    column = table["vector"]
+    lists = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    return lists.flatten().to_numpy().reshape(table.num_rows, -1)
+
+
+def _vectors(matrix: np.ndarray) -> pa.ListArray:
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * np.int32(matrix.shape[1])
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
+def _spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The positions of several ranges, one range after the other."""
+    return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
+
+
+def _places(groups: np.ndarray) -> np.ndarray:
+    """Each element's place, from 0, within its run of an ascending array."""
+    return np.arange(len(groups)) - np.searchsorted(groups, groups)
+
+
+def _best_matches(queries: pa.Table, target_ids: np.ndarray, score: Callable[[slice], np.ndarray]) -> pa.Table:
+    """For every query its ``depth`` best targets that reach its ``floor`` and are not ``excluded``."""
+    ids, depths, floors = (queries[name].to_numpy() for name in ("id", "depth", "floor"))
+    owners, excluded = _lists(queries, "excluded")
+    present = np.isin(excluded.to_numpy(), target_ids)
+    owners, excluded = owners[present], np.searchsorted(target_ids, excluded.to_numpy()[present])
+    found = []
+    for start in range(0, len(ids), _QUERIES_AT_ONCE):
+        part = slice(start, start + _QUERIES_AT_ONCE)
+        scores = score(part)
+        masked = slice(*np.searchsorted(owners, [part.start, part.stop]))
+        scores[owners[masked] - start, excluded[masked]] = -np.inf
+        last = max(len(target_ids) - depths[part].max(), 0)
+        cut = np.maximum(np.partition(scores, last, axis=1)[:, last], floors[part]) - TIE_MARGIN
+        rows, columns = np.nonzero(scores > cut[:, None])
+        order = np.lexsort((-np.floor(scores[rows, columns] * SCALE + 0.5), rows))
+        kept = order[_places(rows) < depths[part][rows]]
+        rows, columns = rows[kept], columns[kept]
+        found.append((ids[part][rows], target_ids[columns], scores[rows, columns]))
+    return pa.table([np.concatenate(column) for column in zip(*found)], ["id", "target", "score"])
+
+
+def dense_matches(queries: pa.Table, targets: pa.Table) -> pa.Table:
+    """The best inner products between two blocks of dense vectors."""
+    targets = targets.sort_by("id")
+    left, right = _matrix(queries), _matrix(targets).T
+    return _best_matches(queries, targets["id"].to_numpy(), lambda part: left[part] @ right)
+
+
+def feature_matches(queries: pa.Table, targets: pa.Table) -> pa.Table:
+    """The best inner products between two blocks of (feature, weight) lists.
+
+    The commonest features are multiplied as dense matrices, the others through lists of their holders.
+    """
+    targets = targets.sort_by("id")
+    (askers, asked), (holders, held) = _lists(queries, "features"), _lists(targets, "features")
+    (asked_keys, asked_weights), (held_keys, held_weights) = _fields(asked), _fields(held)
+    keys, numbers = np.unique(np.concatenate([asked_keys, held_keys]), return_inverse=True)
+    counts = np.bincount(numbers[len(askers) :], minlength=len(keys))
+    by_count = np.argsort(-counts, kind="stable")
+    asked_keys, held_keys = np.split(np.argsort(by_count)[numbers], [len(askers)])
+    counts, by_key = counts[by_count], np.argsort(held_keys, kind="stable")
+    holders, held_keys, held_weights = holders[by_key], held_keys[by_key], held_weights[by_key]
+    starts = np.cumsum(counts) - counts
+
+    def dense(size: int, rows: np.ndarray, columns: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        matrix, common = np.zeros((size, _DENSE_FEATURES)), columns < _DENSE_FEATURES
+        matrix[rows[common], columns[common]] = weights[common]
+        return matrix
+
+    left = dense(queries.num_rows, askers, asked_keys, asked_weights)
+    right = dense(targets.num_rows, holders, held_keys, held_weights).T
+
+    def score(part: slice) -> np.ndarray:
+        scores = left[part] @ right
+        mine = np.arange(*np.searchsorted(askers, [part.start, part.stop]))
+        mine = mine[asked_keys[mine] >= _DENSE_FEATURES]
+        lengths = counts[asked_keys[mine]]
+        theirs = _spans(starts[asked_keys[mine]], lengths)
+        cells = np.repeat((askers[mine] - part.start) * targets.num_rows, lengths) + holders[theirs]
+        np.add.at(scores.reshape(-1), cells, np.repeat(asked_weights[mine], lengths) * held_weights[theirs])
+        return scores
+
+    return _best_matches(queries, targets["id"].to_numpy(), score)
+
+
+def _leaders(rows: np.ndarray, weights: np.ndarray, depth: int, margin: float) -> np.ndarray:
+    """The rows of a column that can be among the ``depth`` best on the strength of this column alone."""
+    order = np.lexsort((rows, -weights))
+    order = order[weights[order] >= weights[order[depth - 1]] - margin]
+    return rows[order[_places(-weights[order]) < depth]]
+
+
+def sparse_matches(queries: pa.Table, targets: pa.Table, depth: int) -> pa.Table:
+    """The ``depth`` best inner products of each row of a sparse block with the other rows of another.
+
+    Both blocks come column by column, as (row, weight) lists over the same columns, with positive weights.
+    A column far longer than all others of a query is not walked: it is looked up for the rows found through
+    the others, and of the rows that share nothing else only its leaders can matter.
+    """
+    columns, asked = _lists(queries.sort_by("column"), "entries")
+    held_columns, held = _lists(targets.sort_by("column"), "entries")
+    (askers, asked_weights), (holders, held_weights) = _fields(asked), _fields(held)
+    target_ids, holders = np.unique(holders, return_inverse=True)
+    sizes = np.bincount(held_columns)
+    starts = np.cumsum(sizes) - sizes
+    by_asker = np.argsort(askers, kind="stable")
+    ids, firsts = np.unique(askers[by_asker], return_index=True)
+    margin = TIE_MARGIN / asked_weights.min()
+    slots, leaders, found = np.zeros(len(target_ids), np.int64), {}, []
+
+    for own_id, mine in zip(ids, np.split(by_asker, firsts[1:])):
+        lengths = sizes[columns[mine]]
+        longest = lengths.argmax()
+        dominant = lengths[longest] > 4 * (lengths.sum() - lengths[longest] + depth)
+        if dominant:
+            lengths[longest] = 0
+        walked = _spans(starts[columns[mine]], lengths)
+        rows, products = holders[walked], held_weights[walked] * np.repeat(asked_weights[mine], lengths)
+        if dominant:
+            column = columns[mine[longest]]
+            crowd = slice(starts[column], starts[column] + sizes[column])
+            if column not in leaders:
+                leaders[column] = _leaders(holders[crowd], held_weights[crowd], depth + 1, margin)
+            rows = np.concatenate([rows, leaders[column]])
+
+        slots[rows] = np.arange(len(rows))
+        slot = slots[rows]
+        distinct = np.flatnonzero((slot == np.arange(len(rows))) & (target_ids[rows] != own_id))
+        scores = np.bincount(slot[: len(walked)], products, len(rows))[distinct].astype(float, copy=False)
+        shared = np.bincount(slot[: len(walked)], None, len(rows))[distinct]
+        rows = rows[distinct]
+        if dominant:
+            at = crowd.start + np.searchsorted(holders[crowd][:-1], rows)
+            scores += np.where(holders[at] == rows, held_weights[at] * asked_weights[mine[longest]], 0.0)
+            shared += holders[at] == rows
+
+        cut = np.partition(scores, -depth)[-depth] - TIE_MARGIN if len(rows) > depth else 0.0
+        near = np.flatnonzero(scores >= cut)
+        best = near[np.lexsort((rows[near], -np.floor(scores[near] * SCALE + 0.5)))[:depth]]
+        found.append((np.full(len(best), own_id), target_ids[rows[best]], scores[best], shared[best]))
+    return pa.table([np.concatenate(column) for column in zip(*found)], ["id", "target", "score", "shared"])
+
+
+def nearest_pivots(batches: Iterator[pa.RecordBatch], pivots: np.ndarray, count: int) -> Iterator[pa.RecordBatch]:
+    """Add to each vector the numbers of its ``count`` nearest pivots, the nearest first."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, _QUERIES_AT_ONCE):
+            part = batch.slice(start, _QUERIES_AT_ONCE)
+            nearest = np.argsort(-(_matrix(part) @ pivots.T), axis=1)[:, :count]
+            yield part.append_column("pivots", _vectors(nearest))
+
+
+def _weighted_sums(
+    groups: np.ndarray, weights: np.ndarray, matrix: np.ndarray, rows: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct groups and, for each, the sum of ``weight * matrix[row]`` over its cells."""
+    order = np.lexsort((rows, groups))
+    ids, starts, sizes = np.unique(groups[order], return_index=True, return_counts=True)
+    sums = np.empty((len(ids), matrix.shape[1]))
+    # Groups of one size stack into a single batched matrix product.
+    for size in np.unique(sizes):
+        alike = np.flatnonzero(sizes == size)
+        for part in np.array_split(alike, min(len(alike), 1 + len(alike) * size // _CELLS_AT_ONCE)):
+            cells = order[starts[part, None] + np.arange(size)]
+            sums[part] = (weights[cells][:, None, :] @ matrix[rows[cells]])[:, 0]
+    return ids, sums
+
+
+def _positions(table: pa.Table, wanted: np.ndarray) -> np.ndarray:
+    ids = table["id"].to_numpy()
+    order = np.argsort(ids)
+    return order[np.searchsorted(ids[order], wanted)]
+
+
+def _partial_vectors(ids: np.ndarray, block: pa.Scalar, matrix: np.ndarray) -> pa.Table:
+    return pa.table({"id": ids, "block": pa.repeat(block, len(ids)), "vector": _vectors(matrix)})
+
+
+def random_product(block: pa.Table, width: int) -> pa.Table:
+    """The transposed block times a pseudo-random matrix that depends only on the ids of its rows."""
+    rows, columns, values, _ = _fields(_lists(block, "cells")[1])
+    ids, numbers = np.unique(rows, return_inverse=True)
+    # The constants are those of the SplitMix64 generator.
+    noise = (ids.view(np.uint64)[:, None] * width + np.arange(1, width + 1, dtype=np.uint64)) * 0x9E3779B97F4A7C15
+    noise = (noise ^ (noise >> 30)) * 0xBF58476D1CE4E5B9
+    noise = (noise ^ (noise >> 27)) * 0x94D049BB133111EB
+    ids, sums = _weighted_sums(columns, values, noise.view(np.int64) / 2.0**63, numbers)
+    return _partial_vectors(ids, block["tile"][0], sums)
+
+
+def block_product(block: pa.Table, vectors: pa.Table, transposed: bool) -> pa.Table:
+    """The block, or its transpose, times the given vectors. Cells without a vector add nothing."""
+    rows, columns, values, _ = _fields(_lists(block, "cells")[1])
+    outputs, inputs = (columns, rows) if transposed else (rows, columns)
+    known = np.isin(inputs, vectors["id"].to_numpy())
+    ids, sums = _weighted_sums(outputs[known], values[known], _matrix(vectors), _positions(vectors, inputs[known]))
+    return _partial_vectors(ids, block["tile"][0], sums)
+
+
+def gram_product(block: pa.Table, vectors: pa.Table, rotation: np.ndarray, shift: float) -> pa.Table:
+    """The block's share of ``(A'A - shift) X rotation``, over the rows that it holds whole."""
+    rows, columns, values, whole = _fields(_lists(block, "cells")[1])
+    rows, columns, values = rows[whole], _positions(vectors, columns[whole]), values[whole]
+    basis = _matrix(vectors) @ rotation
+    row_ids, projected = _weighted_sums(rows, values, basis, columns)
+    touched, sums = _weighted_sums(columns, values, projected, np.searchsorted(row_ids, rows))
+    basis *= -shift / vectors["copies"].to_numpy()[:, None]
+    basis[touched] += sums
+    return _partial_vectors(vectors["id"].to_numpy(), block["tile"][0], basis)
+
+
+def sum_vectors(partials: pa.Table) -> pa.Table:
+    """Add up partial vectors by id, and note the blocks that they came from."""
+    ids, blocks = partials["id"].to_numpy(), partials["block"].to_numpy()
+    distinct, sums = _weighted_sums(ids, np.ones(len(ids)), _matrix(partials), np.arange(len(ids)))
+    span = int(blocks.max()) + 1
+    owners, sources = np.divmod(np.unique(np.searchsorted(distinct, ids) * span + blocks), span)
+    offsets = np.searchsorted(owners, np.arange(len(distinct) + 1)).astype(np.int32)
+    routes = pa.ListArray.from_arrays(offsets, sources.astype(np.int32))
+    return pa.table({"id": distinct, "blocks": routes, "vector": _vectors(sums)})
+
+
+def rotate(batches: Iterator[pa.RecordBatch], rotation: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Multiply every vector by a small matrix."""
+    for batch in batches:
+        yield batch.set_column(batch.schema.get_field_index("vector"), "vector", _vectors(_matrix(batch) @ rotation))
+
+
+def triangular_factor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of R in the QR decomposition of all vectors, taking in one batch at a time."""
+    factor = []
+    for batch in batches:
+        factor = [np.linalg.qr(np.vstack([*factor, _matrix(batch)]), mode="r")]
+    for rows in factor:
+        yield pa.record_batch({"vector": _vectors(rows)})
