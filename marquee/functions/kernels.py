@@ -185,12 +185,12 @@ def sparse_matches(queries: pa.Table, targets: pa.Table, depth: int) -> pa.Table
 
 
 def nearest_pivots(batches: Iterator[pa.RecordBatch], pivots: np.ndarray, count: int) -> Iterator[pa.RecordBatch]:
-    """Add to each vector the numbers of its ``count`` nearest pivots, the nearest first."""
+    """For each vector the numbers of its ``count`` nearest pivots, the nearest first."""
     for batch in batches:
         for start in range(0, batch.num_rows, _QUERIES_AT_ONCE):
             part = batch.slice(start, _QUERIES_AT_ONCE)
             nearest = np.argsort(-(_matrix(part) @ pivots.T), axis=1)[:, :count]
-            yield part.append_column("pivots", _vectors(nearest))
+            yield pa.record_batch({"id": part["id"], "pivots": _vectors(nearest)})
 
 
 def _weighted_sums(

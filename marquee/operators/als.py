@@ -17,7 +17,7 @@ from marquee.runtime import checkpoint, core_count
 _SEED = 7
 _SMALLEST_BLOCK = 25_000
 # A user's or movie's bias is estimated as if it also had this many perfectly average ratings.
-_BIAS_PRIOR = 3.0
+_BIAS_PRIOR = 2.0
 _BIAS_PASSES = 2
 # How much more a watch says about a user's taste than a click does.
 _WATCH_WEIGHT = 3.0
@@ -66,7 +66,7 @@ def predict_ratings(
     pairs: DataFrame,
     n_factors: int = DEFAULTS.n_factors,
     regularization: float = 0.15,
-    iterations: int = 8,
+    iterations: int = 5,
 ) -> DataFrame:
     """Add ``predicted_rating``, in stars, to pairs of user and movie, learning from the observed ``train`` ratings.
 
@@ -96,7 +96,7 @@ def recommend_implicit(
     n_factors: int = 8,
     confidence: float = 10.0,
     regularization: float = 0.5,
-    iterations: int = 8,
+    iterations: int = 5,
 ) -> DataFrame:
     """For each user who clicked or watched, the ``k`` best movies that they have not clicked, watched or dismissed.
 

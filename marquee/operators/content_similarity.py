@@ -19,7 +19,7 @@ from marquee.operators.catalog import filter_quality
 from marquee.operators.features import GENRE_PREFIX, TEXT_PREFIX
 from marquee.operators.joins import skew_join
 from marquee.operators.ordering import top_n
-from marquee.operators.tiles import search_cells
+from marquee.operators.tiles import search_cells, search_shard
 from marquee.runtime import checkpoint
 
 # Approximate search visits this many cells beyond a movie's own, and finds its way
@@ -49,8 +49,7 @@ def content_similarity(
 
     search = _Search(vectors, settings, sizes)
     if candidates.count() <= sizes.vectors:
-        visits = vectors.select("id", F.lit(0).alias("cell"), F.lit(settings.min_similarity).alias("floor"))
-        matches = search.compare(visits, candidates.withColumn("cell", F.lit(0)))
+        matches = search.in_one_shard(candidates)
     else:
         matches = search.by_genre(features, candidates)
     pairs = filter_similarity(matches.toDF("movie_id", "neighbour_id", "similarity"), settings.min_similarity)
@@ -81,14 +80,19 @@ class _Search:
 
     def __init__(self, vectors: DataFrame, settings: Settings, sizes: TaskSizes) -> None:
         self.vectors, self.settings, self.tile_size = vectors, settings, sizes.vectors
+        self._targets = vectors.select("id", "features")
+        self._queries = self._targets.withColumns({"depth": F.lit(settings.neighbours), "excluded": F.array("id")})
 
-    def compare(self, visits: DataFrame, members: DataFrame) -> DataFrame:
+    def in_one_shard(self, candidates: DataFrame) -> DataFrame:
+        """Search candidates that fit a single task, where cells would cost more than they save."""
+        queries = self._queries.withColumn("floor", F.lit(self.settings.min_similarity))
+        targets = self._targets.join(candidates, "id", "left_semi")
+        return search_shard(queries, self.vectors.count(), targets, kernels.feature_matches, self.tile_size)
+
+    def in_cells(self, visits: DataFrame, members: DataFrame) -> DataFrame:
         """Compare each visiting movie with the members of the cells that it visits."""
-        features = self.vectors.select("id", "features")
-        queries = visits.select("id", "cell", "floor").join(features, "id")
-        queries = queries.withColumns({"depth": F.lit(self.settings.neighbours), "excluded": F.array("id")})
-        targets = members.select("id", "cell").join(features, "id")
-        return search_cells(queries, targets, kernels.feature_matches, self.tile_size)
+        visits = visits.select("id", "cell", "floor")
+        return search_cells(visits, members, self._queries, self._targets, kernels.feature_matches, self.tile_size)
 
     def by_genre(self, features: DataFrame, candidates: DataFrame) -> DataFrame:
         """Search each movie's own cell, and then the cells that could hold something better than it found."""
@@ -106,8 +110,8 @@ class _Search:
 
         def visit(visits: DataFrame) -> DataFrame:
             if settings.approximate:
-                return self.compare(self._by_term(visits, cells), self._by_term(members, cells))
-            return self.compare(visits, members)
+                return self.in_cells(self._by_term(visits, cells), self._by_term(members, cells))
+            return self.in_cells(visits, members)
 
         at_home = postings.where(F.col("position") == 0).withColumn("floor", F.lit(settings.min_similarity))
         found = checkpoint(top_n(visit(at_home), ["id"], best_first("score", then="target"), settings.neighbours))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 from functools import partial
+from itertools import pairwise
 from math import ceil
 
 import numpy as np
@@ -26,6 +27,7 @@ FACTORS = "movie_id bigint, loadings array<double>, singular_values array<double
 
 _EXTRA_DIRECTIONS = 24
 _MAX_PASSES = 30
+_SLOWEST_SHRINKING = 0.9
 _SMALLEST_BLOCK = 20_000
 _FAN_IN = 64
 # A direction this much weaker than the strongest is rounding noise, not part of the matrix's rank.
@@ -112,18 +114,28 @@ def _spectrum(vectors: DataFrame, tasks: int) -> tuple[np.ndarray, np.ndarray]:
     while tasks > _FAN_IN:
         tasks = ceil(tasks / _FAN_IN)
         triangles = triangles.repartition(tasks, "vector").mapInArrow(kernels.triangular_factor, schema)
-    _, values, directions = np.linalg.svd(np.array([row.vector for row in triangles.collect()]), full_matrices=False)
+    stacked = np.stack(triangles.toArrow()["vector"].to_numpy())
+    _, values, directions = np.linalg.svd(np.linalg.qr(stacked, mode="r"), full_matrices=False)
     real = values > values[0] * _NOISE
     return values[real], directions[real].T / values[real]
 
 
+def _remaining_error(estimates: list[np.ndarray]) -> float:
+    """How far the singular values have yet to move, given that their steps shrink geometrically."""
+    if len(estimates) < 3:
+        return np.inf
+    earlier, latest = (np.abs(1 - before / after).max() for before, after in pairwise(estimates[-3:]))
+    ratio = min(latest / earlier, _SLOWEST_SHRINKING) if earlier else _SLOWEST_SHRINKING
+    return latest * ratio / (1 - ratio)
+
+
 def fit_svd(
-    matrix: DataFrame, n_factors: int = DEFAULTS.n_factors, tolerance: float = 0.015, sizes: TaskSizes = TASK_SIZES
+    matrix: DataFrame, n_factors: int = DEFAULTS.n_factors, tolerance: float = 0.01, sizes: TaskSizes = TASK_SIZES
 ) -> DataFrame:
     """Each movie's ``loadings`` on the strongest components, next to their ``singular_values``.
 
     Missing cells count as 0 and nothing is centred. A matrix of lower rank gives fewer components. Passes go
-    on until no singular value moves by more than ``tolerance``; the remaining error is well below that.
+    on until the relative error of every singular value is estimated to be within ``tolerance``.
     """
     blocks = BlockMatrix(matrix, sizes)
     if not blocks.size:
@@ -131,21 +143,21 @@ def fit_svd(
     width = 2 * n_factors + _EXTRA_DIRECTIONS
     sketch = checkpoint(blocks.random_sketch(width))
     _, rotation = _spectrum(sketch, blocks.tasks)
-    shift, previous = 0.0, np.zeros(n_factors)
+    shift, estimates = 0.0, []
     for _ in range(_MAX_PASSES):
         sketch = checkpoint(blocks.refine(sketch, rotation, shift))
         values, rotation = _spectrum(sketch, blocks.tasks)
-        singular_values = np.sqrt(values + shift)[:n_factors]
+        estimates.append(np.sqrt(values + shift)[:n_factors])
         spans_matrix = len(values) < width
-        if spans_matrix or np.allclose(previous, singular_values, rtol=tolerance, atol=0):
+        if spans_matrix or _remaining_error(estimates) <= tolerance:
             break
-        shift, previous = max(shift, (values[-1] + shift) / 2), singular_values
+        shift = max(shift, (values[-1] + shift) / 2)
     else:
         _LOG.warning("singular values were still moving after %d passes", _MAX_PASSES)
     return _rotate(sketch.drop("blocks"), rotation[:, :n_factors]).select(
         F.col("id").alias("movie_id"),
         F.col("vector").alias("loadings"),
-        F.lit(singular_values).alias("singular_values"),
+        F.lit(estimates[-1]).alias("singular_values"),
     )
 
 

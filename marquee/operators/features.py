@@ -12,6 +12,7 @@ from marquee.functions.text import terms
 from marquee.operators.catalog import movie_genres
 from marquee.operators.joins import skew_join
 from marquee.operators.ordering import dense_index
+from marquee.runtime import task_count
 
 TEXT_PREFIX, GENRE_PREFIX = "text:", "genre:"
 NUMERIC_FEATURES = {
@@ -24,9 +25,14 @@ NUMERIC_FEATURES = {
 _BROADCAST_TERMS = 200_000
 
 
+def _by_movie(movies: DataFrame) -> DataFrame:
+    """Overviews are smaller than their terms, so they are shuffled once and all later steps stay within a task."""
+    return movies.select("movie_id", "overview").repartition(task_count(movies.sparkSession), "movie_id")
+
+
 def term_counts(movies: DataFrame) -> DataFrame:
     """How often, in ``tf``, each ``term`` occurs in each movie's overview."""
-    occurrences = movies.select("movie_id", F.explode(terms("overview")).alias("term"))
+    occurrences = _by_movie(movies).select("movie_id", F.explode(terms("overview")).alias("term"))
     return occurrences.groupBy("movie_id", "term").agg(F.count("*").alias("tf"))
 
 

@@ -8,6 +8,7 @@ query's best few, so pairs are never written out and a huge cell simply makes mo
 from __future__ import annotations
 
 from collections.abc import Callable
+from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
@@ -22,8 +23,8 @@ Kernel = Callable[[pa.Table, pa.Table], pa.Table]
 # Lower than any score.
 NO_FLOOR = -1e300
 
-# Work is spread over idle cores only in portions of at least this many comparisons.
-_SMALLEST_TILE = 2_000_000
+# Queries of a full shard are spread over idle cores only in batches of at least this many.
+_SMALLEST_BATCH = 512
 
 
 def run_tiles(left: DataFrame, right: DataFrame, kernel: Kernel, schema: str, tiles: int | None = None) -> DataFrame:
@@ -50,32 +51,44 @@ def part_of(key: str, parts: Column | int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(parts)).cast("int")
 
 
-def search_cells(queries: DataFrame, targets: DataFrame, kernel: Kernel, tile_size: int) -> DataFrame:
-    """For each query, the best targets in every shard of its ``cell``, as ``id``, ``target`` and ``score``.
+def search_shard(queries: DataFrame, query_count: int, targets: DataFrame, kernel: Kernel, tile_size: int) -> DataFrame:
+    """For each query, its best among at most ``tile_size`` targets, as ``id``, ``target`` and ``score``.
 
-    Both sides have ``cell``, ``id`` and what the kernel compares. A query also says how many matches it wants
+    Both sides have an ``id`` and what the kernel compares. A query also says how many matches it wants
     (``depth``), the lowest score of interest (``floor``) and which targets to pass over (``excluded``).
     """
-    visitors = queries.groupBy("cell").agg(F.count("*").alias("visitors"))
-    sizes = visitors.join(targets.groupBy("cell").agg(F.count("*").alias("members")), "cell")
-    for_idle_cores = F.least(
-        F.col("visitors") * F.least("members", F.lit(tile_size)) / _SMALLEST_TILE,
-        F.lit(core_count(queries.sparkSession)),
-    )
-    grid = sizes.select(
-        "cell",
-        F.ceil(F.greatest(F.col("visitors") / tile_size, for_idle_cores)).cast("int").alias("batches"),
-        F.ceil(F.col("members") / tile_size).cast("int").alias("shards"),
+    for_idle_cores = min(query_count // _SMALLEST_BATCH + 1, core_count(queries.sparkSession))
+    batches = max(ceil(query_count / tile_size), for_idle_cores)
+    copies = targets.withColumn("tile", _each_of(F.lit(batches)))
+    return run_tiles(queries.withColumn("tile", part_of("id", batches)), copies, kernel, kernels.MATCHES, batches)
+
+
+def search_cells(
+    visits: DataFrame, members: DataFrame, queries: DataFrame, targets: DataFrame, kernel: Kernel, tile_size: int
+) -> DataFrame:
+    """Like ``search_shard``, for every shard of the cells that a query visits.
+
+    ``visits`` and ``members`` assign the ids of queries and of targets to a ``cell``. Tiles are worked out on
+    these narrow rows, and the vectors join them last. A visit's other columns go to the kernel with its query.
+    """
+    visitors = visits.groupBy("cell").agg(F.count("*").alias("visitors"))
+    sizes = visitors.join(members.groupBy("cell").agg(F.count("*").alias("members")), "cell")
+    work = F.col("visitors") * F.least(F.col("members") / tile_size, F.lit(1)) / _SMALLEST_BATCH
+    batches = F.greatest(F.col("visitors") / tile_size, F.least(work, F.lit(core_count(visits.sparkSession))))
+    grid = checkpoint(
+        sizes.select("cell", F.ceil(batches).alias("batch_count"), F.ceil(F.col("members") / tile_size).alias("shard_count"))
     )
 
-    def tiled(rows: DataFrame, own: str, own_count: str, other: str, other_count: str) -> DataFrame:
-        copies = skew_join(rows, grid, ["cell"], salt_by="id").select(
-            *rows.columns,
-            part_of("id", F.col(own_count)).alias(own),
-            F.explode(F.sequence(F.lit(0), F.col(other_count) - 1)).alias(other),
+    def tiled(ids: DataFrame, own: str, other: str) -> DataFrame:
+        copies = skew_join(ids, grid, ["cell"], salt_by="id").select(
+            *ids.columns, part_of("id", F.col(f"{own}_count")).alias(own), _each_of(F.col(f"{other}_count")).alias(other)
         )
-        return copies.withColumn("tile", F.concat_ws("/", "cell", "batch", "shard")).drop("cell", "batch", "shard")
+        return copies.withColumn("tile", F.concat_ws("/", "batch", "shard", "cell")).drop("cell", "batch", "shard")
 
-    left = tiled(queries, "batch", "batches", "shard", "shards")
-    right = tiled(targets, "shard", "shards", "batch", "batches")
+    left = tiled(visits, "batch", "shard").join(queries, "id")
+    right = tiled(members.select("id", "cell"), "shard", "batch").join(targets, "id")
     return run_tiles(left, right, kernel, kernels.MATCHES)
+
+
+def _each_of(count: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), count.cast("int") - 1))

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from marquee.config import TASK_SIZES, TaskSizes
 from marquee.functions import kernels
 from marquee.functions.scores import TIE_MARGIN, best_first, length, rounded
+from marquee.functions.text import once
 from marquee.operators.joins import skew_join
 from marquee.operators.ordering import number_rows, top_n
-from marquee.operators.tiles import NO_FLOOR, search_cells
+from marquee.operators.tiles import NO_FLOOR, search_cells, search_shard
 from marquee.runtime import checkpoint
 
 # Related movies are looked for around this many pivots, each of which stands for about this many movies.
@@ -35,44 +36,44 @@ def best_unseen(users: DataFrame, movies: DataFrame, seen: DataFrame, sizes: Tas
     lengths. So movies are shelved by length, everyone searches the first shelf, and a user goes on only as far
     as a shelf could beat what they have (Teflioudi et al., "LEMP", 2015). Few movies have long vectors.
     """
-    seekers = checkpoint(users.select(F.col("user_id").alias("id"), "vector", "depth"))
-    shelved = checkpoint(movies.select("movie_id", "vector", length("vector").alias("length"), F.lit(0).alias("cell")))
-    several_shelves = shelved.count() > sizes.vectors
+    queries = checkpoint(users.select(F.col("user_id").alias("id"), "vector", "depth"))
+    targets = checkpoint(movies.select(F.col("movie_id").alias("id"), "vector"))
+    shelves = targets.select("id", length("vector").alias("length"), F.lit(0).alias("cell"))
+    several_shelves = targets.count() > sizes.vectors
     if several_shelves:
-        placed = number_rows(shelved, [], [F.desc("length"), "movie_id"], "place")
-        shelved = checkpoint(placed.withColumn("cell", F.floor((F.col("place") - 1) / sizes.vectors).cast("int")))
-    targets = shelved.select("cell", F.col("movie_id").alias("id"), "vector")
+        placed = number_rows(shelves, [], [F.desc("length"), "id"], "place")
+        shelves = checkpoint(placed.withColumn("cell", F.floor((F.col("place") - 1) / sizes.vectors).cast("int")))
     # Seen movies are listed per shelf, so no list is longer than a shelf.
     excluded = (
-        skew_join(seen, shelved.select("movie_id", "cell"), ["movie_id"], salt_by="user_id")
+        skew_join(seen, shelves.select(F.col("id").alias("movie_id"), "cell"), ["movie_id"], salt_by="user_id")
         .groupBy(F.col("user_id").alias("id"), "cell")
         .agg(F.collect_set("movie_id").alias("excluded"))
     )
 
-    def search(visits: DataFrame) -> DataFrame:
-        return search_cells(visits.join(excluded, ["id", "cell"], "left"), targets, kernels.dense_matches, sizes.vectors)
-
-    matches = search(seekers.withColumns({"cell": F.lit(0), "floor": F.lit(NO_FLOOR)}))
+    first = F.col("cell") == 0
+    everyone = queries.join(excluded.where(first).drop("cell"), "id", "left").withColumn("floor", F.lit(NO_FLOOR))
+    first_shelf = targets.join(shelves.where(first), "id", "left_semi")
+    matches = search_shard(everyone, queries.count(), first_shelf, kernels.dense_matches, sizes.vectors)
     if several_shelves:
         matches = checkpoint(matches)
-        matches = matches.unionByName(search(checkpoint(_further_visits(seekers, matches, shelved))))
-    best = top_n(matches.join(seekers.drop("vector"), "id"), ["id"], best_first("score", then="target"), F.col("depth"))
+        visits = checkpoint(_further_visits(queries, matches, shelves).join(excluded, ["id", "cell"], "left"))
+        matches = matches.union(search_cells(visits, shelves, queries, targets, kernels.dense_matches, sizes.vectors))
+    best = top_n(matches.join(queries.drop("vector"), "id"), ["id"], best_first("score", then="target"), F.col("depth"))
     return best.select("id", "rank", "target", rounded("score")).toDF("user_id", "rank", "movie_id", "score")
 
 
-def _further_visits(seekers: DataFrame, found: DataFrame, shelved: DataFrame) -> DataFrame:
+def _further_visits(queries: DataFrame, found: DataFrame, shelves: DataFrame) -> DataFrame:
     """The shelves after the first on which a user could still find something better."""
     # Shelves are summarized in bands of growing width: at most 125 bands, whatever the size of the catalog.
-    bands = shelved.where(F.col("cell") > 0).groupBy(F.floor(4 * F.log2("cell")))
+    bands = shelves.where(F.col("cell") > 0).groupBy(F.floor(4 * F.log2("cell")))
     summary = bands.agg(F.struct(F.max("length").alias("longest"), F.max("cell").alias("last")).alias("band"))
     lowest = found.groupBy("id").agg(F.min("score").alias("lowest"), F.count("*").alias("found"))
     floor = F.when(F.col("found") == F.col("depth"), F.col("lowest")).otherwise(NO_FLOOR)
-    judged = seekers.join(lowest, "id", "left").withColumns(
+    judged = queries.join(lowest, "id", "left").withColumns(
         {"floor": floor, "length": length("vector"), "bands": summary.agg(F.collect_list("band")).scalar()}
     )
     promising = F.filter("bands", lambda band: band["longest"] * F.col("length") >= F.col("floor") - TIE_MARGIN)
-    shelves = F.sequence(F.lit(1), F.array_max(promising["last"]))
-    return judged.select(*seekers.columns, "floor", F.explode(shelves).alias("cell"))
+    return judged.select("id", "floor", F.explode(F.sequence(F.lit(1), F.array_max(promising["last"]))).alias("cell"))
 
 
 def latent_similarity(
@@ -80,28 +81,23 @@ def latent_similarity(
 ) -> DataFrame:
     """Each movie's ``k`` most similar movies by the cosine of loadings times singular values.
 
-    The search is approximate: every movie is filed under the nearest of some pivot movies, and looks only
-    under its few nearest pivots. While there are no more pivots than that, it is exact.
+    The search is exact while the movies fit one task. Beyond that it is approximate: every movie is filed under
+    the nearest of some pivot movies, and looks only under its few nearest pivots.
     """
-    scaled = factors.select(
-        F.col("movie_id").alias("id"), F.zip_with("loadings", "singular_values", lambda a, b: a * b).alias("vector")
-    ).withColumn("length", length("vector"))
+    scaled = factors.select("movie_id", F.zip_with("loadings", "singular_values", lambda a, b: a * b).alias("vector"))
     direction = F.transform("vector", lambda value: F.zeroifnull(F.try_divide(value, "length")))
-    units = checkpoint(checkpoint(scaled).select("id", direction.alias("vector")))
+    units = checkpoint(scaled.withColumn("length", once(length("vector"))).select("movie_id", direction).toDF("id", "vector"))
+    queries = units.withColumns({"depth": F.lit(k), "floor": F.lit(NO_FLOOR), "excluded": F.array("id")})
 
     # Movies of one direction tie with everything, so only their lowest ids can be anyone's neighbour.
     fingerprint = F.xxhash64(F.transform("vector", lambda value: F.floor(value * 1e10 + 0.5)))
-    distinct = checkpoint(top_n(units.withColumn("fingerprint", fingerprint), ["fingerprint"], ["id"], k + 1))
-    pivot_count = min(distinct.count() // movies_per_pivot, _MAX_PIVOTS)
-    if pivot_count <= PROBED_PIVOTS:
-        visits, targets = units.withColumn("cell", F.lit(0)), distinct.withColumn("cell", F.lit(0))
+    candidates = checkpoint(top_n(units.withColumn("fingerprint", fingerprint), ["fingerprint"], ["id"], k + 1))
+    targets, count = candidates.select("id", "vector"), candidates.count()
+    if count <= sizes.vectors:
+        matches = search_shard(queries, units.count(), targets, kernels.dense_matches, sizes.vectors)
     else:
-        visits, targets = _around_pivots(units, distinct, pivot_count, k)
-
-    queries = visits.select("id", "vector", "cell").withColumns(
-        {"depth": F.lit(k), "floor": F.lit(NO_FLOOR), "excluded": F.array("id")}
-    )
-    matches = search_cells(queries, targets.select("id", "vector", "cell"), kernels.dense_matches, sizes.vectors)
+        visits, members = _around_pivots(units, candidates, min(count // movies_per_pivot + 1, _MAX_PIVOTS), k)
+        matches = search_cells(visits, members, queries, targets, kernels.dense_matches, sizes.vectors)
     pairs = matches.repartition("id").groupBy("id", "target").agg(F.max(rounded("score")).alias("score"))
     nearest = top_n(pairs, ["id"], best_first("score", then="target"), k)
     return nearest.select("id", "rank", "target", "score").toDF("movie_id", "rank", "neighbour_id", "similarity")
@@ -111,15 +107,9 @@ def _around_pivots(units: DataFrame, candidates: DataFrame, pivot_count: int, k:
     """The cells that each movie visits, and those that each candidate is filed under."""
     chosen = candidates.where(F.col("rank") == 1).orderBy(F.xxhash64("id")).limit(pivot_count)
     pivots = np.array([row.vector for row in chosen.collect()])
-    placed = checkpoint(
-        units.mapInArrow(
-            partial(kernels.nearest_pivots, pivots=pivots, count=PROBED_PIVOTS),
-            "id bigint, vector array<double>, pivots array<bigint>",
-        )
-    )
-    filed = placed.join(candidates, "id", "left_semi").select("id", "vector", F.col("pivots")[0].alias("cell"))
+    assign = partial(kernels.nearest_pivots, pivots=pivots, count=PROBED_PIVOTS)
+    placed = checkpoint(units.mapInArrow(assign, "id bigint, pivots array<bigint>"))
+    filed = placed.join(candidates, "id", "left_semi").select("id", F.col("pivots")[0].alias("cell"))
     # A few movies are filed in every cell, so that even a list drawn from nearly empty cells is full.
-    every_cell = F.explode(F.sequence(F.lit(0), F.lit(len(pivots) - 1))).alias("cell")
-    spares = filed.orderBy("id").limit(k + 1).select("id", "vector", F.col("cell").alias("own"), every_cell)
-    targets = filed.unionByName(spares.where(F.col("cell") != F.col("own")).drop("own"))
-    return placed.withColumn("cell", F.explode("pivots")), targets
+    spares = candidates.orderBy("id").limit(k + 1).select("id", F.explode(F.sequence(F.lit(0), F.lit(len(pivots) - 1))))
+    return placed.select("id", F.explode("pivots").alias("cell")), checkpoint(filed.union(spares).distinct())

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.scores import best_first, rounded
+from marquee.functions.scores import SCALE, best_first
 from marquee.operators.joins import skew_join
 from marquee.operators.lists import exclude_liked, exclude_seen, hand_out
-from marquee.operators.ordering import top_n
+from marquee.operators.ordering import dense_index, top_n
 from marquee.operators.ratings import PAIR, ratings_of
 from marquee.operators.requests import MAX_COUNT
 from marquee.recommenders.model import Model
+from marquee.runtime import checkpoint, concurrently
+
+_SEED = ["seed_movie_id"]
+# A rounded cosine takes 30 bits of a long, which leaves these for numbering the catalog.
+_SEED_BITS = 33
 
 
 def recommend_content(profiles: DataFrame, model: Model, limit: int | None = None) -> DataFrame:
@@ -23,27 +28,40 @@ def recommend_content(profiles: DataFrame, model: Model, limit: int | None = Non
     places = F.lit(limit) if limit else F.col("k")
     order = best_first("similarity_score", then="movie_id")
     has_likes = F.size("liked") > 0
+    neighbours = _neighbours(model)
 
     liking = profiles.where(has_likes)
     liked_seeds = liking.select("request_id", "user_id", "k", F.explode("liked").alias("seed_movie_id"))
-    unrated = exclude_seen(_neighbours(liked_seeds, model), model.ratings)
-    by_likes = top_n(exclude_liked(_closest(unrated, "request_id", "user_id", "k"), liking), ["request_id"], order, places)
+    unseen = exclude_liked(exclude_seen(skew_join(liked_seeds, neighbours, _SEED), model.ratings), liking)
+    # A request has only as many candidates as its likes have neighbours, so one task can take them all.
+    closest = _closest(unseen.repartition("request_id"), "request_id", "user_id", "k")
+    by_likes = top_n(closest, ["request_id"], order, places)
 
     silent = profiles.where(~has_likes)
     favourites = ratings_of(model.ratings.where(F.col("rating") >= model.settings.liked_rating), silent)
     rated_seeds = favourites.select("user_id", F.col("movie_id").alias("seed_movie_id"))
-    candidates = _closest(_neighbours(rated_seeds, model), "user_id").join(model.ratings, PAIR, "left_anti")
-    by_ratings = hand_out(silent, top_n(candidates, ["user_id"], order, limit or MAX_COUNT), places)
+    unrated = _closest(skew_join(rated_seeds, neighbours, _SEED), "user_id").join(model.ratings, PAIR, "left_anti")
+    by_ratings = hand_out(silent, top_n(unrated, ["user_id"], order, limit or MAX_COUNT), places)
     return by_likes.unionByName(by_ratings)
 
 
-def _neighbours(seeds: DataFrame, model: Model) -> DataFrame:
-    pairs = model.content_similarity.select("movie_id", "neighbour_id", "similarity")
-    return skew_join(seeds, pairs.toDF("seed_movie_id", "movie_id", "similarity_score"), ["seed_movie_id"])
+def _neighbours(model: Model) -> DataFrame:
+    """The content neighbours, with a ``preference`` that orders by similarity and then by the lower seed id.
+
+    Packing both into one number lets Spark pick the best seed by hash aggregation; a struct would need two sorts.
+    """
+    seed_numbers, pairs = concurrently(
+        model.spark, [lambda: dense_index(model.catalog, "movie_id", "number"), lambda: model.content_similarity]
+    )
+    preference = F.shiftleft(F.floor(F.col("similarity") * SCALE + 0.5), _SEED_BITS) - F.col("number")
+    return checkpoint(
+        pairs.join(seed_numbers, "movie_id")
+        .select("movie_id", "neighbour_id", "similarity", preference)
+        .toDF("seed_movie_id", "movie_id", "similarity_score", "preference")
+    )
 
 
-def _closest(neighbours: DataFrame, *keys: str) -> DataFrame:
-    """Each candidate once, with its most similar seed; the lowest id among equals."""
-    preference: Column = F.struct(-rounded("similarity_score"), "seed_movie_id", "similarity_score")
-    best = neighbours.groupBy(*keys, "movie_id").agg(F.min(preference).alias("best"))
-    return best.select(*keys, "movie_id", "best.similarity_score", "best.seed_movie_id")
+def _closest(offers: DataFrame, *keys: str) -> DataFrame:
+    """Each candidate once, with its most similar seed."""
+    best = [F.max_by(name, "preference").alias(name) for name in ("similarity_score", "seed_movie_id")]
+    return offers.groupBy(*keys, "movie_id").agg(*best)

@@ -36,7 +36,10 @@ _FOLDER_LOCK = threading.Lock()
 
 
 def build_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the recommended settings. Leave ``master`` out under ``spark-submit``."""
+    """The running session, or else a new one with the recommended settings. Under ``spark-submit``, name no master."""
+    running = SparkSession.getActiveSession()
+    if running is not None:
+        return running
     builder = SparkSession.builder.appName("marquee").config(map={**SESSION_DEFAULTS, **(options or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
