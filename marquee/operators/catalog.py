@@ -64,7 +64,8 @@ def parse_pages(pages: DataFrame) -> DataFrame:
         F.trim(F.coalesce("title", F.lit(""))) == "", "entry has no title"
     )
     return (
-        entries.select("*", *typed_fields(entry, SUPPLIER_MOVIE))
+        entries.dropna(how="all", subset=["position", "reason"])
+        .select("*", *typed_fields(entry, SUPPLIER_MOVIE))
         .withColumns(
             {
                 "movie_id": F.col("id"),

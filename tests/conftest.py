@@ -7,12 +7,14 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from marquee.operators.requests import valid_requests
 from marquee.plans.training import train_model
 from marquee.recommenders.model import Model, ModelStore
-from marquee.runtime import build_session
-from marquee.sources.inputs import read_inputs
+from marquee.recommenders.router import recommend
+from marquee.runtime import build_session, checkpoint
+from marquee.sources.inputs import read_input, read_inputs
 from marquee.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
 from tests.rows import write_inputs
@@ -68,6 +70,12 @@ def model(spark: SparkSession, model_dir: str) -> Model:
     return ModelStore(spark, model_dir).load()
 
 
+@pytest.fixture(scope="session")
+def answers(spark: SparkSession, model: Model, awkward_dir: str) -> DataFrame:
+    """What that model recommends for the awkward requests."""
+    return checkpoint(recommend(valid_requests(read_input(spark, awkward_dir, "rec_requests")), model))
+
+
 @pytest.fixture
 def out(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "out"))
