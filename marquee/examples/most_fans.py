@@ -24,4 +24,4 @@ class MostFans:
         fans = liked.groupBy("movie_id").agg(F.count("*").alias("fans"))
         counted = model.catalog.select("movie_id").join(fans, "movie_id", "left").fillna({"fans": 0})
         chart = checkpoint(number_rows(counted, [], [F.desc("fans"), "movie_id"], "place"))
-        return lambda profiles: walk_chart(profiles, chart, model.ratings)
+        return lambda audience: walk_chart(audience, chart)

@@ -12,7 +12,7 @@ from marquee.operators.feedback import CLICKED, DISMISSED, WATCHED, reactions
 from marquee.operators.joins import skew_join
 from marquee.operators.ratings import MAX_RATING, MIN_RATING, PAIR, index_matrix
 from marquee.operators.vector_search import best_unseen, with_zero_vectors
-from marquee.runtime import checkpoint, core_count
+from marquee.runtime import checkpoint, part_count
 
 _SEED = 7
 _SMALLEST_BLOCK = 25_000
@@ -25,12 +25,12 @@ _WATCH_WEIGHT = 3.0
 
 def _fit_factors(cells: DataFrame, als: ALS) -> tuple[DataFrame, DataFrame]:
     """The ``vector`` of every user and of every movie. ALS takes 32-bit ids, so it is given dense indexes."""
-    indexed = checkpoint(index_matrix(cells.select(*PAIR, "rating")))
+    indexed = checkpoint(index_matrix(cells))
     size = indexed.count()
     if not size:
         vector = F.array().cast("array<double>").alias("vector")
         return indexed.select("user_id", vector), indexed.select("movie_id", vector)
-    blocks = max(size // TASK_SIZES.ratings, min(core_count(cells.sparkSession), size // _SMALLEST_BLOCK + 1))
+    blocks = part_count(cells.sparkSession, size, _SMALLEST_BLOCK, TASK_SIZES.ratings)
     model = als.setParams(userCol="user_index", itemCol="movie_index", seed=_SEED).setNumBlocks(blocks).fit(indexed)
 
     def with_ids(factors: DataFrame, side: str) -> DataFrame:

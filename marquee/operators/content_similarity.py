@@ -25,7 +25,7 @@ from marquee.runtime import checkpoint
 # Approximate search visits this many cells beyond a movie's own, and finds its way
 # through a large cell by this many of the movie's heaviest terms.
 PROBED_CELLS = 8
-LEADING_TERMS = 4
+LEADING_TERMS = 8
 
 
 def filter_similarity(pairs: DataFrame, min_similarity: float) -> DataFrame:
@@ -152,7 +152,7 @@ class _Search:
     def _by_term(self, rows: DataFrame, cells: DataFrame) -> DataFrame:
         """Narrow each row's cell, if it is very large, to the parts that the movie's leading terms hash to.
 
-        The parts keep their size as the cell grows, which keeps the work per movie bounded.
+        There are more parts the larger the cell is, so that each stays about as large as one shard.
         """
         parts = F.ceil(F.col("members") * LEADING_TERMS / self.tile_size)
         split = cells.select("cell", F.when(parts > LEADING_TERMS**2, parts).otherwise(1).alias("parts"))

@@ -18,10 +18,8 @@ from pyspark.sql import functions as F
 
 from marquee.config import DEFAULTS, TASK_SIZES, TaskSizes
 from marquee.functions import kernels
-from marquee.operators.joins import skew_join
-from marquee.operators.ratings import rating_counts
 from marquee.operators.tiles import Kernel, part_of, run_tiles
-from marquee.runtime import checkpoint, core_count, task_count
+from marquee.runtime import checkpoint, part_count, task_count
 
 FACTORS = "movie_id bigint, loadings array<double>, singular_values array<double>"
 
@@ -38,23 +36,20 @@ _LOG = logging.getLogger(__name__)
 class BlockMatrix:
     """A user-by-movie matrix packed into blocks of bounded size, for multiplying with tables of vectors.
 
-    A user's ratings stay in one block unless they are too many for it. A block is sent only the vectors that
-    it needs, and adds up its products before anything is shuffled.
+    It is made of ratings with their user's ``rating_count``. A user's ratings stay in one block unless they are
+    too many for it. A block is sent only the vectors that it needs, and adds up its products before any shuffle.
     """
 
     def __init__(self, cells: DataFrame, sizes: TaskSizes = TASK_SIZES) -> None:
-        self._spark = cells.sparkSession
-        counts = rating_counts(cells)
-        total, longest = counts.agg(F.sum("rating_count"), F.max("rating_count")).first()
-        self.size, self._has_split_rows = total or 0, (longest or 0) > sizes.block
-        for_cores = min(core_count(self._spark), self.size // _SMALLEST_BLOCK + 1)
-        self._count = max(ceil(self.size / sizes.block), for_cores)
-        self.tasks = min(self._count, task_count(self._spark))
+        spark = cells.sparkSession
+        self.size, longest = cells.agg(F.count("*"), F.max("rating_count")).first()
+        self._has_split_rows = (longest or 0) > sizes.block
+        self._count = part_count(spark, self.size, _SMALLEST_BLOCK, sizes.block)
+        self.tasks = min(self._count, task_count(spark))
 
         pieces = F.ceil(F.col("rating_count") / sizes.block)
-        self._cells = skew_join(cells, counts, ["user_id"], salt_by="movie_id").withColumns(
-            {"tile": (part_of("user_id", self._count) + part_of("movie_id", pieces)) % self._count, "whole": pieces == 1}
-        )
+        block = (part_of("user_id", self._count) + part_of("movie_id", pieces)) % self._count
+        self._cells = cells.select(block.alias("tile"), "user_id", "movie_id", "rating", (pieces == 1).alias("whole"))
         packed = F.collect_list(F.struct("user_id", "movie_id", "rating", "whole")).alias("cells")
         self._blocks = checkpoint(self._by_tile(self._cells).agg(packed))
 

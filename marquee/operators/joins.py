@@ -1,8 +1,9 @@
-"""Joins in which one key, such as a guest account or a blockbuster, may hold much of the input."""
+"""Combining tables in which one key, such as a guest account or a blockbuster, may hold much of the input."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,3 +30,8 @@ def skew_join(
     salted = facts.withColumn("_salt", F.pmod(F.hash(salt_by or on[0]), F.lit(salts)))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+
+
+def stack(parts: Iterable[DataFrame]) -> DataFrame:
+    """All rows of all parts, matched by column name. A column that a part lacks is null in its rows."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)

@@ -7,14 +7,14 @@ the user's history is worked out once per user, and each request then reads only
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.operators.joins import skew_join
+from marquee.operators.joins import skew_join, stack
 from marquee.operators.ordering import number_rows, top_n
 from marquee.operators.ratings import PAIR
+from marquee.operators.requests import Audience
 from marquee.runtime import checkpoint
 
 _CHART_PAGE = 1024
@@ -38,9 +38,7 @@ def exclude_liked(candidates: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def user_depths(profiles: DataFrame, wanted: Column) -> DataFrame:
     """The ``depth`` that each user's list needs for every request to keep ``wanted`` movies besides its likes."""
-    return profiles.groupBy("user_id").agg(
-        F.max(wanted + F.size("liked")).alias("depth"), F.max("rating_count").alias("rating_count")
-    )
+    return profiles.groupBy("user_id").agg(F.max(wanted + F.size("liked")).alias("depth"))
 
 
 def hand_out(profiles: DataFrame, user_lists: DataFrame, places: Column) -> DataFrame:
@@ -52,21 +50,21 @@ def hand_out(profiles: DataFrame, user_lists: DataFrame, places: Column) -> Data
     return exclude_liked(slots.join(user_lists, ["user_id", "rank"]), profiles)
 
 
-def walk_chart(profiles: DataFrame, chart: DataFrame, current: DataFrame, page_size: int = _CHART_PAGE) -> DataFrame:
+def walk_chart(audience: Audience, chart: DataFrame, page_size: int = _CHART_PAGE) -> DataFrame:
     """For each request, the first ``k`` movies of a chart that its user has not rated and it does not like.
 
     ``chart`` numbers movies from 1 in ``place``; its other columns are passed on. The chart is read in pages,
     and counting a user's ratings per page tells which places to try, even if they have rated nearly everything.
     """
-    place, depth = F.col("place"), F.col("depth")
+    profiles, place, depth = audience.profiles, F.col("place"), F.col("depth")
     users = user_depths(profiles, F.col("k"))
-    own = skew_join(current.select(*PAIR), users, ["user_id"], salt_by="movie_id")
+    own = skew_join(audience.ratings, users, ["user_id"], salt_by="movie_id")
     rated = (
         skew_join(own, chart.select("movie_id", "place"), ["movie_id"], salt_by="user_id")
         .where(place <= depth + F.col("rating_count"))
         .select("user_id", "depth", "place")
     )
-    marks = checkpoint(rated.unionByName(users.select("user_id", "depth"), allowMissingColumns=True))
+    marks = checkpoint(stack([rated, users]))
     page_start = F.zeroifnull(F.floor((place - 1) / page_size) * page_size).alias("start")
     pages = marks.groupBy("user_id", "depth", page_start).agg(F.count("place").alias("rated"))
 
@@ -84,11 +82,10 @@ def walk_chart(profiles: DataFrame, chart: DataFrame, current: DataFrame, page_s
 
 def concat_sections(sections: Mapping[str, DataFrame]) -> DataFrame:
     """All rows of the ranked sections, each with its section's name in ``source`` and its ``section_pos``."""
-    tagged = [
+    return stack(
         rows.withColumns({"source": F.lit(source), "section_pos": F.lit(position)})
         for position, (source, rows) in enumerate(sections.items())
-    ]
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tagged)
+    )
 
 
 def limit_recommendations(candidates: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ passes on nothing but each row's best neighbours.
 
 from __future__ import annotations
 
+import logging
 from functools import partial
 from math import ceil
 
@@ -19,12 +20,14 @@ from marquee.functions.scores import best_first
 from marquee.operators.joins import skew_join
 from marquee.operators.ordering import top_n
 from marquee.operators.tiles import part_of, run_tiles
-from marquee.runtime import checkpoint, core_count
+from marquee.runtime import checkpoint, part_count
 
 # Approximate search looks for neighbours among this many of the heaviest entries of each column.
 CHAMPIONS = 512
 
 _SMALLEST_BATCH = 10_000
+_MANY_SHARDS = 100
+_LOG = logging.getLogger(__name__)
 
 
 def user_similarity(matrix: DataFrame, settings: Settings = DEFAULTS, sizes: TaskSizes = TASK_SIZES) -> DataFrame:
@@ -54,17 +57,20 @@ def nearest_rows(cells: DataFrame, settings: Settings, sizes: TaskSizes, champio
     if settings.approximate:
         matches = _champion_matches(entries.where(fits), ordinary, settings.neighbours, sizes, champions)
     else:
-        shards = ceil(ordinary / sizes.ratings)
-        batches = max(shards, _batches_for_cores(entries, ordinary))
-        matches = _block_matches(entries.where(fits), entries.where(fits), batches, max(shards, 1), settings.neighbours)
+        matches = _exact_matches(entries.where(fits), ordinary, settings.neighbours, sizes)
     if oversized:
         matches = matches.unionByName(_oversized_matches(entries, sizes.block))
     nearest = top_n(matches, ["id"], best_first("score", then="target"), settings.neighbours)
     return nearest.select("id", "rank", "target", "score", "shared")
 
 
-def _batches_for_cores(entries: DataFrame, count: int) -> int:
-    return min(core_count(entries.sparkSession), count // _SMALLEST_BATCH + 1)
+def _exact_matches(entries: DataFrame, count: int, depth: int, sizes: TaskSizes) -> DataFrame:
+    """The best matches of every row. The work grows with the squares of the lengths of the columns."""
+    shards = max(ceil(count / sizes.ratings), 1)
+    if shards > _MANY_SHARDS:
+        _LOG.warning("exact search over %d ratings will be slow; consider the setting 'approximate'", count)
+    batches = part_count(entries.sparkSession, count, _SMALLEST_BATCH, sizes.ratings)
+    return _block_matches(entries, entries, batches, shards, depth)
 
 
 def _block_matches(queries: DataFrame, targets: DataFrame, batches: int, shards: int, depth: int) -> DataFrame:
@@ -92,7 +98,7 @@ def _champion_matches(entries: DataFrame, count: int, depth: int, sizes: TaskSiz
     """
     heaviest = checkpoint(top_n(entries, ["column"], best_first("weight", then="id"), champions))
     batch_size = sizes.ratings if heaviest.count() <= sizes.ratings else sizes.ratings // champions + 1
-    batches = max(ceil(count / batch_size), _batches_for_cores(entries, count))
+    batches = part_count(entries.sparkSession, count, _SMALLEST_BATCH, batch_size)
     candidates = checkpoint(_block_matches(entries, heaviest, batches, 1, depth + depth // 2))
 
     left_out = entries.join(heaviest, ["id", "column"], "left_anti").select(

@@ -69,9 +69,10 @@ def rating_counts(current: DataFrame) -> DataFrame:
     return current.groupBy("user_id").agg(F.count("*").alias("rating_count"))
 
 
-def users_with(current: DataFrame, min_ratings: int) -> DataFrame:
-    """The ids of the users who have at least this many current ratings."""
-    return rating_counts(current).where(F.col("rating_count") >= min_ratings).select("user_id")
+def with_rating_counts(current: DataFrame) -> DataFrame:
+    """Add the user's ``rating_count`` to each rating, so that choosing users by their history is a plain filter."""
+    current = checkpoint(current)
+    return skew_join(current, rating_counts(current), ["user_id"], salt_by="movie_id")
 
 
 def ratings_of(current: DataFrame, users: DataFrame) -> DataFrame:
@@ -79,14 +80,19 @@ def ratings_of(current: DataFrame, users: DataFrame) -> DataFrame:
     return skew_join(current, users.select("user_id").distinct(), ["user_id"], "left_semi", salt_by="movie_id")
 
 
-def interaction_matrix(current: DataFrame, min_interactions: int = DEFAULTS.min_interactions) -> DataFrame:
-    """The cells of the user-by-movie training matrix: the current ratings of users who have enough."""
-    return ratings_of(current, users_with(current, min_interactions)).select(*PAIR, "rating")
+def has_ratings(count: int) -> Column:
+    """Whether the row's user has at least this many current ratings."""
+    return F.col("rating_count") >= count
+
+
+def interaction_matrix(counted: DataFrame, min_interactions: int = DEFAULTS.min_interactions) -> DataFrame:
+    """The cells of the user-by-movie training matrix: the counted ratings of users who have enough."""
+    return counted.where(has_ratings(min_interactions)).select(*PAIR, "rating", "rating_count")
 
 
 def index_matrix(cells: DataFrame) -> DataFrame:
-    """Add ``user_index`` and ``movie_index``, which number the ids from 0 without gaps."""
-    cells = checkpoint(cells)
+    """The cells with ``user_index`` and ``movie_index``, which number the ids from 0 without gaps."""
+    cells = checkpoint(cells.select(*PAIR, "rating"))
     users, movies = concurrently(
         cells.sparkSession,
         [lambda: dense_index(cells, "user_id", "user_index"), lambda: dense_index(cells, "movie_id", "movie_index")],

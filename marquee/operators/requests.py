@@ -1,7 +1,9 @@
-"""Requests for recommendations: validation, the profiles that recommenders work on, and routing."""
+"""Requests for recommendations: validation, the audience that recommenders work on, and routing."""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,8 @@ from marquee.config import DEFAULTS, Settings
 from marquee.functions.text import failed_checks, or_empty
 from marquee.operators.catalog import resolve_titles
 from marquee.operators.joins import skew_join
-from marquee.operators.ratings import rating_counts
+from marquee.operators.ratings import has_ratings, rating_counts, ratings_of
+from marquee.runtime import checkpoint
 
 # The length of a list when the request names none, and the longest that it may ask for.
 DEFAULT_COUNT = 10
@@ -74,30 +77,47 @@ def user_activity(rows: DataFrame, current: DataFrame) -> DataFrame:
     return skew_join(rows, rating_counts(current), ["user_id"], "left").fillna({"rating_count": 0})
 
 
+def strategy(settings: Settings) -> Column:
+    """The strategy that the row's ``rating_count`` calls for."""
+    experienced = F.when(has_ratings(settings.collaborative_from), COLLABORATIVE)
+    return experienced.when(has_ratings(settings.hybrid_from), HYBRID).otherwise(POPULARITY)
+
+
 def route_users(rows: DataFrame, current: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Add the user's ``rating_count`` and the ``strategy`` that this much history calls for."""
-    count = F.col("rating_count")
-    strategy = F.when(count >= settings.collaborative_from, COLLABORATIVE).when(count >= settings.hybrid_from, HYBRID)
-    return user_activity(rows, current).withColumn("strategy", strategy.otherwise(POPULARITY))
+    """Add the user's ``rating_count`` and ``strategy``."""
+    return user_activity(rows, current).withColumn("strategy", strategy(settings))
 
 
-def build_profiles(valid: DataFrame, movies: DataFrame, current: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """What recommenders need to know of each valid request.
+@dataclass(frozen=True)
+class Audience:
+    """Whom to recommend for. Recommenders read this, and not all ratings, so a small batch stays small.
 
-    Columns: ``request_id``, ``user_id``, the list length ``k``, the ids of the ``liked`` movies,
-    ``preferred_genres``, ``rating_count`` and ``strategy``.
+    ``profiles`` has one row per request: ``request_id``, ``user_id``, the list length ``k``, the ids of the
+    ``liked`` movies, ``preferred_genres`` and ``rating_count``. ``ratings`` has the counted ratings of its users.
     """
+
+    profiles: DataFrame
+    ratings: DataFrame
+
+    def where(self, condition: Column) -> Audience:
+        """The part whose users meet a condition on ``user_id`` or ``rating_count``."""
+        return Audience(self.profiles.where(condition), self.ratings.where(condition))
+
+
+def build_audience(valid: DataFrame, movies: DataFrame, counted: DataFrame) -> Audience:
+    """Look up the liked titles and the ratings behind valid requests."""
+    ratings = checkpoint(ratings_of(counted.drop("ts"), valid))
     likes = liked_movies(valid, movies).groupBy("request_id").agg(F.collect_set("movie_id").alias("liked"))
-    routed = route_users(valid.drop("liked_movies"), current, settings)
-    return routed.join(likes, "request_id", "left").select(
+    active = user_activity(valid.drop("liked_movies"), ratings)
+    profiles = active.join(likes, "request_id", "left").select(
         "request_id",
         "user_id",
         F.col("num_recommendations").alias("k"),
         F.coalesce("liked", F.array().cast("array<bigint>")).alias("liked"),
         F.array_distinct("preferred_genres").alias("preferred_genres"),
         "rating_count",
-        "strategy",
     )
+    return Audience(checkpoint(profiles), ratings)
 
 
 def lead_quota(settings: Settings) -> Column:

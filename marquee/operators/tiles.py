@@ -8,7 +8,6 @@ query's best few, so pairs are never written out and a huge cell simply makes mo
 from __future__ import annotations
 
 from collections.abc import Callable
-from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions import kernels
 from marquee.operators.joins import skew_join
-from marquee.runtime import checkpoint, core_count, task_count
+from marquee.runtime import checkpoint, core_count, part_count, task_count
 
 Kernel = Callable[[pa.Table, pa.Table], pa.Table]
 
@@ -57,8 +56,7 @@ def search_shard(queries: DataFrame, query_count: int, targets: DataFrame, kerne
     Both sides have an ``id`` and what the kernel compares. A query also says how many matches it wants
     (``depth``), the lowest score of interest (``floor``) and which targets to pass over (``excluded``).
     """
-    for_idle_cores = min(query_count // _SMALLEST_BATCH + 1, core_count(queries.sparkSession))
-    batches = max(ceil(query_count / tile_size), for_idle_cores)
+    batches = part_count(queries.sparkSession, query_count, _SMALLEST_BATCH, tile_size)
     copies = targets.withColumn("tile", _each_of(F.lit(batches)))
     return run_tiles(queries.withColumn("tile", part_of("id", batches)), copies, kernel, kernels.MATCHES, batches)
 

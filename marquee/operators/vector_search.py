@@ -14,7 +14,7 @@ from marquee.functions.scores import TIE_MARGIN, best_first, length, rounded
 from marquee.functions.text import once
 from marquee.operators.joins import skew_join
 from marquee.operators.ordering import number_rows, top_n
-from marquee.operators.tiles import NO_FLOOR, search_cells, search_shard
+from marquee.operators.tiles import NO_FLOOR, part_of, search_cells, search_shard
 from marquee.runtime import checkpoint
 
 # Related movies are looked for around this many pivots, each of which stands for about this many movies.
@@ -105,8 +105,9 @@ def latent_similarity(
 
 def _around_pivots(units: DataFrame, candidates: DataFrame, pivot_count: int, k: int) -> tuple[DataFrame, DataFrame]:
     """The cells that each movie visits, and those that each candidate is filed under."""
-    chosen = candidates.where(F.col("rank") == 1).orderBy(F.xxhash64("id")).limit(pivot_count)
-    pivots = np.array([row.vector for row in chosen.collect()])
+    lots = candidates.where(F.col("rank") == 1).groupBy(part_of("id", pivot_count))
+    drawn = lots.agg(F.min_by("id", F.hash("id")).alias("id")).join(units, "id")
+    pivots = np.stack(drawn.select("id", "vector").toArrow().sort_by("id")["vector"].to_numpy())
     assign = partial(kernels.nearest_pivots, pivots=pivots, count=PROBED_PIVOTS)
     placed = checkpoint(units.mapInArrow(assign, "id bigint, pivots array<bigint>"))
     filed = placed.join(candidates, "id", "left_semi").select("id", F.col("pivots")[0].alias("cell"))

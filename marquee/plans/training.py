@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from marquee.config import DEFAULTS, Settings
 from marquee.operators.factorization import factor_rows
 from marquee.operators.features import tfidf
-from marquee.operators.joins import skew_join
+from marquee.operators.joins import skew_join, stack
 from marquee.operators.ratings import current_ratings
 from marquee.operators.requests import route_users, valid_requests
 from marquee.plans.ratings import merge_feedback, seed_ratings
@@ -30,8 +29,7 @@ def model_store(out: Warehouse) -> ModelStore:
 
 def row_counts(tables: Mapping[str, DataFrame], name: str) -> DataFrame:
     """The ``row_count`` of each table, next to the table's ``name``."""
-    counts = [rows.agg(F.lit(label).alias(name), F.count("*").alias("row_count")) for label, rows in tables.items()]
-    return reduce(DataFrame.unionByName, counts)
+    return stack(rows.agg(F.lit(label).alias(name), F.count("*").alias("row_count")) for label, rows in tables.items())
 
 
 def describe_model(model: Model) -> DataFrame:
@@ -55,7 +53,7 @@ def train_model(movies: DataFrame, history: DataFrame, store: ModelStore, settin
 
 def train_text_model(movies: DataFrame, store: ModelStore, settings: Settings = DEFAULTS) -> int:
     """Publish only the vocabulary, which is all that ``featurize_movies`` needs, and return its version."""
-    return store.save(Model(movies, None, settings, {"catalog": movies}), _TEXT_MODEL)
+    return store.save(Model(movies, None, settings, {"overviews": movies}), _TEXT_MODEL)
 
 
 def featurize_movies(movies: DataFrame, store: ModelStore) -> DataFrame:
@@ -84,6 +82,7 @@ def retrain_on_feedback(
     concerned = ratings.where(F.col("source") == "feedback").select("user_id").distinct()
     before = route_users(concerned, current_ratings(history), settings)
     before = checkpoint(before.select("user_id", F.col("strategy").alias("previous_strategy")))
-    lists = router.rank(router.profiles(skew_join(valid_requests(requests), before, ["user_id"], "left_semi")))
+    lists = router.rank(router.audience(skew_join(valid_requests(requests), before, ["user_id"], "left_semi")))
     renewed = skew_join(lists, before, ["user_id"], salt_by="request_id")
-    return out["renewed_lists"].replace(renewed.select("request_id", "rank", "user_id", "previous_strategy", "strategy", "movie_id"))
+    columns = ("request_id", "rank", "user_id", "previous_strategy", "strategy", "movie_id")
+    return out["renewed_lists"].replace(renewed.select(*columns))

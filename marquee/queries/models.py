@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.config import DEFAULTS, Settings
+from marquee.config import APPROXIMATE, DEFAULTS, Settings
 from marquee.operators import als, rating_similarity, vector_search
 from marquee.operators import content_similarity as content
 from marquee.operators.factorization import factor_rows
@@ -17,8 +17,6 @@ from marquee.recommenders.model import Model
 from marquee.runtime import checkpoint
 from marquee.sources.inputs import read_input, read_inputs
 
-_APPROXIMATE = Settings(approximate=True)
-
 
 def _rating_model(spark: SparkSession, data_dir: str) -> Model:
     return Model(None, read_input(spark, data_dir, "ratings"))
@@ -32,7 +30,7 @@ def content_similarity(spark: SparkSession, data_dir: str, settings: Settings =
 
 def content_similarity_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Content neighbours with bounded work per movie, at the price of missing a few."""
-    return content_similarity(spark, data_dir, _APPROXIMATE)
+    return content_similarity(spark, data_dir, APPROXIMATE)
 
 
 def user_similarity(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -42,7 +40,7 @@ def user_similarity(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
 def user_similarity_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Similar users without comparing all raters of a blockbuster, at the price of missing a few."""
-    return user_similarity(spark, data_dir, _APPROXIMATE).drop("shared_movies")
+    return user_similarity(spark, data_dir, APPROXIMATE).drop("shared_movies")
 
 
 def item_similarity(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -52,7 +50,7 @@ def item_similarity(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
 def item_similarity_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Similar movies without comparing all that a very active account rated, at the price of missing a few."""
-    return item_similarity(spark, data_dir, _APPROXIMATE).drop("shared_users")
+    return item_similarity(spark, data_dir, APPROXIMATE).drop("shared_users")
 
 
 def fit_svd(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,10 +7,11 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.config import APPROXIMATE, DEFAULTS, Settings
 from marquee.examples.most_fans import MostFans
 from marquee.operators import als
-from marquee.operators.ratings import users_with
-from marquee.operators.requests import COLLABORATIVE, HYBRID, POPULARITY, valid_requests
+from marquee.operators.ratings import has_ratings
+from marquee.operators.requests import COLLABORATIVE, HYBRID, POPULARITY, Audience, valid_requests
 from marquee.plans import serving, training
 from marquee.plans.full_run import FullRun
 from marquee.queries.common import new_warehouse, unfitted_model
@@ -25,18 +26,23 @@ LEARNING_END = datetime(2025, 6, 28, tzinfo=UTC)
 _PICK = ("request_id", "rank", "user_id", "movie_id")
 
 
-def _profiles(router: Router, data_dir: str) -> DataFrame:
-    return router.profiles(valid_requests(read_input(router.model.spark, data_dir, "rec_requests")))
+def _audience(router: Router, data_dir: str) -> Audience:
+    return router.audience(valid_requests(read_input(router.model.spark, data_dir, "rec_requests")))
 
 
 def _lists_of(strategy: str, router: Router, data_dir: str, *extras: str) -> DataFrame:
-    return router.rank(_profiles(router, data_dir), strategy).select(*_PICK, *extras)
+    return router.rank(_audience(router, data_dir), strategy).select(*_PICK, *extras)
 
 
-def recommend(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommend(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """A ranked list with movie details for every valid request, by the strategy that fits its user."""
     requests = read_input(spark, data_dir, "rec_requests")
-    return serving.answer_requests(requests, unfitted_model(spark, data_dir), new_warehouse(spark))
+    return serving.answer_requests(requests, unfitted_model(spark, data_dir, settings), new_warehouse(spark))
+
+
+def recommend_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same lists from approximate neighbour tables, for data too large for exact ones."""
+    return recommend(spark, data_dir, APPROXIMATE)
 
 
 def recommend_cold_start(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,26 +69,29 @@ def custom_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend_content(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every valid request, the movies closest in content to those that its user liked."""
     model = unfitted_model(spark, data_dir)
-    lists = content.recommend_content(_profiles(Router(model), data_dir), model)
+    lists = content.recommend_content(_audience(Router(model), data_dir), model)
     return lists.select(*_PICK, "similarity_score", "seed_movie_id")
 
 
 def recommend_user_cf(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every user with enough ratings, the ten movies that similar users rate best."""
     model = unfitted_model(spark, data_dir)
-    return collaborative.recommend_user_cf(users_with(model.ratings, model.settings.min_neighbour_ratings), model)
+    rated = model.ratings.where(has_ratings(model.settings.min_neighbour_ratings))
+    return collaborative.recommend_user_cf(rated, model)
 
 
 def recommend_item_cf(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every user with enough ratings, the ten movies that are rated most like those they rated."""
     model = unfitted_model(spark, data_dir)
-    return collaborative.recommend_item_cf(users_with(model.ratings, model.settings.min_neighbour_ratings), model)
+    rated = model.ratings.where(has_ratings(model.settings.min_neighbour_ratings))
+    return collaborative.recommend_item_cf(rated, model)
 
 
 def recommend_svd(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every experienced user, the ten unrated movies that the latent factors favour most."""
     model = unfitted_model(spark, data_dir)
-    return collaborative.recommend_svd(users_with(model.ratings, model.settings.collaborative_from), model)
+    rated = model.ratings.where(has_ratings(model.settings.collaborative_from))
+    return collaborative.recommend_svd(rated, model)
 
 
 def recommend_implicit(spark: SparkSession, data_dir: str, until: datetime = LEARNING_END) -> DataFrame:

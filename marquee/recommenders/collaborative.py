@@ -1,6 +1,6 @@
 """Collaborative filtering: lists for users, drawn from what everybody rated.
 
-Each function ranks, for a table of distinct ``user_id`` values, catalog movies that the user has not rated.
+Each function takes in ``rated`` all counted ratings of the users to serve, and ranks the other catalog movies.
 """
 
 from __future__ import annotations
@@ -12,60 +12,59 @@ from marquee.functions.scores import best_first
 from marquee.operators.factorization import user_coordinates
 from marquee.operators.joins import skew_join
 from marquee.operators.ordering import top_n
-from marquee.operators.ratings import PAIR, ratings_of
+from marquee.operators.ratings import PAIR
 from marquee.operators.vector_search import best_unseen, with_zero_vectors
 from marquee.recommenders.model import Model
-from marquee.runtime import checkpoint
 
 
 def _in_catalog(rows: DataFrame, model: Model) -> DataFrame:
-    return rows.join(model.catalog.select("movie_id"), "movie_id", "left_semi")
+    return skew_join(rows, model.catalog.select("movie_id"), ["movie_id"], "left_semi")
 
 
-def recommend_user_cf(users: DataFrame, model: Model, k: int = 10) -> DataFrame:
+def _best_unrated(scored: DataFrame, rated: DataFrame, k: int, *scores: str) -> DataFrame:
+    # The scores arrive partitioned by user and movie, so leaving out the rated ones does not shuffle them again.
+    best = top_n(scored.join(rated, PAIR, "left_anti"), ["user_id"], best_first(*scores, then="movie_id"), k)
+    return best.select("user_id", "rank", "movie_id", *scores)
+
+
+def recommend_user_cf(rated: DataFrame, model: Model, k: int = 10) -> DataFrame:
     """The movies that a user's neighbours rate best.
 
     ``collab_score`` is the neighbours' mean rating, weighted by similarity, and ``support`` the sum of the weights.
     """
-    neighbours = model.user_similarity.join(users, "user_id", "left_semi").select("user_id", "neighbour_id", "similarity")
-    opinions = _in_catalog(model.ratings, model).select(F.col("user_id").alias("neighbour_id"), "movie_id", "rating")
+    neighbours = model.user_similarity.join(rated.select("user_id").distinct(), "user_id", "left_semi")
+    opinions = _in_catalog(model.ratings.select(F.col("user_id").alias("neighbour_id"), "movie_id", "rating"), model)
     support = F.sum("similarity")
     scored = (
-        neighbours.join(opinions, "neighbour_id")
+        skew_join(opinions, neighbours.select("user_id", "neighbour_id", "similarity"), ["neighbour_id"])
         .groupBy(*PAIR)
         .agg((F.sum(F.col("similarity") * F.col("rating")) / support).alias("collab_score"), support.alias("support"))
-        .join(model.ratings, PAIR, "left_anti")
     )
-    best = top_n(scored, ["user_id"], best_first("collab_score", "support", then="movie_id"), k)
-    return best.select("user_id", "rank", "movie_id", "collab_score", "support")
+    return _best_unrated(scored, rated, k, "collab_score", "support")
 
 
-def recommend_item_cf(users: DataFrame, model: Model, k: int = 10) -> DataFrame:
+def recommend_item_cf(rated: DataFrame, model: Model, k: int = 10) -> DataFrame:
     """The neighbours of a user's rated movies, by the ``score`` that sums similarity times the user's rating."""
-    rated = ratings_of(model.ratings, users).select("user_id", F.col("movie_id").alias("rated_id"), "rating")
+    seeds = rated.select("user_id", F.col("movie_id").alias("seed_id"), "rating")
     neighbours = model.item_similarity.select("movie_id", "neighbour_id", "similarity")
     scored = (
-        rated.join(_in_catalog(neighbours.toDF("rated_id", "movie_id", "similarity"), model), "rated_id")
+        skew_join(seeds, _in_catalog(neighbours.toDF("seed_id", "movie_id", "similarity"), model), ["seed_id"])
         .groupBy(*PAIR)
         .agg(F.sum(F.col("similarity") * F.col("rating")).alias("score"))
-        .join(model.ratings, PAIR, "left_anti")
     )
-    best = top_n(scored, ["user_id"], best_first("score", then="movie_id"), k)
-    return best.select("user_id", "rank", "movie_id", "score")
+    return _best_unrated(scored, rated, k, "score")
 
 
-def recommend_svd(users: DataFrame, model: Model, k: int = 10) -> DataFrame:
+def recommend_svd(rated: DataFrame, model: Model, k: int | DataFrame = 10) -> DataFrame:
     """The movies with the highest ``predicted_rating``, reconstructed from the latent factors.
 
-    That is a ranking score, not a number of stars. A ``depth`` column in ``users`` takes the place of ``k``.
+    That is a ranking score, not a number of stars. ``k`` may be a table with a ``depth`` for each user.
     """
-    factors = model.factors
-    width = factors.agg(F.max(F.size("loadings"))).first()[0] or 1
-    rated = checkpoint(ratings_of(model.ratings, users).select(*PAIR, "rating"))
-    wanted = users.select("user_id", "depth" if "depth" in users.columns else F.lit(k).alias("depth"))
-    loadings = factors.select("movie_id", F.col("loadings").alias("vector"))
+    depths = k if isinstance(k, DataFrame) else rated.select("user_id", F.lit(k).alias("depth")).distinct()
+    width = model.factors.agg(F.max(F.size("loadings"))).first()[0] or 1
+    loadings = model.factors.select("movie_id", F.col("loadings").alias("vector"))
     return best_unseen(
-        with_zero_vectors(wanted, user_coordinates(rated, factors), "user_id", width),
+        with_zero_vectors(depths, user_coordinates(rated, model.factors), "user_id", width),
         with_zero_vectors(model.catalog.select("movie_id"), loadings, "movie_id", width),
         rated.select(*PAIR),
     ).withColumnRenamed("score", "predicted_rating")

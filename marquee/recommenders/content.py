@@ -2,24 +2,21 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.scores import SCALE, best_first
 from marquee.operators.joins import skew_join
 from marquee.operators.lists import exclude_liked, exclude_seen, hand_out
-from marquee.operators.ordering import dense_index, top_n
-from marquee.operators.ratings import PAIR, ratings_of
-from marquee.operators.requests import MAX_COUNT
+from marquee.operators.ordering import top_n
+from marquee.operators.ratings import PAIR
+from marquee.operators.requests import MAX_COUNT, Audience
 from marquee.recommenders.model import Model
-from marquee.runtime import checkpoint, concurrently
-
-_SEED = ["seed_movie_id"]
-# A rounded cosine takes 30 bits of a long, which leaves these for numbering the catalog.
-_SEED_BITS = 33
 
 
-def recommend_content(profiles: DataFrame, model: Model, limit: int | None = None) -> DataFrame:
+def recommend_content(audience: Audience, model: Model, limit: int | None = None) -> DataFrame:
     """For each request, the unseen movies closest in content to one of its seeds: ``k`` of them, or ``limit``.
 
     The seeds are the request's liked movies or, without any, those that its user rates highly. A list can be
@@ -27,41 +24,36 @@ def recommend_content(profiles: DataFrame, model: Model, limit: int | None = Non
     """
     places = F.lit(limit) if limit else F.col("k")
     order = best_first("similarity_score", then="movie_id")
-    has_likes = F.size("liked") > 0
-    neighbours = _neighbours(model)
+    # However the seen movies fall, a list is full before any one seed has offered more neighbours than this.
+    profiles = audience.profiles.withColumn("reach", places + F.size("liked") + F.col("rating_count"))
+    liking, silent = profiles.where(F.size("liked") > 0), profiles.where(F.size("liked") == 0)
 
-    liking = profiles.where(has_likes)
-    liked_seeds = liking.select("request_id", "user_id", "k", F.explode("liked").alias("seed_movie_id"))
-    unseen = exclude_liked(exclude_seen(skew_join(liked_seeds, neighbours, _SEED), model.ratings), liking)
+    liked_seeds = liking.select("request_id", "user_id", "k", "reach", F.explode("liked").alias("seed_movie_id"))
+    unseen = exclude_liked(exclude_seen(_offers(liked_seeds, model), audience.ratings), liking)
     # A request has only as many candidates as its likes have neighbours, so one task can take them all.
     closest = _closest(unseen.repartition("request_id"), "request_id", "user_id", "k")
     by_likes = top_n(closest, ["request_id"], order, places)
 
-    silent = profiles.where(~has_likes)
-    favourites = ratings_of(model.ratings.where(F.col("rating") >= model.settings.liked_rating), silent)
-    rated_seeds = favourites.select("user_id", F.col("movie_id").alias("seed_movie_id"))
-    unrated = _closest(skew_join(rated_seeds, neighbours, _SEED), "user_id").join(model.ratings, PAIR, "left_anti")
+    favourites = audience.ratings.where(F.col("rating") >= model.settings.liked_rating)
+    users = silent.groupBy("user_id").agg(F.max("reach").alias("reach"))
+    rated_seeds = skew_join(favourites, users, ["user_id"], salt_by="movie_id")
+    offers = _offers(rated_seeds.withColumnRenamed("movie_id", "seed_movie_id"), model)
+    unrated = _closest(offers, "user_id").join(audience.ratings, PAIR, "left_anti")
     by_ratings = hand_out(silent, top_n(unrated, ["user_id"], order, limit or MAX_COUNT), places)
     return by_likes.unionByName(by_ratings)
 
 
-def _neighbours(model: Model) -> DataFrame:
-    """The content neighbours, with a ``preference`` that orders by similarity and then by the lower seed id.
-
-    Packing both into one number lets Spark pick the best seed by hash aggregation; a struct would need two sorts.
-    """
-    seed_numbers, pairs = concurrently(
-        model.spark, [lambda: dense_index(model.catalog, "movie_id", "number"), lambda: model.content_similarity]
-    )
-    preference = F.shiftleft(F.floor(F.col("similarity") * SCALE + 0.5), _SEED_BITS) - F.col("number")
-    return checkpoint(
-        pairs.join(seed_numbers, "movie_id")
-        .select("movie_id", "neighbour_id", "similarity", preference)
-        .toDF("seed_movie_id", "movie_id", "similarity_score", "preference")
-    )
+def _offers(seeds: DataFrame, model: Model) -> DataFrame:
+    """The neighbours of each seed, as far as its ``reach``."""
+    pairs = model.content_similarity.select("movie_id", "rank", "neighbour_id", "similarity")
+    neighbours = pairs.toDF("seed_movie_id", "nearness", "movie_id", "similarity_score")
+    return skew_join(seeds, neighbours, ["seed_movie_id"]).where(F.col("nearness") <= F.col("reach"))
 
 
 def _closest(offers: DataFrame, *keys: str) -> DataFrame:
-    """Each candidate once, with its most similar seed."""
-    best = [F.max_by(name, "preference").alias(name) for name in ("similarity_score", "seed_movie_id")]
+    """Each candidate once, with its most similar seed; the one with the lowest id among equals."""
+    # Both criteria in one number allow a hash aggregation, where a struct would need two sorts.
+    similarity = F.floor(F.col("similarity_score") * SCALE + 0.5).cast("decimal(10,0)")
+    preference = similarity * Decimal(2**64) - F.col("seed_movie_id")
+    best = [F.max_by(name, preference).alias(name) for name in ("similarity_score", "seed_movie_id")]
     return offers.groupBy(*keys, "movie_id").agg(*best)

@@ -16,13 +16,23 @@ from marquee.operators import features, popularity, rating_similarity
 from marquee.operators.catalog import normalize_genres
 from marquee.operators.content_similarity import content_similarity
 from marquee.operators.factorization import fit_svd
-from marquee.operators.ratings import current_ratings, interaction_matrix
+from marquee.operators.ratings import current_ratings, interaction_matrix, with_rating_counts
 from marquee.runtime import checkpoint, concurrently
 from marquee.sources.versions import VersionedFolder
 
 # What a saved model holds, by the input that it is learned from.
-CATALOG_TABLES = ("catalog", "chart", "genre_charts", "vocabulary", "tfidf", "item_features", "content_similarity")
+CATALOG_TABLES = (
+    "catalog",
+    "overviews",
+    "chart",
+    "genre_charts",
+    "vocabulary",
+    "tfidf",
+    "item_features",
+    "content_similarity",
+)
 RATING_TABLES = ("ratings", "user_similarity", "item_similarity", "factors")
+ALL_TABLES = CATALOG_TABLES + RATING_TABLES
 
 
 class ModelUnavailable(RuntimeError):
@@ -56,8 +66,14 @@ class Model:
 
     @_table
     def catalog(self) -> DataFrame:
-        """The movies, with genre lists and ``popularity_score``."""
-        return popularity.popularity_score(normalize_genres(self._movies), self.settings.popularity_weights)
+        """The movies without their overviews, with genre lists and ``popularity_score``."""
+        movies = normalize_genres(self._movies.drop("overview", "release_date"))
+        return popularity.popularity_score(movies, self.settings.popularity_weights)
+
+    @_table
+    def overviews(self) -> DataFrame:
+        """The movies' texts. They are kept apart, because most steps would only have to read past them."""
+        return self._movies.select("movie_id", "overview")
 
     @_table
     def chart(self) -> DataFrame:
@@ -72,17 +88,17 @@ class Model:
     @_table
     def vocabulary(self) -> DataFrame:
         """The terms that describe overviews, with their rarity."""
-        return features.fit_vocabulary(self.catalog, self.settings)
+        return features.fit_vocabulary(self.overviews, self.settings)
 
     @_table
     def tfidf(self) -> DataFrame:
         """The text vectors of the movies."""
-        return features.tfidf(self.catalog, self.vocabulary, self.settings)
+        return features.tfidf(self.overviews, self.vocabulary, self.settings)
 
     @_table
     def item_features(self) -> DataFrame:
         """The whole content vectors of the movies."""
-        return features.item_features(self.catalog, self.tfidf, self.settings.genre_weight)
+        return features.item_features(*self.prepare("catalog", "tfidf").values(), self.settings.genre_weight)
 
     @_table
     def content_similarity(self) -> DataFrame:
@@ -91,10 +107,10 @@ class Model:
 
     @_table
     def ratings(self) -> DataFrame:
-        """Each user's current rating of each movie."""
-        return current_ratings(self._history)
+        """Each user's current rating of each movie, with the user's ``rating_count``."""
+        return with_rating_counts(current_ratings(self._history))
 
-    @_table
+    @property
     def matrix(self) -> DataFrame:
         """The ratings that collaborative filtering learns from."""
         return interaction_matrix(self.ratings, self.settings.min_interactions)
@@ -145,7 +161,7 @@ class ModelStore:
         """The number of the newest published model, if there is one."""
         return max((version.number for version in self._folder.versions()), default=None)
 
-    def save(self, model: Model, tables: tuple[str, ...] = CATALOG_TABLES + RATING_TABLES, label: str = "") -> int:
+    def save(self, model: Model, tables: tuple[str, ...] = ALL_TABLES, label: str = "") -> int:
         """Fit what is still missing, publish the model and return its version. A ``label`` is saved only once."""
         manifest: dict[str, Any] = {"settings": asdict(model.settings), "tables": {}}
 
@@ -159,7 +175,7 @@ class ModelStore:
 
         return self._folder.publish("model", label, manifest, write).number
 
-    def load(self, version: int | None = None, tables: tuple[str, ...] = CATALOG_TABLES + RATING_TABLES) -> Model:
+    def load(self, version: int | None = None, tables: tuple[str, ...] = ALL_TABLES) -> Model:
         """Load a version, by default the newest, after checking that each table has all of its rows."""
         published = [found for found in self._folder.versions() if version in (None, found.number)]
         if not published:

@@ -4,22 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.operators.catalog import attach_metadata
-from marquee.operators.joins import skew_join
-from marquee.operators.requests import COLLABORATIVE, HYBRID, POPULARITY, build_profiles
+from marquee.operators.joins import skew_join, stack
+from marquee.operators.requests import COLLABORATIVE, HYBRID, POPULARITY, Audience, build_audience, strategy
 from marquee.operators.responses import SCORES, project_recommendations
 from marquee.recommenders.model import Model
 from marquee.recommenders.strategies import recommend_cold_start, recommend_diverse, recommend_hybrid
-from marquee.runtime import checkpoint, concurrently
+from marquee.runtime import concurrently
 
-# Takes profiles (see ``build_profiles``) and returns request_id, rank, user_id and movie_id, with any extras.
-Ranker = Callable[[DataFrame], DataFrame]
+# Returns request_id, rank, user_id and movie_id, with any further columns.
+Ranker = Callable[[Audience], DataFrame]
 
 # The heading and the explanation that users see for each source of picks.
 WORDING = {
@@ -43,11 +43,11 @@ class Algorithm(Protocol):
 class BuiltIn:
     """An algorithm that needs no training beyond the model's own."""
 
-    rank: Callable[[DataFrame, Model], DataFrame]
+    rank: Callable[[Audience, Model], DataFrame]
 
     def train(self, model: Model) -> Ranker:
         """Bind the ranking function to the model."""
-        return lambda profiles: self.rank(profiles, model)
+        return lambda audience: self.rank(audience, model)
 
 
 class Router:
@@ -56,43 +56,43 @@ class Router:
     def __init__(self, model: Model) -> None:
         self.model = model
         built_in = {POPULARITY: recommend_cold_start, HYBRID: recommend_hybrid, COLLABORATIVE: recommend_diverse}
-        self._rankers = {strategy: BuiltIn(rank).train(model) for strategy, rank in built_in.items()}
+        self._rankers = {name: BuiltIn(rank).train(model) for name, rank in built_in.items()}
 
-    def register(self, strategy: str, algorithm: Algorithm) -> Router:
-        """Train an algorithm and let it take over a strategy."""
-        if strategy not in self._rankers:
-            raise ValueError(f"unknown strategy {strategy!r}; choose from {', '.join(self._rankers)}")
-        self._rankers[strategy] = algorithm.train(self.model)
+    def register(self, name: str, algorithm: Algorithm) -> Router:
+        """Train an algorithm and let it take over the strategy of this name."""
+        if name not in self._rankers:
+            raise ValueError(f"unknown strategy {name!r}; choose from {', '.join(self._rankers)}")
+        self._rankers[name] = algorithm.train(self.model)
         return self
 
-    def profiles(self, valid: DataFrame) -> DataFrame:
-        """The routed profiles of valid requests."""
-        tables = self.model.prepare("catalog", "ratings")
-        return checkpoint(build_profiles(valid, tables["catalog"], tables["ratings"], self.model.settings))
+    def audience(self, valid: DataFrame) -> Audience:
+        """The audience that valid requests make."""
+        return build_audience(valid, *self.model.prepare("catalog", "ratings").values())
 
-    def rank(self, profiles: DataFrame, *strategies: str) -> DataFrame:
-        """The lists of the profiles that have one of these strategies, by default of all, with their ``strategy``."""
+    def rank(self, audience: Audience, *strategies: str) -> DataFrame:
+        """The lists, with their ``strategy``, of the requests that have one of these strategies; by default of all."""
 
-        def serve(strategy: str) -> DataFrame:
-            lists = self._rankers[strategy](profiles.where(F.col("strategy") == strategy))
-            return checkpoint(lists.withColumn("strategy", F.lit(strategy)))
+        def serve(name: str) -> DataFrame:
+            lists = self._rankers[name](audience.where(strategy(self.model.settings) == name))
+            return lists.withColumn("strategy", F.lit(name))
 
-        lists = concurrently(self.model.spark, [partial(serve, strategy) for strategy in strategies or self._rankers])
-        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), lists)
+        lists = concurrently(self.model.spark, [partial(serve, name) for name in strategies or self._rankers])
+        return stack(lists)
 
-    def recommend(self, profiles: DataFrame) -> DataFrame:
-        """The lists of all profiles as users see them: with movie details, a section and a reason."""
-        lists = self.rank(profiles)
+    def recommend(self, audience: Audience) -> DataFrame:
+        """All lists as users see them: with movie details, a section and a reason."""
+        lists, catalog = self.rank(audience), self.model.catalog
         optional = {"source": "string", "seed_movie_id": "bigint", **dict.fromkeys(SCORES, "double")}
-        lists = lists.withColumns({name: F.lit(None).cast(kind) for name, kind in optional.items() if name not in lists.columns})
-        catalog = self.model.catalog
-        seeds = catalog.select(F.col("movie_id").alias("because_of"), F.col("title").alias("seed_title"))
+        absent = {name: F.lit(None).cast(kind) for name, kind in optional.items() if name not in lists.columns}
         # Most picks have no seed. They look up their own movie, because null keys would all meet in one task.
-        seeded = skew_join(lists.withColumn("because_of", F.coalesce("seed_movie_id", "movie_id")), seeds, ["because_of"])
+        lists = lists.withColumns(absent).withColumn("because_of", F.coalesce("seed_movie_id", "movie_id"))
+        seeds = catalog.select(F.col("movie_id").alias("because_of"), F.col("title").alias("seed_title"))
         because = F.when(F.col("seed_movie_id").isNotNull(), F.concat(F.lit("Because you liked "), "seed_title"))
-        worded = seeded.withColumns({"section": _wording(0), "recommendation_reason": F.coalesce(because, _wording(1))})
-        keys = ("request_id", "rank", "user_id", "strategy", "movie_id")
-        return project_recommendations(attach_metadata(worded, catalog), *keys)
+        worded = skew_join(lists, seeds, ["because_of"]).withColumns(
+            {"section": _wording(0), "recommendation_reason": F.coalesce(because, _wording(1))}
+        )
+        items = attach_metadata(worded, catalog.join(self.model.overviews, "movie_id"))
+        return project_recommendations(items, "request_id", "rank", "user_id", "strategy", "movie_id")
 
 
 def _wording(part: int) -> Column:
@@ -103,4 +103,8 @@ def _wording(part: int) -> Column:
 def recommend(valid: DataFrame, model: Model) -> DataFrame:
     """Answer valid requests with the built-in strategies."""
     router = Router(model)
-    return router.recommend(router.profiles(valid))
+    # Content neighbours take the longest chain of jobs, so an unfitted model starts on them at once.
+    lists, _ = concurrently(
+        model.spark, [lambda: router.recommend(router.audience(valid)), lambda: model.content_similarity]
+    )
+    return lists

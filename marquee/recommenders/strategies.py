@@ -1,12 +1,15 @@
 """The three serving strategies, for users with little, some and much history.
 
-Each turns profiles into full lists: ``request_id``, ``rank``, ``user_id``, ``movie_id``, the ``source`` of each
+Each turns an audience into full lists: ``request_id``, ``rank``, ``user_id``, ``movie_id``, the ``source`` of each
 pick and the scores behind it. All of them end in trending movies, so a list is short only when its user has seen
 the rest of the catalog.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,62 +26,75 @@ from marquee.operators.lists import (
 )
 from marquee.operators.ordering import top_n
 from marquee.operators.popularity import trending_order
-from marquee.operators.requests import lead_quota
+from marquee.operators.ratings import has_ratings
+from marquee.operators.requests import Audience, lead_quota
 from marquee.recommenders.collaborative import recommend_svd, recommend_user_cf
 from marquee.recommenders.content import recommend_content
 from marquee.recommenders.model import Model
-from marquee.runtime import concurrently
-
+from marquee.runtime import checkpoint, concurrently
 
-def recommend_trending(profiles: DataFrame, model: Model) -> DataFrame:
-    """The ``k`` most popular unseen movies for each request."""
-    return walk_chart(profiles, model.chart, model.ratings)
+Section = Callable[[Audience, Model], DataFrame]
 
 
-def _compose(profiles: DataFrame, model: Model, **sections) -> DataFrame:
-    """Lists made of the given sections, in order, and filled up with trending movies."""
-    sections = {**sections, "trending": recommend_trending}
-    ranked = concurrently(model.spark, [lambda pick=pick: pick(profiles, model) for pick in sections.values()])
-    return limit_recommendations(concat_sections(dict(zip(sections, ranked))))
+def recommend_trending(audience: Audience, model: Model) -> DataFrame:
+    """The ``k`` most popular unseen movies for each request."""
+    return walk_chart(audience, model.chart)
 
 
-def recommend_cold_start(profiles: DataFrame, model: Model) -> DataFrame:
+def recommend_cold_start(audience: Audience, model: Model) -> DataFrame:
     """For new users: what is trending in their preferred genres, then what is trending overall."""
-    return _compose(profiles, model, genre=_genre_picks)
+    return _compose(audience, model, genre=_genre_picks)
 
 
-def recommend_hybrid(profiles: DataFrame, model: Model) -> DataFrame:
+def recommend_hybrid(audience: Audience, model: Model) -> DataFrame:
     """For users with some history: a ``score`` that blends neighbours' ratings, content and popularity."""
-    return _compose(profiles, model, blend=_blended_picks)
+    return _compose(audience, model, blend=_blended_picks)
 
 
-def recommend_diverse(profiles: DataFrame, model: Model) -> DataFrame:
+def recommend_diverse(audience: Audience, model: Model) -> DataFrame:
     """For experienced users: mainly picks from the latent factors, then content picks for variety."""
-    return _compose(profiles, model, collaborative=_factor_picks, content=recommend_content)
+    return _compose(audience, model, collaborative=_factor_picks, content=recommend_content)
 
 
-def recommend_content_first(profiles: DataFrame, model: Model) -> DataFrame:
+def recommend_content_first(audience: Audience, model: Model) -> DataFrame:
     """Content picks, then trending movies: the best that can be done without collaborative filtering."""
-    return _compose(profiles, model, content=recommend_content)
+    return _compose(audience, model, content=recommend_content)
 
 
-def _genre_picks(profiles: DataFrame, model: Model) -> DataFrame:
+def _compose(audience: Audience, model: Model, **sections: Section) -> DataFrame:
+    """Lists made of the given sections, in order, and filled up with trending movies."""
+
+    def compute(section: Section) -> DataFrame:
+        return checkpoint(section(audience, model))
+
+    sections = {**sections, "trending": recommend_trending}
+    ranked = concurrently(model.spark, [partial(compute, section) for section in sections.values()])
+    return limit_recommendations(concat_sections(dict(zip(sections, ranked))))
+
+
+def _genre_picks(audience: Audience, model: Model) -> DataFrame:
+    profiles, quota = audience.profiles, lead_quota(model.settings)
     # However the seen movies fall, this many places of a genre's chart hold enough unseen ones.
-    reach = (lead_quota(model.settings) + F.size("liked") + F.col("rating_count")).alias("reach")
+    reach = (quota + F.size("liked") + F.col("rating_count")).alias("reach")
     genres = profiles.select("request_id", "user_id", "k", reach, F.explode("preferred_genres").alias("genre"))
     places = genres.withColumn("place", F.explode(F.sequence(F.lit(1), "reach")))
     offered = skew_join(places, model.genre_charts, ["genre", "place"])
-    unseen = exclude_liked(exclude_seen(offered, model.ratings), profiles)
-    pooled = unseen.select("request_id", "user_id", "k", "movie_id", "popularity_score").repartition("request_id").distinct()
-    return top_n(pooled, ["request_id"], trending_order(), lead_quota(model.settings))
-
-
-def _blended_picks(profiles: DataFrame, model: Model) -> DataFrame:
-    settings = model.settings
-    model.prepare("user_similarity", "content_similarity")
-    users = profiles.where(F.col("rating_count") >= settings.min_neighbour_ratings).select("user_id").distinct()
-    by_taste = hand_out(profiles, recommend_user_cf(users, model, settings.blend_depth), F.lit(settings.blend_depth))
-    offers = by_taste.unionByName(recommend_content(profiles, model, settings.blend_depth), allowMissingColumns=True)
+    unseen = exclude_liked(exclude_seen(offered, audience.ratings), profiles).repartition("request_id")
+    pooled = unseen.select("request_id", "user_id", "k", "movie_id", "popularity_score").distinct()
+    return top_n(pooled, ["request_id"], trending_order(), quota)
+
+
+def _blended_picks(audience: Audience, model: Model) -> DataFrame:
+    settings, depth = model.settings, model.settings.blend_depth
+    rated = audience.ratings.where(has_ratings(settings.min_neighbour_ratings))
+    by_taste, by_content = concurrently(
+        model.spark,
+        [
+            lambda: checkpoint(hand_out(audience.profiles, recommend_user_cf(rated, model, depth), F.lit(depth))),
+            lambda: recommend_content(audience, model, depth),
+        ],
+    )
+    offers = by_taste.unionByName(by_content, allowMissingColumns=True)
     candidates = (
         skew_join(offers, model.chart.select("movie_id", "popularity_score"), ["movie_id"])
         .repartition("request_id")
@@ -94,7 +110,7 @@ def _blended_picks(profiles: DataFrame, model: Model) -> DataFrame:
     return top_n(blended, ["request_id"], best_first("score", then="movie_id"), F.col("k"))
 
 
-def _factor_picks(profiles: DataFrame, model: Model) -> DataFrame:
+def _factor_picks(audience: Audience, model: Model) -> DataFrame:
     quota = lead_quota(model.settings)
-    offered = hand_out(profiles, recommend_svd(user_depths(profiles, quota), model), quota + F.size("liked"))
-    return top_n(offered, ["request_id"], ["rank"], quota)
+    user_lists = recommend_svd(audience.ratings, model, user_depths(audience.profiles, quota))
+    return top_n(hand_out(audience.profiles, user_lists, quota + F.size("liked")), ["request_id"], ["rank"], quota)

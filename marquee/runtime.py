@@ -7,6 +7,7 @@ import threading
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from math import ceil
 from posixpath import normpath
 from typing import TypeVar
 from urllib.parse import urlparse
@@ -87,6 +88,11 @@ def task_count(spark: SparkSession) -> int:
     return max(core_count(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def part_count(spark: SparkSession, size: int, smallest: int, largest: int) -> int:
+    """Into how many parts to cut work: none above ``largest``, and more for idle cores, down to about ``smallest``."""
+    return max(ceil(size / largest), min(size // smallest + 1, core_count(spark)))
+
+
 def concurrently(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark jobs side by side, so that the tail of one does not idle the cluster."""
     with ThreadPoolExecutor(max_workers=16) as pool:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,10 +32,7 @@ class Table:
 
     def read(self) -> DataFrame:
         """The table as it stands now. Later writes do not change what this DataFrame returns."""
-        versions = self._folder.versions()
-        if not versions:
-            raise FileNotFoundError(f"no table has been published at {self._folder.path}")
-        return self._resolve(versions)
+        return self._resolve(self._published())
 
     def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Make ``rows`` the whole table, and return them as written."""
@@ -53,9 +50,13 @@ class Table:
 
     def insert_new(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Append one row for each key that the table lacks, and return these new rows."""
-        new = rows.dropDuplicates(self.key).join(self.near(rows, label), self.key, "left_anti")
+        new = rows.dropDuplicates(self.key).join(self.matching(rows, label), self.key, "left_anti")
         return self.append(new.select(*rows.columns), label)
 
+    def matching(self, rows: DataFrame, label: str = "") -> DataFrame:
+        """The rows of ``near`` that have the key of one of ``rows``. For few ``rows``, the table is not shuffled."""
+        return self.near(rows, label).join(rows.select(*self.key).distinct(), self.key, "left_semi")
+
     def near(self, rows: DataFrame, label: str = "", partitions: Collection[object] | None = None) -> DataFrame:
         """What was stored, before the write ``label``, in the partitions that ``rows`` touch or in those given.
 
@@ -72,23 +73,35 @@ class Table:
         return stored.where(F.col(self.partition).isin(*partitions))
 
     def compact(self) -> None:
-        """Publish the present content as one full copy, so that readers no longer merge many writes."""
-        rows = self.read()
-        manifest = self._folder.manifest(self._folder.versions()[-1])
-        Table(self.spark, self._folder.path, manifest["key"], manifest["partition"]).replace(rows)
+        """Publish the present content as one full copy, so that readers no longer merge many writes.
+
+        This may run beside the table's writer, whose later writes stay on top of the copy.
+        """
+        live = _live(self._published())
+        if len(live) > 1:
+            manifest = self._folder.manifest(live[-1])
+            self._folder.restate(live[-1], "full", manifest, _writer(self._resolve(live), manifest["partition"]))
 
     def superseded_folders(self) -> list[str]:
-        """The folders that a later full copy has made obsolete. Removing them is left to their owner."""
+        """The folders that their owner may remove, which this library never does.
+
+        Those since the last full copy but one are not among them: a replayed micro-batch may still need them.
+        """
+        older = self._folder.versions()
+        for _ in range(2):
+            older = older[: len(older) - len(_live(older))]
+        return [version.folder for version in older]
+
+    def _published(self) -> list[Version]:
         versions = self._folder.versions()
-        return [version.folder for version in versions[: len(versions) - len(_live(versions))]]
+        if not versions:
+            raise FileNotFoundError(f"no table has been published at {self._folder.path}")
+        return versions
 
     def _write(self, kind: str, rows: DataFrame, label: str) -> DataFrame:
-        writer = rows.write
-        if self.partition:
-            # Rebalancing gives few files per partition, yet splits a large partition over many tasks.
-            writer = rows.hint("rebalance", self.partition).write.partitionBy(self.partition)
         manifest = {"schema": rows.schema.jsonValue(), "key": self.key, "partition": self.partition}
-        return self._scan([self._folder.publish(kind, label, manifest, writer.parquet)], rows.schema).drop("version")
+        version = self._folder.publish(kind, label, manifest, _writer(rows, self.partition))
+        return self._scan([version], rows.schema).drop("version")
 
     def _scan(self, versions: Sequence[Version], schema: StructType) -> DataFrame:
         reader = self.spark.read.schema(StructType(list(schema)).add("version", "string"))
@@ -111,6 +124,13 @@ class Table:
         return settled.join(changes.select(*key), key, "left_anti").unionByName(latest).select(*schema.names)
 
 
+def _writer(rows: DataFrame, partition: str | None) -> Callable[[str], None]:
+    if partition is None:
+        return rows.write.parquet
+    # Rebalancing gives few files per partition, yet splits a large partition over many tasks.
+    return rows.hint("rebalance", partition).write.partitionBy(partition).parquet
+
+
 def _live(versions: Sequence[Version]) -> Sequence[Version]:
     """The last full copy and everything after it."""
     return versions[max((at for at, version in enumerate(versions) if version.kind == "full"), default=0) :]

@@ -18,10 +18,13 @@ from pyspark.sql import SparkSession
 
 _MARKER = "_PUBLISHED"
 _MANIFEST = "_manifest.json"
-_FOLDER_NAME = re.compile(r"version=(\d+)-([a-z]+)-(\w*)-\w+")
+_RESTATED = "r"
+_PUBLISHED = re.compile(rf"/(version=(\d+){_RESTATED}?-([a-z]+)-(\w*)-\w+)/{_MARKER}")
 
+Manifest = dict[str, Any]
 
-@dataclass(frozen=True, order=True)
+
+@dataclass(frozen=True)
 class Version:
     """One published folder. ``label`` names the piece of work that wrote it, and may be empty."""
 
@@ -35,20 +38,23 @@ class VersionedFolder:
     """The versions under one path, on any file system that Spark can reach."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._java = spark._jvm
+        self._path = getattr(self._java, "org.apache.hadoop.fs.Path")
         self._files = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
         self.path = self._files.makeQualified(self._path(path)).toString()
 
     def versions(self) -> list[Version]:
         """All published versions, oldest first."""
-        found = []
-        for marker in self._files.globStatus(self._path(f"{self.path}/version=*/{_MARKER}")) or []:
-            folder = marker.getPath().toString().removesuffix(f"/{_MARKER}")
-            number, kind, label = _FOLDER_NAME.fullmatch(folder.rpartition("/")[2]).groups()
-            found.append(Version(int(number), kind, label, folder))
-        return sorted(found)
-
-    def publish(self, kind: str, label: str, manifest: dict[str, Any], write: Callable[[str], object]) -> Version:
+        markers = self._files.globStatus(self._path(f"{self.path}/version=*/{_MARKER}"))
+        # The listing crosses to Python as one text; entry by entry, it would take several calls per version.
+        paths = getattr(self._java, "org.apache.hadoop.fs.FileUtil").stat2Paths(markers)
+        listing = getattr(self._java, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return [
+            Version(int(number), kind, label, f"{self.path}/{name}")
+            for name, number, kind, label in sorted(_PUBLISHED.findall(listing))
+        ]
+
+    def publish(self, kind: str, label: str, manifest: Manifest, write: Callable[[str], object]) -> Version:
         """Let ``write`` fill a new folder and publish it. Work whose label is already there is skipped."""
         if not re.fullmatch(r"\w*", label):
             raise ValueError(f"a label may hold only letters, digits and underscores, not {label!r}")
@@ -56,14 +62,13 @@ class VersionedFolder:
         for version in versions:
             if label and version.label == label:
                 return version
-        number = versions[-1].number + 1 if versions else 1
-        folder = f"{self.path}/version={number:010d}-{kind}-{label}-{uuid.uuid4().hex[:8]}"
-        write(folder)
-        self._put(f"{folder}/{_MANIFEST}", json.dumps(manifest))
-        self._put(f"{folder}/{_MARKER}", "")
-        return Version(number, kind, label, folder)
+        return self._publish(versions[-1].number + 1 if versions else 1, "", kind, label, manifest, write)
+
+    def restate(self, version: Version, kind: str, manifest: Manifest, write: Callable[[str], object]) -> Version:
+        """Publish a folder that ranks directly after ``version``, and so before anything published meanwhile."""
+        return self._publish(version.number, _RESTATED, kind, "", manifest, write)
 
-    def manifest(self, version: Version) -> dict[str, Any]:
+    def manifest(self, version: Version) -> Manifest:
         """What the writer of a version recorded about it."""
         stream = self._files.open(self._path(f"{version.folder}/{_MANIFEST}"))
         try:
@@ -75,6 +80,15 @@ class VersionedFolder:
         """Whether a file or folder is there."""
         return self._files.exists(self._path(path))
 
+    def _publish(
+        self, number: int, suffix: str, kind: str, label: str, manifest: Manifest, write: Callable[[str], object]
+    ) -> Version:
+        folder = f"{self.path}/version={number:010d}{suffix}-{kind}-{label}-{uuid.uuid4().hex[:8]}"
+        write(folder)
+        self._put(f"{folder}/{_MANIFEST}", json.dumps(manifest))
+        self._put(f"{folder}/{_MARKER}", "")
+        return Version(number, kind, label, folder)
+
     def _put(self, path: str, text: str) -> None:
         stream = self._files.create(self._path(path), False)
         try:

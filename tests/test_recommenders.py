@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from marquee import Model, ModelStore, ModelUnavailable, Router, Settings, recommend
 from marquee.examples.most_fans import MostFans
 from marquee.operators.lists import concat_sections, limit_recommendations, walk_chart
-from marquee.operators.ratings import interaction_matrix
 from marquee.operators.requests import valid_requests
 from marquee.operators.responses import SCORES
 from marquee.plans.serving import refresh_recommendations
@@ -27,8 +26,8 @@ from tests.rows import ranked_lists, records, values
 
 
 @pytest.fixture(scope="module")
-def profiles(spark, model, awkward_dir):
-    return Router(model).profiles(valid_requests(read_input(spark, awkward_dir, "rec_requests")))
+def audience(spark, model, awkward_dir):
+    return Router(model).audience(valid_requests(read_input(spark, awkward_dir, "rec_requests")))
 
 
 def by_request(folder: str, name: str, order: str) -> dict[int, list[int]]:
@@ -39,7 +38,7 @@ def by_request(folder: str, name: str, order: str) -> dict[int, list[int]]:
 def test_every_valid_request_gets_the_list_of_its_strategy(answers, model, awkward_dir):
     unseen, content = by_request(awkward_dir, "unseen_chart", "place"), by_request(awkward_dir, "recommend_content", "rank")
     expected = by_request(awkward_dir, "recommend_cold_start", "rank") | by_request(awkward_dir, "recommend_hybrid", "rank")
-    exact, lists = DenseModel(interaction_matrix(model.ratings)), ranked_lists(answers, "request_id")
+    exact, lists = DenseModel(model.matrix), ranked_lists(answers, "request_id")
     routes = connect(awkward_dir).sql(statement("routed_requests")).fetchall()
     for request_id, user_id, k, _, strategy in routes:
         if strategy == "collaborative_primary" and request_id in unseen:
@@ -65,17 +64,17 @@ def test_a_loaded_model_recommends_what_a_fitted_one_does(spark, answers, awkwar
 
 
 def test_a_saved_model_has_every_component(model, awkward_dir):
-    connection, exact = connect(awkward_dir), DenseModel(interaction_matrix(model.ratings))
+    connection, exact = connect(awkward_dir), DenseModel(model.matrix)
     sizes = dict(values(describe_model(model), "component", "row_count"))
     assert sizes.pop("fit_svd") == exact.loadings.size and len(sizes) == 6
     assert sizes == {name: len(connection.sql(statement(name))) for name in sizes}
 
 
-def test_walking_a_chart_in_small_pages(profiles, model, awkward_dir):
+def test_walking_a_chart_in_small_pages(audience, model, awkward_dir):
     expected = """
         SELECT request_id, row_number() OVER (PARTITION BY request_id ORDER BY place)::INT AS rank, movie_id
         FROM unseen_chart QUALIFY rank <= k"""
-    walked = walk_chart(profiles, model.chart, model.ratings, page_size=4).select("request_id", "rank", "movie_id")
+    walked = walk_chart(audience, model.chart, page_size=4).select("request_id", "rank", "movie_id")
     assert_matches_sql(walked, with_definitions(expected, "unseen_chart"), awkward_dir)
 
 
@@ -88,13 +87,13 @@ def test_sections_keep_their_order_and_a_movie_its_first_place(spark):
     assert values(lists, "rank", "movie_id", "source") == [(1, 9, "first"), (2, 5, "first"), (3, 7, "second")]
 
 
-def test_outside_algorithms_can_serve_every_route(profiles, model):
+def test_outside_algorithms_can_serve_every_route(audience, model):
     router = Router(model)
     with pytest.raises(ValueError, match="unknown strategy"):
         router.register("editorial", MostFans())
     for strategy in ("popularity", "hybrid", "collaborative_primary"):
         router.register(strategy, MostFans())
-    assert values(router.recommend(profiles).select("section").distinct(), "section") == [("Recommended for you",)]
+    assert values(router.recommend(audience).select("section").distinct(), "section") == [("Recommended for you",)]
 
 
 def test_no_requests_give_no_lists(spark, model, empty_dir):

@@ -11,6 +11,7 @@ from marquee.plans.feedback import load_feedback, store_feedback
 from marquee.sources.database import URL_SETTING, Database, open_database
 from marquee.sources.inputs import read_files, read_input
 from marquee.sources.table import Table
+from marquee.sources.versions import VersionedFolder
 from tests.compare import assert_same_rows
 from tests.rows import at, frame, values
 
@@ -63,15 +64,30 @@ def test_only_touched_partitions_are_read(table, rows):
     assert "PartitionFilters: []" not in near._jdf.queryExecution().executedPlan().toString()
 
 
-def test_compaction_keeps_the_rows_and_removes_nothing(spark, table, rows, tmp_path):
+def test_compaction_keeps_rows_and_labels_and_removes_nothing(spark, table, rows, tmp_path):
     table.replace(rows((1, 1, "a")))
-    table.upsert(rows((1, 1, "b")), "done")
-    Table(spark, str(tmp_path / "a table")).compact()
-    table.upsert(rows((1, 1, "replayed")), "done")
-    assert values(table.read(), *COLUMNS) == [(1, 1, "b")] and len(table.read().inputFiles()) == 1
+    for text in ("b", "c"):
+        table.upsert(rows((1, 1, text)), text)
+        Table(spark, str(tmp_path / "a table")).compact()
+    table.upsert(rows((1, 1, "replayed")), "c")
+    assert values(table.read(), *COLUMNS) == [(1, 1, "c")] and len(table.read().inputFiles()) == 1
     assert [Path(folder.removeprefix("file:")).is_dir() for folder in table.superseded_folders()] == [True, True]
 
 
+def test_a_write_during_compaction_is_not_lost(table, rows, monkeypatch):
+    restate = VersionedFolder.restate
+
+    def write_meanwhile(*arguments):
+        table.upsert(rows((1, 1, "meanwhile")))
+        return restate(*arguments)
+
+    monkeypatch.setattr(VersionedFolder, "restate", write_meanwhile)
+    table.replace(rows((1, 1, "a")))
+    table.append(rows((2, 1, "b")))
+    table.compact()
+    assert values(table.read(), "id", "text") == [(1, "meanwhile"), (2, "b")]
+
+
 def test_a_missing_table_is_named(table):
     with pytest.raises(FileNotFoundError, match="a table"):
         table.read()
