@@ -10,8 +10,9 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 MICROS = 1_000_000
 
-_DATE = r"\d{4}-\d{2}-\d{2}"
+_DATE = r"(?!0000)\d{4}-\d{2}-\d{2}"
 _DATE_TIME = rf"{_DATE}T\d{{2}}:\d{{2}}:\d{{2}}(\.\d+)?"
+_OFFSET = r"(Z|[+-]\d{2}:\d{2})"
 
 
 def period_start(ts: Column | str, seconds: int) -> Column:
@@ -32,13 +33,10 @@ def utc_clock(ts: Column | str) -> Column:
 
 def parse_date(text: Column) -> Column:
     """A real ``yyyy-MM-dd`` date, else null. A plain cast would also let ``1994`` through."""
-    day = text.try_cast("date")
-    return F.when(text.rlike(rf"\A{_DATE}\z") & (F.year(day) > 0), day)
+    return F.when(text.rlike(rf"\A{_DATE}\z"), text.try_cast("date"))
 
 
 def parse_instant(text: Column) -> Column:
     """A real ISO 8601 date and time, else null. Without an offset it is read as UTC."""
-    zoned = F.when(text.rlike(rf"\A(?!0000){_DATE_TIME}\z"), F.concat(text, F.lit("Z"))).when(
-        text.rlike(rf"\A(?!0000){_DATE_TIME}(Z|[+-]\d{{2}}:\d{{2}})\z"), text
-    )
-    return zoned.try_cast("timestamp")
+    plain, zoned = text.rlike(rf"\A{_DATE_TIME}\z"), text.rlike(rf"\A{_DATE_TIME}{_OFFSET}\z")
+    return F.when(plain, F.concat(text, F.lit("Z"))).when(zoned, text).try_cast("timestamp")

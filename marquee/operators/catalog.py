@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from marquee.functions.json import is_integer, parse_document, typed_fields
+from marquee.functions.json import parse_object
 from marquee.functions.text import once, or_empty, parse_string_list
 from marquee.functions.times import parse_date
 from marquee.operators.joins import skew_join
 from marquee.operators.ordering import top_n
-from marquee.sources.schemas import SUPPLIER_MOVIE
+from marquee.sources.schemas import SUPPLIER_MOVIE, SUPPLIER_PAGE
 
 DETAILS = ("title", "overview", "genres", "release_date", "vote_average", "vote_count", "popularity")
 
@@ -45,38 +45,31 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 
     ``reason`` is null for an accepted entry. Otherwise it says what is wrong, and ``raw`` holds the culprit.
     """
-    documents = pages.select("*", once(parse_document(F.col("payload"))).alias("document"))
-    results = F.try_variant_get("document", "$.results", "array<variant>")
+    page, movie = F.col("page"), F.col("movie")
     page_fault = (
         F.when(F.col("payload").isNull(), "page is empty")
-        .when(F.col("document").isNull(), "page is not valid JSON")
-        .when(results.isNull(), "page has no results array")
+        .when(page.isNull(), "page is not a JSON object")
+        .when(page["results"].isNull(), "page has no results array")
     )
-    entries = documents.select(
-        "fetch_id",
-        "fetched_at",
-        results.alias("results"),
-        page_fault.alias("reason"),
-        F.when(page_fault.isNotNull(), F.col("payload")).alias("raw"),
-    ).select("*", F.posexplode_outer("results").alias("position", "entry"))
-    entry = F.col("entry")
-    entry_fault = F.when(~is_integer(entry, "id"), "entry has no integer id").when(
-        F.trim(F.coalesce("title", F.lit(""))) == "", "entry has no title"
-    )
-    return (
-        entries.dropna(how="all", subset=["position", "reason"])
-        .select("*", *typed_fields(entry, SUPPLIER_MOVIE))
-        .withColumns(
-            {
-                "movie_id": F.col("id"),
-                "genres": or_empty("genres"),
-                "release_date": parse_date(F.col("release_date")),
-                "reason": F.coalesce("reason", entry_fault),
-                "raw": F.coalesce("raw", F.when(entry_fault.isNotNull(), F.to_json(entry))),
-            }
-        )
-        .select("fetch_id", "fetched_at", "position", "movie_id", *DETAILS, "reason", "raw")
+    entries = (
+        pages.withColumn("page", once(parse_object(F.col("payload"), SUPPLIER_PAGE)))
+        .withColumns({"reason": page_fault, "payload": F.when(page_fault.isNotNull(), F.col("payload"))})
+        .select("*", F.posexplode_outer(page["results"]).alias("position", "entry"))
+        .dropna(how="all", subset=["position", "reason"])
+        .withColumn("movie", once(parse_object(F.col("entry"), SUPPLIER_MOVIE)))
     )
+    no_title = F.trim(F.coalesce(movie["title"], F.lit(""))) == ""
+    entry_fault = F.when(movie["id"].isNull(), "entry has no integer id").when(no_title, "entry has no title")
+    typed = {
+        **{name: movie[name] for name in DETAILS},
+        "movie_id": movie["id"],
+        "genres": or_empty(movie["genres"]),
+        "release_date": parse_date(movie["release_date"]),
+        "vote_count": movie["vote_count"].try_cast("bigint"),
+        "reason": F.coalesce("reason", entry_fault),
+        "raw": F.when(entry_fault.isNotNull(), F.coalesce("entry", "payload")),
+    }
+    return entries.withColumns(typed).select("fetch_id", "fetched_at", "position", *typed)
 
 
 def newest_entries(entries: DataFrame) -> DataFrame:

@@ -7,12 +7,10 @@ from pyspark.sql import functions as F
 
 from marquee.functions.times import DAY, MICROS
 from marquee.operators.feedback import CLICKED, reactions
-from marquee.operators.joins import skew_join
+from marquee.operators.joins import skew_join, stack
 from marquee.operators.ordering import running
 from marquee.operators.ratings import PAIR
-from marquee.runtime import checkpoint
-
-SLOT = ["list_id", "slot"]
+from marquee.runtime import checkpoint, concurrently
 
 
 def movie_clicks(feedback: DataFrame, movies: DataFrame) -> DataFrame:
@@ -20,33 +18,34 @@ def movie_clicks(feedback: DataFrame, movies: DataFrame) -> DataFrame:
     return reactions(feedback, movies, F.col("action") == CLICKED).select(*PAIR, "ts")
 
 
-def credited_slots(impressions: DataFrame, clicks: DataFrame, seconds: int = DAY) -> DataFrame:
-    """The distinct impressions, as ``list_id`` and ``slot``, that are credited with a click.
+def clicked_impressions(impressions: DataFrame, clicks: DataFrame, seconds: int = DAY) -> DataFrame:
+    """The impressions that are credited with at least one click, each once.
 
     A click goes to the latest impression of its user and movie less than ``seconds`` before it; among those of
     one instant to the highest list, then the lowest slot. Both kinds of event are laid on one timeline that
     carries the latest impression forward, so clicks and impressions are never paired up.
     """
-    clicks = checkpoint(clicks)
+    clicks = checkpoint(clicks.select(*PAIR, "ts"))
     shown = skew_join(impressions, clicks.select(*PAIR).distinct(), PAIR, "left_semi")
-    mark = F.struct("ts", "list_id", (-F.col("slot")).alias("minus_slot")).alias("mark")
-    events = shown.select(*PAIR, "ts", mark).unionByName(clicks.select(*PAIR, "ts"), allowMissingColumns=True)
-    instants = events.groupBy(*PAIR, "ts").agg(F.max("mark").alias("mark"), F.bool_or(F.isnull("mark")).alias("click"))
-    latest = F.col("running_mark")
+    mark = F.struct("ts", "list_id", (-F.col("slot")).alias("minus_slot"), "slot", "strategy").alias("mark")
+    instants = (
+        stack([shown.select(*PAIR, "ts", mark), clicks])
+        .groupBy(*PAIR, "ts")
+        .agg(F.max("mark").alias("mark"), F.bool_or(F.isnull("mark")).alias("click"))
+    )
     return (
         running(instants, PAIR, ["ts"], ["mark"], F.max)
-        .where(F.col("click") & (F.unix_micros("ts") - F.unix_micros(latest["ts"]) < seconds * MICROS))
-        .select(latest["list_id"].alias("list_id"), (-latest["minus_slot"]).alias("slot"))
+        .where(F.col("click") & (F.unix_micros("ts") - F.unix_micros("running_mark.ts") < seconds * MICROS))
+        .select(*PAIR, "running_mark.*")
+        .drop("minus_slot")
         .distinct()
     )
 
 
-def mark_clicks(impressions: DataFrame, clicks: DataFrame, *columns: Column | str) -> DataFrame:
-    """Each impression once, with the given ``columns`` and whether it was ``clicked``."""
-    # Copies of a row are equal, so one shuffle on the slot serves both to drop them and to join the credits.
-    distinct = impressions.select(*SLOT, *columns).dropDuplicates(SLOT)
-    credited = credited_slots(impressions, clicks).withColumn("clicked", F.lit(True))
-    return distinct.join(credited, SLOT, "left").fillna({"clicked": False})
+def count_impressions(impressions: DataFrame, name: str, *by: Column | str) -> DataFrame:
+    """The number of impressions per group, in the column ``name``. Redelivered rows count once."""
+    grouped = impressions.select(*by, F.col("list_id").alias("_list"), F.col("slot").alias("_slot")).distinct()
+    return grouped.groupBy(*grouped.columns[: len(by)]).agg(F.count("*").alias(name))
 
 
 def with_ctr(counts: DataFrame) -> DataFrame:
@@ -54,14 +53,22 @@ def with_ctr(counts: DataFrame) -> DataFrame:
     return counts.withColumn("ctr", F.try_divide("clicked", "impressions"))
 
 
-def click_through_rate(marked: DataFrame, *by: Column | str) -> DataFrame:
-    """Per group of marked impressions: how many there are, how many were clicked, and the share."""
-    return with_ctr(marked.groupBy(*by).agg(F.count("*").alias("impressions"), F.count_if("clicked").alias("clicked")))
+def click_through_rate(impressions: DataFrame, clicks: DataFrame, *by: Column | str) -> DataFrame:
+    """Per group of impressions: how many there are, how many were clicked, and the share."""
+    shown, clicked = concurrently(
+        impressions.sparkSession,
+        [
+            lambda: checkpoint(count_impressions(impressions, "impressions", *by)),
+            lambda: count_impressions(clicked_impressions(impressions, clicks), "clicked", *by),
+        ],
+    )
+    totals = [F.zeroifnull(F.sum(name)).alias(name) for name in ("impressions", "clicked")]
+    return with_ctr(stack([shown, clicked]).groupBy(*shown.columns[: len(by)]).agg(*totals))
 
 
 def movie_click_report(impressions: DataFrame, clicks: DataFrame, movies: DataFrame) -> DataFrame:
     """For every movie, shown or not: its impressions, the users reached, its clicks and its share of exposure."""
-    per_user = click_through_rate(mark_clicks(impressions, clicks, *PAIR), *PAIR)
+    per_user = click_through_rate(impressions, clicks, *PAIR)
     counts = checkpoint(
         per_user.groupBy("movie_id").agg(
             F.sum("impressions").alias("impressions"), F.count("*").alias("users"), F.sum("clicked").alias("clicked")

@@ -12,12 +12,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.operators.joins import skew_join, stack
-from marquee.operators.ordering import number_rows, top_n
+from marquee.operators.ordering import top_n
 from marquee.operators.ratings import PAIR
 from marquee.operators.requests import Audience
 from marquee.runtime import checkpoint
 
-_CHART_PAGE = 1024
+_PAGE_SIZE = 1024
 
 
 def exclude_seen(candidates: DataFrame, seen: DataFrame) -> DataFrame:
@@ -25,9 +25,20 @@ def exclude_seen(candidates: DataFrame, seen: DataFrame) -> DataFrame:
     return skew_join(candidates, seen.select(*PAIR), PAIR, "left_anti").select(*candidates.columns)
 
 
-def close_gaps(slots: DataFrame) -> DataFrame:
-    """Add ``rank``, which numbers what is left of each shown list in the order of its slots."""
-    return number_rows(slots, ["list_id"], ["slot"], "rank").withColumn("rank", F.col("rank").cast("int"))
+def close_gaps(slots: DataFrame, page_size: int = _PAGE_SIZE) -> DataFrame:
+    """What is left of each shown list, each row once, with a ``rank`` that numbers it in the order of the slots.
+
+    A list is numbered page by page, so that even an endless one is shared out among tasks.
+    """
+    page = ["list_id", "page"]
+    paged = slots.withColumn("page", F.floor(F.col("slot") / page_size))
+    # Copies are equal, so a page is a bounded set, and they collapse before the shuffle.
+    pages = paged.groupBy(*page).agg(F.sort_array(F.collect_set(F.struct("slot", *PAIR))).alias("rows"))
+    pages = checkpoint(pages.withColumn("size", F.size("rows")))
+    earlier = F.sum("size").over(Window.partitionBy("list_id").orderBy("page")) - F.col("size")
+    offsets = pages.select(*page, earlier.alias("earlier")).where(F.col("earlier") > 0)
+    rows = pages.join(offsets, page, "left").select("list_id", "earlier", F.posexplode("rows").alias("at", "row"))
+    return rows.select("list_id", "row.*", (F.zeroifnull("earlier") + F.col("at") + 1).cast("int").alias("rank"))
 
 
 def exclude_liked(candidates: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -50,7 +61,7 @@ def hand_out(profiles: DataFrame, user_lists: DataFrame, places: Column) -> Data
     return exclude_liked(slots.join(user_lists, ["user_id", "rank"]), profiles)
 
 
-def walk_chart(audience: Audience, chart: DataFrame, page_size: int = _CHART_PAGE) -> DataFrame:
+def walk_chart(audience: Audience, chart: DataFrame, page_size: int = _PAGE_SIZE) -> DataFrame:
     """For each request, the first ``k`` movies of a chart that its user has not rated and it does not like.
 
     ``chart`` numbers movies from 1 in ``place``; its other columns are passed on. The chart is read in pages,

@@ -14,8 +14,7 @@ from marquee.sources.inputs import read_input, read_inputs
 def click_through_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Click-through by strategy and place in the list."""
     impressions, feedback, movies = read_inputs(spark, data_dir, "impressions", "feedback", "movies")
-    marked = clicks.mark_clicks(impressions, clicks.movie_clicks(feedback, movies), strategy_label())
-    return clicks.click_through_rate(marked, "strategy", "slot")
+    return clicks.click_through_rate(impressions, clicks.movie_clicks(feedback, movies), strategy_label(), "slot")
 
 
 def movie_click_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,7 +35,7 @@ def exclude_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     impressions, history = read_inputs(spark, data_dir, "impressions", "ratings")
     rated = history.where(is_rating(F.col("rating"))).select(*PAIR)
     seen = rated.union(resolve_titles(spark, data_dir).select(*PAIR).dropna()).distinct()
-    return lists.close_gaps(lists.exclude_seen(impressions.select("list_id", "slot", *PAIR).distinct(), seen))
+    return lists.close_gaps(lists.exclude_seen(impressions.select("list_id", "slot", *PAIR), seen))
 
 
 def flatten_sections(spark: SparkSession, data_dir: str) -> DataFrame:

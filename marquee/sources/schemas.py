@@ -89,7 +89,8 @@ INPUTS = {
     "service_log": _record(line_id=_LONG, replica=_TEXT, line=_TEXT),
 }
 
-# One entry of the "results" array on a page of the metadata supplier.
+# A page of the metadata supplier, and one entry of its results. A count may be written as 12.0.
+SUPPLIER_PAGE = _record(results=_TEXTS)
 SUPPLIER_MOVIE = _record(
     id=_LONG,
     title=_TEXT,
@@ -97,7 +98,7 @@ SUPPLIER_MOVIE = _record(
     genres=_TEXTS,
     release_date=_TEXT,
     vote_average=_DOUBLE,
-    vote_count=_LONG,
+    vote_count=_DOUBLE,
     popularity=_DOUBLE,
 )
 

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marquee.functions.times import HOUR, period_start
-from marquee.operators.clicks import SLOT, credited_slots, movie_clicks
-from marquee.operators.joins import skew_join
+from marquee.operators.clicks import clicked_impressions, count_impressions, movie_clicks
+from marquee.operators.joins import skew_join, stack
 from marquee.operators.ratings import PAIR
 from marquee.operators.responses import strategy_label
 from marquee.runtime import checkpoint, concurrently
@@ -27,10 +27,12 @@ def track_click_through(
     not undo. So each batch credits clicks twice, without and with its own rows, and adds the difference. Only
     its own pairs of user and movie are looked at, and only within a day of its rows: no credit reaches further.
     """
-    both = impressions.select(F.struct("*").alias("shown")).unionByName(
-        feedback.select(F.struct("*").alias("reaction")), allowMissingColumns=True
-    )
+    both = stack([impressions.select(F.struct("*").alias("shown")), feedback.select(F.struct("*").alias("reaction"))])
     shown_store, click_store = out["state/impressions"], out["state/clicks"]
+    by = (period_start("ts", HOUR).alias("hour_start"), strategy_label())
+
+    def credits(shown: DataFrame, clicks: DataFrame) -> DataFrame:
+        return count_impressions(clicked_impressions(shown, clicks), "clicked", *by)
 
     def update(batch: DataFrame, label: str) -> None:
         shown, reactions = (batch.dropna(subset=side).select(f"{side}.*") for side in ("shown", "reaction"))
@@ -41,31 +43,24 @@ def track_click_through(
                 lambda: click_store.append(by_day(movie_clicks(reactions, movies)), label),
             ],
         )
-        touched = new_shown.select(*PAIR, DAY).union(new_clicks.select(*PAIR, DAY))
-        days = {day + timedelta(days=step) for (day,) in touched.select(DAY).distinct().collect() for step in (-1, 0, 1)}
+        touched = stack([new_shown, new_clicks])
+        pairs, days = touched.select(*PAIR).distinct(), _with_neighbouring_days(touched)
         old_shown, old_clicks = (
-            checkpoint(skew_join(store.near(new, label, days), touched.select(*PAIR).distinct(), PAIR, "left_semi"))
+            checkpoint(skew_join(store.near(new, label, days), pairs, PAIR, "left_semi"))
             for store, new in ((shown_store, new_shown), (click_store, new_clicks))
         )
-        before, after = concurrently(
+        withdrawn, given = concurrently(
             out.spark,
             [
-                lambda: _clicked(old_shown, old_clicks),
-                lambda: _clicked(old_shown.unionByName(new_shown), old_clicks.unionByName(new_clicks)),
+                lambda: credits(old_shown, old_clicks).withColumn("clicked", -F.col("clicked")),
+                lambda: credits(stack([old_shown, new_shown]), stack([old_clicks, new_clicks])),
             ],
         )
-        changes = _count(new_shown, 1, 0).union(_count(after, 0, 1)).union(_count(before, 0, -1))
+        changes = stack([new_shown.groupBy(*by).agg(F.count("*").alias("impressions")), withdrawn, given]).fillna(0)
         add_to(out["click_through"], changes, label, derived={"ctr": F.col("clicked") / F.col("impressions")})
 
     return for_each_batch(both, out, "track_click_through", update, every)
 
 
-def _clicked(shown: DataFrame, clicks: DataFrame) -> DataFrame:
-    return shown.join(credited_slots(shown, clicks), SLOT, "left_semi")
-
-
-def _count(shown: DataFrame, impressions: int, clicked: int) -> DataFrame:
-    """What these impressions add to the two counters of their hour and strategy, each by the given amounts."""
-    return shown.groupBy(period_start("ts", HOUR).alias("hour_start"), strategy_label()).agg(
-        (F.count("*") * impressions).alias("impressions"), (F.count("*") * clicked).alias("clicked")
-    )
+def _with_neighbouring_days(rows: DataFrame) -> set[date]:
+    return {day + timedelta(days=step) for (day,) in rows.select(DAY).distinct().collect() for step in (-1, 0, 1)}

@@ -150,7 +150,8 @@ def _service_lines(random: Random) -> list[str]:
         reaction = {"movie_title": random.choice(["ERROR é", "📊 Recommendation Event: {}"]), "action": "rated", "rating": 4}
         prefix, details = random.choice([("📊 Recommendation Event: ", answer), ("👍 Feedback Event: ", reaction)])
         lines.append(prefix + json.dumps(event | details))
-    broken = [lines[0][:-1], lines[1] + " junk", " " + lines[2], lines[3].replace("2025-0", "2025-2"), "👍 Feedback Event: [1]"]
+    broken = [lines[0][:-1], lines[1] + " junk", " " + lines[2], lines[3].replace("2025-0", "2025-2")]
+    broken += [lines[4].replace('"user_id"', '"user_id": "7", "was"'), "👍 Feedback Event: [1]"]
     failures = [f"❌ Recommendation error for user {rest}" for rest in ("7: a: b", "8: a: b", "-1: ", "7:", "x: a", "7: A: b ")]
     return [*lines, *broken, *failures, "ERROR:    worker gave up", "TERROR", "an Error", ""]
 
