@@ -34,6 +34,12 @@ def clean_catalog(movies: DataFrame) -> DataFrame:
     return typed.select("movie_id", *DETAILS)
 
 
+def distinct_movies(raw: DataFrame) -> DataFrame:
+    """One row per id of a raw export, the one with the most votes. Rows without id or title are left out."""
+    named = raw.where(F.col("movie_id").isNotNull() & (F.trim("title") != ""))
+    return top_n(named, ["movie_id"], [F.desc_nulls_last("vote_count"), *DETAILS], 1).drop("rank")
+
+
 def movie_genres(movies: DataFrame, *columns: str) -> DataFrame:
     """One row per movie and distinct ``genre``, with the movie's other ``columns``."""
     genre = F.explode_outer(F.array_distinct("genres")).alias("genre")
