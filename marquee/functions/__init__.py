@@ -1 +1 @@
-"""Column expressions, and the small NumPy routines that matrix jobs run inside their tasks."""
+"""Column expressions."""

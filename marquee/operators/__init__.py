@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames. They name no paths; ``marquee.plans`` does the reading and writing."""
+"""Transformations from DataFrames to DataFrames. Reading and writing is left to ``marquee.plans``."""

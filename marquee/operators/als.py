@@ -35,7 +35,9 @@ def _fit_factors(cells: DataFrame, als: ALS) -> tuple[DataFrame, DataFrame]:
 
     def with_ids(factors: DataFrame, side: str) -> DataFrame:
         ids = indexed.select(f"{side}_id", F.col(f"{side}_index").alias("id")).distinct()
-        return checkpoint(ids.join(factors, "id").select(f"{side}_id", F.col("features").cast("array<double>").alias("vector")))
+        return checkpoint(
+            ids.join(factors, "id").select(f"{side}_id", F.col("features").cast("array<double>").alias("vector"))
+        )
 
     return with_ids(model.userFactors, "user"), with_ids(model.itemFactors, "movie")
 

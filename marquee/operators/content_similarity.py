@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.config import DEFAULTS, TASK_SIZES, Settings, TaskSizes
-from marquee.functions import kernels
 from marquee.functions.scores import TIE_MARGIN, best_first, rounded
+from marquee.kernels.search import feature_matches
 from marquee.operators.catalog import filter_quality
 from marquee.operators.features import GENRE_PREFIX, TEXT_PREFIX
 from marquee.operators.joins import skew_join
@@ -87,12 +87,12 @@ class _Search:
         """Search candidates that fit a single task, where cells would cost more than they save."""
         queries = self._queries.withColumn("floor", F.lit(self.settings.min_similarity))
         targets = self._targets.join(candidates, "id", "left_semi")
-        return search_shard(queries, self.vectors.count(), targets, kernels.feature_matches, self.tile_size)
+        return search_shard(queries, self.vectors.count(), targets, feature_matches, self.tile_size)
 
     def in_cells(self, visits: DataFrame, members: DataFrame) -> DataFrame:
         """Compare each visiting movie with the members of the cells that it visits."""
         visits = visits.select("id", "cell", "floor")
-        return search_cells(visits, members, self._queries, self._targets, kernels.feature_matches, self.tile_size)
+        return search_cells(visits, members, self._queries, self._targets, feature_matches, self.tile_size)
 
     def by_genre(self, features: DataFrame, candidates: DataFrame) -> DataFrame:
         """Search each movie's own cell, and then the cells that could hold something better than it found."""

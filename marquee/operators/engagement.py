@@ -48,7 +48,9 @@ def engagement_funnel(feedback: DataFrame) -> DataFrame:
         F.count("first_watch").alias("watched"),
         F.count_if(F.col("last_rating") >= F.col("first_watch")).alias("rated"),
     )
-    return days.withColumns({"watch_rate": F.col("watched") / F.col("clicked"), "rating_rate": F.try_divide("rated", "watched")})
+    return days.withColumns(
+        {"watch_rate": F.col("watched") / F.col("clicked"), "rating_rate": F.try_divide("rated", "watched")}
+    )
 
 
 def strategy_usage(events: DataFrame) -> DataFrame:
@@ -84,7 +86,9 @@ def active_users_approx(events: DataFrame, hours: int = 24) -> DataFrame:
 
     The events are read once into a small sketch per hour, and the sliding count merges those sketches.
     """
-    sketches = events.groupBy(period_start("ts", HOUR).alias("hour")).agg(F.hll_sketch_agg("user_id", _SKETCH_BITS).alias("users"))
+    sketches = events.groupBy(period_start("ts", HOUR).alias("hour")).agg(
+        F.hll_sketch_agg("user_id", _SKETCH_BITS).alias("users")
+    )
     counted = (
         sketches.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(hours - 1))))
         .groupBy(F.timestamp_seconds(F.unix_seconds("hour") + F.col("age") * HOUR).alias("hour_start"))

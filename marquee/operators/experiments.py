@@ -44,7 +44,7 @@ def ab_assign(users: DataFrame, experiment: Experiment) -> DataFrame:
 
 
 def ab_report(assignments: DataFrame, outcomes: DataFrame, outcome: str, control: str) -> DataFrame:
-    """Per variant: its users, the mean and variance of their ``outcome``, and lift and Welch's t against the control."""
+    """Per variant: users, mean and variance of their ``outcome``, and lift and Welch's t against the control."""
     mean = f"mean_{outcome}"
     variants = checkpoint(
         assignments.join(outcomes, "user_id")

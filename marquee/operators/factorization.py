@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from marquee.config import DEFAULTS, TASK_SIZES, TaskSizes
-from marquee.functions import kernels
+from marquee.kernels import products
 from marquee.operators.tiles import Kernel, part_of, run_tiles
 from marquee.runtime import checkpoint, part_count, task_count
 
@@ -56,27 +56,27 @@ class BlockMatrix:
     def times(self, movie_vectors: DataFrame) -> DataFrame:
         """``A X``: for each user ``id``, the sum of rating times ``vector`` over the movies that have one."""
         needs = self._cells.select("tile", F.col("movie_id").alias("id")).distinct()
-        kernel = partial(kernels.block_product, transposed=False)
+        kernel = partial(products.block_product, transposed=False)
         return self._sum(self._apply(self._blocks, needs.join(movie_vectors, "id"), kernel)).drop("blocks")
 
     def random_sketch(self, width: int) -> DataFrame:
         """``A' R`` for a fixed pseudo-random ``R``: one vector per movie, with the blocks that hold the movie."""
         sketch = self._by_tile(self._blocks).applyInArrow(
-            lambda block: kernels.random_product(block, width), kernels.PARTIAL_VECTORS
+            lambda block: products.random_product(block, width), products.PARTIAL_VECTORS
         )
         return self._sum(sketch)
 
     def refine(self, sketch: DataFrame, rotation: np.ndarray, shift: float) -> DataFrame:
         """``(A'A - shift) X rotation`` for a sketch ``X``."""
-        kernel = partial(kernels.gram_product, rotation=rotation, shift=shift)
+        kernel = partial(products.gram_product, rotation=rotation, shift=shift)
         partials = self._apply(self._blocks, _to_blocks(sketch), kernel)
         if self._has_split_rows:
             # A user spread over several blocks needs a sum between the two multiplications.
             split = self._blocks.withColumn("cells", F.filter("cells", lambda cell: ~cell["whole"]))
             split = split.where(F.size("cells") > 0)
-            users = self._sum(self._apply(split, _to_blocks(sketch), partial(kernels.block_product, transposed=False)))
+            users = self._sum(self._apply(split, _to_blocks(sketch), partial(products.block_product, transposed=False)))
             users = checkpoint(_rotate(users, rotation))
-            back = self._apply(split, _to_blocks(users), partial(kernels.block_product, transposed=True))
+            back = self._apply(split, _to_blocks(users), partial(products.block_product, transposed=True))
             partials = partials.unionByName(back)
         return self._sum(partials)
 
@@ -84,11 +84,11 @@ class BlockMatrix:
         return rows.repartitionById(self.tasks, "tile").groupBy("tile")
 
     def _apply(self, blocks: DataFrame, vectors: DataFrame, kernel: Kernel) -> DataFrame:
-        return run_tiles(blocks, vectors, kernel, kernels.PARTIAL_VECTORS, self._count)
+        return run_tiles(blocks, vectors, kernel, products.PARTIAL_VECTORS, self._count)
 
     def _sum(self, partials: DataFrame) -> DataFrame:
         grouped = self._by_tile(partials.withColumn("tile", part_of("id", self._count)))
-        return grouped.applyInArrow(kernels.sum_vectors, kernels.ROUTED_VECTORS)
+        return grouped.applyInArrow(products.sum_vectors, products.ROUTED_VECTORS)
 
 
 def _to_blocks(vectors: DataFrame) -> DataFrame:
@@ -96,7 +96,7 @@ def _to_blocks(vectors: DataFrame) -> DataFrame:
 
 
 def _rotate(vectors: DataFrame, rotation: np.ndarray) -> DataFrame:
-    return vectors.mapInArrow(partial(kernels.rotate, rotation=rotation), vectors.schema)
+    return vectors.mapInArrow(partial(products.rotate, rotation=rotation), vectors.schema)
 
 
 def _spectrum(vectors: DataFrame, tasks: int) -> tuple[np.ndarray, np.ndarray]:
@@ -105,10 +105,10 @@ def _spectrum(vectors: DataFrame, tasks: int) -> tuple[np.ndarray, np.ndarray]:
     Each task reduces its rows to a small triangle by QR, and triangles are merged in a tree.
     """
     schema = "vector array<double>"
-    triangles = vectors.select("vector").mapInArrow(kernels.triangular_factor, schema)
+    triangles = vectors.select("vector").mapInArrow(products.triangular_factor, schema)
     while tasks > _FAN_IN:
         tasks = ceil(tasks / _FAN_IN)
-        triangles = triangles.repartition(tasks, "vector").mapInArrow(kernels.triangular_factor, schema)
+        triangles = triangles.repartition(tasks, "vector").mapInArrow(products.triangular_factor, schema)
     stacked = np.stack(triangles.toArrow()["vector"].to_numpy())
     _, values, directions = np.linalg.svd(np.linalg.qr(stacked, mode="r"), full_matrices=False)
     real = values > values[0] * _NOISE

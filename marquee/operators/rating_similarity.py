@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.config import DEFAULTS, TASK_SIZES, Settings, TaskSizes
-from marquee.functions import kernels
 from marquee.functions.scores import best_first
+from marquee.kernels.search import SHARED_MATCHES, sparse_matches
 from marquee.operators.joins import skew_join
 from marquee.operators.ordering import top_n
 from marquee.operators.tiles import part_of, run_tiles
@@ -87,8 +87,8 @@ def _block_matches(queries: DataFrame, targets: DataFrame, batches: int, shards:
         )
         return lists.join(meetings, ["column", block]).select(tile, "column", "entries")
 
-    kernel = partial(kernels.sparse_matches, depth=depth)
-    return run_tiles(routed(queries, "batch"), routed(targets, "shard"), kernel, kernels.SHARED_MATCHES, batches * shards)
+    kernel = partial(sparse_matches, depth=depth)
+    return run_tiles(routed(queries, "batch"), routed(targets, "shard"), kernel, SHARED_MATCHES, batches * shards)
 
 
 def _champion_matches(entries: DataFrame, count: int, depth: int, sizes: TaskSizes, champions: int) -> DataFrame:
@@ -106,7 +106,8 @@ def _champion_matches(entries: DataFrame, count: int, depth: int, sizes: TaskSiz
     )
     rest = skew_join(candidates.select("id", "target"), left_out, ["target"]).join(entries, ["id", "column"])
     parts = candidates.union(rest.select("id", "target", F.col("weight") * F.col("target_weight"), F.lit(1)))
-    return parts.groupBy("id", "target").agg(F.sum("score").alias("score"), F.sum("shared").alias("shared"))
+    totals = [F.sum(name).alias(name) for name in ("score", "shared")]
+    return parts.repartition("id").groupBy("id", "target").agg(*totals)
 
 
 def _oversized_matches(entries: DataFrame, limit: int) -> DataFrame:

@@ -34,7 +34,9 @@ def limit_sections() -> Column:
     def labelled(section: Column) -> Column:
         return F.transform(
             F.slice(section["movies"], 1, F.col("num_recommendations")),
-            lambda movie: F.struct(movie.alias("movie"), section["title"].alias("section"), section["reason"].alias("why")),
+            lambda movie: F.struct(
+                movie.alias("movie"), section["title"].alias("section"), section["reason"].alias("why")
+            ),
         )
 
     return F.slice(F.flatten(F.array_compact(F.transform("sections", labelled))), 1, F.col("num_recommendations"))

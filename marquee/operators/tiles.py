@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from marquee.functions import kernels
+from marquee.kernels.search import MATCHES
 from marquee.operators.joins import skew_join
 from marquee.runtime import checkpoint, core_count, part_count, task_count
 
@@ -58,7 +58,7 @@ def search_shard(queries: DataFrame, query_count: int, targets: DataFrame, kerne
     """
     batches = part_count(queries.sparkSession, query_count, _SMALLEST_BATCH, tile_size)
     copies = targets.withColumn("tile", _each_of(F.lit(batches)))
-    return run_tiles(queries.withColumn("tile", part_of("id", batches)), copies, kernel, kernels.MATCHES, batches)
+    return run_tiles(queries.withColumn("tile", part_of("id", batches)), copies, kernel, MATCHES, batches)
 
 
 def search_cells(
@@ -74,18 +74,22 @@ def search_cells(
     work = F.col("visitors") * F.least(F.col("members") / tile_size, F.lit(1)) / _SMALLEST_BATCH
     batches = F.greatest(F.col("visitors") / tile_size, F.least(work, F.lit(core_count(visits.sparkSession))))
     grid = checkpoint(
-        sizes.select("cell", F.ceil(batches).alias("batch_count"), F.ceil(F.col("members") / tile_size).alias("shard_count"))
+        sizes.select(
+            "cell", F.ceil(batches).alias("batch_count"), F.ceil(F.col("members") / tile_size).alias("shard_count")
+        )
     )
 
     def tiled(ids: DataFrame, own: str, other: str) -> DataFrame:
         copies = skew_join(ids, grid, ["cell"], salt_by="id").select(
-            *ids.columns, part_of("id", F.col(f"{own}_count")).alias(own), _each_of(F.col(f"{other}_count")).alias(other)
+            *ids.columns,
+            part_of("id", F.col(f"{own}_count")).alias(own),
+            _each_of(F.col(f"{other}_count")).alias(other),
         )
         return copies.withColumn("tile", F.concat_ws("/", "batch", "shard", "cell")).drop("cell", "batch", "shard")
 
     left = tiled(visits, "batch", "shard").join(queries, "id")
     right = tiled(members.select("id", "cell"), "shard", "batch").join(targets, "id")
-    return run_tiles(left, right, kernel, kernels.MATCHES)
+    return run_tiles(left, right, kernel, MATCHES)
 
 
 def _each_of(count: Column) -> Column:

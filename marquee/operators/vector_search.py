@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.config import TASK_SIZES, TaskSizes
-from marquee.functions import kernels
 from marquee.functions.scores import TIE_MARGIN, best_first, length, rounded
 from marquee.functions.text import once
+from marquee.kernels.search import dense_matches, nearest_pivots
 from marquee.operators.joins import skew_join
 from marquee.operators.ordering import number_rows, top_n
 from marquee.operators.tiles import NO_FLOOR, part_of, search_cells, search_shard
@@ -53,11 +53,11 @@ def best_unseen(users: DataFrame, movies: DataFrame, seen: DataFrame, sizes: Tas
     first = F.col("cell") == 0
     everyone = queries.join(excluded.where(first).drop("cell"), "id", "left").withColumn("floor", F.lit(NO_FLOOR))
     first_shelf = targets.join(shelves.where(first), "id", "left_semi")
-    matches = search_shard(everyone, queries.count(), first_shelf, kernels.dense_matches, sizes.vectors)
+    matches = search_shard(everyone, queries.count(), first_shelf, dense_matches, sizes.vectors)
     if several_shelves:
         matches = checkpoint(matches)
         visits = checkpoint(_further_visits(queries, matches, shelves).join(excluded, ["id", "cell"], "left"))
-        matches = matches.union(search_cells(visits, shelves, queries, targets, kernels.dense_matches, sizes.vectors))
+        matches = matches.union(search_cells(visits, shelves, queries, targets, dense_matches, sizes.vectors))
     best = top_n(matches.join(queries.drop("vector"), "id"), ["id"], best_first("score", then="target"), F.col("depth"))
     return best.select("id", "rank", "target", rounded("score")).toDF("user_id", "rank", "movie_id", "score")
 
@@ -86,7 +86,9 @@ def latent_similarity(
     """
     scaled = factors.select("movie_id", F.zip_with("loadings", "singular_values", lambda a, b: a * b).alias("vector"))
     direction = F.transform("vector", lambda value: F.zeroifnull(F.try_divide(value, "length")))
-    units = checkpoint(scaled.withColumn("length", once(length("vector"))).select("movie_id", direction).toDF("id", "vector"))
+    units = checkpoint(
+        scaled.withColumn("length", once(length("vector"))).select("movie_id", direction).toDF("id", "vector")
+    )
     queries = units.withColumns({"depth": F.lit(k), "floor": F.lit(NO_FLOOR), "excluded": F.array("id")})
 
     # Movies of one direction tie with everything, so only their lowest ids can be anyone's neighbour.
@@ -94,10 +96,10 @@ def latent_similarity(
     candidates = checkpoint(top_n(units.withColumn("fingerprint", fingerprint), ["fingerprint"], ["id"], k + 1))
     targets, count = candidates.select("id", "vector"), candidates.count()
     if count <= sizes.vectors:
-        matches = search_shard(queries, units.count(), targets, kernels.dense_matches, sizes.vectors)
+        matches = search_shard(queries, units.count(), targets, dense_matches, sizes.vectors)
     else:
         visits, members = _around_pivots(units, candidates, min(count // movies_per_pivot + 1, _MAX_PIVOTS), k)
-        matches = search_cells(visits, members, queries, targets, kernels.dense_matches, sizes.vectors)
+        matches = search_cells(visits, members, queries, targets, dense_matches, sizes.vectors)
     pairs = matches.repartition("id").groupBy("id", "target").agg(F.max(rounded("score")).alias("score"))
     nearest = top_n(pairs, ["id"], best_first("score", then="target"), k)
     return nearest.select("id", "rank", "target", "score").toDF("movie_id", "rank", "neighbour_id", "similarity")
@@ -108,7 +110,7 @@ def _around_pivots(units: DataFrame, candidates: DataFrame, pivot_count: int, k:
     lots = candidates.where(F.col("rank") == 1).groupBy(part_of("id", pivot_count))
     drawn = lots.agg(F.min_by("id", F.hash("id")).alias("id")).join(units, "id")
     pivots = np.stack(drawn.select("id", "vector").toArrow().sort_by("id")["vector"].to_numpy())
-    assign = partial(kernels.nearest_pivots, pivots=pivots, count=PROBED_PIVOTS)
+    assign = partial(nearest_pivots, pivots=pivots, count=PROBED_PIVOTS)
     placed = checkpoint(units.mapInArrow(assign, "id bigint, pivots array<bigint>"))
     filed = placed.join(candidates, "id", "left_semi").select("id", F.col("pivots")[0].alias("cell"))
     # A few movies are filed in every cell, so that even a list drawn from nearly empty cells is full.

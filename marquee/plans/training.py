@@ -53,7 +53,7 @@ def train_model(movies: DataFrame, history: DataFrame, store: ModelStore, settin
 
 def train_text_model(movies: DataFrame, store: ModelStore, settings: Settings = DEFAULTS) -> int:
     """Publish only the vocabulary, which is all that ``featurize_movies`` needs, and return its version."""
-    return store.save(Model(movies, None, settings, {"overviews": movies}), _TEXT_MODEL)
+    return store.save(Model(movies, None, settings), _TEXT_MODEL)
 
 
 def featurize_movies(movies: DataFrame, store: ModelStore) -> DataFrame:

@@ -25,7 +25,9 @@ def catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return upsert_catalog(*read_inputs(spark, data_dir, "movies", "catalog_pages"), new_warehouse(spark))
 
 
-def browse_catalog(spark: SparkSession, data_dir: str, genre: str | None = None, limit: int = catalog.PAGE_SIZE) -> DataFrame:
+def browse_catalog(
+    spark: SparkSession, data_dir: str, genre: str | None = None, limit: int = catalog.PAGE_SIZE
+) -> DataFrame:
     """The browse pages: the best-rated movies overall and of every genre, or of the one ``genre`` given."""
     return catalog.browse_catalog(read_input(spark, data_dir, "movies"), genre, limit)
 

@@ -103,7 +103,9 @@ def recommend_implicit(spark: SparkSession, data_dir: str, until: datetime = LEA
 def refresh_recommendations(spark: SparkSession, data_dir: str, now: datetime = REFRESH_TIME) -> DataFrame:
     """The table of precomputed lists after recomputing what is missing, changed or expired."""
     cached, requests = read_inputs(spark, data_dir, "cached_lists", "rec_requests")
-    table = serving.refresh_recommendations(cached, requests, unfitted_model(spark, data_dir), new_warehouse(spark), now)
+    table = serving.refresh_recommendations(
+        cached, requests, unfitted_model(spark, data_dir), new_warehouse(spark), now
+    )
     return table.select("user_id", "outcome", "cached_at", "titles")
 
 

@@ -46,7 +46,9 @@ def flatten_sections(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """An outside scorer's sectioned output as the documents that clients receive."""
     results = read_input(spark, data_dir, "sectioned_lists")
-    return responses.build_responses(responses.summarize_results(results), responses.flatten_sections(results), "result_id")
+    return responses.build_responses(
+        responses.summarize_results(results), responses.flatten_sections(results), "result_id"
+    )
 
 
 def recommendation_event_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,10 +70,10 @@ class Model:
         movies = normalize_genres(self._movies.drop("overview", "release_date"))
         return popularity.popularity_score(movies, self.settings.popularity_weights)
 
-    @_table
+    @property
     def overviews(self) -> DataFrame:
         """The movies' texts. They are kept apart, because most steps would only have to read past them."""
-        return self._movies.select("movie_id", "overview")
+        return self._tables["overviews"] if self._movies is None else self._movies.select("movie_id", "overview")
 
     @_table
     def chart(self) -> DataFrame:

@@ -27,4 +27,6 @@ def upsert_ratings(
 ) -> StreamingQuery:
     """Keep ``ratings``, which starts from ``history``, current. A late event never displaces a newer rating."""
     seed_ratings(history, out)
-    return for_each_batch(feedback, out, "upsert_ratings", lambda batch, label: merge_feedback(batch, movies, out, label), every)
+    return for_each_batch(
+        feedback, out, "upsert_ratings", lambda batch, label: merge_feedback(batch, movies, out, label), every
+    )

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from marquee.functions.scores import percent
 from marquee.functions.times import HOUR, period_start
 from marquee.operators import traffic
-from marquee.operators.joins import skew_join
+from marquee.operators.joins import skew_join, stack
 from marquee.operators.logs import accepted, parse_access_log, parse_event_log, rejected
 from marquee.runtime import checkpoint, concurrently
 from marquee.sources.warehouse import DAY, Warehouse, by_day
@@ -56,8 +56,7 @@ def maintain_dashboard(lines: DataFrame, out: Warehouse, every: str | None = Non
     table, history = out["dashboard"], out["state/latencies"]
 
     def update(batch: DataFrame, label: str) -> None:
-        bad_line = F.when(F.col("reason").isNotNull(), F.col("line")).alias("line")
-        parsed = checkpoint(parse_access_log(batch).select("ts", "path", "status", "latency_ms", "reason", bad_line))
+        parsed = checkpoint(parse_access_log(batch).select("ts", "path", "status", "latency_ms", "reason", "line"))
         tallies = checkpoint(by_day(traffic.latency_tallies(accepted(parsed)), "window_start"))
         earlier = skew_join(history.near(tallies, label), tallies.select(*table.key).distinct(), table.key, "left_semi")
         concurrently(
@@ -109,7 +108,7 @@ def track_active_users(lines: DataFrame, out: Warehouse, every: str | None = Non
                 lambda: out["state/hourly_users"].insert_new(batch.drop("line_id"), label),
             ],
         )
-        news = new_events.unionByName(new_users, allowMissingColumns=True).groupBy("hour_start")
-        add_to(out["active_users"], news.agg(F.count("line_id").alias("events"), F.count("user_id").alias("active_users")), label)
+        counts = (F.count("line_id").alias("events"), F.count("user_id").alias("active_users"))
+        add_to(out["active_users"], stack([new_events, new_users]).groupBy("hour_start").agg(*counts), label)
 
     return for_each_batch(events, out, "track_active_users", update, every)

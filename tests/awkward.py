@@ -43,8 +43,20 @@ def _movies(random: Random) -> list[tuple]:
         overview = random.choice([" ".join(random.choices(_WORDS, k=random.randint(1, 9)))] * 8 + [None, "", "🎬" * 201])
         date = random.choice(["2001-02-03", "2024-02-29", "2023-02-29", "1994", "", " 2001-02-03", None])
         numbers = random.choice([None, 5.9, 6.0, 7.5, 7.5, 9.0]), random.choice([None, 0, 1, 40, 40, 9000])
-        rows.append((movie_id, _title(movie_id), overview, random.choice(_GENRES), date, *numbers, random.choice([None, 2.0, 80.5])))
-    copies = [(movie_id, _title(movie_id), "robot war", "['Action']", None, 8.0, 40, 2.0) for movie_id in _MOVIE_IDS[-12:-1]]
+        rows.append(
+            (
+                movie_id,
+                _title(movie_id),
+                overview,
+                random.choice(_GENRES),
+                date,
+                *numbers,
+                random.choice([None, 2.0, 80.5]),
+            )
+        )
+    copies = [
+        (movie_id, _title(movie_id), "robot war", "['Action']", None, 8.0, 40, 2.0) for movie_id in _MOVIE_IDS[-12:-1]
+    ]
     return [*rows, *copies, (_MOVIE_IDS[-1], "")]
 
 
@@ -65,14 +77,18 @@ def _requests(random: Random) -> list[tuple]:
         user_id = GUEST if request_id % 3 == 0 else random.choice([*_USER_IDS, 12345, None])
         liked = random.choice([None, [], random.choices(titles, k=2), random.choices(titles, k=4), ["Unknown"]])
         genres = random.choice([None, [], ["Action"], ["Drama", "Children's", "Drama"], [""], ["Opera"]])
-        rows.append((request_id, at(hours=request_id // 2), user_id, liked, genres, random.choice([None, 1, 3, 10, 50])))
+        rows.append(
+            (request_id, at(hours=request_id // 2), user_id, liked, genres, random.choice([None, 1, 3, 10, 50]))
+        )
     odd = [([None], [], 5), ([], ["War", None], 5), ([], [], 0), ([], [], 51), (titles, ["Action"], 10)]
     return rows + [(200 + number, at(), 12345, *wishes) for number, wishes in enumerate(odd)]
 
 
 def _cached_lists(requests: list[tuple]) -> list[tuple]:
     latest = {row[2]: row for row in requests[:120] if row[2] is not None}
-    rows = [(900, [], [], 10, NOW - timedelta(seconds=299), ["Kept"]), (901, [], [], 10, NOW - timedelta(seconds=300), [])]
+    rows = [
+        (900, [], [], 10, NOW - timedelta(seconds=299), ["Kept"]), (901, [], [], 10, NOW - timedelta(seconds=300), [])
+    ]
     for number, (_, _, user_id, liked, genres, count) in enumerate(list(latest.values())[5:]):
         liked = (liked or []) + ["Other"] * (number % 4 == 0)
         rows.append((user_id, liked, genres or [], count or 10, NOW - timedelta(seconds=299 + number % 3), ["Old"]))
@@ -83,8 +99,12 @@ def _impressions(random: Random) -> list[tuple]:
     rows = []
     for list_id in range(1, 151):
         user_id = GUEST if list_id % 3 == 0 else random.choice(_USER_IDS[:8])
-        head = list_id, at(hours=6 * random.randint(0, 16)), user_id, random.choice(["popularity", "hybrid", "Hybrid", None])
-        rows += [(*head, random.choice([BLOCKBUSTER, 999, *_MOVIE_IDS[:9]]), slot) for slot in random.sample(range(1, 9), 6)]
+        head = list_id, at(hours=6 * random.randint(0, 16)), user_id, random.choice(
+            ["popularity", "hybrid", "Hybrid", None]
+        )
+        rows += [
+            (*head, random.choice([BLOCKBUSTER, 999, *_MOVIE_IDS[:9]]), slot) for slot in random.sample(range(1, 9), 6)
+        ]
     return rows + rows[::7]
 
 
@@ -103,7 +123,9 @@ def _api_calls(random: Random) -> list[tuple]:
     return [
         (
             call_id,
-            at() if call_id % 3 == 0 else at(minutes=random.choice([-1, 4, 5, 60, 1440]), milliseconds=random.choice([0, -1])),
+            at() if call_id % 3 == 0 else at(
+                minutes=random.choice([-1, 4, 5, 60, 1440]), milliseconds=random.choice([0, -1])
+            ),
             random.choice(["api-1", "api-1", "api-2"]),
             random.choice(["192.0.2.1", None]),
             random.choice(["/recommendations", "/recommendations", "/movies", "/Movies", ""]),
@@ -117,42 +139,68 @@ def _api_calls(random: Random) -> list[tuple]:
 
 def access_line(client: str = "192.0.2.8", time: str = "22/Jun/2025:00:00:07 +0000", **changes: str) -> str:
     """A line of the access log."""
-    field = {"user": "-", "request": "GET /movies?limit=5 HTTP/2.0", "status": "200", "rt": "0.045", "urt": "0.044", **changes}
+    field = {
+        "user": "-",
+        "request": "GET /movies?limit=5 HTTP/2.0",
+        "status": "200",
+        "rt": "0.045",
+        "urt": "0.044",
+        **changes,
+    }
     return (
-        f'{client} - {field["user"]} [{time}] "{field["request"]}" {field["status"]} 812 "-" "demo/1.0 \\x22a\\x22" "-" '
-        f'rt={field["rt"]} uct="0.001" uht="-" urt="{field["urt"]}"'
+        f'{client} - {field["user"]} [{time}] "{field["request"]}" {field["status"]} 812 "-" '
+        f'"demo/1.0 \\x22a\\x22" "-" rt={field["rt"]} uct="0.001" uht="-" urt="{field["urt"]}"'
     )
 
 
 def _access_lines(random: Random) -> list[str]:
+    targets = ["/movies", "/feedback/x?", "/recommendations?a=?", "/healthz", "/Movies"]
     same_second = ["22/Jun/2025:00:00:07 +0000", "22/Jun/2025:05:30:07 +0530", "21/Jun/2025:17:00:07 -0700"]
     lines = [
         access_line(
             random.choice(["192.0.2.8", "2001:db8::1"]),
             random.choice([*same_second, "22/Jun/2025:00:05:00 +0000", "23/Jun/2025:23:59:59 +0000"]),
-            request=f"GET {random.choice(['/movies', '/feedback/x?', '/recommendations?a=?', '/healthz', '/Movies'])} HTTP/1.1",
+            request=f"GET {random.choice(targets)} HTTP/1.1",
             status=random.choice(["200", "404", "503"]),
             rt=random.choice(["0.001", "0.045", "12", f"{random.random():.3f}"]),
         )
         for _ in range(200)
     ]
-    odd = [access_line(user="night shift", urt="-, 0.044"), access_line(urt="0.5, 0.25"), access_line(request="\\x16\\x03")]
-    broken = ["", access_line()[:70], access_line() + " x", access_line(time="31/Jun/2025:00:00:00 +0000"), access_line(status="20")]
+    odd = [
+        access_line(user="night shift", urt="-, 0.044"), access_line(urt="0.5, 0.25"), access_line(request="\\x16\\x03")
+    ]
+    broken = [
+        "",
+        access_line()[:70],
+        access_line() + " x",
+        access_line(time="31/Jun/2025:00:00:00 +0000"),
+        access_line(status="20"),
+    ]
     return lines + odd + broken
 
 
 def _service_lines(random: Random) -> list[str]:
     lines = []
     for _ in range(150):
-        ts = at(days=random.choice([0, 1, 6, 7, 15]), minutes=random.choice([0, 59, 60]), microseconds=random.choice([0, 25]))
+        ts = at(
+            days=random.choice([0, 1, 6, 7, 15]),
+            minutes=random.choice([0, 59, 60]),
+            microseconds=random.choice([0, 25]),
+        )
         event = {"timestamp": ts.replace(tzinfo=None).isoformat(), "user_id": random.choice(_USER_IDS[:9])}
-        answer = {"strategy": random.choice(["hybrid", "unknown", None]), "num_recommendations": 3, "inference_time_ms": 1.25}
-        reaction = {"movie_title": random.choice(["ERROR é", "📊 Recommendation Event: {}"]), "action": "rated", "rating": 4}
+        answer = {
+            "strategy": random.choice(["hybrid", "unknown", None]), "num_recommendations": 3, "inference_time_ms": 1.25
+        }
+        reaction = {
+            "movie_title": random.choice(["ERROR é", "📊 Recommendation Event: {}"]), "action": "rated", "rating": 4
+        }
         prefix, details = random.choice([("📊 Recommendation Event: ", answer), ("👍 Feedback Event: ", reaction)])
         lines.append(prefix + json.dumps(event | details))
     broken = [lines[0][:-1], lines[1] + " junk", " " + lines[2], lines[3].replace("2025-0", "2025-2")]
     broken += [lines[4].replace('"user_id"', '"user_id": "7", "was"'), "👍 Feedback Event: [1]"]
-    failures = [f"❌ Recommendation error for user {rest}" for rest in ("7: a: b", "8: a: b", "-1: ", "7:", "x: a", "7: A: b ")]
+    failures = [
+        f"❌ Recommendation error for user {rest}" for rest in ("7: a: b", "8: a: b", "-1: ", "7:", "x: a", "7: A: b ")
+    ]
     return [*lines, *broken, *failures, "ERROR:    worker gave up", "TERROR", "an Error", ""]
 
 
@@ -160,14 +208,41 @@ def _catalog_pages() -> list[tuple]:
     def page(*entries: object) -> str:
         return json.dumps({"page": 1, "results": entries})
 
-    new = {"id": 777, "title": "Né", "overview": "Robot robot city zzz", "genres": ["War"], "vote_average": 7, "vote_count": 3}
+    new = {
+        "id": 777,
+        "title": "Né",
+        "overview": "Robot robot city zzz",
+        "genres": ["War"],
+        "vote_average": 7,
+        "vote_count": 3,
+    }
     copy = {"id": 260, "title": _title(260), "overview": "robot war", "genres": ["Action"]}
     return [
-        (5, at(), page({**new, "title": "Lower fetch"}, {"id": BLOCKBUSTER, "title": "Renamed", "release_date": "2020-02-30"})),
-        (6, at(), page({**new, "title": "Earlier entry"}, new, {**new, "title": "  "}, 5, None, {"id": "8", "title": "Text id"})),
-        (9, at(hours=-1), page({**new, "title": "Older"}, {"id": 778, "title": "Bare", "vote_average": "n/a", "genres": None})),
+        (
+            5,
+            at(),
+            page(
+                {**new, "title": "Lower fetch"}, {"id": BLOCKBUSTER, "title": "Renamed", "release_date": "2020-02-30"}
+            ),
+        ),
+        (
+            6,
+            at(),
+            page(
+                {**new, "title": "Earlier entry"}, new, {**new, "title": "  "}, 5, None, {"id": "8", "title": "Text id"}
+            ),
+        ),
+        (
+            9,
+            at(hours=-1),
+            page({**new, "title": "Older"}, {"id": 778, "title": "Bare", "vote_average": "n/a", "genres": None}),
+        ),
         (10, at(), page({**copy, "vote_average": 8.0, "vote_count": 40, "popularity": 2.0, "artwork": {"w": 1}})),
-        (11, at(), page({"id": 1.5, "title": "Fraction"}, {"id": 2**70, "title": "Huge"}, {"title": "No id"}, {"id": 779})),
+        (
+            11,
+            at(),
+            page({"id": 1.5, "title": "Fraction"}, {"id": 2**70, "title": "Huge"}, {"title": "No id"}, {"id": 779}),
+        ),
         (12, at(), page()),
         (13, at(hours=1), page(new)[:-2]),
         (14, at(hours=1), page(new) + "<html>"),
@@ -178,13 +253,32 @@ def _catalog_pages() -> list[tuple]:
 
 def _rating_lines() -> list[str]:
     tie = int(at(days=-30).timestamp())
-    sound = [f"20,101,5,{tie}", f"21,101,1.0,{tie + 1}", "30, 205 ,4.5, 1700000000\r", "30,205,2,1700000000", "5000000009,999,3,0"]
-    bad = ["user_id,movie_id,rating,timestamp", "", "1;2;3;4", "1,2,3", "1,2,3,4,5", "1,2,0.5,4", "1,2,NaN,4", "1,2,3e0,4"]
-    return [*sound, *sound[:2], *bad, "-1,2,3,4", "1,99999999999999999999,3,4", "1,2,3,1700000000000", "1,2\r,3,4", "١,2,3,4"]
+    sound = [
+        f"20,101,5,{tie}",
+        f"21,101,1.0,{tie + 1}",
+        "30, 205 ,4.5, 1700000000\r",
+        "30,205,2,1700000000",
+        "5000000009,999,3,0",
+    ]
+    bad = [
+        "user_id,movie_id,rating,timestamp", "", "1;2;3;4", "1,2,3", "1,2,3,4,5", "1,2,0.5,4", "1,2,NaN,4", "1,2,3e0,4"
+    ]
+    return [
+        *sound,
+        *sound[:2],
+        *bad,
+        "-1,2,3,4",
+        "1,99999999999999999999,3,4",
+        "1,2,3,1700000000000",
+        "1,2\r,3,4",
+        "١,2,3,4",
+    ]
 
 
 def _sectioned_lists() -> list[tuple]:
-    first = {"title": "A", "vote_average": 7.0, "genres": ["War", None], "recommendation_reason": "", "collab_score": 1.0}
+    first = {
+        "title": "A", "vote_average": 7.0, "genres": ["War", None], "recommendation_reason": "", "collab_score": 1.0
+    }
     sections = [
         {"title": "One", "reason": "because", "movies": [first, None]},
         None,

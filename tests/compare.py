@@ -40,7 +40,9 @@ def _sorted_rows(table: pa.Table, columns: Sequence[str]) -> list[tuple]:
 
 def assert_same_tables(actual: pa.Table, expected: pa.Table) -> None:
     """Equal columns, types and rows, with doubles equal to nine digits."""
-    assert {field.name: field.type.id for field in actual.schema} == {field.name: field.type.id for field in expected.schema}
+    assert {field.name: field.type.id for field in actual.schema} == {
+        field.name: field.type.id for field in expected.schema
+    }
     columns = sorted(actual.column_names, key=lambda name: pa.types.is_floating(actual[name].type))
     for ours, theirs in zip(_sorted_rows(actual, columns), _sorted_rows(expected, columns)):
         assert all(map(_close, ours, theirs)), f"{columns}\n  actual: {ours}\nexpected: {theirs}"

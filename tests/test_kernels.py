@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from marquee.functions import kernels
+from marquee.kernels.search import dense_matches, feature_matches, sparse_matches
 
 seeds = st.integers(0, 2**32)
 examples = settings(max_examples=40, deadline=None, database=None)
@@ -30,7 +30,9 @@ def assert_finds(found: pa.Table, scores: np.ndarray, expected: list[tuple[int,
 def query_table(allowed: np.ndarray, depth: int, floor: float, **vectors: list) -> pa.Table:
     excluded = pa.array([[*np.flatnonzero(~row), 10_000] for row in allowed], pa.list_(pa.int64()))
     count = len(allowed)
-    return pa.table({"id": range(count), "depth": [depth] * count, "floor": [floor] * count, "excluded": excluded, **vectors})
+    return pa.table(
+        {"id": range(count), "depth": [depth] * count, "floor": [floor] * count, "excluded": excluded, **vectors}
+    )
 
 
 def sparse_rows(matrix: np.ndarray) -> pa.Array:
@@ -45,7 +47,7 @@ def test_dense_matches(seed, queries, targets, depth):
     left, right = random.integers(-2, 3, (queries, 3)) / 10, random.integers(-2, 3, (targets, 3)) / 10
     allowed = random.random((queries, targets)) < 0.8
     shuffled = pa.table({"id": range(targets), "vector": right.tolist()}).take(random.permutation(targets))
-    found = kernels.dense_matches(query_table(allowed, depth, -0.025, vector=left.tolist()), shuffled)
+    found = dense_matches(query_table(allowed, depth, -0.025, vector=left.tolist()), shuffled)
     scores = left @ right.T
     assert_finds(found, scores, best(scores, allowed & (scores > -0.025), depth))
 
@@ -57,7 +59,7 @@ def test_feature_matches(seed, queries, targets, features):
     left, right = (random.choice([0, 0.1, 0.3], (rows, features), p=[0.9, 0.05, 0.05]) for rows in (queries, targets))
     allowed = random.random((queries, targets)) < 0.9
     held = pa.table({"id": range(targets), "features": sparse_rows(right)})
-    found = kernels.feature_matches(query_table(allowed, 4, 0.005, features=sparse_rows(left)), held)
+    found = feature_matches(query_table(allowed, 4, 0.005, features=sparse_rows(left)), held)
     scores = left @ right.T
     assert_finds(found, scores, best(scores, allowed & (scores > 0.005), 4))
 
@@ -70,7 +72,7 @@ def test_sparse_matches_with_and_without_a_dominant_column(seed, rows, depth, cr
     matrix[np.arange(rows), random.integers(0, 60, rows)] = 2
     units = matrix[:, matrix.any(axis=0)] / np.linalg.norm(matrix, axis=1, keepdims=True)
     block = pa.table({"column": range(units.shape[1]), "entries": sparse_rows(units.T)})
-    found = kernels.sparse_matches(block, block.take(random.permutation(block.num_rows)), depth)
+    found = sparse_matches(block, block.take(random.permutation(block.num_rows)), depth)
     scores, shared = units @ units.T, (units > 0).astype(int) @ (units > 0).T
     expected = best(scores, (shared > 0) & ~np.eye(rows, dtype=bool), depth)
     assert_finds(found, scores, expected)
@@ -80,4 +82,4 @@ def test_sparse_matches_with_and_without_a_dominant_column(seed, rows, depth, cr
 def test_a_lighter_row_that_ties_after_rounding_wins_by_its_id():
     weights = np.array([[0.5 - 1e-11] + [0.5] * 40])
     block = pa.table({"column": [0], "entries": sparse_rows(weights)})
-    assert kernels.sparse_matches(block, block, 1)["target"].to_pylist() == [1] + [0] * 40
+    assert sparse_matches(block, block, 1)["target"].to_pylist() == [1] + [0] * 40

@@ -14,7 +14,10 @@ from marquee.operators.ordering import dense_index, exact_percentiles, number_ro
 from tests.rows import values
 
 _random = Random(1)
-ROWS = [(_random.choice(["hot", "hot", None, f"k{step % 40}"]), step, _random.choice([None, -4, 1, 1, 9])) for step in range(400)]
+ROWS = [
+    (_random.choice(["hot", "hot", None, f"k{step % 40}"]), step, _random.choice([None, -4, 1, 1, 9]))
+    for step in range(400)
+]
 GROUPS = {key: [row for row in ROWS if row[0] == key] for key, _, _ in ROWS}
 
 
@@ -60,12 +63,15 @@ def test_a_skew_join_returns_what_a_plain_join_does(rows, how, salt_by):
     assert values(skew_join(rows, lookup, ["key"], how, salt_by), *plain.columns) == values(plain, *plain.columns)
 
 
-def test_a_key_with_a_third_of_the_rows_is_cut_into_many_tasks(cluster_like):
-    facts = cluster_like.range(0, 90_000, 1, 30).withColumn("key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 5000))
+@pytest.mark.parametrize("salt_by", [None, "id"])
+def test_a_key_with_a_third_of_the_rows_is_cut_into_many_tasks(cluster_like, salt_by):
+    key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 5000)
+    facts = cluster_like.range(0, 90_000, 1, 30).select(F.xxhash64("id").alias("id"), key.alias("key"))
+    lookup = facts.groupBy("key").agg(F.min("id").alias("lowest"))
 
     def hot_rows_in_one_task(joined):
-        return joined.groupBy(F.spark_partition_id()).agg(F.count_if("hot").alias("rows"), F.max("id")).agg(F.max("rows")).first()[0]
+        tasks = joined.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("key") == -1), F.max("id"), F.max("lowest"))
+        return max(task[1] for task in tasks.collect())
 
-    lookup = facts.groupBy("key").agg((F.count("*") > 1000).alias("hot"))
-    assert hot_rows_in_one_task(facts.join(lookup, "key")) >= 30_000
-    assert hot_rows_in_one_task(skew_join(facts, lookup, ["key"], salt_by="id")) <= 15_000
+    assert hot_rows_in_one_task(facts.join(lookup, "key")) == 30_000
+    assert hot_rows_in_one_task(skew_join(facts, lookup, ["key"], salt_by=salt_by)) <= 12_000

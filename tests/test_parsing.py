@@ -28,7 +28,9 @@ def check(spark):
 
 
 def test_genre_lists(check):
-    malformed = [None, "", "Action", "['A',]", "['A' 'B']", "['A'] x", "[1]", "[null]", "('A',)", r"['\q']", "[print('x')]"]
+    malformed = [
+        None, "", "Action", "['A',]", "['A' 'B']", "['A'] x", "[1]", "[null]", "('A',)", r"['\q']", "[print('x')]"
+    ]
     cases = {
         """ [ "Children's" ,'say "hi"', ' A ' ] """: ["Children's", 'say "hi"', " A "],
         r"""['it\'s', "it\'s", 'é\\', 'a\nb', '],[']""": ["it's", "it's", "é\\", "a\nb", "],["],
@@ -43,8 +45,21 @@ def test_terms(check):
 
 
 def test_json_objects(check):
-    broken = [None, "", "null", "5", '[{"id": 1}]', '{"id": 1} x', '{"id": 1}}', '{"id": 1}, {"id": 2}', '{"id": 1', "{'id': 1}"]
-    broken += ['{"id": 1, "score": NaN}', '{"id": 1, "other": tru}', '{"id": 1, "score": 01}', '{"id": 1,}', '{"id": 1}]}']
+    broken = [
+        None,
+        "",
+        "null",
+        "5",
+        '[{"id": 1}]',
+        '{"id": 1} x',
+        '{"id": 1}}',
+        '{"id": 1}, {"id": 2}',
+        '{"id": 1',
+        "{'id': 1}",
+    ]
+    broken += [
+        '{"id": 1, "score": NaN}', '{"id": 1, "other": tru}', '{"id": 1, "score": 01}', '{"id": 1,}', '{"id": 1}]}'
+    ]
     cases = {
         ' {"score": 2, "id": -5000000000, "other": {"id": [1]}}\n': {"id": -5_000_000_000, "score": 2.0},
         '{"score": "n/a", "id": 1}': {"id": 1, "score": None},
@@ -77,7 +92,9 @@ def test_clock_changes_of_the_session_zone_do_not_matter(check):
 
 
 def test_an_access_log_line(spark):
-    line = access_line('odd"$1', "01/Jan/2024:05:30:07 +0530", user='a "b" [c]', request="GET /m?a=?b HTTP/2.0", urt="-, 0.04, 2")
+    line = access_line(
+        'odd"$1', "01/Jan/2024:05:30:07 +0530", user='a "b" [c]', request="GET /m?a=?b HTTP/2.0", urt="-, 0.04, 2"
+    )
     [row] = records(parse_access_log(spark.createDataFrame([(line,)], "line string")).drop("line"))
     assert row == {
         "ts": datetime(2024, 1, 1, 0, 0, 7, tzinfo=UTC),

@@ -36,8 +36,12 @@ def by_request(folder: str, name: str, order: str) -> dict[int, list[int]]:
 
 
 def test_every_valid_request_gets_the_list_of_its_strategy(answers, model, awkward_dir):
-    unseen, content = by_request(awkward_dir, "unseen_chart", "place"), by_request(awkward_dir, "recommend_content", "rank")
-    expected = by_request(awkward_dir, "recommend_cold_start", "rank") | by_request(awkward_dir, "recommend_hybrid", "rank")
+    unseen, content = by_request(awkward_dir, "unseen_chart", "place"), by_request(
+        awkward_dir, "recommend_content", "rank"
+    )
+    expected = by_request(awkward_dir, "recommend_cold_start", "rank") | by_request(
+        awkward_dir, "recommend_hybrid", "rank"
+    )
     exact, lists = DenseModel(model.matrix), ranked_lists(answers, "request_id")
     routes = connect(awkward_dir).sql(statement("routed_requests")).fetchall()
     for request_id, user_id, k, _, strategy in routes:
@@ -131,14 +135,18 @@ def test_serving_without_a_model_fails_clearly(spark, tmp_path):
 def test_a_failed_training_leaves_the_earlier_model_in_service(spark, model, tmp_path):
     store, tables = ModelStore(spark, str(tmp_path)), ("chart", "vocabulary")
     store.save(Model(None, None, Settings(stop_words=("the",)), model.prepare(*tables)), tables)
-    broken = {"chart": model.chart, "vocabulary": model.vocabulary.withColumn("idf", F.raise_error("lost").cast("double"))}
+    broken = {
+        "chart": model.chart, "vocabulary": model.vocabulary.withColumn("idf", F.raise_error("lost").cast("double"))
+    }
     with pytest.raises(Exception, match="lost"):
         store.save(Model(None, None, tables=broken), tables)
     loaded = store.load(tables=tables)
     assert (loaded.version, loaded.settings) == (1, Settings(stop_words=("the",)))
 
 
-@pytest.mark.parametrize(("lost", "complaint"), [("factors", "lacks its table factors"), ("part-00000*", "is incomplete")])
+@pytest.mark.parametrize(
+    ("lost", "complaint"), [("factors", "lacks its table factors"), ("part-00000*", "is incomplete")]
+)
 def test_a_damaged_model_is_refused(spark, model_dir, tmp_path, lost, complaint):
     damaged = copytree(Path(model_dir), tmp_path / "copy", ignore=ignore_patterns(lost))
     with pytest.raises(ModelUnavailable, match=complaint):

@@ -31,7 +31,9 @@ def test_estimated_percentiles_are_close_in_rank(spark, request, data):
 @pytest.mark.parametrize("data", ["awkward_dir", "medium_dir"])
 def test_estimated_active_users_are_close(spark, request, data):
     folder = request.getfixturevalue(data)
-    users = dict(connect(folder).sql("SELECT floor(epoch(ts) / 3600), list(user_id) FROM impressions GROUP BY 1").fetchall())
+    users = dict(
+        connect(folder).sql("SELECT floor(epoch(ts) / 3600), list(user_id) FROM impressions GROUP BY 1").fetchall()
+    )
     rows = {row["hour_start"].timestamp() / 3600: row for row in records(engagement.active_users_approx(spark, folder))}
     assert rows.keys() == users.keys()
     for hour, row in rows.items():

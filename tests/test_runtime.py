@@ -17,7 +17,14 @@ from tests.rows import values
 
 @pytest.mark.parametrize(
     "changes",
-    [{"n_factors": 0}, {"min_similarity": 1.5}, {"hybrid_from": 11}, {"blend_weights": [1, 2]}, {"factors": 5}, {"cutoff": "5"}],
+    [
+        {"n_factors": 0},
+        {"min_similarity": 1.5},
+        {"hybrid_from": 11},
+        {"blend_weights": [1, 2]},
+        {"factors": 5},
+        {"cutoff": "5"},
+    ],
 )
 def test_bad_settings_are_refused(changes):
     with pytest.raises(ValueError, match=next(iter(changes))):
@@ -69,7 +76,9 @@ def test_commands_build_on_the_tables_of_earlier_ones(command, out):
 def test_queries_streams_and_experiments_publish_tables(command, out):
     assert command("query", "trending") == command("stream-counters") == 0
     assert command("ab-test", "--experiment", "layout", "--weights", '{"control": 1, "wide": 1}') == 0
-    assert [out[name].read().count() for name in ("reports/trending", "counters", "experiments/layout/assignments")] == [10, 3, 8]
+    assert [
+        out[name].read().count() for name in ("reports/trending", "counters", "experiments/layout/assignments")
+    ] == [10, 3, 8]
 
 
 def test_a_bad_settings_file_stops_a_run_before_any_work(command, tmp_path, capsys):

@@ -96,7 +96,13 @@ def test_a_missing_table_is_named(table):
 @pytest.mark.parametrize("file_format", ["csv", "json", "orc"])
 def test_a_catalog_survives_each_file_format(spark, small_dir, tmp_path, file_format):
     movies = read_input(spark, small_dir, "movies")
-    keep_text = {"header": True, "escape": '"', "nullValue": r"\N", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    keep_text = {
+        "header": True,
+        "escape": '"',
+        "nullValue": r"\N",
+        "ignoreLeadingWhiteSpace": False,
+        "ignoreTrailingWhiteSpace": False,
+    }
     movies.write.format(file_format).options(**keep_text).save(str(tmp_path / "movies"))
     assert_same_rows(read_files(spark, str(tmp_path / "movies"), "movies", file_format), movies)
 

@@ -44,7 +44,9 @@ def rough_ride(landing, monkeypatch):
     """
     publish = VersionedFolder.publish
 
-    def ride(start: Callable[[], StreamingQuery], names: Sequence[str], crash_after: str, parts: int = 3, send=deliver) -> None:
+    def ride(
+        start: Callable[[], StreamingQuery], names: Sequence[str], crash_after: str, parts: int = 3, send=deliver
+    ) -> None:
         def publish_and_fail(folder, *arguments):
             version = publish(folder, *arguments)
             if folder.path.endswith(f"/out/{crash_after}"):
@@ -95,15 +97,25 @@ def test_late_calls_correct_their_windows(rough_ride, follow, out, awkward_dir):
 
 def test_late_lines_correct_the_dashboard(spark, rough_ride, landing, out, awkward_dir):
     lines = str(landing)
-    rough_ride(lambda: monitoring.maintain_dashboard(stream_lines(spark, lines), out), ["access_log"], "state/latencies", send=deliver_text)
+    rough_ride(
+        lambda: monitoring.maintain_dashboard(stream_lines(spark, lines), out),
+        ["access_log"],
+        "state/latencies",
+        send=deliver_text,
+    )
     assert_matches_sql(out["dashboard"].read().drop(DAY), statement("dashboard"), awkward_dir)
     assert out["rejects/dashboard_lines"].read().count() == 5
 
 
 def test_lines_of_one_second_count_together(spark, rough_ride, landing, out, awkward_dir):
     lines = str(landing)
-    rough_ride(lambda: monitoring.watch_rate_limits(stream_lines(spark, lines), out), ["access_log"], "state/client_seconds", send=deliver_text)
-    assert_matches_sql(out["rate_alerts"].read(), statement("stream_rate_alerts"), awkward_dir)
+    rough_ride(
+        lambda: monitoring.watch_rate_limits(stream_lines(spark, lines), out),
+        ["access_log"],
+        "state/client_seconds",
+        send=deliver_text,
+    )
+    assert_matches_sql(out["rate_alerts"].read(), statement("rate_alerts"), awkward_dir)
 
 
 def test_no_user_or_event_is_counted_twice(rough_ride, follow, out, awkward_dir):
@@ -133,7 +145,9 @@ def test_a_late_impression_takes_over_a_click(spark, landing, follow, out):
 
 def test_every_request_is_answered_and_logged_once(spark, rough_ride, follow, out, model_dir, answers, awkward_dir):
     store = ModelStore(spark, model_dir)
-    rough_ride(lambda: serving.serve_requests(follow("rec_requests"), store, out), ["rec_requests"], "served_lists", parts=2)
+    rough_ride(
+        lambda: serving.serve_requests(follow("rec_requests"), store, out), ["rec_requests"], "served_lists", parts=2
+    )
     assert_same_rows(out["served_lists"].read().drop("model_version"), answers)
     events = [json.loads(event) for (event,) in serving.response_log(out).read().collect()]
     assert sum(event["num_recommendations"] for event in events) == answers.count()
