@@ -149,18 +149,43 @@ class _Columns:
         return self._known_leaders[crowd.start]
 
 
+class _Carried:
+    """The few entries per row that were cut from their columns. They add to a row's score, but never find it."""
+
+    def __init__(self, block: pa.Table, row_ids: np.ndarray) -> None:
+        _, ids, ranks, columns, weights = unnest(block, "carried")
+        known = np.sort(block["column"].to_numpy())
+        wanted = np.isin(columns, known)
+        cells = ranks[wanted] - 1, np.searchsorted(row_ids, ids[wanted])
+        self._weights = np.zeros((ranks.max(initial=0), len(row_ids)))
+        self._columns = np.zeros(self._weights.shape, np.int64)
+        self._weights[cells], self._columns[cells] = weights[wanted], np.searchsorted(known, columns[wanted])
+        self._vector = np.zeros(len(known))
+
+    def products(self, columns: np.ndarray, weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """What these entries add to the products of a vector with the given rows."""
+        self._vector[columns] = weights
+        added = sum(self._vector[at[rows]] * held[rows] for at, held in zip(self._columns, self._weights))
+        self._vector[columns] = 0
+        return added
+
+
 def sparse_matches(queries: pa.Table, targets: pa.Table, depth: int) -> pa.Table:
     """Match each row of a sparse block with the ``depth`` best other rows of a second one.
 
     Both blocks have the same columns, each with its ``entries`` as (row, positive weight) in ascending order.
+    The targets may also bring ``carried`` entries of their rows, as (row, rank, column, weight).
     """
     columns, askers, weights = unnest(queries.sort_by("column"), "entries")
     index = _Columns(targets, depth + 1, TIE_MARGIN / weights.min())
+    carried = _Carried(targets, index.ids) if "carried" in targets.column_names else None
     by_asker = np.argsort(askers, kind="stable")
     ids, firsts = np.unique(askers[by_asker], return_index=True)
     found = []
     for own_id, mine in zip(ids, np.split(by_asker, firsts[1:])):
         rows, scores, shared = index.products(columns[mine], weights[mine])
+        if carried:
+            scores = scores + carried.products(columns[mine], weights[mine], rows)
         last = max(len(rows) - depth - 1, 0)
         near = np.flatnonzero(scores >= np.partition(scores, last)[last] - TIE_MARGIN)
         near = near[index.ids[rows[near]] != own_id]

@@ -25,6 +25,7 @@ from marquee.runtime import checkpoint, part_count
 # Approximate search looks for neighbours among this many of the heaviest entries of each column.
 CHAMPIONS = 512
 
+_CARRIED = 3
 _SMALLEST_BATCH = 10_000
 _MANY_SHARDS = 100
 _LOG = logging.getLogger(__name__)
@@ -82,10 +83,11 @@ def _block_matches(queries: DataFrame, targets: DataFrame, batches: int, shards:
 
     def routed(entries: DataFrame, block: str) -> DataFrame:
         # A list holds one column of one block, so a crowded column is as many short lists as there are blocks.
-        lists = entries.groupBy("column", block).agg(
-            F.sort_array(F.collect_list(F.struct("id", "weight"))).alias("entries")
-        )
-        return lists.join(meetings, ["column", block]).select(tile, "column", "entries")
+        packed = {"entries": F.sort_array(F.collect_list(F.struct("id", "weight")))}
+        if "carried" in entries.columns:
+            packed["carried"] = F.flatten(F.collect_list("carried"))
+        lists = entries.groupBy("column", block).agg(*[column.alias(name) for name, column in packed.items()])
+        return lists.join(meetings, ["column", block]).select(tile, "column", *packed)
 
     kernel = partial(sparse_matches, depth=depth)
     return run_tiles(routed(queries, "batch"), routed(targets, "shard"), kernel, SHARED_MATCHES, batches * shards)
@@ -94,17 +96,23 @@ def _block_matches(queries: DataFrame, targets: DataFrame, batches: int, shards:
 def _champion_matches(entries: DataFrame, count: int, depth: int, sizes: TaskSizes, champions: int) -> DataFrame:
     """Candidates found through the heaviest entries of each column, then scored in full.
 
-    Each entry meets a bounded number of others, so the work grows in proportion to the matrix.
+    Each entry meets a bounded number of others, so the work grows in proportion to the matrix. A row carries
+    along its heaviest entries among those left out. Otherwise a column that nearly all rows have would count
+    only for its own champions, and they would crowd out the better candidates.
     """
     heaviest = checkpoint(top_n(entries, ["column"], best_first("weight", then="id"), champions))
+    left_out = entries.join(heaviest, ["id", "column"], "left_anti")
+    left_out = checkpoint(top_n(left_out, ["id"], best_first("weight", then="column"), F.col("size")))
+    is_carried = F.col("rank") <= _CARRIED
+    luggage = F.collect_list(F.struct("id", "rank", "column", "weight")).alias("carried")
+    targets = heaviest.join(left_out.where(is_carried).groupBy("id").agg(luggage), "id", "left")
+
     batch_size = sizes.ratings if heaviest.count() <= sizes.ratings else sizes.ratings // champions + 1
     batches = part_count(entries.sparkSession, count, _SMALLEST_BATCH, batch_size)
-    candidates = checkpoint(_block_matches(entries, heaviest, batches, 1, depth + depth // 2))
+    candidates = checkpoint(_block_matches(entries, targets, batches, 1, depth + depth // 5))
 
-    left_out = entries.join(heaviest, ["id", "column"], "left_anti").select(
-        F.col("id").alias("target"), "column", F.col("weight").alias("target_weight")
-    )
-    rest = skew_join(candidates.select("id", "target"), left_out, ["target"]).join(entries, ["id", "column"])
+    uncounted = left_out.where(~is_carried).select("id", "column", "weight").toDF("target", "column", "target_weight")
+    rest = skew_join(candidates.select("id", "target"), uncounted, ["target"]).join(entries, ["id", "column"])
     parts = candidates.union(rest.select("id", "target", F.col("weight") * F.col("target_weight"), F.lit(1)))
     totals = [F.sum(name).alias(name) for name in ("score", "shared")]
     return parts.repartition("id").groupBy("id", "target").agg(*totals)
