@@ -15,7 +15,7 @@ TIME_TO_LIVE = timedelta(seconds=300)
 FRESH = "fresh"
 
 
-def review_cache(cached: DataFrame, latest: DataFrame, now: datetime, ttl: timedelta = TIME_TO_LIVE) -> DataFrame:
+def check_cache(cached: DataFrame, latest: DataFrame, now: datetime, ttl: timedelta = TIME_TO_LIVE) -> DataFrame:
     """Compare the cache with each user's ``latest`` request.
 
     Gives one row per user who is to have an entry: the wishes that it must answer, what is stored, and the

@@ -42,9 +42,12 @@ class BlockMatrix:
 
     def __init__(self, cells: DataFrame, sizes: TaskSizes = TASK_SIZES) -> None:
         spark = cells.sparkSession
-        self.size, longest = cells.agg(F.count("*"), F.max("rating_count")).first()
+        shape = cells.agg(F.count("*"), F.max("rating_count"), F.approx_count_distinct("movie_id"))
+        self.size, longest, movies = shape.first()
         self._has_split_rows = (longest or 0) > sizes.block
-        self._count = part_count(spark, self.size, _SMALLEST_BLOCK, sizes.block)
+        # What fills a task is the vectors of its movies. With few movies, larger blocks fit and fewer copies travel.
+        capacity = sizes.block if movies > sizes.block else 4 * sizes.block
+        self._count = part_count(spark, self.size, _SMALLEST_BLOCK, capacity)
         self.tasks = min(self._count, task_count(spark))
 
         pieces = F.ceil(F.col("rating_count") / sizes.block)

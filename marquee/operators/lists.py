@@ -42,9 +42,10 @@ def close_gaps(slots: DataFrame, page_size: int = _PAGE_SIZE) -> DataFrame:
 
 
 def exclude_liked(candidates: DataFrame, profiles: DataFrame) -> DataFrame:
-    """The candidates whose request does not name their movie as liked."""
-    liked = profiles.select("request_id", F.explode("liked").alias("movie_id"))
-    return candidates.join(liked, ["request_id", "movie_id"], "left_anti")
+    """The candidates whose request does not name their movie as liked, partitioned by request for ranking."""
+    liked = profiles.select(F.col("request_id").alias("_request"), F.col("liked").alias("_liked"))
+    named = (F.col("request_id") == F.col("_request")) & F.array_contains("_liked", F.col("movie_id"))
+    return candidates.join(liked, named, "left_anti")
 
 
 def user_depths(profiles: DataFrame, wanted: Column) -> DataFrame:

@@ -9,9 +9,9 @@ from __future__ import annotations
 
 import logging
 from functools import partial
-from math import ceil
+from math import ceil, isqrt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.config import DEFAULTS, TASK_SIZES, Settings, TaskSizes
@@ -19,8 +19,8 @@ from marquee.functions.scores import best_first
 from marquee.kernels.search import SHARED_MATCHES, sparse_matches
 from marquee.operators.joins import skew_join
 from marquee.operators.ordering import top_n
-from marquee.operators.tiles import part_of, run_tiles
-from marquee.runtime import checkpoint, part_count
+from marquee.operators.tiles import MAX_COPIES, part_of, run_tiles
+from marquee.runtime import checkpoint, part_count, task_count
 
 # Approximate search looks for neighbours among this many of the heaviest entries of each column.
 CHAMPIONS = 512
@@ -79,18 +79,23 @@ def _block_matches(queries: DataFrame, targets: DataFrame, batches: int, shards:
     queries = queries.withColumn("batch", part_of("id", batches))
     targets = targets.withColumn("shard", part_of("id", shards))
     meetings = queries.select("column", "batch").distinct().join(targets.select("column", "shard").distinct(), "column")
-    tile = (F.col("batch") * shards + F.col("shard")).alias("tile")
+    meetings = meetings.withColumn("tile", F.col("batch") * shards + F.col("shard"))
+    left, right = _routed(queries, "batch", meetings, shards), _routed(targets, "shard", meetings, batches)
+    return run_tiles(left, right, partial(sparse_matches, depth=depth), SHARED_MATCHES, batches * shards)
 
-    def routed(entries: DataFrame, block: str) -> DataFrame:
-        # A list holds one column of one block, so a crowded column is as many short lists as there are blocks.
-        packed = {"entries": F.sort_array(F.collect_list(F.struct("id", "weight")))}
-        if "carried" in entries.columns:
-            packed["carried"] = F.flatten(F.collect_list("carried"))
-        lists = entries.groupBy("column", block).agg(*[column.alias(name) for name, column in packed.items()])
-        return lists.join(meetings, ["column", block]).select(tile, "column", *packed)
 
-    kernel = partial(sparse_matches, depth=depth)
-    return run_tiles(routed(queries, "batch"), routed(targets, "shard"), kernel, SHARED_MATCHES, batches * shards)
+def _routed(entries: DataFrame, block: str, meetings: DataFrame, copies: int) -> DataFrame:
+    """Each column of each block as one list, once for each of the up to ``copies`` tiles that need it."""
+    keys, packed = ["column", block], {"entries": F.sort_array(F.collect_list(F.struct("id", "weight")))}
+    if "carried" in entries.columns:
+        packed["carried"] = F.flatten(F.collect_list("carried"))
+    lists = entries.groupBy(*keys).agg(*[column.alias(name) for name, column in packed.items()])
+    if copies <= MAX_COPIES:
+        return lists.join(meetings, keys).select("tile", "column", *packed)
+    relay = part_of("tile", isqrt(copies)).alias("relay")
+    relays = lists.join(meetings.groupBy(*keys, relay).agg(F.collect_list("tile").alias("tiles")), keys)
+    spread = relays.repartition(task_count(entries.sparkSession), *keys, "relay")
+    return spread.select(F.explode("tiles").alias("tile"), "column", *packed)
 
 
 def _champion_matches(entries: DataFrame, count: int, depth: int, sizes: TaskSizes, champions: int) -> DataFrame:
@@ -101,15 +106,21 @@ def _champion_matches(entries: DataFrame, count: int, depth: int, sizes: TaskSiz
     only for its own champions, and they would crowd out the better candidates.
     """
     heaviest = checkpoint(top_n(entries, ["column"], best_first("weight", then="id"), champions))
-    left_out = entries.join(heaviest, ["id", "column"], "left_anti")
-    left_out = checkpoint(top_n(left_out, ["id"], best_first("weight", then="column"), F.col("size")))
+    heaviest_first = F.row_number().over(Window.partitionBy("id").orderBy(*best_first("weight", then="column")))
+    left_out = checkpoint(entries.join(heaviest, ["id", "column"], "left_anti").withColumn("rank", heaviest_first))
     is_carried = F.col("rank") <= _CARRIED
-    luggage = F.collect_list(F.struct("id", "rank", "column", "weight")).alias("carried")
-    targets = heaviest.join(left_out.where(is_carried).groupBy("id").agg(luggage), "id", "left")
+    carried = F.collect_list(F.struct("id", "rank", "column", "weight")).alias("carried")
+    targets = heaviest.join(left_out.where(is_carried).groupBy("id").agg(carried), "id", "left")
 
-    batch_size = sizes.ratings if heaviest.count() <= sizes.ratings else sizes.ratings // champions + 1
-    batches = part_count(entries.sparkSession, count, _SMALLEST_BATCH, batch_size)
-    candidates = checkpoint(_block_matches(entries, targets, batches, 1, depth + depth // 5))
+    shards, batch_size = max(ceil(heaviest.count() / sizes.ratings), 1), sizes.ratings
+    if shards > _MANY_SHARDS:
+        # Rather than visit that many shards, a small batch fetches the champions of just its own columns.
+        shards, batch_size = 1, sizes.ratings // champions + 1
+    batches, shortlist = part_count(entries.sparkSession, count, _SMALLEST_BATCH, batch_size), depth + depth // 5
+    candidates = _block_matches(entries, targets, batches, shards, shortlist)
+    if shards > 1:
+        candidates = top_n(candidates, ["id"], best_first("score", then="target"), shortlist).drop("rank")
+    candidates = checkpoint(candidates)
 
     uncounted = left_out.where(~is_carried).select("id", "column", "weight").toDF("target", "column", "target_weight")
     rest = skew_join(candidates.select("id", "target"), uncounted, ["target"]).join(entries, ["id", "column"])

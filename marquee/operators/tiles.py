@@ -22,6 +22,9 @@ Kernel = Callable[[pa.Table, pa.Table], pa.Table]
 # Lower than any score.
 NO_FLOOR = -1e300
 
+# Where more tiles than this need the same rows, the copying itself is shared out among tasks.
+MAX_COPIES = 128
+
 # Queries of a full shard are spread over idle cores only in batches of at least this many.
 _SMALLEST_BATCH = 512
 
@@ -57,6 +60,8 @@ def search_shard(queries: DataFrame, query_count: int, targets: DataFrame, kerne
     (``depth``), the lowest score of interest (``floor``) and which targets to pass over (``excluded``).
     """
     batches = part_count(queries.sparkSession, query_count, _SMALLEST_BATCH, tile_size)
+    if batches > MAX_COPIES:
+        targets = targets.repartition(task_count(targets.sparkSession), "id")
     copies = targets.withColumn("tile", _each_of(F.lit(batches)))
     return run_tiles(queries.withColumn("tile", part_of("id", batches)), copies, kernel, MATCHES, batches)
 

@@ -69,11 +69,11 @@ def _further_visits(queries: DataFrame, found: DataFrame, shelves: DataFrame) ->
     summary = bands.agg(F.struct(F.max("length").alias("longest"), F.max("cell").alias("last")).alias("band"))
     lowest = found.groupBy("id").agg(F.min("score").alias("lowest"), F.count("*").alias("found"))
     floor = F.when(F.col("found") == F.col("depth"), F.col("lowest")).otherwise(NO_FLOOR)
-    judged = queries.join(lowest, "id", "left").withColumns(
+    bounded = queries.join(lowest, "id", "left").withColumns(
         {"floor": floor, "length": length("vector"), "bands": summary.agg(F.collect_list("band")).scalar()}
     )
     promising = F.filter("bands", lambda band: band["longest"] * F.col("length") >= F.col("floor") - TIE_MARGIN)
-    return judged.select("id", "floor", F.explode(F.sequence(F.lit(1), F.array_max(promising["last"]))).alias("cell"))
+    return bounded.select("id", "floor", F.explode(F.sequence(F.lit(1), F.array_max(promising["last"]))).alias("cell"))
 
 
 def latent_similarity(

@@ -6,5 +6,6 @@ WITH variants AS (
     GROUP BY variant
 )
 SELECT own.*, 100 * (own.mean_ctr - base.mean_ctr) / nullif(base.mean_ctr, 0) AS lift_pct,
-       (own.mean_ctr - base.mean_ctr) / nullif(sqrt(own.variance / own.users + base.variance / base.users), 0) AS t_statistic
+       (own.mean_ctr - base.mean_ctr) / nullif(sqrt(own.variance / own.users + base.variance / base.users), 0)
+           AS t_statistic
 FROM variants own LEFT JOIN variants base ON base.variant = 'control' AND own.variant <> 'control'

@@ -10,8 +10,10 @@ WITH likes AS (
 ), closest AS (
     SELECT request_id, neighbour_id AS movie_id, similarity AS similarity_score, seeds.movie_id AS seed_movie_id
     FROM seeds JOIN content_similarity USING (movie_id)
-    QUALIFY row_number() OVER (PARTITION BY request_id, neighbour_id ORDER BY round(similarity, 9) DESC, seeds.movie_id) = 1
+    QUALIFY row_number() OVER (PARTITION BY request_id, neighbour_id ORDER BY round(similarity, 9) DESC,
+        seeds.movie_id) = 1
 )
-SELECT request_id, row_number() OVER (PARTITION BY request_id ORDER BY round(similarity_score, 9) DESC, movie_id)::INT AS rank,
+SELECT request_id, row_number() OVER (PARTITION BY request_id ORDER BY round(similarity_score, 9) DESC, movie_id)::INT
+           AS rank,
        movie_id, similarity_score, seed_movie_id
 FROM closest ANTI JOIN seen_movies USING (request_id, movie_id)

@@ -6,5 +6,6 @@ WITH journeys AS (
     FROM valid_feedback GROUP BY user_id, movie_title HAVING start IS NOT NULL
 )
 SELECT (start AT TIME ZONE 'UTC')::DATE AS day, count(*) AS clicked, count(watch) AS watched,
-       count(*) FILTER (last_rating >= watch) AS rated, watched / clicked AS watch_rate, rated / nullif(watched, 0) AS rating_rate
+       count(*) FILTER (last_rating >= watch) AS rated, watched / clicked AS watch_rate,
+       rated / nullif(watched, 0) AS rating_rate
 FROM (SELECT *, list_min(list_filter(watches, lambda time: time >= start)) AS watch FROM journeys) GROUP BY day

@@ -1,4 +1,4 @@
--- The verdict on each submission, and the event logged for a valid one.
+-- The failing fields of each submission, and the event logged for a valid one.
 SELECT DISTINCT event_id,
        list_filter([CASE WHEN user_id IS NULL THEN 'user_id' END, CASE WHEN movie_title IS NULL THEN 'movie_title' END,
                     CASE WHEN action IS NULL THEN 'action' END, CASE WHEN rating NOT BETWEEN 1 AND 5 THEN 'rating' END],

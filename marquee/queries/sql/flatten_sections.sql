@@ -8,6 +8,7 @@ WITH parts AS (
 SELECT result_id, row_number() OVER (PARTITION BY result_id ORDER BY section_pos, item_pos)::INT AS rank,
        coalesce(movie.title, '') AS title, coalesce(movie.vote_average, 0) AS vote_average,
        coalesce(movie.genres, []) AS genres, coalesce(movie.overview, '') AS overview,
-       coalesce(movie.recommendation_reason, part.reason, '') AS recommendation_reason, coalesce(part.title, '') AS section,
+       coalesce(movie.recommendation_reason, part.reason, '') AS recommendation_reason,
+       coalesce(part.title, '') AS section,
        movie.similarity_score, movie.predicted_rating, movie.collab_score, movie.popularity_score
 FROM items QUALIFY rank <= num_recommendations

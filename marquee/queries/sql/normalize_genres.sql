@@ -1,6 +1,7 @@
 -- Each movie's genres as a list; malformed text gives the empty list.
 WITH grammar AS (
-    SELECT $$(?:'(?:[^'\\]|\\["'\\/bfnrt]|\\u[0-9a-fA-F]{4})*'|"(?:[^"\\]|\\["'\\/bfnrt]|\\u[0-9a-fA-F]{4})*")$$ AS quoted
+    SELECT $$(?:'(?:[^'\\]|\\["'\\/bfnrt]|\\u[0-9a-fA-F]{4})*'|"(?:[^"\\]|\\["'\\/bfnrt]|\\u[0-9a-fA-F]{4})*")$$
+               AS quoted
 )
 SELECT movie_id,
        CASE WHEN regexp_full_match(genres, '\s*\[\s*(' || quoted || '\s*(,\s*' || quoted || '\s*)*)?\]\s*')

@@ -1,7 +1,8 @@
 -- The quality of each shown list against what its user ever watched or rated highly.
 -- uses: shown_lists, top_slots, movie_feedback
 WITH tallies AS (
-    SELECT list_id, user_id, strategy, count(*) AS relevant, count(slot)::INT AS hits, coalesce(sum(1 / log2(slot + 1)), 0) AS gain
+    SELECT list_id, user_id, strategy, count(*) AS relevant, count(slot)::INT AS hits,
+           coalesce(sum(1 / log2(slot + 1)), 0) AS gain
     FROM shown_lists
     JOIN (SELECT DISTINCT user_id, movie_id FROM movie_feedback WHERE action = 'watched' OR rating >= 4) USING (user_id)
     LEFT JOIN top_slots USING (list_id, movie_id) GROUP BY ALL

@@ -8,7 +8,8 @@ WITH grid AS (
     SELECT user_id, movie_id, true AS hit FROM holdout_split WHERE split = 'test' AND rating >= 4
 ), near AS (
     SELECT * FROM grid JOIN content_cosines ON round(similarity, 9) >= min_similarity AND vote_average >= min_vote
-    QUALIFY row_number() OVER (PARTITION BY min_similarity, min_vote, movie_id ORDER BY round(similarity, 9) DESC, neighbour_id) <= 50
+    QUALIFY row_number() OVER (PARTITION BY min_similarity, min_vote, movie_id ORDER BY round(similarity, 9) DESC,
+        neighbour_id) <= 50
 ), lists AS (
     SELECT *, row_number() OVER (PARTITION BY min_similarity, min_vote, user_id ORDER BY score DESC, movie_id) AS rank
     FROM (SELECT min_similarity, min_vote, user_id, neighbour_id AS movie_id, max(round(similarity, 9)) AS score

@@ -1,5 +1,6 @@
 -- Each request with its defaults and its failing fields.
-SELECT request_id, user_id, coalesce(liked_movies, []) AS liked_movies, coalesce(preferred_genres, []) AS preferred_genres,
+SELECT request_id, user_id, coalesce(liked_movies, []) AS liked_movies,
+       coalesce(preferred_genres, []) AS preferred_genres,
        coalesce(num_recommendations, 10) AS num_recommendations,
        list_filter([CASE WHEN user_id IS NULL THEN 'user_id' END,
                     CASE WHEN list_count(liked_movies) < len(liked_movies) THEN 'liked_movies' END,

@@ -29,10 +29,10 @@ def recommend_content(audience: Audience, model: Model, limit: int | None = None
     liking, silent = profiles.where(F.size("liked") > 0), profiles.where(F.size("liked") == 0)
 
     liked_seeds = liking.select("request_id", "user_id", "k", "reach", F.explode("liked").alias("seed_movie_id"))
-    unseen = exclude_liked(exclude_seen(_offers(liked_seeds, model), audience.ratings), liking)
+    unseen = exclude_seen(_offers(liked_seeds, model), audience.ratings)
     # A request has only as many candidates as its likes have neighbours, so one task can take them all.
     closest = _closest(unseen.repartition("request_id"), "request_id", "user_id", "k")
-    by_likes = top_n(closest, ["request_id"], order, places)
+    by_likes = top_n(exclude_liked(closest, liking), ["request_id"], order, places)
 
     favourites = audience.ratings.where(F.col("rating") >= model.settings.liked_rating)
     users = silent.groupBy("user_id").agg(F.max("reach").alias("reach"))
