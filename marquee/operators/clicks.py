@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.times import DAY, MICROS
 from marquee.operators.feedback import CLICKED, reactions
-from marquee.operators.joins import skew_join, stack
+from marquee.operators.joins import narrow, stack
 from marquee.operators.ordering import running
 from marquee.operators.ratings import PAIR
 from marquee.runtime import checkpoint, concurrently
@@ -26,7 +26,7 @@ def clicked_impressions(impressions: DataFrame, clicks: DataFrame, seconds: int
     carries the latest impression forward, so clicks and impressions are never paired up.
     """
     clicks = checkpoint(clicks.select(*PAIR, "ts"))
-    shown = skew_join(impressions, clicks.select(*PAIR).distinct(), PAIR, "left_semi")
+    shown = narrow(impressions, clicks, PAIR)
     mark = F.struct("ts", "list_id", (-F.col("slot")).alias("minus_slot"), "slot", "strategy").alias("mark")
     instants = (
         stack([shown.select(*PAIR, "ts", mark), clicks])

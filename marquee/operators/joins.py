@@ -8,8 +8,14 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.runtime import checkpoint
+
 SALTS = 8
 
+# Keys are broadcast up to this size, counting their text and this much overhead for each.
+_BROADCAST_BYTES = 64 * 2**20
+_BYTES_PER_KEY = 64
+
 
 def skew_join(
     facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", salt_by: str | None = None
@@ -32,6 +38,19 @@ def skew_join(
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
+def narrow(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose key occurs in ``wanted``.
+
+    The distinct keys are measured first. While they are few, they are broadcast and ``rows`` is only scanned.
+    Left to itself, Spark would start shuffling a large table before it learned that the other side is small.
+    """
+    keys = checkpoint(wanted.select(*on).distinct())
+    size = keys.agg(F.zeroifnull(F.sum(F.octet_length(F.concat_ws("", *on)) + _BYTES_PER_KEY))).first()[0]
+    if size <= _BROADCAST_BYTES:
+        return rows.join(F.broadcast(keys), list(on), "left_semi")
+    return skew_join(rows, keys, on, "left_semi")
+
+
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name. A column that a part lacks is null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.config import DEFAULTS
-from marquee.operators.joins import skew_join
+from marquee.operators.joins import narrow, skew_join
 from marquee.operators.ordering import dense_index, number_rows
 from marquee.runtime import checkpoint, concurrently
 
@@ -30,8 +30,7 @@ def current_ratings(ratings: DataFrame) -> DataFrame:
 def newer_ratings(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """The incoming ratings that change the stored ones: new pairs, later ratings, or higher ones of equal time."""
     incoming, before = checkpoint(current_ratings(incoming)), F.col("before")
-    # Narrowing the stored side first lets Spark scan it without a shuffle whenever the delivery is small.
-    concerned = stored.join(incoming, PAIR, "left_semi").select(*PAIR, F.struct("ts", "rating").alias("before"))
+    concerned = narrow(stored, incoming, PAIR).select(*PAIR, F.struct("ts", "rating").alias("before"))
     return (
         incoming.join(concerned, PAIR, "left")
         .where(before.isNull() | (F.struct("ts", "rating") > before))
@@ -75,11 +74,6 @@ def with_rating_counts(current: DataFrame) -> DataFrame:
     return skew_join(current, rating_counts(current), ["user_id"], salt_by="movie_id")
 
 
-def ratings_of(current: DataFrame, users: DataFrame) -> DataFrame:
-    """The current ratings of the given users."""
-    return skew_join(current, users.select("user_id").distinct(), ["user_id"], "left_semi", salt_by="movie_id")
-
-
 def has_ratings(count: int) -> Column:
     """Whether the row's user has at least this many current ratings."""
     return F.col("rating_count") >= count

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from marquee.config import DEFAULTS, Settings
 from marquee.functions.text import failed_checks, or_empty
 from marquee.operators.catalog import resolve_titles
-from marquee.operators.joins import skew_join
-from marquee.operators.ratings import has_ratings, rating_counts, ratings_of
+from marquee.operators.joins import narrow, skew_join
+from marquee.operators.ratings import has_ratings, rating_counts
 from marquee.runtime import checkpoint
 
 # The length of a list when the request names none, and the longest that it may ask for.
@@ -106,7 +106,7 @@ class Audience:
 
 def build_audience(valid: DataFrame, movies: DataFrame, counted: DataFrame) -> Audience:
     """Look up the liked titles and the ratings behind valid requests."""
-    ratings = checkpoint(ratings_of(counted.drop("ts"), valid))
+    ratings = checkpoint(narrow(counted.drop("ts"), valid, ["user_id"]))
     likes = liked_movies(valid, movies).groupBy("request_id").agg(F.collect_set("movie_id").alias("liked"))
     active = user_activity(valid.drop("liked_movies"), ratings)
     profiles = active.join(likes, "request_id", "left").select(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from marquee.config import DEFAULTS, Settings
 from marquee.operators.factorization import factor_rows
 from marquee.operators.features import tfidf
-from marquee.operators.joins import skew_join, stack
+from marquee.operators.joins import narrow, skew_join, stack
 from marquee.operators.ratings import current_ratings
 from marquee.operators.requests import route_users, valid_requests
 from marquee.plans.ratings import merge_feedback, seed_ratings
@@ -82,7 +82,7 @@ def retrain_on_feedback(
     concerned = ratings.where(F.col("source") == "feedback").select("user_id").distinct()
     before = route_users(concerned, current_ratings(history), settings)
     before = checkpoint(before.select("user_id", F.col("strategy").alias("previous_strategy")))
-    lists = router.rank(router.audience(skew_join(valid_requests(requests), before, ["user_id"], "left_semi")))
+    lists = router.rank(router.audience(narrow(valid_requests(requests), before, ["user_id"])))
     renewed = skew_join(lists, before, ["user_id"], salt_by="request_id")
     columns = ("request_id", "rank", "user_id", "previous_strategy", "strategy", "movie_id")
     return out["renewed_lists"].replace(renewed.select(*columns))

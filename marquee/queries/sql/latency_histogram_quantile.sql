@@ -9,6 +9,7 @@ WITH buckets AS (
     FROM buckets WINDOW hour AS (PARTITION BY hour_start ORDER BY bound)
 )
 SELECT hour_start, requests, list(reached ORDER BY bound) AS cumulative_counts,
-       coalesce(arg_min(lower_bound + (bound - lower_bound) * (0.95 * requests - lower_count) / (reached - lower_count), bound)
+       coalesce(arg_min(lower_bound + (bound - lower_bound)
+                                      * (0.95 * requests - lower_count) / (reached - lower_count), bound)
                 FILTER (reached >= 0.95 * requests), 10000) / 1000 AS p95_seconds
 FROM steps GROUP BY hour_start, requests

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.scores import best_first
 from marquee.operators.factorization import user_coordinates
-from marquee.operators.joins import skew_join
+from marquee.operators.joins import narrow, skew_join
 from marquee.operators.ordering import top_n
 from marquee.operators.ratings import PAIR
 from marquee.operators.vector_search import best_unseen, with_zero_vectors
@@ -32,11 +32,12 @@ def recommend_user_cf(rated: DataFrame, model: Model, k: int = 10) -> DataFrame:
 
     ``collab_score`` is the neighbours' mean rating, weighted by similarity, and ``support`` the sum of the weights.
     """
-    neighbours = model.user_similarity.join(rated.select("user_id").distinct(), "user_id", "left_semi")
-    opinions = _in_catalog(model.ratings.select(F.col("user_id").alias("neighbour_id"), "movie_id", "rating"), model)
+    neighbours = narrow(model.user_similarity, rated, ["user_id"]).select("user_id", "neighbour_id", "similarity")
+    opinions = model.ratings.select(F.col("user_id").alias("neighbour_id"), "movie_id", "rating")
+    opinions = _in_catalog(narrow(opinions, neighbours, ["neighbour_id"]), model)
     support = F.sum("similarity")
     scored = (
-        skew_join(opinions, neighbours.select("user_id", "neighbour_id", "similarity"), ["neighbour_id"])
+        skew_join(opinions, neighbours, ["neighbour_id"])
         .groupBy(*PAIR)
         .agg((F.sum(F.col("similarity") * F.col("rating")) / support).alias("collab_score"), support.alias("support"))
     )

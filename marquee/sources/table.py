@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from marquee.operators.joins import narrow
 from marquee.sources.versions import Version, VersionedFolder
 
 
@@ -53,24 +54,23 @@ class Table:
         new = rows.dropDuplicates(self.key).join(self.matching(rows, label), self.key, "left_anti")
         return self.append(new.select(*rows.columns), label)
 
-    def matching(self, rows: DataFrame, label: str = "") -> DataFrame:
-        """The rows of ``near`` that have the key of one of ``rows``. For few ``rows``, the table is not shuffled."""
-        return self.near(rows, label).join(rows.select(*self.key).distinct(), self.key, "left_semi")
+    def matching(
+        self, rows: DataFrame, label: str = "", on: Sequence[str] = (), partitions: Collection[object] | None = None
+    ) -> DataFrame:
+        """The stored rows, as they were before the write ``label``, that agree with one of ``rows``.
 
-    def near(self, rows: DataFrame, label: str = "", partitions: Collection[object] | None = None) -> DataFrame:
-        """What was stored, before the write ``label``, in the partitions that ``rows`` touch or in those given.
-
-        While the table is empty, that is an empty DataFrame with the columns of ``rows``.
+        Rows are compared by the key, or by the columns ``on``. Only the partitions that ``rows`` touch are read,
+        or else those given. While the table is empty, the result has no rows and the columns of ``rows``.
         """
         versions = list(takewhile(lambda version: not label or version.label != label, self._folder.versions()))
         if not versions:
             return rows.limit(0)
         stored = self._resolve(versions)
-        if self.partition is None:
-            return stored
-        if partitions is None:
-            partitions = [row[0] for row in rows.select(self.partition).distinct().collect()]
-        return stored.where(F.col(self.partition).isin(*partitions))
+        if self.partition:
+            if partitions is None:
+                partitions = [row[0] for row in rows.select(self.partition).distinct().collect()]
+            stored = stored.where(F.col(self.partition).isin(*partitions))
+        return narrow(stored, rows, on or self.key)
 
     def compact(self) -> None:
         """Publish the present content as one full copy, so that readers no longer merge many writes.

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marquee.functions.times import HOUR, period_start
 from marquee.operators.clicks import clicked_impressions, count_impressions, movie_clicks
-from marquee.operators.joins import skew_join, stack
+from marquee.operators.joins import stack
 from marquee.operators.ratings import PAIR
 from marquee.operators.responses import strategy_label
 from marquee.runtime import checkpoint, concurrently
@@ -44,11 +44,9 @@ def track_click_through(
             ],
         )
         touched = stack([new_shown, new_clicks])
-        pairs, days = touched.select(*PAIR).distinct(), _with_neighbouring_days(touched)
-        old_shown, old_clicks = (
-            checkpoint(skew_join(store.near(new, label, days), pairs, PAIR, "left_semi"))
-            for store, new in ((shown_store, new_shown), (click_store, new_clicks))
-        )
+        days = _with_neighbouring_days(touched)
+        old_shown = checkpoint(shown_store.matching(touched, label, PAIR, days))
+        old_clicks = checkpoint(click_store.matching(touched, label, PAIR, days))
         withdrawn, given = concurrently(
             out.spark,
             [

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from marquee.functions.scores import percent
 from marquee.functions.times import HOUR, period_start
 from marquee.operators import traffic
-from marquee.operators.joins import skew_join, stack
+from marquee.operators.joins import stack
 from marquee.operators.logs import accepted, parse_access_log, parse_event_log, rejected
 from marquee.runtime import checkpoint, concurrently
 from marquee.sources.warehouse import DAY, Warehouse, by_day
@@ -58,7 +58,7 @@ def maintain_dashboard(lines: DataFrame, out: Warehouse, every: str | None = Non
     def update(batch: DataFrame, label: str) -> None:
         parsed = checkpoint(parse_access_log(batch).select("ts", "path", "status", "latency_ms", "reason", "line"))
         tallies = checkpoint(by_day(traffic.latency_tallies(accepted(parsed)), "window_start"))
-        earlier = skew_join(history.near(tallies, label), tallies.select(*table.key).distinct(), table.key, "left_semi")
+        earlier = history.matching(tallies, label, on=table.key)
         concurrently(
             out.spark,
             [

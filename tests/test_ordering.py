@@ -9,7 +9,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from marquee.operators.joins import skew_join
+from marquee.operators import joins
+from marquee.operators.joins import narrow, skew_join
 from marquee.operators.ordering import dense_index, exact_percentiles, number_rows, running
 from tests.rows import values
 
@@ -63,6 +64,14 @@ def test_a_skew_join_returns_what_a_plain_join_does(rows, how, salt_by):
     assert values(skew_join(rows, lookup, ["key"], how, salt_by), *plain.columns) == values(plain, *plain.columns)
 
 
+@pytest.mark.parametrize(("limit", "broadcast"), [(10_000, True), (100, False)])
+def test_keys_are_broadcast_only_while_they_are_small(rows, monkeypatch, limit, broadcast):
+    monkeypatch.setattr(joins, "_BROADCAST_BYTES", limit)
+    narrowed = narrow(rows, rows.where("step < 5"), ["step"])
+    assert values(narrowed, "step") == [(step,) for step in range(5)]
+    assert ("Broadcast" in narrowed._jdf.queryExecution().executedPlan().toString()) == broadcast
+
+
 @pytest.mark.parametrize("salt_by", [None, "id"])
 def test_a_key_with_a_third_of_the_rows_is_cut_into_many_tasks(cluster_like, salt_by):
     key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 5000)

@@ -81,6 +81,13 @@ def test_queries_streams_and_experiments_publish_tables(command, out):
     ] == [10, 3, 8]
 
 
+def test_ingest_commands_share_one_ratings_table(command, out, tmp_path):
+    (tmp_path / "other_site.csv").write_text("4242,101,4.5,1700000000\n")
+    assert command("import-ratings", "--files", str(tmp_path / "other_site.csv")) == 0
+    assert command("merge-feedback") == command("stream-ratings") == 0
+    assert set(values(out["ratings"].read(), "source")) == {("stored",), ("external",), ("feedback",)}
+
+
 def test_a_bad_settings_file_stops_a_run_before_any_work(command, tmp_path, capsys):
     (tmp_path / "settings.json").write_text('{"min_vote": 11}')
     with pytest.raises(SystemExit):

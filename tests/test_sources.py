@@ -53,15 +53,15 @@ def test_a_labelled_write_happens_once_and_returns_the_same_rows(table, rows):
     for _ in range(2):
         assert values(table.insert_new(rows((1, 1, "a"), (2, 1, "b"), (2, 1, "b")), "second"), "id") == [(2,)]
     assert values(table.read(), "id") == [(1,), (2,)]
-    assert values(table.near(rows((9, 1, "")), "second"), "id") == [(1,)]
+    assert values(table.matching(rows((1, 1, ""), (2, 1, "")), "second"), "id") == [(1,)]
 
 
 def test_only_touched_partitions_are_read(table, rows):
     table.replace(rows((1, 1, "a"), (2, 2, "b")))
     table.upsert(rows((2, 2, "c")))
-    near = table.near(rows((7, 1, "")))
-    assert values(near, "id") == [(1,)]
-    assert "PartitionFilters: []" not in near._jdf.queryExecution().executedPlan().toString()
+    found = table.matching(rows((1, 1, "")))
+    assert values(found, "id") == [(1,)]
+    assert "PartitionFilters: []" not in found._jdf.queryExecution().executedPlan().toString()
 
 
 def test_compaction_keeps_rows_and_labels_and_removes_nothing(spark, table, rows, tmp_path):
