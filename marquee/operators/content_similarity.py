@@ -62,19 +62,35 @@ def _is_genre() -> Column:
 
 
 def _pack(features: DataFrame) -> DataFrame:
-    """One row per movie: its features, the weight of one genre, the length of the rest, and its leading terms."""
+    """One row per movie: its features, and the summaries of them that guide the search.
+
+    Those are the weight of one genre, the length of the ``rest``, the leading terms, and the ``tilt``, from
+    0 to 1, of the numeric features against the genres.
+    """
     key, weight = F.xxhash64("feature").alias("key"), F.col("weight")
-    term = F.when(F.col("feature").startswith(TEXT_PREFIX), F.struct(rounded("weight"), key))
+    is_term = F.col("feature").startswith(TEXT_PREFIX)
+    terms = F.sort_array(F.collect_list(F.when(is_term, F.struct(rounded("weight"), key))), asc=False)
+
+    def length_without(left_out: Column) -> Column:
+        return F.sqrt(F.sum(F.when(left_out, 0.0).otherwise(weight * weight)))
+
+    genre_weight = F.max(F.when(_is_genre(), weight).otherwise(0.0))
     packed = features.groupBy(F.col("movie_id").alias("id")).agg(
         F.sort_array(F.collect_list(F.struct(key, weight))).alias("features"),
-        F.max(F.when(_is_genre(), weight).otherwise(0.0)).alias("genre_weight"),
-        F.sqrt(F.sum(F.when(_is_genre(), 0.0).otherwise(weight * weight))).alias("rest"),
-        F.slice(F.sort_array(F.collect_list(term), asc=False), 1, LEADING_TERMS)["key"].alias("leading_terms"),
+        genre_weight.alias("genre_weight"),
+        length_without(_is_genre()).alias("rest"),
+        F.slice(terms, 1, LEADING_TERMS)["key"].alias("leading_terms"),
+        (F.atan2(length_without(_is_genre() | is_term), genre_weight) * 2 / F.pi()).alias("tilt"),
     )
     weights = F.transform("features.weight", lambda value: F.floor(value * 1e13))
     return packed.withColumn("fingerprint", F.xxhash64("features.key", weights))
 
 
+def _distinct(matches: DataFrame) -> DataFrame:
+    """Each pair once, in however many cells it was found."""
+    return matches.repartition("id").groupBy("id", "target").agg(F.max("score").alias("score"))
+
+
 class _Search:
     """The passes of one search over packed vectors."""
 
@@ -105,12 +121,14 @@ class _Search:
                 F.max("genre_weight").alias("most_genre_weight"),
                 F.max("rest").alias("most_rest"),
                 F.count("*").alias("members"),
+                F.count_if(F.size("leading_terms") == 0).alias("wordless"),
             )
         )
 
         def visit(visits: DataFrame) -> DataFrame:
             if settings.approximate:
-                return self.in_cells(self._by_term(visits, cells), self._by_term(members, cells))
+                narrowed = self._into_parts(visits, cells, visiting=True), self._into_parts(members, cells)
+                return _distinct(self.in_cells(*narrowed))
             return self.in_cells(visits, members)
 
         at_home = postings.where(F.col("position") == 0).withColumn("floor", F.lit(settings.min_similarity))
@@ -123,13 +141,12 @@ class _Search:
         away = (
             skew_join(seekers.fillna({"floor": settings.min_similarity}), cells, ["genre"], salt_by="id")
             .where((F.col("position") > 0) | (F.col("cell") != F.col("own_cell")))
-            .select("id", "cell", "floor", "leading_terms", bound.alias("bound"))
+            .select("id", "cell", "floor", "leading_terms", "tilt", bound.alias("bound"))
             .where(F.col("bound") >= F.col("floor") - TIE_MARGIN)
         )
         if settings.approximate:
             away = top_n(away, ["id"], best_first("bound", then="cell"), PROBED_CELLS)
-        matches = found.drop("rank").unionByName(visit(checkpoint(away)))
-        return matches.repartition("id").groupBy("id", "target").agg(F.max("score").alias("score"))
+        return _distinct(found.drop("rank").unionByName(visit(checkpoint(away))))
 
     def _postings(self, features: DataFrame) -> DataFrame:
         """One row per movie and genre, the blank one included, with the cell that this files the movie under."""
@@ -145,18 +162,29 @@ class _Search:
             "genre_weight",
             "rest",
             "leading_terms",
+            "tilt",
             (F.size("genres") - 1 - F.col("position")).alias("genres_left"),
             F.concat_ws("/", F.size("genres"), "position", "genre").alias("cell"),
         )
 
-    def _by_term(self, rows: DataFrame, cells: DataFrame) -> DataFrame:
-        """Narrow each row's cell, if it is very large, to the parts that the movie's leading terms hash to.
+    def _into_parts(self, rows: DataFrame, cells: DataFrame, visiting: bool = False) -> DataFrame:
+        """Narrow each row's cell, if it is very large, to parts of about one shard: those of its leading terms.
 
-        There are more parts the larger the cell is, so that each stays about as large as one shard.
+        A movie without terms differs from nobody in words, and so is close to all of its cell. Such movies are
+        divided by their tilt instead, and every visitor also looks among those of its own tilt.
         """
-        parts = F.ceil(F.col("members") * LEADING_TERMS / self.tile_size)
-        split = cells.select("cell", F.when(parts > LEADING_TERMS**2, parts).otherwise(1).alias("parts"))
-        keys = F.when(F.size("leading_terms") > 0, F.col("leading_terms")).otherwise(F.array(F.xxhash64("id")))
-        part = F.explode(F.array_distinct(F.transform(keys, lambda key: F.pmod(key, "parts"))))
-        narrowed = skew_join(rows, split, ["cell"], salt_by="id").withColumn("part", part)
+        is_large = F.col("members") > LEADING_TERMS * self.tile_size
+        split = cells.select(
+            "cell",
+            F.when(is_large, F.ceil(F.col("members") * LEADING_TERMS / self.tile_size)).alias("term_parts"),
+            F.ceil(F.col("wordless") / self.tile_size).alias("tilt_parts"),
+        )
+        by_term = F.transform("leading_terms", lambda key: F.pmod(key, "term_parts"))
+        by_tilt = F.array(-1 - F.floor(F.col("tilt") * F.col("tilt_parts")))
+        parts = (
+            F.when(F.col("term_parts").isNull(), F.array(F.lit(0)))
+            .when(F.lit(visiting) | (F.size("leading_terms") == 0), F.array_union(by_term, by_tilt))
+            .otherwise(F.array_distinct(by_term))
+        )
+        narrowed = skew_join(rows, split, ["cell"], salt_by="id").withColumn("part", F.explode(parts))
         return narrowed.withColumn("cell", F.concat_ws("/", "part", "cell"))

@@ -67,6 +67,10 @@ def test_a_loaded_model_recommends_what_a_fitted_one_does(spark, answers, awkwar
     assert_same_rows(recommendations.recommend(spark, awkward_dir), answers)
 
 
+def test_approximate_search_misses_nothing_in_small_tables(spark, answers, awkward_dir):
+    assert_same_rows(recommendations.recommend_approx(spark, awkward_dir), answers)
+
+
 def test_a_saved_model_has_every_component(model, awkward_dir):
     connection, exact = connect(awkward_dir), DenseModel(model.matrix)
     sizes = dict(values(describe_model(model), "component", "row_count"))

@@ -88,6 +88,11 @@ def test_ingest_commands_share_one_ratings_table(command, out, tmp_path):
     assert set(values(out["ratings"].read(), "source")) == {("stored",), ("external",), ("feedback",)}
 
 
+def test_a_missing_input_is_named(spark, tmp_path, capsys):
+    assert main(["train", "--input", str(tmp_path), "--output", str(tmp_path)]) == 1
+    assert "movies.parquet" in capsys.readouterr().err
+
+
 def test_a_bad_settings_file_stops_a_run_before_any_work(command, tmp_path, capsys):
     (tmp_path / "settings.json").write_text('{"min_vote": 11}')
     with pytest.raises(SystemExit):
