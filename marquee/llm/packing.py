@@ -17,19 +17,55 @@ from tokenizers import Tokenizer
 
 from marquee.kernels.arrays import places
 from marquee.llm.frames import columns_except, free_names, map_batches, whole_text
-from marquee.llm.text import boundaries, cut, encode_slices, words
+from marquee.llm.text import boundaries, cut, encode_slices, flatten, words
 
 _PLACEMENT = ("sequence_id", "offset")
 _WORDS_PER_CALL = 256
 
 
-def _encode_words(tokenizer: Tokenizer, new_words: list[bytes]) -> Iterator[bytes]:
-    for first in range(0, len(new_words), _WORDS_PER_CALL):
-        some = [word.decode() for word in new_words[first : first + _WORDS_PER_CALL]]
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        packed = np.array(encoding.ids, "<u4").tobytes()
-        edges = 4 * np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
-        yield from (packed[start:end] for start, end in pairwise(edges.tolist()))
+def _load(definition: str) -> tuple[Tokenizer, np.ndarray]:
+    """The tokenizer, set to keep texts whole, and for each id whether it is marked as the end of a word."""
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    vocabulary, mark = tokenizer.get_vocab(), getattr(tokenizer.model, "end_of_word_suffix", None)
+    ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+    ends_word[[number for token, number in vocabulary.items() if mark and token.endswith(mark)]] = True
+    return tokenizer, ends_word
+
+
+def _words_and_punctuation(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of the texts, cut again where a comma or full stop follows an ASCII letter."""
+    whole, bounds = words(texts)
+    data, edges = flatten(whole)
+    marks = np.flatnonzero((data[1:] == ord(",")) | (data[1:] == ord("."))) + 1
+    before = data[marks - 1] | 0x20
+    begins = np.zeros(len(data) + 1, bool)
+    begins[edges] = begins[marks[(before >= ord("a")) & (before <= ord("z"))]] = True
+    finer = np.flatnonzero(begins)
+    return cut(data, finer), np.searchsorted(finer, edges[bounds])
+
+
+def _encode_together(tokenizer: Tokenizer, ends_word: np.ndarray, some: Sequence[str]) -> list[bytes]:
+    """The packed ids of each string. Plain words are fastest as one text, to be told apart again by their ends."""
+    ids = edges = ()
+    if ends_word.any() and all(map(str.isalpha, some)):
+        ids = np.array(tokenizer.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, "<u4")
+        edges = np.append(0, np.flatnonzero(ends_word[ids]) + 1)
+    if len(edges) != len(some) + 1:
+        encoding = tokenizer.encode(list(some), is_pretokenized=True, add_special_tokens=False)
+        ids, edges = np.array(encoding.ids, "<u4"), np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
+    packed = ids.tobytes()
+    return [packed[start:end] for start, end in pairwise((4 * edges).tolist())]
+
+
+def _encode(tokenizer: Tokenizer, ends_word: np.ndarray, slices: list[bytes]) -> list[bytes]:
+    strings, encoded = [piece.decode() for piece in slices], {}
+    plain_last = sorted(strings, key=str.isalpha)
+    for first in range(0, len(strings), _WORDS_PER_CALL):
+        some = plain_last[first : first + _WORDS_PER_CALL]
+        encoded.update(zip(some, _encode_together(tokenizer, ends_word, some), strict=True))
+    return [encoded[string] for string in strings]
 
 
 def token_pieces(
@@ -39,7 +75,8 @@ def token_pieces(
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length`` and ``ids``, packed
     as little-endian unsigned 32-bit numbers. No special tokens are added. Set ``by_word`` for a tokenizer that drops
-    white space: it then sees each distinct word only once, which is several times faster and gives the same ids.
+    white space and parts letters from punctuation. It then sees each distinct word only once, which is several times
+    faster and gives the same ids.
     """
     # Each Python worker unpacks its own copy of the two empty stores, and keeps them from one task to the next.
     shared = docs.sparkSession.sparkContext.broadcast((Path(tokenizer_file).read_text("utf-8"), [], {}))
@@ -47,12 +84,10 @@ def token_pieces(
     def tokenize(batch: pa.RecordBatch) -> Iterator[tuple]:
         definition, loaded, memo = shared.value
         if not loaded:
-            loaded.append(Tokenizer.from_str(definition))
-            loaded[0].no_truncation()
-            loaded[0].no_padding()
+            loaded.extend(_load(definition))
         texts = batch["text"].cast(pa.large_binary())
-        slices, bounds = words(texts) if by_word else (texts, np.arange(len(texts) + 1))
-        ids, id_bounds = encode_slices(slices, memo, lambda new: _encode_words(loaded[0], new))
+        slices, bounds = _words_and_punctuation(texts) if by_word else (texts, np.arange(len(texts) + 1))
+        ids, id_bounds = encode_slices(slices, memo, lambda new: _encode(*loaded, new))
         ids, sizes = np.insert(ids, id_bounds[bounds[1:]], end_id), np.diff(id_bounds[bounds]) + 1
         document = np.repeat(np.arange(len(sizes)), -(-sizes // capacity))
         piece = places(document)
