@@ -19,15 +19,16 @@ UNDETERMINED = "und"
 
 # Texts are compressed window by window. In one piece, a long text would soon be its own best dictionary.
 _WINDOW_BYTES = 4096
-_FRAME_OVERHEAD = 9
+# A window that gains too little is stored as it is, whatever the dictionary. A run of spaces in front prevents that.
+_PADDING = b" " * 32
 _LONGEST_ENTRY = 24
 
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     """Tuned for short matches, as words and their parts are all that a text shares with a dictionary."""
     settings = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_GREEDY,
-        min_match=4,
+        strategy=zstandard.STRATEGY_LAZY,
+        min_match=5,
         search_log=3,
         hash_log=17,
         chain_log=17,
@@ -48,20 +49,22 @@ def _letters_only(texts: pa.Array, classes: np.ndarray) -> list[bytes]:
 
 def _compressed_sizes(texts: list[bytes], dictionary: bytes) -> list[int]:
     compress = _compressor(dictionary).compress
-    return [
-        sum(len(compress(text[at : at + _WINDOW_BYTES])) - _FRAME_OVERHEAD for at in range(0, len(text), _WINDOW_BYTES))
-        for text in texts
-    ]
+    overhead = len(compress(_PADDING))
+
+    def size(text: bytes) -> int:
+        windows = (text[start : start + _WINDOW_BYTES] for start in range(0, len(text), _WINDOW_BYTES))
+        return sum(max(len(compress(_PADDING + window + b" ")) - overhead, 1) for window in windows)
+
+    return [size(text) for text in texts]
 
 
 def _choose(texts: list[bytes], dictionaries: Mapping[str, bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each text, the language with the smallest output, that size, and the next smallest.
 
-    A dictionary without words comes last. It cannot win, but gives a lone language something to beat.
+    A lone language is measured against a dictionary without words.
     """
-    languages = sorted(dictionaries) or [UNDETERMINED]
-    blank = b" " * 8
-    contents = [dictionaries.get(language, blank) for language in languages] + [blank] * (len(languages) == 1)
+    languages = list(dictionaries) or [UNDETERMINED]
+    contents = [dictionaries.get(language, _PADDING) for language in languages] + [_PADDING] * (len(languages) == 1)
     sizes = np.array([_compressed_sizes(texts, content) for content in contents]).reshape(len(contents), -1)
     best, columns = sizes[: len(languages)].argmin(axis=0), np.arange(len(texts))
     smallest = sizes[best, columns]
@@ -71,7 +74,7 @@ def _choose(texts: list[bytes], dictionaries: Mapping[str, bytes]) -> tuple[np.n
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """A Zstandard raw-content dictionary for each language."""
+    """A Zstandard raw-content dictionary for each language, the commonest language first."""
 
     dictionaries: Mapping[str, bytes]
 
@@ -108,15 +111,16 @@ class LanguageIdentifier:
         by_spread = Window.partitionBy("lang").orderBy(F.desc("count"), F.xxhash64("word"))
         common = spread.withColumn("place", F.row_number().over(by_spread)).where(F.col("place") <= words_per_language)
         ordered = F.sort_array(F.collect_list(F.struct("place", "word")), asc=False)["word"]
-        contents = common.groupBy("lang").agg(F.array_join(ordered, " ")).collect()
-        return cls({lang: f" {content} ".encode().rjust(8) for lang, content in contents})
+        contents = dict(common.groupBy("lang").agg(F.array_join(ordered, " ")).collect())
+        languages = [lang for lang, count in sorted(counts, key=lambda row: (-row[1], row[0])) if lang in contents]
+        return cls({lang: f" {contents[lang]}".encode() + _PADDING for lang in languages})
 
     def identify(self, docs: DataFrame, min_margin: float = 0.01) -> DataFrame:
         """Add, or replace, ``lang_pred``, ``score``, ``margin`` and ``rejected`` for every whole ``text``.
 
         ``margin`` is the share of bytes that the best language saves over the next. A text is ``rejected`` when that
         is below ``min_margin``, but still gets its best language. ``score`` grows from 0 to 1 with the margin and is
-        one half at ``min_margin``. Ties have no margin and go to the first language in alphabetical order.
+        one half at ``min_margin``. Ties have no margin and go to the commoner language.
 
         A null text, one without letters, and any text when no language was learned, is ``und`` with score 0 and is
         rejected. Rows are judged on their own, repeated ones alike. Nothing is shuffled.
