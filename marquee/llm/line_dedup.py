@@ -52,7 +52,9 @@ def drop_boilerplate_lines(
     """
     site = F.xxhash64(host)
     page = F.struct("doc_id", F.xxhash64(site, "text").alias("content"))
-    lines = docs.select(page.alias("key"), site.alias("site"), F.posexplode(_line_keys()).alias("place", "line"))
+    # Selected beside the generator, the page would be hashed again for each of its lines.
+    pages = docs.select(page.alias("key"), site.alias("site"), "text")
+    lines = pages.select("key", "site", F.posexplode(_line_keys()).alias("place", "line"))
     hits = skew_join(lines.dropna(), _boilerplate(docs, site, ratio, min_pages), ["site", "line"], "left_semi")
     places = hits.groupBy("key").agg(F.collect_set("place").alias("value"))
 
