@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.runtime import checkpoint
+from marquee.runtime import checkpoint, split_skewed_joins, task_count
 
 SALTS = 8
 
@@ -32,12 +32,32 @@ def skew_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted join cannot keep unmatched lookup rows, so it cannot be {how!r}")
+    split_skewed_joins(facts.sparkSession)
     salts = SALTS if salt_by else 1
     salted = facts.withColumn("_salt", F.pmod(F.hash(salt_by or on[0]), F.lit(salts)))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
+def spread_join(facts: DataFrame, others: DataFrame, key: str, salt_by: str) -> DataFrame:
+    """An inner join that multiplies rows, with each key dealt over as many tasks as its share of the output calls for.
+
+    Adaptive execution only sees a join's input, so the output is counted beforehand. Both sides are read several
+    times. The facts of a hot key are divided by ``salt_by``, and its other rows are copied to each part.
+    """
+    split_skewed_joins(facts.sparkSession)
+    sizes = facts.groupBy(key).agg(F.count("*").alias("facts")).join(others.groupBy(key).count(), key)
+    loads = sizes.withColumn("load", F.col("facts").cast("double") * F.col("count"))
+    parts = SALTS * task_count(facts.sparkSession)
+    salts = F.least(F.ceil(parts * F.col("load") / loads.agg(F.sum("load")).scalar()), "facts")
+    # Fewer than ``parts`` keys can each have more than one part in ``parts`` of the output.
+    hot = F.broadcast(loads.select(key, salts.alias("_salts")).where("_salts > 1"))
+    facts, others = (rows.join(hot, key, "left").fillna({"_salts": 1}) for rows in (facts, others))
+    salted = facts.withColumn("_salt", F.pmod(F.xxhash64(salt_by), "_salts")).drop("_salts")
+    copies = others.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))).drop("_salts")
+    return salted.join(copies, [key, "_salt"]).drop("_salt")
+
+
 def narrow(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
     """The ``rows`` whose key occurs in ``wanted``.
 

@@ -19,13 +19,15 @@ T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SKEW_SETTING = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    _SKEW_SETTING: "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Training runs hundreds of distinct stages; the default cache of 100 classes would recompile them.
     "spark.sql.codegen.cache.maxEntries": "4000",
@@ -45,6 +47,12 @@ def build_session(master: str | None = None, options: Mapping[str, str] | None =
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def split_skewed_joins(spark: SparkSession) -> None:
+    """Have hot keys split even where that costs another shuffle, unless whoever made the session chose otherwise."""
+    if spark.conf.get(_SKEW_SETTING, None) is None:
+        spark.conf.set(_SKEW_SETTING, "true")
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside the application's own process."""
     return spark.sparkContext.master.split("[")[0] == "local"

@@ -6,7 +6,9 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from marquee.operators.joins import spread_join
 from marquee.queries.index import all_queries
 
 # Joins without a key compare all pairs, and plain Python functions work row by row.
@@ -18,7 +20,7 @@ def plan_of(rows: DataFrame) -> str:
 
 
 @pytest.mark.parametrize("name", ["recommend", "model_quality_daily", "movie_click_report", "compare_strategies"])
-def test_no_step_compares_all_pairs_or_runs_python_per_row(spark, empty_dir, monkeypatch, name):
+def test_no_step_compares_all_pairs_or_runs_python_per_row(spark, awkward_dir, monkeypatch, name):
     frame_type, plans = type(spark.range(0)), []
     checkpoint = frame_type.checkpoint
 
@@ -27,7 +29,7 @@ def test_no_step_compares_all_pairs_or_runs_python_per_row(spark, empty_dir, mon
         return checkpoint(rows)
 
     monkeypatch.setattr(frame_type, "checkpoint", record)
-    assert record(all_queries()[name](spark, empty_dir)).isEmpty()
+    assert not record(all_queries()[name](spark, awkward_dir)).isEmpty()
     assert not FORBIDDEN.findall("".join(plans))
 
 
@@ -50,3 +52,18 @@ def test_work_is_cut_down_before_any_shuffle(spark, awkward_dir, name, expected)
 @pytest.mark.parametrize("name", ["normalize_genres", "validate_requests", "flatten_sections", "popularity_score"])
 def test_row_by_row_queries_do_not_shuffle(spark, awkward_dir, name):
     assert "Exchange" not in plan_of(all_queries()[name](spark, awkward_dir))
+
+
+@pytest.mark.parametrize(("key", "salt_by"), [("user_id", "movie_id"), ("movie_id", "user_id")])
+def test_a_multiplying_join_spreads_a_key_with_a_third_of_the_ratings(spark, key, salt_by):
+    session, setting = spark.newSession(), "spark.sql.adaptive.forceOptimizeSkewedJoin"
+    session.conf.unset(setting)
+    session.conf.set("spark.sql.shuffle.partitions", "12")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    ratings = session.range(9000).selectExpr("if(id % 3 = 0, 0, id) AS user_id", "if(id % 3 = 1, 0, id) AS movie_id")
+    neighbours = session.range(9000 * 5).selectExpr(f"id div 5 AS {key}", "id AS neighbour_id")
+    joined = spread_join(ratings, neighbours, key, salt_by)
+    loads = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 9000 * 5 and max(loads) < 2 * sum(loads) / 12
+    assert session.conf.get(setting) == "true"
