@@ -20,6 +20,7 @@ _COUNTS = (
 _RANGES = {
     "min_similarity": (1e-6, 1),
     "min_vote": (0, 10),
+    "recall": (0.01, 1),
     "genre_weight": (1e-6, 1e6),
     "liked_rating": (1, 5),
     "lead_percent": (1, 100),
@@ -41,9 +42,11 @@ class Settings:
     min_similarity: float = 0.3
     min_vote: float = 6.0
 
-    # Neighbour tables. Exact search can take quadratic time; approximate search grows with the data.
+    # Neighbour tables. Exact search can take quadratic time. Approximate search does only as much as it takes to
+    # find the share ``recall`` of the true neighbours, which is less the more the data has clusters.
     neighbours: int = 50
     approximate: bool = False
+    recall: float = 0.9
 
     # Collaborative filtering: the ratings a user needs to enter training, and to be served by neighbours.
     n_factors: int = 50

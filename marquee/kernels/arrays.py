@@ -40,3 +40,11 @@ def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 def places(ascending: np.ndarray) -> np.ndarray:
     """Each element's place, from 0, among the elements equal to it."""
     return np.arange(len(ascending)) - np.searchsorted(ascending, ascending)
+
+
+def noise(ids: np.ndarray, width: int) -> np.ndarray:
+    """Numbers from -1 to 1 that depend only on the id. The constants are those of the SplitMix64 generator."""
+    bits = (ids.view(np.uint64)[:, None] * width + np.arange(1, width + 1, dtype=np.uint64)) * 0x9E3779B97F4A7C15
+    bits = (bits ^ (bits >> 30)) * 0xBF58476D1CE4E5B9
+    bits = (bits ^ (bits >> 27)) * 0x94D049BB133111EB
+    return bits.view(np.int64) / 2.0**63

@@ -1,6 +1,6 @@
 """Movies of similar content: nearest neighbours by the cosine of their feature vectors.
 
-Genres carry most of a vector's length, so they decide where to look. A movie's genres are put in one global
+Genres carry most of a vector's length, so they decide where exact search looks. A movie's genres are put in one global
 order, the rarest first, and end in a blank genre that every movie has. Two movies *meet* in the first genre
 that they share, and from there on they can share no more genres than the shorter list has left. That bounds
 the similarity to a whole cell of candidates: those with the same genre, position and number of genres.
@@ -14,18 +14,17 @@ from pyspark.sql import functions as F
 
 from marquee.config import DEFAULTS, TASK_SIZES, Settings, TaskSizes
 from marquee.functions.scores import TIE_MARGIN, best_first, rounded
+from marquee.kernels.hashing import sampled_features
 from marquee.kernels.search import feature_matches
 from marquee.operators.catalog import filter_quality
 from marquee.operators.features import GENRE_PREFIX, TEXT_PREFIX
+from marquee.operators.hashed_search import approximate_matches
 from marquee.operators.joins import skew_join
 from marquee.operators.ordering import top_n
-from marquee.operators.tiles import search_cells, search_shard
+from marquee.operators.tiles import distinct_matches, search_cells, search_shard
 from marquee.runtime import checkpoint
 
-# Approximate search visits this many cells beyond a movie's own, and finds its way
-# through a large cell by this many of the movie's heaviest terms.
-PROBED_CELLS = 8
-LEADING_TERMS = 8
+_BOUNDED = ("genres_left", "genre_weight", "rest", "text", "numbers")
 
 
 def filter_similarity(pairs: DataFrame, min_similarity: float) -> DataFrame:
@@ -34,12 +33,16 @@ def filter_similarity(pairs: DataFrame, min_similarity: float) -> DataFrame:
 
 
 def content_similarity(
-    features: DataFrame, movies: DataFrame, settings: Settings = DEFAULTS, sizes: TaskSizes = TASK_SIZES
+    features: DataFrame,
+    movies: DataFrame,
+    settings: Settings = DEFAULTS,
+    sizes: TaskSizes = TASK_SIZES,
+    seeds: DataFrame | None = None,
 ) -> DataFrame:
     """Each movie's most similar other movies among those that are rated well and similar enough.
 
-    ``features`` are the movies' item features. Approximate search may miss a neighbour, but the cosines that
-    it reports are the true ones.
+    ``features`` are the movies' item features. Given the ids of some ``seeds``, only they get their neighbours, which
+    still come from all movies. Approximate search may miss a neighbour, but the cosines that it reports are true.
     """
     vectors = checkpoint(_pack(features))
     good = vectors.join(filter_quality(movies, settings.min_vote).select(F.col("movie_id").alias("id")), "id")
@@ -47,8 +50,10 @@ def content_similarity(
     candidates = top_n(good.select("id", "fingerprint"), ["fingerprint"], ["id"], settings.neighbours + 1)
     candidates = checkpoint(candidates.select("id"))
 
-    search = _Search(vectors, settings, sizes)
-    if candidates.count() <= sizes.vectors:
+    search = _Search(vectors, seeds, settings, sizes)
+    if settings.approximate:
+        matches = search.by_hashing(candidates)
+    elif candidates.count() <= sizes.vectors:
         matches = search.in_one_shard(candidates)
     else:
         matches = search.by_genre(features, candidates)
@@ -62,48 +67,44 @@ def _is_genre() -> Column:
 
 
 def _pack(features: DataFrame) -> DataFrame:
-    """One row per movie: its features, and the summaries of them that guide the search.
-
-    Those are the weight of one genre, the length of the ``rest``, the leading terms, and the ``tilt``, from
-    0 to 1, of the numeric features against the genres.
-    """
-    key, weight = F.xxhash64("feature").alias("key"), F.col("weight")
-    is_term = F.col("feature").startswith(TEXT_PREFIX)
-    terms = F.sort_array(F.collect_list(F.when(is_term, F.struct(rounded("weight"), key))), asc=False)
-
-    def length_without(left_out: Column) -> Column:
-        return F.sqrt(F.sum(F.when(left_out, 0.0).otherwise(weight * weight)))
-
-    genre_weight = F.max(F.when(_is_genre(), weight).otherwise(0.0))
+    """One row per movie: its features, the weight of one genre, and the lengths of the parts beside the genres."""
+    weight, is_term = F.col("weight"), F.col("feature").startswith(TEXT_PREFIX)
+    parts = {"rest": ~_is_genre(), "text": is_term, "numbers": ~_is_genre() & ~is_term}
     packed = features.groupBy(F.col("movie_id").alias("id")).agg(
-        F.sort_array(F.collect_list(F.struct(key, weight))).alias("features"),
-        genre_weight.alias("genre_weight"),
-        length_without(_is_genre()).alias("rest"),
-        F.slice(terms, 1, LEADING_TERMS)["key"].alias("leading_terms"),
-        (F.atan2(length_without(_is_genre() | is_term), genre_weight) * 2 / F.pi()).alias("tilt"),
+        F.sort_array(F.collect_list(F.struct(F.xxhash64("feature").alias("key"), weight))).alias("features"),
+        F.max(F.when(_is_genre(), weight).otherwise(0.0)).alias("genre_weight"),
+        *(F.sqrt(F.sum(F.when(inside, weight * weight).otherwise(0.0))).alias(name) for name, inside in parts.items()),
     )
     weights = F.transform("features.weight", lambda value: F.floor(value * 1e13))
     return packed.withColumn("fingerprint", F.xxhash64("features.key", weights))
 
 
-def _distinct(matches: DataFrame) -> DataFrame:
-    """Each pair once, in however many cells it was found."""
-    return matches.repartition("id").groupBy("id", "target").agg(F.max("score").alias("score"))
-
-
 class _Search:
     """The passes of one search over packed vectors."""
 
-    def __init__(self, vectors: DataFrame, settings: Settings, sizes: TaskSizes) -> None:
+    def __init__(self, vectors: DataFrame, seeds: DataFrame | None, settings: Settings, sizes: TaskSizes) -> None:
         self.vectors, self.settings, self.tile_size = vectors, settings, sizes.vectors
+        self._seeds = None if seeds is None else checkpoint(seeds.toDF("id").distinct())
         self._targets = vectors.select("id", "features")
         self._queries = self._targets.withColumns({"depth": F.lit(settings.neighbours), "excluded": F.array("id")})
 
+    def _of_seeds(self, rows: DataFrame) -> DataFrame:
+        return rows if self._seeds is None else rows.join(self._seeds, "id", "left_semi")
+
+    def by_hashing(self, candidates: DataFrame) -> DataFrame:
+        """Search only as widely as the wanted recall takes."""
+        marks = candidates.withColumn("eligible", F.lit(True))
+        marked = self.vectors.join(marks, "id", "left").fillna({"eligible": False})
+        vectors, settings = checkpoint(marked.select("id", "features", "fingerprint", "eligible")), self.settings
+        wanted = settings.neighbours, settings.min_similarity, settings.recall
+        return self._of_seeds(approximate_matches(vectors, feature_matches, sampled_features, *wanted, self.tile_size))
+
     def in_one_shard(self, candidates: DataFrame) -> DataFrame:
         """Search candidates that fit a single task, where cells would cost more than they save."""
-        queries = self._queries.withColumn("floor", F.lit(self.settings.min_similarity))
+        queries = self._of_seeds(self._queries).withColumn("floor", F.lit(self.settings.min_similarity))
         targets = self._targets.join(candidates, "id", "left_semi")
-        return search_shard(queries, self.vectors.count(), targets, feature_matches, self.tile_size)
+        count = (self.vectors if self._seeds is None else self._seeds).count()
+        return search_shard(queries, count, targets, feature_matches, self.tile_size)
 
     def in_cells(self, visits: DataFrame, members: DataFrame) -> DataFrame:
         """Compare each visiting movie with the members of the cells that it visits."""
@@ -114,39 +115,28 @@ class _Search:
         """Search each movie's own cell, and then the cells that could hold something better than it found."""
         settings = self.settings
         postings = checkpoint(self._postings(features))
-        members = postings.join(candidates, "id", "left_semi")
-        cells = checkpoint(
-            members.groupBy("genre", "cell").agg(
-                F.max("genres_left").alias("most_genres_left"),
-                F.max("genre_weight").alias("most_genre_weight"),
-                F.max("rest").alias("most_rest"),
-                F.count("*").alias("members"),
-                F.count_if(F.size("leading_terms") == 0).alias("wordless"),
-            )
-        )
+        members, seekers = postings.join(candidates, "id", "left_semi"), self._of_seeds(postings)
+        maxima = [F.max(name).alias(f"most_{name}") for name in _BOUNDED]
+        cells = checkpoint(members.groupBy("genre", "cell").agg(*maxima))
 
-        def visit(visits: DataFrame) -> DataFrame:
-            if settings.approximate:
-                narrowed = self._into_parts(visits, cells, visiting=True), self._into_parts(members, cells)
-                return _distinct(self.in_cells(*narrowed))
-            return self.in_cells(visits, members)
-
-        at_home = postings.where(F.col("position") == 0).withColumn("floor", F.lit(settings.min_similarity))
-        found = checkpoint(top_n(visit(at_home), ["id"], best_first("score", then="target"), settings.neighbours))
+        at_home = seekers.where(F.col("position") == 0).withColumn("floor", F.lit(settings.min_similarity))
+        found = top_n(self.in_cells(at_home, members), ["id"], best_first("score", then="target"), settings.neighbours)
+        found = checkpoint(found)
         floors = found.where(F.col("rank") == settings.neighbours).select("id", F.col("score").alias("floor"))
 
+        def most(part: str) -> Column:
+            return F.col(part) * F.col(f"most_{part}")
+
         shared_genres = F.least("genres_left", "most_genres_left")
-        bound = shared_genres * F.col("genre_weight") * F.col("most_genre_weight") + F.col("rest") * F.col("most_rest")
-        seekers = postings.withColumnRenamed("cell", "own_cell").join(floors, "id", "left")
+        bound = shared_genres * most("genre_weight") + F.least(most("rest"), most("text") + most("numbers"))
+        seekers = seekers.withColumnRenamed("cell", "own_cell").join(floors, "id", "left")
         away = (
             skew_join(seekers.fillna({"floor": settings.min_similarity}), cells, ["genre"], salt_by="id")
             .where((F.col("position") > 0) | (F.col("cell") != F.col("own_cell")))
-            .select("id", "cell", "floor", "leading_terms", "tilt", bound.alias("bound"))
-            .where(F.col("bound") >= F.col("floor") - TIE_MARGIN)
+            .where(bound >= F.col("floor") - TIE_MARGIN)
+            .select("id", "cell", "floor")
         )
-        if settings.approximate:
-            away = top_n(away, ["id"], best_first("bound", then="cell"), PROBED_CELLS)
-        return _distinct(found.drop("rank").unionByName(visit(checkpoint(away))))
+        return distinct_matches(found.drop("rank").unionByName(self.in_cells(checkpoint(away), members)))
 
     def _postings(self, features: DataFrame) -> DataFrame:
         """One row per movie and genre, the blank one included, with the cell that this files the movie under."""
@@ -161,30 +151,8 @@ class _Search:
             "position",
             "genre_weight",
             "rest",
-            "leading_terms",
-            "tilt",
+            "text",
+            "numbers",
             (F.size("genres") - 1 - F.col("position")).alias("genres_left"),
             F.concat_ws("/", F.size("genres"), "position", "genre").alias("cell"),
         )
-
-    def _into_parts(self, rows: DataFrame, cells: DataFrame, visiting: bool = False) -> DataFrame:
-        """Narrow each row's cell, if it is very large, to parts of about one shard: those of its leading terms.
-
-        A movie without terms differs from nobody in words, and so is close to all of its cell. Such movies are
-        divided by their tilt instead, and every visitor also looks among those of its own tilt.
-        """
-        is_large = F.col("members") > LEADING_TERMS * self.tile_size
-        split = cells.select(
-            "cell",
-            F.when(is_large, F.ceil(F.col("members") * LEADING_TERMS / self.tile_size)).alias("term_parts"),
-            F.ceil(F.col("wordless") / self.tile_size).alias("tilt_parts"),
-        )
-        by_term = F.transform("leading_terms", lambda key: F.pmod(key, "term_parts"))
-        by_tilt = F.array(-1 - F.floor(F.col("tilt") * F.col("tilt_parts")))
-        parts = (
-            F.when(F.col("term_parts").isNull(), F.array(F.lit(0)))
-            .when(F.lit(visiting) | (F.size("leading_terms") == 0), F.array_union(by_term, by_tilt))
-            .otherwise(F.array_distinct(by_term))
-        )
-        narrowed = skew_join(rows, split, ["cell"], salt_by="id").withColumn("part", F.explode(parts))
-        return narrowed.withColumn("cell", F.concat_ws("/", "part", "cell"))

@@ -1,0 +1,119 @@
+"""Approximate nearest neighbours whose effort is set by measured recall.
+
+Each of several tables sorts all vectors by a locality-sensitive key and is cut into windows, within which all pairs
+are scored from their whole vectors (Carey et al., "Stars", 2022). A few vectors are nearly everyone's neighbour
+without resembling anyone much, so such hubs are offered to all.
+
+Before the search, some probe vectors get their exact neighbours. Where those lie in the tables shows how many any
+choice of tables, window width and hubs would find, and the cheapest choice that finds enough is taken. One always
+exists, since a window can be as wide as the table. So hard data costs time, not accuracy.
+"""
+
+from __future__ import annotations
+
+import logging
+from functools import partial
+from math import ceil
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from marquee.functions.scores import best_first
+from marquee.kernels.hashing import Hasher, sort_keys
+from marquee.operators.ordering import running, top_n
+from marquee.operators.tiles import Kernel, distinct_matches, search_cells
+from marquee.runtime import checkpoint, concurrently
+
+# Recall is measured on this many vectors, which gives it a standard error of about one point.
+PROBES = 512
+
+_HUB_VOTES = (2, 4, 8, 16, PROBES)
+_LOG = logging.getLogger(__name__)
+
+
+class Plan(NamedTuple):
+    """A way to search, with about what it costs per vector in comparisons, and the recall that the probes had."""
+
+    cost: int
+    tables: int
+    window_bits: int
+    hubs: np.ndarray
+    recall: float
+
+
+def cheapest_plan(neighbours: np.ndarray, bits: np.ndarray, size: int, recall: float, table_cost: int) -> Plan:
+    """Choose among ``size`` targets, given the probes' true ``neighbours`` and the window that each needs by table.
+
+    A neighbour counts as found through the hubs only if other probes alone would have made it one.
+    """
+    ids, numbers, votes = np.unique(neighbours, return_inverse=True, return_counts=True)
+    plans = [Plan(size + table_cost, 1, size.bit_length(), ids[:0], 1.0)]
+    narrowest = max(table_cost // 4, 1).bit_length() - 1
+    for tables, needed in enumerate(np.minimum.accumulate(bits, axis=1).T if len(bits) else (), start=1):
+        for least in _HUB_VOTES:
+            hubs, left = ids[votes >= least], np.sort(np.where(votes[numbers] > least, 0, needed))
+            width = max(int(left[ceil(recall * len(left)) - 1]), narrowest)
+            cost = tables * min(2**width, size) + len(hubs) + (tables + bool(len(hubs))) * table_cost
+            plans.append(Plan(cost, tables, width, hubs, float(np.mean(left <= width))))
+    return min(plans, key=lambda plan: plan.cost)
+
+
+def _places(vectors: DataFrame, hasher: Hasher, tables: int) -> DataFrame:
+    """Each vector's ``place`` in each ``table``, counting eligible vectors only."""
+    fields = "id bigint, table int, key binary, eligible boolean"
+    keyed = checkpoint(vectors.mapInArrow(partial(sort_keys, hasher=hasher, tables=tables), fields))
+    counted = running(keyed.withColumn("one", F.col("eligible").cast("int")), ["table"], ["key", "id"], ["one"])
+    place = F.greatest(F.col("running_one") - 1, F.lit(0))
+    return checkpoint(counted.select("id", "table", "eligible", place.alias("place")))
+
+
+def _window_bits(truth: DataFrame, places: DataFrame, tables: int) -> tuple[np.ndarray, np.ndarray]:
+    """The true neighbours, and by table the narrowest window, as a power of two, that holds one with its probe."""
+    # The probes have a bounded number of neighbours, so their rows may be broadcast and collected.
+    own = places.select("id", "table", F.col("place").alias("own_place")).join(F.broadcast(truth), "id")
+    both = places.withColumnRenamed("id", "target").join(F.broadcast(own), ["target", "table"])
+    apart = both.select("id", "target", "table", F.col("place").bitwiseXOR(F.col("own_place")).alias("apart"))
+    pairs = apart.toArrow().sort_by([(name, "ascending") for name in ("id", "target", "table")])
+    return pairs["target"].to_numpy()[::tables], np.frexp(pairs["apart"].to_numpy())[1].reshape(-1, tables)
+
+
+def approximate_matches(
+    vectors: DataFrame, kernel: Kernel, hasher: Hasher, depth: int, floor: float, recall: float, tile_size: int
+) -> DataFrame:
+    """``id``, ``target`` and true ``score`` of pairs that hold about ``recall`` of each vector's ``depth`` best.
+
+    ``vectors`` is read several times. It has an ``id``, a ``fingerprint`` that equal vectors share, whether the
+    vector is ``eligible`` as a neighbour, and what ``kernel`` and ``hasher`` read. Scores below ``floor`` are left out.
+    """
+    plain, eligible = vectors.drop("fingerprint", "eligible"), vectors.where("eligible")
+    queries = plain.withColumns({"depth": F.lit(depth), "floor": F.lit(floor), "excluded": F.array("id")})
+    search = partial(search_cells, queries=queries, targets=plain, kernel=kernel, tile_size=tile_size)
+    # Sending a vector to one more table, and merging what it finds there, costs about this many comparisons.
+    size, table_cost = eligible.count(), max(tile_size // 8, 1)
+    tables = max(min(size.bit_length(), size // table_cost), 1)
+
+    def exact_neighbours() -> DataFrame:
+        probes = vectors.select("id", F.lit(0).alias("cell")).orderBy(F.xxhash64("id")).limit(PROBES)
+        found = search(checkpoint(probes), eligible.select("id", F.lit(0).alias("cell")))
+        return checkpoint(top_n(found, ["id"], best_first("score", then="target"), depth).select("id", "target"))
+
+    truth, places = concurrently(vectors.sparkSession, [exact_neighbours, lambda: _places(vectors, hasher, tables)])
+    plan = cheapest_plan(*_window_bits(truth, places, tables), size, recall, table_cost)
+    width = 2 ** max(plan.window_bits, depth.bit_length())
+    _LOG.info(
+        "%d targets: %d tables, windows of %d and %d hubs give recall %.3f",
+        *(size, plan.tables, width, len(plan.hubs), plan.recall),
+    )
+
+    # A last window too short for a full list joins the one before it.
+    window = F.least(F.floor(F.col("place") / width), F.lit(max(size - depth - 1, 0) // width))
+    cell = (window * tables + F.col("table")).alias("cell")
+    visits = places.where(F.col("table") < plan.tables).select("id", cell, "eligible")
+    visits, members = visits.drop("eligible"), visits.where("eligible").drop("eligible")
+    if len(plan.hubs):
+        hubs = vectors.sparkSession.createDataFrame(pa.table({"id": plan.hubs}))
+        visits, members = visits.union(vectors.select("id", F.lit(-1))), members.union(hubs.select("id", F.lit(-1)))
+    return distinct_matches(search(visits, members))

@@ -2,38 +2,37 @@
 
 Joining the ratings with themselves would write out every pair of a blockbuster's raters. Instead the rows
 are dealt into blocks, two blocks meet only in the columns that both have, and the task in which they meet
-passes on nothing but each row's best neighbours.
+passes on nothing but each row's best neighbours. Approximate search is that of ``hashed_search``.
 """
 
 from __future__ import annotations
 
-import logging
 from functools import partial
 from math import ceil, isqrt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.config import DEFAULTS, TASK_SIZES, Settings, TaskSizes
-from marquee.functions.scores import best_first
-from marquee.kernels.search import SHARED_MATCHES, sparse_matches
-from marquee.operators.joins import skew_join
+from marquee.functions.scores import TIE_MARGIN, best_first
+from marquee.kernels.hashing import sampled_features
+from marquee.kernels.search import SHARED_MATCHES, feature_matches, sparse_matches
+from marquee.operators.hashed_search import approximate_matches
+from marquee.operators.joins import narrow, skew_join, spread_join
 from marquee.operators.ordering import top_n
 from marquee.operators.tiles import MAX_COPIES, part_of, run_tiles
 from marquee.runtime import checkpoint, part_count, task_count
 
-# Approximate search looks for neighbours among this many of the heaviest entries of each column.
-CHAMPIONS = 512
-
-_CARRIED = 3
 _SMALLEST_BATCH = 10_000
-_MANY_SHARDS = 100
-_LOG = logging.getLogger(__name__)
+# Each wave of an exact search multiplies the number of shards searched so far by this much.
+_WAVE_GROWTH = 4
 
 
-def user_similarity(matrix: DataFrame, settings: Settings = DEFAULTS, sizes: TaskSizes = TASK_SIZES) -> DataFrame:
-    """Each user's nearest users in the interaction matrix, with the number of ``shared_movies``."""
-    nearest = nearest_rows(matrix.select("user_id", "movie_id", "rating"), settings, sizes)
+def user_similarity(
+    matrix: DataFrame, settings: Settings = DEFAULTS, sizes: TaskSizes = TASK_SIZES, users: DataFrame | None = None
+) -> DataFrame:
+    """The nearest users in the interaction matrix, of all users or of the given ids, and their ``shared_movies``."""
+    nearest = nearest_rows(matrix.select("user_id", "movie_id", "rating"), settings, sizes, users)
     return nearest.toDF("user_id", "rank", "neighbour_id", "similarity", "shared_movies")
 
 
@@ -43,102 +42,103 @@ def item_similarity(matrix: DataFrame, settings: Settings = DEFAULTS, sizes: Tas
     return nearest.toDF("movie_id", "rank", "neighbour_id", "similarity", "shared_users")
 
 
-def nearest_rows(cells: DataFrame, settings: Settings, sizes: TaskSizes, champions: int = CHAMPIONS) -> DataFrame:
+def nearest_rows(cells: DataFrame, settings: Settings, sizes: TaskSizes, wanted: DataFrame | None = None) -> DataFrame:
     """For each row of a matrix of positive (row, column, value) cells, the most similar rows sharing a column.
 
-    Approximate search may miss a neighbour, but the cosines that it reports are the true ones.
+    Given ``wanted`` ids, only those rows get their neighbours, which still come from all rows. Approximate search may
+    miss a neighbour and does not count ``shared`` columns, but the cosines that it reports are the true ones.
     """
     cells = cells.toDF("id", "column", "value")
     rows = cells.groupBy("id").agg(F.sqrt(F.sum(F.col("value") ** 2)).alias("length"), F.count("*").alias("size"))
     weight = (F.col("value") / F.col("length")).alias("weight")
     entries = checkpoint(skew_join(cells, rows, ["id"], salt_by="column").select("id", "column", weight, "size"))
 
+    def asked_for(some: DataFrame) -> DataFrame:
+        return some if wanted is None else narrow(some, wanted.toDF("id"), ["id"])
+
     fits = F.col("size") <= sizes.block
-    ordinary, oversized = entries.agg(F.count_if(fits), F.count_if(~fits)).first()
+    count, oversized = entries.agg(F.count_if(fits), F.count_if(~fits)).first()
     if settings.approximate:
-        matches = _champion_matches(entries.where(fits), ordinary, settings.neighbours, sizes, champions)
+        matches = asked_for(_hashed_matches(entries.where(fits), count, settings, sizes))
     else:
-        matches = _exact_matches(entries.where(fits), ordinary, settings.neighbours, sizes)
+        matches = _exact_matches(asked_for(entries.where(fits)), entries.where(fits), count, settings.neighbours, sizes)
     if oversized:
-        matches = matches.unionByName(_oversized_matches(entries, sizes.block))
+        matches = matches.unionByName(asked_for(_oversized_matches(entries, sizes.block)))
     nearest = top_n(matches, ["id"], best_first("score", then="target"), settings.neighbours)
     return nearest.select("id", "rank", "target", "score", "shared")
 
 
-def _exact_matches(entries: DataFrame, count: int, depth: int, sizes: TaskSizes) -> DataFrame:
-    """The best matches of every row. The work grows with the squares of the lengths of the columns."""
-    shards = max(ceil(count / sizes.ratings), 1)
-    if shards > _MANY_SHARDS:
-        _LOG.warning("exact search over %d ratings will be slow; consider the setting 'approximate'", count)
-    batches = part_count(entries.sparkSession, count, _SMALLEST_BATCH, sizes.ratings)
-    return _block_matches(entries, entries, batches, shards, depth)
+def _hashed_matches(entries: DataFrame, count: int, settings: Settings, sizes: TaskSizes) -> DataFrame:
+    """Matches among whole rows, in tiles that hold no more ratings on average than those of an exact search."""
+    packed = entries.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("column", "weight"))).alias("features"))
+    weights = F.transform("features.weight", lambda value: F.floor(value * 1e9 + 0.5))
+    marks = {"fingerprint": F.xxhash64("features.column", weights), "eligible": F.lit(True)}
+    vectors = checkpoint(packed.withColumns(marks))
+    tile_size = max(min(sizes.vectors, sizes.ratings * vectors.count() // max(count, 1)), 1)
+    # The floor keeps out rows that share nothing.
+    found = approximate_matches(
+        vectors, feature_matches, sampled_features, settings.neighbours, TIE_MARGIN, settings.recall, tile_size
+    )
+    return found.withColumn("shared", F.lit(None).cast("bigint"))
+
 
+def _exact_matches(queries: DataFrame, targets: DataFrame, count: int, depth: int, sizes: TaskSizes) -> DataFrame:
+    """The best matches of every query row. The work grows with the squares of the lengths of the columns.
 
-def _block_matches(queries: DataFrame, targets: DataFrame, batches: int, shards: int, depth: int) -> DataFrame:
-    """The ``depth`` best matches of each query row in every shard of target rows."""
+    Shards are searched in waves. What a row has found so far sets its floor for the next wave, so the matches that
+    it passes on grow with the logarithm of the number of shards.
+    """
+    shards = max(ceil(count / sizes.ratings), 1)
+    batches = part_count(queries.sparkSession, queries.count(), _SMALLEST_BATCH, sizes.ratings)
     queries = queries.withColumn("batch", part_of("id", batches))
     targets = targets.withColumn("shard", part_of("id", shards))
+    found, searched = _block_matches(queries, targets, batches, range(1), depth), 1
+    while searched < shards:
+        best = checkpoint(top_n(found, ["id"], best_first("score", then="target"), depth))
+        floors = best.where(F.col("rank") == depth).select("id", F.col("score").alias("floor"))
+        floored = skew_join(queries, floors, ["id"], "left").fillna({"floor": 0.0})
+        wave = range(searched, min(searched * _WAVE_GROWTH, shards))
+        found, searched = best.drop("rank").union(_block_matches(floored, targets, batches, wave, depth)), wave.stop
+    return found
+
+
+def _block_matches(queries: DataFrame, targets: DataFrame, batches: int, shards: range, depth: int) -> DataFrame:
+    """The ``depth`` best matches of each query row in each of these shards of target rows."""
+    targets, tiles = targets.where(F.col("shard").between(shards[0], shards[-1])), batches * len(shards)
     meetings = queries.select("column", "batch").distinct().join(targets.select("column", "shard").distinct(), "column")
-    meetings = meetings.withColumn("tile", F.col("batch") * shards + F.col("shard"))
-    left, right = _routed(queries, "batch", meetings, shards), _routed(targets, "shard", meetings, batches)
-    return run_tiles(left, right, partial(sparse_matches, depth=depth), SHARED_MATCHES, batches * shards)
+    tile = F.col("batch").cast("bigint") * len(shards) + F.col("shard") - shards.start
+    meetings = meetings.withColumn("tile", tile)
+    left, right = _routed(queries, "batch", meetings, len(shards)), _routed(targets, "shard", meetings, batches)
+    return run_tiles(left, right, partial(sparse_matches, depth=depth), SHARED_MATCHES, tiles)
 
 
 def _routed(entries: DataFrame, block: str, meetings: DataFrame, copies: int) -> DataFrame:
     """Each column of each block as one list, once for each of the up to ``copies`` tiles that need it."""
-    keys, packed = ["column", block], {"entries": F.sort_array(F.collect_list(F.struct("id", "weight")))}
-    if "carried" in entries.columns:
-        packed["carried"] = F.flatten(F.collect_list("carried"))
-    lists = entries.groupBy(*keys).agg(*[column.alias(name) for name, column in packed.items()])
+    keys, entry = ["column", block], F.struct(*(name for name in ("id", "weight", "floor") if name in entries.columns))
+    lists = entries.groupBy(*keys).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
     if copies <= MAX_COPIES:
-        return lists.join(meetings, keys).select("tile", "column", *packed)
+        return lists.join(meetings, keys).select("tile", "column", "entries")
     relay = part_of("tile", isqrt(copies)).alias("relay")
     relays = lists.join(meetings.groupBy(*keys, relay).agg(F.collect_list("tile").alias("tiles")), keys)
     spread = relays.repartition(task_count(entries.sparkSession), *keys, "relay")
-    return spread.select(F.explode("tiles").alias("tile"), "column", *packed)
+    return spread.select(F.explode("tiles").alias("tile"), "column", "entries")
 
 
-def _champion_matches(entries: DataFrame, count: int, depth: int, sizes: TaskSizes, champions: int) -> DataFrame:
-    """Candidates found through the heaviest entries of each column, then scored in full.
+def _oversized_matches(entries: DataFrame, limit: int) -> DataFrame:
+    """All matches, in both directions, of the few rows too long for one task.
 
-    Each entry meets a bounded number of others, so the work grows in proportion to the matrix. A row carries
-    along its heaviest entries among those left out. Otherwise a column that nearly all rows have would count
-    only for its own champions, and they would crowd out the better candidates.
+    They are summed by shuffle and never stored: the ranking that follows trims them in the task that sums them.
     """
-    heaviest = checkpoint(top_n(entries, ["column"], best_first("weight", then="id"), champions))
-    heaviest_first = F.row_number().over(Window.partitionBy("id").orderBy(*best_first("weight", then="column")))
-    left_out = checkpoint(entries.join(heaviest, ["id", "column"], "left_anti").withColumn("rank", heaviest_first))
-    is_carried = F.col("rank") <= _CARRIED
-    carried = F.collect_list(F.struct("id", "rank", "column", "weight")).alias("carried")
-    targets = heaviest.join(left_out.where(is_carried).groupBy("id").agg(carried), "id", "left")
-
-    shards, batch_size = max(ceil(heaviest.count() / sizes.ratings), 1), sizes.ratings
-    if shards > _MANY_SHARDS:
-        # Rather than visit that many shards, a small batch fetches the champions of just its own columns.
-        shards, batch_size = 1, sizes.ratings // champions + 1
-    batches, shortlist = part_count(entries.sparkSession, count, _SMALLEST_BATCH, batch_size), depth + depth // 5
-    candidates = _block_matches(entries, targets, batches, shards, shortlist)
-    if shards > 1:
-        candidates = top_n(candidates, ["id"], best_first("score", then="target"), shortlist).drop("rank")
-    candidates = checkpoint(candidates)
-
-    uncounted = left_out.where(~is_carried).select("id", "column", "weight").toDF("target", "column", "target_weight")
-    rest = skew_join(candidates.select("id", "target"), uncounted, ["target"]).join(entries, ["id", "column"])
-    parts = candidates.union(rest.select("id", "target", F.col("weight") * F.col("target_weight"), F.lit(1)))
-    totals = [F.sum(name).alias(name) for name in ("score", "shared")]
-    return parts.repartition("id").groupBy("id", "target").agg(*totals)
-
-
-def _oversized_matches(entries: DataFrame, limit: int) -> DataFrame:
-    """All matches, in both directions, of the few rows too long for one task. These are summed by shuffle."""
     giants = entries.where(F.col("size") > limit).select(
         F.col("id").alias("target"), "column", F.col("weight").alias("target_weight")
     )
-    pairs = checkpoint(
-        skew_join(entries, giants, ["column"])
+    pairs = (
+        spread_join(entries, giants, "column", salt_by="id")
         .where(F.col("id") != F.col("target"))
         .groupBy("id", "target", "size")
         .agg(F.sum(F.col("weight") * F.col("target_weight")).alias("score"), F.count("*").alias("shared"))
     )
-    mirrored = pairs.where(F.col("size") <= limit).select("target", "id", "score", "shared")
-    return pairs.drop("size").union(mirrored)
+    directions = F.array(F.struct("id", "target"), F.struct(F.col("target").alias("id"), F.col("id").alias("target")))
+    # Two oversized rows have met in both directions already.
+    needed = F.when(F.col("size") <= limit, 2).otherwise(1)
+    return pairs.select(F.inline(F.slice(directions, 1, needed)), "score", "shared")

@@ -39,8 +39,11 @@ def run_tiles(left: DataFrame, right: DataFrame, kernel: Kernel, schema: str, ti
     def grouped(rows: DataFrame) -> GroupedData:
         # Both sides often stem from one table, and a cogroup cannot tell them apart unless their columns are renewed.
         rows = rows.toDF(*rows.columns)
-        spread = rows.repartitionById(min(tiles, tasks), "tile") if tiles else rows.repartition(tasks, "tile")
-        return spread.groupBy("tile")
+        if tiles is None or tiles >= 2**31:
+            return rows.repartition(tasks, "tile").groupBy("tile")
+        if dict(rows.dtypes)["tile"] != "int":
+            rows = rows.withColumn("tile", F.col("tile").cast("int"))
+        return rows.repartitionById(min(tiles, tasks), "tile").groupBy("tile")
 
     def guarded(left_rows: pa.Table, right_rows: pa.Table) -> pa.Table:
         return kernel(left_rows, right_rows) if left_rows.num_rows and right_rows.num_rows else pa.table({})
@@ -97,5 +100,10 @@ def search_cells(
     return run_tiles(left, right, kernel, MATCHES)
 
 
+def distinct_matches(matches: DataFrame) -> DataFrame:
+    """Each pair once, in however many cells it was found."""
+    return matches.repartition("id").groupBy("id", "target").agg(F.max("score").alias("score"))
+
+
 def _each_of(count: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), count.cast("int") - 1))

@@ -2,27 +2,20 @@
 
 from __future__ import annotations
 
-from functools import partial
-
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.config import TASK_SIZES, TaskSizes
+from marquee.config import DEFAULTS, TASK_SIZES, TaskSizes
 from marquee.functions.scores import TIE_MARGIN, best_first, length, rounded
 from marquee.functions.text import once
-from marquee.kernels.search import dense_matches, nearest_pivots
+from marquee.kernels.hashing import nearest_directions
+from marquee.kernels.search import dense_matches
+from marquee.operators.hashed_search import approximate_matches
 from marquee.operators.joins import skew_join
 from marquee.operators.ordering import number_rows, top_n
-from marquee.operators.tiles import NO_FLOOR, part_of, search_cells, search_shard
+from marquee.operators.tiles import NO_FLOOR, search_cells, search_shard
 from marquee.runtime import checkpoint
 
-# Related movies are looked for around this many pivots, each of which stands for about this many movies.
-PROBED_PIVOTS = 8
-MOVIES_PER_PIVOT = 1024
-# Pivots are sent to every task; at 50 factors, this many take 6.5 MB.
-_MAX_PIVOTS = 16_384
-
 
 def with_zero_vectors(rows: DataFrame, vectors: DataFrame, key: str, width: int) -> DataFrame:
     """Add each row's ``vector``, or zeros where the model has learned none."""
@@ -77,42 +70,22 @@ def _further_visits(queries: DataFrame, found: DataFrame, shelves: DataFrame) ->
 
 
 def latent_similarity(
-    factors: DataFrame, k: int = 10, sizes: TaskSizes = TASK_SIZES, movies_per_pivot: int = MOVIES_PER_PIVOT
+    factors: DataFrame, k: int = 10, sizes: TaskSizes = TASK_SIZES, recall: float = DEFAULTS.recall
 ) -> DataFrame:
     """Each movie's ``k`` most similar movies by the cosine of loadings times singular values.
 
-    The search is exact while the movies fit one task. Beyond that it is approximate: every movie is filed under
-    the nearest of some pivot movies, and looks only under its few nearest pivots.
+    The search is approximate, and finds about the share ``recall`` of the true ones in a catalog of any size.
     """
     scaled = factors.select("movie_id", F.zip_with("loadings", "singular_values", lambda a, b: a * b).alias("vector"))
     direction = F.transform("vector", lambda value: F.zeroifnull(F.try_divide(value, "length")))
-    units = checkpoint(
-        scaled.withColumn("length", once(length("vector"))).select("movie_id", direction).toDF("id", "vector")
-    )
-    queries = units.withColumns({"depth": F.lit(k), "floor": F.lit(NO_FLOOR), "excluded": F.array("id")})
+    units = scaled.withColumn("length", once(length("vector"))).select("movie_id", direction).toDF("id", "vector")
+    fingerprint = F.xxhash64(F.transform("vector", lambda value: F.floor(value * 1e10 + 0.5)))
+    units = checkpoint(units.withColumn("fingerprint", fingerprint))
 
     # Movies of one direction tie with everything, so only their lowest ids can be anyone's neighbour.
-    fingerprint = F.xxhash64(F.transform("vector", lambda value: F.floor(value * 1e10 + 0.5)))
-    candidates = checkpoint(top_n(units.withColumn("fingerprint", fingerprint), ["fingerprint"], ["id"], k + 1))
-    targets, count = candidates.select("id", "vector"), candidates.count()
-    if count <= sizes.vectors:
-        matches = search_shard(queries, units.count(), targets, dense_matches, sizes.vectors)
-    else:
-        visits, members = _around_pivots(units, candidates, min(count // movies_per_pivot + 1, _MAX_PIVOTS), k)
-        matches = search_cells(visits, members, queries, targets, dense_matches, sizes.vectors)
-    pairs = matches.repartition("id").groupBy("id", "target").agg(F.max(rounded("score")).alias("score"))
+    lowest = top_n(units.drop("vector"), ["fingerprint"], ["id"], k + 1).select("id", F.lit(True).alias("eligible"))
+    vectors = checkpoint(units.join(lowest, "id", "left").fillna({"eligible": False}))
+    pairs = approximate_matches(vectors, dense_matches, nearest_directions, k, NO_FLOOR, recall, sizes.vectors)
     nearest = top_n(pairs, ["id"], best_first("score", then="target"), k)
-    return nearest.select("id", "rank", "target", "score").toDF("movie_id", "rank", "neighbour_id", "similarity")
-
-
-def _around_pivots(units: DataFrame, candidates: DataFrame, pivot_count: int, k: int) -> tuple[DataFrame, DataFrame]:
-    """The cells that each movie visits, and those that each candidate is filed under."""
-    lots = candidates.where(F.col("rank") == 1).groupBy(part_of("id", pivot_count))
-    drawn = lots.agg(F.min_by("id", F.hash("id")).alias("id")).join(units, "id")
-    pivots = np.stack(drawn.select("id", "vector").toArrow().sort_by("id")["vector"].to_numpy())
-    assign = partial(nearest_pivots, pivots=pivots, count=PROBED_PIVOTS)
-    placed = checkpoint(units.mapInArrow(assign, "id bigint, pivots array<bigint>"))
-    filed = placed.join(candidates, "id", "left_semi").select("id", F.col("pivots")[0].alias("cell"))
-    # A few movies are filed in every cell, so that even a list drawn from nearly empty cells is full.
-    spares = candidates.orderBy("id").limit(k + 1).select("id", F.explode(F.sequence(F.lit(0), F.lit(len(pivots) - 1))))
-    return placed.select("id", F.explode("pivots").alias("cell")), checkpoint(filed.union(spares).distinct())
+    listed = nearest.select("id", "rank", "target", rounded("score"))
+    return listed.toDF("movie_id", "rank", "neighbour_id", "similarity")

@@ -29,7 +29,7 @@ def content_similarity(spark: SparkSession, data_dir: str, settings: Settings =
 
 
 def content_similarity_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Content neighbours with bounded work per movie, at the price of missing a few."""
+    """Content neighbours without comparing all movies of a genre, at the price of missing a few."""
     return content_similarity(spark, data_dir, APPROXIMATE)
 
 

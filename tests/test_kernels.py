@@ -83,3 +83,12 @@ def test_a_lighter_row_that_ties_after_rounding_wins_by_its_id():
     weights = np.array([[0.5 - 1e-11] + [0.5] * 40])
     block = pa.table({"column": [0], "entries": sparse_rows(weights)})
     assert sparse_matches(block, block, 1)["target"].to_pylist() == [1] + [0] * 40
+
+
+def test_floors_drop_weak_matches_and_skip_hopeless_rows():
+    units = np.array([[0.6, 0.8], [0.8, 0.6], [1.0, 0.0]])
+    targets, floors = pa.table({"column": [0, 1], "entries": sparse_rows(units.T)}), [0.96, 0.0, 1.5]
+    entries = [[(row, column[row], floors[row]) for row in np.flatnonzero(column)] for column in units.T]
+    fields = pa.struct([("id", pa.int64()), ("weight", pa.float64()), ("floor", pa.float64())])
+    found = sparse_matches(pa.table({"column": [0, 1], "entries": pa.array(entries, pa.list_(fields))}), targets, 5)
+    assert_finds(found, units @ units.T, [(0, 1), (1, 0), (1, 2)])
