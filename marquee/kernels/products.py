@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import isqrt
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from marquee.kernels.arrays import to_matrix, to_vectors, unnest
+from marquee.kernels.arrays import noise, to_matrix, to_vectors, unnest
 
 PARTIAL_VECTORS = "id bigint, block int, vector array<double>"
 ROUTED_VECTORS = "id bigint, blocks array<int>, vector array<double>"
@@ -15,19 +17,35 @@ ROUTED_VECTORS = "id bigint, blocks array<int>, vector array<double>"
 _CELLS_AT_ONCE = 4096
 
 
+class Objective(NamedTuple):
+    """What a row's vector is fitted to.
+
+    Without ``confidence``, that is the values of its cells. With it, it is 1 in its cells, with more weight the larger
+    their value, and 0 in all others, for which ``gram`` must be the Gram matrix of all the other side's vectors.
+    """
+
+    regularization: float
+    confidence: float | None = None
+    gram: np.ndarray | float = 0.0
+
+
+def _stacked(order: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Some groups of one size at a time, with a row of cells for each, so that they make one batched matrix product."""
+    starts = np.cumsum(sizes) - sizes
+    for size in np.unique(sizes):
+        alike = np.flatnonzero(sizes == size)
+        for part in np.array_split(alike, min(len(alike), 1 + len(alike) * size // _CELLS_AT_ONCE)):
+            yield part, order[starts[part, None] + np.arange(size)]
+
+
 def _weighted_sums(
     groups: np.ndarray, weights: np.ndarray, matrix: np.ndarray, rows: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The distinct groups and, for each, the sum of ``weight * matrix[row]`` over its cells."""
-    order = np.lexsort((rows, groups))
-    ids, starts, sizes = np.unique(groups[order], return_index=True, return_counts=True)
+    ids, sizes = np.unique(groups, return_counts=True)
     sums = np.empty((len(ids), matrix.shape[1]))
-    # Groups of one size stack into a single batched matrix product.
-    for size in np.unique(sizes):
-        alike = np.flatnonzero(sizes == size)
-        for part in np.array_split(alike, min(len(alike), 1 + len(alike) * size // _CELLS_AT_ONCE)):
-            cells = order[starts[part, None] + np.arange(size)]
-            sums[part] = (weights[cells][:, None, :] @ matrix[rows[cells]])[:, 0]
+    for part, cells in _stacked(np.lexsort((rows, groups)), sizes):
+        sums[part] = (weights[cells][:, None, :] @ matrix[rows[cells]])[:, 0]
     return ids, sums
 
 
@@ -41,19 +59,11 @@ def _partial_vectors(block: pa.Table, ids: np.ndarray, matrix: np.ndarray) -> pa
     return pa.table({"id": ids, "block": pa.repeat(block["tile"][0], len(ids)), "vector": to_vectors(matrix)})
 
 
-def _noise(ids: np.ndarray, width: int) -> np.ndarray:
-    """Numbers from -1 to 1 that depend only on the id. The constants are those of the SplitMix64 generator."""
-    bits = (ids.view(np.uint64)[:, None] * width + np.arange(1, width + 1, dtype=np.uint64)) * 0x9E3779B97F4A7C15
-    bits = (bits ^ (bits >> 30)) * 0xBF58476D1CE4E5B9
-    bits = (bits ^ (bits >> 27)) * 0x94D049BB133111EB
-    return bits.view(np.int64) / 2.0**63
-
-
 def random_product(block: pa.Table, width: int) -> pa.Table:
     """The transposed block times a pseudo-random matrix, which is the same however the blocks are cut."""
     _, rows, columns, values, _ = unnest(block, "cells")
     ids, numbers = np.unique(rows, return_inverse=True)
-    return _partial_vectors(block, *_weighted_sums(columns, values, _noise(ids, width), numbers))
+    return _partial_vectors(block, *_weighted_sums(columns, values, noise(ids, width), numbers))
 
 
 def block_product(block: pa.Table, vectors: pa.Table, transposed: bool) -> pa.Table:
@@ -80,6 +90,34 @@ def gram_product(block: pa.Table, vectors: pa.Table, rotation: np.ndarray, shift
     return _partial_vectors(block, vectors["id"].to_numpy(), basis)
 
 
+def _solutions(equations: np.ndarray, objective: Objective) -> np.ndarray:
+    return np.linalg.solve(equations[:, :, :-1] + objective.gram, equations[:, :, -1:])[:, :, 0]
+
+
+def least_squares(block: pa.Table, vectors: pa.Table, objective: Objective, solved: bool) -> pa.Table:
+    """For each row of the block, its best vector if ``solved``, or else its normal equations, flattened for summing."""
+    _, rows, columns, values, _ = unnest(block, "cells")
+    basis, columns = to_matrix(vectors), _positions(vectors, columns)
+    weights = np.ones(len(values)) if objective.confidence is None else objective.confidence * values
+    targets = values if objective.confidence is None else 1 + weights
+    (ids, sizes), width = np.unique(rows, return_counts=True), basis.shape[1]
+    results = np.empty((len(ids), width if solved else width * (width + 1)))
+    for part, cells in _stacked(np.lexsort((columns, rows)), sizes):
+        known = basis[columns[cells]]
+        equations = known.mT @ np.dstack([known * weights[cells, None], targets[cells]])
+        equations += objective.regularization * cells.shape[1] * np.eye(width, width + 1)
+        results[part] = _solutions(equations, objective) if solved else equations.reshape(len(part), -1)
+    return _partial_vectors(block, ids, results)
+
+
+def solve(batches: Iterator[pa.RecordBatch], objective: Objective) -> Iterator[pa.RecordBatch]:
+    """Replace flattened normal equations by their solution."""
+    for batch in batches:
+        flat = to_matrix(batch)
+        solutions = _solutions(flat.reshape(len(flat), isqrt(flat.shape[1]), -1), objective)
+        yield pa.record_batch({"id": batch["id"], "vector": to_vectors(solutions)})
+
+
 def sum_vectors(partials: pa.Table) -> pa.Table:
     """Add up partial vectors by id, and note the blocks that they came from."""
     ids, blocks = partials["id"].to_numpy(), partials["block"].to_numpy()

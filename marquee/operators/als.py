@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.ml.recommendation import ALS
+from math import sqrt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.config import DEFAULTS, TASK_SIZES
+from marquee.config import DEFAULTS, TASK_SIZES, TaskSizes
 from marquee.functions.scores import dot
+from marquee.kernels.products import Objective
+from marquee.operators.factorization import BlockMatrix
 from marquee.operators.feedback import CLICKED, DISMISSED, WATCHED, reactions
 from marquee.operators.joins import skew_join
-from marquee.operators.ratings import MAX_RATING, MIN_RATING, PAIR, index_matrix
+from marquee.operators.ratings import MAX_RATING, MIN_RATING, PAIR, rating_counts
 from marquee.operators.vector_search import best_unseen, with_zero_vectors
-from marquee.runtime import checkpoint, part_count
+from marquee.runtime import checkpoint, concurrently
 
-_SEED = 7
-_SMALLEST_BLOCK = 25_000
 # A user's or movie's bias is estimated as if it also had this many perfectly average ratings.
 _BIAS_PRIOR = 2.0
 _BIAS_PASSES = 2
@@ -23,23 +24,29 @@ _BIAS_PASSES = 2
 _WATCH_WEIGHT = 3.0
 
 
-def _fit_factors(cells: DataFrame, als: ALS) -> tuple[DataFrame, DataFrame]:
-    """The ``vector`` of every user and of every movie. ALS takes 32-bit ids, so it is given dense indexes."""
-    indexed = checkpoint(index_matrix(cells))
-    size = indexed.count()
-    if not size:
+def fit_factors(
+    cells: DataFrame, n_factors: int, objective: Objective, iterations: int, sizes: TaskSizes = TASK_SIZES
+) -> tuple[DataFrame, DataFrame]:
+    """The ``vector`` of every user and of every movie, each side fitted to the other in turn.
+
+    MLlib's ALS keeps all ratings of a user or movie in one task. Here a long history is spread over many.
+    """
+    cells = checkpoint(cells.select(*PAIR, "rating"))
+    if cells.isEmpty():
         vector = F.array().cast("array<double>").alias("vector")
-        return indexed.select("user_id", vector), indexed.select("movie_id", vector)
-    blocks = part_count(cells.sparkSession, size, _SMALLEST_BLOCK, TASK_SIZES.ratings)
-    model = als.setParams(userCol="user_index", itemCol="movie_index", seed=_SEED).setNumBlocks(blocks).fit(indexed)
+        return cells.select("user_id", vector), cells.select("movie_id", vector)
 
-    def with_ids(factors: DataFrame, side: str) -> DataFrame:
-        ids = indexed.select(f"{side}_id", F.col(f"{side}_index").alias("id")).distinct()
-        return checkpoint(
-            ids.join(factors, "id").select(f"{side}_id", F.col("features").cast("array<double>").alias("vector"))
-        )
+    def packed(rows: DataFrame) -> BlockMatrix:
+        return BlockMatrix(skew_join(rows, rating_counts(rows), ["user_id"], salt_by="movie_id"), sizes)
 
-    return with_ids(model.userFactors, "user"), with_ids(model.itemFactors, "movie")
+    transposed = cells.toDF("movie_id", "user_id", "rating")
+    by_user, by_movie = concurrently(cells.sparkSession, [lambda: packed(cells), lambda: packed(transposed)])
+    start = F.array(*(F.hash("movie_id", F.lit(factor)) / 2**31 / sqrt(n_factors) for factor in range(n_factors)))
+    movies = cells.select("movie_id").distinct().select(F.col("movie_id").alias("id"), start.alias("vector"))
+    for _ in range(iterations):
+        users = checkpoint(by_user.fit_rows(movies, objective))
+        movies = checkpoint(by_movie.fit_rows(users, objective))
+    return users.toDF("user_id", "vector"), movies.toDF("movie_id", "vector")
 
 
 def _attach(pairs: DataFrame, values: DataFrame, side: str, name: str) -> DataFrame:
@@ -83,7 +90,7 @@ def predict_ratings(
         return biased.withColumn("baseline", mean + F.zeroifnull("user_bias") + F.zeroifnull("movie_bias"))
 
     residuals = with_baseline(train).withColumn("rating", F.col("rating") - F.col("baseline"))
-    users, movies = _fit_factors(residuals, ALS(rank=n_factors, regParam=regularization, maxIter=iterations))
+    users, movies = fit_factors(residuals, n_factors, Objective(regularization), iterations)
     known = skew_join(with_baseline(pairs), users.toDF("user_id", "taste"), ["user_id"], "left")
     known = skew_join(known, movies.toDF("movie_id", "traits"), ["movie_id"], "left")
     stars = F.col("baseline") + F.zeroifnull(dot("taste", "traits"))
@@ -108,7 +115,7 @@ def recommend_implicit(
     interest = F.when(action == CLICKED, 1.0).when(action == WATCHED, _WATCH_WEIGHT).otherwise(0.0)
     events = reactions(feedback, movies, action.isin(CLICKED, WATCHED, DISMISSED))
     seen = checkpoint(events.groupBy(*PAIR).agg(F.log1p(F.sum(interest)).alias("rating")))
-    als = ALS(rank=n_factors, implicitPrefs=True, alpha=confidence, regParam=regularization, maxIter=iterations)
-    users, learned = _fit_factors(seen.where(F.col("rating") > 0), als)
+    objective = Objective(regularization, confidence)
+    users, learned = fit_factors(seen.where(F.col("rating") > 0), n_factors, objective, iterations)
     catalog = with_zero_vectors(movies.select("movie_id"), learned, "movie_id", n_factors)
     return best_unseen(users.withColumn("depth", F.lit(k)), catalog, seen.select(*PAIR))

@@ -7,7 +7,6 @@ square matrices about twice as wide as the number of factors ever leave the exec
 
 from __future__ import annotations
 
-import logging
 from functools import partial
 from itertools import pairwise
 from math import ceil
@@ -30,7 +29,6 @@ _SMALLEST_BLOCK = 20_000
 _FAN_IN = 64
 # A direction this much weaker than the strongest is rounding noise, not part of the matrix's rank.
 _NOISE = 1e-12
-_LOG = logging.getLogger(__name__)
 
 
 class BlockMatrix:
@@ -52,15 +50,33 @@ class BlockMatrix:
 
         pieces = F.ceil(F.col("rating_count") / sizes.block)
         block = (part_of("user_id", self._count) + part_of("movie_id", pieces)) % self._count
-        self._cells = cells.select(block.alias("tile"), "user_id", "movie_id", "rating", (pieces == 1).alias("whole"))
+        dealt = cells.select(block.alias("tile"), "user_id", "movie_id", "rating", (pieces == 1).alias("whole"))
         packed = F.collect_list(F.struct("user_id", "movie_id", "rating", "whole")).alias("cells")
-        self._blocks = checkpoint(self._by_tile(self._cells).agg(packed))
+        self._blocks = checkpoint(self._by_tile(dealt).agg(packed))
 
     def times(self, movie_vectors: DataFrame) -> DataFrame:
         """``A X``: for each user ``id``, the sum of rating times ``vector`` over the movies that have one."""
-        needs = self._cells.select("tile", F.col("movie_id").alias("id")).distinct()
         kernel = partial(products.block_product, transposed=False)
-        return self._sum(self._apply(self._blocks, needs.join(movie_vectors, "id"), kernel)).drop("blocks")
+        return self._sum(self._apply_to_needed(self._blocks, movie_vectors, kernel)).drop("blocks")
+
+    def fit_rows(self, movie_vectors: DataFrame, objective: products.Objective) -> DataFrame:
+        """For each user ``id``, the ``vector`` that meets the objective best, given those of all movies.
+
+        A user spread over several blocks is solved from the sum of the blocks' normal equations.
+        """
+        if objective.confidence is not None:
+            triangle = _triangle(movie_vectors, self.tasks)
+            objective = objective._replace(gram=triangle.T @ triangle)
+
+        def fitted(whole: bool) -> DataFrame:
+            kernel = partial(products.least_squares, objective=objective, solved=whole)
+            return self._apply_to_needed(self._rows(whole), movie_vectors, kernel)
+
+        solved = fitted(whole=True).drop("block")
+        if self._has_split_rows:
+            summed = self._sum(fitted(whole=False))
+            solved = solved.union(summed.mapInArrow(partial(products.solve, objective=objective), solved.schema))
+        return solved
 
     def random_sketch(self, width: int) -> DataFrame:
         """``A' R`` for a fixed pseudo-random ``R``: one vector per movie, with the blocks that hold the movie."""
@@ -75,14 +91,24 @@ class BlockMatrix:
         partials = self._apply(self._blocks, _to_blocks(sketch), kernel)
         if self._has_split_rows:
             # A user spread over several blocks needs a sum between the two multiplications.
-            split = self._blocks.withColumn("cells", F.filter("cells", lambda cell: ~cell["whole"]))
-            split = split.where(F.size("cells") > 0)
+            split = self._rows(whole=False)
             users = self._sum(self._apply(split, _to_blocks(sketch), partial(products.block_product, transposed=False)))
             users = checkpoint(_rotate(users, rotation))
             back = self._apply(split, _to_blocks(users), partial(products.block_product, transposed=True))
             partials = partials.unionByName(back)
         return self._sum(partials)
 
+    def _rows(self, whole: bool) -> DataFrame:
+        """The blocks with only the users that they hold whole, or only the others."""
+        if whole and not self._has_split_rows:
+            return self._blocks
+        some = self._blocks.withColumn("cells", F.filter("cells", lambda cell: cell["whole"] == whole))
+        return some.where(F.size("cells") > 0)
+
+    def _apply_to_needed(self, blocks: DataFrame, movie_vectors: DataFrame, kernel: Kernel) -> DataFrame:
+        needs = blocks.select("tile", F.explode(F.array_distinct("cells.movie_id")).alias("id"))
+        return self._apply(blocks, needs.join(movie_vectors, "id"), kernel)
+
     def _by_tile(self, rows: DataFrame) -> GroupedData:
         return rows.repartitionById(self.tasks, "tile").groupBy("tile")
 
@@ -102,18 +128,19 @@ def _rotate(vectors: DataFrame, rotation: np.ndarray) -> DataFrame:
     return vectors.mapInArrow(partial(products.rotate, rotation=rotation), vectors.schema)
 
 
-def _spectrum(vectors: DataFrame, tasks: int) -> tuple[np.ndarray, np.ndarray]:
-    """The singular values of a tall matrix, and the rotation that turns it into its left singular vectors.
-
-    Each task reduces its rows to a small triangle by QR, and triangles are merged in a tree.
-    """
+def _triangle(vectors: DataFrame, tasks: int) -> np.ndarray:
+    """R of a tall matrix's QR decomposition. Each task reduces its rows to a triangle, and those merge in a tree."""
     schema = "vector array<double>"
     triangles = vectors.select("vector").mapInArrow(products.triangular_factor, schema)
     while tasks > _FAN_IN:
         tasks = ceil(tasks / _FAN_IN)
         triangles = triangles.repartition(tasks, "vector").mapInArrow(products.triangular_factor, schema)
-    stacked = np.stack(triangles.toArrow()["vector"].to_numpy())
-    _, values, directions = np.linalg.svd(np.linalg.qr(stacked, mode="r"), full_matrices=False)
+    return np.linalg.qr(np.stack(triangles.toArrow()["vector"].to_numpy()), mode="r")
+
+
+def _spectrum(vectors: DataFrame, tasks: int) -> tuple[np.ndarray, np.ndarray]:
+    """The singular values of a tall matrix, and the rotation that turns it into its left singular vectors."""
+    _, values, directions = np.linalg.svd(_triangle(vectors, tasks), full_matrices=False)
     real = values > values[0] * _NOISE
     return values[real], directions[real].T / values[real]
 
@@ -133,7 +160,8 @@ def fit_svd(
     """Each movie's ``loadings`` on the strongest components, next to their ``singular_values``.
 
     Missing cells count as 0 and nothing is centred. A matrix of lower rank gives fewer components. Passes go
-    on until the relative error of every singular value is estimated to be within ``tolerance``.
+    on until the relative error of every singular value is estimated to be within ``tolerance``. Values that do not
+    settle are an error.
     """
     blocks = BlockMatrix(matrix, sizes)
     if not blocks.size:
@@ -151,7 +179,7 @@ def fit_svd(
             break
         shift = max(shift, (values[-1] + shift) / 2)
     else:
-        _LOG.warning("singular values were still moving after %d passes", _MAX_PASSES)
+        raise ArithmeticError(f"singular values were not within {tolerance:g} after {_MAX_PASSES} passes")
     return _rotate(sketch.drop("blocks"), rotation[:, :n_factors]).select(
         F.col("id").alias("movie_id"),
         F.col("vector").alias("loadings"),
