@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from marquee.functions.json import parse_object
+from marquee.functions.json import json_type, parse_object
 from marquee.functions.text import once, or_empty, parse_string_list
 from marquee.functions.times import parse_date
 from marquee.operators.joins import skew_join
@@ -57,21 +57,34 @@ def parse_pages(pages: DataFrame) -> DataFrame:
         .when(page.isNull(), "page is not a JSON object")
         .when(page["results"].isNull(), "page has no results array")
     )
+    results = F.try_variant_get(F.try_parse_json("payload"), "$.results", "array<variant>")
+    unquoted = F.when(F.get("quoted", "position"), None).otherwise(F.col("entry"))
     entries = (
         pages.withColumn("page", once(parse_object(F.col("payload"), SUPPLIER_PAGE)))
+        .withColumn("quoted", once(F.transform(results, lambda entry: json_type(entry) == "STRING")))
         .withColumns({"reason": page_fault, "payload": F.when(page_fault.isNotNull(), F.col("payload"))})
         .select("*", F.posexplode_outer(page["results"]).alias("position", "entry"))
         .dropna(how="all", subset=["position", "reason"])
-        .withColumn("movie", once(parse_object(F.col("entry"), SUPPLIER_MOVIE)))
+        .withColumn("movie", once(parse_object(unquoted, SUPPLIER_MOVIE)))
+        .withColumn("typed_entry", once(F.try_parse_json(unquoted)))
     )
-    no_title = F.trim(F.coalesce(movie["title"], F.lit(""))) == ""
+
+    def text(name: str) -> Column:
+        nested = json_type(F.try_variant_get("typed_entry", f"$.{name}", "variant")).isin("OBJECT", "ARRAY")
+        return F.when(nested, None).otherwise(movie[name])
+
+    # A double tells whether the count is a number, but cannot hold a large one exactly.
+    exact_votes = F.try_variant_get("typed_entry", "$.vote_count", "bigint")
+    votes = F.coalesce(exact_votes, movie["vote_count"].try_cast("bigint"))
+    no_title = F.trim(F.coalesce(text("title"), F.lit(""))) == ""
     entry_fault = F.when(movie["id"].isNull(), "entry has no integer id").when(no_title, "entry has no title")
     typed = {
         **{name: movie[name] for name in DETAILS},
         "movie_id": movie["id"],
+        "overview": text("overview"),
         "genres": or_empty(movie["genres"]),
         "release_date": parse_date(movie["release_date"]),
-        "vote_count": movie["vote_count"].try_cast("bigint"),
+        "vote_count": F.when(movie["vote_count"].isNotNull(), votes),
         "reason": F.coalesce("reason", entry_fault),
         "raw": F.when(entry_fault.isNotNull(), F.coalesce("entry", "payload")),
     }

@@ -11,9 +11,10 @@ from pyspark.sql.types import StructType
 from marquee.functions.json import event_line, parse_object
 from marquee.functions.text import parse_string_list, terms
 from marquee.functions.times import HOUR, parse_date, parse_instant, period_start, utc_day
+from marquee.operators.catalog import parse_pages
 from marquee.operators.logs import parse_access_log
 from tests.awkward import access_line
-from tests.rows import records
+from tests.rows import at, frame, records, values
 
 
 @pytest.fixture
@@ -114,3 +115,21 @@ def test_an_access_log_line(spark):
         "upstream_ms": 2040.0,
         "reason": None,
     }
+
+
+def test_supplier_entries_keep_large_counts_and_their_json_types(spark):
+    entries = [
+        '{"id": 1, "title": "Many", "vote_count": 9007199254740993}',
+        r'"{\"id\": 2, \"title\": \"Quoted\"}"',
+        '{"id": 3, "title": {"x": 1}}',
+        r'{"id": 4, "title": "{\"x\":1}", "overview": ["a"], "vote_count": "12"}',
+    ]
+    parsed = parse_pages(frame(spark, "catalog_pages", [(1, at(), f'{{"results": [{", ".join(entries)}]}}')]))
+    assert values(parsed.where("reason IS NULL"), "movie_id", "title", "overview", "vote_count") == [
+        (1, "Many", None, 9007199254740993),
+        (4, '{"x":1}', None, None),
+    ]
+    assert values(parsed.dropna(subset="reason"), "position", "reason") == [
+        (1, "entry has no integer id"),
+        (2, "entry has no title"),
+    ]
