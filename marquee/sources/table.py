@@ -10,14 +10,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marquee.operators.joins import narrow
-from marquee.sources.versions import Version, VersionedFolder
+from marquee.sources.versions import Manifest, Version, VersionedFolder
+
+# As a table's ``partition``, this divides it by a hash of its first key column, unseen by readers.
+BY_KEY = "_bucket"
+
+_BUCKETS = 16
+_DELETED = "_deleted"
+_MERGED_AT_ONCE = 8
 
 
 class Table:
     """A table made of published folders: a full copy, followed by the rows appended or upserted since.
 
     A write costs only as much as the rows that it brings. A write with a ``label`` happens at most once,
-    which is how a replayed micro-batch or a resumed job avoids counting anything twice.
+    which is how a replayed micro-batch or a resumed job avoids counting anything twice. Every eight writes are
+    merged into one folder, and every eight of those again, so a reader opens a few dozen after a million writes.
 
     ``key`` identifies a row for upserts and ``partition`` names a column of few values, such as the day,
     that divides the files. Readers need neither: both are recorded with the data.
@@ -29,11 +37,11 @@ class Table:
 
     def exists(self) -> bool:
         """Whether anything has been published."""
-        return bool(self._folder.versions())
+        return self._folder.newest() is not None
 
     def read(self) -> DataFrame:
         """The table as it stands now. Later writes do not change what this DataFrame returns."""
-        return self._resolve(self._published())
+        return self._resolve(self._published()).drop(BY_KEY)
 
     def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Make ``rows`` the whole table, and return them as written."""
@@ -43,10 +51,15 @@ class Table:
         """Add ``rows``, and return them as written."""
         return self._write("append", rows, label)
 
-    def upsert(self, rows: DataFrame, label: str = "") -> DataFrame:
-        """Add ``rows``, one per key, in place of stored rows with their keys, and return them as written."""
+    def upsert(self, rows: DataFrame, label: str = "", delete: DataFrame | None = None) -> DataFrame:
+        """Add ``rows``, one per key, in place of stored rows with their keys, and return them as written.
+
+        The same write takes out the rows with the other keys, and partitions, that ``delete`` lists.
+        """
         if not self.key:
             raise ValueError("an upsert needs a table with a key")
+        if delete is not None:
+            rows = rows.unionByName(delete.withColumn(_DELETED, F.lit(True)), allowMissingColumns=True)
         return self._write("upsert", rows, label)
 
     def insert_new(self, rows: DataFrame, label: str = "") -> DataFrame:
@@ -62,66 +75,107 @@ class Table:
         Rows are compared by the key, or by the columns ``on``. Only the partitions that ``rows`` touch are read,
         or else those given. While the table is empty, the result has no rows and the columns of ``rows``.
         """
-        versions = list(takewhile(lambda version: not label or version.label != label, self._folder.versions()))
-        if not versions:
+        written = self._folder.labelled(label) if label else None
+        live = self._live(written.number - 1 if written else None)
+        if not live:
             return rows.limit(0)
-        stored = self._resolve(versions)
+        stored = self._resolve(live)
         if self.partition:
             if partitions is None:
-                partitions = [row[0] for row in rows.select(self.partition).distinct().collect()]
+                partitions = [row[0] for row in self._partitioned(rows).select(self.partition).distinct().collect()]
             stored = stored.where(F.col(self.partition).isin(*partitions))
-        return narrow(stored, rows, on or self.key)
+        return narrow(stored.drop(BY_KEY), rows, on or self.key)
 
     def compact(self) -> None:
-        """Publish the present content as one full copy, so that readers no longer merge many writes.
+        """Publish the present content as one full copy, so that readers have nothing to merge.
 
         This may run beside the table's writer, whose later writes stay on top of the copy.
         """
-        live = _live(self._published())
+        live = self._published()
         if len(live) > 1:
             manifest = self._folder.manifest(live[-1])
-            self._folder.restate(live[-1], "full", manifest, _writer(self._resolve(live), manifest["partition"]))
+            self._folder.restate(live, "full", manifest, _writer(self._resolve(live), manifest["partition"]))
 
     def superseded_folders(self) -> list[str]:
         """The folders that their owner may remove, which this library never does.
 
-        Those since the last full copy but one are not among them: a replayed micro-batch may still need them.
+        Those that a replay of the last write would read are not among them.
         """
-        older = self._folder.versions()
-        for _ in range(2):
-            older = older[: len(older) - len(_live(older))]
-        return [version.folder for version in older]
+        last = self._published()[-1].number
+        needed = {*self._live(last), *self._live(last - 1)}
+        earlier = [version for version in self._folder.versions() if version.number < last]
+        return [version.folder for version in earlier if version not in needed]
+
+    def _live(self, upto: int | None = None) -> list[Version]:
+        """The fewest folders, oldest first, that make up the table, or made it up after the write ``upto``."""
+        live, older = [], self._folder.newest_first(upto)
+        while version := next(older, None):
+            live.append(version)
+            if version.kind == "full":
+                break
+            if version.first < version.number:
+                older = self._folder.newest_first(version.first - 1)
+        return live[::-1]
 
     def _published(self) -> list[Version]:
-        versions = self._folder.versions()
-        if not versions:
-            raise FileNotFoundError(f"no table has been published at {self._folder.path}")
-        return versions
+        if live := self._live():
+            return live
+        raise FileNotFoundError(f"no table has been published at {self._folder.path}")
+
+    def _partitioned(self, rows: DataFrame) -> DataFrame:
+        if self.partition != BY_KEY:
+            return rows
+        return rows.withColumn(BY_KEY, F.pmod(F.hash(F.col(self.key[0]).cast("string")), F.lit(_BUCKETS)))
 
     def _write(self, kind: str, rows: DataFrame, label: str) -> DataFrame:
-        manifest = {"schema": rows.schema.jsonValue(), "key": self.key, "partition": self.partition}
+        rows = self._partitioned(rows)
+        manifest = {"schema": rows.drop(_DELETED).schema.jsonValue(), "key": self.key, "partition": self.partition}
         version = self._folder.publish(kind, label, manifest, _writer(rows, self.partition))
-        return self._scan([version], rows.schema).drop("version")
-
-    def _scan(self, versions: Sequence[Version], schema: StructType) -> DataFrame:
-        reader = self.spark.read.schema(StructType(list(schema)).add("version", "string"))
-        rows = reader.option("basePath", self._folder.path).parquet(*[version.folder for version in versions])
-        return rows.select(*schema.names, "version")
-
-    def _resolve(self, versions: Sequence[Version]) -> DataFrame:
-        manifest = self._folder.manifest(versions[-1])
-        schema = StructType.fromJson(manifest["schema"])
-        first, *later = _live(versions)
+        if version.number % _MERGED_AT_ONCE == 0:
+            self._merge_up_to(version.number, manifest)
+        return _present(self._scan([version], manifest)).drop(BY_KEY)
+
+    def _merge_up_to(self, number: int, manifest: Manifest) -> None:
+        reach = _MERGED_AT_ONCE
+        while number % (reach * _MERGED_AT_ONCE) == 0:
+            reach *= _MERGED_AT_ONCE
+        run = [version for version in self._live(number) if version.kind != "full" and version.first > number - reach]
+        if len(run) > 1:
+            kind = "append" if all(version.kind == "append" for version in run) else "upsert"
+            rows = self._scan(run, manifest)
+            rows = rows.drop("version") if kind == "append" else _latest(rows, manifest)
+            self._folder.restate(run, kind, manifest, _writer(rows, self.partition))
+
+    def _scan(self, versions: Sequence[Version], manifest: Manifest) -> DataFrame:
+        schema = StructType.fromJson(manifest["schema"]).add(_DELETED, "boolean").add("version", "string")
+        reader = self.spark.read.schema(schema).option("basePath", self._folder.path)
+        return reader.parquet(*[version.folder for version in versions]).select(*schema.names)
+
+    def _resolve(self, live: Sequence[Version]) -> DataFrame:
+        manifest = self._folder.manifest(live[-1])
+        first, *later = live
         appends = list(takewhile(lambda version: version.kind == "append", later))
-        settled = self._scan([first, *appends], schema).drop("version")
+        settled = _present(self._scan([first, *appends], manifest))
         if len(appends) == len(later):
             return settled
-        # With the partition among the keys, a filter on it reaches the files of both sides.
-        key = [name for name in schema.names if name in manifest["key"] or name == manifest["partition"]]
-        values = F.struct(*[name for name in schema.names if name not in key])
-        changes = self._scan(later[len(appends) :], schema)
-        latest = changes.groupBy(*key).agg(F.max_by(values, "version").alias("row")).select(*key, "row.*")
-        return settled.join(changes.select(*key), key, "left_anti").unionByName(latest).select(*schema.names)
+        changes, key = self._scan(later[len(appends) :], manifest), _identity(settled, manifest)
+        unchanged = settled.join(changes.select(*key), key, "left_anti")
+        return unchanged.unionByName(_present(_latest(changes, manifest))).select(*settled.columns)
+
+
+def _identity(rows: DataFrame, manifest: Manifest) -> list[str]:
+    """The key and the partition. With the partition among the keys, a filter on it reaches all the files."""
+    return [name for name in rows.columns if name in manifest["key"] or name == manifest["partition"]]
+
+
+def _latest(changes: DataFrame, manifest: Manifest) -> DataFrame:
+    key = _identity(changes, manifest)
+    values = F.struct(*changes.drop(*key, "version").columns)
+    return changes.groupBy(*key).agg(F.max_by(values, "version").alias("row")).select(*key, "row.*")
+
+
+def _present(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col(_DELETED).isNull()).drop(_DELETED, "version")
 
 
 def _writer(rows: DataFrame, partition: str | None) -> Callable[[str], None]:
@@ -129,8 +183,3 @@ def _writer(rows: DataFrame, partition: str | None) -> Callable[[str], None]:
         return rows.write.parquet
     # Rebalancing gives few files per partition, yet splits a large partition over many tasks.
     return rows.hint("rebalance", partition).write.partitionBy(partition).parquet
-
-
-def _live(versions: Sequence[Version]) -> Sequence[Version]:
-    """The last full copy and everything after it."""
-    return versions[max((at for at, version in enumerate(versions) if version.kind == "full"), default=0) :]

@@ -3,6 +3,8 @@
 Every write goes to a new folder and ends with a marker file. Readers only see marked folders, so a job
 that stops half-way publishes nothing and harms nothing. No step needs a rename, which keeps this safe on
 object stores. One writer at a time is assumed.
+
+Folders are grouped into eras of a few dozen, so that finding the newest never means listing them all.
 """
 
 from __future__ import annotations
@@ -10,24 +12,31 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Callable
+from bisect import bisect_left
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 _MARKER = "_PUBLISHED"
 _MANIFEST = "_manifest.json"
-_RESTATED = "r"
-_PUBLISHED = re.compile(rf"/(version=(\d+){_RESTATED}?-([a-z]+)-(\w*)-\w+)/{_MARKER}")
+_ERA = 64
+# After its number, a name may say that the folder merges the versions from some number on, or restates them all.
+_PUBLISHED = re.compile(rf"/(version=(\d+)(?:m(\d+)|r)?-([a-z]+)-(\w*)-\w+)/{_MARKER}")
 
 Manifest = dict[str, Any]
 
 
 @dataclass(frozen=True)
 class Version:
-    """One published folder. ``label`` names the piece of work that wrote it, and may be empty."""
+    """One published folder, which holds the writes from ``first`` to ``number``.
+
+    ``label`` names the piece of work that wrote it, and may be empty.
+    """
 
+    first: int
     number: int
     kind: str
     label: str
@@ -43,30 +52,35 @@ class VersionedFolder:
         self._files = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
         self.path = self._files.makeQualified(self._path(path)).toString()
 
+    def newest_first(self, upto: int | None = None) -> Iterator[Version]:
+        """The published versions, or those up to a number. Older eras are only listed as they are reached."""
+        for era in range(self._last_era() if upto is None else upto // _ERA, -1, -1):
+            yield from (version for version in reversed(self._listed(era)) if upto is None or version.number <= upto)
+
+    def newest(self, upto: int | None = None) -> Version | None:
+        """The last published version, or the last up to a number."""
+        return next(self.newest_first(upto), None)
+
     def versions(self) -> list[Version]:
         """All published versions, oldest first."""
-        markers = self._files.globStatus(self._path(f"{self.path}/version=*/{_MARKER}"))
-        # The listing crosses to Python as one text; entry by entry, it would take several calls per version.
-        paths = getattr(self._java, "org.apache.hadoop.fs.FileUtil").stat2Paths(markers)
-        listing = getattr(self._java, "org.apache.commons.lang3.ArrayUtils").toString(paths)
-        return [
-            Version(int(number), kind, label, f"{self.path}/{name}")
-            for name, number, kind, label in sorted(_PUBLISHED.findall(listing))
-        ]
+        return [*self.newest_first()][::-1]
+
+    def labelled(self, label: str) -> Version | None:
+        """The recent version with this label. Only recent work is ever repeated."""
+        return next((version for version in islice(self.newest_first(), _ERA) if version.label == label), None)
 
     def publish(self, kind: str, label: str, manifest: Manifest, write: Callable[[str], object]) -> Version:
-        """Let ``write`` fill a new folder and publish it. Work whose label is already there is skipped."""
+        """Let ``write`` fill a new folder and publish it. Work whose label a recent version has is skipped."""
         if not re.fullmatch(r"\w*", label):
             raise ValueError(f"a label may hold only letters, digits and underscores, not {label!r}")
-        versions = self.versions()
-        for version in versions:
-            if label and version.label == label:
-                return version
-        return self._publish(versions[-1].number + 1 if versions else 1, "", kind, label, manifest, write)
+        if label and (done := self.labelled(label)):
+            return done
+        number = newest.number + 1 if (newest := self.newest()) else 1
+        return Version(number, number, kind, label, self._publish(number, f"-{kind}-{label}", manifest, write))
 
-    def restate(self, version: Version, kind: str, manifest: Manifest, write: Callable[[str], object]) -> Version:
-        """Publish a folder that ranks directly after ``version``, and so before anything published meanwhile."""
-        return self._publish(version.number, _RESTATED, kind, "", manifest, write)
+    def restate(self, run: list[Version], kind: str, manifest: Manifest, write: Callable[[str], object]) -> None:
+        """Publish one folder for a run of versions. It ranks directly after them, before any published meanwhile."""
+        self._publish(run[-1].number, "r-full-" if kind == "full" else f"m{run[0].first}-{kind}-", manifest, write)
 
     def manifest(self, version: Version) -> Manifest:
         """What the writer of a version recorded about it."""
@@ -80,14 +94,31 @@ class VersionedFolder:
         """Whether a file or folder is there."""
         return self._files.exists(self._path(path))
 
-    def _publish(
-        self, number: int, suffix: str, kind: str, label: str, manifest: Manifest, write: Callable[[str], object]
-    ) -> Version:
-        folder = f"{self.path}/version={number:010d}{suffix}-{kind}-{label}-{uuid.uuid4().hex[:8]}"
+    def _last_era(self) -> int:
+        def is_missing(era: int) -> bool:
+            return not self.exists(f"{self.path}/era={era}")
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2 + 1, key=is_missing) - 1
+
+    def _listed(self, era: int) -> list[Version]:
+        markers = self._files.globStatus(self._path(f"{self.path}/era={era}/version=*/{_MARKER}"))
+        # The listing crosses to Python as one text; entry by entry, it would take several calls per version.
+        paths = getattr(self._java, "org.apache.hadoop.fs.FileUtil").stat2Paths(markers)
+        listing = getattr(self._java, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return [
+            Version(int(first or number), int(number), kind, label, f"{self.path}/era={era}/{name}")
+            for name, number, first, kind, label in sorted(_PUBLISHED.findall(listing))
+        ]
+
+    def _publish(self, number: int, suffix: str, manifest: Manifest, write: Callable[[str], object]) -> str:
+        folder = f"{self.path}/era={number // _ERA}/version={number:010d}{suffix}-{uuid.uuid4().hex[:8]}"
         write(folder)
         self._put(f"{folder}/{_MANIFEST}", json.dumps(manifest))
         self._put(f"{folder}/{_MARKER}", "")
-        return Version(number, kind, label, folder)
+        return folder
 
     def _put(self, path: str, text: str) -> None:
         stream = self._files.create(self._path(path), False)

@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.functions.times import utc_day
-from marquee.sources.table import Table
+from marquee.sources.table import BY_KEY, Table
 
 DAY = "day"
 
 # Tables that are written bit by bit, with their key and partition. All others are replaced whole.
 _INCREMENTAL = {
     "catalog": (["movie_id"], None),
-    "ratings": (["user_id", "movie_id"], None),
+    "ratings": (["user_id", "movie_id"], BY_KEY),
+    "cached_lists": (["user_id"], None),
     "feedback": (["event_id"], DAY),
     "requests": (["line_id"], DAY),
     "recommendation_events": (["line_id"], DAY),

@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from marquee.plans.feedback import load_feedback, store_feedback
+from marquee.sources import table as tables
+from marquee.sources import versions
 from marquee.sources.database import URL_SETTING, Database, open_database
 from marquee.sources.inputs import read_files, read_input
 from marquee.sources.table import Table
@@ -88,6 +90,36 @@ def test_a_write_during_compaction_is_not_lost(table, rows, monkeypatch):
     assert values(table.read(), "id", "text") == [(1, "meanwhile"), (2, "b")]
 
 
+def test_an_upsert_can_delete_and_a_deleted_key_can_return(table, rows):
+    table.replace(rows((1, 1, "a"), (2, 2, "b"), (3, 1, "c")))
+    assert values(table.upsert(rows((4, 1, "d")), delete=rows((1, 1, ""), (2, 2, "")).drop("text")), "id") == [(4,)]
+    for text in "uvwxyz":
+        table.upsert(rows((2, 2, text)))
+    assert values(table.read(), "id", "text") == [(2, "z"), (3, "c"), (4, "d")]
+
+
+def test_a_long_series_of_writes_is_read_from_few_folders_and_listings(table, rows, monkeypatch):
+    monkeypatch.setattr(versions, "_ERA", 4)
+    monkeypatch.setattr(tables, "_MERGED_AT_ONCE", 2)
+    for number in range(33):
+        (table.append if number < 5 else table.upsert)(rows((number % 5, 1, str(number))), f"batch{number}")
+    listed, eras = VersionedFolder._listed, []
+    monkeypatch.setattr(VersionedFolder, "_listed", lambda folder, era: eras.append(era) or listed(folder, era))
+    found = table.read()
+    assert values(found, "text") == [(str(number),) for number in range(28, 33)]
+    assert eras == [8, 0] and len(found.inputFiles()) == 2
+    assert values(table.matching(rows((1, 1, "")), "batch31"), "text") == [("26",)]
+
+
+def test_a_table_divided_by_key_reads_only_the_buckets_asked_for(spark, rows, tmp_path):
+    table = Table(spark, str(tmp_path), ["id"], tables.BY_KEY)
+    written = table.replace(rows(*((number, 0, "") for number in range(200))))
+    assert written.columns == table.read().columns == [*COLUMNS]
+    found = table.matching(rows((5, 0, "")))
+    assert values(found, "id") == [(5,)]
+    assert "PartitionFilters: [isnotnull(_bucket" in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_missing_table_is_named(table):
     with pytest.raises(FileNotFoundError, match="a table"):
         table.read()
