@@ -53,3 +53,8 @@ def movie_feedback(feedback: DataFrame, movies: DataFrame) -> DataFrame:
 def reactions(feedback: DataFrame, movies: DataFrame, wanted: Column) -> DataFrame:
     """The valid events about catalog movies that meet a condition."""
     return movie_feedback(feedback.where(wanted), movies).where(F.col("movie_id").isNotNull())
+
+
+def dismissals(feedback: DataFrame, movies: DataFrame) -> DataFrame:
+    """The users and the movies that they dismissed, at any time. Nothing undoes a dismissal."""
+    return reactions(feedback, movies, F.col("action") == DISMISSED).select(*ratings.PAIR)

@@ -50,7 +50,7 @@ def exclude_liked(candidates: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def user_depths(profiles: DataFrame, wanted: Column) -> DataFrame:
     """The ``depth`` that each user's list needs for every request to keep ``wanted`` movies besides its likes."""
-    return profiles.groupBy("user_id").agg(F.max(wanted + F.size("liked")).alias("depth"))
+    return profiles.groupBy("user_id", "seen_count").agg(F.max(wanted + F.size("liked")).alias("depth"))
 
 
 def hand_out(profiles: DataFrame, user_lists: DataFrame, places: Column) -> DataFrame:
@@ -63,31 +63,31 @@ def hand_out(profiles: DataFrame, user_lists: DataFrame, places: Column) -> Data
 
 
 def walk_chart(audience: Audience, chart: DataFrame, page_size: int = _PAGE_SIZE) -> DataFrame:
-    """For each request, the first ``k`` movies of a chart that its user has not rated and it does not like.
+    """For each request, the first ``k`` movies of a chart that its user has not seen and it does not like.
 
     ``chart`` numbers movies from 1 in ``place``; its other columns are passed on. The chart is read in pages,
-    and counting a user's ratings per page tells which places to try, even if they have rated nearly everything.
+    and counting a user's seen movies per page tells which places to try, even if they have seen nearly everything.
     """
     profiles, place, depth = audience.profiles, F.col("place"), F.col("depth")
     users = user_depths(profiles, F.col("k"))
-    own = skew_join(audience.ratings, users, ["user_id"], salt_by="movie_id")
-    rated = (
+    own = skew_join(audience.seen, users, ["user_id"], salt_by="movie_id")
+    seen = (
         skew_join(own, chart.select("movie_id", "place"), ["movie_id"], salt_by="user_id")
-        .where(place <= depth + F.col("rating_count"))
+        .where(place <= depth + F.col("seen_count"))
         .select("user_id", "depth", "place")
     )
-    marks = checkpoint(stack([rated, users]))
+    marks = checkpoint(stack([seen, users.drop("seen_count")]))
     page_start = F.zeroifnull(F.floor((place - 1) / page_size) * page_size).alias("start")
-    pages = marks.groupBy("user_id", "depth", page_start).agg(F.count("place").alias("rated"))
+    pages = marks.groupBy("user_id", "depth", page_start).agg(F.count("place").alias("seen"))
 
     # A page's stretch runs up to the user's next page with ratings, or until the list must be full.
     in_order = Window.partitionBy("user_id").orderBy("start")
-    end = F.least(F.lead("start").over(in_order), depth + F.sum("rated").over(in_order))
-    stretches = pages.withColumn("end", end).where(F.col("end") - F.col("start") > F.col("rated"))
+    end = F.least(F.lead("start").over(in_order), depth + F.sum("seen").over(in_order))
+    stretches = pages.withColumn("end", end).where(F.col("end") - F.col("start") > F.col("seen"))
     tried = stretches.select("user_id", "depth", F.explode(F.sequence(F.col("start") + 1, "end")).alias("place"))
-    unrated = top_n(tried.join(marks, ["user_id", "place"], "left_anti"), ["user_id"], ["place"], depth)
+    unseen = top_n(tried.join(marks, ["user_id", "place"], "left_anti"), ["user_id"], ["place"], depth)
 
-    user_lists = skew_join(unrated, chart, ["place"], salt_by="user_id").drop("depth")
+    user_lists = skew_join(unseen, chart, ["place"], salt_by="user_id").drop("depth")
     offered = hand_out(profiles, user_lists, F.col("k") + F.size("liked"))
     return top_n(offered, ["request_id"], ["place"], F.col("k")).drop("place")
 

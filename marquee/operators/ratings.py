@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.config import DEFAULTS
-from marquee.operators.joins import narrow, skew_join
+from marquee.operators.joins import skew_join
 from marquee.operators.ordering import dense_index, number_rows
 from marquee.runtime import checkpoint, concurrently
 
@@ -28,9 +28,8 @@ def current_ratings(ratings: DataFrame) -> DataFrame:
 
 
 def newer_ratings(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The incoming ratings that change the stored ones: new pairs, later ratings, or higher ones of equal time."""
-    incoming, before = checkpoint(current_ratings(incoming)), F.col("before")
-    concerned = narrow(stored, incoming, PAIR).select(*PAIR, F.struct("ts", "rating").alias("before"))
+    """Of two tables of current ratings, the incoming ones that are new, later, or higher at the same time."""
+    concerned, before = stored.select(*PAIR, F.struct("ts", "rating").alias("before")), F.col("before")
     return (
         incoming.join(concerned, PAIR, "left")
         .where(before.isNull() | (F.struct("ts", "rating") > before))

@@ -11,7 +11,7 @@ from marquee.config import DEFAULTS, Settings
 from marquee.functions.text import failed_checks, or_empty
 from marquee.operators.catalog import resolve_titles
 from marquee.operators.joins import narrow, skew_join
-from marquee.operators.ratings import has_ratings, rating_counts
+from marquee.operators.ratings import PAIR, has_ratings, rating_counts
 from marquee.runtime import checkpoint
 
 # The length of a list when the request names none, and the longest that it may ask for.
@@ -93,31 +93,40 @@ class Audience:
     """Whom to recommend for. Recommenders read this, and not all ratings, so a small batch stays small.
 
     ``profiles`` has one row per request: ``request_id``, ``user_id``, the list length ``k``, the ids of the
-    ``liked`` movies, ``preferred_genres`` and ``rating_count``. ``ratings`` has the counted ratings of its users.
+    ``liked`` movies, ``preferred_genres``, ``rating_count`` and ``seen_count``. ``ratings`` has the counted ratings of
+    its users, and ``seen`` the movies, each once, that must stay out of a user's lists: those rated or dismissed.
     """
 
     profiles: DataFrame
     ratings: DataFrame
+    seen: DataFrame
 
     def where(self, condition: Column) -> Audience:
         """The part whose users meet a condition on ``user_id`` or ``rating_count``."""
-        return Audience(self.profiles.where(condition), self.ratings.where(condition))
+        return Audience(self.profiles.where(condition), self.ratings.where(condition), self.seen.where(condition))
 
 
-def build_audience(valid: DataFrame, movies: DataFrame, counted: DataFrame) -> Audience:
-    """Look up the liked titles and the ratings behind valid requests."""
+def build_audience(
+    valid: DataFrame, movies: DataFrame, counted: DataFrame, dismissed: DataFrame | None = None
+) -> Audience:
+    """Look up the liked titles, the ratings and any ``dismissed`` pairs of user and movie behind valid requests."""
     ratings = checkpoint(narrow(counted.drop("ts"), valid, ["user_id"]))
+    seen = ratings.drop("rating")
+    if dismissed is not None:
+        unrated = narrow(dismissed.select(*PAIR), valid, ["user_id"]).distinct().join(ratings, PAIR, "left_anti")
+        seen = seen.unionByName(checkpoint(user_activity(unrated, ratings)))
+    counts = seen.groupBy("user_id", "rating_count").agg(F.count("*").alias("seen_count"))
     likes = liked_movies(valid, movies).groupBy("request_id").agg(F.collect_set("movie_id").alias("liked"))
-    active = user_activity(valid.drop("liked_movies"), ratings)
+    active = skew_join(valid.drop("liked_movies"), counts, ["user_id"], "left")
     profiles = active.join(likes, "request_id", "left").select(
         "request_id",
         "user_id",
         F.col("num_recommendations").alias("k"),
         F.coalesce("liked", F.array().cast("array<bigint>")).alias("liked"),
         F.array_distinct("preferred_genres").alias("preferred_genres"),
-        "rating_count",
+        *(F.zeroifnull(name).alias(name) for name in ("rating_count", "seen_count")),
     )
-    return Audience(checkpoint(profiles), ratings)
+    return Audience(checkpoint(profiles), ratings, seen)
 
 
 def lead_quota(settings: Settings) -> Column:

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.json import event_line
+from marquee.functions.json import event_line, json_line
 from marquee.functions.text import or_empty
+from marquee.functions.times import utc_clock
 
 SCORES = ("similarity_score", "predicted_rating", "collab_score", "popularity_score")
 ITEM_FIELDS = ("title", "vote_average", "genres", "overview", "recommendation_reason", "section", *SCORES)
@@ -88,3 +89,12 @@ def build_responses(heads: DataFrame, items: DataFrame, key: str, model_version:
         metadata.alias("metadata"),
         F.col("ts").alias("timestamp"),
     )
+
+
+def response_lines(responses: DataFrame, key: str) -> DataFrame:
+    """Each document of ``build_responses`` as a ``response`` line of JSON, with its main figures and its ``event``."""
+    clock, ts = utc_clock("timestamp").alias("timestamp"), F.col("timestamp").alias("ts")
+    document = json_line("user_id", "strategy", "recommendations", "metadata", clock)
+    flat = responses.select(key, "user_id", "strategy", "metadata.*", document.alias("response"), ts)
+    logged = recommendation_event_log(flat.withColumn("num_recommendations", F.col("total_recommendations")))
+    return logged.select(key, "user_id", "strategy", "total_recommendations", "model_version", "response", "event")

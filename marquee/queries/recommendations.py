@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,28 +11,39 @@ from pyspark.sql import functions as F
 from marquee.config import APPROXIMATE, DEFAULTS, Settings
 from marquee.examples.most_fans import MostFans
 from marquee.operators import als
+from marquee.operators.joins import stack
 from marquee.operators.ratings import has_ratings
 from marquee.operators.requests import COLLABORATIVE, HYBRID, POPULARITY, Audience, valid_requests
 from marquee.plans import serving, training
 from marquee.plans.full_run import FullRun
 from marquee.queries.common import new_warehouse, unfitted_model
 from marquee.recommenders import collaborative, content
-from marquee.recommenders.router import Router
+from marquee.recommenders.model import ALL_TABLES
+from marquee.recommenders.router import Router, route
+from marquee.runtime import concurrently
 from marquee.sources.inputs import read_input, read_inputs
 
 # When the cache is refreshed, and where the feedback that the implicit model learns from ends, unless given.
 REFRESH_TIME = datetime(2025, 7, 1, tzinfo=UTC)
 LEARNING_END = datetime(2025, 6, 28, tzinfo=UTC)
 
+# The components whose loss is rehearsed, with the table that holds each.
+OPTIONAL_COMPONENTS = {
+    "item_similarity": "item_similarity",
+    "user_similarity": "user_similarity",
+    "content_similarity": "content_similarity",
+    "fit_svd": "factors",
+}
+
 _PICK = ("request_id", "rank", "user_id", "movie_id")
 
 
-def _audience(router: Router, data_dir: str) -> Audience:
-    return router.audience(valid_requests(read_input(router.model.spark, data_dir, "rec_requests")))
+def _routed(spark: SparkSession, data_dir: str) -> tuple[Router, Audience]:
+    return route(valid_requests(read_input(spark, data_dir, "rec_requests")), unfitted_model(spark, data_dir))
 
 
-def _lists_of(strategy: str, router: Router, data_dir: str, *extras: str) -> DataFrame:
-    return router.rank(_audience(router, data_dir), strategy).select(*_PICK, *extras)
+def _lists_of(strategy: str, router: Router, audience: Audience, *extras: str) -> DataFrame:
+    return router.rank(audience, strategy).select(*_PICK, *extras)
 
 
 def recommend(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -45,32 +57,63 @@ def recommend_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend(spark, data_dir, APPROXIMATE)
 
 
+def recommend_without_dismissed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The routed lists, with the next best movies in place of those that the user dismissed."""
+    requests, feedback = read_inputs(spark, data_dir, "rec_requests", "feedback")
+    lists = serving.answer_requests(requests, unfitted_model(spark, data_dir), new_warehouse(spark), feedback)
+    return lists.select("request_id", "rank", "user_id", "strategy", "movie_id")
+
+
+def serve_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The response document and the analytics event of every valid request, from a saved model."""
+    out = new_warehouse(spark)
+    model = training.train_model(*read_inputs(spark, data_dir, "movies", "ratings"), training.model_store(out))
+    return serving.serve_responses(read_input(spark, data_dir, "rec_requests"), model, out)
+
+
+def serve_degraded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every request would get if the saved model were ``missing`` one of its optional components."""
+    store, requests = training.model_store(new_warehouse(spark)), read_input(spark, data_dir, "rec_requests")
+    whole = training.train_model(*read_inputs(spark, data_dir, "movies", "ratings"), store)
+    versions = {
+        component: store.save(whole, tuple(name for name in ALL_TABLES if name != table))
+        for component, table in OPTIONAL_COMPONENTS.items()
+    }
+
+    def serve(component: str) -> DataFrame:
+        lists = serving.answer_requests(requests, store.load(versions[component], fallback=True), new_warehouse(spark))
+        columns = ("request_id", "rank", "user_id", "routed_strategy", "strategy", "degraded", "movie_id")
+        return lists.select(F.lit(component).alias("missing"), *columns)
+
+    return stack(concurrently(spark, [partial(serve, component) for component in versions]))
+
+
 def recommend_cold_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lists of new users: trending in their genres, then trending overall."""
-    return _lists_of(POPULARITY, Router(unfitted_model(spark, data_dir)), data_dir, "source", "popularity_score")
+    return _lists_of(POPULARITY, *_routed(spark, data_dir), "source", "popularity_score")
 
 
 def recommend_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lists of users with some history: a blend of collaborative, content and popularity scores."""
-    return _lists_of(HYBRID, Router(unfitted_model(spark, data_dir)), data_dir, "source", "score")
+    return _lists_of(HYBRID, *_routed(spark, data_dir), "source", "score")
 
 
 def recommend_diverse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lists of experienced users: mainly collaborative, with content picks for variety."""
-    return _lists_of(COLLABORATIVE, Router(unfitted_model(spark, data_dir)), data_dir, "source")
+    return _lists_of(COLLABORATIVE, *_routed(spark, data_dir), "source")
 
 
 def custom_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lists of new users when an outside algorithm, which counts fans, takes over their route."""
-    router = Router(unfitted_model(spark, data_dir)).register(POPULARITY, MostFans())
-    return _lists_of(POPULARITY, router, data_dir, "fans")
+    router, audience = _routed(spark, data_dir)
+    return _lists_of(POPULARITY, router.register(POPULARITY, MostFans()), audience, "fans")
 
 
 def recommend_content(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every valid request, the movies closest in content to those that its user liked."""
     model = unfitted_model(spark, data_dir)
-    lists = content.recommend_content(_audience(Router(model), data_dir), model)
-    return lists.select(*_PICK, "similarity_score", "seed_movie_id")
+    audience = Router(model).audience(valid_requests(read_input(spark, data_dir, "rec_requests")))
+    return content.recommend_content(audience, model).select(*_PICK, "similarity_score", "seed_movie_id")
 
 
 def recommend_user_cf(spark: SparkSession, data_dir: str) -> DataFrame:

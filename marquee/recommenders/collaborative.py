@@ -1,6 +1,7 @@
 """Collaborative filtering: lists for users, drawn from what everybody rated.
 
 Each function takes in ``rated`` all counted ratings of the users to serve, and ranks the other catalog movies.
+Where more than the rated movies must be left out, ``seen`` lists them all.
 """
 
 from __future__ import annotations
@@ -10,11 +11,15 @@ from pyspark.sql import functions as F
 
 from marquee.functions.scores import best_first
 from marquee.operators.factorization import user_coordinates
-from marquee.operators.joins import narrow, skew_join
+from marquee.operators.joins import narrow, skew_join, spread_join
 from marquee.operators.ordering import top_n
 from marquee.operators.ratings import PAIR
+from marquee.operators.tiles import part_of
 from marquee.operators.vector_search import best_unseen, with_zero_vectors
 from marquee.recommenders.model import Model
+from marquee.runtime import task_count
+
+_RATINGS_PER_PIECE = 1024
 
 
 def _in_catalog(rows: DataFrame, model: Model) -> DataFrame:
@@ -27,7 +32,7 @@ def _best_unrated(scored: DataFrame, rated: DataFrame, k: int, *scores: str) ->
     return best.select("user_id", "rank", "movie_id", *scores)
 
 
-def recommend_user_cf(rated: DataFrame, model: Model, k: int = 10) -> DataFrame:
+def recommend_user_cf(rated: DataFrame, model: Model, k: int = 10, seen: DataFrame | None = None) -> DataFrame:
     """The movies that a user's neighbours rate best.
 
     ``collab_score`` is the neighbours' mean rating, weighted by similarity, and ``support`` the sum of the weights.
@@ -37,26 +42,32 @@ def recommend_user_cf(rated: DataFrame, model: Model, k: int = 10) -> DataFrame:
     opinions = _in_catalog(narrow(opinions, neighbours, ["neighbour_id"]), model)
     support = F.sum("similarity")
     scored = (
-        skew_join(opinions, neighbours, ["neighbour_id"])
+        spread_join(opinions, neighbours, "neighbour_id", salt_by="movie_id")
         .groupBy(*PAIR)
         .agg((F.sum(F.col("similarity") * F.col("rating")) / support).alias("collab_score"), support.alias("support"))
     )
-    return _best_unrated(scored, rated, k, "collab_score", "support")
+    return _best_unrated(scored, rated if seen is None else seen, k, "collab_score", "support")
 
 
 def recommend_item_cf(rated: DataFrame, model: Model, k: int = 10) -> DataFrame:
     """The neighbours of a user's rated movies, by the ``score`` that sums similarity times the user's rating."""
-    seeds = rated.select("user_id", F.col("movie_id").alias("seed_id"), "rating")
+    piece = part_of("movie_id", F.ceil(F.col("rating_count") / _RATINGS_PER_PIECE)).alias("piece")
+    seeds = rated.select("user_id", piece, F.col("movie_id").alias("seed_id"), "rating")
     neighbours = model.item_similarity.select("movie_id", "neighbour_id", "similarity")
+    neighbours = _in_catalog(neighbours.toDF("seed_id", "movie_id", "similarity"), model)
+    lists = neighbours.groupBy("seed_id").agg(F.collect_list(F.struct("movie_id", "similarity")).alias("neighbours"))
+    # A rating travels with one list. Lists are unpacked where the user's other ratings are, so most sums end there.
     scored = (
-        skew_join(seeds, _in_catalog(neighbours.toDF("seed_id", "movie_id", "similarity"), model), ["seed_id"])
+        skew_join(seeds, lists, ["seed_id"], salt_by="user_id")
+        .repartition(task_count(model.spark), "user_id", "piece")
+        .select("user_id", "rating", F.inline("neighbours"))
         .groupBy(*PAIR)
         .agg(F.sum(F.col("similarity") * F.col("rating")).alias("score"))
     )
     return _best_unrated(scored, rated, k, "score")
 
 
-def recommend_svd(rated: DataFrame, model: Model, k: int | DataFrame = 10) -> DataFrame:
+def recommend_svd(rated: DataFrame, model: Model, k: int | DataFrame = 10, seen: DataFrame | None = None) -> DataFrame:
     """The movies with the highest ``predicted_rating``, reconstructed from the latent factors.
 
     That is a ranking score, not a number of stars. ``k`` may be a table with a ``depth`` for each user.
@@ -67,5 +78,5 @@ def recommend_svd(rated: DataFrame, model: Model, k: int | DataFrame = 10) -> Da
     return best_unseen(
         with_zero_vectors(depths, user_coordinates(rated, model.factors), "user_id", width),
         with_zero_vectors(model.catalog.select("movie_id"), loadings, "movie_id", width),
-        rated.select(*PAIR),
+        (rated if seen is None else seen).select(*PAIR),
     ).withColumnRenamed("score", "predicted_rating")

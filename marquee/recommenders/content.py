@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.scores import SCALE, best_first
-from marquee.operators.joins import skew_join
+from marquee.operators.joins import skew_join, spread_join
 from marquee.operators.lists import exclude_liked, exclude_seen, hand_out
 from marquee.operators.ordering import top_n
 from marquee.operators.ratings import PAIR
@@ -25,29 +25,39 @@ def recommend_content(audience: Audience, model: Model, limit: int | None = None
     places = F.lit(limit) if limit else F.col("k")
     order = best_first("similarity_score", then="movie_id")
     # However the seen movies fall, a list is full before any one seed has offered more neighbours than this.
-    profiles = audience.profiles.withColumn("reach", places + F.size("liked") + F.col("rating_count"))
+    profiles = audience.profiles.withColumn("reach", places + F.size("liked") + F.col("seen_count"))
     liking, silent = profiles.where(F.size("liked") > 0), profiles.where(F.size("liked") == 0)
 
     liked_seeds = liking.select("request_id", "user_id", "k", "reach", F.explode("liked").alias("seed_movie_id"))
-    unseen = exclude_seen(_offers(liked_seeds, model), audience.ratings)
+    unseen = exclude_seen(_offers(liked_seeds, model, "request_id"), audience.seen)
     # A request has only as many candidates as its likes have neighbours, so one task can take them all.
     closest = _closest(unseen.repartition("request_id"), "request_id", "user_id", "k")
     by_likes = top_n(exclude_liked(closest, liking), ["request_id"], order, places)
 
-    favourites = audience.ratings.where(F.col("rating") >= model.settings.liked_rating)
     users = silent.groupBy("user_id").agg(F.max("reach").alias("reach"))
-    rated_seeds = skew_join(favourites, users, ["user_id"], salt_by="movie_id")
-    offers = _offers(rated_seeds.withColumnRenamed("movie_id", "seed_movie_id"), model)
-    unrated = _closest(offers, "user_id").join(audience.ratings, PAIR, "left_anti")
+    rated_seeds = skew_join(_favourites(audience, model), users, ["user_id"], salt_by="movie_id")
+    offers = _offers(rated_seeds.withColumnRenamed("movie_id", "seed_movie_id"), model, "user_id")
+    unrated = _closest(offers, "user_id").join(audience.seen, PAIR, "left_anti")
     by_ratings = hand_out(silent, top_n(unrated, ["user_id"], order, limit or MAX_COUNT), places)
     return by_likes.unionByName(by_ratings)
 
 
-def _offers(seeds: DataFrame, model: Model) -> DataFrame:
+def content_seeds(audience: Audience, model: Model) -> DataFrame:
+    """The ids of all movies whose neighbours ``recommend_content`` will ask for."""
+    silent = audience.profiles.where(F.size("liked") == 0).select("user_id").distinct()
+    rated = skew_join(_favourites(audience, model), silent, ["user_id"], "left_semi", salt_by="movie_id")
+    return rated.select("movie_id").union(audience.profiles.select(F.explode("liked")))
+
+
+def _favourites(audience: Audience, model: Model) -> DataFrame:
+    return audience.ratings.where(F.col("rating") >= model.settings.liked_rating)
+
+
+def _offers(seeds: DataFrame, model: Model, owner: str) -> DataFrame:
     """The neighbours of each seed, as far as its ``reach``."""
     pairs = model.content_similarity.select("movie_id", "rank", "neighbour_id", "similarity")
     neighbours = pairs.toDF("seed_movie_id", "nearness", "movie_id", "similarity_score")
-    return skew_join(seeds, neighbours, ["seed_movie_id"]).where(F.col("nearness") <= F.col("reach"))
+    return spread_join(seeds, neighbours, "seed_movie_id", salt_by=owner).where(F.col("nearness") <= F.col("reach"))
 
 
 def _closest(offers: DataFrame, *keys: str) -> DataFrame:

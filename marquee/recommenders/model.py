@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import logging
 import threading
 from collections.abc import Callable, Mapping
+from copy import copy
 from dataclasses import asdict, replace
 from functools import partial
 from typing import Any
@@ -34,6 +36,8 @@ CATALOG_TABLES = (
 RATING_TABLES = ("ratings", "user_similarity", "item_similarity", "factors")
 ALL_TABLES = CATALOG_TABLES + RATING_TABLES
 
+_LOG = logging.getLogger(__name__)
+
 
 class ModelUnavailable(RuntimeError):
     """There is no complete model where one was expected."""
@@ -49,6 +53,8 @@ class Model:
 
     Tables are fitted when they are first read, so a job pays only for those that it uses. ``tables`` supplies
     some or all of them ready-made, and an input that nothing is left to fit from may be ``None``.
+
+    A loaded model knows where its tables are ``stored``, and which of them are ``missing``.
     """
 
     def __init__(
@@ -61,6 +67,10 @@ class Model:
     ) -> None:
         self.settings, self.version = settings, version
         self._movies, self._history, self._tables = movies, history, dict(tables or {})
+        self.stored: dict[str, dict[str, Any]] = {}
+        self.missing: frozenset[str] = frozenset()
+        self._focus: dict[str, DataFrame] = {}
+        self._focused_tables: dict[str, DataFrame] = {}
         self._locks: dict[str, threading.Lock] = {}
         self.spark = next(rows for rows in (movies, history, *self._tables.values()) if rows is not None).sparkSession
 
@@ -103,7 +113,8 @@ class Model:
     @_table
     def content_similarity(self) -> DataFrame:
         """Each movie's neighbours by content."""
-        return content_similarity(self.item_features, self.catalog, self.settings)
+        seeds = self._focus.get("content_similarity")
+        return content_similarity(self.item_features, self.catalog, self.settings, seeds=seeds)
 
     @_table
     def ratings(self) -> DataFrame:
@@ -118,7 +129,7 @@ class Model:
     @_table
     def user_similarity(self) -> DataFrame:
         """Each user's neighbours by taste."""
-        return rating_similarity.user_similarity(self.matrix, self.settings)
+        return rating_similarity.user_similarity(self.matrix, self.settings, users=self._focus.get("user_similarity"))
 
     @_table
     def item_similarity(self) -> DataFrame:
@@ -137,7 +148,23 @@ class Model:
     def with_history(self, history: DataFrame) -> Model:
         """A model of other ratings that keeps what this one has learned from the catalog."""
         kept = {name: rows for name, rows in self._tables.items() if name in CATALOG_TABLES}
-        return Model(self._movies, history, self.settings, kept)
+        model = Model(self._movies, history, self.settings, kept)
+        model.stored = {name: place for name, place in self.stored.items() if name in kept}
+        return model
+
+    def focused_on(self, users: DataFrame, seeds: DataFrame) -> Model:
+        """A view for one audience, which searches neighbours only for these user and movie ids.
+
+        Neighbour tables that this model has already, and all its other tables, are shared. A view cannot be saved.
+        """
+        view = copy(self)
+        view._focus, view._focused_tables = {"user_similarity": users, "content_similarity": seeds}, {}
+        return view
+
+    @property
+    def is_whole(self) -> bool:
+        """Whether the neighbour tables cover all users and movies."""
+        return not self._focus
 
     def variant(self, keep: tuple[str, ...], **changes: Any) -> Model:
         """A model with changed settings that shares the tables in ``keep``, on which they have no bearing."""
@@ -145,10 +172,13 @@ class Model:
 
     def _fitted(self, fit: Callable[[Model], DataFrame]) -> DataFrame:
         name = fit.__name__
+        if name in self.missing:
+            raise ModelUnavailable(f"model version {self.version} lacks its table {name}")
         with self._locks.setdefault(name, threading.Lock()):
-            if name not in self._tables:
-                self._tables[name] = checkpoint(fit(self))
-            return self._tables[name]
+            tables = self._focused_tables if name in self._focus and name not in self._tables else self._tables
+            if name not in tables:
+                tables[name] = checkpoint(fit(self))
+            return tables[name]
 
 
 class ModelStore:
@@ -159,38 +189,64 @@ class ModelStore:
 
     def latest_version(self) -> int | None:
         """The number of the newest published model, if there is one."""
-        return max((version.number for version in self._folder.versions()), default=None)
+        return newest.number if (newest := self._folder.newest()) else None
 
     def save(self, model: Model, tables: tuple[str, ...] = ALL_TABLES, label: str = "") -> int:
-        """Fit what is still missing, publish the model and return its version. A ``label`` is saved only once."""
+        """Fit what is still missing, publish the model and return its version. A ``label`` is saved only once.
+
+        Tables that were loaded from this store are not written again. The new version refers to their folders.
+        """
+        if not model.is_whole:
+            raise ValueError("a model that is focused on one audience cannot be saved")
         manifest: dict[str, Any] = {"settings": asdict(model.settings), "tables": {}}
+        root = f"{self._folder.path}/"
 
         def write_table(folder: str, name: str) -> None:
-            rows = getattr(model, name)
-            rows.write.parquet(f"{folder}/{name}")
-            manifest["tables"][name] = {"schema": rows.schema.jsonValue(), "rows": rows.count()}
+            place = model.stored.get(name)
+            if place is None or not place["folder"].startswith(root):
+                rows = getattr(model, name)
+                rows.write.parquet(f"{folder}/{name}")
+                place = {"folder": f"{folder}/{name}", "schema": rows.schema.jsonValue(), "rows": rows.count()}
+            manifest["tables"][name] = place | {"folder": place["folder"].removeprefix(root)}
 
         def write(folder: str) -> None:
             concurrently(self._spark, [partial(write_table, folder, name) for name in tables])
 
         return self._folder.publish("model", label, manifest, write).number
 
-    def load(self, version: int | None = None, tables: tuple[str, ...] = ALL_TABLES) -> Model:
-        """Load a version, by default the newest, after checking that each table has all of its rows."""
-        published = [found for found in self._folder.versions() if version in (None, found.number)]
-        if not published:
+    def load(self, version: int | None = None, tables: tuple[str, ...] = ALL_TABLES, fallback: bool = False) -> Model:
+        """Load a version, by default the newest, after checking that each table has all of its rows.
+
+        An incomplete model is refused. With ``fallback`` its damaged tables are logged and listed as ``missing``
+        instead, and the router serves popular movies wherever it would need them.
+        """
+        published = self._folder.newest(version)
+        if published is None or version not in (None, published.number):
             wanted = "model" if version is None else f"model version {version}"
             raise ModelUnavailable(f"no {wanted} has been published at {self._folder.path}; train one first")
-        folder, manifest = published[-1].folder, self._folder.manifest(published[-1])
-
-        def read_table(name: str) -> DataFrame:
-            saved = manifest["tables"].get(name)
-            if saved is None or not self._folder.exists(f"{folder}/{name}"):
-                raise ModelUnavailable(f"the model at {folder} lacks its table {name}")
-            rows = self._spark.read.schema(StructType.fromJson(saved["schema"])).parquet(f"{folder}/{name}")
-            if rows.count() != saved["rows"]:
-                raise ModelUnavailable(f"the table {name} of the model at {folder} is incomplete")
-            return rows
-
-        loaded = dict(zip(tables, concurrently(self._spark, [partial(read_table, name) for name in tables])))
-        return Model(None, None, Settings.from_dict(manifest["settings"]), loaded, published[-1].number)
+        manifest = self._folder.manifest(published)
+        stored = {
+            name: place | {"folder": f"{self._folder.path}/{place['folder']}"}
+            for name, place in manifest["tables"].items()
+        }
+
+        def read_table(name: str) -> DataFrame | None:
+            complaint = f"the model at {published.folder} lacks its table {name}"
+            if name in stored and self._folder.exists(stored[name]["folder"]):
+                reader = self._spark.read.schema(StructType.fromJson(stored[name]["schema"]))
+                rows = reader.parquet(stored[name]["folder"])
+                if rows.count() == stored[name]["rows"]:
+                    return rows
+                complaint = f"the table {name} of the model at {published.folder} is incomplete"
+            if not fallback:
+                raise ModelUnavailable(complaint)
+            _LOG.warning(complaint)
+            return None
+
+        read = zip(tables, concurrently(self._spark, [partial(read_table, name) for name in tables]))
+        loaded = {name: rows for name, rows in read if rows is not None}
+        if not loaded:
+            raise ModelUnavailable(f"the model at {published.folder} lacks all of its tables")
+        model = Model(None, None, Settings.from_dict(manifest["settings"]), loaded, published.number)
+        model.stored, model.missing = {name: stored[name] for name in loaded}, frozenset(tables).difference(loaded)
+        return model

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from marquee.operators.catalog import attach_metadata
 from marquee.operators.joins import skew_join, stack
+from marquee.operators.ratings import has_ratings
 from marquee.operators.requests import COLLABORATIVE, HYBRID, POPULARITY, Audience, build_audience, strategy
 from marquee.operators.responses import SCORES, project_recommendations
-from marquee.recommenders.model import Model
+from marquee.recommenders.content import content_seeds
+from marquee.recommenders.model import Model, ModelUnavailable
 from marquee.recommenders.strategies import recommend_cold_start, recommend_diverse, recommend_hybrid
 from marquee.runtime import concurrently
 
@@ -31,6 +33,10 @@ WORDING = {
 }
 OTHER_WORDING = ("Recommended for you", "Chosen for you")
 
+# The tables of the model that every strategy reads, and those that only some do.
+ESSENTIAL_TABLES = frozenset({"catalog", "overviews", "ratings", "chart", "genre_charts"})
+STRATEGY_TABLES = {HYBRID: {"user_similarity", "content_similarity"}, COLLABORATIVE: {"factors", "content_similarity"}}
+
 
 class Algorithm(Protocol):
     """What the router and the evaluation accept. Anything with this method can take part in both."""
@@ -51,48 +57,69 @@ class BuiltIn:
 
 
 class Router:
-    """Serves requests from one model, with one algorithm per strategy."""
+    """Serves requests from one model, with one algorithm per strategy.
+
+    Where the model was loaded without a table, the strategies that need it are degraded to that of new users.
+    """
 
     def __init__(self, model: Model) -> None:
+        if lost := sorted(model.missing & ESSENTIAL_TABLES):
+            raise ModelUnavailable(f"model version {model.version} cannot serve anyone without {', '.join(lost)}")
         self.model = model
         built_in = {POPULARITY: recommend_cold_start, HYBRID: recommend_hybrid, COLLABORATIVE: recommend_diverse}
         self._rankers = {name: BuiltIn(rank).train(model) for name, rank in built_in.items()}
+        self._degraded = {name for name, tables in STRATEGY_TABLES.items() if tables & model.missing}
 
     def register(self, name: str, algorithm: Algorithm) -> Router:
         """Train an algorithm and let it take over the strategy of this name."""
         if name not in self._rankers:
             raise ValueError(f"unknown strategy {name!r}; choose from {', '.join(self._rankers)}")
         self._rankers[name] = algorithm.train(self.model)
+        self._degraded.discard(name)
         return self
 
-    def audience(self, valid: DataFrame) -> Audience:
-        """The audience that valid requests make."""
-        return build_audience(valid, *self.model.prepare("catalog", "ratings").values())
+    def audience(self, valid: DataFrame, dismissed: DataFrame | None = None) -> Audience:
+        """The audience that valid requests make. The ``dismissed`` pairs of user and movie stay out of its lists."""
+        return build_audience(valid, *self.model.prepare("catalog", "ratings").values(), dismissed)
+
+    def serving_strategy(self) -> Column:
+        """The strategy that answers the row's user."""
+        routed = strategy(self.model.settings)
+        return F.when(routed.isin(*self._degraded), POPULARITY).otherwise(routed)
 
     def rank(self, audience: Audience, *strategies: str) -> DataFrame:
-        """The lists, with their ``strategy``, of the requests that have one of these strategies; by default of all."""
+        """The lists of the requests that are routed to one of these strategies; by default of all requests.
+
+        Each row has its ``routed_strategy``, the ``strategy`` that served it, and whether it is ``degraded``.
+        """
+        routed = strategy(self.model.settings)
 
         def serve(name: str) -> DataFrame:
-            lists = self._rankers[name](audience.where(strategy(self.model.settings) == name))
-            return lists.withColumn("strategy", F.lit(name))
+            served = POPULARITY if name in self._degraded else name
+            labels = {"routed_strategy": F.lit(name), "strategy": F.lit(served), "degraded": F.lit(served != name)}
+            return self._rankers[served](audience.where(routed == name)).withColumns(labels)
 
-        lists = concurrently(self.model.spark, [partial(serve, name) for name in strategies or self._rankers])
-        return stack(lists)
+        names = strategies or sorted(name for (name,) in audience.profiles.select(routed).distinct().collect())
+        return stack(concurrently(self.model.spark, [partial(serve, name) for name in names or [POPULARITY]]))
 
     def recommend(self, audience: Audience) -> DataFrame:
-        """All lists as users see them: with movie details, a section and a reason."""
+        """All lists as users see them: with movie details, a section and a reason.
+
+        Those of an incomplete model also keep ``routed_strategy`` and ``degraded``.
+        """
         lists, catalog = self.rank(audience), self.model.catalog
         optional = {"source": "string", "seed_movie_id": "bigint", **dict.fromkeys(SCORES, "double")}
         absent = {name: F.lit(None).cast(kind) for name, kind in optional.items() if name not in lists.columns}
-        # Most picks have no seed. They look up their own movie, because null keys would all meet in one task.
-        lists = lists.withColumns(absent).withColumn("because_of", F.coalesce("seed_movie_id", "movie_id"))
-        seeds = catalog.select(F.col("movie_id").alias("because_of"), F.col("title").alias("seed_title"))
-        because = F.when(F.col("seed_movie_id").isNotNull(), F.concat(F.lit("Because you liked "), "seed_title"))
-        worded = skew_join(lists, seeds, ["because_of"]).withColumns(
-            {"section": _wording(0), "recommendation_reason": F.coalesce(because, _wording(1))}
-        )
+        worded = lists.withColumns(absent).withColumns({"section": _wording(0), "recommendation_reason": _wording(1)})
+        if "seed_movie_id" not in absent:
+            # The few picks that have a seed are stored already, so only they are read again and look up its title.
+            seeds = catalog.select(F.col("movie_id").alias("seed_movie_id"), F.col("title").alias("seed_title"))
+            seeded = skew_join(worded.dropna(subset="seed_movie_id"), seeds, ["seed_movie_id"])
+            explained = seeded.withColumn("recommendation_reason", F.concat(F.lit("Because you liked "), "seed_title"))
+            worded = stack([worded.where(F.col("seed_movie_id").isNull()), explained])
         items = attach_metadata(worded, catalog.join(self.model.overviews, "movie_id"))
-        return project_recommendations(items, "request_id", "rank", "user_id", "strategy", "movie_id")
+        marks = ("routed_strategy", "degraded") if self.model.missing else ()
+        return project_recommendations(items, "request_id", "rank", "user_id", "strategy", *marks, "movie_id")
 
 
 def _wording(part: int) -> Column:
@@ -100,11 +127,25 @@ def _wording(part: int) -> Column:
     return F.coalesce(*known, F.lit(OTHER_WORDING[part]))
 
 
-def recommend(valid: DataFrame, model: Model) -> DataFrame:
-    """Answer valid requests with the built-in strategies."""
-    router = Router(model)
-    # Content neighbours take the longest chain of jobs, so an unfitted model starts on them at once.
-    lists, _ = concurrently(
-        model.spark, [lambda: router.recommend(router.audience(valid)), lambda: model.content_similarity]
-    )
-    return lists
+def route(valid: DataFrame, model: Model, dismissed: DataFrame | None = None) -> tuple[Router, Audience]:
+    """The audience of valid requests, and a router with the built-in strategies for just that audience.
+
+    A model without neighbour tables then searches only for the users and seeds that these requests need.
+    """
+    audience, routed = Router(model).audience(valid, dismissed), strategy(model.settings)
+    blended = audience.profiles.where((routed == HYBRID) & has_ratings(model.settings.min_neighbour_ratings))
+    seeds = content_seeds(audience.where(routed != POPULARITY), model)
+    return Router(model.focused_on(blended.select("user_id"), seeds)), audience
+
+
+def recommend(valid: DataFrame, model: Model, dismissed: DataFrame | None = None) -> DataFrame:
+    """Answer valid requests with the built-in strategies, leaving out any ``dismissed`` pairs of user and movie."""
+
+    def answer() -> DataFrame:
+        router, audience = route(valid, model, dismissed)
+        return router.recommend(audience)
+
+    if model.version is not None:
+        return answer()
+    # These head the longest chains of jobs and do not depend on the requests, so an unsaved model starts on them.
+    return concurrently(model.spark, [answer, lambda: model.prepare("item_features", "factors", "chart")])[0]

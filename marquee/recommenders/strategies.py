@@ -8,13 +8,14 @@ the rest of the catalog.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.scores import best_first
-from marquee.operators.joins import skew_join
+from marquee.operators.joins import skew_join, stack
 from marquee.operators.lists import (
     concat_sections,
     exclude_liked,
@@ -63,23 +64,31 @@ def recommend_content_first(audience: Audience, model: Model) -> DataFrame:
 
 def _compose(audience: Audience, model: Model, **sections: Section) -> DataFrame:
     """Lists made of the given sections, in order, and filled up with trending movies."""
-
-    def compute(section: Section) -> DataFrame:
-        return checkpoint(section(audience, model))
-
-    sections = {**sections, "trending": recommend_trending}
-    ranked = concurrently(model.spark, [partial(compute, section) for section in sections.values()])
-    return limit_recommendations(concat_sections(dict(zip(sections, ranked))))
+    ranked = concurrently(model.spark, [partial(section, audience, model) for section in sections.values()])
+    picks = checkpoint(limit_recommendations(concat_sections(dict(zip(sections, ranked)))))
+
+    # Only short lists ask for more. They pass over what they hold already as they do over liked movies.
+    held = picks.groupBy("request_id").agg(F.collect_list("movie_id").alias("held"))
+    listed = F.zeroifnull(F.array_size("held"))
+    lacking = {"listed": listed, "k": F.col("k") - listed, "liked": F.concat("liked", F.coalesce("held", F.array()))}
+    profiles = audience.profiles.join(held, "request_id", "left").withColumns(lacking)
+    short = checkpoint(profiles.where("k > 0").drop("held"))
+    if short.isEmpty():
+        return picks
+    trending = recommend_trending(replace(audience, profiles=short), model)
+    filling = trending.join(short.select("request_id", "listed"), "request_id")
+    placed = {name: F.col(name) + F.col("listed") for name in ("rank", "k")} | {"source": F.lit("trending")}
+    return stack([picks, filling.withColumns(placed).drop("listed")])
 
 
 def _genre_picks(audience: Audience, model: Model) -> DataFrame:
     profiles, quota = audience.profiles, lead_quota(model.settings)
     # However the seen movies fall, this many places of a genre's chart hold enough unseen ones.
-    reach = (quota + F.size("liked") + F.col("rating_count")).alias("reach")
+    reach = (quota + F.size("liked") + F.col("seen_count")).alias("reach")
     genres = profiles.select("request_id", "user_id", "k", reach, F.explode("preferred_genres").alias("genre"))
     places = genres.withColumn("place", F.explode(F.sequence(F.lit(1), "reach")))
     offered = skew_join(places, model.genre_charts, ["genre", "place"])
-    unseen = exclude_liked(exclude_seen(offered, audience.ratings), profiles).repartition("request_id")
+    unseen = exclude_liked(exclude_seen(offered, audience.seen), profiles).repartition("request_id")
     pooled = unseen.select("request_id", "user_id", "k", "movie_id", "popularity_score").distinct()
     return top_n(pooled, ["request_id"], trending_order(), quota)
 
@@ -90,7 +99,7 @@ def _blended_picks(audience: Audience, model: Model) -> DataFrame:
     by_taste, by_content = concurrently(
         model.spark,
         [
-            lambda: checkpoint(hand_out(audience.profiles, recommend_user_cf(rated, model, depth), F.lit(depth))),
+            lambda: hand_out(audience.profiles, recommend_user_cf(rated, model, depth, audience.seen), F.lit(depth)),
             lambda: recommend_content(audience, model, depth),
         ],
     )
@@ -112,5 +121,5 @@ def _blended_picks(audience: Audience, model: Model) -> DataFrame:
 
 def _factor_picks(audience: Audience, model: Model) -> DataFrame:
     quota = lead_quota(model.settings)
-    user_lists = recommend_svd(audience.ratings, model, user_depths(audience.profiles, quota))
+    user_lists = recommend_svd(audience.ratings, model, user_depths(audience.profiles, quota), audience.seen)
     return top_n(hand_out(audience.profiles, user_lists, quota + F.size("liked")), ["request_id"], ["rank"], quota)

@@ -10,14 +10,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from marquee import Model, ModelStore, ModelUnavailable, Router, Settings, recommend
+from marquee.config import TaskSizes
 from marquee.examples.most_fans import MostFans
+from marquee.operators.content_similarity import content_similarity
 from marquee.operators.lists import concat_sections, limit_recommendations, walk_chart
+from marquee.operators.rating_similarity import user_similarity
 from marquee.operators.requests import valid_requests
 from marquee.operators.responses import SCORES
 from marquee.plans.serving import refresh_recommendations
 from marquee.plans.training import describe_model
 from marquee.queries import recommendations
+from marquee.queries.common import unfitted_model
 from marquee.queries.statements import statement, with_definitions
+from marquee.runtime import checkpoint
 from marquee.sources.inputs import read_input, read_inputs
 from tests.awkward import NOW, awkward_tables
 from tests.compare import assert_matches_sql, assert_same_rows, connect
@@ -71,6 +76,21 @@ def test_approximate_search_misses_nothing_in_small_tables(spark, answers, awkwa
     assert_same_rows(recommendations.recommend_approx(spark, awkward_dir), answers)
 
 
+def test_lists_from_approximate_neighbours_differ_but_little(spark, medium_dir):
+    exact, sizes = unfitted_model(spark, medium_dir), TaskSizes(vectors=64)
+    rough = Settings(approximate=True, recall=0.8)
+    tables = exact.prepare("catalog", "ratings", "chart") | {
+        "user_similarity": checkpoint(user_similarity(exact.matrix, rough, sizes)),
+        "content_similarity": checkpoint(content_similarity(exact.item_features, exact.catalog, rough, sizes)),
+    }
+    audience = Router(exact).audience(valid_requests(read_input(spark, medium_dir, "rec_requests")))
+    wanted, found = (
+        set(values(Router(model).rank(audience, "hybrid"), "request_id", "movie_id"))
+        for model in (exact, Model(None, None, tables=tables))
+    )
+    assert len(found) == len(wanted) and 0.7 * len(wanted) <= len(found & wanted) < len(wanted)
+
+
 def test_a_saved_model_has_every_component(model, awkward_dir):
     connection, exact = connect(awkward_dir), DenseModel(model.matrix)
     sizes = dict(values(describe_model(model), "component", "row_count"))
@@ -128,7 +148,11 @@ def test_a_refresh_recomputes_only_what_is_stale(spark, model, answers, awkward_
         return {user_id: entry for user_id, *entry in values(table, "user_id", "outcome", "cached_at", "titles")}
 
     assert refresh(model) == expected
+    written = out["cached_lists"].read().inputFiles()
+    changes = spark.read.parquet(*(path for path in written if "-upsert-" in path)).dropna(subset="titles")
+    assert changes.count() == sum(outcome != "fresh" for outcome, *_ in expected.values())
     assert refresh(None) == {user_id: ["fresh", *entry] for user_id, (_, *entry) in expected.items()}
+    assert out["cached_lists"].read().inputFiles() == written
 
 
 def test_serving_without_a_model_fails_clearly(spark, tmp_path):

@@ -10,9 +10,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import StreamingQuery
 
-from marquee import ModelStore
+from marquee import ModelStore, Table
 from marquee.queries.statements import statement
 from marquee.sources.inputs import read_input, read_inputs, stream_input, stream_lines
+from marquee.sources.schemas import INPUTS
 from marquee.sources.versions import VersionedFolder
 from marquee.sources.warehouse import DAY
 from marquee.streaming import clicks, feedback, monitoring, serving
@@ -84,6 +85,23 @@ def test_late_ratings_do_not_displace_newer_ones(spark, rough_ride, follow, out,
     assert_matches_sql(out["ratings"].read(), statement("merge_feedback"), awkward_dir)
 
 
+def test_the_files_that_a_batch_reads_stay_level(spark, landing, out, monkeypatch):
+    for number in range(30):
+        deliver(landing, "api_calls", [(number, at(seconds=number), "one", "client", "/", 200, 1.0)])
+    matching, files = Table.matching, []
+
+    def counted(*arguments):
+        stored = matching(*arguments)
+        files.append(len(stored.inputFiles()))
+        return stored
+
+    monkeypatch.setattr(Table, "matching", counted)
+    calls = spark.readStream.schema(INPUTS["api_calls"]).option("maxFilesPerTrigger", 1)
+    monitoring.track_windows(calls.parquet(str(landing / "api_calls.parquet")), out).awaitTermination()
+    assert values(out["windowed_metrics"].read(), "requests") == [(30,)]
+    assert len(files) == 30 and max(files) <= 9
+
+
 def test_counters_survive_restarts(rough_ride, follow, out, awkward_dir):
     rough_ride(lambda: monitoring.track_counters(follow("api_calls"), out), ["api_calls"], "counters")
     assert_matches_sql(out["counters"].read(), statement("stream_metrics"), awkward_dir)
@@ -171,3 +189,6 @@ def test_a_running_stream_switches_to_the_retrained_model(spark, landing, follow
         query.stop()
     served = out["served_lists"].read().groupBy("request_id", "model_version", "strategy").count()
     assert values(served, *served.columns) == [(1, 1, "popularity", 10), (2, 2, "hybrid", 10)]
+    first, second = store.load(1), store.load(2)
+    assert second.content_similarity.inputFiles() == first.content_similarity.inputFiles()
+    assert second.factors.inputFiles() != first.factors.inputFiles()
