@@ -48,7 +48,7 @@ def _visits(distinct: DataFrame, hashing: Hashing) -> DataFrame:
 
 
 def _close_pairs(rows: dict[str, np.ndarray], units: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """Within each tile, every row at home and every row that is close to it. Across two parts, only pairs that span them."""
+    """Each tile's pairs of a row at home and a row close to it. Where two parts meet, only those that span them."""
     found = []
     for start, end in pairwise([*np.flatnonzero(np.diff(rows["tile"], prepend=-1)), len(units)]):
         hosts = start + np.flatnonzero(rows["home"][start:end])
@@ -105,7 +105,8 @@ def _links(distinct: DataFrame, hashing: Hashing, threshold: float, tile_vectors
     """Cells are counted on ids alone. Vectors only travel to those with someone at home and someone else there."""
     visits = _visits(distinct, hashing)
     cells = visits.groupBy("cell").agg(F.count("*").alias("visitors"), F.bool_or("home").alias("inhabited"))
-    busy = cells.where("inhabited AND visitors > 1").select("cell", F.ceil(F.col("visitors") / tile_vectors).alias("parts"))
+    parts = F.ceil(F.col("visitors") / tile_vectors).alias("parts")
+    busy = cells.where("inhabited AND visitors > 1").select("cell", parts)
     loaded = skew_join(visits, busy, ["cell"]).join(distinct.drop("digest"), "vec_id")
 
     def link(batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[tuple]:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from marquee.runtime import task_count
+from marquee.runtime import split_skewed_joins, task_count
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 4 * 2**20
@@ -50,6 +50,7 @@ def look_up(rows: DataFrame, key: Column, table: DataFrame, name: str) -> DataFr
 
     The join has shuffles of its own, so adaptive execution is free to split a hot key over many tasks.
     """
+    split_skewed_joins(rows.sparkSession)
     (other,) = free_names(rows, f"{name}_key")
     entries = table.select(F.col("key").alias(other), F.col("value").alias(name))
     return rows.join(entries, key.eqNullSafe(F.col(other)), "left").drop(other)

@@ -29,6 +29,7 @@ from marquee.llm.set_relations import Entry, Family, make_family, probe_list, si
 from marquee.llm.shingle_sets import ordered_sets
 from marquee.llm.text import boundaries, nest
 from marquee.operators.joins import skew_join
+from marquee.operators.ordering import top_n
 from marquee.runtime import checkpoint, task_count
 
 _INDEX_FIELDS = ("shingle", "size", "anchored", "position")
@@ -80,8 +81,8 @@ def _gather(firsts: DataFrame, sizes: JoinSizes) -> DataFrame:
     load = F.sum(F.col("weight").cast("decimal(20, 9)"))
     crowds = chosen.groupBy("anchor").agg(F.least(F.ceil(load), F.count("*")).cast("long").alias("parts"))
 
-    part = F.pmod(F.xxhash64("doc_id"), F.col("parts"))
-    members = skew_join(chosen, crowds, ["anchor"]).select("doc_id", "anchor", part.alias("part"), F.lit(0).alias("guest"))
+    part = F.pmod(F.xxhash64("doc_id"), F.col("parts")).alias("part")
+    members = skew_join(chosen, crowds, ["anchor"]).select("doc_id", "anchor", part, F.lit(0).alias("guest"))
     every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
     guests = crowds.where("parts > 1").select("anchor", "anchor", every_part, F.lit(1))
     return skew_join(members.union(guests), firsts.select("doc_id", "size", "shared"), ["doc_id"])
@@ -161,7 +162,7 @@ def _candidates(families: DataFrame, side: Column, threshold: Fraction, sizes: J
 def _with_sets(pairs: DataFrame, families: DataFrame) -> DataFrame:
     """Both families of every pair. The pairs are dealt out evenly, however many of them one family is in."""
     for name in ("left", "right"):
-        pairs = skew_join(pairs, families.select(F.col("family").alias(name), F.col("sets").alias(f"{name}_sets")), [name])
+        pairs = skew_join(pairs, families.select("family", "sets").toDF(name, f"{name}_sets"), [name])
     return pairs.repartition(task_count(pairs.sparkSession), "left", "right").select("left_sets", "right_sets")
 
 
@@ -201,7 +202,8 @@ def jaccard_components(
     def connect(batch: pa.RecordBatch) -> Iterator[tuple]:
         return (spanning_links(left, right) for left, right, _ in _similar_ids(batch, ratio))
 
-    between = map_batches(_with_sets(_candidates(families, side, ratio, sizes), families), connect, "src long, dst long")
+    pairs = _with_sets(_candidates(families, side, ratio, sizes), families)
+    between = map_batches(pairs, connect, "src long, dst long")
     within = families.select(F.inline(F.arrays_zip("ids", "roots")))
     components = connected_components(copies.union(within).union(between)).withColumnRenamed("node", "doc_id")
     grouped = sets.select("doc_id", F.col("size").alias("n_shingles")).join(components, "doc_id", "left")
@@ -209,7 +211,7 @@ def jaccard_components(
 
 
 def jaccard_pairs(docs: DataFrame, width: int = 5, threshold: float = 0.8, sizes: JoinSizes = JoinSizes()) -> DataFrame:
-    """``left_id``, the higher ``right_id`` and ``jaccard`` of similar documents, as ``jaccard_components`` defines them.
+    """``left_id``, the higher ``right_id`` and ``jaccard`` of documents that ``jaccard_components`` calls similar.
 
     Documents with equal sets are only paired with the first of them, which stands for them in all other pairs. Every
     link between different sets is listed, so use ``jaccard_components`` where near copies come in large groups.
@@ -231,7 +233,5 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     """The rows of ``docs`` that have the lowest id of their ``jaccard_components``, one for each, with all columns."""
     leaders = jaccard_components(docs, width, threshold).where("doc_id = component_id").select("doc_id")
     (place,) = free_names(docs, "place")
-    ranked = docs.join(leaders, "doc_id", "left_semi").withColumn(
-        place, F.expr("row_number() OVER (PARTITION BY doc_id ORDER BY text DESC)")
-    )
-    return ranked.where(F.col(place) == 1).select(*columns_except(docs, ()))
+    kept = top_n(docs.join(leaders, "doc_id", "left_semi"), ["doc_id"], [F.desc("text")], 1, place)
+    return kept.select(*columns_except(docs, ()))

@@ -9,11 +9,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.frames import annotate, whole_text
 from marquee.llm.text import LETTER, byte_classes, class_table, flatten, nest, runs
+from marquee.operators.ordering import top_n
 
 UNDETERMINED = "und"
 
@@ -103,14 +104,13 @@ class LanguageIdentifier:
         rates = F.create_map(*(F.lit(x) for lang, count in counts for x in (lang, 2 * documents_per_language / count)))
         draw = F.pmod(F.xxhash64(F.coalesce(F.col("doc_id").cast("string"), "text")), F.lit(2**53)) / 2**53
         thinned = labelled.where(draw < rates[F.col("lang")]).select("lang", whole_text().alias("text")).distinct()
-        by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("text"))
-        sample = thinned.withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= documents_per_language)
+        sample = top_n(thinned, ["lang"], [F.xxhash64("text")], documents_per_language)
 
         entries = F.regexp_extract_all(F.lower("text"), F.lit(rf"\p{{L}}{{1,{_LONGEST_ENTRY}}}"), 0)
-        spread = sample.select("lang", F.explode(F.array_distinct(entries)).alias("word")).groupBy("lang", "word").count()
-        by_spread = Window.partitionBy("lang").orderBy(F.desc("count"), F.xxhash64("word"))
-        common = spread.withColumn("place", F.row_number().over(by_spread)).where(F.col("place") <= words_per_language)
-        ordered = F.sort_array(F.collect_list(F.struct("place", "word")), asc=False)["word"]
+        mentions = sample.select("lang", F.explode(F.array_distinct(entries)).alias("word"))
+        spread = mentions.groupBy("lang", "word").count()
+        common = top_n(spread, ["lang"], [F.desc("count"), F.xxhash64("word")], words_per_language)
+        ordered = F.sort_array(F.collect_list(F.struct("rank", "word")), asc=False)["word"]
         contents = dict(common.groupBy("lang").agg(F.array_join(ordered, " ")).collect())
         languages = [lang for lang, count in sorted(counts, key=lambda row: (-row[1], row[0])) if lang in contents]
         return cls({lang: f" {contents[lang]}".encode() + _PADDING for lang in languages})

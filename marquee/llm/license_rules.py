@@ -55,7 +55,7 @@ LICENSE_SENTENCES = {
     "mit_grant": r"permission is hereby granted free of charge to any person obtaining a copy",
     "mit_notice": r"this permission notice (?:\S+ ){0,5}shall be included in all copies",
     "boost_grant": r"permission is hereby granted free of charge to any person or organization obtaining a copy",
-    "isc_grant": r"permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee",
+    "isc_grant": r"permission to use copy modify and (?:or )?distribute this software for any purpose with or without",
     "isc_notice": r"provided that the above copyright notice and this permission notice appear in all copies",
     "bsd_grant": r"redistribution and use in source and binary forms with or without modification are permitted",
     "bsd_source": r"redistributions of source code must retain the (?:above )?copyright notice",
@@ -70,7 +70,7 @@ LICENSE_SENTENCES = {
 }
 
 # Every sentence above holds one of these, so texts and sentences without any are passed over.
-CUES = ("licen", "under", "covered", "governed", "terms", "later", "permission", "redistribut", "software", "domain", "reserved")
+CUES = "covered domain governed later licen permission redistribut reserved software terms under".split()
 
 
 class Rule(NamedTuple):

@@ -35,7 +35,8 @@ def _normalized(sentence: Column) -> Column:
 def _granted(sentence: Column, identifier: str, name: str) -> Column:
     version = F.regexp_extract(sentence, rf"\b{name}{known.VERSION} ?v?(\d(?:\.\d)?)\b", 1)
     suffix = F.when(version == "", "").otherwise(F.concat(F.lit("-"), F.rpad(version, 3, ".0")))
-    return F.when(sentence.rlike(rf"{known.GRANT}{name}(?:v?\d)?\b"), F.concat(F.lit(f"<{identifier}"), suffix, F.lit(">")))
+    grants = sentence.rlike(rf"{known.GRANT}{name}(?:v?\d)?\b")
+    return F.when(grants, F.concat(F.lit(f"<{identifier}"), suffix, F.lit(">")))
 
 
 def _identifiers(sentence: Column) -> Column:

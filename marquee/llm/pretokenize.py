@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from marquee.llm.text import LETTER, NUMBER, OTHER, SPACE, byte_classes
+from marquee.llm.text import LETTER, OTHER, SPACE, byte_classes
 
 # Symbols beyond the four classes: the last white space before something else, as a blank or as any other; an
 # apostrophe with a contraction of one or two letters behind it; and the further bytes of a wide white space.

@@ -32,7 +32,9 @@ def _shape_table() -> np.ndarray:
     return table
 
 
-def _profile(rows: int, owner: np.ndarray, terms: np.ndarray, size: int, counts: np.ndarray | None = None) -> np.ndarray:
+def _profile(
+    rows: int, owner: np.ndarray, terms: np.ndarray, size: int, counts: np.ndarray | None = None
+) -> np.ndarray:
     """Square roots of each text's term shares: a unit vector that does not depend on the length of the text."""
     totals = np.bincount(owner * size + terms, counts, rows * size).reshape(rows, size)
     return np.sqrt(totals / np.maximum(totals.sum(axis=1, keepdims=True), 1))

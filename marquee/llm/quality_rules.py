@@ -83,7 +83,8 @@ def text_statistics(docs: DataFrame, min_words: int = 50, max_repeated_percent:
     }
     counted = with_fields(lined, F.struct(*(count.cast("long").alias(name) for name, count in counts.items())))
     repetitive = 100 * F.col("n_repeat_words") > max_repeated_percent * F.col("n_words")
-    return counted.drop(text, words, lines, windows).withColumn("base_failed", (F.col("n_words") < min_words) | repetitive)
+    failed = (F.col("n_words") < min_words) | repetitive
+    return counted.drop(text, words, lines, windows).withColumn("base_failed", failed)
 
 
 def _by_rule(rules: Rules, value: Callable[[str], Column]) -> Column:
@@ -172,7 +173,8 @@ def calibrate_cutoffs(
         .withColumn("p_value", binomial_cdf(F.col("n_rejected"), F.col("n_holdout"), max_false_rejection))
     )
     proven = tests.where(F.col("p_value") * strata.agg(F.count("*")).scalar() <= error_probability)
-    strictest = proven.groupBy("stratum", "n_holdout").agg(F.min(F.struct("slack", "n_rejected", "p_value")).alias("test"))
+    first_test = F.min(F.struct("slack", "n_rejected", "p_value")).alias("test")
+    strictest = proven.groupBy("stratum", "n_holdout").agg(first_test)
     chosen = strictest.select("stratum", "n_holdout", "test.*", proposal.alias("proposal"))
     return checkpoint(chosen.withColumn("cutoffs", loosened(F.col("slack"))).drop("proposal"))
 

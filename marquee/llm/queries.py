@@ -124,7 +124,7 @@ def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def byte_bpe(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Encode and decode every document, and report its number of tokens and digests of the ids and the decoded bytes."""
+    """Encode and decode every document, and report its token count and digests of the ids and the decoded bytes."""
     codec = ByteBpe.from_file(vocabulary_file(BYTE_VOCABULARY, tokenizer_dir))
     return codec.decode(codec.encode(read_table(spark, data_dir, "documents"))).select(
         "doc_id",

@@ -67,7 +67,8 @@ def probe_list(entries: Sequence[Entry], threshold: Fraction) -> Iterator[tuple[
             overlap = needed_overlap(block[0].size, smaller[0].size, threshold)
             if overlap > smaller[0].size:
                 break
-            for (side, ours), (other, theirs) in product(_head(block, overlap).items(), _head(smaller, overlap).items()):
+            probing, indexed = _head(block, overlap), _head(smaller, overlap)
+            for (side, ours), (other, theirs) in product(probing.items(), indexed.items()):
                 if side != other:
                     yield from ((min(pair), max(pair)) for pair in product(ours, theirs) if pair[0] != pair[1])
 

@@ -16,7 +16,9 @@ from marquee.kernels.arrays import spans
 OTHER, LETTER, NUMBER, SPACE = range(4)
 
 # The code points with Unicode's White_Space property.
-_WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+_WHITE_SPACE = [
+    *range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000
+]
 
 # A memo of encoded slices stays near 100 MB.
 _MEMO_ENTRIES = 690_000
@@ -101,7 +103,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def shingle_hashes(hashes: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of every window of ``width`` words. A shorter text is one window, and one without words has none."""
+    """A 64-bit hash of every ``width`` words in a row. A shorter text has one, and a text without words none."""
     lengths = np.diff(bounds)
     counts = np.maximum(lengths - width + 1, lengths > 0)
     starts, available = spans(bounds[:-1], counts), np.repeat(lengths, counts)

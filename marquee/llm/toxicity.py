@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.frames import annotate, whole_text
@@ -20,6 +20,7 @@ from marquee.llm.sampling import labelled_sample
 from marquee.llm.text import LETTER, NUMBER, SPACE, byte_classes, class_table, cut, flatten
 from marquee.llm.toxicity_grammar import ABUSIVE, ALPHABET, END, LEXICON, VERDICTS, clause_grammar
 from marquee.llm.transducers import tabulate
+from marquee.operators.ordering import top_n
 from marquee.runtime import checkpoint
 
 _NEWLINE, _INSULT = ALPHABET.index("newline"), ALPHABET.index("insult")
@@ -97,7 +98,8 @@ def _fit_coefficients(features: np.ndarray, labels: np.ndarray, prior: np.ndarra
 
     def loss(coefficients: np.ndarray) -> float:
         logits = features @ coefficients
-        return (np.logaddexp(0, logits) - labels * logits).sum() + _PRIOR_STRENGTH * np.square(coefficients - prior).sum() / 2
+        penalty = _PRIOR_STRENGTH * np.square(coefficients - prior).sum() / 2
+        return (np.logaddexp(0, logits) - labels * logits).sum() + penalty
 
     coefficients = prior
     for _ in range(50):
@@ -118,9 +120,8 @@ def _unrelated(examples: DataFrame) -> DataFrame:
     phrases = F.arrays_zip(*(F.slice("words", first, F.array_size("words")) for first in range(1, 5)))
     for seed in range(2):
         lowest = F.array_min(F.transform(phrases, lambda phrase: F.xxhash64(F.lit(seed), phrase)))
-        place = F.row_number().over(Window.partitionBy("lowest").orderBy("doc_id"))
-        examples = examples.withColumn("lowest", lowest).withColumn("place", place).where("place = 1")
-    return examples.drop("lowest", "place")
+        examples = top_n(examples.withColumn("lowest", lowest), ["lowest"], ["doc_id"], 1)
+    return examples.drop("lowest", "rank")
 
 
 def _surely_above(hits: Column, trials: Column, share: float) -> Column:

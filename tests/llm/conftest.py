@@ -26,7 +26,7 @@ def empty_corpus_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFacto
 def odd_corpus_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
     """Ids 0 to 59 are clean, 60 to 69 junk that is made up for the test, and the rest copies and oddities."""
     footer = "\n" + prose("footer", 8).replace("\n", " ")
-    docs = [(i, prose(i, 150, "aa" if i % 2 else "bb") + footer * (i % 2), "aa" if i % 2 else "bb", "s") for i in range(60)]
+    docs = [(i, prose(i, 150, lang) + footer * (i % 2), lang, "s") for i, lang in enumerate(["bb", "aa"] * 30)]
     docs += [(i, prose(i, 80).replace(" ", "### "), "aa", "s") for i in range(60, 70)]
     docs += [
         (70, docs[1][1], "aa", "s"),

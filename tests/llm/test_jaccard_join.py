@@ -62,7 +62,8 @@ def test_components_equal_those_of_all_pairs(spark, width, threshold, sizes):
     rows = tangled_corpus()
     sets = {doc_id: shingles(text, width) for doc_id, text in rows}
     expected = smallest_reachable(sets, list(similar_pairs(sets, threshold)))
-    found = values(jaccard_components(documents(spark, rows), width, threshold, sizes), "doc_id", "n_shingles", "component_id")
+    components = jaccard_components(documents(spark, rows), width, threshold, sizes)
+    found = values(components, "doc_id", "n_shingles", "component_id")
     assert found == [(doc_id, len(sets[doc_id]), expected[doc_id]) for doc_id in sorted(sets)]
 
 
@@ -71,7 +72,7 @@ def test_no_link_between_different_sets_is_lost(spark):
     sets = {doc_id: shingles(text, 3) for doc_id, text in rows}
     first = {members: doc_id for doc_id, members in sorted(sets.items(), reverse=True) if members}
     expected = similar_pairs({doc_id: members for members, doc_id in first.items()}, 0.9)
-    expected |= {(first[members], doc_id): 1.0 for doc_id, members in sets.items() if first.get(members, doc_id) != doc_id}
+    expected |= {(first[members], key): 1.0 for key, members in sets.items() if first.get(members, key) != key}
     found = values(jaccard_pairs(documents(spark, rows), 3, 0.9, TINY), "left_id", "right_id", "jaccard")
     assert found == [(*pair, score) for pair, score in sorted(expected.items())]
 

@@ -9,7 +9,8 @@ from tests.llm.corpus import by_id, documents, with_clashing_columns
 def test_a_line_is_judged_by_its_share_of_the_pages_of_its_own_host(spark):
     small = [(i, f"HTTPS://A.example/{i}", f"menu\nown {i}\n\n menu \r" + "\nhalf" * (i < 2)) for i in range(4)]
     large = [(i, f"http://b.example/{i}", "menu\n" * (i < 13) + f"own {i}\nown {i}\nown {i}") for i in range(10, 20)]
-    pages = spark.createDataFrame([*small, *large, (30, "http://c.example", "menu")], "doc_id long, url string, text string")
+    rows = [*small, *large, (30, "http://c.example", "menu")]
+    pages = spark.createDataFrame(rows, "doc_id long, url string, text string")
     found = by_id(drop_boilerplate_lines(pages, url_host("url"), ratio=0.5, min_pages=2))
     assert [found[i]["text"] for i in (0, 3, 30)] == ["own 0\n\nhalf", "own 3\n", "menu"]
     assert (found[0]["n_lines"], found[0]["n_dropped_lines"]) == (5, 2)

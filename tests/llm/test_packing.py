@@ -34,7 +34,8 @@ def test_pieces_hold_exactly_the_ids_of_their_documents(spark, vocabulary, by_wo
     draw = random.Random(0)
     bits = [*"aZ.,'s1 \n\x00\x1c\xa0İΣé😀中", "é", "<|endoftext|>", "'ll"]
     rows = [(i, "".join(draw.choices(bits, k=40))) for i in range(200)]
-    rows += [(200, None), (201, ""), (202, "a " * 255), (203, "a " * 256), (204, prose(0, 20_000)), (None, "no id"), rows[0]]
+    rows += [(200, None), (201, ""), (202, "a " * 255), (203, "a " * 256), (204, prose(0, 20_000))]
+    rows += [(None, "no id"), rows[0]]
     docs = with_clashing_columns(documents(spark, rows), "ids", "length", "offset")
     packed = checkpoint(pack_documents(docs, vocabulary_file(vocabulary), 256, by_word=by_word))
 

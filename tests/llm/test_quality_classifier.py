@@ -20,7 +20,8 @@ def example(number: int) -> tuple[int, str]:
 def classifier(spark):
     docs = documents(spark, [*map(example, range(60, 300)), example(60), (300, None), (None, "no id")])
     marks = [(i, 1 - i % 2, None) for i in range(60, 301)] + [(60, 1, 0), (61, None, 0), (None, 1, 0)]
-    return QualityClassifier.fit(with_clashing_columns(docs, "quality"), spark.createDataFrame(marks, LABELS), max_examples=200)
+    labels = spark.createDataFrame(marks, LABELS)
+    return QualityClassifier.fit(with_clashing_columns(docs, "quality"), labels, max_examples=200)
 
 
 def test_unseen_texts_are_told_apart_by_a_model_of_bounded_size(spark, classifier):

@@ -61,7 +61,8 @@ def test_cutoffs_are_loosened_for_the_stratum_that_needs_it_and_withheld_without
     rows = [(i, lang, symbols, 1000, False) for i, (lang, _, symbols) in enumerate(drawn)]
     marks = [(i, good, None) for i, (_, good, _) in enumerate(drawn)] + [(0, None, None), (None, 1, None)]
     statistics = spark.createDataFrame(rows + rows[-30:] * 20, STATISTICS)
-    calibrated = calibrate_cutoffs(statistics, spark.createDataFrame(marks, LABELS), false_rejection_cost=1.0, rules=SYMBOLS)
+    labels = spark.createDataFrame(marks, LABELS)
+    calibrated = calibrate_cutoffs(statistics, labels, false_rejection_cost=1.0, rules=SYMBOLS)
 
     found = by_id(calibrated, "stratum")
     assert found.keys() == {"plain", None}
@@ -75,6 +76,7 @@ def test_verdicts_at_the_cutoff_and_without_one(spark):
     cutoffs = spark.createDataFrame(cutoffs, "stratum string, cutoffs map<string, double>")
     rows = [(1, "en", 25, 100, False), (2, "en", 26, 100, False), (3, None, 26, 100, False), (4, "xx", 99, 100, False)]
     statistics = spark.createDataFrame([*rows, rows[0], (None, "en", 0, 0, True)], STATISTICS)
-    found = by_id(apply_cutoffs(with_clashing_columns(statistics, "kept", "cutoffs", "stratum"), cutoffs, rules=SYMBOLS))
+    statistics = with_clashing_columns(statistics, "kept", "cutoffs", "stratum")
+    found = by_id(apply_cutoffs(statistics, cutoffs, rules=SYMBOLS))
     assert {i: row["kept"] for i, row in found.items()} == {1: True, 2: False, 3: False, 4: True, None: False}
     assert (found[1]["failed_rules"], found[2]["failed_rules"]) == ([], ["symbols_per_word"])
