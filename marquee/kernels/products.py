@@ -42,9 +42,10 @@ def _weighted_sums(
     groups: np.ndarray, weights: np.ndarray, matrix: np.ndarray, rows: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The distinct groups and, for each, the sum of ``weight * matrix[row]`` over its cells."""
-    ids, sizes = np.unique(groups, return_counts=True)
+    order = np.lexsort((rows, groups))
+    ids, sizes = np.unique(groups[order], return_counts=True)
     sums = np.empty((len(ids), matrix.shape[1]))
-    for part, cells in _stacked(np.lexsort((rows, groups)), sizes):
+    for part, cells in _stacked(order, sizes):
         sums[part] = (weights[cells][:, None, :] @ matrix[rows[cells]])[:, 0]
     return ids, sums
 

@@ -47,11 +47,13 @@ def spread_join(facts: DataFrame, others: DataFrame, key: str, salt_by: str) ->
     """
     split_skewed_joins(facts.sparkSession)
     sizes = facts.groupBy(key).agg(F.count("*").alias("facts")).join(others.groupBy(key).count(), key)
-    loads = sizes.withColumn("load", F.col("facts").cast("double") * F.col("count"))
+    loads = sizes.withColumn("load", F.col("facts").cast("decimal(19, 0)") * F.col("count"))
     parts = SALTS * task_count(facts.sparkSession)
-    salts = F.least(F.ceil(parts * F.col("load") / loads.agg(F.sum("load")).scalar()), "facts")
-    # Fewer than ``parts`` keys can each have more than one part in ``parts`` of the output.
-    hot = F.broadcast(loads.select(key, salts.alias("_salts")).where("_salts > 1"))
+    # No key beyond the heaviest ``parts`` can have more than one part of the output, so only those are broadcast.
+    heaviest = loads.orderBy(F.desc("load"), key).limit(parts)
+    shares = heaviest.agg(F.collect_list(F.struct("*")).alias("keys"), F.sum("load").alias("total"))
+    salts = F.least(F.ceil(F.col("load").cast("double") * parts / F.col("total")), "facts")
+    hot = F.broadcast(shares.select("total", F.inline("keys")).select(key, salts.alias("_salts")))
     facts, others = (rows.join(hot, key, "left").fillna({"_salts": 1}) for rows in (facts, others))
     salted = facts.withColumn("_salt", F.pmod(F.xxhash64(salt_by), "_salts")).drop("_salts")
     copies = others.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))).drop("_salts")

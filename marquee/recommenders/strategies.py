@@ -44,7 +44,7 @@ def recommend_trending(audience: Audience, model: Model) -> DataFrame:
 
 def recommend_cold_start(audience: Audience, model: Model) -> DataFrame:
     """For new users: what is trending in their preferred genres, then what is trending overall."""
-    return _compose(audience, model, genre=_genre_picks)
+    return _join_sections(audience, model, genre=_genre_picks, trending=recommend_trending)
 
 
 def recommend_hybrid(audience: Audience, model: Model) -> DataFrame:
@@ -62,10 +62,15 @@ def recommend_content_first(audience: Audience, model: Model) -> DataFrame:
     return _compose(audience, model, content=recommend_content)
 
 
-def _compose(audience: Audience, model: Model, **sections: Section) -> DataFrame:
-    """Lists made of the given sections, in order, and filled up with trending movies."""
+def _join_sections(audience: Audience, model: Model, **sections: Section) -> DataFrame:
+    """Lists made of the given sections, in order."""
     ranked = concurrently(model.spark, [partial(section, audience, model) for section in sections.values()])
-    picks = checkpoint(limit_recommendations(concat_sections(dict(zip(sections, ranked)))))
+    return limit_recommendations(concat_sections(dict(zip(sections, ranked))))
+
+
+def _compose(audience: Audience, model: Model, **sections: Section) -> DataFrame:
+    """Lists made of sections that usually fill them, and where they do not, of trending movies too."""
+    picks = checkpoint(_join_sections(audience, model, **sections))
 
     # Only short lists ask for more. They pass over what they hold already as they do over liked movies.
     held = picks.groupBy("request_id").agg(F.collect_list("movie_id").alias("held"))
