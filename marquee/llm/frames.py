@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from marquee.runtime import split_skewed_joins, task_count
+from marquee.runtime import checkpoint, split_skewed_joins, task_count
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 4 * 2**20
+_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def whole_text(name: str = "text") -> Column:
@@ -56,6 +57,19 @@ def look_up(rows: DataFrame, key: Column, table: DataFrame, name: str) -> DataFr
     return rows.join(entries, key.eqNullSafe(F.col(other)), "left").drop(other)
 
 
+def checkpoint_and_release(rows: DataFrame) -> DataFrame:
+    """Checkpoint ``rows`` and have Spark free their shuffle files at once, not at some later garbage collection."""
+    settings = rows.sparkSession.conf
+    before = settings.get(_CLEANUP_SETTING)
+    # A plan keeps the setting that it was made under.
+    settings.set(_CLEANUP_SETTING, "true")
+    try:
+        marked = rows.select("*")
+    finally:
+        settings.set(_CLEANUP_SETTING, before)
+    return checkpoint(marked)
+
+
 def bound_batches(spark: SparkSession) -> None:
     """Send Python a few megabytes at a time, unless the session says otherwise. Text routines need many times that."""
     if spark.conf.get(_BATCH_SETTING, None) is None:

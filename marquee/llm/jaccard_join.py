@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.components import connected_components, local_roots, spanning_links
-from marquee.llm.frames import columns_except, deal_tiles, free_names, map_batches, map_groups
+from marquee.llm.frames import checkpoint_and_release, columns_except, deal_tiles, free_names, map_batches, map_groups
 from marquee.llm.set_relations import Entry, Family, make_family, probe_list, similar_members
 from marquee.llm.shingle_sets import ordered_sets
 from marquee.llm.text import boundaries, nest
@@ -59,7 +59,7 @@ def _representatives(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The first document of each distinct set that may have partners, and links (``src``, ``dst``) from its copies."""
     hopeful = sets.where(F.col("digest").isNotNull())
     same = [F.first(name).alias(name) for name in ("size", "shared", "markers", "oddness")]
-    firsts = checkpoint(hopeful.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *same))
+    firsts = checkpoint_and_release(hopeful.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *same))
     copies = skew_join(
         hopeful.select("digest", F.col("doc_id").alias("src")),
         firsts.select("digest", F.col("doc_id").alias("dst")),
@@ -132,7 +132,7 @@ def _families(firsts: DataFrame, threshold: Fraction, sizes: JoinSizes) -> DataF
     def build(batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[tuple]:
         return _build_families(batch, bounds, threshold)
 
-    return checkpoint(map_groups(_gather(firsts, sizes), ["anchor", "part"], build, _FAMILIES))
+    return checkpoint_and_release(map_groups(_gather(firsts, sizes), ["anchor", "part"], build, _FAMILIES))
 
 
 def _candidates(families: DataFrame, side: Column, threshold: Fraction, sizes: JoinSizes) -> DataFrame:
@@ -194,7 +194,7 @@ def jaccard_components(
     with the same ``doc_id`` are one document, that of the greatest text. Other columns are ignored.
     """
     ratio = _ratio(threshold)
-    sets = checkpoint(ordered_sets(docs, width, ratio, sizes.block_bytes))
+    sets = checkpoint_and_release(ordered_sets(docs, width, ratio, sizes.block_bytes))
     firsts, copies = _representatives(sets)
     families = _families(firsts, ratio, sizes)
     side = F.xxhash64("anchored", F.when(F.col("anchored") == 1, F.col("anchor")).otherwise(F.col("family")))
@@ -217,7 +217,7 @@ def jaccard_pairs(docs: DataFrame, width: int = 5, threshold: float = 0.8, sizes
     link between different sets is listed, so use ``jaccard_components`` where near copies come in large groups.
     """
     ratio = _ratio(threshold)
-    firsts, copies = _representatives(checkpoint(ordered_sets(docs, width, ratio, sizes.block_bytes)))
+    firsts, copies = _representatives(checkpoint_and_release(ordered_sets(docs, width, ratio, sizes.block_bytes)))
     families = _families(firsts, ratio, sizes)
     pairs = _candidates(families, F.col("family"), ratio, sizes).union(families.select("family", "family"))
 
