@@ -3,18 +3,22 @@
 Every stage takes the session, the documents that the stage before it kept, and the folder of the standard tables,
 from which the two classifiers learn. All but the last return the columns of ``documents`` and drop any others.
 An empty table stays empty. Null ``lang``, ``source`` and ``n_chars`` remove no document.
+
+Run it as ``spark-submit corpus_pipeline.py TABLES OUTPUT`` to write one row per training sequence.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm import queries
 from marquee.llm.jaccard_join import drop_near_duplicates
 from marquee.llm.line_dedup import drop_boilerplate_lines
-from marquee.llm.packing import pack_documents
-from marquee.runtime import scratch_folder
+from marquee.llm.packing import assemble_sequences, pack_documents
+from marquee.runtime import build_session, scratch_folder
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -68,3 +72,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Write the training sequences of a folder of tables as Parquet."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the sequences")
+    options = parser.parse_args(arguments)
+    assemble_sequences(run(build_session(), options.tables)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
