@@ -22,10 +22,11 @@ SURVIVORS = {
 }
 
 
-def test_clean_documents_are_packed_without_junk_copies_or_boilerplate(spark, odd_corpus_dir):
+def test_clean_documents_are_packed_without_junk_copies_or_boilerplate(spark, odd_corpus_dir, tmp_path):
+    corpus_pipeline.main([odd_corpus_dir, f"{tmp_path}/sequences"])
     tokens = Counter()
-    for piece in records(corpus_pipeline.run(spark, odd_corpus_dir)):
-        tokens[piece["doc_id"]] += piece["length"]
+    for sequence in records(spark.read.parquet(f"{tmp_path}/sequences")):
+        tokens.update(dict(zip(sequence["doc_ids"], sequence["lengths"])))
     tokenizer = Tokenizer.from_file(str(vocabulary_file(WORD_VOCABULARY)))
     assert tokens.keys() == {*range(60), 72}
     assert tokens[1] == len(tokenizer.encode(prose(1, 150), add_special_tokens=False)) + 1
