@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import sys
-import unicodedata
 from collections.abc import Callable, Iterable
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 from marquee.kernels.arrays import spans
@@ -27,10 +27,15 @@ _LONGEST_MEMOIZED = 48
 
 @cache
 def class_table() -> np.ndarray:
-    """The class of every code point. It is built once and sent along with the tasks."""
-    by_category = {"L": LETTER, "N": NUMBER}
-    categories = map(unicodedata.category, map(chr, range(sys.maxunicode + 1)))
-    table = np.fromiter((by_category.get(category[0], OTHER) for category in categories), np.uint8)
+    """The class of every code point. It is built once and sent along with the tasks.
+
+    The classes come from Arrow, because Python's own Unicode tables lack letters and digits that tokenizers know.
+    """
+    code_points = np.r_[:0xD800, 0xE000 : sys.maxunicode + 1]
+    characters = pa.array(map(chr, code_points), pa.string(), size=len(code_points))
+    table = np.full(sys.maxunicode + 1, OTHER, np.uint8)
+    for kind, belongs in ((LETTER, pc.utf8_is_alpha), (NUMBER, pc.utf8_is_numeric)):
+        table[code_points[belongs(characters).to_numpy(zero_copy_only=False)]] = kind
     table[_WHITE_SPACE] = SPACE
     return table
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import sys
 
 import pyarrow as pa
 import pytest
@@ -15,7 +16,7 @@ from marquee.llm import text as text_arrays
 from marquee.llm.byte_bpe import ByteBpe
 from marquee.llm.pretokenize import slice_boundaries
 from marquee.llm.queries import BYTE_VOCABULARY, vocabulary_file
-from marquee.llm.text import boundaries, class_table, cut, encode_slices, flatten
+from marquee.llm.text import LETTER, NUMBER, SPACE, boundaries, class_table, cut, encode_slices, flatten
 from tests.llm.corpus import by_id, documents, prose, with_clashing_columns
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -35,6 +36,15 @@ def test_slices_are_the_matches_of_the_pattern(texts):
     assert slices == [match.encode() for text in texts for match in regex.findall(PATTERN, text)]
 
 
+@pytest.mark.parametrize(("kind", "pattern"), [(LETTER, r"\p{L}"), (NUMBER, r"\p{N}"), (SPACE, r"\s")])
+def test_every_code_point_has_the_class_that_tiktoken_gives_it(kind, pattern):
+    everything = "".join(map(chr, [*range(0xD800), *range(0xE000, sys.maxunicode + 1)]))
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    library = tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={})
+    matched = set(map(ord, bytes(library.encode_ordinary(everything)).decode()))
+    assert len(matched ^ set((class_table() == kind).nonzero()[0].tolist())) == 0
+
+
 def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark, codec):
     draw = random.Random(0)
     texts = ["".join(draw.choices(BITS, k=draw.randint(0, 60))) for _ in range(1500)]
