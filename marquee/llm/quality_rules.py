@@ -37,6 +37,7 @@ SLACKS = (1.0, 1.05, 1.1, 1.2, 1.35, 1.5, 2.0, 3.0, 5.0, 10.0)
 _LEVELS_PER_DOUBLING = 8
 _SMALLEST_VALUE = 2.0**-8
 _TERMS_AT_ONCE = 4096
+_BROADCAST_BYTES = 16 * 2**20
 
 Rules = Mapping[str, tuple[str, str]]
 
@@ -191,10 +192,12 @@ def apply_cutoffs(statistics: DataFrame, cutoffs: DataFrame, stratum: str = "lan
     """Add, or replace, ``failed_rules`` and ``kept``, which is true if neither those nor the base rules fail.
 
     A value equal to its cutoff passes. In a stratum without cutoffs only the base rules apply. Every row is judged,
-    repeated ones alike.
+    repeated ones alike. The cutoffs are measured, and unless they are too many to broadcast nothing is shuffled.
     """
     (name,) = free_names(statistics, "cutoffs")
     table = cutoffs.select(F.col("stratum").alias("key"), F.col("cutoffs").alias("value"))
+    if table.agg(F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct("*")))))).first()[0] <= _BROADCAST_BYTES:
+        table = F.broadcast(table)
     failed = F.array_compact(F.array(*(F.when(_exceeds(rules, rule, F.col(name)), rule) for rule in rules)))
     judged = look_up(statistics, F.col(stratum), table, name).withColumn("failed_rules", failed).drop(name)
     return judged.withColumn("kept", ~F.col("base_failed") & (F.array_size("failed_rules") == 0))

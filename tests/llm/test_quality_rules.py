@@ -9,6 +9,7 @@ from math import exp, fsum, lgamma, log
 import pytest
 from pyspark.sql import functions as F
 
+from marquee.llm import quality_rules
 from marquee.llm.quality_rules import apply_cutoffs, binomial_cdf, calibrate_cutoffs, text_statistics
 from tests.llm.corpus import LABELS, by_id, documents, prose, split_words, with_clashing_columns
 
@@ -71,12 +72,16 @@ def test_cutoffs_are_loosened_for_the_stratum_that_needs_it_and_withheld_without
     assert 0.95 * 0.24 <= dict(found[None]["cutoffs"])["symbols_per_word"] <= 0.4
 
 
-def test_verdicts_at_the_cutoff_and_without_one(spark):
+@pytest.mark.parametrize(("limit", "shuffled"), [(2**20, False), (10, True)])
+def test_verdicts_at_the_cutoff_and_without_one(cluster_like, monkeypatch, capsys, limit, shuffled):
+    monkeypatch.setattr(quality_rules, "_BROADCAST_BYTES", limit)
     cutoffs = [(lang, {"symbols_per_word": 0.25}) for lang in ("en", None)]
-    cutoffs = spark.createDataFrame(cutoffs, "stratum string, cutoffs map<string, double>")
+    cutoffs = cluster_like.createDataFrame(cutoffs, "stratum string, cutoffs map<string, double>")
     rows = [(1, "en", 25, 100, False), (2, "en", 26, 100, False), (3, None, 26, 100, False), (4, "xx", 99, 100, False)]
-    statistics = spark.createDataFrame([*rows, rows[0], (None, "en", 0, 0, True)], STATISTICS)
-    statistics = with_clashing_columns(statistics, "kept", "cutoffs", "stratum")
-    found = by_id(apply_cutoffs(statistics, cutoffs, rules=SYMBOLS))
+    statistics = cluster_like.createDataFrame([*rows, rows[0], (None, "en", 0, 0, True)], STATISTICS)
+    judged = apply_cutoffs(with_clashing_columns(statistics, "kept", "cutoffs", "stratum"), cutoffs, rules=SYMBOLS)
+    found = by_id(judged)
     assert {i: row["kept"] for i, row in found.items()} == {1: True, 2: False, 3: False, 4: True, None: False}
     assert (found[1]["failed_rules"], found[2]["failed_rules"]) == ([], ["symbols_per_word"])
+    judged.explain()
+    assert ("hashpartitioning" in capsys.readouterr().out) == shuffled
