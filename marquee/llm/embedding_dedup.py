@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import pairwise
+from math import sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marquee.functions.scores import dot
 from marquee.llm.components import connected_components, local_roots
 from marquee.llm.frames import annotate, deal_tiles, map_groups
 from marquee.llm.lattice import Hashing, plan_hashing, unit_vectors, visited_cells
@@ -18,6 +20,10 @@ from marquee.llm.text import nest, owners
 from marquee.operators.joins import skew_join
 from marquee.runtime import checkpoint
 
+# From this many visitors on, a cell is searched for a clique. That changes the cost, not which links are certain.
+_CROWDED_CELL = 32
+_ROUNDING = 1e-9
+
 
 def _has_direction(vector: Column) -> Column:
     finite = F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
@@ -32,8 +38,8 @@ def _by_length(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield rows, unit_vectors(vectors.take(rows).flatten().to_numpy().reshape(-1, length))
 
 
-def _visits(distinct: DataFrame, hashing: Hashing) -> DataFrame:
-    """``vec_id``, ``cell``, ``table`` and whether the cell is the vector's ``home``."""
+def _hashed(distinct: DataFrame, hashing: Hashing) -> DataFrame:
+    """``vec_id`` and the ``cells`` that it visits, by table and probe."""
 
     def cells_of(vectors: pa.Array) -> tuple:
         cells = np.empty((len(vectors), hashing.tables, hashing.probes), np.int64)
@@ -41,24 +47,53 @@ def _visits(distinct: DataFrame, hashing: Hashing) -> DataFrame:
             cells[rows] = visited_cells(units, hashing)
         return (nest(cells.ravel(), np.arange(len(vectors) + 1) * hashing.tables * hashing.probes),)
 
-    hashed = checkpoint(annotate(distinct, F.col("vector"), cells_of, "cells array<long>").select("vec_id", "cells"))
-    visits = hashed.select("vec_id", F.posexplode("cells").alias("place", "cell"))
+    return checkpoint(annotate(distinct, F.col("vector"), cells_of, "cells array<long>").select("vec_id", "cells"))
+
+
+def _visits(hashed: DataFrame, hashing: Hashing) -> DataFrame:
+    """In place of ``cells``, a row for each ``cell`` with its ``table`` and whether it is the vector's ``home``."""
+    visits = hashed.select("*", F.posexplode("cells").alias("place", "cell"))
     table, home = (F.col("place") / hashing.probes).cast("int"), F.col("place") % hashing.probes == 0
-    return visits.select("vec_id", "cell", table.alias("table"), home.alias("home"))
+    return visits.withColumns({"table": table, "home": home}).drop("cells", "place")
+
+
+def _units(vectors: pa.Array) -> tuple:
+    by_row = {row: unit for rows, units in _by_length(vectors) for row, unit in zip(rows.tolist(), units, strict=True)}
+    return ([by_row[row] for row in range(len(vectors))],)
+
+
+def _clique_links(distinct: DataFrame, homes: DataFrame, crowded: DataFrame, threshold: float) -> DataFrame:
+    """For each member ``src`` of a clique, the lowest id ``dst`` in it and how many ``links`` it has there.
+
+    Vectors at home in crowded cells rally under the lowest ``flag`` of those cells. Those within half the threshold's
+    angle of their mean direction are a clique: by the triangle inequality any two of them link, without a comparison.
+    """
+    rallied = skew_join(homes, crowded, ["cell"]).groupBy("vec_id").agg(F.min("flag").alias("flag"))
+    units = annotate(distinct.join(rallied, "vec_id"), F.col("vector"), _units, "unit array<double>")
+    units = checkpoint(units.select("vec_id", "copies", "flag", "unit"))
+    coordinates = units.select("flag", F.posexplode("unit").alias("place", "value"))
+    sums = coordinates.groupBy("flag", "place").agg(F.sum("value").alias("value"))
+    centre = F.sort_array(F.collect_list(F.struct("place", "value")))["value"]
+    centres = sums.groupBy("flag").agg(centre.alias("centre"), F.sqrt(F.sum(F.col("value") ** 2)).alias("length"))
+    inside = dot("unit", "centre") > F.col("length") * (sqrt((1 + threshold) / 2) + _ROUNDING) + _ROUNDING
+    members = checkpoint(skew_join(units, centres, ["flag"]).where(inside).select("vec_id", "copies", "flag"))
+    cliques = members.groupBy("flag").agg(F.min("vec_id").alias("dst"), F.sum("copies").alias("total"))
+    links = (F.col("total") - F.col("copies")).alias("links")
+    return skew_join(members, cliques, ["flag"]).select(F.col("vec_id").alias("src"), "dst", links)
 
 
 def _close_pairs(rows: dict[str, np.ndarray], units: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """Each tile's pairs of a row at home and a row close to it. Where two parts meet, only those that span them."""
+    """Each tile's pairs of a row at home and a close row of another side. Where two parts meet, only across them."""
     found = []
     for start, end in pairwise([*np.flatnonzero(np.diff(rows["tile"], prepend=-1)), len(units)]):
         hosts = start + np.flatnonzero(rows["home"][start:end])
         close = units[hosts] @ units[start:end].T >= threshold
+        close &= rows["side"][hosts, None] != rows["side"][start:end]
         if rows["low"][start] != rows["high"][start]:
             close &= rows["part"][hosts, None] != rows["part"][start:end]
         host, visitor = np.nonzero(close)
         found.append((hosts[host].astype(np.int32), (start + visitor).astype(np.int32)))
-    host, visitor = map(np.concatenate, zip(*found))
-    return host[host != visitor], visitor[host != visitor]
+    return tuple(map(np.concatenate, zip(*found)))
 
 
 def _first_meetings(
@@ -102,12 +137,19 @@ def _link_tiles(batch: pa.RecordBatch, bounds: np.ndarray, hashing: Hashing, thr
 
 
 def _links(distinct: DataFrame, hashing: Hashing, threshold: float, tile_vectors: int) -> DataFrame:
-    """Cells are counted on ids alone. Vectors only travel to those with someone at home and someone else there."""
-    visits = _visits(distinct, hashing)
-    cells = visits.groupBy("cell").agg(F.count("*").alias("visitors"), F.bool_or("home").alias("inhabited"))
-    parts = F.ceil(F.col("visitors") / tile_vectors).alias("parts")
-    busy = cells.where("inhabited AND visitors > 1").select("cell", parts)
-    loaded = skew_join(visits, busy, ["cell"]).join(distinct.drop("digest"), "vec_id")
+    """Cells are counted on ids alone. Vectors only travel to those with someone at home and more than one clique."""
+    hashed = _hashed(distinct, hashing)
+    visits = _visits(hashed, hashing)
+    cells = visits.groupBy("cell").agg(
+        F.count("*").alias("total"), F.bool_or("home").alias("inhabited"), F.min(F.xxhash64("vec_id")).alias("flag")
+    )
+    busy = checkpoint(cells.where("inhabited AND total > 1").drop("inhabited"))
+    within = _clique_links(distinct, visits.where("home"), busy.where(F.col("total") >= _CROWDED_CELL), threshold)
+
+    marked = hashed.join(within.select("src", "dst").toDF("vec_id", "crowd"), "vec_id", "left")
+    tiles = deal_tiles(_visits(marked, hashing), busy, "cell", "vec_id", tile_vectors)
+    sided = tiles.withColumn("side", F.coalesce("crowd", "vec_id")).drop("crowd")
+    loaded = skew_join(sided, distinct.drop("digest"), ["vec_id"])
 
     def link(batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[tuple]:
         # Tiles are taken a few at a time, so that their pairs fit in memory even if all of them are close.
@@ -116,7 +158,7 @@ def _links(distinct: DataFrame, hashing: Hashing, threshold: float, tile_vectors
             some = batch.slice(bounds[first], bounds[last] - bounds[first])
             yield from _link_tiles(some, bounds[first : last + 1] - bounds[first], hashing, threshold)
 
-    return map_groups(deal_tiles(loaded, "vec_id"), ["cell", "low", "high"], link, "src long, dst long, links long")
+    return within.union(map_groups(loaded, ["cell", "low", "high"], link, "src long, dst long, links long"))
 
 
 def embedding_duplicates(
@@ -133,7 +175,8 @@ def embedding_duplicates(
     lead to, and ``kept``, true for that smallest id. No pair below the threshold is linked. One exactly at it is found
     with probability ``recall`` at any size of table, and closer pairs more surely. Equal vectors always link.
 
-    Equal vectors are hashed once. A crowded cell is cut into parts of about ``tile_vectors``, all of which meet.
+    Equal vectors are hashed once. The links within a tight group of near copies are proved from its centre, so it
+    costs time in proportion to its size. All else in a crowded cell is compared in parts of about ``tile_vectors``.
     Tasks return counts and spanning links, never pairs.
 
     Vectors that are null, empty or zero, or that hold a null or non-finite number, link with nothing. Nor do vectors

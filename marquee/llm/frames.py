@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from marquee.operators.joins import skew_join
 from marquee.runtime import checkpoint, split_skewed_joins, task_count
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -141,11 +142,30 @@ def map_groups(
     return rows.repartition(task_count(rows.sparkSession), *keys).sortWithinPartitions(*keys).mapInArrow(run, fields)
 
 
-def deal_tiles(entries: DataFrame, spread_by: str) -> DataFrame:
-    """Split each group into its ``parts`` and copy the entries, so that any two parts meet in exactly one tile.
+def deal_tiles(entries: DataFrame, groups: DataFrame, key: str, spread_by: str, part_size: int) -> DataFrame:
+    """Split groups into parts of about ``part_size`` and copy their entries, so that two parts meet in one tile.
+
+    ``groups`` has the ``key`` of every group wanted and its ``total`` of entries. Entries with the same non-null
+    ``crowd`` need not meet. So a group's largest crowd gets parts of its own, which meet only the other parts, and
+    its tiles grow with its size and not with the square of that. A group that is all one crowd gets none.
 
     Adds the entry's ``part`` and its tile's two parts, ``low`` and ``high``. A group of one part is not copied.
     """
-    dealt = entries.withColumn("part", F.pmod(F.xxhash64(spread_by), F.col("parts")).cast("int"))
-    met = dealt.withColumn("met", F.explode(F.sequence(F.lit(0), F.col("parts").cast("int") - 1)))
-    return met.withColumns({"low": F.least("part", "met"), "high": F.greatest("part", "met")}).drop("met", "parts")
+    crowds = entries.dropna(subset="crowd").groupBy(key, "crowd").count()
+    largest = crowds.groupBy(key).agg(F.max(F.struct("count", "crowd")).alias("largest"))
+    mixed = groups.join(largest, key, "left").where(F.col("total") > F.zeroifnull("largest.count"))
+    set_apart = F.when(F.col("total") > part_size, F.col("largest"))
+    layout = mixed.select(
+        key,
+        set_apart["crowd"].alias("apart"),
+        F.ceil(F.zeroifnull(set_apart["count"]) / part_size).alias("crowd_parts"),
+        F.ceil((F.col("total") - F.zeroifnull(set_apart["count"])) / part_size).alias("other_parts"),
+    )
+
+    in_crowd, others, draw = F.col("crowd") == F.col("apart"), F.col("other_parts"), F.xxhash64(spread_by)
+    part = F.when(in_crowd, others + F.pmod(draw, "crowd_parts")).otherwise(F.pmod(draw, others)).cast("int")
+    to_meet = F.when(in_crowd, others).otherwise(others + F.col("crowd_parts")).cast("int")
+    met = skew_join(entries, layout, [key]).select(
+        *entries.columns, part.alias("part"), F.explode(F.sequence(F.lit(0), to_meet - 1)).alias("met")
+    )
+    return met.withColumns({"low": F.least("part", "met"), "high": F.greatest("part", "met")}).drop("met")

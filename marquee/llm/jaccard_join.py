@@ -34,7 +34,7 @@ from marquee.runtime import checkpoint, task_count
 
 _INDEX_FIELDS = ("shingle", "size", "anchored", "position")
 _FAMILIES = f"""
-    family long, anchor long, ids array<long>, roots array<long>, sets array<binary>,
+    family long, anchor long, divided boolean, ids array<long>, roots array<long>, sets array<binary>,
     entries array<struct<{", ".join(f"{name}: long" for name in _INDEX_FIELDS)}>>
 """
 
@@ -119,7 +119,8 @@ def _build_families(batch: pa.RecordBatch, bounds: np.ndarray, threshold: Fracti
         anchored = np.isin(roots, roots[family.ids == anchor])
         rows, roots, anchored = rows[own], np.where(anchored, anchor, roots)[own], anchored[own]
         family = family if own.all() else family_of(rows)
-        families.append((family.ids.min(), anchor, family.ids, roots, [part.tobytes() for part in family]))
+        packed = [part.tobytes() for part in family]
+        families.append((family.ids.min(), anchor, not own.all(), family.ids, roots, packed))
         indexes.append(_index_entries([sets[row] for row in rows], sizes[rows], anchored, threshold))
     if families:
         entries = pa.StructArray.from_arrays(list(np.concatenate(indexes).T.copy()), _INDEX_FIELDS)
@@ -127,7 +128,10 @@ def _build_families(batch: pa.RecordBatch, bounds: np.ndarray, threshold: Fracti
 
 
 def _families(firsts: DataFrame, threshold: Fraction, sizes: JoinSizes) -> DataFrame:
-    """One row per family, named by its lowest id. ``roots`` has for each of its ``ids`` one that it is connected to."""
+    """One row per family, named by its lowest id.
+
+    ``roots`` has for each of its ``ids`` one that it is connected to. ``divided`` marks the parts of a larger crowd.
+    """
 
     def build(batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[tuple]:
         return _build_families(batch, bounds, threshold)
@@ -135,14 +139,17 @@ def _families(firsts: DataFrame, threshold: Fraction, sizes: JoinSizes) -> DataF
     return checkpoint_and_release(map_groups(_gather(firsts, sizes), ["anchor", "part"], build, _FAMILIES))
 
 
-def _candidates(families: DataFrame, side: Column, threshold: Fraction, sizes: JoinSizes) -> DataFrame:
-    """The ``left`` and ``right`` families that may hold similar sets of different sides. Long lists are tiled."""
-    entries = families.select("family", "anchor", F.inline("entries")).withColumn("side", side)
-    entries = entries.select("shingle", *Entry._fields)
-    lists = entries.groupBy("shingle").agg(
-        F.ceil(F.count("*") / sizes.list_entries).alias("parts"), (F.min("side") < F.max("side")).alias("mixed")
-    )
-    tiles = deal_tiles(skew_join(entries, lists.where("mixed").drop("mixed"), ["shingle"]), "family")
+def _candidates(families: DataFrame, connected: Column, threshold: Fraction, sizes: JoinSizes) -> DataFrame:
+    """The ``left`` and ``right`` families that may hold similar sets. Long lists are tiled.
+
+    Sets that count as ``connected`` to the same anchor are one side, and are not paired.
+    """
+    side = F.xxhash64(connected, F.when(connected, F.col("anchor")).otherwise(F.col("family")))
+    crowd = F.when(connected & F.col("divided"), F.col("anchor"))
+    entries = families.select("family", "anchor", "divided", F.inline("entries")).withColumn("side", side)
+    entries = entries.select("shingle", *Entry._fields, crowd.alias("crowd"))
+    lists = entries.groupBy("shingle").agg(F.count("*").alias("total"), (F.min("side") < F.max("side")).alias("mixed"))
+    tiles = deal_tiles(entries, lists.where("mixed"), "shingle", "family", sizes.list_entries).drop("crowd")
 
     def probe(batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[tuple]:
         rows = list(map(Entry, *(batch[name].to_numpy().tolist() for name in Entry._fields)))
@@ -197,12 +204,11 @@ def jaccard_components(
     sets = checkpoint_and_release(ordered_sets(docs, width, ratio, sizes.block_bytes))
     firsts, copies = _representatives(sets)
     families = _families(firsts, ratio, sizes)
-    side = F.xxhash64("anchored", F.when(F.col("anchored") == 1, F.col("anchor")).otherwise(F.col("family")))
 
     def connect(batch: pa.RecordBatch) -> Iterator[tuple]:
         return (spanning_links(left, right) for left, right, _ in _similar_ids(batch, ratio))
 
-    pairs = _with_sets(_candidates(families, side, ratio, sizes), families)
+    pairs = _with_sets(_candidates(families, F.col("anchored") == 1, ratio, sizes), families)
     between = map_batches(pairs, connect, "src long, dst long")
     within = families.select(F.inline(F.arrays_zip("ids", "roots")))
     components = connected_components(copies.union(within).union(between)).withColumnRenamed("node", "doc_id")
@@ -217,9 +223,10 @@ def jaccard_pairs(docs: DataFrame, width: int = 5, threshold: float = 0.8, sizes
     link between different sets is listed, so use ``jaccard_components`` where near copies come in large groups.
     """
     ratio = _ratio(threshold)
-    firsts, copies = _representatives(checkpoint_and_release(ordered_sets(docs, width, ratio, sizes.block_bytes)))
+    sets = checkpoint_and_release(ordered_sets(docs, width, ratio, sizes.block_bytes))
+    firsts, copies = _representatives(sets)
     families = _families(firsts, ratio, sizes)
-    pairs = _candidates(families, F.col("family"), ratio, sizes).union(families.select("family", "family"))
+    pairs = _candidates(families, F.lit(False), ratio, sizes).union(families.select("family", "family"))
 
     def compare(batch: pa.RecordBatch) -> Iterator[tuple]:
         for left, right, similarity in _similar_ids(batch, ratio):

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from marquee.llm import embedding_dedup
 from marquee.llm.embedding_dedup import embedding_duplicates
+from marquee.llm.frames import map_groups
 from marquee.llm.lattice import ROOTS, nearest_point, plan_hashing, unit_vectors, visited_cells
 from tests.llm.corpus import smallest_reachable, with_clashing_columns
 from tests.rows import values
@@ -55,6 +58,34 @@ def test_links_are_counted_once_and_nearly_all_found(spark):
     assert (kept == (component == ids)).all()
 
 
+def test_a_crowd_with_a_ragged_edge_gets_no_link_below_the_threshold(cluster_like):
+    random = np.random.default_rng(3)
+    centre = np.tile(unit_vectors(random.standard_normal((1, 4))), (150, 1))
+    units = np.vstack([turned(centre, cosine, random) for cosine in (0.999, 0.988, 0.987, 0.97)])
+    table = cluster_like.createDataFrame(enumerate(units.tolist()), "vec_id long, embedding array<double>")
+    n_links = np.array(values(embedding_duplicates(table, tile_vectors=128), *RESULT))[:, 1]
+    expected = (units @ units.T >= 0.95).sum(axis=1) - 1
+    assert expected.min() < len(units) - 100
+    assert (n_links <= expected).all() and n_links.sum() >= 0.99 * expected.sum()
+
+
+def test_a_third_of_the_table_as_near_copies_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    random, size, compared = np.random.default_rng(4), 4000, []
+    lone = unit_vectors(random.standard_normal((2 * size + 1, 32)))
+    units = np.vstack([turned(np.tile(lone[0], (size, 1)), 0.995, random), lone[1:]])
+
+    def counted(rows, keys, *others):
+        tiles = rows.groupBy(*keys).agg(F.count_if(F.col("vec_id") >= size).alias("strangers"))
+        compared.append(tiles.where("strangers = 0").count())
+        return map_groups(rows, keys, *others)
+
+    monkeypatch.setattr(embedding_dedup, "map_groups", counted)
+    table = spark.createDataFrame(enumerate(units.tolist()), "vec_id long, embedding array<double>")
+    found = values(embedding_duplicates(table), *RESULT)
+    assert found == [(i, size - 1, 0, i == 0) if i < size else (i, 0, i, True) for i in range(3 * size)]
+    assert compared == [0]
+
+
 def test_odd_vectors_link_with_nothing(spark):
     broken = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")]] * 2
     rows = [*enumerate(broken), (20, [3.0, 4.0]), (20, [3.0, 4.0]), (21, [3e300, 4e300]), (22, [3.0, 4.0])]
