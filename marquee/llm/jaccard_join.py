@@ -44,6 +44,7 @@ class JoinSizes:
     """About how much one Python call handles. These change memory and speed, never the result."""
 
     block_bytes: int = 4 * 2**20
+    tally_fan: int = 4096
     family_members: int = 768
     family_shingles: int = 2**19
     list_entries: int = 2048
@@ -201,7 +202,7 @@ def jaccard_components(
     with the same ``doc_id`` are one document, that of the greatest text. Other columns are ignored.
     """
     ratio = _ratio(threshold)
-    sets = checkpoint_and_release(ordered_sets(docs, width, ratio, sizes.block_bytes))
+    sets = checkpoint_and_release(ordered_sets(docs, width, ratio, sizes.block_bytes, sizes.tally_fan))
     firsts, copies = _representatives(sets)
     families = _families(firsts, ratio, sizes)
 
@@ -223,7 +224,7 @@ def jaccard_pairs(docs: DataFrame, width: int = 5, threshold: float = 0.8, sizes
     link between different sets is listed, so use ``jaccard_components`` where near copies come in large groups.
     """
     ratio = _ratio(threshold)
-    sets = checkpoint_and_release(ordered_sets(docs, width, ratio, sizes.block_bytes))
+    sets = checkpoint_and_release(ordered_sets(docs, width, ratio, sizes.block_bytes, sizes.tally_fan))
     firsts, copies = _representatives(sets)
     families = _families(firsts, ratio, sizes)
     pairs = _candidates(families, F.lit(False), ratio, sizes).union(families.select("family", "family"))

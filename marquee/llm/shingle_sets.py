@@ -1,9 +1,8 @@
 """Every document's set of word shingles, ordered by how many documents of the whole corpus have each.
 
-Texts are dealt into blocks of a few megabytes. Each block sends its tallies to the buckets that own the shingles,
-packed into one row per bucket, and is told which of them some other document has too. However common a shingle is,
-it costs one entry per block. A shingle that occurs once cannot be in any intersection, so most documents are proved
-to have no partner here and never travel again.
+Texts are dealt into blocks of a few megabytes. Each block sends out its ``tallies`` and is told which of its shingles
+some other document has too. A shingle that occurs once cannot be in any intersection, so most documents are proved to
+have no partner here and never travel again.
 """
 
 from __future__ import annotations
@@ -21,11 +20,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from marquee.llm.frames import whole_text
-from marquee.llm.text import boundaries, cut, flatten, shingle_hashes, word_hashes
+from marquee.llm.tallies import LEVELS_PER_DOUBLING, TALLIES, answer_tallies, first_span, levels_of, pack_tallies
+from marquee.llm.text import boundaries, shingle_hashes, word_hashes
 from marquee.runtime import part_count
 
 _BYTES_PER_ROW = 64
-_LEVELS_PER_DOUBLING = 4
 _MARKERS = 8
 
 _SETS = pa.schema(
@@ -64,44 +63,6 @@ def _counter_keys(sets: list[np.ndarray], buckets: int) -> np.ndarray:
     return (bucket << np.uint64(32) | hashes & np.uint64(2**32 - 1)).view(np.int64)
 
 
-def _tally(block: pa.Table, width: int, buckets: int) -> pa.Table:
-    keys, counts = np.unique(_counter_keys(_block_sets(block, width)[1], buckets), return_counts=True)
-    starts = np.flatnonzero(np.diff(keys >> 32, prepend=-1))
-    bounds = np.append(starts, len(keys))
-    return pa.table(
-        {
-            "block": np.full(len(starts), block["block"][0].as_py()),
-            "bucket": keys[starts] >> 32,
-            "codes": cut(keys.astype(np.uint32), bounds).cast(pa.binary()),
-            "counts": cut(counts.astype(np.uint32), bounds).cast(pa.binary()),
-        }
-    )
-
-
-def _answer(tallies: pa.Table) -> pa.Table:
-    """For each block, its codes that more than one document has, with the logarithm of that number as a level."""
-    data, bounds = flatten(tallies["codes"].combine_chunks())
-    codes, counts = data.view(np.uint32), flatten(tallies["counts"].combine_chunks())[0].view(np.uint32)
-    _, counter = np.unique(codes, return_inverse=True)
-    totals = np.bincount(counter, counts)[counter]
-    shared = np.flatnonzero(totals > 1)
-    levels = np.rint(np.log2(totals[shared]) * _LEVELS_PER_DOUBLING).astype(np.uint8)
-    bounds = np.searchsorted(shared, bounds // 4)
-    packed = {"codes": cut(codes[shared], bounds).cast(pa.binary()), "levels": cut(levels, bounds).cast(pa.binary())}
-    return pa.table({"block": tallies["block"], "bucket": tallies["bucket"], **packed})
-
-
-def _levels(keys: np.ndarray, answers: pa.Table) -> np.ndarray:
-    """The level of every key, which is 0 for a shingle of one document."""
-    if not answers.num_rows:
-        return np.zeros(len(keys), np.int16)
-    answers = answers.sort_by("bucket")
-    data, bounds = flatten(answers["codes"].combine_chunks())
-    known = np.repeat(answers["bucket"].to_numpy() << 32, np.diff(bounds) // 4) | data.view(np.uint32)
-    places = pc.index_in(keys, pa.array(known)).fill_null(len(known)).to_numpy()
-    return np.append(flatten(answers["levels"].combine_chunks())[0], 0).astype(np.int16)[places]
-
-
 def _describe(shingles: np.ndarray, levels: np.ndarray) -> dict:
     """A set that may have partners.
 
@@ -110,7 +71,7 @@ def _describe(shingles: np.ndarray, levels: np.ndarray) -> dict:
     """
     shared, levels = shingles[levels > 0], levels[levels > 0]
     order = np.argsort(levels, kind="stable")
-    typical = shared[np.abs(levels - levels[order[len(order) // 2]]) <= _LEVELS_PER_DOUBLING]
+    typical = shared[np.abs(levels - levels[order[len(order) // 2]]) <= LEVELS_PER_DOUBLING]
     return {
         "digest": xxhash.xxh3_128_digest(shingles),
         "shared": shared[order].tobytes(),
@@ -119,9 +80,8 @@ def _describe(shingles: np.ndarray, levels: np.ndarray) -> dict:
     }
 
 
-def _order(block: pa.Table, answers: pa.Table, width: int, buckets: int, threshold: Fraction) -> pa.Table:
-    ids, sets = _block_sets(block, width)
-    all_levels = np.split(_levels(_counter_keys(sets, buckets), answers), boundaries([*map(len, sets)])[1:-1])
+def _order(ids: np.ndarray, sets: list[np.ndarray], shingle_levels: np.ndarray, threshold: Fraction) -> pa.Table:
+    all_levels = np.split(shingle_levels, boundaries([*map(len, sets)])[1:-1])
     rows = []
     for doc_id, shingles, levels in zip(ids.tolist(), sets, all_levels, strict=True):
         may_link = np.count_nonzero(levels) * threshold.denominator >= max(len(shingles) * threshold.numerator, 1)
@@ -129,7 +89,7 @@ def _order(block: pa.Table, answers: pa.Table, width: int, buckets: int, thresho
     return pa.Table.from_pylist(rows, _SETS)
 
 
-def ordered_sets(docs: DataFrame, width: int, threshold: Fraction, block_bytes: int) -> DataFrame:
+def ordered_sets(docs: DataFrame, width: int, threshold: Fraction, block_bytes: int, fan: int) -> DataFrame:
     """``doc_id`` and ``size`` of every set, with four more columns that are null unless it could reach ``threshold``.
 
     ``digest`` identifies the whole set. ``shared`` packs the 64-bit shingles that others have too, rarest first.
@@ -139,14 +99,16 @@ def ordered_sets(docs: DataFrame, width: int, threshold: Fraction, block_bytes:
     size = docs.agg(F.sum(F.zeroifnull(F.octet_length("text")) + _BYTES_PER_ROW)).first()[0] or 0
     blocks = part_count(docs.sparkSession, size, ceil(block_bytes / 4), block_bytes)
     buckets = ceil(blocks / 2)
+    span = first_span(buckets, fan)
     dealt = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)))
 
     def tally(block: pa.Table) -> pa.Table:
-        return _tally(block, width, buckets)
+        keys = _counter_keys(_block_sets(block, width)[1], buckets)
+        return pack_tallies(block["block"][0].as_py(), *np.unique(keys, return_counts=True), span)
 
     def order(block: pa.Table, answers: pa.Table) -> pa.Table:
-        return _order(block, answers, width, buckets, threshold)
+        ids, sets = _block_sets(block, width)
+        return _order(ids, sets, levels_of(_counter_keys(sets, buckets), answers, span), threshold)
 
-    tallies = dealt.groupBy("block").applyInArrow(tally, "block long, bucket long, codes binary, counts binary")
-    answers = tallies.groupBy("bucket").applyInArrow(_answer, "block long, bucket long, codes binary, levels binary")
+    answers = answer_tallies(dealt.groupBy("block").applyInArrow(tally, TALLIES), buckets, span, fan)
     return dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(order, from_arrow_schema(_SETS))

@@ -15,6 +15,8 @@ from hypothesis import strategies as st
 from marquee.llm.components import connected_components
 from marquee.llm.jaccard_join import JoinSizes, drop_near_duplicates, jaccard_components, jaccard_pairs
 from marquee.llm.set_relations import Entry, make_family, needed_overlap, overlaps, probe_list
+from marquee.llm.shingle_sets import ordered_sets
+from marquee.llm.tallies import first_span
 from tests.llm.corpus import by_id, documents, prose, smallest_reachable, split_words, with_clashing_columns
 from tests.rows import values
 
@@ -77,6 +79,18 @@ def test_no_link_between_different_sets_is_lost(spark):
     assert found == [(*pair, score) for pair, score in sorted(expected.items())]
 
 
+@pytest.mark.parametrize("fan", [3, 8])
+def test_relays_between_blocks_and_buckets_change_no_set(spark, fan):
+    docs = documents(spark, tangled_corpus())
+    direct, relayed = (by_id(ordered_sets(docs, 3, Fraction(9, 10), 4000, each)) for each in (4096, fan))
+    assert relayed == direct and sum(row["shared"] is not None for row in direct.values()) > 100
+
+
+@pytest.mark.parametrize(("buckets", "span"), [(1, 1), (4096, 1), (4097, 4096), (12_500_000, 4096), (10**9, 4096**2)])
+def test_a_block_writes_a_bounded_number_of_rows(buckets, span):
+    assert first_span(buckets, 4096) == span and buckets / span <= 4096
+
+
 def test_odd_rows_and_a_tie_with_the_threshold(spark):
     words, long = [f"w{i}" for i in range(14)], prose("long", 80_000)
     rows = [(1, " ".join(words)), (2, " ".join(words[:12])), (3, " ".join(words[3:])), (None, " ".join(words))]
