@@ -11,6 +11,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -163,8 +164,10 @@ def pack_pieces(pieces: DataFrame, capacity: int, shards: int) -> DataFrame:
     )
 
     def pack_shard(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("doc_id", "ascending"), ("piece", "ascending")])
-        bins, offsets = fill_bins(rows["length"].to_pylist(), capacity)
+        # Only the lengths are sorted. The token ids stay in the small batches that they came in, and are not copied.
+        order = pc.sort_indices(rows, [(name, "ascending") for name in ("doc_id", "piece", "length")]).to_numpy()
+        bins, offsets = np.empty((2, len(order)), np.int64)
+        bins[order], offsets[order] = fill_bins(rows["length"].take(order).to_pylist(), capacity)
         placed = rows.append_column("sequence_id", pa.array(bins * shards + rows[shard][0].as_py()))
         return placed.append_column("offset", pa.array(offsets)).drop_columns(shard)
 
