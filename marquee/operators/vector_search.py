@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,9 @@ from marquee.operators.ordering import number_rows, top_n
 from marquee.operators.tiles import NO_FLOOR, search_cells, search_shard
 from marquee.runtime import checkpoint
 
+# Each wave of a search reaches this many times as far down the shelves as the one before.
+_WAVE_GROWTH = 4
+
 
 def with_zero_vectors(rows: DataFrame, vectors: DataFrame, key: str, width: int) -> DataFrame:
     """Add each row's ``vector``, or zeros where the model has learned none."""
@@ -28,12 +33,13 @@ def best_unseen(users: DataFrame, movies: DataFrame, seen: DataFrame, sizes: Tas
     Returns ``user_id``, ``rank``, ``movie_id`` and ``score``. A product cannot exceed the product of the two
     lengths. So movies are shelved by length, everyone searches the first shelf, and a user goes on only as far
     as a shelf could beat what they have (Teflioudi et al., "LEMP", 2015). Few movies have long vectors.
+    Shelves are taken in growing waves, and what one wave finds raises the score that the next must beat.
     """
     queries = checkpoint(users.select(F.col("user_id").alias("id"), "vector", "depth"))
     targets = checkpoint(movies.select(F.col("movie_id").alias("id"), "vector"))
     shelves = targets.select("id", length("vector").alias("length"), F.lit(0).alias("cell"))
-    several_shelves = targets.count() > sizes.vectors
-    if several_shelves:
+    shelf_count = ceil(targets.count() / sizes.vectors)
+    if shelf_count > 1:
         placed = number_rows(shelves, [], [F.desc("length"), "id"], "place")
         shelves = checkpoint(placed.withColumn("cell", F.floor((F.col("place") - 1) / sizes.vectors).cast("int")))
     # Seen movies are listed per shelf, so no list is longer than a shelf.
@@ -42,23 +48,36 @@ def best_unseen(users: DataFrame, movies: DataFrame, seen: DataFrame, sizes: Tas
         .groupBy(F.col("user_id").alias("id"), "cell")
         .agg(F.collect_set("movie_id").alias("excluded"))
     )
+    if shelf_count > 1:
+        excluded = checkpoint(excluded)
 
     first = F.col("cell") == 0
     everyone = queries.join(excluded.where(first).drop("cell"), "id", "left").withColumn("floor", F.lit(NO_FLOOR))
     first_shelf = targets.join(shelves.where(first), "id", "left_semi")
     matches = search_shard(everyone, queries.count(), first_shelf, dense_matches, sizes.vectors)
-    if several_shelves:
-        matches = checkpoint(matches)
-        visits = checkpoint(_further_visits(queries, matches, shelves).join(excluded, ["id", "cell"], "left"))
-        matches = matches.union(search_cells(visits, shelves, queries, targets, dense_matches, sizes.vectors))
-    best = top_n(matches.join(queries.drop("vector"), "id"), ["id"], best_first("score", then="target"), F.col("depth"))
+    start = 1
+    while start < shelf_count:
+        in_wave = F.col("cell").between(start, start * _WAVE_GROWTH - 1)
+        matches = checkpoint(_best(matches, queries).select("id", "target", "score"))
+        wave = shelves.where(in_wave)
+        visits = _further_visits(queries, matches, wave, start)
+        visits = checkpoint(visits.join(excluded.where(in_wave), ["id", "cell"], "left"))
+        if visits.isEmpty():
+            break
+        matches = matches.union(search_cells(visits, wave, queries, targets, dense_matches, sizes.vectors))
+        start *= _WAVE_GROWTH
+    best = _best(matches, queries)
     return best.select("id", "rank", "target", rounded("score")).toDF("user_id", "rank", "movie_id", "score")
 
 
-def _further_visits(queries: DataFrame, found: DataFrame, shelves: DataFrame) -> DataFrame:
-    """The shelves after the first on which a user could still find something better."""
-    # Shelves are summarized in bands of growing width: at most 125 bands, whatever the size of the catalog.
-    bands = shelves.where(F.col("cell") > 0).groupBy(F.floor(4 * F.log2("cell")))
+def _best(matches: DataFrame, queries: DataFrame) -> DataFrame:
+    return top_n(matches.join(queries.drop("vector"), "id"), ["id"], best_first("score", then="target"), F.col("depth"))
+
+
+def _further_visits(queries: DataFrame, found: DataFrame, shelves: DataFrame, start: int) -> DataFrame:
+    """Those of the ``shelves``, numbered from ``start``, on which a user could still find something better."""
+    # Shelves are summarized in bands of growing width: four for each doubling, whatever the size of the catalog.
+    bands = shelves.groupBy(F.floor(4 * F.log2("cell")))
     summary = bands.agg(F.struct(F.max("length").alias("longest"), F.max("cell").alias("last")).alias("band"))
     lowest = found.groupBy("id").agg(F.min("score").alias("lowest"), F.count("*").alias("found"))
     floor = F.when(F.col("found") == F.col("depth"), F.col("lowest")).otherwise(NO_FLOOR)
@@ -66,7 +85,8 @@ def _further_visits(queries: DataFrame, found: DataFrame, shelves: DataFrame) ->
         {"floor": floor, "length": length("vector"), "bands": summary.agg(F.collect_list("band")).scalar()}
     )
     promising = F.filter("bands", lambda band: band["longest"] * F.col("length") >= F.col("floor") - TIE_MARGIN)
-    return bounded.select("id", "floor", F.explode(F.sequence(F.lit(1), F.array_max(promising["last"]))).alias("cell"))
+    cells = F.sequence(F.lit(start), F.array_max(promising["last"]))
+    return bounded.select("id", "floor", F.explode(cells).alias("cell"))
 
 
 def latent_similarity(
