@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.frames import free_names, look_up, with_fields
-from marquee.operators.joins import skew_join
+from marquee.operators.joins import narrow, skew_join
 
 _PADDING = " \t\x0b\x0c\r"
 
@@ -48,14 +48,15 @@ def drop_boilerplate_lines(
 
     Blank lines always stay. A null text stays null and has no lines; a page of nothing but boilerplate becomes
     empty. Pages without a host form one site. Every row is a page, also a repeated one or one without ``doc_id``.
-    A line at exactly ``ratio`` stays. Texts are shuffled once, by page; all other shuffles carry hashes.
+    A line at exactly ``ratio`` stays. Texts are shuffled once, by page; all other shuffles carry hashes. The
+    boilerplate's hashes are broadcast if they are measured to be few, and are joined otherwise.
     """
     site = F.xxhash64(host)
     page = F.struct("doc_id", F.xxhash64(site, "text").alias("content"))
     # Selected beside the generator, the page would be hashed again for each of its lines.
     pages = docs.select(page.alias("key"), site.alias("site"), "text")
     lines = pages.select("key", "site", F.posexplode(_line_keys()).alias("place", "line"))
-    hits = skew_join(lines.dropna(), _boilerplate(docs, site, ratio, min_pages), ["site", "line"], "left_semi")
+    hits = narrow(lines.dropna(), _boilerplate(docs, site, ratio, min_pages), ["site", "line"])
     places = hits.groupBy("key").agg(F.collect_set("place").alias("value"))
 
     (name,) = free_names(docs, "dropped")
