@@ -23,7 +23,7 @@ from marquee.llm.transducers import tabulate
 from marquee.operators.ordering import top_n
 from marquee.runtime import checkpoint
 
-_NEWLINE, _INSULT = ALPHABET.index("newline"), ALPHABET.index("insult")
+_NEWLINE, _INSULT, _QUOTE, _PAUSE = map(ALPHABET.index, ("newline", "insult", "quote", "pause"))
 _IS_ABUSIVE = np.isin(ALPHABET, ABUSIVE)
 
 _STEM_LENGTHS = (5, 7)
@@ -57,6 +57,14 @@ def _symbols(tokens: pa.Array, lexicon: dict[str, int], stems: list[str]) -> np.
     return symbols[coded.indices.to_numpy()]
 
 
+def _with_paired_quotes(symbols: np.ndarray) -> list[int]:
+    """A line's symbols. A quotation mark that is never closed is only a pause, or it would excuse all that follows."""
+    line, quotes = symbols.tolist(), np.flatnonzero(symbols == _QUOTE)
+    if len(quotes) % 2:
+        line[quotes[-1]] = _PAUSE
+    return line
+
+
 def _matches(symbols: list[int], arcs: list[list[tuple]]) -> Iterator[tuple[int, int, str, float]]:
     """Follow one line through the grammar. Yields each abusive clause's range of tokens, pattern and weight."""
     state, start, marks, weight = 0, 0, (), 1.0
@@ -80,7 +88,7 @@ def _clauses(tokens: pa.Array, symbols: np.ndarray, bounds: np.ndarray, arcs: li
         line = tokens[first:last].to_numpy(zero_copy_only=False)
         clauses[np.searchsorted(bounds, first, "right") - 1] += [
             {"words": " ".join(line[start:end]), "pattern": pattern, "weight": weight}
-            for start, end, pattern, weight in _matches(symbols[first:last].tolist(), arcs)
+            for start, end, pattern, weight in _matches(_with_paired_quotes(symbols[first:last]), arcs)
         ]
     return clauses
 
