@@ -5,14 +5,20 @@ from __future__ import annotations
 import re
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators.joins import spread_join
+from marquee.operators.ratings import PAIR
+from marquee.operators.requests import Audience
 from marquee.queries.index import all_queries
+from marquee.recommenders.collaborative import recommend_item_cf, recommend_user_cf
+from marquee.recommenders.content import recommend_content
+from marquee.recommenders.model import Model
 
 # Joins without a key compare all pairs, and plain Python functions work row by row.
 FORBIDDEN = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
+SKEW_SETTING = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -54,16 +60,62 @@ def test_row_by_row_queries_do_not_shuffle(spark, awkward_dir, name):
     assert "Exchange" not in plan_of(all_queries()[name](spark, awkward_dir))
 
 
-@pytest.mark.parametrize(("key", "salt_by"), [("user_id", "movie_id"), ("movie_id", "user_id")])
-def test_a_multiplying_join_spreads_a_key_with_a_third_of_the_ratings(spark, key, salt_by):
-    session, setting = spark.newSession(), "spark.sql.adaptive.forceOptimizeSkewedJoin"
-    session.conf.unset(setting)
+@pytest.fixture
+def session(spark: SparkSession) -> SparkSession:
+    """A caller's own session, with twelve partitions and without the library's setting for skew."""
+    session = spark.newSession()
+    session.conf.unset(SKEW_SETTING)
     session.conf.set("spark.sql.shuffle.partitions", "12")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
+
+
+def task_loads(rows: DataFrame) -> list[int]:
+    return [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
+@pytest.mark.parametrize(("key", "salt_by"), [("user_id", "movie_id"), ("movie_id", "user_id")])
+def test_a_multiplying_join_spreads_a_key_with_a_third_of_the_ratings(session, key, salt_by):
     ratings = session.range(9000).selectExpr("if(id % 3 = 0, 0, id) AS user_id", "if(id % 3 = 1, 0, id) AS movie_id")
     neighbours = session.range(9000 * 5).selectExpr(f"id div 5 AS {key}", "id AS neighbour_id")
-    joined = spread_join(ratings, neighbours, key, salt_by)
-    loads = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
+    loads = task_loads(spread_join(ratings, neighbours, key, salt_by))
     assert sum(loads) == 9000 * 5 and max(loads) < 2 * sum(loads) / 12
-    assert session.conf.get(setting) == "true"
+    assert session.conf.get(SKEW_SETTING) == "true"
+
+
+def recommend_by_favourites(ratings: DataFrame, model: Model) -> DataFrame:
+    profiles = ratings.selectExpr(
+        "user_id AS request_id", "user_id", "10 AS k", "array()::array<long> AS liked", "rating_count AS seen_count"
+    )
+    return recommend_content(Audience(profiles.distinct(), ratings, ratings.drop("rating")), model)
+
+
+@pytest.mark.parametrize("recommend", [recommend_user_cf, recommend_item_cf, recommend_by_favourites])
+def test_recommenders_spread_a_user_and_a_movie_that_each_hold_a_third(session, monkeypatch, recommend):
+    size = 36_000
+    ratings = session.range(size).selectExpr(
+        "if(id % 3 = 0, 0, id) AS user_id",
+        "if(id % 3 = 1, 1, id) AS movie_id",
+        "5D AS rating",
+        f"if(id % 3 = 0, {size // 3}, 1) AS rating_count",
+    )
+    ring = session.range(3 * size).selectExpr(
+        "id div 3 AS owner", "id % 3 + 1 AS rank", f"(owner + rank) % {size} AS neighbour_id", "0.5D AS similarity"
+    )
+    owners = {"user_similarity": "user_id", "item_similarity": "movie_id", "content_similarity": "movie_id"}
+    tables = {name: ring.withColumnRenamed("owner", key) for name, key in owners.items()}
+    model = Model(None, None, tables=tables | {"ratings": ratings, "catalog": session.range(size).toDF("movie_id")})
+
+    # The multiplied rows are those that get reduced to one per user and movie.
+    group_by, multiplied = type(ratings).groupBy, []
+
+    def record(rows: DataFrame, *keys: str):
+        if all(isinstance(key, str) for key in keys) and set(keys) == set(PAIR):
+            multiplied.append(rows)
+        return group_by(rows, *keys)
+
+    monkeypatch.setattr(type(ratings), "groupBy", record)
+    recommend(ratings, model)
+    (loads,) = map(task_loads, multiplied)
+    assert sum(loads) >= 2 * size and max(loads) < sum(loads) / 5
