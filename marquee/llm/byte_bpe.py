@@ -74,7 +74,7 @@ class ByteBpe:
         """
         lengths = np.array([len(token) for token in self._tokens()])
         # Each Python worker unpacks its own copy of the empty memo, and keeps it from one task to the next.
-        shared = docs.sparkSession.sparkContext.broadcast((dict(self.ranks), lengths, class_table(), {}))
+        shared = docs.sparkSession.sparkContext.broadcast((dict(self.ranks), lengths, class_table(), []))
 
         def encode_batch(texts: pa.Array) -> tuple:
             ranks, token_lengths, classes, memo = shared.value

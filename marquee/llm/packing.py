@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence, Sized
@@ -26,6 +27,8 @@ _WORDS_PER_CALL = 256
 
 def _load(definition: str) -> tuple[Tokenizer, np.ndarray]:
     """The tokenizer, set to keep texts whole, and for each id whether it is marked as the end of a word."""
+    # A task has one core. A pool of threads would only add a cache and a heap for each of them.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -80,7 +83,7 @@ def token_pieces(
     faster and gives the same ids.
     """
     # Each Python worker unpacks its own copy of the two empty stores, and keeps them from one task to the next.
-    shared = docs.sparkSession.sparkContext.broadcast((Path(tokenizer_file).read_text("utf-8"), [], {}))
+    shared = docs.sparkSession.sparkContext.broadcast((Path(tokenizer_file).read_text("utf-8"), [], []))
 
     def tokenize(batch: pa.RecordBatch) -> Iterator[tuple]:
         definition, loaded, memo = shared.value

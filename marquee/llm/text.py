@@ -20,9 +20,9 @@ _WHITE_SPACE = [
     *range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000
 ]
 
-# A memo of encoded slices stays near 100 MB.
-_MEMO_ENTRIES = 690_000
-_LONGEST_MEMOIZED = 48
+# A memo of this size holds about a million words with their ids.
+_MEMO_BYTES = 32 * 2**20
+_BYTES_PER_ENTRY = 12
 
 
 @cache
@@ -94,16 +94,11 @@ def words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return runs(data, bounds, (data != 0x20) & ((data < 0x09) | (data > 0x0D)))
 
 
-def distinct_slices(slices: pa.Array) -> tuple[list[bytes], np.ndarray]:
-    """Each different slice once, and for every slice its place among those."""
-    coded = slices.dictionary_encode()
-    return coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy()
-
-
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word, and the boundaries between the texts' words."""
     slices, bounds = words(texts)
-    distinct, places = distinct_slices(slices)
+    coded = slices.dictionary_encode()
+    distinct, places = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy()
     return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))[places], bounds
 
 
@@ -120,23 +115,43 @@ def shingle_hashes(hashes: np.ndarray, bounds: np.ndarray, width: int) -> tuple[
     return mixed, boundaries(counts)
 
 
+def _most_used(slices: pa.Array, ids: pa.Array, uses: np.ndarray, limit: int) -> tuple[pa.Array, pa.Array, np.ndarray]:
+    """All entries of a memo while they fit in ``limit`` bytes, and otherwise the most used that fill half of it."""
+    sizes = pc.binary_length(slices).to_numpy() + pc.binary_length(ids).to_numpy() + _BYTES_PER_ENTRY
+    if sizes.sum() <= limit:
+        return slices, ids, uses
+    order = np.argsort(-uses, kind="stable")
+    kept = order[np.cumsum(sizes[order]) <= limit // 2]
+    return slices.take(kept), ids.take(kept), uses[kept] // 2
+
+
 def encode_slices(
-    slices: pa.Array, memo: dict[bytes, bytes], encode: Callable[[list[bytes]], Iterable[bytes]]
+    slices: pa.Array, memo: list, encode: Callable[[list[bytes]], Iterable[bytes]], memo_bytes: int = _MEMO_BYTES
 ) -> tuple[np.ndarray, np.ndarray]:
     """The token ids of all slices, and the boundaries between the slices' ids.
 
     ``encode`` packs ids as little-endian 32-bit numbers. It only sees slices that are new to the batch and to
-    ``memo``. A full memo forgets its later half, since frequent slices turn up early.
+    ``memo``, which starts as an empty list. It holds three arrays: slices, their ids, and how many batches used each.
+    Those counts are halved whenever the memo is full, so that it follows a change of language.
     """
-    distinct, places = distinct_slices(slices)
-    encoded = list(map(memo.get, distinct))
-    new = [place for place, ids in enumerate(encoded) if ids is None]
-    if len(memo) + len(new) > _MEMO_ENTRIES:
-        for _ in range(len(memo) // 2):
-            memo.popitem()
-    for place, ids in zip(new, encode([distinct[place] for place in new]), strict=True):
-        encoded[place] = ids
-        if len(distinct[place]) <= _LONGEST_MEMOIZED:
-            memo[distinct[place]] = ids
-    data, bounds = flatten(pa.array(encoded, pa.large_binary()).take(places))
+    nothing = pa.array([], pa.binary())
+    known, ids, uses = memo or (nothing, nothing, np.zeros(0, np.int32))
+    memo.clear()
+    coded = slices.dictionary_encode()
+    distinct = coded.dictionary.cast(pa.binary())
+    # The batch is the smaller side, so the hash table is made of it and the memo is only scanned.
+    found = pc.index_in(known, distinct)
+    entries = np.full(len(distinct), -1)
+    entries[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
+
+    new = distinct.filter(entries < 0)
+    entries[entries < 0] = len(known) + np.arange(len(new))
+    known = pa.concat_arrays([known, new])
+    ids = pa.concat_arrays([ids, pa.array(encode(new.to_numpy(zero_copy_only=False).tolist()), pa.binary())])
+    uses = np.pad(uses, (0, len(new)))
+    uses[entries] += 1
+    memo.extend(_most_used(known, ids, uses, memo_bytes))
+    data, bounds = flatten(ids.take(entries).cast(pa.large_binary()).take(coded.indices))
+    # Arrow's allocator would otherwise keep the memo's earlier copy and the hash tables.
+    pa.default_memory_pool().release_unused()
     return data.view("<u4"), bounds // 4

@@ -12,7 +12,6 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from marquee.llm import text as text_arrays
 from marquee.llm.byte_bpe import ByteBpe
 from marquee.llm.pretokenize import slice_boundaries
 from marquee.llm.queries import BYTE_VOCABULARY, vocabulary_file
@@ -66,9 +65,8 @@ def test_lists_that_cannot_be_decoded_give_null(spark, codec):
     assert [found[i]["decoded"] for i in range(len(lists))] == [b"a\xc3", None, b"", None, None, None, b"a"]
 
 
-def test_a_full_memo_forgets_without_changing_results(monkeypatch):
-    monkeypatch.setattr(text_arrays, "_MEMO_ENTRIES", 8)
-    memo, asked = {}, []
+def test_a_full_memo_forgets_without_changing_results():
+    memo, asked = [], []
 
     def encode(slices: list[bytes]) -> list[bytes]:
         asked.extend(slices)
@@ -76,11 +74,25 @@ def test_a_full_memo_forgets_without_changing_results(monkeypatch):
 
     for first in range(1, 60, 2):
         batch = [0, first, first + 1, first]
-        assert encode_slices(pa.array([bytes([byte]) for byte in batch]), memo, encode)[0].tolist() == batch
-        assert len(memo) <= 8
+        slices = pa.array([bytes([byte]) for byte in batch])
+        assert encode_slices(slices, memo, encode, memo_bytes=140)[0].tolist() == batch
+        assert len(memo[0]) <= 8
     assert len(asked) == len(set(asked))
 
 
+@settings(max_examples=200, deadline=None, database=None)
+@given(st.lists(st.lists(st.sampled_from([b"", b"a", b"b", b"ab", b"\xff", b"c" * 99]))), st.integers(0, 700))
+def test_a_memo_of_any_size_stays_within_its_bytes_and_gives_the_same_ids(batches, memo_bytes):
+    def one_id_per_byte(slices: list[bytes]) -> list[bytes]:
+        return [b"".join(byte.to_bytes(4, "little") for byte in piece) for piece in slices]
+
+    memo = []
+    for batch in batches:
+        ids, bounds = encode_slices(pa.array(batch, pa.large_binary()), memo, one_id_per_byte, memo_bytes)
+        assert (ids.tolist(), bounds.tolist()) == ([*b"".join(batch)], boundaries([*map(len, batch)]).tolist())
+        assert sum(part.nbytes for part in memo) <= memo_bytes
+
+
 def test_a_vocabulary_must_cover_every_byte():
     with pytest.raises(ValueError, match="256"):
         ByteBpe({b"a": 0})
