@@ -20,22 +20,20 @@ from tokenizers import Tokenizer
 from marquee.kernels.arrays import places
 from marquee.llm.frames import columns_except, free_names, map_batches, whole_text
 from marquee.llm.text import boundaries, cut, encode_slices, flatten, words
+from marquee.llm.word_merges import WordMerges, word_merges
 
 _PLACEMENT = ("sequence_id", "offset")
 _WORDS_PER_CALL = 256
 
 
-def _load(definition: str) -> tuple[Tokenizer, np.ndarray]:
-    """The tokenizer, set to keep texts whole, and for each id whether it is marked as the end of a word."""
+def _load(definition: str) -> tuple[Tokenizer, WordMerges | None]:
+    """The tokenizer, set to keep texts whole, and its merges if they can be applied to many words at once."""
     # A task has one core. A pool of threads would only add a cache and a heap for each of them.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    vocabulary, mark = tokenizer.get_vocab(), getattr(tokenizer.model, "end_of_word_suffix", None)
-    ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
-    ends_word[[number for token, number in vocabulary.items() if mark and token.endswith(mark)]] = True
-    return tokenizer, ends_word
+    return tokenizer, word_merges(tokenizer)
 
 
 def _words_and_punctuation(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -50,25 +48,21 @@ def _words_and_punctuation(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return cut(data, finer), np.searchsorted(finer, edges[bounds])
 
 
-def _encode_together(tokenizer: Tokenizer, ends_word: np.ndarray, some: Sequence[str]) -> list[bytes]:
-    """The packed ids of each string. Plain words are fastest as one text, to be told apart again by their ends."""
-    ids = edges = ()
-    if ends_word.any() and all(map(str.isalpha, some)):
-        ids = np.array(tokenizer.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, "<u4")
-        edges = np.append(0, np.flatnonzero(ends_word[ids]) + 1)
-    if len(edges) != len(some) + 1:
-        encoding = tokenizer.encode(list(some), is_pretokenized=True, add_special_tokens=False)
-        ids, edges = np.array(encoding.ids, "<u4"), np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
-    packed = ids.tobytes()
+def _encode_together(tokenizer: Tokenizer, some: list[str]) -> list[bytes]:
+    """The packed ids of each string, from one call of the tokenizer."""
+    encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+    packed = np.array(encoding.ids, "<u4").tobytes()
+    edges = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
     return [packed[start:end] for start, end in pairwise((4 * edges).tolist())]
 
 
-def _encode(tokenizer: Tokenizer, ends_word: np.ndarray, slices: list[bytes]) -> list[bytes]:
-    strings, encoded = [piece.decode() for piece in slices], {}
-    plain_last = sorted(strings, key=str.isalpha)
-    for first in range(0, len(strings), _WORDS_PER_CALL):
-        some = plain_last[first : first + _WORDS_PER_CALL]
-        encoded.update(zip(some, _encode_together(tokenizer, ends_word, some), strict=True))
+def _encode(tokenizer: Tokenizer, merges: WordMerges | None, slices: list[bytes]) -> list[bytes]:
+    strings = [piece.decode() for piece in slices]
+    encoded = merges.encode_plain(strings) if merges else {}
+    others = [string for string in strings if string not in encoded]
+    for first in range(0, len(others), _WORDS_PER_CALL):
+        some = others[first : first + _WORDS_PER_CALL]
+        encoded.update(zip(some, _encode_together(tokenizer, some), strict=True))
     return [encoded[string] for string in strings]
 
 
