@@ -70,7 +70,8 @@ class ByteBpe:
         """Add, or replace, the ``ids`` of every whole ``text`` and the byte ``offsets`` at which its tokens start.
 
         With the offsets, any range of tokens can be traced to the bytes that it decodes to. There are no special
-        tokens. Null and empty texts give empty lists, and repeated rows equal ones. Nothing is shuffled.
+        tokens. Null and empty texts give empty lists, and repeated rows equal ones. Nothing is shuffled. An empty table
+        gives no rows.
         """
         lengths = np.array([len(token) for token in self._tokens()])
         # Each Python worker unpacks its own copy of the empty memo, and keeps it from one task to the next.

@@ -179,9 +179,9 @@ def embedding_duplicates(
     costs time in proportion to its size. All else in a crowded cell is compared in parts of about ``tile_vectors``.
     Tasks return counts and spanning links, never pairs.
 
-    Vectors that are null, empty or zero, or that hold a null or non-finite number, link with nothing. Nor do vectors
-    of different lengths. Rows without ``vec_id`` are left out, and rows with the same ``vec_id`` are one vector, the
-    greatest. Other columns are ignored.
+    Vectors that are null, empty or zero, or that hold a null or non-finite number, link with nothing. Nor do vectors of
+    different lengths. Rows without ``vec_id`` are left out, and rows with the same ``vec_id`` are one vector, the
+    greatest. Other columns are ignored. An empty table gives no rows.
     """
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("threshold and recall must lie between 0 and 1")

@@ -198,8 +198,9 @@ def jaccard_components(
     Sets already connected through their anchor are not compared again. So a group of near copies costs time in
     proportion to its size, and no link that would change a component is missed.
 
-    Null texts and those without words have no shingles and stay alone. Rows without ``doc_id`` are left out. Rows
-    with the same ``doc_id`` are one document, that of the greatest text. Other columns are ignored.
+    Null texts and those without words have no shingles and stay alone. Rows without ``doc_id`` are left out. Rows with
+    the same ``doc_id`` are one document, that of the greatest text. Other columns are ignored. An empty table gives no
+    rows.
     """
     ratio = _ratio(threshold)
     sets = checkpoint_and_release(ordered_sets(docs, width, ratio, sizes.block_bytes, sizes.tally_fan))

@@ -123,7 +123,7 @@ class LanguageIdentifier:
         one half at ``min_margin``. Ties have no margin and go to the commoner language.
 
         A null text, one without letters, and any text when no language was learned, is ``und`` with score 0 and is
-        rejected. Rows are judged on their own, repeated ones alike. Nothing is shuffled.
+        rejected. Rows are judged on their own, repeated ones alike. Nothing is shuffled. An empty table gives no rows.
         """
         if min_margin <= 0:
             raise ValueError("min_margin must be positive")

@@ -84,6 +84,7 @@ def scan_licenses(docs: DataFrame, rules: Sequence[known.Rule] = known.RULES, ma
     those of a rule. Merely naming a licence, or denying it, grants nothing.
 
     Null and empty texts get empty lists and the category ``none``. Rows are judged on their own, repeated ones alike.
+    An empty table gives no rows.
     """
     (name,) = free_names(docs, "sentences")
     identified = with_fields(docs, F.struct(F.coalesce(_identifier_sequence(whole_text()), F.lit("")).alias(name)))

@@ -46,10 +46,11 @@ def drop_boilerplate_lines(
     compared by a 64-bit hash, ignoring white space around them. They are counted once per page, and removed wherever
     they occur. All rows and columns are returned, with ``n_lines`` and ``n_dropped_lines`` added or replaced.
 
-    Blank lines always stay. A null text stays null and has no lines; a page of nothing but boilerplate becomes
-    empty. Pages without a host form one site. Every row is a page, also a repeated one or one without ``doc_id``.
-    A line at exactly ``ratio`` stays. Texts are shuffled once, by page; all other shuffles carry hashes. The
-    boilerplate's hashes are broadcast if they are measured to be few, and are joined otherwise.
+    Blank lines always stay. A null text stays null and has no lines; a page of nothing but boilerplate becomes empty.
+    Pages without a host form one site. Every row is a page, also a repeated one or one without ``doc_id``. A line at
+    exactly ``ratio`` stays. Texts are shuffled once, by page; all other shuffles carry hashes. The boilerplate's hashes
+    are broadcast if they are measured to be few, and are joined otherwise. Pages of any length are read whole. An empty
+    table gives no rows.
     """
     site = F.xxhash64(host)
     page = F.struct("doc_id", F.xxhash64(site, "text").alias("content"))

@@ -140,8 +140,9 @@ class QualityClassifier:
         """Add, or replace, ``score`` from 0 to 1 and ``predicted``, which is 1 where the score reaches ``threshold``.
 
         The examples are broadcast, and every whole ``text`` is compared with all of them, a block of rows at a time.
-        Nothing is shuffled. Null texts and those without words score 0. Without any example all others score one
-        half. Examples that tie for the last place all vote. Rows are judged on their own, repeated ones alike.
+        Nothing is shuffled. Null texts and those without words score 0. Without any example all others score one half.
+        Examples that tie for the last place all vote. Rows are judged on their own, repeated ones alike. An empty table
+        gives no rows.
         """
         context = docs.sparkSession.sparkContext
         shared = context.broadcast((self.projection, self.examples, self.labels, _shape_table()))

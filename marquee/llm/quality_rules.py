@@ -192,7 +192,8 @@ def apply_cutoffs(statistics: DataFrame, cutoffs: DataFrame, stratum: str = "lan
     """Add, or replace, ``failed_rules`` and ``kept``, which is true if neither those nor the base rules fail.
 
     A value equal to its cutoff passes. In a stratum without cutoffs only the base rules apply. Every row is judged,
-    repeated ones alike. The cutoffs are measured, and unless they are too many to broadcast nothing is shuffled.
+    repeated ones alike. The cutoffs are measured, and unless they are too many to broadcast nothing is shuffled. An
+    empty table gives no rows.
     """
     (name,) = free_names(statistics, "cutoffs")
     table = cutoffs.select(F.col("stratum").alias("key"), F.col("cutoffs").alias("value"))

@@ -205,7 +205,7 @@ class ToxicityScorer:
         that one stray word does not condemn a long text.
 
         Null and empty texts have no clauses and get the score of any other text without one. Rows are judged on their
-        own, repeated ones alike. Nothing is shuffled.
+        own, repeated ones alike. Nothing is shuffled. An empty table gives no rows.
         """
         model = (self._lexicon(), sorted(self.stems), tabulate(clause_grammar(), ALPHABET), class_table())
         shared, coefficients = docs.sparkSession.sparkContext.broadcast(model), np.array(self.coefficients)

@@ -14,7 +14,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from marquee.llm.text import cut, flatten
 
 # Below this lie the Latin, Greek and Cyrillic letters, on which all recent versions of Unicode agree.
-_FIRST_UNSURE = "԰"
+_FIRST_UNSURE = chr(0x530)
 _LONGEST_WORD = 32
 
 
