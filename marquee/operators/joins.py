@@ -67,7 +67,8 @@ def narrow(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
     Left to itself, Spark would start shuffling a large table before it learned that the other side is small.
     """
     keys = checkpoint(wanted.select(*on).distinct())
-    size = keys.agg(F.zeroifnull(F.sum(F.octet_length(F.concat_ws("", *on)) + _BYTES_PER_KEY))).first()[0]
+    text = F.concat_ws("", *(F.col(name).cast("string") for name in on))
+    size = keys.agg(F.zeroifnull(F.sum(F.octet_length(text) + _BYTES_PER_KEY))).first()[0]
     if size <= _BROADCAST_BYTES:
         return rows.join(F.broadcast(keys), list(on), "left_semi")
     return skew_join(rows, keys, on, "left_semi")
