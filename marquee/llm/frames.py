@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from marquee.operators.joins import skew_join
+from marquee.operators.joins import SALTS, skew_join
 from marquee.runtime import checkpoint, split_skewed_joins, task_count
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 4 * 2**20
 _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ROWS_PER_SALT = 32
 
 
 def whole_text(name: str = "text") -> Column:
@@ -58,6 +59,21 @@ def look_up(rows: DataFrame, key: Column, table: DataFrame, name: str) -> DataFr
     return rows.join(entries, key.eqNullSafe(F.col(other)), "left").drop(other)
 
 
+def salted_join(facts: DataFrame, lookup: DataFrame, key: str, salt_by: str, how: str = "inner") -> DataFrame:
+    """Join ``facts`` to a ``lookup`` with one row per ``key``, which says in ``uses`` about how many facts have it.
+
+    The facts of a much used key are dealt over the tasks by ``salt_by``, and only its row is copied. No more than a few
+    keys per task can be hot, so that many are broadcast. ``lookup`` is read twice.
+    """
+    tasks, uses = task_count(facts.sparkSession), F.col("uses")
+    hot = lookup.where(uses > _ROWS_PER_SALT).select(key, uses).orderBy(uses.desc(), key).limit(SALTS * tasks)
+    salts = F.broadcast(hot.select(key, F.least(F.ceil(uses / _ROWS_PER_SALT), F.lit(tasks)).alias("_salts")))
+    count = F.coalesce("_salts", F.lit(1))
+    dealt = facts.join(salts, key, "left").withColumn("_salt", F.pmod(F.xxhash64(salt_by), count))
+    copies = lookup.join(salts, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), count - 1)))
+    return dealt.drop("_salts").join(copies.drop("_salts", "uses"), [key, "_salt"], how).drop("_salt")
+
+
 def checkpoint_and_release(rows: DataFrame) -> DataFrame:
     """Checkpoint ``rows`` and have Spark free their shuffle files at once, not at some later garbage collection."""
     settings = rows.sparkSession.conf

@@ -18,9 +18,12 @@ from marquee.llm.jaccard_join import jaccard_components
 from marquee.llm.language import LanguageIdentifier
 from marquee.llm.licenses import scan_licenses
 from marquee.llm.line_dedup import drop_boilerplate_lines
+from marquee.llm.merkle import MerkleManifest, joined_hash
 from marquee.llm.packing import pack_pieces, shard_count, token_pieces
+from marquee.llm.prefix_trie import PrefixTrie
 from marquee.llm.quality_classifier import QualityClassifier
 from marquee.llm.quality_rules import apply_cutoffs, calibrate_cutoffs, text_statistics
+from marquee.llm.sharding import shard_records, winning_shard
 from marquee.llm.toxicity import ToxicityScorer
 from marquee.runtime import checkpoint
 
@@ -28,6 +31,7 @@ WORD_VOCABULARY = "word_bpe_49k.json"
 BYTE_VOCABULARY = "byte_bpe_50k.tiktoken"
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
+SHARDS = 8
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -132,3 +136,27 @@ def byte_bpe(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = Non
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def sharding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's shard of eight and its slot there, and the shard that it would have if there were nine."""
+    content = F.coalesce("text", F.lit("")).cast("binary")
+    digests = read_table(spark, data_dir, "documents").select(
+        "doc_id", (F.length(content).cast("long") + 1).alias("size"), F.crc32(content).alias("text_crc32")
+    )
+    placed = shard_records(digests.withColumn("law", F.lit("key")), SHARDS)
+    return placed.withColumn("grown_shard", winning_shard("doc_id", SHARDS + 1))
+
+
+def audit_report(original: DataFrame, copy: DataFrame) -> DataFrame:
+    """Whether ``copy`` has each document as the manifest of ``original`` has it, with a digest of the proof."""
+    audited = MerkleManifest.build(original).audit(copy)
+    proof = joined_hash(F.flatten("proof.siblings")).alias("proof_sha256")
+    return audited.select("doc_id", "leaf", "subroot", "root", proof, "folded_root", "verified")
+
+
+def trie_report(turns: DataFrame, conv_ids: DataFrame | None = None) -> DataFrame:
+    """Every node of the conversations' prefix trie, with a digest of the list of those that end there."""
+    counts = ("n_convs", "n_children", "n_leaves", "saved_tokens")
+    nodes = PrefixTrie.build(turns, conv_ids).with_end_digests()
+    return nodes.select("conv_id", "depth", "parent_conv_id", *counts, "ends_sha256")
