@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import pairwise, starmap
+
 import numpy as np
 import pyarrow as pa
 
@@ -42,6 +45,19 @@ def places(ascending: np.ndarray) -> np.ndarray:
     return np.arange(len(ascending)) - np.searchsorted(ascending, ascending)
 
 
+def runs(*keys: np.ndarray) -> Iterator[slice]:
+    """The longest ranges within which none of the keys changes."""
+    begins = np.ones(len(keys[0]) + 1, bool)
+    begins[1:-1] = np.any([key[1:] != key[:-1] for key in keys], axis=0)
+    return starmap(slice, pairwise(np.flatnonzero(begins).tolist()))
+
+
+def numbered(values: np.ndarray) -> tuple[int, np.ndarray]:
+    """How many distinct values there are, and a number below that for each element. It takes no sorting."""
+    coded = pa.array(values).dictionary_encode()
+    return len(coded.dictionary), coded.indices.to_numpy().astype(np.int64)
+
+
 def noise(ids: np.ndarray, width: int) -> np.ndarray:
     """Numbers from -1 to 1 that depend only on the id. The constants are those of the SplitMix64 generator."""
     bits = (ids.view(np.uint64)[:, None] * width + np.arange(1, width + 1, dtype=np.uint64)) * 0x9E3779B97F4A7C15

@@ -3,24 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
 from marquee.functions.scores import SCALE, TIE_MARGIN
 from marquee.kernels.arrays import places, spans, to_matrix, unnest
+from marquee.kernels.effort import UNCOUNTED, Effort
 
 MATCHES = "id bigint, target bigint, score double"
-SHARED_MATCHES = f"{MATCHES}, shared bigint"
 
 _QUERIES_AT_ONCE = 256
-_ENTRIES_AT_ONCE = 2**15
-_SLOTS = 2**21
-_SCORE_LEVELS = 256
 _DENSE_FEATURES = 256
-# Looking a row up in a column costs about as much as walking this many of its entries.
-_LOOKUP_COST = 4
 
 
 def _rounded(scores: np.ndarray) -> np.ndarray:
@@ -64,11 +58,12 @@ def dense_matches(queries: pa.Table, targets: pa.Table) -> pa.Table:
     return _best_matches(queries, targets["id"].to_numpy(), lambda part: left[part] @ right)
 
 
-def feature_matches(queries: pa.Table, targets: pa.Table) -> pa.Table:
+def feature_matches(queries: pa.Table, targets: pa.Table, effort: Effort = UNCOUNTED) -> pa.Table:
     """Match two blocks of (feature, weight) lists.
 
     The commonest features are multiplied as dense matrices, the others through lists of their holders.
     """
+    effort.add_tile(queries.num_rows * targets.num_rows)
     targets = targets.sort_by("id")
     askers, asked, asked_weights = unnest(queries, "features")
     holders, held, held_weights = unnest(targets, "features")
@@ -99,106 +94,3 @@ def feature_matches(queries: pa.Table, targets: pa.Table) -> pa.Table:
         return scores
 
     return _best_matches(queries, targets["id"].to_numpy(), score)
-
-
-class _Columns:
-    """A sparse block of positive weights, column by column, with its rows numbered in the order of their ids."""
-
-    def __init__(self, block: pa.Table) -> None:
-        columns, ids, self.weights = unnest(block.sort_by("column"), "entries")
-        self.ids, self.rows = np.unique(ids, return_inverse=True)
-        self.sizes = np.bincount(columns)
-        self.starts = np.cumsum(self.sizes) - self.sizes
-        self.heaviest = np.maximum.reduceat(self.weights, self.starts)
-        self._cells = columns * len(self.ids) + self.rows
-
-    def weights_at(self, columns: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """The weight of each of these cells, which is 0 for an empty one."""
-        cells = columns * len(self.ids) + rows
-        found = np.searchsorted(self._cells[:-1], cells)
-        return self.weights[found] * (self._cells[found] == cells)
-
-    def add_leaders(self, columns: np.ndarray, depth: int, margin: float) -> np.ndarray:
-        """Add weightless columns of the rows that can be among the best by one column alone. Returns their numbers."""
-        distinct, numbers = np.unique(columns, return_inverse=True)
-        owners = np.repeat(np.arange(len(distinct)), self.sizes[distinct])
-        entries = spans(self.starts[distinct], self.sizes[distinct])
-        entries = entries[np.lexsort((-self.weights[entries], owners))]
-        weights = self.weights[entries]
-        equals = np.cumsum((np.diff(weights, prepend=0) != 0) | (places(owners) == 0))
-        leads = (weights >= weights[places(owners) == depth - 1][owners] - margin) & (places(equals) < depth)
-        first = len(self.sizes)
-        self.rows = np.concatenate([self.rows, self.rows[entries[leads]]])
-        self.weights = np.concatenate([self.weights, np.zeros(np.count_nonzero(leads))])
-        self.sizes = np.concatenate([self.sizes, np.bincount(owners[leads])])
-        self.starts = np.cumsum(self.sizes) - self.sizes
-        return first + numbers
-
-
-def _walk(index: _Columns, askers: np.ndarray, columns: np.ndarray, weights: np.ndarray, slots: np.ndarray) -> tuple:
-    """Every asker and row that share one of the columns, with their product and the number that they share."""
-    sizes = index.sizes[columns]
-    entries = spans(index.starts[columns], sizes)
-    pairs = np.repeat(askers * len(index.ids), sizes) + index.rows[entries]
-    products = np.repeat(weights, sizes) * index.weights[entries]
-    # All occurrences of a pair agree on one of their positions, which groups them without sorting.
-    positions = np.arange(len(pairs), dtype=slots.dtype)
-    slots[pairs] = positions
-    agreed = slots[pairs]
-    distinct = np.flatnonzero(agreed == positions)
-    scores, shared = (np.bincount(agreed, part)[distinct] for part in (products, products > 0))
-    return *np.divmod(pairs[distinct], len(index.ids)), scores, shared.astype(np.int64)
-
-
-def _rough_cuts(askers: np.ndarray, scores: np.ndarray, bounds: np.ndarray, depth: int) -> np.ndarray:
-    """For each asker a score that ``depth`` of its matches reach, or 0. A histogram finds it without sorting."""
-    steps = bounds / (_SCORE_LEVELS - 1)
-    cells = askers * _SCORE_LEVELS + (scores / steps[askers]).astype(np.int64)
-    counts = np.bincount(cells, minlength=len(bounds) * _SCORE_LEVELS).reshape(-1, _SCORE_LEVELS)
-    return np.count_nonzero(np.cumsum(counts[:, :0:-1], axis=1) >= depth, axis=1) * steps
-
-
-def sparse_matches(queries: pa.Table, targets: pa.Table, depth: int) -> pa.Table:
-    """Match each row of a sparse block with the ``depth`` best other rows of a second one.
-
-    Both blocks have the same columns, each with its ``entries`` as (row, positive weight) in ascending order. A
-    query's entries may add its floor, the lowest score of interest. A query that cannot reach it here is skipped.
-
-    A column far longer than all others of a query is not walked. It is looked up for the rows that the others find,
-    and of the rows that share nothing else only its leaders can matter.
-    """
-    columns, askers, weights, *floors = unnest(queries.sort_by("column"), "entries")
-    ids, firsts, askers = np.unique(askers, return_index=True, return_inverse=True)
-    index, floors = _Columns(targets), floors[0][firsts] if floors else np.zeros(len(ids))
-    bounds = np.bincount(askers, weights * index.heaviest[columns])
-    reachable = np.minimum(bounds, np.sqrt(np.bincount(askers, weights**2))) >= floors - TIE_MARGIN
-    order = np.argsort(askers, kind="stable")
-    columns, askers, weights = (values[order[reachable[askers[order]]]] for values in (columns, askers, weights))
-    if not len(askers):
-        return pa.table({})
-
-    sizes = index.sizes[columns]
-    crowded = sizes > _LOOKUP_COST * (np.bincount(askers, sizes)[askers] - sizes + depth + 1)
-    crowds, crowd_weights = np.zeros(len(ids), np.int64), np.zeros(len(ids))
-    crowds[askers[crowded]], crowd_weights[askers[crowded]] = columns[crowded], weights[crowded]
-    columns[crowded] = index.add_leaders(columns[crowded], depth + 1, TIE_MARGIN / weights.min())
-
-    at_once = min(_QUERIES_AT_ONCE, max(_SLOTS // len(index.ids), 1))
-    work = np.cumsum(np.bincount(askers, index.sizes[columns])) // _ENTRIES_AT_ONCE
-    starts = np.flatnonzero(np.diff(work[askers] + askers // at_once, prepend=-1))
-    slots, found = np.zeros(at_once * len(index.ids), np.int32), []
-    for start, end in pairwise([*starts, len(askers)]):
-        part, some = slice(start, end), slice(askers[start], askers[end - 1] + 1)
-        asker, row, scores, shared = _walk(index, askers[part] - some.start, columns[part], weights[part], slots)
-        looks = np.flatnonzero(crowd_weights[some][asker])
-        looked_up = index.weights_at(crowds[some][asker[looks]], row[looks])
-        scores[looks] += looked_up * crowd_weights[some][asker[looks]]
-        shared[looks] += looked_up > 0
-
-        cuts = np.maximum(_rough_cuts(asker, scores, bounds[some], depth + 1), floors[some]) - TIE_MARGIN
-        near = np.flatnonzero(scores >= cuts[asker])
-        near = near[index.ids[row[near]] != ids[some][asker[near]]]
-        near = near[np.lexsort((row[near], -_rounded(scores[near]), asker[near]))]
-        best = near[places(asker[near]) < depth]
-        found.append((ids[some][asker[best]], index.ids[row[best]], scores[best], shared[best]))
-    return _table(found, "id", "target", "score", "shared")

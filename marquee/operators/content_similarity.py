@@ -9,21 +9,26 @@ This is the positional filter of Xiao et al., "Efficient Similarity Joins for Ne
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.config import DEFAULTS, TASK_SIZES, Settings, TaskSizes
 from marquee.functions.scores import TIE_MARGIN, best_first, rounded
-from marquee.kernels.hashing import sampled_features
+from marquee.kernels.effort import UNCOUNTED, Effort
 from marquee.kernels.search import feature_matches
 from marquee.operators.catalog import filter_quality
 from marquee.operators.features import GENRE_PREFIX, TEXT_PREFIX
-from marquee.operators.hashed_search import approximate_matches
-from marquee.operators.joins import skew_join
+from marquee.operators.joins import narrow, skew_join
+from marquee.operators.neighbour_descent import descend
+from marquee.operators.neighbour_lists import mend_lists
 from marquee.operators.ordering import top_n
 from marquee.operators.tiles import distinct_matches, search_cells, search_shard
 from marquee.runtime import checkpoint
 
+_LIST = ("id", "rank", "target", "score")
 _BOUNDED = ("genres_left", "genre_weight", "rest", "text", "numbers")
 
 
@@ -38,6 +43,7 @@ def content_similarity(
     settings: Settings = DEFAULTS,
     sizes: TaskSizes = TASK_SIZES,
     seeds: DataFrame | None = None,
+    effort: Effort = UNCOUNTED,
 ) -> DataFrame:
     """Each movie's most similar other movies among those that are rated well and similar enough.
 
@@ -50,9 +56,9 @@ def content_similarity(
     candidates = top_n(good.select("id", "fingerprint"), ["fingerprint"], ["id"], settings.neighbours + 1)
     candidates = checkpoint(candidates.select("id"))
 
-    search = _Search(vectors, seeds, settings, sizes)
+    search = _Search(vectors, seeds, settings, sizes, effort)
     if settings.approximate:
-        matches = search.by_hashing(candidates)
+        matches = search.by_descent(candidates)
     elif candidates.count() <= sizes.vectors:
         matches = search.in_one_shard(candidates)
     else:
@@ -62,6 +68,23 @@ def content_similarity(
     return nearest.select("movie_id", "rank", "neighbour_id", "similarity")
 
 
+def update_content_similarity(
+    stored: DataFrame, features: DataFrame, movies: DataFrame, changed: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """What ``content_similarity`` gives, from what it gave before the movies with the ``changed`` ids came or changed.
+
+    The others are compared with those alone, unless their list loses a movie that nothing makes up for.
+    """
+    settings, changed = replace(settings, approximate=False), checkpoint(changed.toDF("id").distinct())
+
+    def lists(among: DataFrame, seeds: DataFrame | None = None) -> DataFrame:
+        return content_similarity(features, among, settings, seeds=seeds).toDF(*_LIST)
+
+    offers = lists(narrow(movies, changed.toDF("movie_id"), ["movie_id"])).drop("rank")
+    mended = mend_lists(stored.toDF(*_LIST), changed, offers, partial(lists, movies), settings.neighbours)
+    return mended.toDF(*stored.columns)
+
+
 def _is_genre() -> Column:
     return F.col("feature").startswith(GENRE_PREFIX)
 
@@ -82,8 +105,11 @@ def _pack(features: DataFrame) -> DataFrame:
 class _Search:
     """The passes of one search over packed vectors."""
 
-    def __init__(self, vectors: DataFrame, seeds: DataFrame | None, settings: Settings, sizes: TaskSizes) -> None:
-        self.vectors, self.settings, self.tile_size = vectors, settings, sizes.vectors
+    def __init__(
+        self, vectors: DataFrame, seeds: DataFrame | None, settings: Settings, sizes: TaskSizes, effort: Effort
+    ) -> None:
+        self.vectors, self.settings, self.sizes, self.effort = vectors, settings, sizes, effort
+        self._kernel = partial(feature_matches, effort=effort)
         self._seeds = None if seeds is None else checkpoint(seeds.toDF("id").distinct())
         self._targets = vectors.select("id", "features")
         self._queries = self._targets.withColumns({"depth": F.lit(settings.neighbours), "excluded": F.array("id")})
@@ -91,25 +117,25 @@ class _Search:
     def _of_seeds(self, rows: DataFrame) -> DataFrame:
         return rows if self._seeds is None else rows.join(self._seeds, "id", "left_semi")
 
-    def by_hashing(self, candidates: DataFrame) -> DataFrame:
+    def by_descent(self, candidates: DataFrame) -> DataFrame:
         """Search only as widely as the wanted recall takes."""
         marks = candidates.withColumn("eligible", F.lit(True))
         marked = self.vectors.join(marks, "id", "left").fillna({"eligible": False})
         vectors, settings = checkpoint(marked.select("id", "features", "fingerprint", "eligible")), self.settings
         wanted = settings.neighbours, settings.min_similarity, settings.recall
-        return self._of_seeds(approximate_matches(vectors, feature_matches, sampled_features, *wanted, self.tile_size))
+        return self._of_seeds(descend(vectors, *wanted, self.sizes, self.effort))
 
     def in_one_shard(self, candidates: DataFrame) -> DataFrame:
         """Search candidates that fit a single task, where cells would cost more than they save."""
         queries = self._of_seeds(self._queries).withColumn("floor", F.lit(self.settings.min_similarity))
         targets = self._targets.join(candidates, "id", "left_semi")
         count = (self.vectors if self._seeds is None else self._seeds).count()
-        return search_shard(queries, count, targets, feature_matches, self.tile_size)
+        return search_shard(queries, count, targets, self._kernel, self.sizes.vectors)
 
     def in_cells(self, visits: DataFrame, members: DataFrame) -> DataFrame:
         """Compare each visiting movie with the members of the cells that it visits."""
-        visits = visits.select("id", "cell", "floor")
-        return search_cells(visits, members, self._queries, self._targets, feature_matches, self.tile_size)
+        visits, members = visits.select("id", "cell", "floor"), members.select("id", "cell")
+        return search_cells(visits, members, self._queries, self._targets, self._kernel, self.sizes.vectors)
 
     def by_genre(self, features: DataFrame, candidates: DataFrame) -> DataFrame:
         """Search each movie's own cell, and then the cells that could hold something better than it found."""

@@ -1,4 +1,4 @@
-"""Approximate nearest neighbours whose effort is set by measured recall.
+"""Approximate nearest neighbours of dense vectors, with an effort that is set by measured recall.
 
 Each of several tables sorts all vectors by a locality-sensitive key and is cut into windows, within which all pairs
 are scored from their whole vectors (Carey et al., "Stars", 2022). A few vectors are nearly everyone's neighbour
@@ -12,6 +12,7 @@ exists, since a window can be as wide as the table. So hard data costs time, not
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from functools import partial
 from math import ceil
 from typing import NamedTuple
@@ -61,7 +62,7 @@ def cheapest_plan(neighbours: np.ndarray, bits: np.ndarray, size: int, recall: f
     return min(plans, key=lambda plan: plan.cost)
 
 
-def _places(vectors: DataFrame, hasher: Hasher, tables: int) -> DataFrame:
+def hash_places(vectors: DataFrame, hasher: Hasher, tables: int) -> DataFrame:
     """Each vector's ``place`` in each ``table``, counting eligible vectors only."""
     fields = "id bigint, table int, key binary, eligible boolean"
     keyed = checkpoint(vectors.mapInArrow(partial(sort_keys, hasher=hasher, tables=tables), fields))
@@ -70,6 +71,20 @@ def _places(vectors: DataFrame, hasher: Hasher, tables: int) -> DataFrame:
     return checkpoint(counted.select("id", "table", "eligible", place.alias("place")))
 
 
+def _searcher(vectors: DataFrame, kernel: Kernel, depth: int, floor: float, tile_size: int) -> Callable[..., DataFrame]:
+    plain = vectors.drop("fingerprint", "eligible")
+    queries = plain.withColumns({"depth": F.lit(depth), "floor": F.lit(floor), "excluded": F.array("id")})
+    return partial(search_cells, queries=queries, targets=plain, kernel=kernel, tile_size=tile_size)
+
+
+def probe_neighbours(vectors: DataFrame, kernel: Kernel, depth: int, floor: float, tile_size: int) -> DataFrame:
+    """``id``, ``target`` and ``score`` of the exact neighbours of up to ``PROBES`` vectors, which are drawn by hash."""
+    probes = vectors.select("id", F.lit(0).alias("cell")).orderBy(F.xxhash64("id")).limit(PROBES)
+    everyone = vectors.where("eligible").select("id", F.lit(0).alias("cell"))
+    found = _searcher(vectors, kernel, depth, floor, tile_size)(checkpoint(probes), everyone)
+    return checkpoint(top_n(found, ["id"], best_first("score", then="target"), depth).drop("rank"))
+
+
 def _window_bits(truth: DataFrame, places: DataFrame, tables: int) -> tuple[np.ndarray, np.ndarray]:
     """The true neighbours, and by table the narrowest window, as a power of two, that holds one with its probe."""
     # The probes have a bounded number of neighbours, so their rows may be broadcast and collected.
@@ -88,19 +103,11 @@ def approximate_matches(
     ``vectors`` is read several times. It has an ``id``, a ``fingerprint`` that equal vectors share, whether the
     vector is ``eligible`` as a neighbour, and what ``kernel`` and ``hasher`` read. Scores below ``floor`` are left out.
     """
-    plain, eligible = vectors.drop("fingerprint", "eligible"), vectors.where("eligible")
-    queries = plain.withColumns({"depth": F.lit(depth), "floor": F.lit(floor), "excluded": F.array("id")})
-    search = partial(search_cells, queries=queries, targets=plain, kernel=kernel, tile_size=tile_size)
     # Sending a vector to one more table, and merging what it finds there, costs about this many comparisons.
-    size, table_cost = eligible.count(), max(tile_size // 8, 1)
+    size, table_cost = vectors.where("eligible").count(), max(tile_size // 8, 1)
     tables = max(min(size.bit_length(), size // table_cost), 1)
-
-    def exact_neighbours() -> DataFrame:
-        probes = vectors.select("id", F.lit(0).alias("cell")).orderBy(F.xxhash64("id")).limit(PROBES)
-        found = search(checkpoint(probes), eligible.select("id", F.lit(0).alias("cell")))
-        return checkpoint(top_n(found, ["id"], best_first("score", then="target"), depth).select("id", "target"))
-
-    truth, places = concurrently(vectors.sparkSession, [exact_neighbours, lambda: _places(vectors, hasher, tables)])
+    exact = partial(probe_neighbours, vectors, kernel, depth, floor, tile_size)
+    truth, places = concurrently(vectors.sparkSession, [exact, partial(hash_places, vectors, hasher, tables)])
     plan = cheapest_plan(*_window_bits(truth, places, tables), size, recall, table_cost)
     width = 2 ** max(plan.window_bits, depth.bit_length())
     _LOG.info(
@@ -116,4 +123,4 @@ def approximate_matches(
     if len(plan.hubs):
         hubs = vectors.sparkSession.createDataFrame(pa.table({"id": plan.hubs}))
         visits, members = visits.union(vectors.select("id", F.lit(-1))), members.union(hubs.select("id", F.lit(-1)))
-    return distinct_matches(search(visits, members))
+    return distinct_matches(_searcher(vectors, kernel, depth, floor, tile_size)(visits, members))

@@ -15,6 +15,7 @@ SALTS = 8
 # Keys are broadcast up to this size, counting their text and this much overhead for each.
 _BROADCAST_BYTES = 64 * 2**20
 _BYTES_PER_KEY = 64
+_LISTED_KEYS = 512
 
 
 def skew_join(
@@ -66,12 +67,39 @@ def narrow(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
     The distinct keys are measured first. While they are few, they are broadcast and ``rows`` is only scanned.
     Left to itself, Spark would start shuffling a large table before it learned that the other side is small.
     """
-    keys = checkpoint(wanted.select(*on).distinct())
+    return _sift(rows, wanted, on, "left_semi")
+
+
+def without(rows: DataFrame, unwanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose key does not occur in ``unwanted``, found as in ``narrow``."""
+    return _sift(rows, unwanted, on, "left_anti")
+
+
+def _sift(rows: DataFrame, others: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    keys = checkpoint(others.select(*on).distinct())
     text = F.concat_ws("", *(F.col(name).cast("string") for name in on))
     size = keys.agg(F.zeroifnull(F.sum(F.octet_length(text) + _BYTES_PER_KEY))).first()[0]
     if size <= _BROADCAST_BYTES:
-        return rows.join(F.broadcast(keys), list(on), "left_semi")
-    return skew_join(rows, keys, on, "left_semi")
+        return rows.join(F.broadcast(keys), list(on), how)
+    return skew_join(rows, keys, on, how)
+
+
+def look_up(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """As ``narrow``, for a number or text as the key and a ``wanted`` that is cheap to read twice.
+
+    A handful of keys become a filter, which reaches the scan of a stored table. That then skips the buckets, row
+    groups and pages that cannot hold them.
+    """
+    listed = few_keys(wanted, key)
+    if listed is None:
+        return narrow(rows, wanted, [key]).select(*rows.columns)
+    return rows.where(F.col(key).isin(listed))
+
+
+def few_keys(rows: DataFrame, key: str) -> list | None:
+    """The distinct values of a column but null, or ``None`` if they are too many to write into a filter."""
+    found = rows.select(key).dropna().distinct().limit(_LISTED_KEYS + 1).toArrow()[key].to_pylist()
+    return found if len(found) <= _LISTED_KEYS else None
 
 
 def stack(parts: Iterable[DataFrame]) -> DataFrame:

@@ -1,31 +1,23 @@
 """Users who rate alike and movies that are rated alike: nearest rows of a sparse matrix by cosine.
 
-Joining the ratings with themselves would write out every pair of a blockbuster's raters. Instead the rows
-are dealt into blocks, two blocks meet only in the columns that both have, and the task in which they meet
-passes on nothing but each row's best neighbours. Approximate search is that of ``hashed_search``.
+Joining the ratings with themselves would write out every pair of a blockbuster's raters. Here a task passes on nothing
+but each row's best neighbours. Exact search is that of ``prefix_search``, and approximate search ``neighbour_descent``.
 """
 
 from __future__ import annotations
 
-from functools import partial
-from math import ceil, isqrt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.config import DEFAULTS, TASK_SIZES, Settings, TaskSizes
 from marquee.functions.scores import TIE_MARGIN, best_first
-from marquee.kernels.hashing import sampled_features
-from marquee.kernels.search import SHARED_MATCHES, feature_matches, sparse_matches
-from marquee.operators.hashed_search import approximate_matches
-from marquee.operators.joins import narrow, skew_join, spread_join
+from marquee.kernels.effort import UNCOUNTED, Effort
+from marquee.operators.joins import narrow, skew_join, spread_join, without
+from marquee.operators.neighbour_descent import descend
+from marquee.operators.neighbour_lists import mend_lists
 from marquee.operators.ordering import top_n
-from marquee.operators.tiles import MAX_COPIES, part_of, run_tiles
-from marquee.runtime import checkpoint, part_count, task_count
-
-_SMALLEST_BATCH = 10_000
-# Each wave of an exact search multiplies the number of shards searched so far by this much.
-_WAVE_GROWTH = 4
+from marquee.operators.prefix_search import exact_matches
+from marquee.runtime import checkpoint
 
 
 def user_similarity(
@@ -42,86 +34,93 @@ def item_similarity(matrix: DataFrame, settings: Settings = DEFAULTS, sizes: Tas
     return nearest.toDF("movie_id", "rank", "neighbour_id", "similarity", "shared_users")
 
 
-def nearest_rows(cells: DataFrame, settings: Settings, sizes: TaskSizes, wanted: DataFrame | None = None) -> DataFrame:
+def nearest_rows(
+    cells: DataFrame, settings: Settings, sizes: TaskSizes, wanted: DataFrame | None = None, effort: Effort = UNCOUNTED
+) -> DataFrame:
     """For each row of a matrix of positive (row, column, value) cells, the most similar rows sharing a column.
 
     Given ``wanted`` ids, only those rows get their neighbours, which still come from all rows. Approximate search may
     miss a neighbour and does not count ``shared`` columns, but the cosines that it reports are the true ones.
     """
     cells = cells.toDF("id", "column", "value")
-    rows = cells.groupBy("id").agg(F.sqrt(F.sum(F.col("value") ** 2)).alias("length"), F.count("*").alias("size"))
+    return _nearest(_unit_entries(cells, cells), wanted, settings, settings.approximate, sizes, effort)
+
+
+def update_nearest_rows(
+    stored: DataFrame,
+    cells: DataFrame,
+    changed: DataFrame,
+    settings: Settings = DEFAULTS,
+    sizes: TaskSizes = TASK_SIZES,
+    effort: Effort = UNCOUNTED,
+) -> DataFrame:
+    """What ``nearest_rows`` gives for ``cells``, from what it gave before the rows with the ``changed`` ids changed.
+
+    Only rows that share a column with a changed one are weighed, and they are compared with the changed ones alone.
+    The rest of the matrix is scanned and not shuffled. The result has the column names of ``stored``.
+    """
+    cells, changed = cells.toDF("id", "column", "value"), checkpoint(changed.toDF("id").distinct())
+    lists, depth = stored.toDF("id", "rank", "target", "score", "shared"), settings.neighbours
+    entries = _entries_around(cells, changed)
+    floors = narrow(lists.where(F.col("rank") == depth).select("id", F.col("score").alias("floor")), entries, ["id"])
+    others = checkpoint(skew_join(without(entries, changed, ["id"]), floors, ["id"], "left").fillna({"floor": 0.0}))
+
+    fits = F.col("size") <= sizes.block
+    offers = exact_matches(others.where(fits), narrow(entries.where(fits), changed, ["id"]), depth, sizes, effort)
+    if not entries.where(~fits).isEmpty():
+        of_changed = narrow(_oversized_matches(entries, sizes.block), changed.toDF("target"), ["target"])
+        offers = offers.unionByName(of_changed)
+
+    def search(ids: DataFrame) -> DataFrame:
+        return _nearest(_entries_around(cells, ids), ids, settings, False, sizes, effort)
+
+    return mend_lists(lists, changed, offers, search, depth).toDF(*stored.columns)
+
+
+def _unit_entries(cells: DataFrame, whole_rows: DataFrame) -> DataFrame:
+    """Each cell's ``weight`` in its row of length 1, and the row's ``size``. Both are measured in ``whole_rows``."""
+    length = F.sqrt(F.sum(F.col("value") ** 2)).alias("length")
+    rows = whole_rows.groupBy("id").agg(length, F.count("*").alias("size"))
     weight = (F.col("value") / F.col("length")).alias("weight")
-    entries = checkpoint(skew_join(cells, rows, ["id"], salt_by="column").select("id", "column", weight, "size"))
+    return checkpoint(skew_join(cells, rows, ["id"], salt_by="column").select("id", "column", weight, "size"))
+
 
+def _entries_around(cells: DataFrame, ids: DataFrame) -> DataFrame:
+    """The entries of all rows in the columns that these rows have. No other entry can add to one of their scores."""
+    near = checkpoint(narrow(cells, narrow(cells, ids, ["id"]), ["column"]))
+    return _unit_entries(near, narrow(cells, near, ["id"]))
+
+
+def _nearest(
+    entries: DataFrame,
+    wanted: DataFrame | None,
+    settings: Settings,
+    approximate: bool,
+    sizes: TaskSizes,
+    effort: Effort,
+) -> DataFrame:
     def asked_for(some: DataFrame) -> DataFrame:
         return some if wanted is None else narrow(some, wanted.toDF("id"), ["id"])
 
-    fits = F.col("size") <= sizes.block
-    count, oversized = entries.agg(F.count_if(fits), F.count_if(~fits)).first()
-    if settings.approximate:
-        matches = asked_for(_hashed_matches(entries.where(fits), count, settings, sizes))
+    depth, fits = settings.neighbours, F.col("size") <= sizes.block
+    if approximate:
+        # The floor keeps out rows that share nothing.
+        found = descend(_vectors(entries.where(fits)), depth, TIE_MARGIN, settings.recall, sizes, effort)
+        matches = asked_for(found.withColumn("shared", F.lit(None).cast("bigint")))
     else:
-        matches = _exact_matches(asked_for(entries.where(fits)), entries.where(fits), count, settings.neighbours, sizes)
-    if oversized:
+        queries = asked_for(entries.where(fits)).withColumn("floor", F.lit(0.0))
+        matches = exact_matches(queries, entries.where(fits), depth, sizes, effort)
+    if entries.agg(F.count_if(~fits)).first()[0]:
         matches = matches.unionByName(asked_for(_oversized_matches(entries, sizes.block)))
-    nearest = top_n(matches, ["id"], best_first("score", then="target"), settings.neighbours)
+    nearest = top_n(matches, ["id"], best_first("score", then="target"), depth)
     return nearest.select("id", "rank", "target", "score", "shared")
 
 
-def _hashed_matches(entries: DataFrame, count: int, settings: Settings, sizes: TaskSizes) -> DataFrame:
-    """Matches among whole rows, in tiles that hold no more ratings on average than those of an exact search."""
-    packed = entries.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("column", "weight"))).alias("features"))
+def _vectors(entries: DataFrame) -> DataFrame:
+    entry = F.struct(F.col("column").alias("key"), "weight")
+    packed = entries.groupBy("id").agg(F.sort_array(F.collect_list(entry)).alias("features"))
     weights = F.transform("features.weight", lambda value: F.floor(value * 1e9 + 0.5))
-    marks = {"fingerprint": F.xxhash64("features.column", weights), "eligible": F.lit(True)}
-    vectors = checkpoint(packed.withColumns(marks))
-    tile_size = max(min(sizes.vectors, sizes.ratings * vectors.count() // max(count, 1)), 1)
-    # The floor keeps out rows that share nothing.
-    found = approximate_matches(
-        vectors, feature_matches, sampled_features, settings.neighbours, TIE_MARGIN, settings.recall, tile_size
-    )
-    return found.withColumn("shared", F.lit(None).cast("bigint"))
-
-
-def _exact_matches(queries: DataFrame, targets: DataFrame, count: int, depth: int, sizes: TaskSizes) -> DataFrame:
-    """The best matches of every query row. The work grows with the squares of the lengths of the columns.
-
-    Shards are searched in waves. What a row has found so far sets its floor for the next wave, so the matches that
-    it passes on grow with the logarithm of the number of shards.
-    """
-    shards = max(ceil(count / sizes.ratings), 1)
-    batches = part_count(queries.sparkSession, queries.count(), _SMALLEST_BATCH, sizes.ratings)
-    queries = queries.withColumn("batch", part_of("id", batches))
-    targets = targets.withColumn("shard", part_of("id", shards))
-    found, searched = _block_matches(queries, targets, batches, range(1), depth), 1
-    while searched < shards:
-        best = checkpoint(top_n(found, ["id"], best_first("score", then="target"), depth))
-        floors = best.where(F.col("rank") == depth).select("id", F.col("score").alias("floor"))
-        floored = skew_join(queries, floors, ["id"], "left").fillna({"floor": 0.0})
-        wave = range(searched, min(searched * _WAVE_GROWTH, shards))
-        found, searched = best.drop("rank").union(_block_matches(floored, targets, batches, wave, depth)), wave.stop
-    return found
-
-
-def _block_matches(queries: DataFrame, targets: DataFrame, batches: int, shards: range, depth: int) -> DataFrame:
-    """The ``depth`` best matches of each query row in each of these shards of target rows."""
-    targets, tiles = targets.where(F.col("shard").between(shards[0], shards[-1])), batches * len(shards)
-    meetings = queries.select("column", "batch").distinct().join(targets.select("column", "shard").distinct(), "column")
-    tile = F.col("batch").cast("bigint") * len(shards) + F.col("shard") - shards.start
-    meetings = meetings.withColumn("tile", tile)
-    left, right = _routed(queries, "batch", meetings, len(shards)), _routed(targets, "shard", meetings, batches)
-    return run_tiles(left, right, partial(sparse_matches, depth=depth), SHARED_MATCHES, tiles)
-
-
-def _routed(entries: DataFrame, block: str, meetings: DataFrame, copies: int) -> DataFrame:
-    """Each column of each block as one list, once for each of the up to ``copies`` tiles that need it."""
-    keys, entry = ["column", block], F.struct(*(name for name in ("id", "weight", "floor") if name in entries.columns))
-    lists = entries.groupBy(*keys).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-    if copies <= MAX_COPIES:
-        return lists.join(meetings, keys).select("tile", "column", "entries")
-    relay = part_of("tile", isqrt(copies)).alias("relay")
-    relays = lists.join(meetings.groupBy(*keys, relay).agg(F.collect_list("tile").alias("tiles")), keys)
-    spread = relays.repartition(task_count(entries.sparkSession), *keys, "relay")
-    return spread.select(F.explode("tiles").alias("tile"), "column", "entries")
+    return checkpoint(packed.withColumns({"fingerprint": F.xxhash64("features.key", weights), "eligible": F.lit(True)}))
 
 
 def _oversized_matches(entries: DataFrame, limit: int) -> DataFrame:

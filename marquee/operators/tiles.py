@@ -70,12 +70,18 @@ def search_shard(queries: DataFrame, query_count: int, targets: DataFrame, kerne
 
 
 def search_cells(
-    visits: DataFrame, members: DataFrame, queries: DataFrame, targets: DataFrame, kernel: Kernel, tile_size: int
+    visits: DataFrame,
+    members: DataFrame,
+    queries: DataFrame,
+    targets: DataFrame,
+    kernel: Kernel,
+    tile_size: int,
+    schema: str = MATCHES,
 ) -> DataFrame:
     """Like ``search_shard``, for every shard of the cells that a query visits.
 
     ``visits`` and ``members`` assign the ids of queries and of targets to a ``cell``. Tiles are worked out on
-    these narrow rows, and the vectors join them last. A visit's other columns go to the kernel with its query.
+    these narrow rows, and the vectors join them last. Their other columns go to the kernel with the vectors.
     """
     visitors = visits.groupBy("cell").agg(F.count("*").alias("visitors"))
     sizes = visitors.join(members.groupBy("cell").agg(F.count("*").alias("members")), "cell")
@@ -96,8 +102,8 @@ def search_cells(
         return copies.withColumn("tile", F.concat_ws("/", "batch", "shard", "cell")).drop("cell", "batch", "shard")
 
     left = tiled(visits, "batch", "shard").join(queries, "id")
-    right = tiled(members.select("id", "cell"), "shard", "batch").join(targets, "id")
-    return run_tiles(left, right, kernel, MATCHES)
+    right = tiled(members, "shard", "batch").join(targets, "id")
+    return run_tiles(left, right, kernel, schema)
 
 
 def distinct_matches(matches: DataFrame) -> DataFrame:

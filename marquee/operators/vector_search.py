@@ -64,7 +64,8 @@ def best_unseen(users: DataFrame, movies: DataFrame, seen: DataFrame, sizes: Tas
         visits = checkpoint(visits.join(excluded.where(in_wave), ["id", "cell"], "left"))
         if visits.isEmpty():
             break
-        matches = matches.union(search_cells(visits, wave, queries, targets, dense_matches, sizes.vectors))
+        members = wave.select("id", "cell")
+        matches = matches.union(search_cells(visits, members, queries, targets, dense_matches, sizes.vectors))
         start *= _WAVE_GROWTH
     best = _best(matches, queries)
     return best.select("id", "rank", "target", rounded("score")).toDF("user_id", "rank", "movie_id", "score")

@@ -8,7 +8,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from marquee.kernels.search import dense_matches, feature_matches, sparse_matches
+from marquee.kernels.descent import compare_pools, merge_offers
+from marquee.kernels.effort import UNCOUNTED
+from marquee.kernels.prefixes import prefix_matches, suffix_matches
+from marquee.kernels.search import dense_matches, feature_matches
+from marquee.kernels.sparse import pack_features
 
 seeds = st.integers(0, 2**32)
 examples = settings(max_examples=40, deadline=None, database=None)
@@ -40,6 +44,31 @@ def sparse_rows(matrix: np.ndarray) -> pa.Array:
     return pa.array(rows, pa.list_(pa.struct([("key", pa.int64()), ("weight", pa.float64())])))
 
 
+def sparse_matches(units: np.ndarray, depth: int, floors=None, crowded: int = 0, shards: int = 1) -> pa.Table:
+    """All rows against all, cell by cell and in small batches. The first ``crowded`` columns are the suffix."""
+    bags = [
+        {
+            "tile": 0,
+            "shard": shard,
+            "crowded": column < crowded,
+            "floor": floors[row] if floors else 0.0,
+            "cells": [{"id": row, "column": column, "weight": units[row, column]}],
+        }
+        for shard in range(-1, shards)
+        for row, column in np.argwhere(units).tolist()[::-1]
+        if shard in (-1, row % shards)
+    ]
+    cell = pa.struct([("id", pa.int64()), ("column", pa.int64()), ("weight", pa.float64())])
+    table = pa.Table.from_pylist(bags, pa.Table.from_pylist(bags[:1]).schema.set(4, pa.field("cells", pa.list_(cell))))
+    return pa.Table.from_batches(prefix_matches(iter(table.to_batches(50)), depth))
+
+
+def random_units(random: np.random.Generator, rows: int, chances: list[float]) -> np.ndarray:
+    matrix = random.integers(1, 4, (rows, len(chances))) * (random.random((rows, len(chances))) < chances)
+    matrix[np.arange(rows), random.integers(1, len(chances), rows)] = 2
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
 @examples
 @given(seeds, st.sampled_from([1, 7, 300]), st.integers(1, 30), st.integers(1, 12))
 def test_dense_matches(seed, queries, targets, depth):
@@ -67,28 +96,63 @@ def test_feature_matches(seed, queries, targets, features):
 @examples
 @given(seeds, st.integers(1, 150), st.integers(1, 5), st.sampled_from([0.0, 0.6, 1.0]))
 def test_sparse_matches_with_and_without_a_dominant_column(seed, rows, depth, crowding):
-    random = np.random.default_rng(seed)
-    matrix = random.integers(1, 4, (rows, 60)) * (random.random((rows, 60)) < [crowding, *[0.02] * 59])
-    matrix[np.arange(rows), random.integers(0, 60, rows)] = 2
-    units = matrix[:, matrix.any(axis=0)] / np.linalg.norm(matrix, axis=1, keepdims=True)
-    block = pa.table({"column": range(units.shape[1]), "entries": sparse_rows(units.T)})
-    found = sparse_matches(block, block.take(random.permutation(block.num_rows)), depth)
+    units = random_units(np.random.default_rng(seed), rows, [crowding, *[0.02] * 59])
+    found = sparse_matches(units, depth, shards=1 + seed % 3)
     scores, shared = units @ units.T, (units > 0).astype(int) @ (units > 0).T
     expected = best(scores, (shared > 0) & ~np.eye(rows, dtype=bool), depth)
     assert_finds(found, scores, expected)
     assert found["shared"].to_pylist() == [shared[pair] for pair in expected]
 
 
+@examples
+@given(seeds, st.integers(1, 150), st.integers(1, 5))
+def test_rows_that_meet_in_their_prefixes_score_with_their_suffixes_too(seed, rows, depth):
+    units = random_units(np.random.default_rng(seed), rows, [0.7, *[0.1] * 19])
+    found, held = sparse_matches(units, depth, crowded=1, shards=3), (units > 0).astype(int)
+    expected = best(units @ units.T, (held[:, 1:] @ held[:, 1:].T > 0) & ~np.eye(rows, dtype=bool), depth)
+    assert_finds(found, units @ units.T, expected)
+    assert found["shared"].to_pylist() == [(held @ held.T)[pair] for pair in expected]
+
+
+@examples
+@given(seeds, st.sampled_from([2, 40, 400]), st.integers(1, 5))
+def test_leaving_a_crowded_column_early_loses_no_match(seed, rows, depth):
+    random = np.random.default_rng(seed)
+    tails = random.integers(1, 9, rows) / 8
+    suffixes, others = random_units(random, rows, [1, 0.3, 0.3, 0.3]) * tails[:, None], ~np.eye(rows, dtype=bool)
+    queries = query_table(others, depth, 0.0, features=sparse_rows(suffixes), tail=tails)
+    found = suffix_matches(queries, queries.select(["id", "features", "tail"]), depth)
+    assert_finds(found, suffixes @ suffixes.T, best(suffixes @ suffixes.T, others, depth))
+
+
+@examples
+@given(seeds, st.integers(8, 200), st.integers(1, 5))
+def test_pools_offer_each_pair_to_both_of_its_rows(seed, rows, width):
+    random = np.random.default_rng(seed)
+    units, eligible, met = random_units(random, rows, [0.2] * 30), random.random(rows) < 0.8, np.zeros((rows, rows), bool)
+    visitors, members = (random.integers(rows, size=(20, size)).tolist() for size in (9, 4))
+    for pool in zip(visitors, members):
+        met[np.ix_(*pool)] = True
+    vectors = {"id": range(rows), "floor": [0.11] * rows, "eligible": eligible, "packed": pack_features(sparse_rows(units))}
+    offers = compare_pools(pa.table({"visitors": visitors, "members": members}), pa.table(vectors), width, UNCOUNTED)
+    allowed = (met | met.T) & ~np.eye(rows, dtype=bool) & eligible & (units @ units.T >= 0.11)
+    found = [(row["id"], target) for row in offers.sort_by("id").to_pylist() for target in row["targets"]]
+    assert found == best(units @ units.T, allowed, width)
+
+
+def test_a_list_follows_each_neighbour_once_and_the_best_first():
+    kept = {"id": 5, "targets": [1, 2], "scores": [0.9, 0.2], "followed": [True, False]}
+    offered = {"id": 5, "targets": [1, 4, 3], "scores": [0.9, 0.5, 0.5], "followed": [False] * 3}
+    assert merge_offers(pa.Table.from_pylist([offered, kept]), width=3, hops=1).to_pylist() == [
+        {"id": 5, "targets": [1, 3, 4], "scores": [0.9, 0.5, 0.5], "followed": [True, True, False], "hops": [3]}
+    ]
+
+
 def test_a_lighter_row_that_ties_after_rounding_wins_by_its_id():
     weights = np.array([[0.5 - 1e-11] + [0.5] * 40])
-    block = pa.table({"column": [0], "entries": sparse_rows(weights)})
-    assert sparse_matches(block, block, 1)["target"].to_pylist() == [1] + [0] * 40
+    assert sparse_matches(weights.T, 1)["target"].to_pylist() == [1] + [0] * 40
 
 
 def test_floors_drop_weak_matches_and_skip_hopeless_rows():
     units = np.array([[0.6, 0.8], [0.8, 0.6], [1.0, 0.0]])
-    targets, floors = pa.table({"column": [0, 1], "entries": sparse_rows(units.T)}), [0.96, 0.0, 1.5]
-    entries = [[(row, column[row], floors[row]) for row in np.flatnonzero(column)] for column in units.T]
-    fields = pa.struct([("id", pa.int64()), ("weight", pa.float64()), ("floor", pa.float64())])
-    found = sparse_matches(pa.table({"column": [0, 1], "entries": pa.array(entries, pa.list_(fields))}), targets, 5)
-    assert_finds(found, units @ units.T, [(0, 1), (1, 0), (1, 2)])
+    assert_finds(sparse_matches(units, 5, [0.96, 0.0, 1.5]), units @ units.T, [(0, 1), (1, 0), (1, 2)])
