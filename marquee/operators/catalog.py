@@ -20,6 +20,9 @@ PAGE_SIZE = 20
 MAX_PAGE_SIZE = 100
 TEASER_LENGTH = 200
 
+# When and where an entry was fetched, in the order in which entries supersede each other.
+STAMP = "struct<fetched_at: timestamp, fetch_id: bigint, position: int>"
+
 
 def normalize_genres(movies: DataFrame) -> DataFrame:
     """Make ``genres`` a real list that is never null. It may come as a list or as the text of one."""
@@ -92,8 +95,9 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 
 
 def newest_entries(entries: DataFrame) -> DataFrame:
-    """One row per movie of ``parse_pages``, taken whole from its newest accepted entry."""
-    newest = F.max_by(F.struct(*DETAILS, "fetched_at"), F.struct("fetched_at", "fetch_id", "position"))
+    """One row per movie of ``parse_pages``, taken whole from its accepted entry with the latest ``stamp``."""
+    stamp = F.struct("fetched_at", "fetch_id", "position")
+    newest = F.max_by(F.struct(*DETAILS, "fetched_at", stamp.alias("stamp")), stamp)
     accepted = entries.where(F.col("reason").isNull())
     return accepted.groupBy("movie_id").agg(newest.alias("entry")).select("movie_id", "entry.*")
 

@@ -12,19 +12,20 @@ from itertools import pairwise
 from math import ceil
 
 import numpy as np
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from marquee.config import DEFAULTS, TASK_SIZES, TaskSizes
 from marquee.kernels import products
 from marquee.operators.tiles import Kernel, part_of, run_tiles
-from marquee.runtime import checkpoint, part_count, task_count
+from marquee.runtime import checkpoint, concurrently, part_count, task_count
 
 FACTORS = "movie_id bigint, loadings array<double>, singular_values array<double>"
 
 _EXTRA_DIRECTIONS = 24
 _MAX_PASSES = 30
-_SLOWEST_SHRINKING = 0.9
+_USUAL_SHRINKING, _SLOWEST_SHRINKING = 0.6, 0.9
+_DITHER = 1e-3 / 2**63
 _SMALLEST_BLOCK = 20_000
 _FAN_IN = 64
 # A direction this much weaker than the strongest is rounding noise, not part of the matrix's rank.
@@ -85,6 +86,11 @@ class BlockMatrix:
         )
         return self._sum(sketch)
 
+    def movie_routes(self) -> DataFrame:
+        """The ``id`` of every movie, with the ``blocks`` that hold it."""
+        needs = self._blocks.select("tile", F.explode(F.array_distinct("cells.movie_id")).alias("id"))
+        return needs.groupBy("id").agg(F.collect_list("tile").alias("blocks"))
+
     def refine(self, sketch: DataFrame, rotation: np.ndarray, shift: float) -> DataFrame:
         """``(A'A - shift) X rotation`` for a sketch ``X``."""
         kernel = partial(products.gram_product, rotation=rotation, shift=shift)
@@ -145,39 +151,36 @@ def _spectrum(vectors: DataFrame, tasks: int) -> tuple[np.ndarray, np.ndarray]:
     return values[real], directions[real].T / values[real]
 
 
-def _remaining_error(estimates: list[np.ndarray]) -> float:
-    """How far the singular values have yet to move, given that their steps shrink geometrically."""
-    if len(estimates) < 3:
-        return np.inf
-    earlier, latest = (np.abs(1 - before / after).max() for before, after in pairwise(estimates[-3:]))
+def _remaining_error(estimates: list[np.ndarray], warm: bool) -> float:
+    """How far the singular values have yet to move, given that their steps shrink geometrically.
+
+    It takes two steps to see by how much. After a ``warm`` start, the first is already one of those that shrink.
+    """
+    steps = [np.abs(1 - before / after).max() for before, after in pairwise(estimates[-3:])]
+    if len(steps) < 2:
+        return steps[0] * _USUAL_SHRINKING / (1 - _USUAL_SHRINKING) if steps and warm else np.inf
+    earlier, latest = steps
     ratio = min(latest / earlier, _SLOWEST_SHRINKING) if earlier else _SLOWEST_SHRINKING
     return latest * ratio / (1 - ratio)
 
 
-def fit_svd(
-    matrix: DataFrame, n_factors: int = DEFAULTS.n_factors, tolerance: float = 0.01, sizes: TaskSizes = TASK_SIZES
-) -> DataFrame:
-    """Each movie's ``loadings`` on the strongest components, next to their ``singular_values``.
-
-    Missing cells count as 0 and nothing is centred. A matrix of lower rank gives fewer components. Passes go
-    on until the relative error of every singular value is estimated to be within ``tolerance``. Values that do not
-    settle are an error.
-    """
-    blocks = BlockMatrix(matrix, sizes)
-    if not blocks.size:
-        return matrix.sparkSession.createDataFrame([], FACTORS)
-    width = 2 * n_factors + _EXTRA_DIRECTIONS
-    sketch = checkpoint(blocks.random_sketch(width))
+def _settled_factors(blocks: BlockMatrix, start: DataFrame, n_factors: int, tolerance: float, warm: bool) -> DataFrame:
+    """Pass over the matrix until the leading singular values have settled. ``start`` has one vector per movie."""
+    sketch = checkpoint(start)
     _, rotation = _spectrum(sketch, blocks.tasks)
     shift, estimates = 0.0, []
     for _ in range(_MAX_PASSES):
         sketch = checkpoint(blocks.refine(sketch, rotation, shift))
         values, rotation = _spectrum(sketch, blocks.tasks)
         estimates.append(np.sqrt(values + shift)[:n_factors])
-        spans_matrix = len(values) < width
-        if spans_matrix or _remaining_error(estimates) <= tolerance:
+        if len(values) < _width(n_factors):
+            # The vectors span the matrix. The values are exact once the pass before has also left them within it.
+            if len(estimates) > warm:
+                break
+        elif _remaining_error(estimates, warm) <= tolerance:
             break
-        shift = max(shift, (values[-1] + shift) / 2)
+        else:
+            shift = max(shift, (values[-1] + shift) / 2)
     else:
         raise ArithmeticError(f"singular values were not within {tolerance:g} after {_MAX_PASSES} passes")
     return _rotate(sketch.drop("blocks"), rotation[:, :n_factors]).select(
@@ -187,6 +190,57 @@ def fit_svd(
     )
 
 
+def _width(n_factors: int) -> int:
+    return 2 * n_factors + _EXTRA_DIRECTIONS
+
+
+def fit_svd(
+    matrix: DataFrame, n_factors: int = DEFAULTS.n_factors, tolerance: float = 0.01, sizes: TaskSizes = TASK_SIZES
+) -> DataFrame:
+    """Each movie's ``loadings`` on the strongest components, next to their ``singular_values``.
+
+    Missing cells count as 0 and nothing is centred. A matrix of lower rank gives fewer components. Passes go
+    on until the relative error of every singular value is estimated to be within ``tolerance``. Values that do not
+    settle are an error.
+    """
+    blocks = BlockMatrix(matrix, sizes)
+    if not blocks.size:
+        return matrix.sparkSession.createDataFrame([], FACTORS)
+    return _settled_factors(blocks, blocks.random_sketch(_width(n_factors)), n_factors, tolerance, warm=False)
+
+
+def update_svd(
+    factors: DataFrame,
+    matrix: DataFrame,
+    changed_rows: DataFrame,
+    n_factors: int = DEFAULTS.n_factors,
+    tolerance: float = 0.01,
+    sizes: TaskSizes = TASK_SIZES,
+) -> DataFrame:
+    """As ``fit_svd`` of ``matrix``, from the ``factors`` that it had before some users' ``changed_rows`` changed.
+
+    The new components lie close to the span of the old ones and of those rows (Zha and Simon, 1999). So the iteration
+    starts from the saved loadings, widened by a sketch of the changed rows alone, and usually needs half the passes.
+    """
+    packings = [partial(BlockMatrix, rows, sizes) for rows in (matrix, changed_rows)]
+    blocks, changes = concurrently(matrix.sparkSession, packings)
+    saved = factors.agg(F.max(F.size("loadings"))).first()[0] or 0
+    added = _width(n_factors) - saved
+
+    def filled(name: str, size: int) -> Column:
+        return F.coalesce(name, F.array_repeat(F.lit(0.0), size))
+
+    # A little noise fills the directions that a small change leaves unused. They speed up the others' convergence.
+    sketched = F.transform(filled("vector", added), lambda value, place: value + F.xxhash64("id", place) * _DITHER)
+    start = (
+        blocks.movie_routes()
+        .join(factors.select(F.col("movie_id").alias("id"), "loadings"), "id", "left")
+        .join(changes.random_sketch(added).drop("blocks"), "id", "left")
+        .select("id", "blocks", F.concat(filled("loadings", saved), sketched).alias("vector"))
+    )
+    return _settled_factors(blocks, start, n_factors, tolerance, warm=True)
+
+
 def leading_factors(factors: DataFrame, n_factors: int) -> DataFrame:
     """The decomposition with fewer components, which needs no new fit."""
     return factors.withColumns({name: F.slice(name, 1, n_factors) for name in ("loadings", "singular_values")})

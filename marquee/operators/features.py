@@ -77,41 +77,44 @@ def quality_score() -> Column:
     return F.coalesce(F.col("vote_average") * F.ln("vote_count"), F.lit(0.0))
 
 
-def scale_numeric(rows: DataFrame, names: Mapping[str, str]) -> DataFrame:
+def scale_numeric(rows: DataFrame, names: Mapping[str, str], basis: DataFrame | None = None) -> DataFrame:
     """Add, under the name that ``names`` gives for a column, its min-max scaling to the range 0 to 1.
 
-    Nulls, and all values of a constant column, scale to 0.
+    Nulls, and all values of a constant column, scale to 0. Given a ``basis``, its smallest and largest values are used,
+    and values beyond them count as those.
     """
     values = {column: F.col(column).cast("double") for column in names}
-    ranges = rows.agg(*[F.struct(F.min(value), F.max(value)) for value in values.values()]).first()
-    return rows.withColumns(
-        {
-            names[column]: F.lit(0.0) if low == high else F.coalesce((value - low) / (high - low), F.lit(0.0))
-            for (column, value), (low, high) in zip(values.items(), ranges)
-        }
-    )
+    ranges = (rows if basis is None else basis).agg(*[F.struct(F.min(x), F.max(x)) for x in values.values()]).first()
 
+    def scaled(value: Column, low: float, high: float) -> Column:
+        return F.lit(0.0) if low == high else F.least(F.greatest((value - low) / (high - low), F.lit(0.0)), F.lit(1.0))
 
-def numeric_features(movies: DataFrame) -> DataFrame:
-    """Each movie's quality score, and all four numeric signals on one scale."""
+    return rows.withColumns({names[name]: scaled(value, *ends) for (name, value), ends in zip(values.items(), ranges)})
+
+
+def numeric_features(movies: DataFrame, basis: DataFrame | None = None) -> DataFrame:
+    """Each movie's quality score, and all four numeric signals on one scale: their own, or that of a ``basis``."""
     names = {
         "vote_average": "vote_average_scaled",
         "vote_count": "vote_count_scaled",
         "popularity": "popularity_scaled",
         "quality_score": "quality_scaled",
     }
-    scaled = scale_numeric(movies.withColumn("quality_score", quality_score()), names)
+    basis = (movies if basis is None else basis).withColumn("quality_score", quality_score())
+    scaled = scale_numeric(movies.withColumn("quality_score", quality_score()), names, basis)
     return scaled.select("movie_id", "quality_score", *names.values())
 
 
-def item_features(movies: DataFrame, text: DataFrame, genre_weight: float = DEFAULTS.genre_weight) -> DataFrame:
+def item_features(
+    movies: DataFrame, text: DataFrame, genre_weight: float = DEFAULTS.genre_weight, basis: DataFrame | None = None
+) -> DataFrame:
     """One unit-length vector per movie, made of its TF-IDF rows in ``text``, its genres and its numbers."""
 
     def block(rows: DataFrame, prefix: str, name: str) -> DataFrame:
         return rows.select("movie_id", F.concat(F.lit(prefix), name).alias("feature"), "weight")
 
     signals = F.map_from_arrays(F.lit(list(NUMERIC_FEATURES)), F.array(*NUMERIC_FEATURES.values()))
-    numbers = numeric_features(movies).select("movie_id", F.explode(signals).alias("feature", "weight"))
+    numbers = numeric_features(movies, basis).select("movie_id", F.explode(signals).alias("feature", "weight"))
     genres = block(genre_features(movies, genre_weight), GENRE_PREFIX, "genre")
     blocks = block(text, TEXT_PREFIX, "term").unionByName(genres).unionByName(numbers)
     return _unit_length(blocks.where(F.col("weight") != 0))

@@ -48,48 +48,57 @@ def exclude_liked(candidates: DataFrame, profiles: DataFrame) -> DataFrame:
     return candidates.join(liked, named, "left_anti")
 
 
-def user_depths(profiles: DataFrame, wanted: Column) -> DataFrame:
+def user_depths(profiles: DataFrame, wanted: Column, *by: str) -> DataFrame:
     """The ``depth`` that each user's list needs for every request to keep ``wanted`` movies besides its likes."""
-    return profiles.groupBy("user_id", "seen_count").agg(F.max(wanted + F.size("liked")).alias("depth"))
+    return profiles.groupBy("user_id", "seen_count", *by).agg(F.max(wanted + F.size("liked")).alias("depth"))
 
 
-def hand_out(profiles: DataFrame, user_lists: DataFrame, places: Column) -> DataFrame:
+def hand_out(profiles: DataFrame, user_lists: DataFrame, places: Column, *by: str) -> DataFrame:
     """For each request, the first ``places`` rows of its user's list, less the movies that it likes.
 
-    Joining on user and rank spreads the requests of a busy user over many tasks. Ranks keep their gaps.
+    Joining on user and rank spreads the requests of a busy user over many tasks. Ranks keep their gaps. A user may have
+    several lists, which both sides tell apart ``by`` further columns.
     """
-    slots = profiles.select("request_id", "user_id", "k", F.explode(F.sequence(F.lit(1), places)).alias("rank"))
-    return exclude_liked(slots.join(user_lists, ["user_id", "rank"]), profiles)
+    slots = profiles.select("request_id", "user_id", "k", *by, F.explode(F.sequence(F.lit(1), places)).alias("rank"))
+    return exclude_liked(slots.join(user_lists, ["user_id", *by, "rank"]), profiles)
 
 
 def walk_chart(audience: Audience, chart: DataFrame, page_size: int = _PAGE_SIZE) -> DataFrame:
     """For each request, the first ``k`` movies of a chart that its user has not seen and it does not like.
 
-    ``chart`` numbers movies from 1 in ``place``; its other columns are passed on. The chart is read in pages,
-    and counting a user's seen movies per page tells which places to try, even if they have seen nearly everything.
+    ``chart`` numbers movies from 1 in ``place``; its other columns are passed on.
     """
-    profiles, place, depth = audience.profiles, F.col("place"), F.col("depth")
-    users = user_depths(profiles, F.col("k"))
-    own = skew_join(audience.seen, users, ["user_id"], salt_by="movie_id")
+    offered = chart_offers(audience, chart, F.col("k"), page_size=page_size)
+    return top_n(offered, ["request_id"], ["place"], F.col("k")).drop("place")
+
+
+def chart_offers(audience: Audience, chart: DataFrame, wanted: Column, *by: str, page_size: int = _PAGE_SIZE) -> DataFrame:
+    """For each profile, at least the first ``wanted`` unseen and unliked movies of the chart that it names ``by`` columns.
+
+    A user walks a chart once, however many requests they send. It is read in pages, and counting their seen movies per
+    page tells which places to try, even if they have seen nearly everything.
+    """
+    profiles, place, depth, walk = audience.profiles, F.col("place"), F.col("depth"), ["user_id", *by]
+    walks = user_depths(profiles, wanted, *by).drop("seen_count")
+    own = skew_join(audience.seen, user_depths(profiles, wanted), ["user_id"], salt_by="movie_id")
     seen = (
-        skew_join(own, chart.select("movie_id", "place"), ["movie_id"], salt_by="user_id")
+        skew_join(own, chart.select("movie_id", *by, "place"), ["movie_id"], salt_by="user_id")
         .where(place <= depth + F.col("seen_count"))
-        .select("user_id", "depth", "place")
+        .select(*walk, "depth", "place")
     )
-    marks = checkpoint(stack([seen, users.drop("seen_count")]))
+    marks = checkpoint(stack([skew_join(seen.drop("depth"), walks, walk, salt_by="place") if by else seen, walks]))
     page_start = F.zeroifnull(F.floor((place - 1) / page_size) * page_size).alias("start")
-    pages = marks.groupBy("user_id", "depth", page_start).agg(F.count("place").alias("seen"))
+    pages = marks.groupBy(*walk, "depth", page_start).agg(F.count("place").alias("seen"))
 
     # A page's stretch runs up to the user's next page with ratings, or until the list must be full.
-    in_order = Window.partitionBy("user_id").orderBy("start")
+    in_order = Window.partitionBy(*walk).orderBy("start")
     end = F.least(F.lead("start").over(in_order), depth + F.sum("seen").over(in_order))
     stretches = pages.withColumn("end", end).where(F.col("end") - F.col("start") > F.col("seen"))
-    tried = stretches.select("user_id", "depth", F.explode(F.sequence(F.col("start") + 1, "end")).alias("place"))
-    unseen = top_n(tried.join(marks, ["user_id", "place"], "left_anti"), ["user_id"], ["place"], depth)
+    tried = stretches.select(*walk, "depth", F.explode(F.sequence(F.col("start") + 1, "end")).alias("place"))
+    unseen = top_n(tried.join(marks, [*walk, "place"], "left_anti"), walk, ["place"], depth)
 
-    user_lists = skew_join(unseen, chart, ["place"], salt_by="user_id").drop("depth")
-    offered = hand_out(profiles, user_lists, F.col("k") + F.size("liked"))
-    return top_n(offered, ["request_id"], ["place"], F.col("k")).drop("place")
+    user_lists = skew_join(unseen, chart, [*by, "place"], salt_by="user_id").drop("depth")
+    return hand_out(profiles, user_lists, wanted + F.size("liked"), *by)
 
 
 def concat_sections(sections: Mapping[str, DataFrame]) -> DataFrame:

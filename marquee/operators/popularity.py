@@ -14,14 +14,17 @@ from marquee.operators.ordering import number_rows, top_n
 _SIGNALS = ("popularity", "vote_average", "vote_count")
 
 
-def popularity_score(movies: DataFrame, weights: tuple[float, float, float] = DEFAULTS.popularity_weights) -> DataFrame:
+def popularity_score(
+    movies: DataFrame, weights: tuple[float, float, float] = DEFAULTS.popularity_weights, basis: DataFrame | None = None
+) -> DataFrame:
     """Add ``popularity_score``: the weighted sum of trending signal, public vote and number of votes.
 
-    The signals are scaled to the range 0 to 1 first, or vote counts would drown out the other two.
+    The signals are scaled to the range 0 to 1 first, or vote counts would drown out the other two. A ``basis`` of other
+    movies can set that scale.
     """
     names = {signal: f"_scaled_{signal}" for signal in _SIGNALS}
     score = sum(F.col(name) * weight for name, weight in zip(names.values(), weights))
-    return scale_numeric(movies, names).select(*movies.columns, score.alias("popularity_score"))
+    return scale_numeric(movies, names, basis).select(*movies.columns, score.alias("popularity_score"))
 
 
 def trending_order() -> list[Column]:

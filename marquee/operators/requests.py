@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from marquee.config import DEFAULTS, Settings
 from marquee.functions.text import failed_checks, or_empty
 from marquee.operators.catalog import resolve_titles
-from marquee.operators.joins import narrow, skew_join
+from marquee.operators.joins import look_up, narrow, skew_join
 from marquee.operators.ratings import PAIR, has_ratings, rating_counts
 from marquee.runtime import checkpoint
 
@@ -110,7 +110,7 @@ def build_audience(
     valid: DataFrame, movies: DataFrame, counted: DataFrame, dismissed: DataFrame | None = None
 ) -> Audience:
     """Look up the liked titles, the ratings and any ``dismissed`` pairs of user and movie behind valid requests."""
-    ratings = checkpoint(narrow(counted.drop("ts"), valid, ["user_id"]))
+    ratings = checkpoint(look_up(counted.drop("ts"), valid, "user_id"))
     seen = ratings.drop("rating")
     if dismissed is not None:
         unrated = narrow(dismissed.select(*PAIR), valid, ["user_id"]).distinct().join(ratings, PAIR, "left_anti")

@@ -97,4 +97,5 @@ def response_lines(responses: DataFrame, key: str) -> DataFrame:
     document = json_line("user_id", "strategy", "recommendations", "metadata", clock)
     flat = responses.select(key, "user_id", "strategy", "metadata.*", document.alias("response"), ts)
     logged = recommendation_event_log(flat.withColumn("num_recommendations", F.col("total_recommendations")))
-    return logged.select(key, "user_id", "strategy", "total_recommendations", "model_version", "response", "event")
+    figures = ("ts", "user_id", "strategy", "total_recommendations", "model_version")
+    return logged.select(key, *figures, "response", "event")

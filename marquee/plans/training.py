@@ -51,6 +51,11 @@ def train_model(movies: DataFrame, history: DataFrame, store: ModelStore, settin
     return store.load(store.save(Model(movies, history, settings)))
 
 
+def publish_for_lookup(model: Model, store: ModelStore) -> Model:
+    """Publish a model with its ratings such that a few requests read only their own rows, and return that version."""
+    return store.load(store.save(model, for_lookup=True))
+
+
 def train_text_model(movies: DataFrame, store: ModelStore, settings: Settings = DEFAULTS) -> int:
     """Publish only the vocabulary, which is all that ``featurize_movies`` needs, and return its version."""
     return store.save(Model(movies, None, settings), _TEXT_MODEL)

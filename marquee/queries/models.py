@@ -9,11 +9,12 @@ from marquee.config import APPROXIMATE, DEFAULTS, Settings
 from marquee.operators import als, rating_similarity, vector_search
 from marquee.operators import content_similarity as content
 from marquee.operators.factorization import factor_rows
+from marquee.operators.joins import skew_join, stack
 from marquee.operators.ratings import PAIR
-from marquee.plans import training
-from marquee.queries.common import new_warehouse
+from marquee.plans import training, updates
+from marquee.queries.common import new_warehouse, unfitted_model
 from marquee.queries.ratings import holdout_split
-from marquee.recommenders.model import Model
+from marquee.recommenders.model import LOOKUP_KEYS, Model
 from marquee.runtime import checkpoint
 from marquee.sources.inputs import read_input, read_inputs
 
@@ -74,3 +75,57 @@ def train_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each component of a model that was trained, saved and loaded again."""
     store = training.model_store(new_warehouse(spark))
     return training.describe_model(training.train_model(*read_inputs(spark, data_dir, "movies", "ratings"), store))
+
+
+def _before_and_after_feedback(spark: SparkSession, data_dir: str, *tables: str) -> tuple[Model, Model]:
+    store = training.model_store(new_warehouse(spark))
+    before = store.save(unfitted_model(spark, data_dir), ("catalog", "ratings", *tables))
+    after = updates.apply_feedback(read_input(spark, data_dir, "feedback"), store)
+    return store.load(before, tables), store.load(after, tables)
+
+
+def update_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved user and movie neighbours after an update with feedback, each next to the rank that it had before."""
+
+    def lists(model: Model) -> DataFrame:
+        tables = {"user": model.user_similarity, "item": model.item_similarity}
+        columns = ("kind", "id", "rank", "neighbour_id", "similarity", "shared")
+        return stack(rows.select(F.lit(kind), "*").toDF(*columns) for kind, rows in tables.items())
+
+    before, after = map(lists, _before_and_after_feedback(spark, data_dir, "user_similarity", "item_similarity"))
+    pair = ["kind", "id", "neighbour_id"]
+    compared = after.join(before.select(*pair, F.col("rank").alias("previous_rank")), pair, "left")
+    return compared.select(*after.columns, "previous_rank")
+
+
+def update_svd(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved latent factors after an update with feedback, each loading next to what it was before."""
+    before, after = (factor_rows(model.factors) for model in _before_and_after_feedback(spark, data_dir, "factors"))
+    cell = ["component", "movie_id"]
+    return after.join(before.select(*cell, F.col("loading").alias("previous_loading")), cell, "left")
+
+
+def add_new_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved content neighbours after adding the newly fetched movies, and which neighbours are among those."""
+    out, tables = new_warehouse(spark), ("catalog", "vocabulary", "item_features", "content_similarity")
+    store = training.model_store(out)
+    store.save(Model(read_input(spark, data_dir, "movies"), None), tables)
+    model = store.load(updates.add_movies(read_input(spark, data_dir, "catalog_pages"), store, out), tables)
+    added = model.catalog.select("movie_id", F.col("stamp").isNotNull()).toDF("neighbour_id", "new_neighbour")
+    lists = model.content_similarity
+    marked = skew_join(lists, added.where("new_neighbour"), ["neighbour_id"], "left", salt_by="movie_id")
+    return marked.select(*lists.columns, "new_neighbour").fillna({"new_neighbour": False})
+
+
+def publish_serving_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a model published for lookup gives for each id: a user's ratings, and the neighbours of users and movies."""
+    model = training.publish_for_lookup(unfitted_model(spark, data_dir), training.model_store(new_warehouse(spark)))
+
+    def entries(name: str, order: str, ids: str, scores: str) -> DataFrame:
+        entry = F.struct(order, F.col(ids).alias("ids"), F.col(scores).alias("scores"))
+        listed = F.sort_array(F.collect_list(entry)).alias("entries")
+        grouped = getattr(model, name).groupBy(F.col(LOOKUP_KEYS[name]).alias("id")).agg(listed)
+        return grouped.select(F.lit(name).alias("lookup"), "id", "entries.ids", "entries.scores")
+
+    ranked = [entries(name, "rank", "neighbour_id", "similarity") for name in ("user_similarity", "content_similarity")]
+    return stack([entries("ratings", "movie_id", "movie_id", "rating"), *ranked])

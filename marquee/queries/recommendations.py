@@ -113,6 +113,7 @@ def recommend_content(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every valid request, the movies closest in content to those that its user liked."""
     model = unfitted_model(spark, data_dir)
     audience = Router(model).audience(valid_requests(read_input(spark, data_dir, "rec_requests")))
+    model = model.focused_on(audience.profiles.select("user_id"), content.content_seeds(audience, model))
     return content.recommend_content(audience, model).select(*_PICK, "similarity_score", "seed_movie_id")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.scores import best_first
 from marquee.operators.factorization import user_coordinates
-from marquee.operators.joins import narrow, skew_join, spread_join
+from marquee.operators.joins import look_up, skew_join, spread_join
 from marquee.operators.ordering import top_n
 from marquee.operators.ratings import PAIR
 from marquee.operators.tiles import part_of
@@ -37,9 +37,9 @@ def recommend_user_cf(rated: DataFrame, model: Model, k: int = 10, seen: DataFra
 
     ``collab_score`` is the neighbours' mean rating, weighted by similarity, and ``support`` the sum of the weights.
     """
-    neighbours = narrow(model.user_similarity, rated, ["user_id"]).select("user_id", "neighbour_id", "similarity")
+    neighbours = look_up(model.user_similarity, rated, "user_id").select("user_id", "neighbour_id", "similarity")
     opinions = model.ratings.select(F.col("user_id").alias("neighbour_id"), "movie_id", "rating")
-    opinions = _in_catalog(narrow(opinions, neighbours, ["neighbour_id"]), model)
+    opinions = _in_catalog(look_up(opinions, neighbours, "neighbour_id"), model)
     support = F.sum("similarity")
     scored = (
         spread_join(opinions, neighbours, "neighbour_id", salt_by="movie_id")

@@ -11,15 +11,18 @@ from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marquee.config import DEFAULTS, Settings
 from marquee.operators import features, popularity, rating_similarity
-from marquee.operators.catalog import normalize_genres
+from marquee.operators.catalog import STAMP, normalize_genres
 from marquee.operators.content_similarity import content_similarity
 from marquee.operators.factorization import fit_svd
+from marquee.operators.joins import look_up
 from marquee.operators.ratings import current_ratings, interaction_matrix, with_rating_counts
 from marquee.runtime import checkpoint, concurrently
+from marquee.sources.buckets import bucket_count, read_bucketed, write_bucketed
 from marquee.sources.versions import VersionedFolder
 
 # What a saved model holds, by the input that it is learned from.
@@ -36,6 +39,15 @@ CATALOG_TABLES = (
 RATING_TABLES = ("ratings", "user_similarity", "item_similarity", "factors")
 ALL_TABLES = CATALOG_TABLES + RATING_TABLES
 
+# The large tables of which a request needs only a few rows, with the id that it knows them by.
+LOOKUP_KEYS = {
+    "ratings": "user_id",
+    "user_similarity": "user_id",
+    "content_similarity": "movie_id",
+    "overviews": "movie_id",
+}
+
+_CATALOG_COLUMNS = ("movie_id", "title", "genres", "vote_average", "vote_count", "popularity")
 _LOG = logging.getLogger(__name__)
 
 
@@ -76,8 +88,11 @@ class Model:
 
     @_table
     def catalog(self) -> DataFrame:
-        """The movies without their overviews, with genre lists and ``popularity_score``."""
-        movies = normalize_genres(self._movies.drop("overview", "release_date"))
+        """The movies without their overviews, with genre lists and ``popularity_score``.
+
+        Those that were added after training have the ``stamp`` of their entry.
+        """
+        movies = normalize_genres(self._movies.select(*_CATALOG_COLUMNS)).withColumn("stamp", F.lit(None).cast(STAMP))
         return popularity.popularity_score(movies, self.settings.popularity_weights)
 
     @property
@@ -145,17 +160,30 @@ class Model:
         """Fit these tables side by side, and return them by name."""
         return dict(zip(names, concurrently(self.spark, [partial(getattr, self, name) for name in names])))
 
-    def with_history(self, history: DataFrame) -> Model:
-        """A model of other ratings that keeps what this one has learned from the catalog."""
-        kept = {name: rows for name, rows in self._tables.items() if name in CATALOG_TABLES}
-        model = Model(self._movies, history, self.settings, kept)
-        model.stored = {name: place for name, place in self.stored.items() if name in kept}
+    def has(self, name: str) -> bool:
+        """Whether this table was loaded or has been fitted."""
+        return name in self._tables
+
+    def replacing(self, **tables: DataFrame) -> Model:
+        """A model with these tables in place of its own. The others are shared, and stay where they are stored."""
+        model = Model(self._movies, self._history, self.settings, self._tables | tables)
+        model.stored = {name: place for name, place in self.stored.items() if name not in tables}
         return model
 
+    def look_up(self, name: str, ids: DataFrame) -> DataFrame:
+        """The rows of some ids in one of the tables of ``LOOKUP_KEYS``. An unknown id has none."""
+        return look_up(getattr(self, name), ids.toDF(LOOKUP_KEYS[name]), LOOKUP_KEYS[name])
+
+    @property
+    def is_for_lookup(self) -> bool:
+        """Whether the model was saved such that a few ids can be looked up without reading the rest."""
+        return any("buckets" in place for place in self.stored.values())
+
     def focused_on(self, users: DataFrame, seeds: DataFrame) -> Model:
         """A view for one audience, which searches neighbours only for these user and movie ids.
 
-        Neighbour tables that this model has already, and all its other tables, are shared. A view cannot be saved.
+        Where this model has the neighbours already, they are looked up. Its other tables are shared. A view cannot be
+        saved.
         """
         view = copy(self)
         view._focus, view._focused_tables = {"user_similarity": users, "content_similarity": seeds}, {}
@@ -175,10 +203,13 @@ class Model:
         if name in self.missing:
             raise ModelUnavailable(f"model version {self.version} lacks its table {name}")
         with self._locks.setdefault(name, threading.Lock()):
-            tables = self._focused_tables if name in self._focus and name not in self._tables else self._tables
-            if name not in tables:
-                tables[name] = checkpoint(fit(self))
-            return tables[name]
+            tables = self._focused_tables if name in self._focus else self._tables
+            if name in tables:
+                return tables[name]
+            if self.has(name):
+                key = LOOKUP_KEYS[name]
+                return tables.setdefault(name, checkpoint(look_up(self._tables[name], self._focus[name].toDF(key), key)))
+            return tables.setdefault(name, checkpoint(fit(self)))
 
 
 class ModelStore:
@@ -191,10 +222,11 @@ class ModelStore:
         """The number of the newest published model, if there is one."""
         return newest.number if (newest := self._folder.newest()) else None
 
-    def save(self, model: Model, tables: tuple[str, ...] = ALL_TABLES, label: str = "") -> int:
+    def save(self, model: Model, tables: tuple[str, ...] = ALL_TABLES, label: str = "", for_lookup: bool = False) -> int:
         """Fit what is still missing, publish the model and return its version. A ``label`` is saved only once.
 
-        Tables that were loaded from this store are not written again. The new version refers to their folders.
+        Tables that were loaded from this store are not written again. The new version refers to their folders. With
+        ``for_lookup``, the tables of ``LOOKUP_KEYS`` are bucketed and sorted, which costs each of them a shuffle.
         """
         if not model.is_whole:
             raise ValueError("a model that is focused on one audience cannot be saved")
@@ -202,11 +234,15 @@ class ModelStore:
         root = f"{self._folder.path}/"
 
         def write_table(folder: str, name: str) -> None:
-            place = model.stored.get(name)
-            if place is None or not place["folder"].startswith(root):
+            place, bucketed = model.stored.get(name), for_lookup and name in LOOKUP_KEYS
+            if place is None or not place["folder"].startswith(root) or (bucketed and "buckets" not in place):
                 rows = getattr(model, name)
-                rows.write.parquet(f"{folder}/{name}")
                 place = {"folder": f"{folder}/{name}", "schema": rows.schema.jsonValue(), "rows": rows.count()}
+                if bucketed:
+                    place["buckets"] = bucket_count(place["rows"])
+                    write_bucketed(rows, place["folder"], LOOKUP_KEYS[name], place["buckets"])
+                else:
+                    rows.write.parquet(place["folder"])
             manifest["tables"][name] = place | {"folder": place["folder"].removeprefix(root)}
 
         def write(folder: str) -> None:
@@ -214,9 +250,13 @@ class ModelStore:
 
         return self._folder.publish("model", label, manifest, write).number
 
-    def load(self, version: int | None = None, tables: tuple[str, ...] = ALL_TABLES, fallback: bool = False) -> Model:
+    def load(
+        self, version: int | None = None, tables: tuple[str, ...] | None = ALL_TABLES, fallback: bool = False
+    ) -> Model:
         """Load a version, by default the newest, after checking that each table has all of its rows.
 
+        ``tables`` names those that are needed. With ``None``, they are whichever the version was saved with.
+
         An incomplete model is refused. With ``fallback`` its damaged tables are logged and listed as ``missing``
         instead, and the router serves popular movies wherever it would need them.
         """
@@ -229,12 +269,12 @@ class ModelStore:
             name: place | {"folder": f"{self._folder.path}/{place['folder']}"}
             for name, place in manifest["tables"].items()
         }
+        tables = tuple(stored) if tables is None else tables
 
         def read_table(name: str) -> DataFrame | None:
             complaint = f"the model at {published.folder} lacks its table {name}"
             if name in stored and self._folder.exists(stored[name]["folder"]):
-                reader = self._spark.read.schema(StructType.fromJson(stored[name]["schema"]))
-                rows = reader.parquet(stored[name]["folder"])
+                rows = self._read(name, stored[name])
                 if rows.count() == stored[name]["rows"]:
                     return rows
                 complaint = f"the table {name} of the model at {published.folder} is incomplete"
@@ -250,3 +290,9 @@ class ModelStore:
         model = Model(None, None, Settings.from_dict(manifest["settings"]), loaded, published.number)
         model.stored, model.missing = {name: stored[name] for name in loaded}, frozenset(tables).difference(loaded)
         return model
+
+    def _read(self, name: str, place: Mapping[str, Any]) -> DataFrame:
+        schema = StructType.fromJson(place["schema"])
+        if "buckets" in place:
+            return read_bucketed(self._spark, place["folder"], schema, LOOKUP_KEYS[name], place["buckets"])
+        return self._spark.read.schema(schema).parquet(place["folder"])

@@ -11,14 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.operators.catalog import attach_metadata
-from marquee.operators.joins import skew_join, stack
+from marquee.operators.joins import look_up, skew_join, stack
 from marquee.operators.ratings import has_ratings
 from marquee.operators.requests import COLLABORATIVE, HYBRID, POPULARITY, Audience, build_audience, strategy
 from marquee.operators.responses import SCORES, project_recommendations
 from marquee.recommenders.content import content_seeds
 from marquee.recommenders.model import Model, ModelUnavailable
 from marquee.recommenders.strategies import recommend_cold_start, recommend_diverse, recommend_hybrid
-from marquee.runtime import concurrently
+from marquee.runtime import checkpoint, concurrently
 
 # Returns request_id, rank, user_id and movie_id, with any further columns.
 Ranker = Callable[[Audience], DataFrame]
@@ -80,7 +80,10 @@ class Router:
 
     def audience(self, valid: DataFrame, dismissed: DataFrame | None = None) -> Audience:
         """The audience that valid requests make. The ``dismissed`` pairs of user and movie stay out of its lists."""
-        return build_audience(valid, *self.model.prepare("catalog", "ratings").values(), dismissed)
+        catalog, ratings = self.model.prepare("catalog", "ratings").values()
+        if self.model.is_for_lookup:
+            catalog = look_up(catalog, valid.select(F.explode("liked_movies").alias("title")), "title")
+        return build_audience(valid, catalog, ratings, dismissed)
 
     def serving_strategy(self) -> Column:
         """The strategy that answers the row's user."""
@@ -107,7 +110,12 @@ class Router:
 
         Those of an incomplete model also keep ``routed_strategy`` and ``degraded``.
         """
-        lists, catalog = self.rank(audience), self.model.catalog
+        lists, catalog, overviews = self.rank(audience), self.model.catalog, self.model.overviews
+        if self.model.is_for_lookup:
+            lists = checkpoint(lists)
+            named = F.explode(F.array(*(name for name in ("movie_id", "seed_movie_id") if name in lists.columns)))
+            catalog = look_up(catalog, lists.select(named.alias("movie_id")), "movie_id")
+            overviews = look_up(overviews, lists, "movie_id")
         optional = {"source": "string", "seed_movie_id": "bigint", **dict.fromkeys(SCORES, "double")}
         absent = {name: F.lit(None).cast(kind) for name, kind in optional.items() if name not in lists.columns}
         worded = lists.withColumns(absent).withColumns({"section": _wording(0), "recommendation_reason": _wording(1)})
@@ -117,7 +125,7 @@ class Router:
             seeded = skew_join(worded.dropna(subset="seed_movie_id"), seeds, ["seed_movie_id"])
             explained = seeded.withColumn("recommendation_reason", F.concat(F.lit("Because you liked "), "seed_title"))
             worded = stack([worded.where(F.col("seed_movie_id").isNull()), explained])
-        items = attach_metadata(worded, catalog.join(self.model.overviews, "movie_id"))
+        items = attach_metadata(worded, catalog.join(overviews, "movie_id"))
         marks = ("routed_strategy", "degraded") if self.model.missing else ()
         return project_recommendations(items, "request_id", "rank", "user_id", "strategy", *marks, "movie_id")
 

@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 from marquee.functions.scores import best_first
 from marquee.operators.joins import skew_join, stack
 from marquee.operators.lists import (
+    chart_offers,
     concat_sections,
-    exclude_liked,
-    exclude_seen,
     hand_out,
     limit_recommendations,
     user_depths,
@@ -87,14 +86,11 @@ def _compose(audience: Audience, model: Model, **sections: Section) -> DataFrame
 
 
 def _genre_picks(audience: Audience, model: Model) -> DataFrame:
-    profiles, quota = audience.profiles, lead_quota(model.settings)
-    # However the seen movies fall, this many places of a genre's chart hold enough unseen ones.
-    reach = (quota + F.size("liked") + F.col("seen_count")).alias("reach")
-    genres = profiles.select("request_id", "user_id", "k", reach, F.explode("preferred_genres").alias("genre"))
-    places = genres.withColumn("place", F.explode(F.sequence(F.lit(1), "reach")))
-    offered = skew_join(places, model.genre_charts, ["genre", "place"])
-    unseen = exclude_liked(exclude_seen(offered, audience.seen), profiles).repartition("request_id")
-    pooled = unseen.select("request_id", "user_id", "k", "movie_id", "popularity_score").distinct()
+    quota = lead_quota(model.settings)
+    by_genre = audience.profiles.withColumn("genre", F.explode("preferred_genres")).drop("preferred_genres")
+    unseen = chart_offers(replace(audience, profiles=by_genre), model.genre_charts, quota, "genre")
+    offered = unseen.select("request_id", "user_id", "k", "movie_id", "popularity_score")
+    pooled = offered.repartition("request_id").distinct()
     return top_n(pooled, ["request_id"], trending_order(), quota)
 
 

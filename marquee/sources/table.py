@@ -12,10 +12,6 @@ from pyspark.sql.types import StructType
 from marquee.operators.joins import narrow
 from marquee.sources.versions import Manifest, Version, VersionedFolder
 
-# As a table's ``partition``, this divides it by a hash of its first key column, unseen by readers.
-BY_KEY = "_bucket"
-
-_BUCKETS = 16
 _DELETED = "_deleted"
 _MERGED_AT_ONCE = 8
 
@@ -41,7 +37,7 @@ class Table:
 
     def read(self) -> DataFrame:
         """The table as it stands now. Later writes do not change what this DataFrame returns."""
-        return self._resolve(self._published()).drop(BY_KEY)
+        return self._resolve(self._published())
 
     def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Make ``rows`` the whole table, and return them as written."""
@@ -82,9 +78,9 @@ class Table:
         stored = self._resolve(live)
         if self.partition:
             if partitions is None:
-                partitions = [row[0] for row in self._partitioned(rows).select(self.partition).distinct().collect()]
+                partitions = [row[0] for row in rows.select(self.partition).distinct().collect()]
             stored = stored.where(F.col(self.partition).isin(*partitions))
-        return narrow(stored.drop(BY_KEY), rows, on or self.key)
+        return narrow(stored, rows, on or self.key)
 
     def compact(self) -> None:
         """Publish the present content as one full copy, so that readers have nothing to merge.
@@ -122,18 +118,12 @@ class Table:
             return live
         raise FileNotFoundError(f"no table has been published at {self._folder.path}")
 
-    def _partitioned(self, rows: DataFrame) -> DataFrame:
-        if self.partition != BY_KEY:
-            return rows
-        return rows.withColumn(BY_KEY, F.pmod(F.hash(F.col(self.key[0]).cast("string")), F.lit(_BUCKETS)))
-
     def _write(self, kind: str, rows: DataFrame, label: str) -> DataFrame:
-        rows = self._partitioned(rows)
         manifest = {"schema": rows.drop(_DELETED).schema.jsonValue(), "key": self.key, "partition": self.partition}
         version = self._folder.publish(kind, label, manifest, _writer(rows, self.partition))
         if version.number % _MERGED_AT_ONCE == 0:
             self._merge_up_to(version.number, manifest)
-        return _present(self._scan([version], manifest)).drop(BY_KEY)
+        return _present(self._scan([version], manifest))
 
     def _merge_up_to(self, number: int, manifest: Manifest) -> None:
         reach = _MERGED_AT_ONCE

@@ -20,6 +20,8 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+from marquee.sources.files import listing
+
 _MARKER = "_PUBLISHED"
 _MANIFEST = "_manifest.json"
 _ERA = 64
@@ -47,8 +49,8 @@ class VersionedFolder:
     """The versions under one path, on any file system that Spark can reach."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._java = spark._jvm
-        self._path = getattr(self._java, "org.apache.hadoop.fs.Path")
+        self._spark = spark
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
         self.path = self._files.makeQualified(self._path(path)).toString()
 
@@ -104,13 +106,10 @@ class VersionedFolder:
         return bisect_left(range(beyond), True, beyond // 2 + 1, key=is_missing) - 1
 
     def _listed(self, era: int) -> list[Version]:
-        markers = self._files.globStatus(self._path(f"{self.path}/era={era}/version=*/{_MARKER}"))
-        # The listing crosses to Python as one text; entry by entry, it would take several calls per version.
-        paths = getattr(self._java, "org.apache.hadoop.fs.FileUtil").stat2Paths(markers)
-        listing = getattr(self._java, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        markers = listing(self._spark, f"{self.path}/era={era}/version=*/{_MARKER}")
         return [
             Version(int(first or number), int(number), kind, label, f"{self.path}/era={era}/{name}")
-            for name, number, first, kind, label in sorted(_PUBLISHED.findall(listing))
+            for name, number, first, kind, label in sorted(_PUBLISHED.findall(markers))
         ]
 
     def _publish(self, number: int, suffix: str, manifest: Manifest, write: Callable[[str], object]) -> str:

@@ -2,22 +2,28 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from marquee.operators.feedback import is_valid
-from marquee.plans.feedback import quarantine_feedback
+from marquee.plans.feedback import feedback_store, quarantine_feedback
 from marquee.plans.ratings import merge_feedback, seed_ratings
-from marquee.sources.warehouse import Warehouse, by_day
+from marquee.runtime import concurrently
+from marquee.sources.warehouse import Warehouse
 from marquee.streaming.batches import for_each_batch
 
 
 def collect_feedback(feedback: DataFrame, out: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Store each valid event once in ``feedback``, and each invalid one once in ``rejects/feedback``."""
+    """Store each valid event once in ``feedback``, and each invalid one once in ``rejects/feedback``.
+
+    A copy is recognised however long after the first it arrives, yet a batch reads only the files near its own ids.
+    """
 
-    def store(batch: DataFrame, label: str) -> None:
-        out["feedback"].insert_new(by_day(batch.where(is_valid())), label)
-        quarantine_feedback(batch, out, label)
+    def store(batch: DataFrame, _: str) -> None:
+        keep = partial(feedback_store(out).append_new, batch.where(is_valid()))
+        concurrently(out.spark, [keep, partial(quarantine_feedback, batch, out)])
 
     return for_each_batch(feedback, out, "collect_feedback", store, every)
 

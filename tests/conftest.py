@@ -32,6 +32,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.default.parallelism": "3",
         "spark.sql.shuffle.partitions": "3",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # A zone with a half-hour offset and summer time exposes anything that leans on the session's clock.
         "spark.sql.session.timeZone": "America/St_Johns",
     }

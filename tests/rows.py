@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from marquee.sources.schemas import INPUTS
 
 START = datetime(2025, 6, 22, tzinfo=UTC)
+_VECTORED_READS, _READ_BUFFER = "parquet.hadoop.vectored.io.enabled", "io.file.buffer.size"
 
 
 def at(**offset: float) -> datetime:
@@ -63,3 +64,25 @@ def ranked_lists(rows: DataFrame, key: str) -> dict[int, list[dict]]:
         lists.setdefault(row[key], []).append(row)
         assert row["rank"] == len(lists[row[key]])
     return lists
+
+
+def bytes_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many bytes a local session reads from files during an action.
+
+    Meanwhile reads are neither vectored, which would not be counted, nor rounded up to a large buffer.
+    """
+    file_system = spark._jvm.org.apache.hadoop.fs.FileSystem
+    options = file_system.getLocal(spark._jsc.hadoopConfiguration()).getConf()
+
+    def so_far() -> int:
+        return sum(kind.getBytesRead() for kind in file_system.getAllStatistics())
+
+    before, buffer = so_far(), options.get(_READ_BUFFER)
+    spark.conf.set(_VECTORED_READS, "false")
+    options.set(_READ_BUFFER, "4096")
+    try:
+        action()
+    finally:
+        spark.conf.unset(_VECTORED_READS)
+        options.set(_READ_BUFFER, buffer)
+    return so_far() - before

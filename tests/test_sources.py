@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marquee.plans.feedback import load_feedback, store_feedback
+from marquee.plans.ratings import merge_feedback, seed_ratings
 from marquee.sources import table as tables
 from marquee.sources import versions
 from marquee.sources.database import URL_SETTING, Database, open_database
@@ -15,7 +16,7 @@ from marquee.sources.inputs import read_files, read_input
 from marquee.sources.table import Table
 from marquee.sources.versions import VersionedFolder
 from tests.compare import assert_same_rows
-from tests.rows import at, frame, values
+from tests.rows import at, bytes_read, frame, values
 
 COLUMNS = ("id", "part", "text")
 
@@ -111,13 +112,12 @@ def test_a_long_series_of_writes_is_read_from_few_folders_and_listings(table, ro
     assert values(table.matching(rows((1, 1, "")), "batch31"), "text") == [("26",)]
 
 
-def test_a_table_divided_by_key_reads_only_the_buckets_asked_for(spark, rows, tmp_path):
-    table = Table(spark, str(tmp_path), ["id"], tables.BY_KEY)
-    written = table.replace(rows(*((number, 0, "") for number in range(200))))
-    assert written.columns == table.read().columns == [*COLUMNS]
-    found = table.matching(rows((5, 0, "")))
-    assert values(found, "id") == [(5,)]
-    assert "PartitionFilters: [isnotnull(_bucket" in found._jdf.queryExecution().executedPlan().toString()
+def test_a_few_users_feedback_reads_only_their_pages_of_the_ratings(spark, out):
+    columns = ("hash(id % 50000)::long AS user_id", "xxhash64(id) AS movie_id", "3D AS rating", "timestamp_seconds(id) ts")
+    seed_ratings(spark.range(1_000_000).selectExpr(*columns), out)
+    events = frame(spark, "feedback", [(user, at(), user, "Film", "rated", 4.0) for user in (5, 2**30)])
+    merging = bytes_read(spark, lambda: merge_feedback(events, frame(spark, "movies", [(1, "Film")]), out))
+    assert 0 < merging < bytes_read(spark, out["ratings"].read().toArrow) / 8
 
 
 def test_a_missing_table_is_named(table):

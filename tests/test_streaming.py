@@ -11,7 +11,9 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import StreamingQuery
 
 from marquee import ModelStore, Table
+from marquee.plans.feedback import feedback_rejects, feedback_store
 from marquee.queries.statements import statement
+from marquee.sources.event_store import EventStore
 from marquee.sources.inputs import read_input, read_inputs, stream_input, stream_lines
 from marquee.sources.schemas import INPUTS
 from marquee.sources.versions import VersionedFolder
@@ -43,23 +45,26 @@ def rough_ride(landing, monkeypatch):
 
     On the second part the job also fails just after its write to ``crash_after``, so that batch is replayed.
     """
-    publish = VersionedFolder.publish
 
     def ride(
         start: Callable[[], StreamingQuery], names: Sequence[str], crash_after: str, parts: int = 3, send=deliver
     ) -> None:
-        def publish_and_fail(folder, *arguments):
-            version = publish(folder, *arguments)
-            if folder.path.endswith(f"/out/{crash_after}"):
-                raise RuntimeError("stopped")
-            return version
+        def failing_after(write: Callable) -> Callable:
+            def write_and_fail(folder, *arguments):
+                result = write(folder, *arguments)
+                if folder.path.endswith(f"/out/{crash_after}"):
+                    raise RuntimeError("stopped")
+                return result
+
+            return write_and_fail
 
         for part in range(parts):
             for name in names:
                 send(landing, name, in_parts(name, parts)[part])
             if part == 1:
                 with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
-                    patch.setattr(VersionedFolder, "publish", publish_and_fail)
+                    patch.setattr(VersionedFolder, "publish", failing_after(VersionedFolder.publish))
+                    patch.setattr(EventStore, "append_new", failing_after(EventStore.append_new))
                     start().awaitTermination()
             start().awaitTermination()
 
@@ -73,8 +78,8 @@ def deliver_text(folder, _, rows) -> None:
 
 def test_feedback_is_stored_or_rejected_once(rough_ride, follow, out, awkward_dir):
     rough_ride(lambda: feedback.collect_feedback(follow("feedback"), out), ["feedback"], "feedback")
-    stored, rejects = out["feedback"].read(), out["rejects/feedback"].read()
-    assert_matches_sql(stored.drop(DAY), statement("stream_feedback"), awkward_dir)
+    stored, rejects = feedback_store(out).read(), feedback_rejects(out).read()
+    assert_matches_sql(stored, statement("stream_feedback"), awkward_dir)
     every_id = sorted({row[:1] for row in awkward_tables()["feedback"]})
     assert values(stored.select("event_id").union(rejects.select("event_id")), "event_id") == every_id
 
@@ -174,7 +179,7 @@ def test_every_request_is_answered_and_logged_once(spark, rough_ride, follow, ou
 
 def test_a_running_stream_switches_to_the_retrained_model(spark, landing, follow, out, model):
     store = ModelStore(spark, out.path("model"))
-    store.save(model)
+    store.save(model, for_lookup=True)
     deliver(landing, "rec_requests", [(1, at(), 4242)])
     query = serving.serve_requests(follow("rec_requests"), store, out, "100 milliseconds", follow=True)
     try:
@@ -191,4 +196,4 @@ def test_a_running_stream_switches_to_the_retrained_model(spark, landing, follow
     assert values(served, *served.columns) == [(1, 1, "popularity", 10), (2, 2, "hybrid", 10)]
     first, second = store.load(1), store.load(2)
     assert second.content_similarity.inputFiles() == first.content_similarity.inputFiles()
-    assert second.factors.inputFiles() != first.factors.inputFiles()
+    assert second.factors.inputFiles() != first.factors.inputFiles() and second.is_for_lookup
