@@ -1,92 +1,168 @@
 """Finding licences by their sentences (after German, Manabe and Inoue, 2010).
 
-A text is cut into sentences, each is normalised and replaced by the identifiers of the known sentences that it
-matches, and ordered rules then rewrite runs of identifiers into licence names. It is all one projection.
+A text is cut into sentences, each is normalised and replaced by the identifiers of the known sentences that it matches,
+and ordered rules then turn runs of identifiers into licence names. Every step is one pass, so time follows the length
+of a text. Only texts that hold a cue leave the JVM, and nothing is shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
 from functools import reduce
+from itertools import pairwise
 from operator import or_
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm import license_rules as known
-from marquee.llm.frames import free_names, whole_text, with_fields
+from marquee.llm.frames import annotate, whole_text
 
-# A full stop that is not that of "v. 2.0", an empty line of text or of a comment, or the end of a licence tag's line.
-_SENTENCE_END = r"(?<!\b[vV])[.!?](?:\s|$)|\n[\t\r #*/;-]*\n"
-_TAG_LINE = r"(?i)licen[cs]e(?:-identifier)?[ \t]*:([^\n]*)"
-_UNKNOWN = "<?>"
+# A full stop that is not that of "v. 2.0", or an empty line of text or of a comment.
+_SENTENCE_END = re.compile(r"[.!?](?<!\b[vV].)(?:\s|$)|\n[\t\r #*/;-]*\n")
+_TAG_LINE = re.compile(r"(?i)licen[cs]e(?:-identifier)?[ \t]*:([^\n]*)")
+# Where a clause begins. Headers often run on without any sign but the capital of the notice.
+_CLAUSE_START = re.compile(r"[,;|]|(?=Licen[cs]ed|Released|Distributed)")
+_IGNORED = re.compile(r"https?://\S*|(?<=gpl)v?(?=\d)|\bv(?=\d)|(?<!\d)\.|\.(?!\d)|[^\w.,]|_")
+_WORDED, _CUE = re.compile(r"[^\W\d_]{2}"), re.compile("|".join(known.CUES))
 
+_SPACE = " (?:, )?"
+_PHRASES = known.LICENSE_SENTENCES | known.LICENSE_NAMES | known.NOTICE_WORDS | {"word": r"\S+"}
+_PHRASE = re.compile("|".join(rf"(?P<{kind}>{words})(?!\S)" for kind, words in _PHRASES.items()).replace(" ", _SPACE))
+_BEFORE_PREDICATE = ("copula", "joint", "denial")
+_IN_NAMES = {*known.LICENSE_NAMES, "version", "or_later", "filler", "joint"}
 
-def _has_cue(lower_text: Column) -> Column:
-    return reduce(or_, (lower_text.contains(cue) for cue in known.CUES))
+# Titles, addresses and remarks stand between the opening sentences of a long licence text.
+_OPENING_GAP = 12
 
 
-def _normalized(sentence: Column) -> Column:
-    spelled = F.replace(F.lower(sentence), F.lit("licenc"), F.lit("licens"))
-    plain = F.regexp_replace(F.regexp_replace(spelled, r"(?<=\d)\+", " or later"), r"(?<!\d)\.|\.(?!\d)", " ")
-    return F.trim(F.regexp_replace(plain, r"[^\p{L}\p{N}.]+", " "))
+class Identifier(NamedTuple):
+    """A known sentence, with the number of the sentence that matched it and any version that it gives."""
 
+    name: str
+    sentence: int
+    version: str = ""
 
-def _granted(sentence: Column, identifier: str, name: str) -> Column:
-    version = F.regexp_extract(sentence, rf"\b{name}{known.VERSION} ?v?(\d(?:\.\d)?)\b", 1)
-    suffix = F.when(version == "", "").otherwise(F.concat(F.lit("-"), F.rpad(version, 3, ".0")))
-    grants = sentence.rlike(rf"{known.GRANT}{name}(?:v?\d)?\b")
-    return F.when(grants, F.concat(F.lit(f"<{identifier}"), suffix, F.lit(">")))
 
+def _normalized(sentence: str) -> str:
+    spelled = re.sub(r"(?<=\d)\+", " later ", _CLAUSE_START.sub(" , ", sentence).lower().replace("licenc", "licens"))
+    return " ".join(_IGNORED.sub(" ", spelled).split())
 
-def _identifiers(sentence: Column) -> Column:
-    """The identifiers of a normalised sentence, such as ``<gpl-3.0><or_later>``, or else ``<?>``."""
-    grants = [_granted(sentence, identifier, name) for identifier, name in known.LICENSE_NAMES.items()]
-    clauses = [F.when(sentence.rlike(wording), f"<{name}>") for name, wording in known.LICENSE_SENTENCES.items()]
-    found = F.concat_ws("", F.when(sentence.rlike(known.GRANT), F.concat_ws("", *grants)), *clauses)
-    return F.when(_has_cue(sentence), F.regexp_replace(found, "^$", _UNKNOWN)).otherwise(_UNKNOWN)
 
+def _version(words: str) -> str:
+    major, minor = re.search(r"(\d)(\.\d)?", words).groups(".0")
+    return f"-{major}{minor}"
 
-def _identifier_sequence(text: Column) -> Column:
-    tags_apart = F.regexp_replace(text, _TAG_LINE, "license identifier $1\n\n")
-    sentences = F.transform(F.split(tags_apart, _SENTENCE_END), _normalized)
-    worded = F.filter(sentences, lambda sentence: sentence.rlike(r"\p{L}{2}"))
-    return F.when(F.exists(F.array(F.lower(text)), _has_cue), F.array_join(F.transform(worded, _identifiers), ""))
 
+def _named(phrases: Sequence[tuple[str, str]], number: int) -> list[Identifier]:
+    """The licences that a notice lists. A version belongs to the name before it, or else to the first."""
+    named, early = [], ""
+    for kind, words in phrases:
+        if kind in known.LICENSE_NAMES or (kind == "or_later" and named):
+            named.append(Identifier(kind, number, "" if named else early))
+        elif kind == "version" and not named:
+            early = early or _version(words)
+        elif kind == "version" and not named[-1].version:
+            named[-1] = named[-1]._replace(version=_version(words))
+    versioned = {found.name for found in named if found.version}
+    return [found for found in named if found.version or found.name not in versioned]
 
-def _apply_rule(sequence: Column, rule: known.Rule, max_gap: int) -> Column:
-    steps = [rf"<{identifier}((?:-[\d.]+)?)>" for identifier in rule.sentences]
-    pattern = rf"(?:<\?>){{0,{max_gap}}}".join(steps)
-    return F.regexp_replace(sequence, pattern, f"[{known.CATEGORIES.index(rule.category)} {rule.license.format('$1')}]")
 
+def _read_sentence(sentence: str, number: int) -> Iterator[Identifier]:
+    """The known sentences and the notices in a normalised sentence.
 
-def _verdict(rewritten: Column) -> Column:
-    matches = F.array_distinct(F.regexp_extract_all(rewritten, F.lit(r"\[([^\]]+)\]")))
-    granted = F.filter(matches, lambda match: ~match.endswith(known.RESERVED))
-    matches = F.when(F.array_size(granted) > 0, granted).otherwise(matches)
-    strictest = F.array_max(F.transform(matches, lambda match: F.substring_index(match, " ", 1).cast("int")))
-    unused = F.array_distinct(F.regexp_extract_all(rewritten, F.lit(r"<(\w[^>]*)>")))
-    fallback = F.when(F.array_size(unused) > 0, "unknown").otherwise("none")
-    return F.struct(
-        F.transform(matches, lambda match: F.substring_index(match, " ", -1)).alias("licenses"),
-        F.coalesce(F.get(F.lit(list(known.CATEGORIES)), strictest), fallback).alias("license_category"),
-        unused.alias("unmatched_sentences"),
-    )
+    A notice's verb must be the predicate: "Licensed under ..." or "It is licensed under ...", but not "Code licensed
+    under ...". If its clause is negated or only supposed, the identifier is ``denial``.
+    """
+    phrases = [(found.lastgroup, found.group()) for found in _PHRASE.finditer(sentence)]
+    place, lead, granting, denied, subjectless = 0, "joint", False, False, False
+    while place < len(phrases):
+        (kind, words), place = phrases[place], place + 1
+        # A clause without a subject or copula of its own goes on with the one before: "is not, ever, licensed under".
+        if subjectless and kind not in ("joint", "granted", "governed", "under"):
+            granting = denied = subjectless = False
+        granting |= kind in ("tag", "grants") or (kind in ("granted", "governed") and lead in _BEFORE_PREDICATE)
+        if granting and kind in ("tag", "under", "governed"):
+            end = next((at for at in range(place, len(phrases)) if phrases[at][0] not in _IN_NAMES), len(phrases))
+            named = _named(phrases[place:end], number)
+            yield from [Identifier("denial", number)] if named and denied and kind != "tag" else named
+            place, kind, granting = end, phrases[end - 1][0], False
+        elif kind == "public_domain":
+            yield from [Identifier("denial" if denied else kind, number)] * (granting or lead == "copula")
+        elif kind in known.LICENSE_SENTENCES:
+            yield Identifier(kind, number, _version(words) if kind == "dated" else "")
+        denied = (denied or kind == "denial") and words != "but"
+        subjectless |= kind == "joint"
+        lead = lead if kind == "adverb" else kind
+
+
+def identifiers(text: str) -> list[Identifier]:
+    """The known sentences of a text, in its order."""
+    sentences = filter(_WORDED.search, _SENTENCE_END.split(_TAG_LINE.sub(" license identifier \\1\n\n", text)))
+    cued = ((number, sentence) for number, sentence in enumerate(sentences) if _CUE.search(sentence.lower()))
+    return [found for number, sentence in cued for found in _read_sentence(_normalized(sentence), number)]
+
+
+def match_rules(
+    found: Sequence[Identifier], rules: Sequence[known.Rule], max_gap: int
+) -> tuple[list[tuple[str, str]], list[str]]:
+    """The licences, each with its category, that rules make of the identifiers, and the identifiers that are left."""
+
+    def rule_at(start: int) -> known.Rule | None:
+        for rule in rules:
+            run = found[start : start + len(rule.sentences)] if rule.sentences[0] == found[start].name else ()
+            gap = _OPENING_GAP if rule.endings else max_gap
+            if tuple(one.name for one in run) == rule.sentences:
+                if all(after.sentence - before.sentence <= gap + 1 for before, after in pairwise(run)):
+                    return rule
+        return None
+
+    licenses, unused, place = [], [], 0
+    while place < len(found):
+        rule = rule_at(place)
+        if rule is None:
+            unused.append(found[place].name)
+            place += 1
+            continue
+        licenses.append((rule.license.format(found[place].version), rule.category))
+        place += len(rule.sentences)
+        if rule.endings:
+            # A text ends before the next long one begins. One that is cut off uses up only its opening.
+            openings = (at for at in range(place, len(found)) if (other := rule_at(at)) and other.endings)
+            ahead = range(place, next(openings, len(found)))
+            for ending in rule.endings:
+                place = next((at + 1 for at in ahead if at >= place and found[at].name == ending), place)
+    return licenses, unused
+
+
+def _verdict(text: str, rules: Sequence[known.Rule], max_gap: int) -> tuple[list[str], str, list[str]]:
+    matched, unused = match_rules(identifiers(text), rules, max_gap) if text else ([], [])
+    licenses = {name: category for name, category in matched if name != known.RESERVED} or dict(matched)
+    unused = [name for name in dict.fromkeys(unused) if name not in known.COMMONPLACE]
+    category = max(licenses.values(), key=known.CATEGORIES.index, default="unknown" if unused else "none")
+    return list(licenses), category, unused
 
 
 def scan_licenses(docs: DataFrame, rules: Sequence[known.Rule] = known.RULES, max_gap: int = 2) -> DataFrame:
-    """Add, or replace, three columns that say under which terms each whole ``text`` is offered.
+    """Add, or replace, three columns that say under which terms each whole ``text``, of any length, is offered.
 
-    ``licenses`` lists the licences in the order of the text, each once. "All rights reserved" is listed only where
-    nothing is granted, because it heads many open licences. ``license_category`` is that of the most restrictive
-    one. ``unmatched_sentences`` names the known sentences that completed no rule, as in a cut or reordered licence;
-    with nothing else found the category is then ``unknown``. Up to ``max_gap`` other sentences may stand between
-    those of a rule. Merely naming a licence, or denying it, grants nothing.
+    ``licenses`` lists the licences in the order of the text, each once. A whole licence text gives its own licence
+    alone, not those that it mentions. "All rights reserved" is listed only where nothing is granted, because it heads
+    many open licences. ``license_category`` is that of the most restrictive one. ``unmatched_sentences`` names the
+    known sentences that completed no rule, as in a cut or reordered licence; with nothing else found the category is
+    then ``unknown``. Up to ``max_gap`` other sentences may stand between those of a rule. Merely naming a licence, or
+    denying it, grants nothing.
 
     Null and empty texts get empty lists and the category ``none``. Rows are judged on their own, repeated ones alike.
     An empty table gives no rows.
     """
-    (name,) = free_names(docs, "sentences")
-    identified = with_fields(docs, F.struct(F.coalesce(_identifier_sequence(whole_text()), F.lit("")).alias(name)))
-    rewritten = reduce(lambda sequence, rule: _apply_rule(sequence, rule, max_gap), rules, F.col(name))
-    return with_fields(identified, F.transform(F.array(rewritten), _verdict)[0]).drop(name)
+    has_cue = F.exists(F.array(F.lower(whole_text())), lambda lower: reduce(or_, map(lower.contains, known.CUES)))
+
+    def judge(texts: pa.Array) -> tuple:
+        return tuple(zip(*(_verdict(text, rules, max_gap) for text in texts.to_pylist())))
+
+    fields = "licenses array<string>, license_category string, unmatched_sentences array<string>"
+    return annotate(docs, F.when(has_cue, whole_text()), judge, fields)

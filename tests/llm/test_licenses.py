@@ -2,9 +2,17 @@
 
 from __future__ import annotations
 
+import re
+from itertools import accumulate
+from pathlib import Path
+
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from marquee.llm.licenses import scan_licenses
+from marquee.llm import queries
+from marquee.llm.license_rules import CUES, LICENSE_SENTENCES, RESERVED, RULES
+from marquee.llm.licenses import Identifier, match_rules, scan_licenses
 from tests.llm.corpus import by_id, documents, prose, with_clashing_columns
 
 BSD_GRANT = """/* Copyright (c) 2020 Nobody. All rights reserved.
@@ -34,17 +42,41 @@ CASES = [
     (GNU.format("Lesser ", 2.1), ["LGPL-2.1-or-later"], "weak_copyleft"),
     ("Released under GPLv2.", ["GPL-2.0"], "copyleft"),
     ("This Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. Ask us.", ["MPL-2.0"], "weak_copyleft"),
-    ("// SPDX-License-Identifier: MIT OR Apache-2.0\nint x;", ["Apache-2.0", "MIT"], "permissive"),
+    ("// SPDX-License-Identifier: MIT OR Apache-2.0\nint x;", ["MIT", "Apache-2.0"], "permissive"),
     ("RELEASED UNDER THE MIT LICENCE! Licensed under CC BY-NC-SA 4.0.", ["MIT", "CC-BY-NC-SA-4.0"], "noncommercial"),
     ("Available under the Creative Commons Attribution-ShareAlike License 3.0", ["CC-BY-SA-3.0"], "copyleft"),
     ("Released under the MIT License. " * 2, ["MIT"], "permissive"),
     ("All rights reserved.", ["All-Rights-Reserved"], "reserved"),
     ("This is not licensed under the GPL. The MIT License is short.", [], "none"),
+    ("This file is not currently licensed under the GPL.", [], "none"),
+    ("This file is not, and never was, licensed under the GPL.", [], "none"),
+    ("Nothing here is in the public domain. In the public domain, all is free.", [], "none"),
+    ("Is this licensed under the GPL? We avoid code that is released under the GPL.", [], "none"),
+    ("Unlike code released under the GPL, this is proprietary. All rights reserved.", [RESERVED], "reserved"),
+    ("It isn't licensed under the GPL but is released under the MIT license, not the MPL.", ["MIT"], "permissive"),
+    ("If not stated otherwise, this work is dedicated to the public domain.", ["Public-Domain"], "public_domain"),
+    ("Copyright 2020 Nobody\nLicensed under version 2.1 of the GNU Lesser GPL", ["LGPL-2.1"], "weak_copyleft"),
+    (f"This file is licensed to you by {'the very ' * 20}last holder under the MPL 2.0.", ["MPL-2.0"], "weak_copyleft"),
     (prose(0, 60_000) + "\nLicensed under CC BY 4.0.", ["CC-BY-4.0"], "permissive"),
     ("", [], "none"),
     (None, [], "none"),
 ]
 
+# Where Debian systems keep the standard texts, and what some of them are.
+STANDARD_TEXTS = Path("/usr/share/common-licenses")
+STANDARD_LICENSES = {
+    "Apache-2.0": ("Apache-2.0", "permissive"),
+    "BSD": ("BSD-3-Clause", "permissive"),
+    "CC0-1.0": ("CC0-1.0", "public_domain"),
+    "GFDL-1.3": ("GFDL-1.3", "copyleft"),
+    "GPL-2": ("GPL-2.0", "copyleft"),
+    "GPL-3": ("GPL-3.0", "copyleft"),
+    "LGPL-2.1": ("LGPL-2.1", "weak_copyleft"),
+    "LGPL-3": ("LGPL-3.0", "weak_copyleft"),
+    "MPL-1.1": ("MPL-1.1", "weak_copyleft"),
+    "MPL-2.0": ("MPL-2.0", "weak_copyleft"),
+}
+
 
 @pytest.fixture(scope="module")
 def scanned(spark):
@@ -61,3 +93,41 @@ def test_licences_and_their_category(scanned, number):
 def test_sentences_out_of_order_are_reported_and_other_columns_stay(scanned):
     assert scanned[2]["unmatched_sentences"] == ["bsd_binary", "bsd_source"]
     assert (scanned[None]["license_category"], scanned[None]["_sentences"]) == ("reserved", "mine")
+
+
+@pytest.mark.skipif(not STANDARD_TEXTS.is_dir(), reason="this system has no standard licence texts")
+def test_a_whole_licence_text_gives_its_own_licence_alone(spark):
+    texts, expected = [(STANDARD_TEXTS / name).read_text() for name in STANDARD_LICENSES], STANDARD_LICENSES.values()
+    bundle = "\n\n".join([*texts, "Released under the MIT License."])
+    found = by_id(scan_licenses(documents(spark, enumerate([bundle, *texts]))))
+    assert found.pop(0)["licenses"] == [*(name for name, _ in expected), "MIT"]
+    assert [(*found[key]["licenses"], found[key]["license_category"]) for key in sorted(found)] == [*expected]
+
+
+def test_endless_notices_are_read_to_their_end(spark, tmp_path):
+    words = [*"license international public either version v".split(), "as published by the Free Software Foundation"]
+    texts = [f"Licensed under the GPL {f'{word} ' * times}3" for word in words for times in (5000, 500_000)]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    assert [row["licenses"] for row in queries.license_scan(spark, str(tmp_path)).collect()] == ["GPL-3.0"] * len(texts)
+
+
+def test_no_known_sentence_is_passed_over_for_want_of_a_cue():
+    assert all(any(cue in wording for cue in CUES) for wording in LICENSE_SENTENCES.values())
+
+
+SHORT_RULES = [rule for rule in RULES if not rule.endings]
+RUNS = [rule.sentences[start:] for rule in SHORT_RULES[:12] for start in (0, 1)] + [("bsd_grant",), ("denial",)]
+
+
+@settings(max_examples=200, deadline=None, database=None)
+@given(st.lists(st.sampled_from(RUNS), max_size=8), st.randoms(use_true_random=True), st.integers(0, 2))
+def test_rules_match_as_a_regular_expression_over_the_identifiers_does(runs, draw, max_gap):
+    names = [name for run in runs for name in run]
+    gaps = draw.choices(range(4), [12, 2, 1, 1], k=len(names))
+    spelled = "".join("?" * gap + f"<{name}>" for name, gap in zip(names, gaps))
+    patterns = [rf"\?{{0,{max_gap}}}".join(f"<{name}>" for name in rule.sentences) for rule in SHORT_RULES]
+    any_rule = re.compile("|".join(f"({pattern})" for pattern in patterns))
+    fired = [SHORT_RULES[match.lastindex - 1] for match in any_rule.finditer(spelled)]
+    left = re.findall(r"\w+", any_rule.sub("", spelled))
+    expected = [(rule.license.format(""), rule.category) for rule in fired], left
+    assert match_rules([*map(Identifier, names, accumulate(gap + 1 for gap in gaps))], SHORT_RULES, max_gap) == expected
