@@ -18,16 +18,15 @@ from pyspark.sql import functions as F
 from marquee.llm.frames import annotate, whole_text
 from marquee.llm.sampling import labelled_sample
 from marquee.llm.text import LETTER, NUMBER, SPACE, byte_classes, class_table, cut, flatten
-from marquee.llm.toxicity_grammar import ABUSIVE, ALPHABET, END, LEXICON, VERDICTS, clause_grammar
-from marquee.llm.transducers import tabulate
+from marquee.llm.toxicity_grammar import ABUSIVE, ALPHABET, END, LEXICON, MILD, VERDICTS, clause_grammar
 from marquee.operators.ordering import top_n
 from marquee.runtime import checkpoint
 
-_NEWLINE, _INSULT, _QUOTE, _PAUSE = map(ALPHABET.index, ("newline", "insult", "quote", "pause"))
-_IS_ABUSIVE = np.isin(ALPHABET, ABUSIVE)
+_WORD, _NEWLINE, _INSULT, _QUOTE, _PAUSE = map(ALPHABET.index, ("word", "newline", "insult", "quote", "pause"))
+_IS_ABUSIVE, _IS_MILD, _IS_DETERMINER = (np.isin(ALPHABET, kinds) for kinds in (ABUSIVE, MILD, ("article", "owner")))
+_CLASSES = {word: ALPHABET.index(kind) for kind, words in LEXICON.items() for word in words.split()} | {"\n": _NEWLINE}
 
 _STEM_LENGTHS = (5, 7)
-_LONGEST_WORD = 40
 _STANDARD_ERRORS = 2.5
 _PRIOR_STRENGTH = 1.0
 
@@ -47,14 +46,23 @@ def _tokens(texts: pa.Array, table: np.ndarray) -> tuple[pa.Array, np.ndarray, n
     return cut(data, edges).filter(wanted).view(pa.large_string()), np.searchsorted(starts, bounds), n_words
 
 
-def _symbols(tokens: pa.Array, lexicon: dict[str, int], stems: list[str]) -> np.ndarray:
+def _symbols(tokens: pa.Array, bounds: np.ndarray, insults: list[str], stems: list[str]) -> np.ndarray:
+    """The class of every token. What was learned makes insults of unknown words, and of mild ones that stand bare.
+
+    Behind an article or a possessive, as in "your trash", the grammar still decides about a mild word.
+    """
     coded = tokens.dictionary_encode()
-    places = pc.index_in(coded.dictionary, pa.array(list(lexicon), pa.large_string())).fill_null(len(lexicon))
-    symbols = np.array([*lexicon.values(), ALPHABET.index("word")], np.uint8)[places.to_numpy()]
+    places = pc.index_in(coded.dictionary, pa.array(list(_CLASSES), pa.large_string())).fill_null(len(_CLASSES))
+    learned = pc.is_in(coded.dictionary, pa.array(insults, pa.large_string()))
     for length in {len(stem) for stem in stems}:
-        stemmed = pc.is_in(pc.utf8_slice_codeunits(coded.dictionary, 0, length), pa.array(stems, pa.large_string()))
-        symbols[stemmed.to_numpy(zero_copy_only=False) & (places.to_numpy() == len(lexicon))] = _INSULT
-    return symbols[coded.indices.to_numpy()]
+        beginnings = pc.utf8_slice_codeunits(coded.dictionary, 0, length)
+        learned = pc.or_(learned, pc.is_in(beginnings, pa.array(stems, pa.large_string())))
+    symbols = np.array([*_CLASSES.values(), _WORD], np.uint8)[places.to_numpy()][coded.indices.to_numpy()]
+
+    suspects = np.flatnonzero(learned.to_numpy(zero_copy_only=False)[coded.indices.to_numpy()])
+    bare = ~_IS_DETERMINER[symbols[suspects - 1]] | np.isin(suspects, bounds)
+    symbols[suspects[(symbols[suspects] == _WORD) | (_IS_MILD[symbols[suspects]] & bare)]] = _INSULT
+    return symbols
 
 
 def _with_paired_quotes(symbols: np.ndarray) -> list[int]:
@@ -137,27 +145,32 @@ def _surely_above(hits: Column, trials: Column, share: float) -> Column:
     return hits - trials * share > _STANDARD_ERRORS * F.sqrt(trials * share * (1 - share))
 
 
+def _stems(word: Column) -> Column:
+    return F.array_compact(F.array(*(F.when(F.length(word) >= n, F.substring(word, 1, n)) for n in _STEM_LENGTHS)))
+
+
+def _each(terms: Column) -> Column:
+    return F.explode(F.array_distinct(terms)).alias("term")
+
+
 def _learn_insults(sample: DataFrame, min_documents: int, max_terms: int) -> tuple[frozenset[str], frozenset[str]]:
     """The words, and the stems with several forms, that are surely nearer to always than to usually toxic."""
     worded = sample.withColumn("words", F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), 0)).drop("text")
-    examples = worded.where("label = 0").unionByName(_unrelated(worded.where("label = 1")))
-    # One of 64 bits per toxic document: the bits of a stem are a lower bound on the documents that have it.
-    bit = F.expr("shiftleft(cast(label AS long), cast(pmod(xxhash64(doc_id), 64) AS int))")
-    mentions = examples.select("label", bit.alias("bits"), F.explode(F.array_distinct("words")).alias("term"))
-    words = checkpoint(
-        mentions.where(F.length("term") <= _LONGEST_WORD)
-        .groupBy("term")
-        .agg(F.sum("label").alias("toxic"), F.count("*").alias("total"), F.bit_or("bits").alias("bits"))
-    )
+    toxic_examples = checkpoint(_unrelated(worded.where("label = 1")))
+    mentions = worded.where("label = 0").unionByName(toxic_examples).select("label", _each(F.col("words")))
+    words = checkpoint(mentions.groupBy("term").agg(F.sum("label").alias("toxic"), F.count("*").alias("total")))
     usual = words.agg(F.try_divide(F.sum("toxic"), F.sum("total"))).first()[0] or 0.0
 
-    beginnings = F.array(*(F.when(F.length("term") >= n, F.substring("term", 1, n)) for n in _STEM_LENGTHS))
-    sums = [F.sum("toxic").alias("toxic"), F.sum("total").alias("total"), F.bit_or("bits").alias("bits")]
-    forms = words.withColumn("term", F.explode(beginnings)).dropna().groupBy("term")
+    sums = [F.sum("toxic").alias("toxic"), F.sum("total").alias("total")]
+    forms = words.withColumn("term", F.explode(_stems(F.col("term")))).groupBy("term")
     stems = forms.agg(*sums, F.count_if(F.col("toxic") > 0).alias("forms")).where("forms >= 3").drop("forms")
+    spread = toxic_examples.select(_each(F.flatten(F.transform("words", _stems)))).groupBy("term").count()
+    stems = stems.join(spread.where(F.col("count") >= min_documents), "term", "left_semi")
+    words = words.where(F.col("toxic") >= min_documents)
     terms = words.withColumn("stem", F.lit(False)).unionByName(stems.withColumn("stem", F.lit(True)))
-    telling = (F.bit_count("bits") >= min_documents) & _surely_above(F.col("toxic"), F.col("total"), (1 + usual) / 2)
-    chosen = terms.where(telling).orderBy(F.desc("toxic"), "term", "stem").limit(max_terms).collect()
+    chosen = terms.where(_surely_above(F.col("toxic"), F.col("total"), (1 + usual) / 2)).limit(max_terms + 1).collect()
+    if len(chosen) > max_terms:
+        raise ValueError(f"the labels teach more than {max_terms} insults; raise max_terms if tasks can hold them")
     return frozenset(row.term for row in chosen if not row.stem), frozenset(row.term for row in chosen if row.stem)
 
 
@@ -181,8 +194,8 @@ class ToxicityScorer:
     ) -> ToxicityScorer:
         """Learn from the whole texts of at most ``max_examples`` documents that ``labels`` marks 1 (toxic) or 0.
 
-        At most ``max_terms`` insults are learned, each from ``min_documents`` unrelated toxic documents or more. Other
-        labels are ignored, and without any the defaults stay.
+        Each insult is learned from ``min_documents`` unrelated toxic documents or more. They are broadcast, so more
+        than ``max_terms`` of them are an error. Other labels are ignored, and without any the defaults stay.
         """
         sample = checkpoint(labelled_sample(docs, labels, label_col, max_examples))
         scorer = cls(*_learn_insults(sample, min_documents, max_terms))
@@ -191,12 +204,6 @@ class ToxicityScorer:
         coefficients = _fit_coefficients(_features(weight, density), marks, np.array(scorer.coefficients))
         return replace(scorer, coefficients=tuple(coefficients.tolist()))
 
-    def _lexicon(self) -> dict[str, int]:
-        """The symbol of every known token. Learning may promote a slight, but leaves the words of the grammar alone."""
-        kinds = {word: kind for kind, words in LEXICON.items() for word in words.split()} | {"\n": "newline"}
-        kinds |= {word: "insult" for word in self.insults if kinds.get(word, "slight") == "slight"}
-        return {word: ALPHABET.index(kind) for word, kind in kinds.items()}
-
     def score(self, docs: DataFrame, threshold: float = 0.7) -> DataFrame:
         """Add, or replace, ``score`` from 0 to 1, ``predicted``, which is 1 from ``threshold`` on, and the evidence.
 
@@ -207,13 +214,13 @@ class ToxicityScorer:
         Null and empty texts have no clauses and get the score of any other text without one. Rows are judged on their
         own, repeated ones alike. Nothing is shuffled. An empty table gives no rows.
         """
-        model = (self._lexicon(), sorted(self.stems), tabulate(clause_grammar(), ALPHABET), class_table())
+        model = (sorted(self.insults), sorted(self.stems), clause_grammar(), class_table())
         shared, coefficients = docs.sparkSession.sparkContext.broadcast(model), np.array(self.coefficients)
 
         def judge(texts: pa.Array) -> tuple:
-            lexicon, stems, arcs, table = shared.value
+            insults, stems, arcs, table = shared.value
             tokens, bounds, n_words = _tokens(texts, table)
-            clauses = _clauses(tokens, _symbols(tokens, lexicon, stems), bounds, arcs)
+            clauses = _clauses(tokens, _symbols(tokens, bounds, insults, stems), bounds, arcs)
             weight = np.array([sum(clause["weight"] for clause in found) for found in clauses], np.float64)
             density = 100 * weight / (n_words + 25)
             scores = _logistic(_features(weight, density) @ coefficients).round(9)

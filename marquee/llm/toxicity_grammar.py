@@ -6,24 +6,43 @@ of clauses. A clause with one plain insult weighs 1.
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import cache, reduce
 
-from marquee.llm.transducers import Arc, Transducer, compose
+from marquee.llm.transducers import Arc, Transducer, compose, tabulate
 
 # English words and punctuation by class. Contractions are split at the apostrophe, which leaves "t" and "ll".
 LEXICON = {
     "insult": "asshole assholes bastard bastards bitch cretin dimwit dumbass halfwit idiot idiotic idiots imbecile "
     "imbeciles jackass lowlife moron moronic morons nitwit scumbag scumbags",
-    "slight": "clown clowns coward creep disgusting dumb filth filthy fool fools freak garbage jerk liar loser losers "
-    "parasite parasites pathetic pig scum stupid trash ugly useless vermin worthless",
-    "attack": "beat burn choke destroy hang hurt kill lynch murder punch shoot stab strangle torture",
-    "perish": "bleed die rot suffer",
-    "intent": "deserve deserves go going gonna hope ll must shall should wanna want will wish won would",
-    "target": "he her him she them they u ya you your yourself yourselves",
-    "negation": "aint arent cannot dont hardly isnt neither never no nobody nor not t wont",
-    "opinion": "believe consider mean saying think",
-    "filler": "a all an are at be been being complete even ever is just re really s so such that the to total very",
+    # Adjectives and nouns that only offend when they are said of a person.
+    "slight": "brainless disgusting dumb filthy pathetic repulsive stupid ugly useless vile worthless",
+    "name": "clown clowns coward cowards creep filth fool fools freak freaks garbage jerk liar liars loser losers "
+    "parasite parasites pig pigs scum trash vermin",
+    # Verbs that are violent with any person as their object, and those that have many other uses.
+    "slay": "behead kill kills lynch murder murders rape slaughter stab stabs strangle torture",
+    "attack": "beat break burn choke cut destroy drown hang hit hurt kick punch shoot shoots slit smash",
+    "perish": "bleed die dies executed exterminated hanged killed lynched murdered rot rots shot suffer suffers",
+    "doom": "dead death hell",
+    "future": "going gonna ll shall will won would",
+    "ought": "deserve deserves must need needs ought should",
+    "wish": "hope wanna want wish",
+    "go": "go",
     "speaker": "i we",
+    "you": "u ya you",
+    "self": "yourself yourselves",
+    "one": "he she",
+    "they": "somebody someone they",
+    "object": "her him them",
+    "owner": "his their ur your",
+    "kin": "children face family father head kids legs mom mother neck skull teeth throat wife",
+    "negation": "aint arent cannot dont hardly isnt neither never no nobody nor not t wont",
+    "opinion": "believe believes consider mean saying think thinks",
+    "be": "am are aren be been being is isn look looks m r re s sound was were",
+    "article": "a an some the",
+    "filler": "absolute all bro complete dude even ever fucking just little nothing of piece please really so such "
+    "that to total utter very ' ’",
+    "place": "at by in on up with",
+    "link": "and because if or when who",
     "report": "alleged called calling calls claimed claims posted quoted reported said says shouted told tweeted "
     "wrote yelled",
     "contrast": "although but however though yet",
@@ -34,27 +53,30 @@ LEXICON = {
 ALPHABET = ("word", "newline", *LEXICON)
 
 # A line without one of these has no abusive clause.
-ABUSIVE = ("insult", "slight", "attack", "perish")
+ABUSIVE = ("insult", "slight", "name", "slay", "attack", "perish")
+MILD = ("slight", "name")
 
 END = "END"
 VERDICTS = frozenset({"INSULT", "THREAT"})
 
 
 def _reported_speech(state: str, symbol: str) -> Arc:
-    """Ends the clauses, and discounts those in quotation marks or behind someone else's verb of saying."""
-    if symbol not in ("report", "quote", "pause", "contrast", "stop", "newline"):
-        if state in ("direct", "own"):
-            state = "own" if symbol == "speaker" else "direct"
-        return Arc(state, (symbol,))
-    if symbol == "report" and state in ("own", "quoted"):
-        return Arc(state, ("word",))
-    if symbol == "quote":
-        following = "direct" if state == "quoted" else "quoted"
-    elif symbol != "newline" and state == "quoted":
-        following = "quoted"
-    else:
-        following = "indirect" if symbol == "report" or (state, symbol) == ("indirect", "pause") else "direct"
-    return Arc(following, ("REPORTED", END), 0.1) if state in ("quoted", "indirect") else Arc(following, (END,))
+    """Ends the clauses, and discounts those in quotation marks and the one behind someone else's verb of saying."""
+    if state == "quoted":
+        if symbol not in ("quote", "pause", "contrast", "stop", "newline"):
+            return Arc(state, ("word" if symbol == "report" else symbol,))
+        return Arc("direct" if symbol in ("quote", "newline") else state, ("REPORTED", END), 0.1)
+    if (state, symbol) == ("saying", "pause"):
+        return Arc(state)
+    if (state, symbol) in (("own", "report"), ("filled", "contrast")):
+        # "I said ..." reports nobody else, and "nothing but ..." ends no clause.
+        return Arc("direct", ("filler",))
+    if symbol in ("report", "quote", "pause", "contrast", "stop", "newline"):
+        following = {"report": "saying", "quote": "quoted"}.get(symbol, "direct")
+        return Arc(following, ("REPORTED", END), 0.1) if state == "indirect" else Arc(following, (END,))
+    if state in ("saying", "indirect"):
+        return Arc("indirect", (symbol,))
+    return Arc({"speaker": "own", "filler": "filled"}.get(symbol, "direct"), (symbol,))
 
 
 def _negation(state: str, symbol: str) -> Arc:
@@ -65,52 +87,99 @@ def _negation(state: str, symbol: str) -> Arc:
         return Arc("denying" if state == "plain" else "plain", ("filler",))
     if state != "plain" and symbol in ABUSIVE:
         return Arc(state, ("NEGATED", symbol), 0.05)
-    if state == "denying" and symbol not in ("filler", "intent"):
+    if state == "denying" and symbol not in ("filler", "article", "be", "future", "ought", "wish"):
         return Arc("doubting" if symbol == "opinion" else "plain", (symbol,))
     return Arc(state, (symbol,))
 
 
+# For each state of a threat, where some words lead. Any other word leads to "idle", from where it is read again.
+_VICTIMS = {"you": "threat", "self": "threat", "object": "threat", "owner": "owning"}
+_VIOLENCE = {"slay": "slaying", "attack": "attacking"}
+_THREATS = {
+    "idle": {"speaker": "speaking", "you": "addressing", "one": "naming", "they": "naming"},
+    "opening": {"go": "sending", "wish": "wishing", **_VIOLENCE},
+    "sending": {"perish": "curse", "link": "sending", **_VIOLENCE},
+    "speaking": {"be": "speaking", "future": "planning", "ought": "planning", "wish": "wishing"},
+    "planning": {"future": "planning", "word": "acting", **_VIOLENCE},
+    "acting": {"you": "pursuing"},
+    "pursuing": {"word": "pursuing", "link": "planning"},
+    "addressing": {"be": "addressing", "future": "foretelling", "ought": "judging"},
+    "foretelling": {"perish": "curse"},
+    "naming": {"ought": "judging"},
+    "judging": {"be": "judging", "go": "sending", "perish": "curse", **_VIOLENCE},
+    "wishing": {**dict.fromkeys(("you", "one", "they", "object", "kin"), "cursing"), "owner": "wishing", **_VIOLENCE},
+    "cursing": {"future": "cursing", "be": "cursing", "perish": "curse", "doom": "curse", **_VIOLENCE},
+    "slaying": _VICTIMS,
+    "attacking": {"you": "striking", "self": "striking", "owner": "owning", "place": "damning"},
+    "damning": {"doom": "curse"},
+    "owning": {"slight": "owning", "kin": "threat"},
+    # "Shoot you an email" and "beat you at chess" show what they are only after the object.
+    "striking": {**dict.fromkeys((*ALPHABET, END), "threat"), "article": "idle", "place": "aiming"},
+    "aiming": {"article": "aiming", "owner": "aiming", "kin": "threat", END: "threat"},
+}
+_THREAT_WEIGHTS = {"threat": 2.0, "curse": 0.7}
+
+
 def _threat(state: str, symbol: str) -> Arc:
-    """Marks violence that is intended or commanded and has a person as its object, and wishes of harm."""
-    if symbol == END:
-        return Arc("opening", (symbol,))
-    if state == "done" or symbol == "filler" or symbol.isupper():
+    """Marks violence against a person that the speaker plans, commands or calls for, and wishes of harm."""
+    if symbol == "filler" or (symbol != END and (state == "done" or symbol.isupper())):
         return Arc(state, (symbol,))
-    if (state, symbol) == ("attacking", "target"):
-        return Arc("done", ("THREAT", symbol), 2.0)
-    if (state, symbol) == ("intending", "perish"):
-        return Arc("done", ("THREAT", symbol), 0.7)
-    if symbol == "attack" and state in ("opening", "intending"):
-        return Arc("attacking", (symbol,))
-    intends = symbol == "intent" or (state, symbol) == ("intending", "target")
-    return Arc("intending" if intends else "idle", (symbol,))
-
-
-def _insult(heat: int, symbol: str) -> Arc:
-    """Marks insults, and weighs the clause by up to three of them. A word with harmless uses counts half."""
-    if symbol == END:
-        return Arc(0, (symbol,), heat / 2 or 1.0)
-    if symbol == "THREAT":
-        return Arc(min(heat + 2, 6), (symbol,))
-    if symbol in ("insult", "slight"):
-        return Arc(min(heat + (2 if symbol == "insult" else 1), 6), ("INSULT",))
-    return Arc(heat, (symbol,))
+    reached = _THREATS.get(state, {}).get(symbol) or _THREATS["idle"].get(symbol, "idle")
+    if reached in _THREAT_WEIGHTS:
+        return Arc("opening" if symbol == END else "done", ("THREAT", symbol), _THREAT_WEIGHTS[reached])
+    return Arc("opening" if symbol == END else reached, (symbol,))
+
+
+# The same for what is said of a person. A noun counts unless another follows it, as in "a pig farmer".
+_TARGETS = {
+    "idle": {"you": "addressing", "one": "naming", "they": "grouping", "owner": "owning"},
+    "addressing": {"be": "describing", "slight": "aimed", "name": "calling"},
+    "naming": {"be": "describing"},
+    "grouping": {"be": "classing"},
+    "owning": {"kin": "naming", "slight": "belittling"},
+    "belittling": {"slight": "belittling", "kin": "aimed"},
+    "describing": {"be": "describing", "article": "describing", "slight": "aimed", "name": "calling"},
+    "classing": {"article": "classing", "slight": "classing", "name": "calling"},
+    "calling": {**dict.fromkeys((*ALPHABET, END), "aimed"), "word": "idle"},
+}
+_PERSONS = ("you", "self", "one", "they", "object", "kin")
+
+
+def _target(state: str, symbol: str) -> Arc:
+    """Marks mentions of a person, and clauses in which a mild word is said of one."""
+    if symbol == "filler" or (symbol != END and symbol.isupper()):
+        return Arc(state, (symbol,))
+    reached = _TARGETS[state].get(symbol) or _TARGETS["idle"].get(symbol, "idle")
+    marks = ("TARGETED",) * (reached == "aimed") + ("PERSON",) * (symbol in _PERSONS)
+    return Arc("idle" if reached == "aimed" else reached, (*marks, symbol))
+
 
+def _insult(state: tuple[int, bool, int], symbol: str) -> Arc:
+    """Marks insults, weighs the clause by up to three of them, and drops the words.
 
-def _target(aimed: bool, symbol: str) -> Arc:
-    """Makes a clause about a person weigh more, and drops the words."""
+    A clause about a person weighs three times as much. A mild word counts half if it is aimed at one, and else a tenth.
+    """
+    count, mild, aim = state
     if symbol == END:
-        return Arc(False, ("TARGETED", END), 3.0) if aimed else Arc(False, (END,))
-    return Arc(aimed or symbol == "target", (symbol,) if symbol.isupper() else ())
-
-
-def clause_grammar() -> Transducer:
-    """The composition of all five."""
-    parts = [
-        Transducer("direct", _reported_speech),
-        Transducer("plain", _negation),
-        Transducer("opening", _threat),
-        Transducer(0, _insult),
-        Transducer(False, _target),
-    ]
-    return reduce(compose, parts)
+        aimed = aim == 2 or (aim == 1 and count > 0)
+        weight = (min(count + mild * (0.5 if aimed else 0.1), 3) or 1.0) * (3 if aimed else 1)
+        return Arc((0, False, 0), ("TARGETED", END) if aimed else (END,), weight)
+    count = min(count + (symbol in ("insult", "THREAT")), 3)
+    aim = max(aim, {"PERSON": 1, "TARGETED": 2, "THREAT": 2}.get(symbol, 0))
+    kept = symbol.isupper() and symbol not in ("PERSON", "TARGETED")
+    return Arc((count, mild or symbol in MILD, aim), ("INSULT",) if symbol in ("insult", *MILD) else (symbol,) * kept)
+
+
+CASCADE = (
+    Transducer("direct", _reported_speech),
+    Transducer("plain", _negation),
+    Transducer("opening", _threat),
+    Transducer("idle", _target),
+    Transducer((0, False, 0), _insult),
+)
+
+
+@cache
+def clause_grammar() -> list[list[tuple]]:
+    """The composition of all five, as one table of arcs."""
+    return tabulate(reduce(compose, CASCADE), ALPHABET)

@@ -38,12 +38,13 @@ def compose(first: Transducer, second: Transducer) -> Transducer:
 
 def tabulate(transducer: Transducer, alphabet: Sequence[str]) -> list[list[tuple]]:
     """The arcs of all reachable states as plain tuples, by number of state and of symbol. The start state is 0."""
-    states, numbers, table = [transducer.start], {transducer.start: 0}, []
+    states, numbers, table, shared = [transducer.start], {transducer.start: 0}, [], {}
     for state in states:
         arcs = [transducer.step(state, symbol) for symbol in alphabet]
         for arc in arcs:
             if arc.state not in numbers:
                 numbers[arc.state] = len(states)
                 states.append(arc.state)
-        table.append([(numbers[arc.state], arc.output, arc.weight) for arc in arcs])
+        plain = ((numbers[arc.state], arc.output, arc.weight) for arc in arcs)
+        table.append([shared.setdefault(arc, arc) for arc in plain])
     return table
