@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.frames import annotate, whole_text
@@ -22,7 +22,6 @@ UNDETERMINED = "und"
 _WINDOW_BYTES = 4096
 # A window that gains too little is stored as it is, whatever the dictionary. A run of spaces in front prevents that.
 _PADDING = b" " * 32
-_LONGEST_ENTRY = 24
 
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
@@ -85,13 +84,15 @@ class LanguageIdentifier:
         docs: DataFrame,
         label_col: str = "lang",
         documents_per_language: int = 1000,
-        words_per_language: int = 8000,
+        dictionary_bytes: int = 2**16,
         max_languages: int = 256,
     ) -> LanguageIdentifier:
         """Learn from the whole ``text`` of at most ``documents_per_language`` documents of each language.
 
-        A dictionary holds the words found in most of them, with the commonest last, where matches are cheapest. Rows
-        without a label are ignored, and repeated texts count once. More than ``max_languages`` labels are an error.
+        Words are whole runs of letters, as in ``identify``. A dictionary is filled with those found in most of the
+        documents until it has ``dictionary_bytes``, with the commonest last, where matches are cheapest. Its size is
+        the model's, and bounds what every task holds; it limits no text. Rows without a label are ignored, and repeated
+        texts count once. More than ``max_languages`` labels are an error.
         """
         labelled = docs.select(F.col(label_col).cast("string").alias("lang"), "doc_id", "text").dropna(subset="lang")
         counts = labelled.groupBy("lang").count().limit(max_languages + 1).collect()
@@ -106,11 +107,13 @@ class LanguageIdentifier:
         thinned = labelled.where(draw < rates[F.col("lang")]).select("lang", whole_text().alias("text")).distinct()
         sample = top_n(thinned, ["lang"], [F.xxhash64("text")], documents_per_language)
 
-        entries = F.regexp_extract_all(F.lower("text"), F.lit(rf"\p{{L}}{{1,{_LONGEST_ENTRY}}}"), 0)
-        mentions = sample.select("lang", F.explode(F.array_distinct(entries)).alias("word"))
-        spread = mentions.groupBy("lang", "word").count()
-        common = top_n(spread, ["lang"], [F.desc("count"), F.xxhash64("word")], words_per_language)
-        ordered = F.sort_array(F.collect_list(F.struct("rank", "word")), asc=False)["word"]
+        words = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), 0)
+        spread = sample.select("lang", F.explode(F.array_distinct(words)).alias("word")).groupBy("lang", "word").count()
+        # Among equally common words, a freak run of letters must not crowd out thousands of real ones.
+        size = F.octet_length("word") + 1
+        by_use = Window.partitionBy("lang").orderBy(F.desc("count"), F.floor(size / 256), F.xxhash64("word"))
+        common = spread.withColumn("end", F.sum(size).over(by_use)).where(F.col("end") <= dictionary_bytes)
+        ordered = F.sort_array(F.collect_list(F.struct("end", "word")), asc=False)["word"]
         contents = dict(common.groupBy("lang").agg(F.array_join(ordered, " ")).collect())
         languages = [lang for lang, count in sorted(counts, key=lambda row: (-row[1], row[0])) if lang in contents]
         return cls({lang: f" {contents[lang]}".encode() + _PADDING for lang in languages})
