@@ -1,4 +1,7 @@
-"""Near-duplicate embeddings: lattice hashing proposes pairs, and their exact cosine decides."""
+"""Near-duplicate embeddings: lattice hashing proposes pairs, and their exact cosine decides.
+
+Vectors visit their cells as short sketches. A whole vector only travels to where its sketch has met a likely partner.
+"""
 
 from __future__ import annotations
 
@@ -13,16 +16,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.scores import dot
+from marquee.kernels.arrays import runs, spans
 from marquee.llm.components import connected_components, local_roots
-from marquee.llm.frames import annotate, deal_tiles, map_groups
-from marquee.llm.lattice import Hashing, plan_hashing, unit_vectors, visited_cells
-from marquee.llm.text import nest, owners
-from marquee.operators.joins import skew_join
+from marquee.llm.frames import annotate, checkpoint_and_release, deal_tiles, map_groups, salted_join
+from marquee.llm.lattice import (
+    SKETCH_TOLERANCE,
+    SKETCH_WORDS,
+    Hashing,
+    plan_hashing,
+    sketches,
+    unit_vectors,
+    visited_cells,
+)
+from marquee.llm.text import cut, flatten, nest, owners
+from marquee.operators.joins import narrow, skew_join, stack, without
 from marquee.runtime import checkpoint
 
 # From this many visitors on, a cell is searched for a clique. That changes the cost, not which links are certain.
 _CROWDED_CELL = 32
 _ROUNDING = 1e-9
+# How large cells are is judged from about this many vectors, and which are hot from one vector in so many.
+_PLANNING_SAMPLE, _HOT_SAMPLING = 1024, 16
+# The tables are screened in this many turns, so that only a part of the visits is on disk at a time.
+_TURNS = 3
+_SCREENED_AT_ONCE = 2**18
 
 
 def _has_direction(vector: Column) -> Column:
@@ -38,16 +55,26 @@ def _by_length(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield rows, unit_vectors(vectors.take(rows).flatten().to_numpy().reshape(-1, length))
 
 
-def _hashed(distinct: DataFrame, hashing: Hashing) -> DataFrame:
-    """``vec_id`` and the ``cells`` that it visits, by table and probe."""
+def _unrelated_cosines(distinct: DataFrame, count: int, threshold: float) -> np.ndarray:
+    """The cosines below the threshold within a sample of at most twice ``_PLANNING_SAMPLE`` vectors."""
+    drawn = distinct.where(F.pmod(F.xxhash64("vec_id"), F.lit(count // _PLANNING_SAMPLE + 1)) == 0)
+    sample = drawn.select("vector").limit(2 * _PLANNING_SAMPLE).toArrow()["vector"].combine_chunks()
+    cosines = np.concatenate([[], *((units @ units.T).ravel() for _, units in _by_length(sample))])
+    return np.maximum(cosines[cosines < threshold - _ROUNDING], -1)
+
+
+def _hashed(distinct: DataFrame, hashing: Hashing, threshold: float) -> DataFrame:
+    """``vec_id``, its ``sketch`` and the ``cells`` that it visits, by table and probe."""
 
     def cells_of(vectors: pa.Array) -> tuple:
         cells = np.empty((len(vectors), hashing.tables, hashing.probes), np.int64)
+        words, bounds = np.empty((len(vectors), SKETCH_WORDS), np.uint64), np.arange(len(vectors) + 1)
         for rows, units in _by_length(vectors):
-            cells[rows] = visited_cells(units, hashing)
-        return (nest(cells.ravel(), np.arange(len(vectors) + 1) * hashing.tables * hashing.probes),)
+            cells[rows], words[rows] = visited_cells(units, hashing), sketches(units, threshold, hashing.seed)
+        return cut(words.ravel(), bounds * SKETCH_WORDS), nest(cells.ravel(), bounds * hashing.tables * hashing.probes)
 
-    return checkpoint(annotate(distinct, F.col("vector"), cells_of, "cells array<long>").select("vec_id", "cells"))
+    hashed = annotate(distinct, F.col("vector"), cells_of, "sketch binary, cells array<long>")
+    return checkpoint(hashed.select("vec_id", "sketch", "cells"))
 
 
 def _visits(hashed: DataFrame, hashing: Hashing) -> DataFrame:
@@ -57,6 +84,32 @@ def _visits(hashed: DataFrame, hashing: Hashing) -> DataFrame:
     return visits.withColumns({"table": table, "home": home}).drop("cells", "place")
 
 
+def _screen_cells(batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[tuple]:
+    """The visits whose sketch is close to another's, one of them at home. Each connected group gets its own cell."""
+    words = flatten(batch["sketch"])[0].view(np.uint64).reshape(-1, SKETCH_WORDS).T.copy()
+    hosts = np.flatnonzero(batch["home"].to_numpy(zero_copy_only=False))
+    at = owners(bounds)[hosts]
+    starts, sizes, roots = bounds[at], np.diff(bounds)[at], np.arange(batch.num_rows)
+    for part in runs(np.cumsum(sizes) // _SCREENED_AT_ONCE):
+        host, visitor = np.repeat(hosts[part], sizes[part]), spans(starts[part], sizes[part])
+        close = sum(np.bitwise_count(word[host] ^ word[visitor]) for word in words) <= SKETCH_TOLERANCE
+        roots = local_roots(roots[host[close]], roots[visitor[close]], len(roots))[roots]
+    kept = np.flatnonzero(np.bincount(roots)[roots] > 1)
+    cells = batch["cell"].to_numpy()[kept] + batch["vec_id"].to_numpy()[roots[kept]]
+    yield cells, *(batch[name].take(kept) for name in ("vec_id", "table", "home"))
+
+
+def _likely_visits(hashed: DataFrame, hashing: Hashing, largest_cell: int) -> DataFrame:
+    """The visits that pass the screen, and all those to cells too large for it."""
+    sampled = _visits(hashed.where(F.pmod(F.xxhash64("vec_id"), F.lit(_HOT_SAMPLING)) == 0), hashing)
+    hot = checkpoint_and_release(sampled.groupBy("cell").count().where(F.col("count") * _HOT_SAMPLING > largest_cell))
+    visits, fields = _visits(hashed, hashing), "cell long, vec_id long, table int, home boolean"
+    others = without(visits, hot, ["cell"])
+    turns = (others.where(F.col("table") % _TURNS == turn) for turn in range(_TURNS))
+    screened = [checkpoint_and_release(map_groups(turn, ["cell"], _screen_cells, fields)) for turn in turns]
+    return stack([*screened, narrow(visits.drop("sketch"), hot, ["cell"])])
+
+
 def _units(vectors: pa.Array) -> tuple:
     by_row = {row: unit for rows, units in _by_length(vectors) for row, unit in zip(rows.tolist(), units, strict=True)}
     return ([by_row[row] for row in range(len(vectors))],)
@@ -68,18 +121,21 @@ def _clique_links(distinct: DataFrame, homes: DataFrame, crowded: DataFrame, thr
     Vectors at home in crowded cells rally under the lowest ``flag`` of those cells. Those within half the threshold's
     angle of their mean direction are a clique: by the triangle inequality any two of them link, without a comparison.
     """
-    rallied = skew_join(homes, crowded, ["cell"]).groupBy("vec_id").agg(F.min("flag").alias("flag"))
+    rallied = salted_join(homes, crowded, "cell", "vec_id").groupBy("vec_id").agg(F.min("flag").alias("flag"))
     units = annotate(distinct.join(rallied, "vec_id"), F.col("vector"), _units, "unit array<double>")
-    units = checkpoint(units.select("vec_id", "copies", "flag", "unit"))
+    units = checkpoint_and_release(units.select("vec_id", "copies", "flag", "unit"))
     coordinates = units.select("flag", F.posexplode("unit").alias("place", "value"))
-    sums = coordinates.groupBy("flag", "place").agg(F.sum("value").alias("value"))
-    centre = F.sort_array(F.collect_list(F.struct("place", "value")))["value"]
-    centres = sums.groupBy("flag").agg(centre.alias("centre"), F.sqrt(F.sum(F.col("value") ** 2)).alias("length"))
+    sums = coordinates.groupBy("flag", "place").agg(F.sum("value").alias("value"), F.count("*").alias("uses"))
+    centre = F.sort_array(F.collect_list(F.struct("place", "value")))["value"].alias("centre")
+    length = F.sqrt(F.sum(F.col("value") ** 2)).alias("length")
+    centres = checkpoint_and_release(sums.groupBy("flag").agg(centre, length, F.max("uses").alias("uses")))
     inside = dot("unit", "centre") > F.col("length") * (sqrt((1 + threshold) / 2) + _ROUNDING) + _ROUNDING
-    members = checkpoint(skew_join(units, centres, ["flag"]).where(inside).select("vec_id", "copies", "flag"))
-    cliques = members.groupBy("flag").agg(F.min("vec_id").alias("dst"), F.sum("copies").alias("total"))
+    members = salted_join(units, centres, "flag", "vec_id").where(inside)
+    members = checkpoint_and_release(members.select("vec_id", "copies", "flag"))
+    totals = F.min("vec_id").alias("dst"), F.sum("copies").alias("total"), F.count("*").alias("uses")
+    linked = salted_join(members, members.groupBy("flag").agg(*totals), "flag", "vec_id")
     links = (F.col("total") - F.col("copies")).alias("links")
-    return skew_join(members, cliques, ["flag"]).select(F.col("vec_id").alias("src"), "dst", links)
+    return checkpoint_and_release(linked.select(F.col("vec_id").alias("src"), "dst", links))
 
 
 def _close_pairs(rows: dict[str, np.ndarray], units: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
@@ -138,16 +194,16 @@ def _link_tiles(batch: pa.RecordBatch, bounds: np.ndarray, hashing: Hashing, thr
 
 def _links(distinct: DataFrame, hashing: Hashing, threshold: float, tile_vectors: int) -> DataFrame:
     """Cells are counted on ids alone. Vectors only travel to those with someone at home and more than one clique."""
-    hashed = _hashed(distinct, hashing)
-    visits = _visits(hashed, hashing)
+    visits = _likely_visits(_hashed(distinct, hashing, threshold), hashing, tile_vectors)
     cells = visits.groupBy("cell").agg(
         F.count("*").alias("total"), F.bool_or("home").alias("inhabited"), F.min(F.xxhash64("vec_id")).alias("flag")
     )
-    busy = checkpoint(cells.where("inhabited AND total > 1").drop("inhabited"))
-    within = _clique_links(distinct, visits.where("home"), busy.where(F.col("total") >= _CROWDED_CELL), threshold)
+    busy = checkpoint_and_release(cells.where("inhabited AND total > 1").drop("inhabited"))
+    crowded = busy.where(F.col("total") >= _CROWDED_CELL).withColumnRenamed("total", "uses")
+    within = _clique_links(distinct, visits.where("home"), crowded, threshold)
 
-    marked = hashed.join(within.select("src", "dst").toDF("vec_id", "crowd"), "vec_id", "left")
-    tiles = deal_tiles(_visits(marked, hashing), busy, "cell", "vec_id", tile_vectors)
+    marked = visits.join(within.select("src", "dst").toDF("vec_id", "crowd"), "vec_id", "left")
+    tiles = deal_tiles(marked, busy, "cell", "vec_id", tile_vectors)
     sided = tiles.withColumn("side", F.coalesce("crowd", "vec_id")).drop("crowd")
     loaded = skew_join(sided, distinct.drop("digest"), ["vec_id"])
 
@@ -173,11 +229,12 @@ def embedding_duplicates(
 
     Returns for every vector its ``vec_id``, ``n_links`` to other vectors, ``component_id``, the smallest id that links
     lead to, and ``kept``, true for that smallest id. No pair below the threshold is linked. One exactly at it is found
-    with probability ``recall`` at any size of table, and closer pairs more surely. Equal vectors always link.
+    with about the probability ``recall`` at any size of table, and closer pairs more surely. Equal vectors always link.
 
-    Equal vectors are hashed once. The links within a tight group of near copies are proved from its centre, so it
-    costs time in proportion to its size. All else in a crowded cell is compared in parts of about ``tile_vectors``.
-    Tasks return counts and spanning links, never pairs.
+    The size of the cells is chosen from a sample of at most 2,048 vectors, so it suits vectors that crowd into a cone
+    as well as those that spread evenly. Equal vectors are hashed once. The links within a tight group of near copies
+    are proved from its centre, so it costs time in proportion to its size. All else in a crowded cell is compared in
+    parts of about ``tile_vectors``. Tasks return counts and spanning links, never pairs.
 
     Vectors that are null, empty or zero, or that hold a null or non-finite number, link with nothing. Nor do vectors of
     different lengths. Rows without ``vec_id`` are left out, and rows with the same ``vec_id`` are one vector, the
@@ -186,26 +243,32 @@ def embedding_duplicates(
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("threshold and recall must lie between 0 and 1")
     vector = F.col("vector")
-    digest = F.when(_has_direction(vector), F.struct(*(F.xxhash64(F.lit(half), vector) for half in range(2))))
+    halves = (F.xxhash64(F.lit(half), vector).alias(half) for half in ("high", "low"))
+    digest = F.when(_has_direction(vector), F.struct(*halves))
     identified = embeddings.select(F.col("vec_id").cast("long"), "embedding").dropna(subset="vec_id")
     vectors = identified.groupBy("vec_id").agg(F.max("embedding").alias("vector")).withColumn("digest", digest)
-    distinct = checkpoint(
+    distinct = checkpoint_and_release(
         vectors.dropna(subset="digest")
         .groupBy("digest")
         .agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
     )
 
-    hashing = plan_hashing(distinct.count(), threshold, recall, probes, seed)
-    links = checkpoint(_links(distinct, hashing, threshold, tile_vectors))
+    count = distinct.count()
+    hashing = plan_hashing(count, threshold, recall, probes, seed, _unrelated_cosines(distinct, count, threshold))
+    links = checkpoint_and_release(_links(distinct, hashing, threshold, tile_vectors))
     totals = links.groupBy(F.col("src").alias("vec_id")).agg(F.sum("links").alias("links"))
     components = connected_components(links).withColumnRenamed("node", "vec_id")
     by_digest = distinct.join(totals, "vec_id", "left").join(components, "vec_id", "left").select(
         "digest",
+        F.col("copies").alias("uses"),
         (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"),
         F.coalesce("component_id", "vec_id").alias("component_id"),
     )
     component = F.coalesce("component_id", "vec_id")
-    return skew_join(vectors.drop("vector"), by_digest, ["digest"], "left").select(
+    # Vectors without a digest get one of their own, which finds no row, or they would all meet in one task.
+    lone = F.struct(F.col("vec_id").alias("high"), F.lit(None).cast("long").alias("low"))
+    digests = vectors.select("vec_id", F.coalesce("digest", lone).alias("digest"))
+    return salted_join(digests, checkpoint_and_release(by_digest), "digest", "vec_id", "left").select(
         "vec_id",
         F.zeroifnull("n_links").alias("n_links"),
         component.alias("component_id"),

@@ -7,6 +7,7 @@ that one, which lie one of the lattice's 240 shortest vectors away.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import product
 from math import ceil, log, pi, sqrt
 from typing import NamedTuple
@@ -14,10 +15,17 @@ from typing import NamedTuple
 import numpy as np
 
 _BLOCKS = 2
-_CELLS_PER_VECTOR = 8
+_SCALES = 0.4 * 1.1 ** np.arange(24)
+# Sending a visit to its cell costs about as much as screening this many of the strangers there.
+_STRANGERS_PER_VISIT = 32
 _TRIAL_TABLES = 4096
 _DECODED_AT_ONCE = 4096
 
+SKETCH_WORDS = 3
+# With stripes four times as wide as two vectors are apart, a bit differs one time in five. More than this many of 192
+# bits then differ for one pair in a thousand.
+_STRIPE_WIDTH, SKETCH_TOLERANCE = 4, 56
+
 # The lattice's shortest vectors: two coordinates of 1 or -1, or eight halves with an even number of minus signs.
 ROOTS = np.array(
     [root for root in product((-1, 0, 1), repeat=8) if root.count(0) == 6]
@@ -90,19 +98,41 @@ def visited_cells(units: np.ndarray, hashing: Hashing) -> np.ndarray:
     return np.concatenate([cells(units[first : first + rows]) for first in range(0, len(units), rows)])
 
 
-def plan_hashing(vectors: int, threshold: float, recall: float, probes: int, seed: int) -> Hashing:
-    """Cells fine enough that unrelated vectors seldom meet, and enough tables that similar ones do.
+def sketches(units: np.ndarray, threshold: float, seed: int) -> np.ndarray:
+    """A few words per vector. Those with a cosine of ``threshold`` seldom differ by over ``SKETCH_TOLERANCE`` bits.
 
-    Whether two vectors meet in a random table depends on their angle alone. That chance is measured for a pair
-    exactly at ``threshold``, and tables are added until such a pair is found with probability ``recall``.
+    A bit says whether a random projection falls on an even or an odd stripe (Boufounos, 2012). Unlike its sign, that
+    depends on the distance alone, and so also tells apart vectors that all lie in a narrow cone.
+    """
+    random, bits = np.random.default_rng([seed, units.shape[1], 1]), 64 * SKETCH_WORDS
+    stripe = _STRIPE_WIDTH * max(sqrt(2 - 2 * threshold), 0.01)
+    projection = _on_grid(random.standard_normal((units.shape[1], bits)) / stripe, 12)
+    stripes = np.floor(_on_grid(units, 20) @ projection + _on_grid(random.uniform(0, 2, bits), 12))
+    return np.packbits(stripes % 2 == 1, axis=1).view(np.uint64)
+
+
+def plan_hashing(
+    vectors: int, threshold: float, recall: float, probes: int, seed: int, cosines: Sequence[float] = ()
+) -> Hashing:
+    """The cheapest cells for data whose unrelated pairs have these ``cosines``, by default 0, and enough tables.
+
+    Whether two vectors meet in a random table depends on their distance alone. That chance is measured for a pair
+    exactly at ``threshold``, and tables are added until such a pair is found with probability ``recall``. Finer cells
+    take more tables, but hold fewer strangers: for those, the chance falls with the distance to the power of a table's
+    dimensions.
     """
-    scale = sqrt((_CELLS_PER_VECTOR * max(vectors, 1)) ** (1 / (4 * _BLOCKS)) / (4 * pi))
-    pair = np.array([[1, 0], [threshold, sqrt(1 - threshold**2)]])
-    while True:
+    counts, edges = np.histogram(cosines if len(cosines) else [0.0], 400, (-1, 1))
+    shares, squared_distances = counts / counts.sum(), 2 - edges[1:] - edges[:-1]
+    pair, plans = np.array([[1, 0], [threshold, sqrt(1 - threshold**2)]]), []
+    for scale in _SCALES * min(0.32 / sqrt(2.001 - 2 * threshold), 1):
         one, other = visited_cells(pair, Hashing(scale, _TRIAL_TABLES, probes, seed))
         meetings = np.count_nonzero(((one == other[:, :1]) | (other == one[:, :1])).any(axis=1))
-        if meetings >= 64:
-            chance = (meetings - sqrt(meetings)) / _TRIAL_TABLES
-            return Hashing(scale, ceil(log(1 - recall) / log(1 - chance)), probes, seed)
-        # Too rare to measure, and it would take hundreds of tables. Coarser cells are cheaper.
-        scale *= 0.9
+        if plans and meetings < 64:
+            # Too rare to measure, and it would take hundreds of tables.
+            break
+        tables = ceil(log(1 - recall) / log(1 - (meetings - sqrt(meetings)) / _TRIAL_TABLES))
+        strangers = vectors * shares @ (1 + 2 * pi * scale**2 * squared_distances) ** (-4 * _BLOCKS)
+        plans.append((tables * (_STRANGERS_PER_VISIT + strangers), Hashing(float(scale), tables, probes, seed)))
+        if strangers < 1:
+            break
+    return min(plans)[1]

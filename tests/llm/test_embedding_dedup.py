@@ -75,8 +75,9 @@ def test_a_third_of_the_table_as_near_copies_is_counted_without_comparing_its_pa
     units = np.vstack([turned(np.tile(lone[0], (size, 1)), 0.995, random), lone[1:]])
 
     def counted(rows, keys, *others):
-        tiles = rows.groupBy(*keys).agg(F.count_if(F.col("vec_id") >= size).alias("strangers"))
-        compared.append(tiles.where("strangers = 0").count())
+        if "vector" in rows.columns:
+            tiles = rows.groupBy(*keys).agg(F.count_if(F.col("vec_id") >= size).alias("strangers"))
+            compared.append(tiles.where("strangers = 0").count())
         return map_groups(rows, keys, *others)
 
     monkeypatch.setattr(embedding_dedup, "map_groups", counted)
@@ -86,6 +87,21 @@ def test_a_third_of_the_table_as_near_copies_is_counted_without_comparing_its_pa
     assert compared == [0]
 
 
+def test_vectors_in_a_narrow_cone_seldom_travel_and_their_links_are_found(spark, monkeypatch):
+    random, size, shipped = np.random.default_rng(5), 8000, []
+    lone = turned(np.tile(unit_vectors(np.ones((1, 64))), (size, 1)), 0.7**0.5, random)
+    units = np.vstack([lone, turned(lone[:400], 0.9501, random)])
+
+    def counted(rows, *others):
+        shipped.append(rows.count() * ("vector" in rows.columns))
+        return map_groups(rows, *others)
+
+    monkeypatch.setattr(embedding_dedup, "map_groups", counted)
+    table = spark.createDataFrame(enumerate(units.tolist()), "vec_id long, embedding array<double>")
+    assert embedding_duplicates(table).where(f"vec_id = component_id + {size}").count() >= 0.97 * 400
+    assert sum(shipped) < 2 * size
+
+
 def test_odd_vectors_link_with_nothing(spark):
     broken = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")]] * 2
     rows = [*enumerate(broken), (20, [3.0, 4.0]), (20, [3.0, 4.0]), (21, [3e300, 4e300]), (22, [3.0, 4.0])]
