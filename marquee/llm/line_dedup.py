@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +10,11 @@ from pyspark.sql import functions as F
 
 from marquee.llm.frames import free_names, look_up, with_fields
 from marquee.operators.joins import narrow, skew_join
+from marquee.runtime import checkpoint
 
+# Up to this many hashes of boilerplate are broadcast, provided that no page must look through too many of its site's.
+BROADCAST_LINES = 1_000_000
+_LINES_PER_SITE = 2048
 _PADDING = " \t\x0b\x0c\r"
 
 
@@ -28,17 +33,46 @@ def _line_keys() -> Column:
     return F.transform(trimmed, lambda line: F.when(line != "", F.xxhash64(line)))
 
 
-def _boilerplate(docs: DataFrame, site: Column, ratio: float, min_pages: int) -> DataFrame:
-    """``site`` and ``line`` of all boilerplate. Both counts are pre-aggregated, so a hot site or line is harmless."""
-    totals = docs.groupBy(site.alias("site")).agg(F.count("*").alias("site_pages"))
-    lines = docs.select(site.alias("site"), F.explode(F.array_distinct(_line_keys())).alias("line")).dropna()
+def _boilerplate(docs: DataFrame, site: Column, ratio: float, min_pages: int, copies_once: bool) -> DataFrame:
+    """``site`` and ``line`` of all boilerplate. All counts are pre-aggregated, so a hot site or line is harmless."""
+    pages = docs.select(site.alias("site"), F.array_distinct(F.array_compact(_line_keys())).alias("lines"))
+    if copies_once:
+        pages = checkpoint(pages.withColumn("lines", F.sort_array("lines")).distinct())
+    totals = pages.groupBy("site").agg(F.count("*").alias("site_pages"))
+    lines = pages.select("site", F.explode_outer("lines").alias("line")).dropna()
     repeated = lines.groupBy("site", "line").agg(F.count("*").alias("pages")).where(F.col("pages") >= min_pages)
     frequent = F.col("pages") > F.col("site_pages") * F.lit(Decimal(str(ratio)))
     return skew_join(repeated, totals, ["site"]).where(frequent).select("site", "line")
 
 
+def _with_places(docs: DataFrame, site: Column, boilerplate: DataFrame, name: str) -> DataFrame:
+    """Append, as ``name``, where each page has boilerplate."""
+    sizes = boilerplate.groupBy("site").count().agg(F.sum("count"), F.max("count")).fillna(0)
+    total, most = sizes.first()
+    if total <= BROADCAST_LINES and most <= _LINES_PER_SITE:
+        by_site = boilerplate.groupBy(F.col("site").alias("key")).agg(F.collect_list("line").alias("value"))
+
+        def places(keys: Column, hits: Column) -> Column:
+            return F.array_compact(F.transform(keys, lambda key, place: F.when(F.array_contains(hits, key), place)))
+
+        found = _with(_line_keys(), lambda keys: _with(F.array_intersect(name, keys), lambda hits: places(keys, hits)))
+        return look_up(docs, site, F.broadcast(by_site), name).withColumn(name, found)
+
+    page = F.struct("doc_id", F.xxhash64(site, "text").alias("content"))
+    # Selected beside the generator, the page would be hashed again for each of its lines.
+    pages = docs.select(page.alias("key"), site.alias("site"), "text")
+    lines = pages.select("key", "site", F.posexplode(_line_keys()).alias("place", "line"))
+    hits = narrow(lines.dropna(), boilerplate, ["site", "line"])
+    return look_up(docs, page, hits.groupBy("key").agg(F.collect_set("place").alias("value")), name)
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once, however often ``use`` reads it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def drop_boilerplate_lines(
-    docs: DataFrame, host: Column | str = "source", ratio: float = 0.02, min_pages: int = 5
+    docs: DataFrame, host: Column | str = "source", ratio: float = 0.02, min_pages: int = 5, copies_once: bool = False
 ) -> DataFrame:
     """Remove from ``text`` the lines found on more than ``ratio`` of the pages of its ``host``.
 
@@ -47,20 +81,16 @@ def drop_boilerplate_lines(
     they occur. All rows and columns are returned, with ``n_lines`` and ``n_dropped_lines`` added or replaced.
 
     Blank lines always stay. A null text stays null and has no lines; a page of nothing but boilerplate becomes empty.
-    Pages without a host form one site. Every row is a page, also a repeated one or one without ``doc_id``. A line at
-    exactly ``ratio`` stays. Texts are shuffled once, by page; all other shuffles carry hashes. The boilerplate's hashes
-    are broadcast if they are measured to be few, and are joined otherwise. Pages of any length are read whole. An empty
-    table gives no rows.
-    """
-    site = F.xxhash64(host)
-    page = F.struct("doc_id", F.xxhash64(site, "text").alias("content"))
-    # Selected beside the generator, the page would be hashed again for each of its lines.
-    pages = docs.select(page.alias("key"), site.alias("site"), "text")
-    lines = pages.select("key", "site", F.posexplode(_line_keys()).alias("place", "line"))
-    hits = narrow(lines.dropna(), _boilerplate(docs, site, ratio, min_pages), ["site", "line"])
-    places = hits.groupBy("key").agg(F.collect_set("place").alias("value"))
+    Pages without a host form one site. Every row is a page, also a repeated one or one without ``doc_id``. With
+    ``copies_once``, a site's pages that have the same set of lines count as one, so that an article does not become
+    boilerplate by being copied. A line at exactly ``ratio`` stays. Pages of any length are read whole. An empty table
+    gives no rows.
 
-    (name,) = free_names(docs, "dropped")
+    If the boilerplate is measured to be small, it is broadcast and no text moves. Otherwise texts are shuffled once, by
+    page. All other shuffles carry hashes.
+    """
+    site, (name,) = F.xxhash64(host), free_names(docs, "dropped")
+    marked = _with_places(docs, site, checkpoint(_boilerplate(docs, site, ratio, min_pages, copies_once)), name)
     dropped = F.coalesce(F.col(name), F.array())
 
     def rebuilt(all_lines: Column) -> Column:
@@ -71,4 +101,4 @@ def drop_boilerplate_lines(
             F.array_size(dropped).cast("long").alias("n_dropped_lines"),
         )
 
-    return with_fields(look_up(docs, page, places, name), F.transform(F.array(_lines()), rebuilt)[0]).drop(name)
+    return with_fields(marked, _with(_lines(), rebuilt)).drop(name)
