@@ -24,19 +24,29 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove what the quality classifier rejects, which includes null texts and those without words."""
+    """Remove what the quality classifier rejects, which includes null texts and those without words.
+
+    Long texts are scored whole, a score exactly at the threshold stays, and repeated rows stay or go together.
+    """
     return queries.fitted_quality_classifier(spark, sf_dir).score(docs).where("predicted = 1").select(*COLUMNS)
 
 
 def keep_clear_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove texts without letters and those whose language is too close to call. A missing ``lang`` is filled in."""
+    """Remove null texts, those without letters, and those whose language is too close to call, as in a tie.
+
+    A missing ``lang`` is filled in. Long texts are judged whole, and repeated rows stay or go together.
+    """
     clear = queries.fitted_language_identifier(spark, sf_dir).identify(docs).where(~F.col("rejected"))
     return clear.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*COLUMNS)
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove each source's boilerplate lines and count ``n_chars`` anew. Documents that held nothing else go."""
-    cleaned = drop_boilerplate_lines(docs.select(*COLUMNS), host="source")
+    """Remove each source's boilerplate lines and count ``n_chars`` anew. Documents that held nothing else go.
+
+    Copies of a page, and repeated rows, count once and all stay, so that the next stage can keep one of them. Null and
+    empty texts stay too, as does a line exactly at the ratio. Long texts are read whole.
+    """
+    cleaned = drop_boilerplate_lines(docs.select(*COLUMNS), host="source", copies_once=True)
     emptied = (F.col("n_dropped_lines") > 0) & ~F.col("text").rlike(r"\S")
     return cleaned.where(~emptied).withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
 
@@ -44,13 +54,18 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the lowest id of documents that share 80% of their five-word shingles.
 
-    Repeated rows become one, rows without an id go, and texts without words all stay.
+    Exactly 80% is enough, and long texts are compared whole. Repeated rows become one, rows without an id go, and null
+    texts and those without words all stay.
     """
     return drop_near_duplicates(docs.select(*COLUMNS), width=5, threshold=0.8)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a sequence. A null text counts as empty."""
+    """One row per piece of a document, with its token ids and its place in a sequence.
+
+    A null text counts as empty, and a long one is cut into full pieces and a rest. Repeated rows are each packed, and
+    of equally long pieces that of the lower id goes first.
+    """
     vocabulary = queries.vocabulary_file(queries.WORD_VOCABULARY)
     return pack_documents(docs, vocabulary, queries.SEQUENCE_TOKENS, queries.END_OF_DOCUMENT, by_word=True)
 

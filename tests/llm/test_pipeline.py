@@ -9,6 +9,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from marquee.llm.queries import WORD_VOCABULARY, vocabulary_file
+from marquee.runtime import checkpoint
 from tests.llm.corpus import documents, prose, with_clashing_columns
 from tests.rows import records
 
@@ -39,3 +40,28 @@ def test_each_stage_takes_odd_rows_and_empty_tables(spark, odd_corpus_dir, name,
     assert Counter(row["doc_id"] for row in records(result) if not row.get("piece")) == Counter(SURVIVORS[name])
     assert name == "sequence_packing" or result.dtypes == documents(spark, []).dtypes
     assert stage(spark, documents(spark, []), odd_corpus_dir).collect() == []
+
+
+def test_one_of_five_equal_articles_on_a_small_host_is_packed(spark, odd_corpus_dir):
+    rows = [(i, prose(i if i >= 5 else "article", 150), "aa", "small") for i in range(100)]
+    docs = documents(spark, rows)
+    for _, stage in corpus_pipeline.STAGES[2:]:
+        docs = checkpoint(stage(spark, docs, odd_corpus_dir))
+    assert sorted(row["doc_id"] for row in records(docs)) == [0, *range(5, 100)]
+
+
+def test_ties_in_each_stage(spark, odd_corpus_dir):
+    def kept(stage, *rows: tuple) -> list[dict]:
+        return sorted(records(stage(spark, documents(spark, rows), odd_corpus_dir)), key=lambda row: row["doc_id"])
+
+    # No dictionary knows Greek, so all languages compress it equally.
+    assert [row["doc_id"] for row in kept(corpus_pipeline.keep_clear_language, (1, "ω"), (2, prose(2, 50)))] == [2]
+
+    pages = [(i, f"page {i}" + "\nfive" * (i < 5) + "\nsix" * (i < 6)) for i in range(250)]
+    assert kept(corpus_pipeline.remove_boilerplate, *pages)[0]["text"] == "page 0\nfive"
+
+    # These have 100, 80 and 63 shingles: the second has exactly 80% of the first's, and the third less of the second's.
+    nested = [(i, " ".join(map(str, range(size + 4)))) for i, size in enumerate((100, 80, 63))]
+    assert [row["doc_id"] for row in kept(corpus_pipeline.remove_near_duplicates, *nested)] == [0, 2]
+
+    assert [row["offset"] for row in kept(corpus_pipeline.pack_sequences, (2, "a"), (1, "b"))] == [0, 2]
