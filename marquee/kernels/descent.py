@@ -23,7 +23,8 @@ def _lists(owners: np.ndarray, count: int, **columns: np.ndarray) -> dict[str, p
 def compare_pools(pools: pa.Table, vectors: pa.Table, width: int, effort: Effort) -> pa.Table:
     """Score the ``visitors`` of each pool with its ``members``, each pair once, and offer it to both of its rows.
 
-    ``vectors`` has every row that the pools name: ``packed``, its ``floor`` and whether it is ``eligible`` to be offered.
+    ``vectors`` has every row that the pools name: ``packed``, its ``floor`` and whether it is ``eligible`` to be
+    offered.
     """
     # With the longest rows first, the second row of a pair is its shorter one.
     vectors = vectors.take(np.lexsort((vectors["id"].to_numpy(), -pc.binary_length(vectors["packed"]).to_numpy())))

@@ -72,8 +72,10 @@ def walk_chart(audience: Audience, chart: DataFrame, page_size: int = _PAGE_SIZE
     return top_n(offered, ["request_id"], ["place"], F.col("k")).drop("place")
 
 
-def chart_offers(audience: Audience, chart: DataFrame, wanted: Column, *by: str, page_size: int = _PAGE_SIZE) -> DataFrame:
-    """For each profile, at least the first ``wanted`` unseen and unliked movies of the chart that it names ``by`` columns.
+def chart_offers(
+    audience: Audience, chart: DataFrame, wanted: Column, *by: str, page_size: int = _PAGE_SIZE
+) -> DataFrame:
+    """For each profile, at least the first ``wanted`` unseen and unliked movies of its chart, chosen ``by`` columns.
 
     A user walks a chart once, however many requests they send. It is read in pages, and counting their seen movies per
     page tells which places to try, even if they have seen nearly everything.

@@ -1,9 +1,9 @@
 """Approximate nearest neighbours of sparse vectors, on the idea that a neighbour's neighbour is often a neighbour too.
 
-This is NN-descent (Dong, Charikar and Li, 2011). Every row keeps a list of the best matches that it has met. Lists start
-from narrow windows of hash tables, and from the rows that weigh most in a row's own heaviest features. In each further
-round, a row visits some neighbours that it has not visited yet and is compared with their lists. A match is offered to
-both its rows, so a row also learns from those that list it. A round costs the same per row at any size.
+This is NN-descent (Dong, Charikar and Li, 2011). Every row keeps a list of the best matches that it has met. Lists
+start from narrow windows of hash tables, and from the rows that weigh most in a row's own heaviest features. In each
+further round, a row visits some neighbours that it has not visited yet and is compared with their lists. A match is
+offered to both its rows, so a row also learns from those that list it. A round costs the same per row at any size.
 
 All of these meetings are *pools*: some visitors and one list of members. A vector travels once per pool at most, not
 once per comparison, and the visitors of a much-listed row are dealt into many pools.
@@ -54,8 +54,8 @@ def descend(
 ) -> DataFrame:
     """``id``, ``target`` and true ``score`` of pairs that hold the share ``recall`` of each vector's ``depth`` best.
 
-    ``vectors`` is read several times. It has an ``id``, unit ``features`` (key, weight), a ``fingerprint`` that
-    equal vectors share, and says whether the vector is ``eligible`` as a neighbour. Scores below ``floor`` are left out.
+    ``vectors`` is read several times. It has an ``id``, unit ``features`` (key, weight), a ``fingerprint`` that equal
+    vectors share, and says whether the vector is ``eligible`` as a neighbour. Scores below ``floor`` are left out.
     """
     rows, entries = vectors.agg(F.count("*"), F.sum(F.size("features"))).first()
     tile_size = max(min(sizes.vectors, sizes.ratings * rows // (entries or 1)), 1)

@@ -13,6 +13,7 @@ WITH matrix AS (
     SELECT 'user' AS kind, user_id AS id, neighbour_id, rank AS previous_rank FROM user_similarity
     UNION ALL SELECT 'item', movie_id, neighbour_id, rank FROM item_similarity
 )
-SELECT kind, id, row_number() OVER (PARTITION BY kind, id ORDER BY round(similarity, 9) DESC, neighbour_id)::INT AS rank,
+SELECT kind, id,
+       row_number() OVER (PARTITION BY kind, id ORDER BY round(similarity, 9) DESC, neighbour_id)::INT AS rank,
        neighbour_id, similarity, shared, previous_rank
 FROM pairs LEFT JOIN earlier USING (kind, id, neighbour_id) QUALIFY rank <= 50

@@ -171,8 +171,8 @@ class Model:
         return model
 
     def look_up(self, name: str, ids: DataFrame) -> DataFrame:
-        """The rows of some ids in one of the tables of ``LOOKUP_KEYS``. An unknown id has none."""
-        return look_up(getattr(self, name), ids.toDF(LOOKUP_KEYS[name]), LOOKUP_KEYS[name])
+        """The rows of some ids in one of the loaded tables of ``LOOKUP_KEYS``. An unknown id has none."""
+        return look_up(self._tables[name], ids.toDF(LOOKUP_KEYS[name]), LOOKUP_KEYS[name])
 
     @property
     def is_for_lookup(self) -> bool:
@@ -204,12 +204,9 @@ class Model:
             raise ModelUnavailable(f"model version {self.version} lacks its table {name}")
         with self._locks.setdefault(name, threading.Lock()):
             tables = self._focused_tables if name in self._focus else self._tables
-            if name in tables:
-                return tables[name]
-            if self.has(name):
-                key = LOOKUP_KEYS[name]
-                return tables.setdefault(name, checkpoint(look_up(self._tables[name], self._focus[name].toDF(key), key)))
-            return tables.setdefault(name, checkpoint(fit(self)))
+            if name not in tables:
+                tables[name] = checkpoint(self.look_up(name, self._focus[name]) if self.has(name) else fit(self))
+            return tables[name]
 
 
 class ModelStore:
@@ -222,7 +219,9 @@ class ModelStore:
         """The number of the newest published model, if there is one."""
         return newest.number if (newest := self._folder.newest()) else None
 
-    def save(self, model: Model, tables: tuple[str, ...] = ALL_TABLES, label: str = "", for_lookup: bool = False) -> int:
+    def save(
+        self, model: Model, tables: tuple[str, ...] = ALL_TABLES, label: str = "", for_lookup: bool = False
+    ) -> int:
         """Fit what is still missing, publish the model and return its version. A ``label`` is saved only once.
 
         Tables that were loaded from this store are not written again. The new version refers to their folders. With

@@ -1,9 +1,9 @@
 """Live latency percentiles per replica, published once as each window closes in event time and corrected afterwards.
 
 Spark's state store counts the calls of open windows by replica and latency, so no state row grows and a busy replica is
-spread over all partitions. The watermark closes a window and evicts its state. Spark would then drop that window's later
-calls without a trace. So a second stateful branch, under the same watermark, names the windows that are still open in each
-batch, and the batch's other calls take the correction path.
+spread over all partitions. The watermark closes a window and evicts its state. Spark would then drop that window's
+later calls without a trace. So a second stateful branch, under the same watermark, names the windows that are still
+open in each batch, and the batch's other calls take the correction path.
 """
 
 from __future__ import annotations
@@ -43,7 +43,7 @@ class LivePercentiles:
 
     @property
     def published(self) -> EventStore:
-        """Every row that was ever published. A window's first has no ``late_requests``, unless all its calls were late."""
+        """Every row that was ever published. Those without ``late_requests`` were written as their window closed."""
         figures = ", ".join(f"{name} {'double' if name in PERCENTILES else 'bigint'}" for name in _FIGURES)
         return self._store("latency_windows", figures, "late_requests")
 
@@ -77,7 +77,8 @@ class LivePercentiles:
     def close_until(self, instant: datetime) -> None:
         """Have the stream close all windows up to the one of this instant, for when no further call will do so."""
         tick = F.lit(instant + timedelta(seconds=self.seconds + self.delay)).alias("ts")
-        self.out.spark.range(1, numPartitions=1).select(tick).write.parquet(self.out.path(f"state/ticks/{uuid.uuid4()}"))
+        folder = self.out.path(f"state/ticks/{uuid.uuid4().hex}")
+        self.out.spark.range(1, numPartitions=1).select(tick).write.parquet(folder)
 
     def _store(self, name: str, columns: str, last_key: str) -> EventStore:
         schema = f"window_id bigint, window_start timestamp, replica string, {columns}"
@@ -85,7 +86,8 @@ class LivePercentiles:
 
     def _publish(self, batch: DataFrame) -> None:
         """Every write skips what is stored already, so a replayed batch closes and counts nothing twice."""
-        kind, counts = F.col("kind"), self._store("state/latency_counts", "latency_ms double, calls bigint", "latency_ms")
+        kind = F.col("kind")
+        counts = self._store("state/latency_counts", "latency_ms double, calls bigint", "latency_ms")
         batch = checkpoint(batch.withColumn("window_id", F.floor(F.unix_seconds("window_start") / self.seconds)))
         closing, late = batch.where(kind == "closing"), batch.where(kind == "call")
 

@@ -129,11 +129,13 @@ def test_leaving_a_crowded_column_early_loses_no_match(seed, rows, depth):
 @given(seeds, st.integers(8, 200), st.integers(1, 5))
 def test_pools_offer_each_pair_to_both_of_its_rows(seed, rows, width):
     random = np.random.default_rng(seed)
-    units, eligible, met = random_units(random, rows, [0.2] * 30), random.random(rows) < 0.8, np.zeros((rows, rows), bool)
+    units, eligible = random_units(random, rows, [0.2] * 30), random.random(rows) < 0.8
+    met = np.zeros((rows, rows), bool)
     visitors, members = (random.integers(rows, size=(20, size)).tolist() for size in (9, 4))
     for pool in zip(visitors, members):
         met[np.ix_(*pool)] = True
-    vectors = {"id": range(rows), "floor": [0.11] * rows, "eligible": eligible, "packed": pack_features(sparse_rows(units))}
+    packed = pack_features(sparse_rows(units))
+    vectors = {"id": range(rows), "floor": [0.11] * rows, "eligible": eligible, "packed": packed}
     offers = compare_pools(pa.table({"visitors": visitors, "members": members}), pa.table(vectors), width, UNCOUNTED)
     allowed = (met | met.T) & ~np.eye(rows, dtype=bool) & eligible & (units @ units.T >= 0.11)
     found = [(row["id"], target) for row in offers.sort_by("id").to_pylist() for target in row["targets"]]

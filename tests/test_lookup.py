@@ -24,6 +24,8 @@ def published(spark, model, tmp_path_factory):
     publish_for_lookup(model, ModelStore(spark, folder))
     session = spark.newSession()
     session.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    # Spark prunes buckets either way, but only counts them in the plan of a scan that keeps one task per bucket.
+    session.conf.set("spark.sql.sources.bucketing.autoBucketedScan.enabled", "false")
     return ModelStore(session, folder).load()
 
 
@@ -51,7 +53,8 @@ def test_one_request_scans_only_its_own_buckets(published, requests, answers, mo
     assert_same_rows(answer, answers.where(one))
     for table, key in LOOKUP_KEYS.items():
         scans = re.findall(rf"FileScan .*/{table}\].*", "\n".join(plans))
-        assert scans and all(re.search(rf"(In|EqualTo)\({key},.*SelectedBucketsCount", scan) for scan in scans), table
+        unpruned = [scan for scan in scans if not re.search(rf"(In|EqualTo)\({key},.*SelectedBucketsCount", scan)]
+        assert scans and not unpruned, "\n".join(unpruned)
         assert key != "user_id" or any("SelectedBucketsCount: 1 out of 16" in scan for scan in scans)
 
 
@@ -62,7 +65,7 @@ def test_unknown_and_missing_ids_have_no_rows(published, model):
 
 
 def test_a_lookup_reads_a_few_pages_and_a_hot_key_is_written_by_many_tasks(cluster_like, tmp_path):
-    rows = cluster_like.range(600_000, numPartitions=6).selectExpr("if(id % 3 = 0, 7, id div 30) AS key", "rand(1) AS x")
+    rows = cluster_like.range(0, 600_000, 1, 6).selectExpr("if(id % 3 = 0, 7, id div 30) AS key", "rand(1) AS x")
     write_bucketed(rows, str(tmp_path / "table"), "key", 4)
     table = read_bucketed(cluster_like, str(tmp_path / "table"), rows.schema, "key", 4)
     assert len(values(table.where("key = 7").select(F.input_file_name().alias("file")).distinct(), "file")) > 1

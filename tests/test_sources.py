@@ -113,7 +113,7 @@ def test_a_long_series_of_writes_is_read_from_few_folders_and_listings(table, ro
 
 
 def test_a_few_users_feedback_reads_only_their_pages_of_the_ratings(spark, out):
-    columns = ("hash(id % 50000)::long AS user_id", "xxhash64(id) AS movie_id", "3D AS rating", "timestamp_seconds(id) ts")
+    columns = ("hash(id % 50000)::long user_id", "xxhash64(id) movie_id", "3D rating", "timestamp_seconds(id) ts")
     seed_ratings(spark.range(1_000_000).selectExpr(*columns), out)
     events = frame(spark, "feedback", [(user, at(), user, "Film", "rated", 4.0) for user in (5, 2**30)])
     merging = bytes_read(spark, lambda: merge_feedback(events, frame(spark, "movies", [(1, "Film")]), out))
