@@ -5,6 +5,7 @@ order, the rarest first, and end in a blank genre that every movie has. Two movi
 that they share, and from there on they can share no more genres than the shorter list has left. That bounds
 the similarity to a whole cell of candidates: those with the same genre, position and number of genres.
 This is the positional filter of Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection" (2008).
+Within a large cell, ``term_blocks`` bounds it further.
 """
 
 from __future__ import annotations
@@ -21,15 +22,18 @@ from marquee.kernels.effort import UNCOUNTED, Effort
 from marquee.kernels.search import feature_matches
 from marquee.operators.catalog import filter_quality
 from marquee.operators.features import GENRE_PREFIX, TEXT_PREFIX
-from marquee.operators.joins import narrow, skew_join
+from marquee.operators.joins import narrow, skew_join, without
 from marquee.operators.neighbour_descent import descend
 from marquee.operators.neighbour_lists import mend_lists
 from marquee.operators.ordering import top_n
+from marquee.operators.term_blocks import TermBlocks
 from marquee.operators.tiles import distinct_matches, search_cells, search_shard
 from marquee.runtime import checkpoint
 
 _LIST = ("id", "rank", "target", "score")
 _BOUNDED = ("genres_left", "genre_weight", "rest", "text", "numbers")
+# A cell of more tiles than this is searched by its terms, after this many of its movies have set the first floors.
+_LARGE_CELL, _HEAD = 2, 512
 
 
 def filter_similarity(pairs: DataFrame, min_similarity: float) -> DataFrame:
@@ -139,30 +143,47 @@ class _Search:
 
     def by_genre(self, features: DataFrame, candidates: DataFrame) -> DataFrame:
         """Search each movie's own cell, and then the cells that could hold something better than it found."""
-        settings = self.settings
         postings = checkpoint(self._postings(features))
         members, seekers = postings.join(candidates, "id", "left_semi"), self._of_seeds(postings)
         maxima = [F.max(name).alias(f"most_{name}") for name in _BOUNDED]
-        cells = checkpoint(members.groupBy("genre", "cell").agg(*maxima))
+        is_large = (F.count("*") > _LARGE_CELL * self.sizes.vectors).alias("large")
+        cells = checkpoint(members.groupBy("genre", "cell").agg(*maxima, is_large))
+        large = cells.where("large")
+        at_home = seekers.where(F.col("position") == 0).withColumn("floor", F.lit(self.settings.min_similarity))
+
+        if large.isEmpty():
+            found = self._best(self.in_cells(at_home, members))
+        else:
+            crowd, members = narrow(members, large, ["cell"]), without(members, large, ["cell"])
+            # Movies whose genres weigh most resemble all others in their cell most.
+            heads = top_n(crowd, ["cell"], [F.desc("genre_weight"), "id"], min(_HEAD, self.sizes.vectors))
+            found = self._best(self.in_cells(at_home, members.union(heads.drop("rank"))))
+            blocks = TermBlocks(features, crowd)
+            for leading in (True, False):
+                visits = checkpoint(blocks.visits(self._hopeful(seekers, large, found), leading))
+                found = self._best(distinct_matches(found.drop("rank").union(self.in_cells(visits, blocks.members))))
+
+        away = self._hopeful(seekers, cells.where("NOT large"), found)
+        away = away.where((F.col("position") > 0) | (F.col("cell") != F.col("own_cell"))).select("id", "cell", "floor")
+        return distinct_matches(found.drop("rank").unionByName(self.in_cells(checkpoint(away), members)))
+
+    def _best(self, matches: DataFrame) -> DataFrame:
+        return checkpoint(top_n(matches, ["id"], best_first("score", then="target"), self.settings.neighbours))
 
-        at_home = seekers.where(F.col("position") == 0).withColumn("floor", F.lit(settings.min_similarity))
-        found = top_n(self.in_cells(at_home, members), ["id"], best_first("score", then="target"), settings.neighbours)
-        found = checkpoint(found)
-        floors = found.where(F.col("rank") == settings.neighbours).select("id", F.col("score").alias("floor"))
+    def _hopeful(self, seekers: DataFrame, cells: DataFrame, found: DataFrame) -> DataFrame:
+        """Each movie with the cells that could reach its ``floor``, the last score that it has found."""
 
         def most(part: str) -> Column:
             return F.col(part) * F.col(f"most_{part}")
 
-        shared_genres = F.least("genres_left", "most_genres_left")
-        bound = shared_genres * most("genre_weight") + F.least(most("rest"), most("text") + most("numbers"))
+        floors = found.where(F.col("rank") == self.settings.neighbours).select("id", F.col("score").alias("floor"))
         seekers = seekers.withColumnRenamed("cell", "own_cell").join(floors, "id", "left")
-        away = (
-            skew_join(seekers.fillna({"floor": settings.min_similarity}), cells, ["genre"], salt_by="id")
-            .where((F.col("position") > 0) | (F.col("cell") != F.col("own_cell")))
+        bound = F.col("shared_genres") * most("genre_weight") + F.least(most("rest"), most("text") + most("numbers"))
+        return (
+            skew_join(seekers.fillna({"floor": self.settings.min_similarity}), cells, ["genre"], salt_by="id")
+            .withColumn("shared_genres", F.least("genres_left", "most_genres_left"))
             .where(bound >= F.col("floor") - TIE_MARGIN)
-            .select("id", "cell", "floor")
         )
-        return distinct_matches(found.drop("rank").unionByName(self.in_cells(checkpoint(away), members)))
 
     def _postings(self, features: DataFrame) -> DataFrame:
         """One row per movie and genre, the blank one included, with the cell that this files the movie under."""

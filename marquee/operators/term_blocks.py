@@ -1,0 +1,70 @@
+"""Searching within a genre cell that is too large to compare whole: term postings with block-maximum bounds.
+
+Terms are put in one order, the rarest first, and end in a blank term that every movie has. Two movies whose first
+common term is *t* get at most the product of their *tails* from their texts, the norms of their terms from *t* on. So
+each term's postings within a cell are cut into blocks of similar movies, each with its maxima (Ding and Suel, 2011),
+and a movie only visits the blocks of its own terms that could reach its floor. The blank term's blocks stand for those
+that share no term.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from marquee.functions.scores import TIE_MARGIN
+from marquee.operators.features import TEXT_PREFIX
+from marquee.operators.joins import skew_join
+from marquee.runtime import checkpoint
+
+# A term's postings are divided by the share of their text that is left, the blank term's by the norms of their parts.
+_TAIL_BANDS, _NORM_BANDS = 3, 50
+_BOUNDED = ("tail", "genre_weight", "numbers", "wordless")
+
+
+class TermBlocks:
+    """The blocks of some cells' ``members``: an ``id`` and ``cell`` each, with the norms of the parts of its vector."""
+
+    def __init__(self, features: DataFrame, members: DataFrame) -> None:
+        self._terms = checkpoint(_term_tails(features))
+        by_norms = F.concat_ws("/", *(F.floor(F.col(part) * _NORM_BANDS) for part in ("text", "numbers")))
+        band = F.when(F.col("term") == "", by_norms).otherwise(F.col("band").cast("string"))
+        postings = checkpoint(self._by_term(members).withColumn("block", F.concat_ws("|", "term", band, "cell")))
+        self.members = postings.select("id", F.col("block").alias("cell"))
+
+        maxima = postings.groupBy("cell", "term", "block", "band").agg(*(F.max(name).alias(name) for name in _BOUNDED))
+        listed = F.collect_list(F.struct("block", "band", *_BOUNDED)).alias("blocks")
+        self._lists = checkpoint(maxima.groupBy("cell", "term").agg(listed))
+
+    def visits(self, visitors: DataFrame, leading: bool) -> DataFrame:
+        """The blocks, as ``cell``, in which the visitors of a cell could reach their ``floor``.
+
+        ``shared_genres`` says how many they can have in common with it. The ``leading`` visits are those for a term
+        that is among the rarest of both sides. They are few and find the best matches, so they should come first.
+        """
+
+        def wanted(block: Column) -> Column:
+            most = {name: F.col(name) * block[name] for name in _BOUNDED}
+            wordless = F.least(most["wordless"], F.col("shared_genres") * most["genre_weight"] + most["numbers"])
+            leads = F.least("band", block["band"]) == _TAIL_BANDS
+            return (wordless + most["tail"] >= F.col("floor") - TIE_MARGIN) & (leads == leading)
+
+        met = skew_join(self._by_term(visitors, "floor", "shared_genres"), self._lists, ["cell", "term"], salt_by="id")
+        return met.select("id", F.explode(F.filter("blocks", wanted)["block"]).alias("cell"), "floor")
+
+    def _by_term(self, movies: DataFrame, *carried: str) -> DataFrame:
+        blank = F.array(F.struct(F.lit("").alias("term"), F.lit(0.0).alias("tail")))
+        wordless = F.sqrt(F.greatest(1 - F.col("text") ** 2, F.lit(0.0)) + TIE_MARGIN).alias("wordless")
+        each_term = F.inline(F.coalesce(F.concat("terms", blank), blank))
+        band = F.ceil(F.zeroifnull(F.try_divide("tail", "text")) ** 2 * _TAIL_BANDS)
+        rows = movies.join(self._terms, "id", "left").select("*", wordless, each_term)
+        return rows.select("id", "cell", "term", F.least(band, F.lit(_TAIL_BANDS)).alias("band"), *_BOUNDED, *carried)
+
+
+def _term_tails(features: DataFrame) -> DataFrame:
+    terms = features.where(F.col("feature").startswith(TEXT_PREFIX)).select("movie_id", "feature", "weight")
+    counted = skew_join(terms, terms.groupBy("feature").count(), ["feature"], salt_by="movie_id")
+    onwards = Window.partitionBy("movie_id").orderBy(F.desc("count"), "feature")
+    tails = counted.withColumn("tail", F.sqrt(F.sum(F.col("weight") ** 2).over(onwards)))
+    listed = F.collect_list(F.struct(F.col("feature").alias("term"), "tail")).alias("terms")
+    return tails.groupBy(F.col("movie_id").alias("id")).agg(listed)

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from marquee.config import APPROXIMATE, TASK_SIZES, Settings, TaskSizes
 from marquee.kernels.effort import Effort
+from marquee.operators.content_similarity import content_similarity
 from marquee.operators.rating_similarity import nearest_rows, update_nearest_rows
 from marquee.runtime import checkpoint
 from tests.compare import assert_same_tables
@@ -51,7 +53,7 @@ def test_blockbusters_do_not_make_exact_search_quadratic(spark):
         matrix, efforts[users] = planted_tastes(users, users // 100, movies=20, rated=6, blockbusters=2), Effort(spark)
         sizes = TaskSizes(ratings=6000, vectors=1024)
         found = nearest_rows(cells_of(spark, matrix), Settings(neighbours=10), sizes, effort=efforts[users])
-        assert_same_tables(found.where("id < 300").toArrow(), exact_lists(matrix, 10, 300))
+        assert_same_tables(checkpoint(found).where("id < 300").toArrow(), exact_lists(matrix, 10, 300))
     # The larger matrix fills 16 tasks, and its blockbusters alone make 58 million pairs.
     assert efforts[12_000].pairs < 5 * efforts[3000].pairs and efforts[12_000].pairs < 3_000_000
     assert efforts[12_000].tiles <= 16 * 16 / 5
@@ -64,6 +66,25 @@ def test_exact_search_where_all_columns_are_crowded_and_many_rows_are_equal(spar
     assert_same_tables(found.toArrow(), exact_lists(matrix, 12, 900))
 
 
+@pytest.mark.parametrize("without_text", [0.0, 0.02])
+def test_exact_content_search_in_one_large_genre_skips_most_pairs(spark, without_text):
+    random, size, terms = np.random.default_rng(8), 6000, 300
+    chances = 0.9 / np.arange(1, terms + 1) ** 0.8
+    text = (random.random((size, terms)) < chances) * (1 - np.log(chances)) * (random.random((size, 1)) >= without_text)
+    text /= np.maximum(np.linalg.norm(text, axis=1, keepdims=True), 1)
+    vectors = np.hstack([text, random.uniform(0.5, 0.9, (size, 1)), np.full((size, 1), 2)])
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    names = np.array([*(f"text:{term}" for term in range(terms)), "num:quality", "genre:War"])
+    movie, feature = np.nonzero(vectors)
+    cells = pa.table({"movie_id": movie, "feature": names[feature], "weight": vectors[movie, feature]})
+    movies, effort = spark.range(size).selectExpr("id AS movie_id", "7D AS vote_average"), Effort(spark)
+    features, sizes = checkpoint(spark.createDataFrame(cells)), TaskSizes(vectors=2048)
+    found = checkpoint(content_similarity(features, movies, Settings(neighbours=10), sizes, effort=effort))
+    expected = exact_lists(vectors, 10, 500).drop_columns("shared")
+    assert_same_tables(found.toDF(*expected.column_names).where("id < 500").toArrow(), expected)
+    assert effort.pairs < size**2 / 5
+
+
 def test_an_update_equals_a_fresh_search_and_its_work_follows_the_change(spark):
     settings, sizes = Settings(neighbours=5), TaskSizes(block=300)
     matrix = planted_tastes(3000, tastes=100, movies=12, rated=4, blockbusters=0)
