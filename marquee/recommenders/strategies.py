@@ -43,7 +43,18 @@ def recommend_trending(audience: Audience, model: Model) -> DataFrame:
 
 def recommend_cold_start(audience: Audience, model: Model) -> DataFrame:
     """For new users: what is trending in their preferred genres, then what is trending overall."""
-    return _join_sections(audience, model, genre=_genre_picks, trending=recommend_trending)
+    # The overall chart is walked along with those of the genres, as one more whose genre is null.
+    chart, overall = F.struct("genre").alias("chart"), F.col("chart.genre").isNull()
+    charts = stack([model.genre_charts, model.chart]).select("*", chart).drop("genre")
+    genres = audience.profiles.withColumn("genre", F.explode(F.array_append("preferred_genres", F.lit(None))))
+    wanted = F.when(overall, F.col("k")).otherwise(lead_quota(model.settings))
+    offers = chart_offers(replace(audience, profiles=genres.select("*", chart)), charts, wanted, "chart")
+
+    section = [F.when(overall, "trending").otherwise("genre").alias("source"), overall.cast("int").alias("section_pos")]
+    picks = offers.select("request_id", "user_id", "k", "movie_id", "popularity_score", *section, wanted.alias("quota"))
+    pooled = picks.repartition("request_id").distinct()
+    sections = top_n(pooled, ["request_id", "source"], trending_order(), F.col("quota"))
+    return limit_recommendations(sections.drop("quota"))
 
 
 def recommend_hybrid(audience: Audience, model: Model) -> DataFrame:
@@ -61,15 +72,10 @@ def recommend_content_first(audience: Audience, model: Model) -> DataFrame:
     return _compose(audience, model, content=recommend_content)
 
 
-def _join_sections(audience: Audience, model: Model, **sections: Section) -> DataFrame:
-    """Lists made of the given sections, in order."""
-    ranked = concurrently(model.spark, [partial(section, audience, model) for section in sections.values()])
-    return limit_recommendations(concat_sections(dict(zip(sections, ranked))))
-
-
 def _compose(audience: Audience, model: Model, **sections: Section) -> DataFrame:
     """Lists made of sections that usually fill them, and where they do not, of trending movies too."""
-    picks = checkpoint(_join_sections(audience, model, **sections))
+    ranked = concurrently(model.spark, [partial(section, audience, model) for section in sections.values()])
+    picks = checkpoint(limit_recommendations(concat_sections(dict(zip(sections, ranked)))))
 
     # Only short lists ask for more. They pass over what they hold already as they do over liked movies.
     held = picks.groupBy("request_id").agg(F.collect_list("movie_id").alias("held"))
@@ -85,15 +91,6 @@ def _compose(audience: Audience, model: Model, **sections: Section) -> DataFrame
     return stack([picks, filling.withColumns(placed).drop("listed")])
 
 
-def _genre_picks(audience: Audience, model: Model) -> DataFrame:
-    quota = lead_quota(model.settings)
-    by_genre = audience.profiles.withColumn("genre", F.explode("preferred_genres")).drop("preferred_genres")
-    unseen = chart_offers(replace(audience, profiles=by_genre), model.genre_charts, quota, "genre")
-    offered = unseen.select("request_id", "user_id", "k", "movie_id", "popularity_score")
-    pooled = offered.repartition("request_id").distinct()
-    return top_n(pooled, ["request_id"], trending_order(), quota)
-
-
 def _blended_picks(audience: Audience, model: Model) -> DataFrame:
     settings, depth = model.settings, model.settings.blend_depth
     rated = audience.ratings.where(has_ratings(settings.min_neighbour_ratings))

@@ -31,6 +31,10 @@ SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Training runs hundreds of distinct stages; the default cache of 100 classes would recompile them.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # Adaptive execution describes a plan anew after every stage. In the default format that outlasts small stages.
+    "spark.sql.ui.explainMode": "simple",
+    # With a class loader for each session, every stream would compile again what others have compiled.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

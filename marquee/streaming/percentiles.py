@@ -89,6 +89,8 @@ class LivePercentiles:
         kind = F.col("kind")
         counts = self._store("state/latency_counts", "latency_ms double, calls bigint", "latency_ms")
         batch = checkpoint(batch.withColumn("window_id", F.floor(F.unix_seconds("window_start") / self.seconds)))
+        # A stateful stream's own session has no adaptive execution. A union takes the session of its left side.
+        batch = self.out.spark.createDataFrame([], batch.schema).limit(0).union(batch)
         closing, late = batch.where(kind == "closing"), batch.where(kind == "call")
 
         def close() -> list[DataFrame]:

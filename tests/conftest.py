@@ -24,10 +24,8 @@ from tests.rows import write_inputs
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     options = {
         "spark.driver.memory": "4g",
-        # On tiny tables the time goes into compiling, describing plans and clearing memory, so those are turned down.
+        # On tiny tables the time goes into compiling and clearing memory, so those are turned down.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.sql.artifact.isolation.enabled": "false",
-        "spark.sql.ui.explainMode": "simple",
         "spark.buffer.pageSize": "1m",
         "spark.default.parallelism": "3",
         "spark.sql.shuffle.partitions": "3",
