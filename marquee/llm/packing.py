@@ -152,13 +152,12 @@ def fill_bins(sizes: Sequence[int], capacity: int) -> tuple[np.ndarray, np.ndarr
 def pack_pieces(pieces: DataFrame, capacity: int, shards: int) -> DataFrame:
     """Add, or replace, the ``sequence_id`` of every piece and its ``offset`` there. Other columns are carried along.
 
-    Pieces are dealt by hash into ``shards`` that are packed separately. Each is a fair sample of all lengths,
+    Pieces are dealt by hash into ``shards`` that are packed by a task each. Each is a fair sample of all lengths,
     whatever the order of the input, and leaves about one sequence partly empty.
     """
     (shard,) = free_names(pieces, "shard")
-    dealt = pieces.select(
-        *columns_except(pieces, _PLACEMENT), F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(shards)).alias(shard)
-    )
+    draw = F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(shards)).cast("int")
+    dealt = pieces.select(*columns_except(pieces, _PLACEMENT), draw.alias(shard))
 
     def pack_shard(rows: pa.Table) -> pa.Table:
         # Only the lengths are sorted. The token ids stay in the small batches that they came in, and are not copied.
@@ -169,7 +168,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, shards: int) -> DataFrame:
         return placed.append_column("offset", pa.array(offsets)).drop_columns(shard)
 
     schema = dealt.drop(shard).withColumns(dict.fromkeys(_PLACEMENT, F.lit(None).cast("long"))).schema
-    return dealt.groupBy(shard).applyInArrow(pack_shard, schema)
+    return dealt.repartitionById(shards, shard).groupBy(shard).applyInArrow(pack_shard, schema)
 
 
 def shard_count(docs: DataFrame, capacity: int, pieces_per_shard: int = 16_384) -> int:
