@@ -143,10 +143,12 @@ def map_groups(
     keys: Sequence[str],
     compute: Callable[[pa.RecordBatch, np.ndarray], Iterable[Sequence]],
     fields: str,
+    tasks: int = 0,
 ) -> DataFrame:
     """As ``map_batches``, but a batch holds whole groups and comes with their boundaries.
 
     This spares millions of small groups a Python call each. Keys are integers, and the caller bounds the groups.
+    There are as many ``tasks`` as the caller's data calls for, or else as the session has.
     """
     bound_batches(rows.sparkSession)
     schema = to_arrow_schema(StructType.fromDDL(fields))
@@ -155,7 +157,8 @@ def map_groups(
         for batch, bounds in _whole_groups(batches, keys):
             yield from (_record_batch(columns, schema) for columns in compute(batch, bounds))
 
-    return rows.repartition(task_count(rows.sparkSession), *keys).sortWithinPartitions(*keys).mapInArrow(run, fields)
+    dealt = rows.repartition(max(tasks, task_count(rows.sparkSession)), *keys)
+    return dealt.sortWithinPartitions(*keys).mapInArrow(run, fields)
 
 
 def deal_tiles(entries: DataFrame, groups: DataFrame, key: str, spread_by: str, part_size: int) -> DataFrame:

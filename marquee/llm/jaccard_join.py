@@ -5,14 +5,14 @@
 3. Representatives gather around a central set that they resemble, in families of bounded size. A family is stored
    as a core and its members' differences, and is joined with itself on the spot.
 4. The sets' prefixes form an inverted index over families. Its lists are probed with block skipping.
-5. Families that may hold a similar pair are compared through their cores.
+5. Families that may hold a similar pair are compared through their cores, a tile of families at a time.
 
 Families only decide how much work is shared. Any two similar sets are found, wherever they were put.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import pairwise
@@ -24,14 +24,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.components import connected_components, local_roots, spanning_links
-from marquee.llm.frames import checkpoint_and_release, columns_except, deal_tiles, free_names, map_batches, map_groups
+from marquee.llm.frames import checkpoint_and_release, columns_except, deal_tiles, free_names, map_groups, salted_join
 from marquee.llm.set_relations import Entry, Family, make_family, probe_list, similar_members
 from marquee.llm.shingle_sets import ordered_sets
 from marquee.llm.text import boundaries, nest
 from marquee.operators.joins import skew_join
 from marquee.operators.ordering import top_n
-from marquee.runtime import checkpoint, task_count
+from marquee.runtime import checkpoint
 
+_PAIRS_PER_SIDE = 2**18
+_SHINGLES_PER_TASK = 2**24
 _INDEX_FIELDS = ("shingle", "size", "anchored", "position")
 _FAMILIES = f"""
     family long, anchor long, divided boolean, ids array<long>, roots array<long>, sets array<binary>,
@@ -48,6 +50,8 @@ class JoinSizes:
     family_members: int = 768
     family_shingles: int = 2**19
     list_entries: int = 2048
+    side_bytes: int = 16 * 2**20
+    side_members: int = 16_384
 
 
 def _ratio(threshold: float) -> Fraction:
@@ -60,12 +64,10 @@ def _representatives(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The first document of each distinct set that may have partners, and links (``src``, ``dst``) from its copies."""
     hopeful = sets.where(F.col("digest").isNotNull())
     same = [F.first(name).alias(name) for name in ("size", "shared", "markers", "oddness")]
-    firsts = checkpoint_and_release(hopeful.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *same))
-    copies = skew_join(
-        hopeful.select("digest", F.col("doc_id").alias("src")),
-        firsts.select("digest", F.col("doc_id").alias("dst")),
-        ["digest"],
-    )
+    grouped = hopeful.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("uses"), *same)
+    firsts = checkpoint_and_release(grouped)
+    copied = firsts.where("uses > 1").select("digest", "uses", F.col("doc_id").alias("dst"))
+    copies = salted_join(hopeful.select("digest", F.col("doc_id").alias("src")), checkpoint(copied), "digest", "src")
     return firsts, copies.where("src <> dst").select("src", "dst")
 
 
@@ -137,7 +139,8 @@ def _families(firsts: DataFrame, threshold: Fraction, sizes: JoinSizes) -> DataF
     def build(batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[tuple]:
         return _build_families(batch, bounds, threshold)
 
-    return checkpoint_and_release(map_groups(_gather(firsts, sizes), ["anchor", "part"], build, _FAMILIES))
+    tasks = ceil((firsts.agg(F.sum("size")).first()[0] or 0) / _SHINGLES_PER_TASK)
+    return checkpoint_and_release(map_groups(_gather(firsts, sizes), ["anchor", "part"], build, _FAMILIES, tasks))
 
 
 def _candidates(families: DataFrame, connected: Column, threshold: Fraction, sizes: JoinSizes) -> DataFrame:
@@ -167,23 +170,44 @@ def _candidates(families: DataFrame, connected: Column, threshold: Fraction, siz
     return map_groups(tiles, ["shingle", "low", "high"], probe, "left long, right long").distinct()
 
 
-def _with_sets(pairs: DataFrame, families: DataFrame) -> DataFrame:
-    """Both families of every pair. The pairs are dealt out evenly, however many of them one family is in."""
-    for name in ("left", "right"):
-        pairs = skew_join(pairs, families.select("family", "sets").toDF(name, f"{name}_sets"), [name])
-    return pairs.repartition(task_count(pairs.sparkSession), "left", "right").select("left_sets", "right_sets")
+def _tiles(pairs: DataFrame, families: DataFrame, sizes: JoinSizes) -> DataFrame:
+    """The families that each tile (``low``, ``high``) compares, each once, with its ``partners`` there.
 
-
-def _similar_ids(batch: pa.RecordBatch, threshold: Fraction) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    def unpacked(parts: list[bytes]) -> Family:
-        return Family(*(np.frombuffer(part, np.int64) for part in parts))
-
-    for ours, theirs in zip(batch["left_sets"].to_pylist(), batch["right_sets"].to_pylist(), strict=True):
-        left = unpacked(ours)
-        right = left if ours == theirs else unpacked(theirs)
-        left_places, right_places, similarity = similar_members(left, right, threshold)
-        if len(similarity):
-            yield left.ids[left_places], right.ids[right_places], similarity
+    Families with the same lowest partner, such as those of one template, are dealt into blocks of bounded size. A tile
+    is two blocks, so a family travels once per block that it has partners in, and not once per partner.
+    """
+    pairs, members = checkpoint_and_release(pairs), F.array_size("ids")
+    size = F.aggregate("sets", F.lit(0.0), lambda total, part: total + F.length(part))
+    loads = families.select("family", F.greatest(size / sizes.side_bytes, members / sizes.side_members).alias("load"))
+    ends = pairs.select(F.explode(F.array("left", "right")).alias("family"), "left").groupBy("family")
+    joined = ends.agg(F.min("left").alias("hub"), F.count("*").alias("uses")).join(loads, "family")
+    involved = checkpoint(joined.withColumn("load", F.col("load") + F.col("uses") / _PAIRS_PER_SIDE))
+    load = F.sum(F.col("load").cast("decimal(20, 9)"))
+    crowds = involved.groupBy("hub").agg(F.ceil(load).cast("long").alias("parts"), F.count("*").alias("uses"))
+    block = F.xxhash64("hub", F.pmod(F.xxhash64("family"), "parts")).alias("block")
+    blocks = checkpoint(salted_join(involved, crowds, "hub", "family").select("family", "uses", block))
+
+    for name, other in (("left", "right"), ("right", "left")):
+        pairs = salted_join(pairs, blocks.toDF(name, "uses", f"{name}_block"), name, other)
+    low, high = F.least("left_block", "right_block").alias("low"), F.greatest("left_block", "right_block").alias("high")
+    needs = pairs.select(low, high, "right", F.posexplode(F.array("left", "right")).alias("side", "family"))
+    partners = F.collect_list(F.when(F.col("side") == 0, F.col("right"))).alias("partners")
+    routes = needs.groupBy("low", "high", "family").agg(partners)
+    return skew_join(routes, families.select("family", "sets"), ["family"])
+
+
+def _compare(tiles: DataFrame, threshold: Fraction, report: Callable[..., tuple], fields: str) -> DataFrame:
+    """What ``report`` makes of the ids on either side, and the similarities, that each two partners have."""
+
+    def compare(batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[tuple]:
+        rows = batch.select(["family", "partners", "sets"]).to_pylist()
+        held = {row["family"]: Family(*(np.frombuffer(part, np.int64) for part in row["sets"])) for row in rows}
+        for left, right in ((held[row["family"]], held[partner]) for row in rows for partner in row["partners"]):
+            left_places, right_places, similarity = similar_members(left, right, threshold)
+            if len(similarity):
+                yield report(left.ids[left_places], right.ids[right_places], similarity)
+
+    return map_groups(tiles, ["low", "high"], compare, fields)
 
 
 def jaccard_components(
@@ -206,12 +230,8 @@ def jaccard_components(
     sets = checkpoint_and_release(ordered_sets(docs, width, ratio, sizes.block_bytes, sizes.tally_fan))
     firsts, copies = _representatives(sets)
     families = _families(firsts, ratio, sizes)
-
-    def connect(batch: pa.RecordBatch) -> Iterator[tuple]:
-        return (spanning_links(left, right) for left, right, _ in _similar_ids(batch, ratio))
-
-    pairs = _with_sets(_candidates(families, F.col("anchored") == 1, ratio, sizes), families)
-    between = map_batches(pairs, connect, "src long, dst long")
+    tiles = _tiles(_candidates(families, F.col("anchored") == 1, ratio, sizes), families, sizes)
+    between = _compare(tiles, ratio, lambda left, right, _: spanning_links(left, right), "src long, dst long")
     within = families.select(F.inline(F.arrays_zip("ids", "roots")))
     components = connected_components(copies.union(within).union(between)).withColumnRenamed("node", "doc_id")
     grouped = sets.select("doc_id", F.col("size").alias("n_shingles")).join(components, "doc_id", "left")
@@ -230,11 +250,10 @@ def jaccard_pairs(docs: DataFrame, width: int = 5, threshold: float = 0.8, sizes
     families = _families(firsts, ratio, sizes)
     pairs = _candidates(families, F.lit(False), ratio, sizes).union(families.select("family", "family"))
 
-    def compare(batch: pa.RecordBatch) -> Iterator[tuple]:
-        for left, right, similarity in _similar_ids(batch, ratio):
-            yield np.minimum(left, right), np.maximum(left, right), similarity
+    def in_order(left: np.ndarray, right: np.ndarray, similarity: np.ndarray) -> tuple:
+        return np.minimum(left, right), np.maximum(left, right), similarity
 
-    similar = map_batches(_with_sets(pairs, families), compare, "left_id long, right_id long, jaccard double")
+    similar = _compare(_tiles(pairs, families, sizes), ratio, in_order, "left_id long, right_id long, jaccard double")
     return similar.union(copies.select("dst", "src", F.lit(1.0)))
 
 

@@ -11,7 +11,9 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from marquee.llm import jaccard_join
 from marquee.llm.components import connected_components
 from marquee.llm.jaccard_join import JoinSizes, drop_near_duplicates, jaccard_components, jaccard_pairs
 from marquee.llm.set_relations import Entry, make_family, needed_overlap, overlaps, probe_list
@@ -20,7 +22,7 @@ from marquee.llm.tallies import first_span
 from tests.llm.corpus import by_id, documents, prose, smallest_reachable, split_words, with_clashing_columns
 from tests.rows import values
 
-TINY = JoinSizes(block_bytes=20_000, family_members=6, list_entries=10)
+TINY = JoinSizes(block_bytes=20_000, family_members=6, list_entries=10, side_members=20)
 examples = settings(max_examples=60, deadline=None, database=None)
 
 
@@ -79,6 +81,28 @@ def test_no_link_between_different_sets_is_lost(spark):
     assert found == [(*pair, score) for pair, score in sorted(expected.items())]
 
 
+def test_pages_of_one_template_travel_in_proportion_to_their_number(spark, monkeypatch):
+    draw, compare, shipped = random.Random(4), jaccard_join._compare, []
+
+    def page() -> str:
+        changed = draw.sample(range(5, 300, 10), 6)
+        return " ".join(f"{'slot' if place in changed else 'word'}{place}" for place in range(300))
+
+    def measured(tiles, *others):
+        shipped.append(tiles.select(F.explode("sets")).agg(F.sum(F.length("col"))).first()[0])
+        return compare(tiles, *others)
+
+    monkeypatch.setattr(jaccard_join, "_compare", measured)
+    pages = [page() for _ in range(4000)]
+    found = [jaccard_components(documents(spark, enumerate(some)), 3, 0.93) for some in (pages[:1000], pages)]
+    assert shipped[1] < 5 * shipped[0]
+
+    # Each slot in which two pages differ costs three of their 298 shingles, so only two may.
+    slots = np.array([[word.startswith("slot") for word in text.split()] for text in pages[:1000]], np.float32)
+    expected = smallest_reachable(range(1000), np.argwhere(slots @ slots.T >= 5).tolist())
+    assert dict(values(found[0], "doc_id", "component_id")) == expected
+
+
 @pytest.mark.parametrize("fan", [3, 8])
 def test_relays_between_blocks_and_buckets_change_no_set(spark, fan):
     docs = documents(spark, tangled_corpus())
