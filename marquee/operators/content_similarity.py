@@ -32,8 +32,10 @@ from marquee.runtime import checkpoint
 
 _LIST = ("id", "rank", "target", "score")
 _BOUNDED = ("genres_left", "genre_weight", "rest", "text", "numbers")
-# A cell of more tiles than this is searched by its terms, after this many of its movies have set the first floors.
-_LARGE_CELL, _HEAD = 2, 512
+# A cell of more tiles than this is searched by its terms.
+_LARGE_CELL = 2
+# Its first floors come from a head of the cell that is this many times as long as a list.
+_HEAD_LISTS = 10
 
 
 def filter_similarity(pairs: DataFrame, min_similarity: float) -> DataFrame:
@@ -156,7 +158,7 @@ class _Search:
         else:
             crowd, members = narrow(members, large, ["cell"]), without(members, large, ["cell"])
             # Movies whose genres weigh most resemble all others in their cell most.
-            heads = top_n(crowd, ["cell"], [F.desc("genre_weight"), "id"], min(_HEAD, self.sizes.vectors))
+            heads = top_n(crowd, ["cell"], [F.desc("genre_weight"), "id"], _HEAD_LISTS * self.settings.neighbours)
             found = self._best(self.in_cells(at_home, members.union(heads.drop("rank"))))
             blocks = TermBlocks(features, crowd)
             for leading in (True, False):

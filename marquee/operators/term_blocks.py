@@ -29,7 +29,8 @@ class TermBlocks:
         self._terms = checkpoint(_term_tails(features))
         by_norms = F.concat_ws("/", *(F.floor(F.col(part) * _NORM_BANDS) for part in ("text", "numbers")))
         band = F.when(F.col("term") == "", by_norms).otherwise(F.col("band").cast("string"))
-        postings = checkpoint(self._by_term(members).withColumn("block", F.concat_ws("|", "term", band, "cell")))
+        block = F.concat_ws("|", "term", band, "cell")
+        postings = checkpoint(self._by_term(members, "text").withColumn("block", block))
         self.members = postings.select("id", F.col("block").alias("cell"))
 
         maxima = postings.groupBy("cell", "term", "block", "band").agg(*(F.max(name).alias(name) for name in _BOUNDED))

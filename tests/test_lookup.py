@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marquee import ModelStore, recommend
+from marquee.cli import main
 from marquee.operators.joins import look_up
 from marquee.operators.requests import valid_requests
 from marquee.plans.training import publish_for_lookup
@@ -58,6 +59,15 @@ def test_one_request_scans_only_its_own_buckets(published, requests, answers, mo
         assert key != "user_id" or any("SelectedBucketsCount: 1 out of 16" in scan for scan in scans)
 
 
+def test_a_user_is_answered_from_the_command_line(spark, model, out, capsys):
+    ModelStore(spark, out.path("model")).save(model)
+    assert main(["publish", "--output", out.folder]) == 0
+    assert main(["ask", "--output", out.folder, "--user", "4242", "--count", "51"]) == 1
+    assert main(["ask", "--output", out.folder, "--user", "4242", "--count", "3"]) == 0
+    printed = capsys.readouterr().out
+    assert "model version 2" in printed and printed.count("Popular with everyone") == 3
+
+
 def test_unknown_and_missing_ids_have_no_rows(published, model):
     ids = published.spark.createDataFrame(zip([7, 7, 4242, None]), "id bigint")
     assert_same_rows(published.look_up("ratings", ids), model.ratings.where("user_id = 7"))

@@ -79,16 +79,16 @@ def test_approximate_search_misses_nothing_in_small_tables(spark, answers, awkwa
 def test_lists_from_approximate_neighbours_differ_but_little(spark, medium_dir):
     exact, sizes = unfitted_model(spark, medium_dir), TaskSizes(vectors=64)
     rough = Settings(approximate=True, recall=0.8)
-    tables = exact.prepare("catalog", "ratings", "chart") | {
+    tables = exact.prepare("catalog", "ratings", "chart", "factors") | {
         "user_similarity": checkpoint(user_similarity(exact.matrix, rough, sizes)),
         "content_similarity": checkpoint(content_similarity(exact.item_features, exact.catalog, rough, sizes)),
     }
     audience = Router(exact).audience(valid_requests(read_input(spark, medium_dir, "rec_requests")))
-    wanted, found = (
-        set(values(Router(model).rank(audience, "hybrid"), "request_id", "movie_id"))
-        for model in (exact, Model(None, None, tables=tables))
-    )
-    assert len(found) == len(wanted) and 0.7 * len(wanted) <= len(found & wanted) < len(wanted)
+    routers = Router(exact), Router(Model(None, None, tables=tables))
+    for route in ("collaborative_primary", "hybrid"):
+        wanted, found = (set(values(router.rank(audience, route), "request_id", "movie_id")) for router in routers)
+        assert len(found) == len(wanted) and len(found & wanted) >= 0.9 * len(wanted)
+    assert found != wanted
 
 
 def test_a_saved_model_has_every_component(model, awkward_dir):
