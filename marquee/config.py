@@ -42,8 +42,8 @@ class Settings:
     min_similarity: float = 0.3
     min_vote: float = 6.0
 
-    # Neighbour tables. Exact search can take quadratic time. Approximate search does only as much as it takes to
-    # find the share ``recall`` of the true neighbours, which is less the more the data has clusters.
+    # Neighbour tables. Exact search can take quadratic time. Approximate search makes a thousand or two comparisons
+    # per row, and stops once it has found the share ``recall`` of the true neighbours.
     neighbours: int = 50
     approximate: bool = False
     recall: float = 0.9

@@ -15,6 +15,9 @@ MATCHES = "id bigint, target bigint, score double"
 
 _QUERIES_AT_ONCE = 256
 _DENSE_FEATURES = 256
+_FIRST_BAND = 128
+# Scoring more than this share of a row pair by pair costs more than scoring all of it at once.
+_SCATTERED_SHARE = 0.1
 
 
 def _rounded(scores: np.ndarray) -> np.ndarray:
@@ -58,6 +61,56 @@ def dense_matches(queries: pa.Table, targets: pa.Table) -> pa.Table:
     return _best_matches(queries, targets["id"].to_numpy(), lambda part: left[part] @ right)
 
 
+def _with_rest(vectors: np.ndarray, head: int) -> np.ndarray:
+    """The first coordinates and the length of the others. The product of two of these bounds that of the vectors."""
+    return np.column_stack([vectors[:, :head], np.linalg.norm(vectors[:, head:], axis=1)])
+
+
+def _screened_matches(queries: pa.Table, targets: pa.Table) -> tuple[pa.Table, int]:
+    """As ``dense_matches``, and how many products it took. Pairs that their partial product rules out are skipped."""
+    targets, floors, scored = targets.sort_by("id"), queries["floor"].to_numpy()[:, None] - TIE_MARGIN, []
+    left, right = to_matrix(queries), to_matrix(targets)
+    left_heads, right_heads = (_with_rest(side, left.shape[1] // 2) for side in (left, right))
+
+    def score(part: slice) -> np.ndarray:
+        hopeful = left_heads[part] @ right_heads.T >= floors[part]
+        scores, whole = np.full(hopeful.shape, -np.inf), hopeful.mean(axis=1) > _SCATTERED_SHARE
+        scores[whole], hopeful[whole] = left[part][whole] @ right.T, False
+        rows, columns = np.nonzero(hopeful)
+        scores[rows, columns] = np.einsum("ij,ij->i", left[part][rows], right[columns])
+        scored.append(len(rows) + np.count_nonzero(whole) * len(right))
+        return scores
+
+    return _best_matches(queries, targets["id"].to_numpy(), score), sum(scored)
+
+
+def bounded_matches(queries: pa.Table, targets: pa.Table, effort: Effort = UNCOUNTED) -> pa.Table:
+    """The result of ``dense_matches``, for targets of very different lengths and queries with distinct ids.
+
+    Targets are taken in bands of falling length, and a query leaves as soon as the next band cannot reach what it has.
+    """
+    queries, target_lengths = queries.sort_by("id"), np.linalg.norm(to_matrix(targets), axis=1)
+    ids, depths, floors = (queries[name].to_numpy().copy() for name in ("id", "depth", "floor"))
+    lengths, longest_first = np.linalg.norm(to_matrix(queries), axis=1), np.argsort(-target_lengths, kind="stable")
+    best, start, scored = [ids[:0], ids[:0], floors[:0]], 0, 0
+    while start < len(longest_first):
+        band = longest_first[start : start + max(start, _FIRST_BAND)]
+        hopeful = np.flatnonzero(lengths * target_lengths[band[0]] >= floors - TIE_MARGIN)
+        if not len(hopeful):
+            break
+        asking = queries.drop_columns("floor").take(hopeful).append_column("floor", [floors[hopeful]])
+        found, products = _screened_matches(asking, targets.take(band))
+        own, target, score = (np.concatenate([old, new.to_numpy()]) for old, new in zip(best, found.columns))
+        order = np.lexsort((target, -_rounded(score), own))
+        rows = np.searchsorted(ids, own[order])
+        room = depths[rows] - 1 - places(rows)
+        floors[rows[room == 0]] = np.maximum(floors[rows[room == 0]], score[order[room == 0]])
+        best = [column[order[room >= 0]] for column in (own, target, score)]
+        start, scored = start + len(band), scored + products
+    effort.add_tile(scored)
+    return pa.table(best, ["id", "target", "score"])
+
+
 def feature_matches(queries: pa.Table, targets: pa.Table, effort: Effort = UNCOUNTED) -> pa.Table:
     """Match two blocks of (feature, weight) lists.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from math import ceil
 
 from pyspark.sql import DataFrame
@@ -10,8 +11,9 @@ from pyspark.sql import functions as F
 from marquee.config import DEFAULTS, TASK_SIZES, TaskSizes
 from marquee.functions.scores import TIE_MARGIN, best_first, length, rounded
 from marquee.functions.text import once
+from marquee.kernels.effort import UNCOUNTED, Effort
 from marquee.kernels.hashing import nearest_directions
-from marquee.kernels.search import dense_matches
+from marquee.kernels.search import bounded_matches, dense_matches
 from marquee.operators.hashed_search import approximate_matches
 from marquee.operators.joins import skew_join
 from marquee.operators.ordering import number_rows, top_n
@@ -27,14 +29,18 @@ def with_zero_vectors(rows: DataFrame, vectors: DataFrame, key: str, width: int)
     return rows.join(vectors, key, "left").withColumn("vector", F.coalesce("vector", F.array_repeat(F.lit(0.0), width)))
 
 
-def best_unseen(users: DataFrame, movies: DataFrame, seen: DataFrame, sizes: TaskSizes = TASK_SIZES) -> DataFrame:
+def best_unseen(
+    users: DataFrame, movies: DataFrame, seen: DataFrame, sizes: TaskSizes = TASK_SIZES, effort: Effort = UNCOUNTED
+) -> DataFrame:
     """For each user, exactly the ``depth`` unseen movies whose ``vector`` has the highest product with theirs.
 
-    Returns ``user_id``, ``rank``, ``movie_id`` and ``score``. A product cannot exceed the product of the two
-    lengths. So movies are shelved by length, everyone searches the first shelf, and a user goes on only as far
-    as a shelf could beat what they have (Teflioudi et al., "LEMP", 2015). Few movies have long vectors.
-    Shelves are taken in growing waves, and what one wave finds raises the score that the next must beat.
+    Returns ``user_id``, ``rank``, ``movie_id`` and ``score``. A product cannot exceed the product of the two lengths.
+    So movies are shelved by length, everyone searches the first shelf, and a user goes on only as far as a shelf could
+    beat what they have (Teflioudi et al., "LEMP", 2015). Few movies have long vectors. Shelves are taken in growing
+    waves, and what one wave finds raises the score that the next must beat. Within a shelf, the product of the leading
+    factors and the lengths of the others rule out most pairs that are left.
     """
+    kernel = partial(bounded_matches, effort=effort)
     queries = checkpoint(users.select(F.col("user_id").alias("id"), "vector", "depth"))
     targets = checkpoint(movies.select(F.col("movie_id").alias("id"), "vector"))
     shelves = targets.select("id", length("vector").alias("length"), F.lit(0).alias("cell"))
@@ -54,7 +60,7 @@ def best_unseen(users: DataFrame, movies: DataFrame, seen: DataFrame, sizes: Tas
     first = F.col("cell") == 0
     everyone = queries.join(excluded.where(first).drop("cell"), "id", "left").withColumn("floor", F.lit(NO_FLOOR))
     first_shelf = targets.join(shelves.where(first), "id", "left_semi")
-    matches = search_shard(everyone, queries.count(), first_shelf, dense_matches, sizes.vectors)
+    matches = search_shard(everyone, queries.count(), first_shelf, kernel, sizes.vectors)
     start = 1
     while start < shelf_count:
         in_wave = F.col("cell").between(start, start * _WAVE_GROWTH - 1)
@@ -65,7 +71,7 @@ def best_unseen(users: DataFrame, movies: DataFrame, seen: DataFrame, sizes: Tas
         if visits.isEmpty():
             break
         members = wave.select("id", "cell")
-        matches = matches.union(search_cells(visits, members, queries, targets, dense_matches, sizes.vectors))
+        matches = matches.union(search_cells(visits, members, queries, targets, kernel, sizes.vectors))
         start *= _WAVE_GROWTH
     best = _best(matches, queries)
     return best.select("id", "rank", "target", rounded("score")).toDF("user_id", "rank", "movie_id", "score")

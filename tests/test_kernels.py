@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from marquee.kernels.descent import compare_pools, merge_offers
 from marquee.kernels.effort import UNCOUNTED
 from marquee.kernels.prefixes import prefix_matches, suffix_matches
-from marquee.kernels.search import dense_matches, feature_matches
+from marquee.kernels.search import bounded_matches, dense_matches, feature_matches
 from marquee.kernels.sparse import pack_features
 
 seeds = st.integers(0, 2**32)
@@ -81,6 +81,20 @@ def test_dense_matches(seed, queries, targets, depth):
     assert_finds(found, scores, best(scores, allowed & (scores > -0.025), depth))
 
 
+@examples
+@given(seeds, st.sampled_from([1, 7, 300]), st.sampled_from([3, 700]), st.sampled_from([1, 6]), st.booleans())
+def test_bounds_change_no_dense_match(seed, queries, targets, width, floored):
+    random = np.random.default_rng(seed)
+    left, right = random.integers(-2, 3, (queries, width)) / 10, random.integers(-2, 3, (targets, width)) / 10
+    right *= random.choice([0, 1, 2, 8], (targets, 1), p=[0.2, 0.5, 0.25, 0.05])
+    asking = query_table(random.random((queries, targets)) < 0.9, 0, 0.055 if floored else -1e300, vector=left.tolist())
+    asking = asking.drop_columns("depth").append_column("depth", [random.choice([1, 5, 200], queries)])
+    shuffled = pa.table({"id": range(targets), "vector": right.tolist()}).take(random.permutation(targets))
+    found, expected = bounded_matches(asking, shuffled), dense_matches(asking, shuffled)
+    assert found.drop_columns("score") == expected.drop_columns("score")
+    assert np.allclose(found["score"], expected["score"])
+
+
 @examples
 @given(seeds, st.sampled_from([1, 7, 300]), st.integers(1, 30), st.sampled_from([5, 600]))
 def test_feature_matches(seed, queries, targets, features):

@@ -10,9 +10,12 @@ from marquee.config import APPROXIMATE, TASK_SIZES, Settings, TaskSizes
 from marquee.kernels.effort import Effort
 from marquee.operators.content_similarity import content_similarity
 from marquee.operators.rating_similarity import nearest_rows, update_nearest_rows
+from marquee.operators.ratings import PAIR
+from marquee.operators.vector_search import best_unseen
 from marquee.runtime import checkpoint
 from tests.compare import assert_same_tables
 from tests.matrices import cells_of, exact_lists, planted_tastes
+from tests.rows import values
 
 
 def recall_of(found, matrix: np.ndarray, depth: int = 50, rows: int = 150) -> float:
@@ -85,6 +88,24 @@ def test_exact_content_search_in_one_large_genre_skips_most_pairs(spark, without
     assert effort.pairs < size**2 / 5
 
 
+def test_latent_picks_score_few_movies_in_full(spark):
+    random, effort = np.random.default_rng(9), Effort(spark)
+    users = random.normal(size=(200, 50)) / np.arange(1, 51) ** 0.3
+    movies = random.normal(size=(6000, 50)) / random.permutation(np.arange(1, 6001))[:, None] ** 0.5
+    tables = [pa.table({key: range(len(side)), "vector": list(side)}) for key, side in zip(PAIR, (users, movies))]
+    seen = spark.range(200).selectExpr("id AS user_id", "id AS movie_id")
+    found = best_unseen(
+        spark.createDataFrame(tables[0]).selectExpr("*", "10 AS depth"),
+        spark.createDataFrame(tables[1]),
+        seen,
+        TaskSizes(vectors=1024),
+        effort,
+    )
+    scores = np.where(np.eye(200, 6000), -np.inf, users @ movies.T)
+    assert [row[-1] for row in values(found, "user_id", "rank", "movie_id")] == [*np.argsort(-scores)[:, :10].ravel()]
+    assert effort.pairs < 0.08 * scores.size
+
+
 def test_an_update_equals_a_fresh_search_and_its_work_follows_the_change(spark):
     settings, sizes = Settings(neighbours=5), TaskSizes(block=300)
     matrix = planted_tastes(3000, tastes=100, movies=12, rated=4, blockbusters=0)
