@@ -45,7 +45,7 @@ def recommend_cold_start(audience: Audience, model: Model) -> DataFrame:
     """For new users: what is trending in their preferred genres, then what is trending overall."""
     # The overall chart is walked along with those of the genres, as one more whose genre is null.
     chart, overall = F.struct("genre").alias("chart"), F.col("chart.genre").isNull()
-    charts = stack([model.genre_charts, model.chart]).select("*", chart).drop("genre")
+    charts = stack(model.prepare("genre_charts", "chart").values()).select("*", chart).drop("genre")
     genres = audience.profiles.withColumn("genre", F.explode(F.array_append("preferred_genres", F.lit(None))))
     wanted = F.when(overall, F.col("k")).otherwise(lead_quota(model.settings))
     offers = chart_offers(replace(audience, profiles=genres.select("*", chart)), charts, wanted, "chart")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -12,7 +14,7 @@ from marquee.operators.content_similarity import content_similarity
 from marquee.operators.rating_similarity import nearest_rows, update_nearest_rows
 from marquee.operators.ratings import PAIR
 from marquee.operators.vector_search import best_unseen
-from marquee.runtime import checkpoint
+from marquee.runtime import checkpoint, concurrently
 from tests.compare import assert_same_tables
 from tests.matrices import cells_of, exact_lists, planted_tastes
 from tests.rows import values
@@ -29,12 +31,17 @@ def recall_of(found, matrix: np.ndarray, depth: int = 50, rows: int = 150) -> fl
 
 
 def test_four_times_the_users_take_less_than_twice_the_comparisons_each(spark):
-    each = {}
-    for users in (20_000, 80_000):
+    wide = spark.newSession()
+    wide.conf.set("spark.sql.shuffle.partitions", "8")
+
+    def comparisons_each(users: int) -> float:
         matrix, effort = planted_tastes(users, tastes=40), Effort(spark)
-        assert recall_of(nearest_rows(cells_of(spark, matrix), APPROXIMATE, TASK_SIZES, effort=effort), matrix) >= 0.9
-        each[users] = effort.pairs / users
-    assert each[80_000] < 2 * each[20_000] < 20_000 / 8
+        found = nearest_rows(cells_of(wide, matrix), APPROXIMATE, TASK_SIZES, effort=effort)
+        assert recall_of(found, matrix) >= 0.9
+        return effort.pairs / users
+
+    fewer, more = concurrently(spark, [partial(comparisons_each, users) for users in (20_000, 80_000)])
+    assert more < 2 * fewer < 20_000 / 8
 
 
 def test_descent_that_stalls_widens_until_it_has_the_recall_asked_for(spark):
@@ -51,15 +58,17 @@ def test_descent_with_a_third_of_all_rows_equal(spark):
 
 
 def test_blockbusters_do_not_make_exact_search_quadratic(spark):
-    efforts = {}
-    for users in (3000, 12_000):
-        matrix, efforts[users] = planted_tastes(users, users // 100, movies=20, rated=6, blockbusters=2), Effort(spark)
+    def effort_for(users: int) -> Effort:
+        matrix, effort = planted_tastes(users, users // 100, movies=20, rated=6, blockbusters=2), Effort(spark)
         sizes = TaskSizes(ratings=6000, vectors=1024)
-        found = nearest_rows(cells_of(spark, matrix), Settings(neighbours=10), sizes, effort=efforts[users])
+        found = nearest_rows(cells_of(spark, matrix), Settings(neighbours=10), sizes, effort=effort)
         assert_same_tables(checkpoint(found).where("id < 300").toArrow(), exact_lists(matrix, 10, 300))
+        return effort
+
+    smaller, larger = concurrently(spark, [partial(effort_for, users) for users in (3000, 12_000)])
     # The larger matrix fills 16 tasks, and its blockbusters alone make 58 million pairs.
-    assert efforts[12_000].pairs < 5 * efforts[3000].pairs and efforts[12_000].pairs < 3_000_000
-    assert efforts[12_000].tiles <= 16 * 16 / 5
+    assert larger.pairs < 5 * smaller.pairs and larger.pairs < 3_000_000
+    assert larger.tiles <= 16 * 16 / 5
 
 
 @pytest.mark.parametrize("stars", [1, 5])
