@@ -101,7 +101,7 @@ NOTICE_WORDS = {
     "under": r"under",
     "or_later": r"later|newer",
     "version": r"\d(?:\.\d)?",
-    "denial": r"not|never|no|none|nothing|neither|nor|cannot|t|unlike|if|whether|would|should|might|formerly",
+    "denial": r"not|never|no|none|nothing|neither|nor|cannot|t|unlike|if|whether|would|should|might|used to",
     "joint": r",|and|or|but",
     "filler": r"as published by the free software foundation|at your option|the|a|an|this|terms|conditions|of|either"
     r"|any|both|gnu|licenses?|versions?|v|only|international|public|software|free|open|source|permissive|style|works",

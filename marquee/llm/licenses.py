@@ -91,7 +91,8 @@ def _read_sentence(sentence: str, number: int) -> Iterator[Identifier]:
             yield from [Identifier("denial", number)] if named and denied and kind != "tag" else named
             place, kind, granting = end, phrases[end - 1][0], False
         elif kind == "public_domain":
-            yield from [Identifier("denial" if denied else kind, number)] * (granting or lead == "copula")
+            if lead in ("copula", "granted") or (granting and not words.startswith("in ")):
+                yield Identifier("denial" if denied else kind, number)
         elif kind in known.LICENSE_SENTENCES:
             yield Identifier(kind, number, _version(words) if kind == "dated" else "")
         denied = (denied or kind == "denial") and words != "but"

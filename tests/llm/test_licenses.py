@@ -51,6 +51,7 @@ CASES = [
     ("This file is not currently licensed under the GPL.", [], "none"),
     ("This file is not, and never was, licensed under the GPL.", [], "none"),
     ("Nothing here is in the public domain. In the public domain, all is free.", [], "none"),
+    ("It used to be licensed under the GPL. Help is provided for work in the public domain.", [], "none"),
     ("Is this licensed under the GPL? We avoid code that is released under the GPL.", [], "none"),
     ("Unlike code released under the GPL, this is proprietary. All rights reserved.", [RESERVED], "reserved"),
     ("It isn't licensed under the GPL but is released under the MIT license, not the MPL.", ["MIT"], "permissive"),
