@@ -133,7 +133,8 @@ def _fit_coefficients(features: np.ndarray, labels: np.ndarray, prior: np.ndarra
 
 def _unrelated(examples: DataFrame) -> DataFrame:
     """One of each group of near copies, found by min-hash. Otherwise all their rare words would look like insults."""
-    phrases = F.arrays_zip(*(F.slice("words", first, F.array_size("words")) for first in range(1, 5)))
+    count = F.greatest(F.array_size("words") - 3, F.lit(1))
+    phrases = F.arrays_zip(*(F.slice("words", first, count) for first in range(1, 5)))
     for seed in range(2):
         lowest = F.array_min(F.transform(phrases, lambda phrase: F.xxhash64(F.lit(seed), phrase)))
         examples = top_n(examples.withColumn("lowest", lowest), ["lowest"], ["doc_id"], 1)
