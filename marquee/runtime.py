@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 
 _SKEW_SETTING = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
@@ -29,6 +30,9 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     _SKEW_SETTING: "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The state of a stream that works off a backlog may not fit the heap.
+    STATE_STORE_SETTING: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Training runs hundreds of distinct stages; the default cache of 100 classes would recompile them.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Adaptive execution describes a plan anew after every stage. In the default format that outlasts small stages.

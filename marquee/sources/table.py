@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Sequence
 from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,13 +63,11 @@ class Table:
         new = rows.dropDuplicates(self.key).join(self.matching(rows, label), self.key, "left_anti")
         return self.append(new.select(*rows.columns), label)
 
-    def matching(
-        self, rows: DataFrame, label: str = "", on: Sequence[str] = (), partitions: Collection[object] | None = None
-    ) -> DataFrame:
-        """The stored rows, as they were before the write ``label``, that agree with one of ``rows``.
+    def matching(self, rows: DataFrame, label: str = "") -> DataFrame:
+        """The stored rows, as they were before the write ``label``, that have the key of one of ``rows``.
 
-        Rows are compared by the key, or by the columns ``on``. Only the partitions that ``rows`` touch are read,
-        or else those given. While the table is empty, the result has no rows and the columns of ``rows``.
+        Only the partitions that ``rows`` touch are read. While the table is empty, the result has no rows and the
+        columns of ``rows``.
         """
         written = self._folder.labelled(label) if label else None
         live = self._live(written.number - 1 if written else None)
@@ -77,10 +75,9 @@ class Table:
             return rows.limit(0)
         stored = self._resolve(live)
         if self.partition:
-            if partitions is None:
-                partitions = [row[0] for row in rows.select(self.partition).distinct().collect()]
+            partitions = [row[0] for row in rows.select(self.partition).distinct().collect()]
             stored = stored.where(F.col(self.partition).isin(*partitions))
-        return narrow(stored, rows, on or self.key)
+        return narrow(stored, rows, self.key)
 
     def compact(self) -> None:
         """Publish the present content as one full copy, so that readers have nothing to merge.

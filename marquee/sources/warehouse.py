@@ -25,12 +25,6 @@ _INCREMENTAL = {
     "rejects/unknown_titles": (["event_id"], None),
     "rejects/access_log": (["line_id"], None),
     "rejects/service_log": (["line_id"], None),
-    "state/log_lines": (["line_id"], DAY),
-    "state/hourly_users": (["hour_start", "user_id"], DAY),
-    "state/client_seconds": (["client", "zone", "ts"], DAY),
-    "state/latencies": ([], DAY),
-    "state/impressions": (["list_id", "slot"], DAY),
-    "state/clicks": ([], DAY),
 }
 
 

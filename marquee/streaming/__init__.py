@@ -1,8 +1,8 @@
 """Structured Streaming jobs. Each starts a query that keeps tables under an output folder current.
 
-Events can arrive days late and none may be dropped. ``percentiles`` keeps open windows in Spark's state store under a
-watermark, and corrects closed ones. The other jobs remember what they have seen in files divided by day, and a
-micro-batch reads only those that it touches. A batch that is replayed after a stop changes nothing twice.
+Events can arrive days late and none may be dropped. ``windows`` and ``percentiles`` keep open windows in Spark's state
+store under a watermark, and correct closed ones. What must be remembered for longer is a ``history`` in plain Parquet,
+of which a micro-batch reads only what it touches. A batch that is replayed after a stop changes nothing twice.
 
 ``every`` is a trigger interval such as ``"30 seconds"``. Without it a job works off what has arrived and ends.
 """

@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marquee.functions.times import HOUR, period_start
+from marquee.functions.times import HOUR, period_start, utc_day
 from marquee.operators.clicks import clicked_impressions, count_impressions, movie_clicks
-from marquee.operators.joins import stack
+from marquee.operators.joins import narrow, stack
 from marquee.operators.ratings import PAIR
 from marquee.operators.responses import strategy_label
 from marquee.runtime import checkpoint, concurrently
-from marquee.sources.warehouse import DAY, Warehouse, by_day
+from marquee.sources.schemas import INPUTS
+from marquee.sources.warehouse import Warehouse
 from marquee.streaming.batches import add_to, for_each_batch
+from marquee.streaming.history import History
 
 
 def track_click_through(
@@ -25,10 +27,12 @@ def track_click_through(
 
     A late impression can take a click away from one that was already counted, which a stream-stream join could
     not undo. So each batch credits clicks twice, without and with its own rows, and adds the difference. Only
-    its own pairs of user and movie are looked at, and only within a day of its rows: no credit reaches further.
+    its own pairs of user and movie are looked at, and only within a day of its rows: no credit reaches further. Earlier
+    impressions are read only around the clicks of those pairs, and redeliveries are looked up by their ids.
     """
     both = stack([impressions.select(F.struct("*").alias("shown")), feedback.select(F.struct("*").alias("reaction"))])
-    shown_store, click_store = out["state/impressions"], out["state/clicks"]
+    shown_before = History(out, "state/impressions", INPUTS["impressions"].toDDL(), ["list_id", "slot"])
+    clicked_before = History(out, "state/clicks", "user_id bigint, movie_id bigint, ts timestamp", [*PAIR, "ts"])
     by = (period_start("ts", HOUR).alias("hour_start"), strategy_label())
 
     def credits(shown: DataFrame, clicks: DataFrame) -> DataFrame:
@@ -36,17 +40,12 @@ def track_click_through(
 
     def update(batch: DataFrame, label: str) -> None:
         shown, reactions = (batch.dropna(subset=side).select(f"{side}.*") for side in ("shown", "reaction"))
-        new_shown, new_clicks = concurrently(
-            out.spark,
-            [
-                lambda: shown_store.insert_new(by_day(shown), label),
-                lambda: click_store.append(by_day(movie_clicks(reactions, movies)), label),
-            ],
+        new_clicks = checkpoint(movie_clicks(reactions, movies))
+        new_shown, _ = concurrently(
+            out.spark, [lambda: shown_before.record_new(shown, label), lambda: clicked_before.record(new_clicks, label)]
         )
-        touched = stack([new_shown, new_clicks])
-        days = _with_neighbouring_days(touched)
-        old_shown = checkpoint(shown_store.matching(touched, label, PAIR, days))
-        old_clicks = checkpoint(click_store.matching(touched, label, PAIR, days))
+        old_clicks = _around(clicked_before, stack([new_shown, new_clicks]), label)
+        old_shown = _around(shown_before, stack([old_clicks, new_clicks]), label)
         withdrawn, given = concurrently(
             out.spark,
             [
@@ -60,5 +59,8 @@ def track_click_through(
     return for_each_batch(both, out, "track_click_through", update, every)
 
 
-def _with_neighbouring_days(rows: DataFrame) -> set[date]:
-    return {day + timedelta(days=step) for (day,) in rows.select(DAY).distinct().collect() for step in (-1, 0, 1)}
+def _around(history: History, rows: DataFrame, label: str) -> DataFrame:
+    """What other batches recorded for the pairs of ``rows``, on their days and those next to them."""
+    days = rows.select(utc_day("ts")).distinct().collect()
+    nearby = history.on_days({day + timedelta(days=step) for (day,) in days for step in (-1, 0, 1)}, label)
+    return checkpoint(narrow(nearby, rows, PAIR))

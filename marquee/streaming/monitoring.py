@@ -7,13 +7,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marquee.functions.scores import percent
-from marquee.functions.times import HOUR, period_start
+from marquee.functions.times import HOUR, MINUTE
 from marquee.operators import traffic
-from marquee.operators.joins import stack
 from marquee.operators.logs import accepted, parse_access_log, parse_event_log, rejected
 from marquee.runtime import checkpoint, concurrently
-from marquee.sources.warehouse import DAY, Warehouse, by_day
+from marquee.sources.warehouse import Warehouse, by_day
 from marquee.streaming.batches import add_to, for_each_batch
+from marquee.streaming.history import History
+from marquee.streaming.windows import WINDOW_COLUMNS, Windows, with_window_id
+
+# How long a window stays open: long where it has a few totals, and briefly where it has one for nearly every event.
+LONG_DELAY, SHORT_DELAY = 7 * 24 * HOUR, 10 * MINUTE
 
 
 def track_counters(calls: DataFrame, out: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -30,40 +34,55 @@ def track_counters(calls: DataFrame, out: Warehouse, every: str | None = None) -
 
 
 def track_windows(
-    calls: DataFrame, out: Warehouse, every: str | None = None, seconds: int = traffic.WINDOW_SECONDS
+    calls: DataFrame,
+    out: Warehouse,
+    every: str | None = None,
+    seconds: int = traffic.WINDOW_SECONDS,
+    delay: int = LONG_DELAY,
 ) -> StreamingQuery:
-    """Keep request rate, failure share and latency per window and path in ``windowed_metrics``."""
+    """Keep request rate, failure share and latency per window and path in ``windowed_metrics``.
+
+    The tallies live in Spark's state store. The table is read only for calls that are over ``delay`` seconds late.
+    """
+    latency = F.col("latency_ms")
+    counted = {"requests": F.lit(True), "failed": traffic.has_failed(), "timed": latency.isNotNull()}
+    tallies = {name: flag.cast("bigint") for name, flag in counted.items()}
+    tallies |= {"total_ms": latency, "max_latency_ms": latency}
+    folds = dict.fromkeys(tallies, F.sum) | {"max_latency_ms": F.max}
     derived = {
         "requests_per_second": F.col("requests") / seconds,
         "failed_pct": percent(F.col("failed"), F.col("requests")),
         "mean_latency_ms": F.try_divide("total_ms", "timed"),
     }
 
-    def update(batch: DataFrame, label: str) -> None:
-        windows = batch.groupBy(period_start("ts", seconds).alias("window_start"), "path")
-        tallies = windows.agg(*traffic.call_tallies(), F.max("latency_ms").alias("max_latency_ms"))
-        increments = by_day(tallies.withColumnRenamed("calls", "requests"), "window_start")
-        add_to(out["windowed_metrics"], increments, label, {"max_latency_ms": F.max}, derived)
+    def publish(totals: DataFrame, label: str) -> None:
+        totals = by_day(totals.drop("added"), "window_start")
+        late, complete = (totals.where(F.col("late") == flag).drop("late") for flag in (True, False))
+        add_to(out["windowed_metrics"], late, label, folds, derived, complete)
 
-    return for_each_batch(calls, out, "track_windows", update, every)
+    rows = calls.withColumns(tallies).select("ts", "path", *tallies)
+    return Windows(out, "track_windows", seconds, delay).fold(rows, folds, publish, every)
 
 
 def maintain_dashboard(lines: DataFrame, out: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep ``dashboard`` current from access-log lines. Bad lines go to ``rejects/dashboard_lines``.
 
-    Percentiles cannot be added up, so the windows that a batch touches are worked out again from stored tallies.
+    Percentiles cannot be added up, so the windows that a batch touches are worked out again from recorded tallies. Only
+    the files that are named after those windows are opened.
     """
-    table, history = out["dashboard"], out["state/latencies"]
+    table, key = out["dashboard"], ["window_id", "window_start", "route"]
+    columns = "route string, latency_ms double, count bigint, client_errors bigint, server_errors bigint"
+    history = History(out, "state/latencies", f"{WINDOW_COLUMNS}, {columns}", key, "window_start")
 
     def update(batch: DataFrame, label: str) -> None:
         parsed = checkpoint(parse_access_log(batch).select("ts", "path", "status", "latency_ms", "reason", "line"))
-        tallies = checkpoint(by_day(traffic.latency_tallies(accepted(parsed)), "window_start"))
-        earlier = history.matching(tallies, label, on=table.key)
+        tallies = checkpoint(with_window_id(traffic.latency_tallies(accepted(parsed)), traffic.WINDOW_SECONDS))
+        earlier = history.matching(tallies, label)
         concurrently(
             out.spark,
             [
                 lambda: table.upsert(by_day(traffic.dashboard(tallies.unionByName(earlier)), "window_start"), label),
-                lambda: history.append(tallies, label),
+                lambda: history.record(tallies, label),
                 lambda: out["rejects/dashboard_lines"].append(rejected(parsed, "line"), label),
             ],
         )
@@ -71,44 +90,43 @@ def maintain_dashboard(lines: DataFrame, out: Warehouse, every: str | None = Non
     return for_each_batch(lines, out, "maintain_dashboard", update, every)
 
 
-def watch_rate_limits(lines: DataFrame, out: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Keep one row in ``rate_alerts`` for each client and zone that has exceeded its limit in some second."""
-    seconds = out["state/client_seconds"]
+def watch_rate_limits(
+    lines: DataFrame, out: Warehouse, every: str | None = None, delay: int = SHORT_DELAY
+) -> StreamingQuery:
+    """Keep one row in ``rate_alerts`` for each client and zone that has exceeded its limit in some second.
 
-    def update(batch: DataFrame, label: str) -> None:
-        added = checkpoint(by_day(traffic.client_seconds(accepted(parse_access_log(batch)))))
-        violations = traffic.client_rate_report(add_to(seconds, added, label))
-        alerts = (
-            violations.join(added.select(*seconds.key, F.col("requests").alias("added")), seconds.key)
-            .groupBy("client", "zone")
-            .agg(
-                # A second counts when this batch is the one that takes it over the limit.
-                F.count_if(F.col("excess") <= F.col("added")).alias("violations"),
-                F.min("ts").alias("first_ts"),
-                F.max("ts").alias("last_ts"),
-                F.max("requests").alias("peak_requests"),
-            )
+    Spark's state store counts the last ``delay`` seconds. Later lines find their second in ``state/client_seconds``.
+    """
+
+    def publish(counts: DataFrame, label: str) -> None:
+        violations = traffic.client_rate_report(counts.withColumnRenamed("count", "requests"))
+        alerts = violations.groupBy("client", "zone").agg(
+            # A second counts when this batch is the one that takes it over the limit.
+            F.count_if(F.col("excess") <= F.col("added")).alias("violations"),
+            F.min("window_start").alias("first_ts"),
+            F.max("window_start").alias("last_ts"),
+            F.max("requests").alias("peak_requests"),
         )
         add_to(out["rate_alerts"], alerts, label, {"first_ts": F.min, "last_ts": F.max, "peak_requests": F.max})
 
-    return for_each_batch(lines, out, "watch_rate_limits", update, every)
+    limited = traffic.limited_requests(accepted(parse_access_log(lines)))
+    return Windows(out, "watch_rate_limits", 1, delay).count(limited, "state/client_seconds", publish, every)
 
 
-def track_active_users(lines: DataFrame, out: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Keep the exact number of events and of distinct users per hour of the printed log in ``active_users``."""
-    hour = period_start("ts", HOUR).alias("hour_start")
-    events = by_day(accepted(parse_event_log(lines))).select("line_id", "user_id", hour, DAY)
+def track_active_users(
+    lines: DataFrame, out: Warehouse, every: str | None = None, delay: int = SHORT_DELAY
+) -> StreamingQuery:
+    """Keep the exact number of events and of distinct users per hour of the printed log in ``active_users``.
 
-    def update(batch: DataFrame, label: str) -> None:
-        batch = checkpoint(batch)
-        new_events, new_users = concurrently(
-            out.spark,
-            [
-                lambda: out["state/log_lines"].insert_new(batch.drop("user_id"), label),
-                lambda: out["state/hourly_users"].insert_new(batch.drop("line_id"), label),
-            ],
-        )
-        counts = (F.count("line_id").alias("events"), F.count("user_id").alias("active_users"))
-        add_to(out["active_users"], stack([new_events, new_users]).groupBy("hour_start").agg(*counts), label)
+    An event is a sighting of its line and one of its user, and each counts in the batch that brings its hour's first.
+    Spark's state store knows an hour until ``delay`` seconds past its end, and ``state/hourly_sightings`` after that.
+    """
+
+    def publish(counts: DataFrame, label: str) -> None:
+        firsts = counts.where(F.col("count") == F.col("added")).groupBy(F.col("window_start").alias("hour_start"))
+        news = firsts.agg(F.count_if(~F.col("of_user")).alias("events"), F.count_if("of_user").alias("active_users"))
+        add_to(out["active_users"], news, label)
 
-    return for_each_batch(events, out, "track_active_users", update, every)
+    both = F.explode(F.create_map(F.lit(False), "line_id", F.lit(True), "user_id")).alias("of_user", "id")
+    sightings = accepted(parse_event_log(lines)).select("ts", both)
+    return Windows(out, "track_active_users", HOUR, delay).count(sightings, "state/hourly_sightings", publish, every)

@@ -23,7 +23,8 @@ from marquee.operators.traffic import PERCENTILES, WINDOW_SECONDS
 from marquee.runtime import checkpoint, concurrently
 from marquee.sources.event_store import EventStore
 from marquee.sources.warehouse import Warehouse
-from marquee.streaming.batches import for_each_batch
+from marquee.streaming.batches import for_each_batch, in_session
+from marquee.streaming.windows import WINDOW_COLUMNS, with_window_id
 
 _WINDOW = ("window_id", "window_start", "replica")
 _FIGURES = ("requests", *PERCENTILES, "late_requests")
@@ -81,16 +82,14 @@ class LivePercentiles:
         self.out.spark.range(1, numPartitions=1).select(tick).write.parquet(folder)
 
     def _store(self, name: str, columns: str, last_key: str) -> EventStore:
-        schema = f"window_id bigint, window_start timestamp, replica string, {columns}"
+        schema = f"{WINDOW_COLUMNS}, replica string, {columns}"
         return EventStore(self.out.spark, self.out.path(name), schema, (*_WINDOW, last_key), "window_start")
 
     def _publish(self, batch: DataFrame) -> None:
         """Every write skips what is stored already, so a replayed batch closes and counts nothing twice."""
         kind = F.col("kind")
         counts = self._store("state/latency_counts", "latency_ms double, calls bigint", "latency_ms")
-        batch = checkpoint(batch.withColumn("window_id", F.floor(F.unix_seconds("window_start") / self.seconds)))
-        # A stateful stream's own session has no adaptive execution. A union takes the session of its left side.
-        batch = self.out.spark.createDataFrame([], batch.schema).limit(0).union(batch)
+        batch = in_session(checkpoint(with_window_id(batch, self.seconds)), self.out.spark)
         closing, late = batch.where(kind == "closing"), batch.where(kind == "call")
 
         def close() -> list[DataFrame]:

@@ -13,7 +13,7 @@ from marquee.operators.requests import valid_requests
 from marquee.plans.training import train_model
 from marquee.recommenders.model import Model, ModelStore
 from marquee.recommenders.router import recommend
-from marquee.runtime import build_session, checkpoint
+from marquee.runtime import STATE_STORE_SETTING, build_session, checkpoint
 from marquee.sources.inputs import read_input, read_inputs
 from marquee.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
@@ -27,6 +27,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         # On tiny tables the time goes into compiling and clearing memory, so those are turned down.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.buffer.pageSize": "1m",
+        STATE_STORE_SETTING: "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider",
         "spark.default.parallelism": "3",
         "spark.sql.shuffle.partitions": "3",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

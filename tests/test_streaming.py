@@ -65,6 +65,7 @@ def rough_ride(landing, monkeypatch):
                 with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
                     patch.setattr(VersionedFolder, "publish", failing_after(VersionedFolder.publish))
                     patch.setattr(EventStore, "append_new", failing_after(EventStore.append_new))
+                    patch.setattr(EventStore, "append", failing_after(EventStore.append))
                     start().awaitTermination()
             start().awaitTermination()
 
@@ -91,7 +92,14 @@ def test_late_ratings_do_not_displace_newer_ones(spark, rough_ride, follow, out,
 
 
 def test_the_files_that_a_batch_reads_stay_level(spark, landing, out, monkeypatch):
-    for number in range(30):
+    def catch_up() -> None:
+        calls = spark.readStream.schema(INPUTS["api_calls"]).option("maxFilesPerTrigger", 1)
+        monitoring.track_windows(calls.parquet(str(landing / "api_calls.parquet")), out).awaitTermination()
+
+    # The first of 30 calls closes the window of all the others, so each of them has to be added to the table.
+    deliver(landing, "api_calls", [(0, at(days=30), "one", "client", "/", 200, 1.0)])
+    catch_up()
+    for number in range(1, 30):
         deliver(landing, "api_calls", [(number, at(seconds=number), "one", "client", "/", 200, 1.0)])
     matching, files = Table.matching, []
 
@@ -101,10 +109,9 @@ def test_the_files_that_a_batch_reads_stay_level(spark, landing, out, monkeypatc
         return stored
 
     monkeypatch.setattr(Table, "matching", counted)
-    calls = spark.readStream.schema(INPUTS["api_calls"]).option("maxFilesPerTrigger", 1)
-    monitoring.track_windows(calls.parquet(str(landing / "api_calls.parquet")), out).awaitTermination()
-    assert values(out["windowed_metrics"].read(), "requests") == [(30,)]
-    assert len(files) == 30 and max(files) <= 9
+    catch_up()
+    assert values(out["windowed_metrics"].read(), "requests") == [(1,), (29,)]
+    assert len(files) == 29 and max(files) <= 9
 
 
 def test_counters_survive_restarts(rough_ride, follow, out, awkward_dir):
@@ -112,8 +119,10 @@ def test_counters_survive_restarts(rough_ride, follow, out, awkward_dir):
     assert_matches_sql(out["counters"].read(), statement("stream_metrics"), awkward_dir)
 
 
-def test_late_calls_correct_their_windows(rough_ride, follow, out, awkward_dir):
-    rough_ride(lambda: monitoring.track_windows(follow("api_calls"), out), ["api_calls"], "windowed_metrics")
+@pytest.mark.parametrize("delay", [0, monitoring.LONG_DELAY])
+def test_late_calls_correct_their_windows(rough_ride, follow, out, awkward_dir, delay):
+    names = ["api_calls"]
+    rough_ride(lambda: monitoring.track_windows(follow("api_calls"), out, delay=delay), names, "windowed_metrics")
     windows = out["windowed_metrics"].read().drop(DAY, "failed", "timed", "total_ms")
     assert_matches_sql(windows, statement("stream_windowed_metrics"), awkward_dir)
 
@@ -142,7 +151,8 @@ def test_lines_of_one_second_count_together(spark, rough_ride, landing, out, awk
 
 
 def test_no_user_or_event_is_counted_twice(rough_ride, follow, out, awkward_dir):
-    rough_ride(lambda: monitoring.track_active_users(follow("service_log"), out), ["service_log"], "state/hourly_users")
+    names = ["service_log"]
+    rough_ride(lambda: monitoring.track_active_users(follow("service_log"), out), names, "state/hourly_sightings")
     assert_matches_sql(out["active_users"].read(), statement("stream_active_users"), awkward_dir)
 
 
