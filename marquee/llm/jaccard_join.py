@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm.components import connected_components, local_roots, spanning_links
 from marquee.llm.frames import checkpoint_and_release, columns_except, deal_tiles, free_names, map_groups, salted_join
-from marquee.llm.set_relations import Entry, Family, make_family, probe_list, similar_members
+from marquee.llm.set_relations import Entries, Family, make_family, probe_lists, similar_members
 from marquee.llm.shingle_sets import ordered_sets
 from marquee.llm.text import boundaries, nest
 from marquee.operators.joins import skew_join
@@ -151,21 +151,13 @@ def _candidates(families: DataFrame, connected: Column, threshold: Fraction, siz
     side = F.xxhash64(connected, F.when(connected, F.col("anchor")).otherwise(F.col("family")))
     crowd = F.when(connected & F.col("divided"), F.col("anchor"))
     entries = families.select("family", "anchor", "divided", F.inline("entries")).withColumn("side", side)
-    entries = entries.select("shingle", *Entry._fields, crowd.alias("crowd"))
+    entries = entries.select("shingle", *Entries._fields, crowd.alias("crowd"))
     lists = entries.groupBy("shingle").agg(F.count("*").alias("total"), (F.min("side") < F.max("side")).alias("mixed"))
     tiles = deal_tiles(entries, lists.where("mixed"), "shingle", "family", sizes.list_entries).drop("crowd")
 
     def probe(batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[tuple]:
-        rows = list(map(Entry, *(batch[name].to_numpy().tolist() for name in Entry._fields)))
-        pairs = set()
-        for start, end in pairwise(bounds):
-            for pair in probe_list(rows[start:end], threshold):
-                pairs.add(pair)
-                if len(pairs) == 2**18:
-                    yield tuple(zip(*pairs))
-                    pairs.clear()
-        if pairs:
-            yield tuple(zip(*pairs))
+        columns = (batch[name].to_numpy() for name in Entries._fields)
+        return probe_lists(Entries(*columns), bounds, threshold)
 
     return map_groups(tiles, ["shingle", "low", "high"], probe, "left long, right long").distinct()
 

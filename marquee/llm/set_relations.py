@@ -1,16 +1,13 @@
 """The two ways in which a set similarity join can skip work (Wang, Qin, Lin, Zhang and Chang, 2017).
 
-``probe_list`` skips index entries by their position, and ``overlaps`` derives the answers of a set from those of a
+``probe_lists`` skips index entries by their position, and ``overlaps`` derives the answers of a set from those of a
 set that is nearly the same. Both work on what one task holds; ``jaccard_join`` distributes them.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from fractions import Fraction
-from itertools import groupby, product
-from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -18,15 +15,16 @@ import numpy as np
 from marquee.llm.text import boundaries, owners
 
 _COLUMNS_AT_ONCE = 2048
+_PAIRS_AT_ONCE = 2**18
 
 
-class Entry(NamedTuple):
-    """A shingle's earliest position among a family's sets of one size. Sets of one side need no comparing."""
+class Entries(NamedTuple):
+    """Each is a shingle's earliest position among a family's sets of one size. Sets of one side need no comparing."""
 
-    size: int
-    position: int
-    family: int
-    side: int
+    size: np.ndarray
+    position: np.ndarray
+    family: np.ndarray
+    side: np.ndarray
 
 
 class Family(NamedTuple):
@@ -45,32 +43,51 @@ def needed_overlap(size: int | np.ndarray, other: int | np.ndarray, threshold: F
     return -(-(size + other) * threshold.numerator // (threshold.numerator + threshold.denominator))
 
 
-def _head(block: list[Entry], overlap: int) -> dict[int, list[int]]:
-    """The families, by side, that have ``overlap`` shingles left. The first that has not ends the block."""
-    families = defaultdict(list)
-    for entry in block:
-        if entry.size - entry.position < overlap:
-            break
-        families[entry.side].append(entry.family)
-    return families
+def _walk(lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For the elements of ranges of these lengths, a bounded number at a time: their range and their place in it."""
+    bounds = boundaries(lengths)
+    for first in range(0, bounds[-1], _PAIRS_AT_ONCE):
+        elements = np.arange(first, min(first + _PAIRS_AT_ONCE, bounds[-1]))
+        ranges = np.searchsorted(bounds, elements, "right") - 1
+        yield ranges, elements - bounds[ranges]
 
 
-def probe_list(entries: Sequence[Entry], threshold: Fraction) -> Iterator[tuple[int, int]]:
-    """The pairs of families that could reach the threshold if this list's shingle is the first that they share.
+def _in_crowd(sides: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Whether each entry is of its list's median side. A side that has most of a list's entries is that one."""
+    lists = owners(bounds)
+    return sides == sides[np.lexsort((sides, lists))][(bounds[lists] + bounds[lists + 1]) // 2]
 
-    The list is cut into blocks of equal set size, each ordered by position. Two blocks need one fixed overlap, so all
-    entries behind the first that comes too late are skipped unread, as are all blocks of too small a size.
+
+def probe_lists(entries: Entries, bounds: np.ndarray, threshold: Fraction) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The lower and higher family of pairs that could reach the threshold if a list's shingle is their first in common.
+
+    The lists lie between ``bounds``. Each is cut into blocks of equal set size, ordered by position. Two blocks need
+    one fixed overlap, so a binary search finds the head of each that has enough shingles left. The rest is skipped
+    unread, as are all blocks of too small a size. A list's crowd has blocks of its own, which skip each other.
     """
-    blocks = [list(block) for _, block in groupby(sorted(entries), attrgetter("size"))]
-    for count, block in enumerate(blocks, 1):
-        for smaller in reversed(blocks[:count]):
-            overlap = needed_overlap(block[0].size, smaller[0].size, threshold)
-            if overlap > smaller[0].size:
-                break
-            probing, indexed = _head(block, overlap), _head(smaller, overlap)
-            for (side, ours), (other, theirs) in product(probing.items(), indexed.items()):
-                if side != other:
-                    yield from ((min(pair), max(pair)) for pair in product(ours, theirs) if pair[0] != pair[1])
+    keys = owners(bounds) << 33 | entries.size << 1 | _in_crowd(entries.side, bounds)
+    order = np.lexsort((entries.position, keys))
+    keys, starts, blocks = np.unique(keys[order], return_index=True, return_inverse=True)
+    sizes, positions, sides = entries.size[order][starts], blocks << 32 | entries.position[order], entries.side[order]
+    families, numbers = np.unique(entries.family[order], return_inverse=True)
+
+    def head(block: np.ndarray, overlap: np.ndarray) -> np.ndarray:
+        return np.searchsorted(positions, (block << 32) + sizes[block] - overlap, "right") - starts[block]
+
+    smallest = -(-sizes * threshold.numerator // threshold.denominator)
+    first_partner = np.searchsorted(keys, keys >> 33 << 33 | smallest << 1)
+    for probing, steps_back in _walk(np.arange(len(keys)) - first_partner + 1):
+        indexed = probing - steps_back
+        overlap = needed_overlap(sizes[probing], sizes[indexed], threshold)
+        rows, columns = head(probing, overlap), head(indexed, overlap)
+        for pair, place in _walk(np.where(keys[probing] & keys[indexed] & 1, 0, rows * columns)):
+            row, column = np.divmod(place, columns[pair])
+            one, other = starts[probing[pair]] + row, starts[indexed[pair]] + column
+            wanted = (one > other) & (sides[one] != sides[other]) & (numbers[one] != numbers[other])
+            if wanted.any():
+                one, other = numbers[one[wanted]], numbers[other[wanted]]
+                low, high = np.divmod(np.unique(np.minimum(one, other) << 32 | np.maximum(one, other)), 2**32)
+                yield families[low], families[high]
 
 
 def make_family(ids: np.ndarray, sizes: np.ndarray, sets: Sequence[np.ndarray]) -> Family:

@@ -6,6 +6,7 @@ import random
 import string
 from fractions import Fraction
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -16,9 +17,10 @@ from pyspark.sql import functions as F
 from marquee.llm import jaccard_join
 from marquee.llm.components import connected_components
 from marquee.llm.jaccard_join import JoinSizes, drop_near_duplicates, jaccard_components, jaccard_pairs
-from marquee.llm.set_relations import Entry, make_family, needed_overlap, overlaps, probe_list
+from marquee.llm.set_relations import Entries, make_family, needed_overlap, overlaps, probe_lists
 from marquee.llm.shingle_sets import ordered_sets
 from marquee.llm.tallies import first_span
+from marquee.llm.text import boundaries
 from tests.llm.corpus import by_id, documents, prose, smallest_reachable, split_words, with_clashing_columns
 from tests.rows import values
 
@@ -150,14 +152,29 @@ def test_answers_derived_from_a_core_are_exact(ours, theirs):
     assert (np.triu(overlaps(left, left), 1) == np.triu([[len(a & b) for b in ours] for a in ours], 1)).all()
 
 
+index_lists = st.lists(st.builds(Entries, st.integers(20, 30), st.integers(0, 6), st.integers(0, 9), st.integers(0, 3)))
+
+
 @examples
-@given(st.lists(st.builds(Entry, st.integers(20, 30), st.integers(0, 6), st.integers(0, 9), st.integers(0, 3))))
-def test_skipping_passes_over_nothing_that_the_position_filter_keeps(entries):
+@given(st.lists(index_lists, min_size=1, max_size=4), st.sampled_from([3, 2**18]))
+def test_skipping_passes_over_nothing_that_the_position_filter_keeps(lists, at_once):
     threshold = Fraction(4, 5)
     expected = {
         tuple(sorted((a.family, b.family)))
+        for entries in lists
         for a, b in combinations(entries, 2)
         if a.side != b.side and a.family != b.family
         if min(a.size - a.position, b.size - b.position) >= needed_overlap(a.size, b.size, threshold)
     }
-    assert set(probe_list(entries, threshold)) == expected
+    entries = Entries(*np.array(sum(lists, []), np.int64).reshape(-1, 4).T)
+    with patch("marquee.llm.set_relations._PAIRS_AT_ONCE", at_once):
+        found = [*probe_lists(entries, boundaries([*map(len, lists)]), threshold)]
+    assert {pair for low, high in found for pair in zip(low, high)} == expected
+
+
+def test_a_crowd_meets_a_stranger_and_not_itself():
+    # Walking the pairs within this crowd would take hours.
+    families = np.arange(500_000)
+    entries = Entries(np.full_like(families, 100), np.zeros_like(families), families, np.sign(families))
+    low, high = np.hstack([*probe_lists(entries, boundaries([len(families)]), Fraction(4, 5))])
+    assert not low.any() and np.array_equal(np.sort(high), families[1:])
