@@ -94,12 +94,12 @@ def test_late_ratings_do_not_displace_newer_ones(spark, rough_ride, follow, out,
 def test_the_files_that_a_batch_reads_stay_level(spark, landing, out, monkeypatch):
     def catch_up() -> None:
         calls = spark.readStream.schema(INPUTS["api_calls"]).option("maxFilesPerTrigger", 1)
-        monitoring.track_windows(calls.parquet(str(landing / "api_calls.parquet")), out).awaitTermination()
+        monitoring.track_windows(calls.parquet(str(landing / "api_calls.parquet")), out, delay=0).awaitTermination()
 
-    # The first of 30 calls closes the window of all the others, so each of them has to be added to the table.
-    deliver(landing, "api_calls", [(0, at(days=30), "one", "client", "/", 200, 1.0)])
+    # This call closes the window of all the others, so each of them has to be added to the table.
+    deliver(landing, "api_calls", [(-1, at(hours=1), "one", "client", "/", 200, 1.0)])
     catch_up()
-    for number in range(1, 30):
+    for number in range(30):
         deliver(landing, "api_calls", [(number, at(seconds=number), "one", "client", "/", 200, 1.0)])
     matching, files = Table.matching, []
 
@@ -110,8 +110,8 @@ def test_the_files_that_a_batch_reads_stay_level(spark, landing, out, monkeypatc
 
     monkeypatch.setattr(Table, "matching", counted)
     catch_up()
-    assert values(out["windowed_metrics"].read(), "requests") == [(1,), (29,)]
-    assert len(files) == 29 and max(files) <= 9
+    assert values(out["windowed_metrics"].read(), "requests") == [(1,), (30,)]
+    assert len(files) == 30 and max(files) <= 9
 
 
 def test_counters_survive_restarts(rough_ride, follow, out, awkward_dir):
