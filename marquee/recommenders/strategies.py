@@ -14,7 +14,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.functions.scores import best_first
+from marquee.functions.scores import best_first, rounded
 from marquee.operators.joins import skew_join, stack
 from marquee.operators.lists import (
     chart_offers,
@@ -114,7 +114,9 @@ def _blended_picks(audience: Audience, model: Model) -> DataFrame:
 
     parts = (relative("collab_score"), relative("similarity_score"), F.col("popularity_score"))
     blended = candidates.withColumn("score", sum(part * weight for part, weight in zip(parts, settings.blend_weights)))
-    return top_n(blended, ["request_id"], best_first("score", then="movie_id"), F.col("k"))
+    best = top_n(blended, ["request_id"], best_first("score", then="movie_id"), F.col("k"))
+    # The last bits of a sum follow the order of its rows, and a request must get the same answer in any batch.
+    return best.withColumn("collab_score", rounded("collab_score"))
 
 
 def _factor_picks(audience: Audience, model: Model) -> DataFrame:
