@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -9,7 +11,9 @@ import pyarrow.compute as pc
 from marquee.functions.scores import TIE_MARGIN
 from marquee.kernels.arrays import numbered, places, spans, unnest
 from marquee.kernels.effort import Effort
-from marquee.kernels.sparse import SparseRows, best_places
+from marquee.kernels.sparse import best_places, sparse_products
+
+Products = Callable[[pa.ChunkedArray, np.ndarray, np.ndarray], np.ndarray]
 
 OFFERS = "id bigint, targets array<bigint>, scores array<double>, followed array<boolean>"
 LISTS = f"{OFFERS}, hops array<bigint>"
@@ -20,7 +24,9 @@ def _lists(owners: np.ndarray, count: int, **columns: np.ndarray) -> dict[str, p
     return {name: pa.ListArray.from_arrays(offsets, values) for name, values in columns.items()}
 
 
-def compare_pools(pools: pa.Table, vectors: pa.Table, width: int, effort: Effort) -> pa.Table:
+def compare_pools(
+    pools: pa.Table, vectors: pa.Table, width: int, effort: Effort, products: Products = sparse_products
+) -> pa.Table:
     """Score the ``visitors`` of each pool with its ``members``, each pair once, and offer it to both of its rows.
 
     ``vectors`` has every row that the pools name: ``packed``, its ``floor`` and whether it is ``eligible`` to be
@@ -37,7 +43,7 @@ def compare_pools(pools: pa.Table, vectors: pa.Table, width: int, effort: Effort
     pairs = np.sort(((np.minimum(one, other) << 32) + np.maximum(one, other))[one != other])
     pairs = pairs[np.diff(pairs, prepend=-1) != 0]
     longer, shorter = pairs >> 32, pairs & (2**32 - 1)
-    scores, _ = SparseRows.unpack(vectors["packed"]).products(longer, shorter)
+    scores = products(vectors["packed"], longer, shorter)
     effort.add_tile(len(pairs))
 
     def offers(owners: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, ...]:

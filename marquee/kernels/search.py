@@ -54,8 +54,9 @@ def _best_matches(queries: pa.Table, target_ids: np.ndarray, score: Callable[[sl
     return _table(found, "id", "target", "score")
 
 
-def dense_matches(queries: pa.Table, targets: pa.Table) -> pa.Table:
+def dense_matches(queries: pa.Table, targets: pa.Table, effort: Effort = UNCOUNTED) -> pa.Table:
     """Match two blocks of dense vectors."""
+    effort.add_tile(queries.num_rows * targets.num_rows)
     targets = targets.sort_by("id")
     left, right = to_matrix(queries), to_matrix(targets).T
     return _best_matches(queries, targets["id"].to_numpy(), lambda part: left[part] @ right)

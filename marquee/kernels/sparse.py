@@ -64,6 +64,11 @@ class SparseRows:
         return scores, shared
 
 
+def sparse_products(packed: pa.ChunkedArray, ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
+    """The inner product of each pair among the rows of ``pack_features``. ``ours`` must ascend."""
+    return SparseRows.unpack(packed).products(ours, theirs)[0]
+
+
 def best_places(owners: np.ndarray, targets: np.ndarray, cosines: np.ndarray, depth: int) -> np.ndarray:
     """Where the ``depth`` best matches of each owner are, by owner and rank. Owners are numbered from 0."""
     keys = (owners << 32) - np.floor(cosines * SCALE + 0.5).astype(np.int64)

@@ -1,45 +1,45 @@
-"""Approximate nearest neighbours of sparse vectors, on the idea that a neighbour's neighbour is often a neighbour too.
+"""Approximate nearest neighbours, on the idea that a neighbour's neighbour is often a neighbour too.
 
-This is NN-descent (Dong, Charikar and Li, 2011). Every row keeps a list of the best matches that it has met. Lists
-start from narrow windows of hash tables, and from the rows that weigh most in a row's own heaviest features. In each
-further round, a row visits some neighbours that it has not visited yet and is compared with their lists. A match is
-offered to both its rows, so a row also learns from those that list it. A round costs the same per row at any size.
-
-All of these meetings are *pools*: some visitors and one list of members. A vector travels once per pool at most, not
-once per comparison, and the visitors of a much-listed row are dealt into many pools.
+This is NN-descent (Dong, Charikar and Li, 2011). Every row keeps a list of the best matches that it has met, starting
+from the seeds of ``neighbour_pools``. In each further round, a row visits some neighbours that it has not visited yet
+and is compared with their lists. A match is offered to both its rows, so a row also learns from those that list it. A
+round costs the same per row at any size.
 
 Some probe rows are also searched exactly, and the rounds end when their lists are good enough. Where progress stalls,
-lists and seeds are doubled. That ends with every pair that shares a feature, so hard data costs time, not accuracy.
+lists and seeds are doubled. That ends with every pair that can have a score, so hard data costs time, not accuracy.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from functools import partial
 from itertools import count
 from math import sqrt
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.config import TaskSizes
-from marquee.functions.scores import TIE_MARGIN
-from marquee.kernels.descent import LISTS, OFFERS, compare_pools, merge_offers
+from marquee.functions.scores import TIE_MARGIN, best_first
+from marquee.kernels.dense import dense_products, pack_vectors
+from marquee.kernels.descent import LISTS, OFFERS, Products, compare_pools, merge_offers
 from marquee.kernels.effort import UNCOUNTED, Effort
-from marquee.kernels.hashing import sampled_features
-from marquee.kernels.search import feature_matches
-from marquee.kernels.sparse import pack_features
-from marquee.operators.hashed_search import hash_places, probe_neighbours
-from marquee.operators.joins import skew_join
+from marquee.kernels.search import dense_matches, feature_matches
+from marquee.kernels.sparse import pack_features, sparse_products
+from marquee.operators.neighbour_pools import dense_seeds, hop_pools, sparse_seeds
 from marquee.operators.ordering import top_n
-from marquee.operators.tiles import part_of, run_tiles
+from marquee.operators.tiles import Kernel, part_of, run_tiles, search_cells
 from marquee.runtime import checkpoint, concurrently, part_count, task_count
 
-_TABLES, _WINDOW = 4, 32
-# How many features a row visits for its seeds, and how many neighbours in each round.
-_FEATURES, _HOPS = 8, 12
-_VISITORS_PER_POOL = 256
+# Recall is measured on this many vectors, which gives it a standard error of about one point.
+PROBES = 512
+
+# How many neighbours a row visits in each round.
+_HOPS = 12
 # Beside its entries, a row in a pool takes about the memory of this many more, for the pairs that it is in.
 _ROW_OVERHEAD = 16
 _SMALLEST_TILE = 100_000
@@ -49,73 +49,76 @@ _STANDARD_ERRORS = 2
 _LOG = logging.getLogger(__name__)
 
 
+class Space(NamedTuple):
+    """A kind of vectors: their ``column``, and how they are packed, multiplied, searched exactly and first paired.
+
+    While searching, lists are no shorter than ``shortest_list``, or they would lead to too few other rows.
+    """
+
+    column: str
+    pack: Callable[[pa.Array], pa.Array]
+    products: Products
+    exact: Callable[..., pa.Table]
+    seeds: Callable[[DataFrame, int, int], DataFrame]
+    shortest_list: int = 1
+
+
+SPARSE = Space("features", pack_features, sparse_products, feature_matches, sparse_seeds)
+DENSE = Space("vector", pack_vectors, dense_products, dense_matches, dense_seeds, shortest_list=40)
+
+
 def descend(
-    vectors: DataFrame, depth: int, floor: float, recall: float, sizes: TaskSizes, effort: Effort = UNCOUNTED
+    vectors: DataFrame,
+    depth: int,
+    floor: float,
+    recall: float,
+    sizes: TaskSizes,
+    effort: Effort = UNCOUNTED,
+    space: Space = SPARSE,
 ) -> DataFrame:
     """``id``, ``target`` and true ``score`` of pairs that hold the share ``recall`` of each vector's ``depth`` best.
 
-    ``vectors`` is read several times. It has an ``id``, unit ``features`` (key, weight), a ``fingerprint`` that equal
-    vectors share, and says whether the vector is ``eligible`` as a neighbour. Scores below ``floor`` are left out.
+    ``vectors`` is read several times. It has an ``id``, unit ``features`` (key, weight) or a dense ``vector``, a
+    ``fingerprint`` that equal vectors share, and says whether the vector is ``eligible`` as a neighbour. Scores below
+    ``floor`` are left out.
     """
-    rows, entries = vectors.agg(F.count("*"), F.sum(F.size("features"))).first()
+    rows, entries = vectors.agg(F.count("*"), F.sum(F.size(space.column))).first()
     tile_size = max(min(sizes.vectors, sizes.ratings * rows // (entries or 1)), 1)
-    packed = F.arrow_udf(pack_features, "binary")("features").alias("packed")
-    packed = vectors.select("id", "eligible", F.size("features").alias("size"), packed)
+    packed = F.arrow_udf(space.pack, "binary")(space.column).alias("packed")
+    packed = vectors.select("id", "eligible", F.size(space.column).alias("size"), packed)
     steps = [
         partial(checkpoint, packed),
-        partial(probe_neighbours, vectors, partial(feature_matches, effort=effort), depth, floor, tile_size),
-        partial(_seed_pools, vectors, depth, 1),
+        partial(_probe_neighbours, vectors, partial(space.exact, effort=effort), depth, floor, tile_size),
+        partial(space.seeds, vectors, depth, 1),
     ]
     packed, truth, pools = concurrently(vectors.sparkSession, steps)
 
+    compare = partial(compare_pools, effort=effort, products=space.products)
     lists, scale, before = None, 1, 0.0
     for rounds in count(1):
-        lists = _improved(lists, pools, packed, depth * scale, floor, sizes, effort)
+        width = max(depth, space.shortest_list) * scale
+        lists = _improved(lists, pools, packed, width, floor, sizes, compare)
         found, error = _recall(lists, truth)
-        _LOG.info("%d rows, round %d: lists of %d have recall %.3f", rows, rounds, depth * scale, found)
+        _LOG.info("%d rows, round %d: lists of %d have recall %.3f", rows, rounds, width, found)
         if found - _STANDARD_ERRORS * error >= recall:
             break
-        pools = _hop_pools(lists)
+        pools = hop_pools(lists)
         if found * (1 - before) <= _PROGRESS * before * (1 - found):
             scale *= 2
-            pools = pools.union(_seed_pools(vectors, depth, scale))
+            pools = pools.union(space.seeds(vectors, depth, scale))
         before = found
     best = F.slice(F.arrays_zip("targets", "scores"), 1, depth)
     return lists.select("id", F.inline(best)).toDF("id", "target", "score")
 
 
-def _pools(visits: DataFrame, hosts: DataFrame) -> DataFrame:
-    """The ids that visit each ``cell``, in groups of bounded size, next to each list of the cell's ``members``."""
-    crowds = visits.groupBy("cell").count().where(F.col("count") > _VISITORS_PER_POOL)
-    part = part_of("id", F.ceil(F.coalesce("count", F.lit(1)) / _VISITORS_PER_POOL)).alias("part")
-    dealt = skew_join(visits, crowds, ["cell"], "left", salt_by="id")
-    pools = skew_join(dealt.groupBy("cell", part).agg(F.collect_list("id").alias("visitors")), hosts, ["cell"])
-    return checkpoint(pools.select(F.xxhash64("cell", "part", "members").alias("pool"), "visitors", "members"))
-
-
-def _seed_pools(vectors: DataFrame, depth: int, scale: int) -> DataFrame:
-    """The windows of the hash tables, and the leaders of the features. Both grow with the ``scale``."""
-    window = F.xxhash64("table", F.floor(F.col("place") / _WINDOW)).alias("cell")
-    windows = hash_places(vectors, sampled_features, _TABLES * scale).select(window, "id", "eligible")
-
-    # A row draws lots among equally heavy features, or all rows would crowd into the same few.
-    def ranked(entry: Column) -> Column:
-        return F.struct(entry["weight"].alias("weight"), F.xxhash64("id", entry), entry["key"].alias("key"))
-
-    heaviest_first = F.posexplode(F.sort_array(F.transform("features", ranked), asc=False)).alias("place", "entry")
-    cells = vectors.select("id", "eligible", heaviest_first)
-    cells = cells.select(F.xxhash64("entry.key").alias("cell"), "id", "eligible", "place", "entry.weight")
-    leaders = top_n(cells.where("eligible"), ["cell"], [F.desc("weight"), "id"], depth * scale)
-
-    visits = windows.select("cell", "id").union(cells.where(F.col("place") < _FEATURES * scale).select("cell", "id"))
-    pages = leaders.select("cell", "id", F.floor((F.col("rank") - 1) / depth).alias("page"))
-    members = pages.union(windows.where("eligible").select("cell", "id", F.lit(0)))
-    return _pools(visits, members.groupBy("cell", "page").agg(F.sort_array(F.collect_list("id")).alias("members")))
-
-
-def _hop_pools(lists: DataFrame) -> DataFrame:
-    visits = lists.select(F.explode("hops").alias("cell"), "id")
-    return _pools(visits, lists.select("id", "targets").toDF("cell", "members"))
+def _probe_neighbours(vectors: DataFrame, kernel: Kernel, depth: int, floor: float, tile_size: int) -> DataFrame:
+    """``id``, ``target`` and ``score`` of the exact neighbours of up to ``PROBES`` vectors, which are drawn by hash."""
+    probes = vectors.select("id", F.lit(0).alias("cell")).orderBy(F.xxhash64("id")).limit(PROBES)
+    everyone = vectors.where("eligible").select("id", F.lit(0).alias("cell"))
+    plain = vectors.drop("fingerprint", "eligible")
+    queries = plain.withColumns({"depth": F.lit(depth), "floor": F.lit(floor), "excluded": F.array("id")})
+    found = search_cells(checkpoint(probes), everyone, queries, plain, kernel, tile_size)
+    return checkpoint(top_n(found, ["id"], best_first("score", then="target"), depth).drop("rank"))
 
 
 def _improved(
@@ -125,7 +128,7 @@ def _improved(
     width: int,
     floor: float,
     sizes: TaskSizes,
-    effort: Effort,
+    compare: Callable[..., pa.Table],
 ) -> DataFrame:
     """The lists after the pools have met. Pools are dealt into tiles by the measured size of their vectors."""
     spark, named = pools.sparkSession, F.explode(F.concat("visitors", "members")).alias("id")
@@ -139,7 +142,7 @@ def _improved(
         last = lists.select("id", F.get("scores", width - 1).alias("last"))
         floored = floored.join(last, "id", "left").withColumn("floor", F.coalesce("last", "floor")).drop("last")
     needed = pools.select("tile", named).distinct().join(floored, "id")
-    offers = run_tiles(pools, needed, partial(compare_pools, width=width, effort=effort), OFFERS, tiles)
+    offers = run_tiles(pools, needed, partial(compare, width=width), OFFERS, tiles)
 
     # A row is offered a few lists' worth of matches in a round, and from any one tile no more than one.
     homes = part_count(spark, rows * width * _HOPS, _SMALLEST_TILE, max(sizes.ratings, _SMALLEST_TILE))

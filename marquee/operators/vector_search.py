@@ -12,10 +12,9 @@ from marquee.config import DEFAULTS, TASK_SIZES, TaskSizes
 from marquee.functions.scores import TIE_MARGIN, best_first, length, rounded
 from marquee.functions.text import once
 from marquee.kernels.effort import UNCOUNTED, Effort
-from marquee.kernels.hashing import nearest_directions
-from marquee.kernels.search import bounded_matches, dense_matches
-from marquee.operators.hashed_search import approximate_matches
+from marquee.kernels.search import bounded_matches
 from marquee.operators.joins import skew_join
+from marquee.operators.neighbour_descent import DENSE, descend
 from marquee.operators.ordering import number_rows, top_n
 from marquee.operators.tiles import NO_FLOOR, search_cells, search_shard
 from marquee.runtime import checkpoint
@@ -97,11 +96,16 @@ def _further_visits(queries: DataFrame, found: DataFrame, shelves: DataFrame, st
 
 
 def latent_similarity(
-    factors: DataFrame, k: int = 10, sizes: TaskSizes = TASK_SIZES, recall: float = DEFAULTS.recall
+    factors: DataFrame,
+    k: int = 10,
+    sizes: TaskSizes = TASK_SIZES,
+    recall: float = DEFAULTS.recall,
+    effort: Effort = UNCOUNTED,
 ) -> DataFrame:
     """Each movie's ``k`` most similar movies by the cosine of loadings times singular values.
 
-    The search is approximate, and finds about the share ``recall`` of the true ones in a catalog of any size.
+    The search is neighbour descent in a catalog of any size. It finds about the share ``recall`` of the true ones, and
+    every list is full, or holds all other movies.
     """
     scaled = factors.select("movie_id", F.zip_with("loadings", "singular_values", lambda a, b: a * b).alias("vector"))
     direction = F.transform("vector", lambda value: F.zeroifnull(F.try_divide(value, "length")))
@@ -112,7 +116,7 @@ def latent_similarity(
     # Movies of one direction tie with everything, so only their lowest ids can be anyone's neighbour.
     lowest = top_n(units.drop("vector"), ["fingerprint"], ["id"], k + 1).select("id", F.lit(True).alias("eligible"))
     vectors = checkpoint(units.join(lowest, "id", "left").fillna({"eligible": False}))
-    pairs = approximate_matches(vectors, dense_matches, nearest_directions, k, NO_FLOOR, recall, sizes.vectors)
+    pairs = descend(vectors, k, NO_FLOOR, recall, sizes, effort, DENSE)
     nearest = top_n(pairs, ["id"], best_first("score", then="target"), k)
     listed = nearest.select("id", "rank", "target", rounded("score"))
     return listed.toDF("movie_id", "rank", "neighbour_id", "similarity")

@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from marquee.kernels.dense import dense_products, pack_vectors
 from marquee.kernels.descent import compare_pools, merge_offers
 from marquee.kernels.effort import UNCOUNTED
 from marquee.kernels.prefixes import prefix_matches, suffix_matches
@@ -156,6 +157,16 @@ def test_pools_offer_each_pair_to_both_of_its_rows(seed, rows, width):
     assert found == best(units @ units.T, allowed, width)
 
 
+@examples
+@given(seeds, st.integers(1, 60), st.integers(0, 7), st.integers(0, 3000))
+def test_packed_dense_rows_give_the_products_of_chosen_pairs(seed, rows, width, pairs):
+    random = np.random.default_rng(seed)
+    matrix, (ours, theirs) = random.normal(size=(rows, width)), random.integers(rows, size=(2, pairs))
+    vectors = pa.array(matrix.tolist(), pa.list_(pa.float64()))
+    packed = pa.chunked_array([pack_vectors(vectors[: rows // 2]), pack_vectors(vectors[rows // 2 :])])
+    assert np.allclose(dense_products(packed, ours, theirs), (matrix @ matrix.T)[ours, theirs])
+
+
 def test_a_list_follows_each_neighbour_once_and_the_best_first():
     kept = {"id": 5, "targets": [1, 2], "scores": [0.9, 0.2], "followed": [True, False]}
     offered = {"id": 5, "targets": [1, 4, 3], "scores": [0.9, 0.5, 0.5], "followed": [False] * 3}
