@@ -30,7 +30,7 @@ from marquee.kernels.descent import LISTS, OFFERS, Products, compare_pools, merg
 from marquee.kernels.effort import UNCOUNTED, Effort
 from marquee.kernels.search import dense_matches, feature_matches
 from marquee.kernels.sparse import pack_features, sparse_products
-from marquee.operators.neighbour_pools import dense_seeds, hop_pools, sparse_seeds
+from marquee.operators.neighbour_pools import deal_pools, dense_seeds, everyone_named, hop_pools, sparse_seeds
 from marquee.operators.ordering import top_n
 from marquee.operators.tiles import Kernel, part_of, run_tiles, search_cells
 from marquee.runtime import checkpoint, concurrently, part_count, task_count
@@ -40,8 +40,6 @@ PROBES = 512
 
 # How many neighbours a row visits in each round.
 _HOPS = 12
-# Beside its entries, a row in a pool takes about the memory of this many more, for the pairs that it is in.
-_ROW_OVERHEAD = 16
 _SMALLEST_TILE = 100_000
 # A round has stalled unless it multiplies the odds of finding a true neighbour by this much.
 _PROGRESS = 1.25
@@ -97,7 +95,7 @@ def descend(
     lists, scale, before = None, 1, 0.0
     for rounds in count(1):
         width = max(depth, space.shortest_list) * scale
-        lists = _improved(lists, pools, packed, width, floor, sizes, compare)
+        lists = _improved(lists, pools, packed, rows, width, floor, sizes, compare)
         found, error = _recall(lists, truth)
         _LOG.info("%d rows, round %d: lists of %d have recall %.3f", rows, rounds, width, found)
         if found - _STANDARD_ERRORS * error >= recall:
@@ -125,27 +123,25 @@ def _improved(
     lists: DataFrame | None,
     pools: DataFrame,
     packed: DataFrame,
+    rows: int,
     width: int,
     floor: float,
     sizes: TaskSizes,
     compare: Callable[..., pa.Table],
 ) -> DataFrame:
-    """The lists after the pools have met. Pools are dealt into tiles by the measured size of their vectors."""
-    spark, named = pools.sparkSession, F.explode(F.concat("visitors", "members")).alias("id")
-    copies = pools.select(named).groupBy("id").count().join(packed.select("id", "size"), "id")
-    rows, load = copies.agg(F.count("*"), F.sum(F.col("count") * (F.col("size") + _ROW_OVERHEAD))).first()
-    tiles = part_count(spark, load or 0, _SMALLEST_TILE, max(sizes.ratings, _SMALLEST_TILE))
-    pools = pools.select(part_of("pool", tiles).alias("tile"), "visitors", "members")
+    """The lists of all ``rows`` after the pools have met."""
+    spark, bounds = pools.sparkSession, (_SMALLEST_TILE, max(sizes.ratings, _SMALLEST_TILE))
+    pools, tiles = deal_pools(pools, packed.select("id", "size"), *bounds)
 
     floored = packed.drop("size").withColumn("floor", F.lit(floor))
     if lists is not None:
         last = lists.select("id", F.get("scores", width - 1).alias("last"))
         floored = floored.join(last, "id", "left").withColumn("floor", F.coalesce("last", "floor")).drop("last")
-    needed = pools.select("tile", named).distinct().join(floored, "id")
+    needed = pools.select("tile", everyone_named()).distinct().join(floored, "id")
     offers = run_tiles(pools, needed, partial(compare, width=width), OFFERS, tiles)
 
     # A row is offered a few lists' worth of matches in a round, and from any one tile no more than one.
-    homes = part_count(spark, rows * width * _HOPS, _SMALLEST_TILE, max(sizes.ratings, _SMALLEST_TILE))
+    homes = part_count(spark, rows * width * _HOPS, *bounds)
     offers = offers if lists is None else offers.union(lists.drop("hops"))
     dealt = offers.withColumn("home", part_of("id", homes)).repartitionById(min(homes, task_count(spark)), "home")
     return checkpoint(dealt.groupBy("home").applyInArrow(lambda some: merge_offers(some, width, _HOPS), LISTS))

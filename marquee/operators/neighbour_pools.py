@@ -18,12 +18,16 @@ from marquee.kernels.hashing import Hasher, nearest_directions, sampled_features
 from marquee.operators.joins import skew_join
 from marquee.operators.ordering import running, top_n
 from marquee.operators.tiles import part_of
-from marquee.runtime import checkpoint
+from marquee.runtime import checkpoint, part_count
 
 _TABLES, _WINDOW = 4, 32
 # How many of its features a sparse row visits.
 _FEATURES = 8
 _VISITORS_PER_POOL = 256
+# Beside its entries, a row in a pool takes about the memory of this many more, for the pairs that it is in.
+_ROW_OVERHEAD = 16
+# A tile is made of at least about this many bundles of pools, so that chance evens the tiles out.
+_BUNDLES_PER_TILE = 16
 
 
 def _hash_places(vectors: DataFrame, hasher: Hasher, tables: int) -> DataFrame:
@@ -79,3 +83,28 @@ def hop_pools(lists: DataFrame) -> DataFrame:
     """Every row with the list of each of its ``hops``."""
     visits = lists.select(F.explode("hops").alias("cell"), "id")
     return _pools(visits, lists.select("id", "targets").toDF("cell", "members"))
+
+
+def everyone_named() -> Column:
+    """A row for the ``id`` of each visitor and member of a pool."""
+    return F.explode(F.concat("visitors", "members")).alias("id")
+
+
+def deal_pools(pools: DataFrame, sizes: DataFrame, smallest: int, largest: int) -> tuple[DataFrame, int]:
+    """The pools with their ``tile``, and the number of tiles, which the ``size`` of each ``id`` in them decides.
+
+    Pools whose members have the same min-hash are kin. They overlap, so in one tile their vectors travel once and their
+    common pairs are scored once. Kin that are too heavy for one bundle, as those around a hub, are split.
+    """
+    pools = pools.withColumn("kin", F.array_min(F.transform("members", lambda member: F.xxhash64(member))))
+    uses = pools.select("kin", everyone_named()).groupBy("kin", "id").count()
+    load = F.sum(F.col("count") * (F.col("size") + _ROW_OVERHEAD)).alias("load")
+    loads = checkpoint(skew_join(uses, sizes, ["id"]).groupBy("kin").agg(load))
+    total = loads.agg(F.sum("load")).first()[0] or 0
+    tiles = part_count(pools.sparkSession, total, smallest, largest)
+
+    bundle = total // (tiles * _BUNDLES_PER_TILE) + 1
+    heavy = loads.where(F.col("load") > bundle).select("kin", F.ceil(F.col("load") / bundle).alias("bundles"))
+    split = skew_join(pools, heavy, ["kin"], "left", salt_by="pool")
+    bundled = split.withColumn("bundle", F.xxhash64("kin", part_of("pool", F.coalesce("bundles", F.lit(1)))))
+    return bundled.select(part_of("bundle", tiles).alias("tile"), "visitors", "members"), tiles

@@ -11,6 +11,7 @@ import pytest
 from marquee.config import APPROXIMATE, TASK_SIZES, Settings, TaskSizes
 from marquee.kernels.effort import Effort
 from marquee.operators.content_similarity import content_similarity
+from marquee.operators.neighbour_pools import deal_pools
 from marquee.operators.rating_similarity import nearest_rows, update_nearest_rows
 from marquee.operators.ratings import PAIR
 from marquee.operators.vector_search import best_unseen
@@ -57,6 +58,20 @@ def test_descent_with_a_third_of_all_rows_equal(spark):
     assert effort.pairs / len(matrix) < 1000
 
 
+@pytest.mark.parametrize("one_list_for_all", [False, True])
+def test_overlapping_pools_share_a_tile_and_a_hub_does_not_fill_one(spark, one_list_for_all):
+    random, firsts = np.random.default_rng(3), np.arange(4000) // 100 * 100
+    visitors, members = ([first + random.choice(100, size, replace=False) for first in firsts] for size in (12, 40))
+    members = [members[0]] * 4000 if one_list_for_all else members
+    pools = spark.createDataFrame(pa.table({"pool": range(4000), "visitors": visitors, "members": members}))
+    dealt, tiles = deal_pools(pools, spark.range(4000).selectExpr("id", "34 AS size"), 1000, 200_000)
+    rows = dealt.toArrow().to_pylist()
+    assert sorted(row["visitors"] for row in rows) == sorted(some.tolist() for some in visitors)
+    assert tiles == 52 and np.bincount([row["tile"] for row in rows]).max() < 2 * 4000 / tiles
+    # Dealt at random, a vector of the overlapping pools would travel to about 32 tiles.
+    assert len({(row["tile"], each) for row in rows for each in row["visitors"] + row["members"]}) < 24 * 4000
+
+
 def test_blockbusters_do_not_make_exact_search_quadratic(spark):
     def effort_for(users: int) -> Effort:
         matrix, effort = planted_tastes(users, users // 100, movies=20, rated=6, blockbusters=2), Effort(spark)
