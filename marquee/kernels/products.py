@@ -1,20 +1,31 @@
-"""Products of a block of a sparse matrix with dense vectors. A block lists its ``cells`` in a single row."""
+"""Products of a block of a sparse matrix with dense vectors.
+
+Vectors travel in *bundles*: the ``ids`` of all that go the same way, and one binary with their ``values`` in one *slab*
+of coordinates, which begins at ``first``.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import isqrt
+from math import ceil, isqrt
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from marquee.kernels.arrays import noise, to_matrix, to_vectors, unnest
+from marquee.kernels.arrays import noise, runs, to_matrix, to_vectors, unnest
 
-PARTIAL_VECTORS = "id bigint, block int, vector array<double>"
+PIECES = """
+    block int, whole boolean, piece int, users array<bigint>, sizes array<bigint>, movies array<bigint>,
+    columns binary, values binary
+"""
+VECTORS = "id bigint, vector array<double>"
 ROUTED_VECTORS = "id bigint, blocks array<int>, vector array<double>"
+BUNDLES = "tile int, first int, values binary, ids array<bigint>, copies array<bigint>"
+PARTIAL_BUNDLES = "tile int, first int, values binary, ids array<bigint>, block int"
 
 _CELLS_AT_ONCE = 4096
+_CELLS_PER_PIECE = 2**15
 
 
 class Objective(NamedTuple):
@@ -29,86 +40,179 @@ class Objective(NamedTuple):
     gram: np.ndarray | float = 0.0
 
 
-def _stacked(order: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Some groups of one size at a time, with a row of cells for each, so that they make one batched matrix product."""
-    starts = np.cumsum(sizes) - sizes
-    for size in np.unique(sizes):
-        alike = np.flatnonzero(sizes == size)
-        for part in np.array_split(alike, min(len(alike), 1 + len(alike) * size // _CELLS_AT_ONCE)):
-            yield part, order[starts[part, None] + np.arange(size)]
-
-
-def _weighted_sums(
-    groups: np.ndarray, weights: np.ndarray, matrix: np.ndarray, rows: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct groups and, for each, the sum of ``weight * matrix[row]`` over its cells."""
-    order = np.lexsort((rows, groups))
-    ids, sizes = np.unique(groups[order], return_counts=True)
-    sums = np.empty((len(ids), matrix.shape[1]))
-    for part, cells in _stacked(order, sizes):
-        sums[part] = (weights[cells][:, None, :] @ matrix[rows[cells]])[:, 0]
-    return ids, sums
-
-
-def _positions(vectors: pa.Table, wanted: np.ndarray) -> np.ndarray:
-    ids = vectors["id"].to_numpy()
-    order = np.argsort(ids)
-    return order[np.searchsorted(ids[order], wanted)]
-
-
-def _partial_vectors(block: pa.Table, ids: np.ndarray, matrix: np.ndarray) -> pa.Table:
-    return pa.table({"id": ids, "block": pa.repeat(block["tile"][0], len(ids)), "vector": to_vectors(matrix)})
+def pack_block(cells: pa.Table) -> pa.Table:
+    """The cells of one ``tile`` as compressed sparse rows, cut into pieces that make rows of a handy size."""
+    cells = cells.sort_by([("user_id", "ascending"), ("movie_id", "ascending")])
+    users, sizes = np.unique(cells["user_id"].to_numpy(), return_counts=True)
+    movies, count = cells["movie_id"].combine_chunks().dictionary_encode(), ceil(len(cells) / _CELLS_PER_PIECE)
+    lists = {"users": users, "sizes": sizes, "movies": movies.dictionary.to_numpy()}
+    binaries = {"columns": movies.indices.to_numpy(), "values": cells["rating"].to_numpy()}
+
+    def bounds(array: np.ndarray) -> np.ndarray:
+        return (np.arange(count + 1) * len(array) // count).astype(np.int32)
+
+    return pa.table(
+        {
+            "block": pa.repeat(cells["tile"][0], count),
+            "whole": pa.repeat(cells["whole"][0], count),
+            "piece": np.arange(count, dtype=np.int32),
+            **{name: pa.ListArray.from_arrays(bounds(array), array) for name, array in lists.items()},
+            **{name: _binaries(bounds(array), array) for name, array in binaries.items()},
+        }
+    )
+
+
+def _binaries(bounds: np.ndarray, rows: np.ndarray) -> pa.Array:
+    offsets, data = (bounds * rows[0].nbytes).astype(np.int32), np.ascontiguousarray(rows)
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
+class _Block:
+    """The pieces of one block put together. A cell's row and column are places among its ``users`` and ``movies``."""
+
+    def __init__(self, pieces: pa.Table) -> None:
+        order = np.argsort(pieces["piece"].to_numpy())
+        self.number, self.whole = pieces["block"][0], pieces["whole"][0].as_py()
+        self.users, self.sizes, self.movies = (
+            np.concatenate([pieces[name][piece].values.to_numpy() for piece in order])
+            for name in ("users", "sizes", "movies")
+        )
+        self.columns, self.values = (
+            np.concatenate([np.frombuffer(pieces[name][piece].as_buffer(), stored) for piece in order], dtype=used)
+            for name, stored, used in (("columns", np.int32, np.intp), ("values", float, float))
+        )
+        self.rows, self.starts = np.repeat(np.arange(len(self.users)), self.sizes), np.cumsum(self.sizes) - self.sizes
+        self._terms = np.empty(len(self.values))
+
+    def times(self, coordinate: np.ndarray, transposed: bool = False) -> np.ndarray:
+        """The block times one number per movie, or its transpose times one per user."""
+        terms = coordinate.take(self.rows if transposed else self.columns, out=self._terms, mode="clip")
+        terms *= self.values
+        return np.bincount(self.columns, terms) if transposed else np.add.reduceat(terms, self.starts)
+
+
+def _slab(number: int, slabs: int, width: int) -> range:
+    return range(-(-number * width // slabs), -(-(number + 1) * width // slabs))
+
+
+def _bundles(tiles: np.ndarray, first: int, matrix: np.ndarray, **lists: np.ndarray) -> pa.Table:
+    """The rows of a matrix, with what the ``lists`` say about each, in one bundle per tile."""
+    order = np.argsort(tiles, kind="stable")
+    distinct, sizes = np.unique(tiles, return_counts=True)
+    bounds = np.append(0, np.cumsum(sizes)).astype(np.int32)
+    return pa.table(
+        {
+            "tile": distinct.astype(np.int32),
+            "first": np.full(len(distinct), first, np.int32),
+            "values": _binaries(bounds, matrix[order]),
+            **{name: pa.ListArray.from_arrays(bounds, values[order]) for name, values in lists.items()},
+        }
+    )
+
+
+def _unbundled(bundles: pa.Table, owners: np.ndarray) -> list[tuple[slice, np.ndarray]]:
+    """For each bundle, which of all the ids are its own, and their matrix. ``owners`` has the bundle of each id."""
+    return [
+        (part, np.frombuffer(values.as_buffer()).reshape(part.stop - part.start, -1))
+        for part, values in zip(runs(owners), bundles["values"])
+    ]
+
+
+def _laid_out(bundles: pa.Table, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A column with the vector of each wanted id, and how many blocks got it. Both are 0 where none came."""
+    (owners, ids), order = unnest(bundles, "ids"), np.argsort(wanted)
+    places, parts = order[np.searchsorted(wanted[order], ids)], _unbundled(bundles, owners)
+    coordinates, copies = np.zeros((parts[0][1].shape[1], len(wanted))), np.zeros(len(wanted))
+    copies[places] = unnest(bundles, "copies")[1]
+    for part, matrix in parts:
+        coordinates[:, places[part]] = matrix.T
+    return coordinates, copies
+
+
+def _partial_bundles(block: _Block, ids: np.ndarray, first: int, matrix: np.ndarray, homes: int) -> pa.Table:
+    """A block's share of some sums, each on its way to the one of ``homes`` tiles that adds up that id."""
+    tiles = ((noise(ids, 1)[:, 0] + 1) / 2 * homes).astype(np.int32) % homes
+    bundles = _bundles(tiles, first, matrix, ids=ids)
+    return bundles.append_column("block", pa.repeat(block.number, len(bundles)))
+
+
+def bundle_vectors(
+    batches: Iterator[pa.RecordBatch], slabs: int, rotation: np.ndarray | None
+) -> Iterator[pa.RecordBatch]:
+    """Each slab of every ``vector``, rotated first if need be, for that slab's tile in each of its ``blocks``."""
+    for batch in batches:
+        matrix = to_matrix(batch) if rotation is None else to_matrix(batch) @ rotation
+        rows, blocks = unnest(batch, "blocks")
+        lists = {"ids": batch["id"].to_numpy()[rows], "copies": np.bincount(rows)[rows]}
+        for number in range(slabs):
+            if slab := _slab(number, slabs, matrix.shape[1]):
+                values = matrix[rows, slab.start : slab.stop]
+                yield from _bundles(blocks * slabs + number, slab.start, values, **lists).to_batches()
 
 
-def random_product(block: pa.Table, width: int) -> pa.Table:
-    """The transposed block times a pseudo-random matrix, which is the same however the blocks are cut."""
-    _, rows, columns, values, _ = unnest(block, "cells")
-    ids, numbers = np.unique(rows, return_inverse=True)
-    return _partial_vectors(block, *_weighted_sums(columns, values, noise(ids, width), numbers))
+def random_product(pieces: pa.Table, width: int, slabs: int, homes: int) -> pa.Table:
+    """The transposed block times a slab of a pseudo-random matrix, which is the same however the blocks are cut."""
+    block, slab = _Block(pieces), _slab(pieces["tile"][0].as_py() % slabs, slabs, width)
+    sums = np.empty((len(slab), len(block.movies)))
+    for row, place in zip(sums, slab):
+        row[:] = block.times(noise(block.users * width + place, 1)[:, 0], transposed=True)
+    return _partial_bundles(block, block.movies, slab.start, sums.T, homes)
 
 
-def block_product(block: pa.Table, vectors: pa.Table, transposed: bool) -> pa.Table:
+def block_product(pieces: pa.Table, bundles: pa.Table, transposed: bool, homes: int) -> pa.Table:
     """The block, or its transpose, times the given vectors. Cells without a vector add nothing."""
-    _, rows, columns, values, _ = unnest(block, "cells")
-    outputs, inputs = (columns, rows) if transposed else (rows, columns)
-    known = np.isin(inputs, vectors["id"].to_numpy())
-    ids, sums = _weighted_sums(outputs[known], values[known], to_matrix(vectors), _positions(vectors, inputs[known]))
-    return _partial_vectors(block, ids, sums)
+    block = _Block(pieces)
+    sides = (block.users, block.rows), (block.movies, block.columns)
+    (inputs, read), (outputs, written) = sides if transposed else sides[::-1]
+    coordinates, copies = _laid_out(bundles, inputs)
+    reached = np.flatnonzero(np.bincount(written, copies[read]))
+    sums = np.empty((len(coordinates), len(reached)))
+    for row, coordinate in zip(sums, coordinates):
+        row[:] = block.times(coordinate, transposed)[reached]
+    return _partial_bundles(block, outputs[reached], bundles["first"][0].as_py(), sums.T, homes)
 
 
-def gram_product(block: pa.Table, vectors: pa.Table, rotation: np.ndarray, shift: float) -> pa.Table:
-    """The block's share of ``(A'A - shift) X rotation``, over the rows that it holds whole.
+def gram_product(pieces: pa.Table, bundles: pa.Table, shift: float, homes: int) -> pa.Table:
+    """The block's share of ``(A'A - shift) X``. One that does not hold its rows whole has only a share of the shift.
 
     Each vector says in ``copies`` how many blocks have it, and each of those takes on that part of the shift.
     """
-    _, rows, columns, values, whole = unnest(block, "cells")
-    rows, columns, values = rows[whole], _positions(vectors, columns[whole]), values[whole]
-    basis = to_matrix(vectors) @ rotation
-    row_ids, projected = _weighted_sums(rows, values, basis, columns)
-    touched, sums = _weighted_sums(columns, values, projected, np.searchsorted(row_ids, rows))
-    basis *= -shift / vectors["copies"].to_numpy()[:, None]
-    basis[touched] += sums
-    return _partial_vectors(block, vectors["id"].to_numpy(), basis)
+    block = _Block(pieces)
+    coordinates, copies = _laid_out(bundles, block.movies)
+    shares = shift / copies
+    for coordinate in coordinates:
+        product = block.times(block.times(coordinate), transposed=True) if block.whole else 0.0
+        coordinate[:] = product - shares * coordinate
+    return _partial_bundles(block, block.movies, bundles["first"][0].as_py(), coordinates.T, homes)
+
+
+def _stacked(block: _Block) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Some rows of one size at a time, with the cells of each, so that they make one batched matrix product."""
+    for size in np.unique(block.sizes):
+        alike = np.flatnonzero(block.sizes == size)
+        for part in np.array_split(alike, min(len(alike), 1 + len(alike) * size // _CELLS_AT_ONCE)):
+            yield part, block.starts[part, None] + np.arange(size)
 
 
 def _solutions(equations: np.ndarray, objective: Objective) -> np.ndarray:
     return np.linalg.solve(equations[:, :, :-1] + objective.gram, equations[:, :, -1:])[:, :, 0]
 
 
-def least_squares(block: pa.Table, vectors: pa.Table, objective: Objective, solved: bool) -> pa.Table:
-    """For each row of the block, its best vector if ``solved``, or else its normal equations, flattened for summing."""
-    _, rows, columns, values, _ = unnest(block, "cells")
-    basis, columns = to_matrix(vectors), _positions(vectors, columns)
+def least_squares(pieces: pa.Table, bundles: pa.Table, objective: Objective, homes: int) -> pa.Table:
+    """For each row its best vector if the block holds it whole, or else its normal equations, flattened for summing."""
+    block = _Block(pieces)
+    basis, values = np.ascontiguousarray(_laid_out(bundles, block.movies)[0].T), block.values
     weights = np.ones(len(values)) if objective.confidence is None else objective.confidence * values
-    targets = values if objective.confidence is None else 1 + weights
-    (ids, sizes), width = np.unique(rows, return_counts=True), basis.shape[1]
-    results = np.empty((len(ids), width if solved else width * (width + 1)))
-    for part, cells in _stacked(np.lexsort((columns, rows)), sizes):
-        known = basis[columns[cells]]
+    targets, width = values if objective.confidence is None else 1 + weights, basis.shape[1]
+    results = np.empty((len(block.users), width if block.whole else width * (width + 1)))
+    for part, cells in _stacked(block):
+        known = basis[block.columns[cells]]
         equations = known.mT @ np.dstack([known * weights[cells, None], targets[cells]])
         equations += objective.regularization * cells.shape[1] * np.eye(width, width + 1)
-        results[part] = _solutions(equations, objective) if solved else equations.reshape(len(part), -1)
-    return _partial_vectors(block, ids, results)
+        results[part] = _solutions(equations, objective) if block.whole else equations.reshape(len(part), -1)
+    if block.whole:
+        return pa.table({"id": block.users, "vector": to_vectors(results)})
+    return _partial_bundles(block, block.users, 0, results, homes)
 
 
 def solve(batches: Iterator[pa.RecordBatch], objective: Objective) -> Iterator[pa.RecordBatch]:
@@ -120,11 +224,15 @@ def solve(batches: Iterator[pa.RecordBatch], objective: Objective) -> Iterator[p
 
 
 def sum_vectors(partials: pa.Table) -> pa.Table:
-    """Add up partial vectors by id, and note the blocks that they came from."""
-    ids, blocks = partials["id"].to_numpy(), partials["block"].to_numpy()
-    distinct, sums = _weighted_sums(ids, np.ones(len(ids)), to_matrix(partials), np.arange(len(ids)))
+    """Add up partial bundles to one vector per id, and note the blocks that they came from."""
+    partials = partials.sort_by([("block", "ascending"), ("first", "ascending")])
+    (bundles, ids), blocks, firsts = unnest(partials, "ids"), partials["block"].to_numpy(), partials["first"].to_numpy()
+    (distinct, numbers), parts = np.unique(ids, return_inverse=True), _unbundled(partials, bundles)
+    sums = np.zeros((len(distinct), firsts[-1] + parts[-1][1].shape[1]))
+    for first, (part, matrix) in zip(firsts, parts):
+        sums[numbers[part], first : first + matrix.shape[1]] += matrix
     span = int(blocks.max()) + 1
-    owners, sources = np.divmod(np.unique(np.searchsorted(distinct, ids) * span + blocks), span)
+    owners, sources = np.divmod(np.unique((numbers * span + blocks[bundles])[firsts[bundles] == 0]), span)
     offsets = np.searchsorted(owners, np.arange(len(distinct) + 1)).astype(np.int32)
     routes = pa.ListArray.from_arrays(offsets, sources.astype(np.int32))
     return pa.table({"id": distinct, "blocks": routes, "vector": to_vectors(sums)})

@@ -7,17 +7,19 @@ square matrices about twice as wide as the number of factors ever leave the exec
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Callable
+from functools import cached_property, partial
 from itertools import pairwise
 from math import ceil
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from marquee.config import DEFAULTS, TASK_SIZES, TaskSizes
 from marquee.kernels import products
-from marquee.operators.tiles import Kernel, part_of, run_tiles
+from marquee.operators.tiles import part_of, run_tiles
 from marquee.runtime import checkpoint, concurrently, part_count, task_count
 
 FACTORS = "movie_id bigint, loadings array<double>, singular_values array<double>"
@@ -27,6 +29,8 @@ _MAX_PASSES = 30
 _USUAL_SHRINKING, _SLOWEST_SHRINKING = 0.6, 0.9
 _DITHER = 1e-3 / 2**63
 _SMALLEST_BLOCK = 20_000
+# Where vectors are cut into slabs: the ratings in a block and the numbers in a slab, per rating of ``TaskSizes.block``.
+_BLOCK_GROWTH, _SLAB_NUMBERS = 20, 40
 _FAN_IN = 64
 # A direction this much weaker than the strongest is rounding noise, not part of the matrix's rank.
 _NOISE = 1e-12
@@ -37,97 +41,112 @@ class BlockMatrix:
 
     It is made of ratings with their user's ``rating_count``. A user's ratings stay in one block unless they are
     too many for it. A block is sent only the vectors that it needs, and adds up its products before any shuffle.
+
+    A vector weighs as much as a hundred ratings, and small blocks need one for every other rating. So given the
+    ``width`` of the vectors, blocks are few and large, and a task multiplies one with a *slab* of the coordinates.
+    ``fit_rows`` needs whole vectors, and so a matrix without a ``width``.
     """
 
-    def __init__(self, cells: DataFrame, sizes: TaskSizes = TASK_SIZES) -> None:
+    def __init__(self, cells: DataFrame, sizes: TaskSizes = TASK_SIZES, width: int | None = None) -> None:
         spark = cells.sparkSession
         shape = cells.agg(F.count("*"), F.max("rating_count"), F.approx_count_distinct("movie_id"))
         self.size, longest, movies = shape.first()
         self._has_split_rows = (longest or 0) > sizes.block
         # What fills a task is the vectors of its movies. With few movies, larger blocks fit and fewer copies travel.
         capacity = sizes.block if movies > sizes.block else 4 * sizes.block
-        self._count = part_count(spark, self.size, _SMALLEST_BLOCK, capacity)
-        self.tasks = min(self._count, task_count(spark))
-
-        pieces = F.ceil(F.col("rating_count") / sizes.block)
-        block = (part_of("user_id", self._count) + part_of("movie_id", pieces)) % self._count
-        dealt = cells.select(block.alias("tile"), "user_id", "movie_id", "rating", (pieces == 1).alias("whole"))
-        packed = F.collect_list(F.struct("user_id", "movie_id", "rating", "whole")).alias("cells")
-        self._blocks = checkpoint(self._by_tile(dealt).agg(packed))
+        self._homes = part_count(spark, self.size, _SMALLEST_BLOCK, capacity)
+        self.tasks = min(self._homes, task_count(spark))
+        count = self._homes if width is None else self.size // (_BLOCK_GROWTH * sizes.block) + 1
+
+        # The users that are spread out have blocks of their own, after the others.
+        self._count, pieces = 2 * count if self._has_split_rows else count, F.ceil(F.col("rating_count") / sizes.block)
+        block = (part_of("user_id", count) + part_of("movie_id", pieces)) % count + (pieces > 1).cast("int") * count
+        typed = F.col("user_id").cast("bigint"), F.col("movie_id").cast("bigint"), F.col("rating").cast("double")
+        dealt = cells.select(block.alias("tile"), *typed, (pieces == 1).alias("whole"))
+        self._blocks = checkpoint(_by_tile(dealt, self._count).applyInArrow(products.pack_block, products.PIECES))
+
+        self._slabs = 1
+        if width is not None:
+            if count > 1:
+                held = self._blocks.groupBy("block").agg(F.sum(F.size("movies")).alias("movies"))
+                movies = held.agg(F.max("movies")).first()[0]
+            tiles = part_count(spark, self.size, _SMALLEST_BLOCK, _BLOCK_GROWTH * sizes.block)
+            self._slabs = min(max(ceil(tiles / count), ceil(movies * width / (_SLAB_NUMBERS * sizes.block))), width)
 
     def times(self, movie_vectors: DataFrame) -> DataFrame:
         """``A X``: for each user ``id``, the sum of rating times ``vector`` over the movies that have one."""
         kernel = partial(products.block_product, transposed=False)
-        return self._sum(self._apply_to_needed(self._blocks, movie_vectors, kernel)).drop("blocks")
+        routed = self.movie_routes().join(movie_vectors, "id")
+        return self._sum(self._apply(self._blocks, routed, kernel)).drop("blocks")
 
     def fit_rows(self, movie_vectors: DataFrame, objective: products.Objective) -> DataFrame:
         """For each user ``id``, the ``vector`` that meets the objective best, given those of all movies.
 
         A user spread over several blocks is solved from the sum of the blocks' normal equations.
         """
+        if self._slabs > 1:
+            raise ValueError("least squares need whole vectors, so pack the matrix without a width")
         if objective.confidence is not None:
             triangle = _triangle(movie_vectors, self.tasks)
             objective = objective._replace(gram=triangle.T @ triangle)
-
-        def fitted(whole: bool) -> DataFrame:
-            kernel = partial(products.least_squares, objective=objective, solved=whole)
-            return self._apply_to_needed(self._rows(whole), movie_vectors, kernel)
-
-        solved = fitted(whole=True).drop("block")
+        routed = self._kept_routes.join(movie_vectors, "id")
+        kernel = partial(products.least_squares, objective=objective)
+        solved = self._apply(self._blocks.where("whole"), routed, kernel, products.VECTORS)
         if self._has_split_rows:
-            summed = self._sum(fitted(whole=False))
+            summed = self._sum(self._apply(self._blocks.where("NOT whole"), routed, kernel))
             solved = solved.union(summed.mapInArrow(partial(products.solve, objective=objective), solved.schema))
         return solved
 
     def random_sketch(self, width: int) -> DataFrame:
         """``A' R`` for a fixed pseudo-random ``R``: one vector per movie, with the blocks that hold the movie."""
-        sketch = self._by_tile(self._blocks).applyInArrow(
-            lambda block: products.random_product(block, width), products.PARTIAL_VECTORS
+        slabs, homes = min(self._slabs, width), self._homes
+        sketch = _by_tile(_for_slabs(self._blocks, slabs), self._count * slabs).applyInArrow(
+            lambda pieces: products.random_product(pieces, width, slabs, homes), products.PARTIAL_BUNDLES
         )
         return self._sum(sketch)
 
     def movie_routes(self) -> DataFrame:
         """The ``id`` of every movie, with the ``blocks`` that hold it."""
-        needs = self._blocks.select("tile", F.explode(F.array_distinct("cells.movie_id")).alias("id"))
-        return needs.groupBy("id").agg(F.collect_list("tile").alias("blocks"))
+        needs = self._blocks.select("block", F.explode("movies").alias("id"))
+        return needs.groupBy("id").agg(F.collect_list("block").alias("blocks"))
 
     def refine(self, sketch: DataFrame, rotation: np.ndarray, shift: float) -> DataFrame:
         """``(A'A - shift) X rotation`` for a sketch ``X``."""
-        kernel = partial(products.gram_product, rotation=rotation, shift=shift)
-        partials = self._apply(self._blocks, _to_blocks(sketch), kernel)
+        partials = self._apply(self._blocks, sketch, partial(products.gram_product, shift=shift), rotation=rotation)
         if self._has_split_rows:
             # A user spread over several blocks needs a sum between the two multiplications.
-            split = self._rows(whole=False)
-            users = self._sum(self._apply(split, _to_blocks(sketch), partial(products.block_product, transposed=False)))
-            users = checkpoint(_rotate(users, rotation))
-            back = self._apply(split, _to_blocks(users), partial(products.block_product, transposed=True))
+            split = self._blocks.where("NOT whole")
+            users = self._apply(split, sketch, partial(products.block_product, transposed=False), rotation=rotation)
+            back = self._apply(split, checkpoint(self._sum(users)), partial(products.block_product, transposed=True))
             partials = partials.unionByName(back)
         return self._sum(partials)
 
-    def _rows(self, whole: bool) -> DataFrame:
-        """The blocks with only the users that they hold whole, or only the others."""
-        if whole and not self._has_split_rows:
-            return self._blocks
-        some = self._blocks.withColumn("cells", F.filter("cells", lambda cell: cell["whole"] == whole))
-        return some.where(F.size("cells") > 0)
+    @cached_property
+    def _kept_routes(self) -> DataFrame:
+        return checkpoint(self.movie_routes())
+
+    def _apply(
+        self,
+        blocks: DataFrame,
+        routed: DataFrame,
+        kernel: Callable[..., pa.Table],
+        schema: str = products.PARTIAL_BUNDLES,
+        rotation: np.ndarray | None = None,
+    ) -> DataFrame:
+        bundle = partial(products.bundle_vectors, slabs=self._slabs, rotation=rotation)
+        sides = _for_slabs(blocks, self._slabs), routed.mapInArrow(bundle, products.BUNDLES)
+        return run_tiles(*sides, partial(kernel, homes=self._homes), schema, self._count * self._slabs)
 
-    def _apply_to_needed(self, blocks: DataFrame, movie_vectors: DataFrame, kernel: Kernel) -> DataFrame:
-        needs = blocks.select("tile", F.explode(F.array_distinct("cells.movie_id")).alias("id"))
-        return self._apply(blocks, needs.join(movie_vectors, "id"), kernel)
-
-    def _by_tile(self, rows: DataFrame) -> GroupedData:
-        return rows.repartitionById(self.tasks, "tile").groupBy("tile")
+    def _sum(self, partials: DataFrame) -> DataFrame:
+        return _by_tile(partials, self._homes).applyInArrow(products.sum_vectors, products.ROUTED_VECTORS)
 
-    def _apply(self, blocks: DataFrame, vectors: DataFrame, kernel: Kernel) -> DataFrame:
-        return run_tiles(blocks, vectors, kernel, products.PARTIAL_VECTORS, self._count)
 
-    def _sum(self, partials: DataFrame) -> DataFrame:
-        grouped = self._by_tile(partials.withColumn("tile", part_of("id", self._count)))
-        return grouped.applyInArrow(products.sum_vectors, products.ROUTED_VECTORS)
+def _by_tile(rows: DataFrame, tiles: int) -> GroupedData:
+    return rows.repartitionById(min(tiles, task_count(rows.sparkSession)), "tile").groupBy("tile")
 
 
-def _to_blocks(vectors: DataFrame) -> DataFrame:
-    return vectors.select(F.explode("blocks").alias("tile"), "id", "vector", F.size("blocks").alias("copies"))
+def _for_slabs(blocks: DataFrame, slabs: int) -> DataFrame:
+    return blocks.withColumn("tile", F.explode(F.sequence(F.col("block") * slabs, (F.col("block") + 1) * slabs - 1)))
 
 
 def _rotate(vectors: DataFrame, rotation: np.ndarray) -> DataFrame:
@@ -203,7 +222,7 @@ def fit_svd(
     on until the relative error of every singular value is estimated to be within ``tolerance``. Values that do not
     settle are an error.
     """
-    blocks = BlockMatrix(matrix, sizes)
+    blocks = BlockMatrix(matrix, sizes, _width(n_factors))
     if not blocks.size:
         return matrix.sparkSession.createDataFrame([], FACTORS)
     return _settled_factors(blocks, blocks.random_sketch(_width(n_factors)), n_factors, tolerance, warm=False)
@@ -222,7 +241,7 @@ def update_svd(
     The new components lie close to the span of the old ones and of those rows (Zha and Simon, 1999). So the iteration
     starts from the saved loadings, widened by a sketch of the changed rows alone, and usually needs half the passes.
     """
-    packings = [partial(BlockMatrix, rows, sizes) for rows in (matrix, changed_rows)]
+    packings = [partial(BlockMatrix, rows, sizes, _width(n_factors)) for rows in (matrix, changed_rows)]
     blocks, changes = concurrently(matrix.sparkSession, packings)
     saved = factors.agg(F.max(F.size("loadings"))).first()[0] or 0
     added = _width(n_factors) - saved
