@@ -21,6 +21,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 
 _SKEW_SETTING = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -43,7 +44,7 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_FOLDER_LOCK = threading.Lock()
+_FOLDER_LOCK, _CLEANUP_LOCK = threading.Lock(), threading.Lock()
 
 
 def build_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
@@ -89,9 +90,27 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive the loss of any executor."""
+    """Compute ``rows`` once into the shared folder, where they outlive the loss of any executor.
+
+    Nothing reads the shuffles that led there again, so Spark drops them at once. Left to its garbage collection, those
+    of all steps of a long job would lie on disk together.
+    """
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    return _for_one_use(rows).checkpoint()
+
+
+def _for_one_use(rows: DataFrame) -> DataFrame:
+    """A copy whose shuffle files go when its first action ends, unless whoever made the session chose otherwise."""
+    conf = rows.sparkSession.conf
+    with _CLEANUP_LOCK:
+        if conf.get(_CLEANUP_SETTING, None) is not None:
+            return rows
+        # A frame takes the setting when it is made. The caller's own frames may well be run twice.
+        conf.set(_CLEANUP_SETTING, "true")
+        try:
+            return rows.select("*")
+        finally:
+            conf.unset(_CLEANUP_SETTING)
 
 
 def core_count(spark: SparkSession) -> int:
