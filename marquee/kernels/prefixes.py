@@ -29,9 +29,10 @@ class _Block:
     """Bags of ``cells`` (id, column, weight), with the rows numbered in the order of their ids."""
 
     def __init__(self, bags: pa.Table) -> None:
-        bag, ids, columns, weights = unnest(bags, "cells")
-        self.ids, firsts, rows = np.unique(ids, return_index=True, return_inverse=True)
-        self.floors, crowded = bags["floor"].to_numpy()[bag[firsts]], bags["crowded"].to_numpy()[bag]
+        ids, columns, weights = (field.to_numpy() for field in pc.list_flatten(bags["cells"]).flatten())
+        sizes, self.ids = pc.list_value_length(bags["cells"]).to_numpy(), np.sort(pc.unique(ids))
+        rows, self.floors = pc.index_in(ids, pa.array(self.ids)).to_numpy(), np.empty(len(self.ids))
+        self.floors[rows], crowded = (np.repeat(bags[name].to_numpy(), sizes) for name in ("floor", "crowded"))
         prefix, suffix = np.flatnonzero(~crowded), np.flatnonzero(crowded)
         prefix, suffix = prefix[np.argsort(columns[prefix])], suffix[np.lexsort((columns[suffix], rows[suffix]))]
         self.rows, self.columns, self.weights = rows[prefix], columns[prefix], weights[prefix]
@@ -53,6 +54,7 @@ def _meetings(queries: _Block, index: _Block) -> Iterator[tuple[np.ndarray, ...]
     held = np.flatnonzero(ends > starts)
     askers, weights = queries.rows[order[held]], queries.weights[order[held]]
     starts, sizes = starts[held], (ends - starts)[held]
+    del order, ends, held
 
     at_once = min(_QUERIES_AT_ONCE, max(_SLOTS // len(index.ids), 1))
     slots = np.zeros(at_once * len(index.ids), np.int32)
@@ -72,7 +74,8 @@ def _meetings(queries: _Block, index: _Block) -> Iterator[tuple[np.ndarray, ...]
 
 def _search_shard(queries: _Block, index: _Block, best: BestLists, depth: int) -> int:
     """Offer the matches in one shard, and count the pairs met. Suffixes are multiplied only where they could matter."""
-    suffixes, met, found = SparseRows(*map(np.concatenate, zip(queries.suffixes, index.suffixes))), 0, []
+    suffixes = SparseRows(*map(np.concatenate, zip(queries.suffixes, index.suffixes)))
+    met, found, offered = 0, [], 0
     for asker, row, scores, shared in _meetings(queries, index):
         met, local, floors = met + len(asker), asker - asker[0], best.floors[asker[0] : asker[-1] + 1]
         cuts = np.maximum(_rough_cuts(local, scores, len(floors), depth + 1), floors) - TIE_MARGIN
@@ -84,7 +87,10 @@ def _search_shard(queries: _Block, index: _Block, best: BestLists, depth: int) -
         shared[unsure] += more_shared
         near = near[(scores[near] >= cuts[local[near]]) & (index.ids[row[near]] != queries.ids[asker[near]])]
         near = near[best_places(local[near], row[near], scores[near], depth)]
-        found.append((asker[near], index.ids[row[near]], scores[near], shared[near]))
+        found.append((asker[near].astype(np.int32), index.ids[row[near]], scores[near], shared[near].astype(np.int32)))
+        if asker[-1] >= offered + best.owners_per_page:
+            best.offer(*map(np.concatenate, zip(*found)))
+            found, offered = [], asker[-1]
     if found:
         best.offer(*map(np.concatenate, zip(*found)))
     return met
@@ -100,7 +106,10 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, _Block]]:
                 yield tiles[part.start], shards[part.start], batch[part]
 
     for (tile, _), group in groupby(pieces(), itemgetter(0, 1)):
-        yield tile, _Block(pa.Table.from_batches(map(itemgetter(2), group)))
+        block = _Block(pa.Table.from_batches(map(itemgetter(2), group)))
+        # Arrow would keep what unpacking took, where NumPy cannot use it.
+        pa.default_memory_pool().release_unused()
+        yield tile, block
 
 
 def prefix_matches(
@@ -115,9 +124,9 @@ def prefix_matches(
         _, queries = next(shards)
         best = BestLists(queries.floors, depth)
         effort.add_tile(sum(_search_shard(queries, index, best, depth) for _, index in shards))
-        if best.matches:
-            askers, *others = best.matches
-            yield pa.record_batch([queries.ids[askers], *others], ["id", "target", "score", "shared"])
+        for askers, targets, scores, shared in best.drain():
+            columns = [queries.ids[askers], targets, scores, shared.astype(np.int64)]
+            yield pa.record_batch(columns, ["id", "target", "score", "shared"])
 
 
 def suffix_matches(queries: pa.Table, targets: pa.Table, depth: int, effort: Effort = UNCOUNTED) -> pa.Table:
@@ -139,10 +148,11 @@ def suffix_matches(queries: pa.Table, targets: pa.Table, depth: int, effort: Eff
         best.offer(np.searchsorted(ids, own), *others)
         start, scored = start + band.num_rows, scored + len(hopeful) * band.num_rows
     effort.add_tile(scored)
-    if not best.matches:
+    pages = list(best.drain())
+    if not pages:
         return pa.table({})
 
-    askers, found, scores = best.matches
+    askers, found, scores = map(np.concatenate, zip(*pages))
     rows, *entries = unnest(pa.concat_tables([side.select(["features"]) for side in (queries, targets)]), "features")
     numbers = len(ids) + pc.index_in(found, targets["id"]).to_numpy()
     _, shared = SparseRows(np.bincount(rows), *entries).products(askers, numbers)

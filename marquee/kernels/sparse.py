@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -11,6 +13,7 @@ from marquee.kernels.arrays import numbered, places, runs, spans
 _ENTRY = np.dtype([("column", "<i8"), ("weight", "<f8")])
 _ROWS_AT_ONCE = 64
 _ENTRIES_AT_ONCE = 2**15
+_MATCHES_PER_PAGE = 2**14
 
 
 def pack_features(features: pa.Array) -> pa.Array:
@@ -81,16 +84,28 @@ def best_places(owners: np.ndarray, targets: np.ndarray, cosines: np.ndarray, de
 
 
 class BestLists:
-    """The ``matches`` of some rows that are best so far, and the ``floors`` that further ones must reach."""
+    """The matches of some rows that are best so far, and the ``floors`` that further ones must reach.
+
+    They are kept in pages of a few owners each, since merging takes ten times the memory of what is merged.
+    """
 
     def __init__(self, floors: np.ndarray, depth: int) -> None:
         self.floors, self._depth = floors.copy(), depth
-        self.matches: list[np.ndarray] = []
+        self.owners_per_page = max(_MATCHES_PER_PAGE // depth, 1)
+        self._pages: dict[int, list[np.ndarray]] = {}
 
     def offer(self, *matches: np.ndarray) -> None:
-        """Take in the owners, targets, cosines and any further columns of matches that were not offered before."""
-        columns = [np.concatenate(both) for both in zip(self.matches, matches)] or matches
-        kept = best_places(*columns[:3], self._depth)
-        owners, _, cosines, *_ = self.matches = [column[kept] for column in columns]
-        last = places(owners) == self._depth - 1
-        self.floors[owners[last]] = np.maximum(self.floors[owners[last]], cosines[last])
+        """Take in the ascending owners, targets, cosines and any further columns of matches not offered before."""
+        self._pages.setdefault(0, [column[:0].copy() for column in matches])
+        firsts = matches[0] - matches[0] % self.owners_per_page
+        for part in runs(firsts):
+            first, new = int(firsts[part.start]), [column[part] for column in matches]
+            columns = [np.concatenate(both) for both in zip(self._pages.get(first, ()), new)] or new
+            kept = best_places(columns[0] - first, *columns[1:3], self._depth)
+            owners, _, cosines, *_ = self._pages[first] = [column[kept] for column in columns]
+            last = places(owners) == self._depth - 1
+            self.floors[owners[last]] = np.maximum(self.floors[owners[last]], cosines[last])
+
+    def drain(self) -> Iterator[list[np.ndarray]]:
+        """Give up the columns of the matches, by owner and rank, one page at a time."""
+        return map(self._pages.pop, sorted(self._pages))
