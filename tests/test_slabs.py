@@ -35,3 +35,13 @@ def test_a_pass_copies_each_vector_to_few_blocks_and_the_factors_stay_the_same(c
     monkeypatch.setattr(factorization.BlockMatrix, "refine", counted)
     assert decomposition(sizes=SIZES) == pytest.approx(expected, abs=1e-9)
     assert set(copies) == {2}
+
+
+def test_user_coordinates_come_from_few_copies_of_the_loadings(spark, cells, monkeypatch):
+    loadings = np.random.default_rng(1).normal(size=(MATRIX.shape[1], 40))
+    factors = spark.createDataFrame([*enumerate(loadings.tolist())][5:], "movie_id bigint, loadings array<double>")
+    run_tiles, tile_counts = factorization.run_tiles, []
+    monkeypatch.setattr(factorization, "run_tiles", lambda *given: tile_counts.append(given[-1]) or run_tiles(*given))
+    found = values(factorization.user_coordinates(cells, factors, SIZES), "user_id", "vector")
+    assert np.array([vector for _, vector in found]) == pytest.approx(MATRIX[:, 5:] @ loadings[5:])
+    assert tile_counts == [2 * 3]
