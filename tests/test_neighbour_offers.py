@@ -7,7 +7,9 @@ import pyarrow as pa
 import pytest
 
 from marquee.operators.ratings import PAIR, with_rating_counts
+from marquee.operators.requests import Audience
 from marquee.recommenders.collaborative import recommend_item_cf
+from marquee.recommenders.content import recommend_content
 from marquee.recommenders.model import Model
 from marquee.runtime import checkpoint
 from tests.matrices import cells_of
@@ -61,3 +63,18 @@ def test_summed_offers_are_trimmed_before_they_travel(case, offers):
         for rank, movie in best_unseen(stars[user], scores[user])
     ]
     assert offers[0].count() <= 10 * USERS + 2 * MOVIES
+
+
+def test_offers_of_favourites_are_trimmed_before_they_travel(case, offers):
+    stars, alike, model = case
+    profiles = model.ratings.selectExpr(
+        "user_id AS request_id", "user_id", "10 AS k", "array()::array<long> AS liked", "rating_count AS seen_count"
+    )
+    found = recommend_content(Audience(profiles.distinct(), model.ratings, model.ratings.drop("rating")), model, 10)
+    favourites = [np.flatnonzero(row >= 4) for row in stars]
+    assert values(found, "user_id", "rank", "movie_id", "similarity_score", "seed_movie_id") == [
+        (user, rank, movie, alike[seeds, movie].max(), seeds[alike[seeds, movie].argmax()])
+        for user, seeds in enumerate(favourites)
+        for rank, movie in best_unseen(stars[user], alike[seeds].max(axis=0))
+    ]
+    assert offers[0].count() <= 10 * USERS + 2 * MOVIES
