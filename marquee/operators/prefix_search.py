@@ -35,6 +35,8 @@ SHARDS_PER_TASK = 8
 
 _SMALLEST_BATCH = 10_000
 _MOST_TASKS = 100_000
+# A batch keeps at most this many matches for each rating that it may hold.
+_MATCHES_PER_RATING = 3
 # Each wave multiplies what has been searched so far by this much.
 _WAVE_GROWTH = 4
 
@@ -56,7 +58,7 @@ def exact_matches(queries: DataFrame, targets: DataFrame, depth: int, sizes: Tas
     Both sides are cells (``id``, ``column``, positive ``weight``) of rows no longer than 1, and are read several times.
     A query's cells also have its ``floor``, the lowest score of interest.
     """
-    layout = _measure(queries, targets, sizes)
+    layout = _measure(queries, targets, depth, sizes)
     queries, targets = (_with_crowds(cells, layout.crowds) for cells in (queries, targets))
     (asking, search), *later = _prefix_waves(queries, targets, layout, depth, effort)
     if layout.crowds is not None:
@@ -73,12 +75,16 @@ def exact_matches(queries: DataFrame, targets: DataFrame, depth: int, sizes: Tas
     return found
 
 
-def _measure(queries: DataFrame, targets: DataFrame, sizes: TaskSizes) -> _Layout:
+def _measure(queries: DataFrame, targets: DataFrame, depth: int, sizes: TaskSizes) -> _Layout:
     asked, held = F.col("asked"), F.col("held")
     sides = stack([queries.select("column", F.lit(1).alias("asked")), targets.select("column", F.lit(1).alias("held"))])
     columns = sides.groupBy("column").agg(*(F.count(name).cast("double").alias(name) for name in ("asked", "held")))
     n_asked, n_held, busiest = columns.agg(*map(F.zeroifnull, (F.sum(asked), F.sum(held), F.max(asked * held)))).first()
     batches = part_count(queries.sparkSession, int(n_asked), _SMALLEST_BATCH, sizes.ratings)
+    most_matches = _MATCHES_PER_RATING * sizes.ratings
+    if n_asked * depth > batches * most_matches:
+        # Short rows have more matches than cells.
+        batches = max(batches, ceil(queries.select("id").distinct().count() * depth / most_matches))
     most_pairs = max(n_asked, n_held, 2 * sizes.ratings)
     if busiest <= most_pairs and n_held <= sizes.ratings:
         return _Layout(batches, 1, None)
