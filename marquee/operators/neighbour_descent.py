@@ -7,6 +7,9 @@ round costs the same per row at any size.
 
 Some probe rows are also searched exactly, and the rounds end when their lists are good enough. Where progress stalls,
 lists and seeds are doubled. That ends with every pair that can have a score, so hard data costs time, not accuracy.
+
+Rounds are dear, so a caller that has a cheaper way to most neighbours can give the lists a head start. A large round is
+run in waves, so that only a part of its copies of the vectors is on disk at any time.
 """
 
 from __future__ import annotations
@@ -32,7 +35,7 @@ from marquee.kernels.search import dense_matches, feature_matches
 from marquee.kernels.sparse import pack_features, sparse_products
 from marquee.operators.neighbour_pools import deal_pools, dense_seeds, everyone_named, hop_pools, sparse_seeds
 from marquee.operators.ordering import top_n
-from marquee.operators.tiles import Kernel, part_of, run_tiles, search_cells
+from marquee.operators.tiles import NO_FLOOR, Kernel, part_of, run_tiles, search_cells
 from marquee.runtime import checkpoint, concurrently, part_count, task_count
 
 # Recall is measured on this many vectors, which gives it a standard error of about one point.
@@ -75,26 +78,37 @@ def descend(
     sizes: TaskSizes,
     effort: Effort = UNCOUNTED,
     space: Space = SPARSE,
+    head_start: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """``id``, ``target`` and true ``score`` of pairs that hold the share ``recall`` of each vector's ``depth`` best.
 
     ``vectors`` is read several times. It has an ``id``, unit ``features`` (key, weight) or a dense ``vector``, a
     ``fingerprint`` that equal vectors share, and says whether the vector is ``eligible`` as a neighbour. Scores below
-    ``floor`` are left out.
+    ``floor`` are left out. ``head_start`` gives some first pairs, and is shown the probes' exact neighbours for that.
     """
     rows, entries = vectors.agg(F.count("*"), F.sum(F.size(space.column))).first()
     tile_size = max(min(sizes.vectors, sizes.ratings * rows // (entries or 1)), 1)
     packed = F.arrow_udf(space.pack, "binary")(space.column).alias("packed")
     packed = vectors.select("id", "eligible", F.size(space.column).alias("size"), packed)
-    steps = [
-        partial(checkpoint, packed),
-        partial(_probe_neighbours, vectors, partial(space.exact, effort=effort), depth, floor, tile_size),
-        partial(space.seeds, vectors, depth, 1),
-    ]
-    packed, truth, pools = concurrently(vectors.sparkSession, steps)
+    probe = partial(_probe_neighbours, vectors, partial(space.exact, effort=effort), depth, floor, tile_size)
+    steps, lists = [partial(checkpoint, packed), partial(space.seeds, vectors, depth, 1)], None
+    if head_start is None:
+        packed, pools, truth = concurrently(vectors.sparkSession, [*steps, probe])
+    else:
+        truth = probe()
+        offers = head_start(truth).select("id", F.array("target"), F.array("score"), F.array(F.lit(False)))
+        homes = part_count(vectors.sparkSession, 2 * rows * depth, *_tile_bounds(sizes))
+        lists = _merged(offers.toDF("id", "targets", "scores", "followed"), homes, depth, 0)
+        found, error = _recall(lists, truth)
+        _LOG.info("%d rows, head start: lists of %d have recall %.3f", rows, depth, found)
+        # Where any pair may be listed, lists must be full, and only the seeds make sure of that.
+        filled = floor > NO_FLOOR or lists.where(F.size("targets") == depth).count() == rows
+        if filled and found - _STANDARD_ERRORS * error >= recall:
+            return _best_pairs(lists, depth)
+        packed, pools = concurrently(vectors.sparkSession, steps)
 
     compare = partial(compare_pools, effort=effort, products=space.products)
-    lists, scale, before = None, 1, 0.0
+    scale, before = 1, 0.0
     for rounds in count(1):
         width = max(depth, space.shortest_list) * scale
         lists = _improved(lists, pools, packed, rows, width, floor, sizes, compare)
@@ -107,6 +121,10 @@ def descend(
             scale *= 2
             pools = pools.union(space.seeds(vectors, depth, scale))
         before = found
+    return _best_pairs(lists, depth)
+
+
+def _best_pairs(lists: DataFrame, depth: int) -> DataFrame:
     best = F.slice(F.arrays_zip("targets", "scores"), 1, depth)
     return lists.select("id", F.inline(best)).toDF("id", "target", "score")
 

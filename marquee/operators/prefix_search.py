@@ -60,10 +60,30 @@ def exact_matches(queries: DataFrame, targets: DataFrame, depth: int, sizes: Tas
     """
     layout = _measure(queries, targets, depth, sizes)
     queries, targets = (_with_crowds(cells, layout.crowds) for cells in (queries, targets))
-    (asking, search), *later = _prefix_waves(queries, targets, layout, depth, effort)
+    waves = _prefix_waves(queries, targets, layout, depth, effort)
     if layout.crowds is not None:
-        later += _suffix_waves(queries.where("crowded"), targets.where("crowded"), depth, sizes, effort)
+        waves += _suffix_waves(queries.where("crowded"), targets.where("crowded"), depth, sizes, effort)
+    return _run_waves(waves, depth)
 
+
+def uncrowded_matches(cells: DataFrame, depth: int, budget: int, sizes: TaskSizes, effort: Effort) -> DataFrame | None:
+    """The first step of ``exact_matches`` alone, for all rows: their best among those that share a rare column.
+
+    It is ``None`` for a matrix that fits one task, and where it would take more than ``budget`` products per cell.
+    """
+    size, pairs = cells.count(), F.col("count") ** 2
+    if size <= sizes.ratings:
+        return None
+    rare = cells.groupBy("column").count().where(pairs <= max(size, 2 * sizes.ratings))
+    if not 0 < rare.agg(F.zeroifnull(F.sum(pairs))).first()[0] <= budget * size:
+        return None
+    layout = _measure(cells, cells, depth, sizes)
+    cells = _with_crowds(cells, layout.crowds)
+    return _run_waves(_prefix_waves(cells.withColumn("floor", F.lit(0.0)), cells, layout, depth, effort), depth)
+
+
+def _run_waves(waves: list[Wave], depth: int) -> DataFrame:
+    (asking, search), *later = waves
     found = search(asking)
     for asking, search in later:
         best = checkpoint(top_n(found, ["id"], best_first("score", then="target"), depth))

@@ -13,10 +13,10 @@ from marquee.config import DEFAULTS, TASK_SIZES, Settings, TaskSizes
 from marquee.functions.scores import TIE_MARGIN, best_first
 from marquee.kernels.effort import UNCOUNTED, Effort
 from marquee.operators.joins import narrow, skew_join, spread_join, without
-from marquee.operators.neighbour_descent import descend
+from marquee.operators.neighbour_descent import HOPS, descend
 from marquee.operators.neighbour_lists import mend_lists
 from marquee.operators.ordering import top_n
-from marquee.operators.prefix_search import exact_matches
+from marquee.operators.prefix_search import exact_matches, uncrowded_matches
 from marquee.runtime import checkpoint
 
 
@@ -104,8 +104,13 @@ def _nearest(
 
     depth, fits = settings.neighbours, F.col("size") <= sizes.block
     if approximate:
+        # Rows that share one rare column have few neighbours in common, so descent is slow to bring them together.
+        # They get a head start where that takes fewer products than a single round.
+        start = uncrowded_matches(entries.where(fits), depth, HOPS * depth, sizes, effort)
+        head_start = None if start is None else lambda _: start
         # The floor keeps out rows that share nothing.
-        found = descend(_vectors(entries.where(fits)), depth, TIE_MARGIN, settings.recall, sizes, effort)
+        vectors = _vectors(entries.where(fits))
+        found = descend(vectors, depth, TIE_MARGIN, settings.recall, sizes, effort, head_start=head_start)
         matches = asked_for(found.withColumn("shared", F.lit(None).cast("bigint")))
     else:
         queries = asked_for(entries.where(fits)).withColumn("floor", F.lit(0.0))

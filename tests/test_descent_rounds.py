@@ -9,6 +9,7 @@ from marquee.operators import neighbour_descent
 from marquee.operators.rating_similarity import nearest_rows
 from tests.matrices import cells_of, planted_tastes
 from tests.rows import values
+from tests.test_search_effort import recall_of
 
 
 def test_a_round_in_waves_gives_the_same_lists(spark, monkeypatch):
@@ -32,3 +33,11 @@ def test_a_round_in_waves_gives_the_same_lists(spark, monkeypatch):
     monkeypatch.setattr(neighbour_descent, "_improved", both_ways)
     nearest_rows(cells_of(spark, planted_tastes(300, tastes=3)), APPROXIMATE, TaskSizes())
     assert len(tile_counts) > 1 and np.max(tile_counts) == 2
+
+
+def test_rows_that_share_only_rare_columns_need_no_round(spark, monkeypatch):
+    matrix = planted_tastes(1500, tastes=1, movies=3000, rated=20, blockbusters=0)
+    matrix[:, 0] = 1
+    monkeypatch.delattr(neighbour_descent, "_improved")
+    found = nearest_rows(cells_of(spark, matrix), APPROXIMATE, TaskSizes(ratings=20_000))
+    assert recall_of(found, matrix) >= APPROXIMATE.recall
