@@ -6,7 +6,9 @@ import numpy as np
 
 from marquee.config import APPROXIMATE, TaskSizes
 from marquee.operators import neighbour_descent
+from marquee.operators.factorization import FACTORS
 from marquee.operators.rating_similarity import nearest_rows
+from marquee.operators.vector_search import latent_similarity
 from tests.matrices import cells_of, planted_tastes
 from tests.rows import values
 from tests.test_search_effort import recall_of
@@ -41,3 +43,16 @@ def test_rows_that_share_only_rare_columns_need_no_round(spark, monkeypatch):
     monkeypatch.delattr(neighbour_descent, "_improved")
     found = nearest_rows(cells_of(spark, matrix), APPROXIMATE, TaskSizes(ratings=20_000))
     assert recall_of(found, matrix) >= APPROXIMATE.recall
+
+
+def test_dense_rows_beyond_one_tile_need_no_round(spark, monkeypatch):
+    random = np.random.default_rng(2)
+    vectors = random.normal(size=(3000, 20)) + random.normal(size=(10, 20)).repeat(300, axis=0)
+    factors = spark.createDataFrame([(*row, [1.0] * 20) for row in enumerate(vectors.tolist())], FACTORS)
+    monkeypatch.delattr(neighbour_descent, "_improved")
+    lists = latent_similarity(factors, sizes=TaskSizes(vectors=1000))
+    own, other, scores = map(np.array, zip(*values(lists, "movie_id", "neighbour_id", "similarity")))
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    cosines = units @ units.T - 9 * np.eye(len(units))
+    assert len({*zip(own, other)}) == len(own) == 10 * len(units) and np.allclose(scores, cosines[own, other])
+    assert np.mean(scores >= np.sort(cosines, axis=1)[own, -10] - 1e-8) >= 0.9
