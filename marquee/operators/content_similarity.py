@@ -5,7 +5,9 @@ order, the rarest first, and end in a blank genre that every movie has. Two movi
 that they share, and from there on they can share no more genres than the shorter list has left. That bounds
 the similarity to a whole cell of candidates: those with the same genre, position and number of genres.
 This is the positional filter of Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection" (2008).
-Within a large cell, ``term_blocks`` bounds it further.
+
+The small cells of a genre share a *shelf*, and a large cell has its own. A vector travels once to each tile of a shelf
+that it visits, where ``kernels.genres`` takes it to the cells and term postings that could hold a neighbour.
 """
 
 from __future__ import annotations
@@ -19,23 +21,21 @@ from pyspark.sql import functions as F
 from marquee.config import DEFAULTS, TASK_SIZES, Settings, TaskSizes
 from marquee.functions.scores import TIE_MARGIN, best_first, rounded
 from marquee.kernels.effort import UNCOUNTED, Effort
+from marquee.kernels.genres import MATCH_LISTS, genre_matches
 from marquee.kernels.search import feature_matches
 from marquee.operators.catalog import filter_quality
 from marquee.operators.features import GENRE_PREFIX, TEXT_PREFIX
-from marquee.operators.joins import narrow, skew_join, without
+from marquee.operators.joins import narrow, skew_join
 from marquee.operators.neighbour_descent import descend
 from marquee.operators.neighbour_lists import mend_lists
 from marquee.operators.ordering import top_n
-from marquee.operators.term_blocks import TermBlocks
-from marquee.operators.tiles import distinct_matches, search_cells, search_shard
+from marquee.operators.tiles import search_cells, search_shard
 from marquee.runtime import checkpoint
 
 _LIST = ("id", "rank", "target", "score")
 _BOUNDED = ("genres_left", "genre_weight", "rest", "text", "numbers")
-# A cell of more tiles than this is searched by its terms.
-_LARGE_CELL = 2
-# Its first floors come from a head of the cell that is this many times as long as a list.
-_HEAD_LISTS = 10
+# The visitors and the members of a tile, and the most members of a cell that shares its shelf, in ``TaskSizes.vectors``.
+_TILE_VISITORS, _TILE_MEMBERS, _SMALL_CELL = 8, 16, 4
 
 
 def filter_similarity(pairs: DataFrame, min_similarity: float) -> DataFrame:
@@ -99,13 +99,21 @@ def _pack(features: DataFrame) -> DataFrame:
     """One row per movie: its features, the weight of one genre, and the lengths of the parts beside the genres."""
     weight, is_term = F.col("weight"), F.col("feature").startswith(TEXT_PREFIX)
     parts = {"rest": ~_is_genre(), "text": is_term, "numbers": ~_is_genre() & ~is_term}
+    entry = F.struct(F.xxhash64("feature").alias("key"), weight, is_term.alias("is_term"))
     packed = features.groupBy(F.col("movie_id").alias("id")).agg(
-        F.sort_array(F.collect_list(F.struct(F.xxhash64("feature").alias("key"), weight))).alias("features"),
+        F.sort_array(F.collect_list(entry)).alias("features"),
         F.max(F.when(_is_genre(), weight).otherwise(0.0)).alias("genre_weight"),
         *(F.sqrt(F.sum(F.when(inside, weight * weight).otherwise(0.0))).alias(name) for name, inside in parts.items()),
     )
     weights = F.transform("features.weight", lambda value: F.floor(value * 1e13))
-    return packed.withColumn("fingerprint", F.xxhash64("features.key", weights))
+    pairs = F.arrays_zip(F.col("features.key").alias("key"), F.col("features.weight").alias("weight"))
+    marked = packed.select("*", "features.is_term", F.xxhash64("features.key", weights).alias("fingerprint"))
+    return marked.withColumn("features", pairs)
+
+
+def _listed_pairs(lists: DataFrame) -> DataFrame:
+    """The matches in lists, with those of one movie in one partition. They travel there as lists."""
+    return lists.repartition("id").select("id", F.inline(F.arrays_zip("targets", "scores")).alias("target", "score"))
 
 
 class _Search:
@@ -138,62 +146,64 @@ class _Search:
         count = (self.vectors if self._seeds is None else self._seeds).count()
         return search_shard(queries, count, targets, self._kernel, self.sizes.vectors)
 
-    def in_cells(self, visits: DataFrame, members: DataFrame) -> DataFrame:
-        """Compare each visiting movie with the members of the cells that it visits."""
-        visits, members = visits.select("id", "cell", "floor"), members.select("id", "cell")
-        return search_cells(visits, members, self._queries, self._targets, self._kernel, self.sizes.vectors)
-
     def by_genre(self, features: DataFrame, candidates: DataFrame) -> DataFrame:
-        """Search each movie's own cell, and then the cells that could hold something better than it found."""
+        """Search each movie's own shelf, and then the shelves that could hold something better than it found."""
+        seekers, members, cells = self._shelved(features, candidates)
+        found = checkpoint(self._at_home(seekers, members))
+        return _listed_pairs(found.union(self._away(seekers, members, cells, found)))
+
+    def _shelved(self, features: DataFrame, candidates: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The postings of the seeds, those of the candidates, and the maxima of each cell, all with their ``shelf``."""
         postings = checkpoint(self._postings(features))
         members, seekers = postings.join(candidates, "id", "left_semi"), self._of_seeds(postings)
         maxima = [F.max(name).alias(f"most_{name}") for name in _BOUNDED]
-        is_large = (F.count("*") > _LARGE_CELL * self.sizes.vectors).alias("large")
-        cells = checkpoint(members.groupBy("genre", "cell").agg(*maxima, is_large))
-        large = cells.where("large")
-        at_home = seekers.where(F.col("position") == 0).withColumn("floor", F.lit(self.settings.min_similarity))
-
-        if large.isEmpty():
-            found = self._best(self.in_cells(at_home, members))
-        else:
-            crowd, members = narrow(members, large, ["cell"]), without(members, large, ["cell"])
-            # Movies whose genres weigh most resemble all others in their cell most.
-            heads = top_n(crowd, ["cell"], [F.desc("genre_weight"), "id"], _HEAD_LISTS * self.settings.neighbours)
-            found = self._best(self.in_cells(at_home, members.union(heads.drop("rank"))))
-            blocks = TermBlocks(features, crowd)
-            for leading in (True, False):
-                visits = checkpoint(blocks.visits(self._hopeful(seekers, large, found), leading))
-                found = self._best(distinct_matches(found.drop("rank").union(self.in_cells(visits, blocks.members))))
-
-        away = self._hopeful(seekers, cells.where("NOT large"), found)
-        away = away.where((F.col("position") > 0) | (F.col("cell") != F.col("own_cell"))).select("id", "cell", "floor")
-        return distinct_matches(found.drop("rank").unionByName(self.in_cells(checkpoint(away), members)))
-
-    def _best(self, matches: DataFrame) -> DataFrame:
-        return checkpoint(top_n(matches, ["id"], best_first("score", then="target"), self.settings.neighbours))
-
-    def _hopeful(self, seekers: DataFrame, cells: DataFrame, found: DataFrame) -> DataFrame:
-        """Each movie with the cells that could reach its ``floor``, the last score that it has found."""
-
-        def most(part: str) -> Column:
-            return F.col(part) * F.col(f"most_{part}")
-
-        floors = found.where(F.col("rank") == self.settings.neighbours).select("id", F.col("score").alias("floor"))
-        seekers = seekers.withColumnRenamed("cell", "own_cell").join(floors, "id", "left")
-        bound = F.col("shared_genres") * most("genre_weight") + F.least(most("rest"), most("text") + most("numbers"))
-        return (
-            skew_join(seekers.fillna({"floor": self.settings.min_similarity}), cells, ["genre"], salt_by="id")
-            .withColumn("shared_genres", F.least("genres_left", "most_genres_left"))
-            .where(bound >= F.col("floor") - TIE_MARGIN)
+        cells = checkpoint(members.groupBy("genre", "cell").agg(*maxima, F.count("*").alias("size")))
+        # Each of these stands for tens of thousands of postings, so there are few.
+        large = cells.where(F.col("size") > _SMALL_CELL * self.sizes.vectors).select("cell", F.col("cell").alias("own"))
+        return tuple(
+            rows.join(F.broadcast(large), "cell", "left").withColumn("shelf", F.coalesce("own", "genre")).drop("own")
+            for rows in (seekers, members, cells)
         )
 
+    def _at_home(self, seekers: DataFrame, members: DataFrame) -> DataFrame:
+        visits = seekers.where(F.col("position") == 0).withColumn("floor", F.lit(float(self.settings.min_similarity)))
+        return self._on_shelves(visits, members)
+
+    def _away(self, seekers: DataFrame, members: DataFrame, cells: DataFrame, found: DataFrame) -> DataFrame:
+        """The lists from the other shelves with a cell that could reach a movie's ``floor``, the last score it found."""
+
+        def hopeful(cell: Column) -> Column:
+            most = {part: F.col(part) * cell[f"most_{part}"] for part in _BOUNDED}
+            by_genres = F.least("genres_left", cell["most_genres_left"]) * most["genre_weight"]
+            bound = by_genres + F.least(most["rest"], most["text"] + most["numbers"])
+            elsewhere = (F.col("position") > 0) | (cell["shelf"] != F.col("shelf"))
+            return elsewhere & (bound >= F.col("floor") - TIE_MARGIN)
+
+        floors = found.groupBy("id").agg(F.max(F.get("scores", self.settings.neighbours - 1)).alias("floor"))
+        seekers = seekers.join(floors, "id", "left").fillna({"floor": self.settings.min_similarity})
+        of_genre = cells.groupBy("genre").agg(F.collect_list(F.struct("*")).alias("cells"))
+        shelves = F.explode(F.array_distinct(F.filter("cells", hopeful)["shelf"]))
+        visits = skew_join(seekers, of_genre, ["genre"], salt_by="id").withColumn("shelf", shelves).drop("cells")
+        return self._on_shelves(checkpoint(visits), members)
+
+    def _on_shelves(self, visits: DataFrame, members: DataFrame) -> DataFrame:
+        """A list of best matches from each tile of the shelves that a movie visits."""
+        size = self.sizes.vectors
+        place = ("id", F.col("shelf").alias("cell"), F.col("cell").alias("filed"), "genres_left")
+        entries = F.col("features.key").alias("keys"), F.col("features.weight").alias("weights"), "is_term"
+        vectors = self.vectors.select("id", *entries, "genre_weight", "text", "numbers")
+        kernel = partial(genre_matches, depth=self.settings.neighbours, at_once=size, effort=self.effort)
+        sides = visits.select(*place, "passed", "floor"), members.select(*place), vectors, vectors
+        return search_cells(*sides, kernel, _TILE_MEMBERS * size, MATCH_LISTS, _TILE_VISITORS * size)
+
     def _postings(self, features: DataFrame) -> DataFrame:
-        """One row per movie and genre, the blank one included, with the cell that this files the movie under."""
+        """One row per movie and genre, the blank one included, with its cell and the genres ``passed`` before it."""
         genres = features.where(_is_genre()).select(F.col("movie_id").alias("id"), "feature")
         counted = skew_join(genres, genres.groupBy("feature").count(), ["feature"], salt_by="id")
-        rarest_first = F.sort_array(F.collect_list(F.struct("count", "feature")))["feature"]
+        rarest_first = F.sort_array(F.collect_list(F.struct("count", F.xxhash64("feature").alias("key"))))["key"]
         listed = self.vectors.join(counted.groupBy("id").agg(rarest_first.alias("genres")), "id", "left")
-        listed = listed.withColumn("genres", F.coalesce(F.array_append("genres", ""), F.array(F.lit(""))))
+        blank = F.xxhash64(F.lit(""))
+        listed = listed.withColumn("genres", F.coalesce(F.array_append("genres", blank), F.array(blank)))
         return listed.select("*", F.posexplode("genres").alias("position", "genre")).select(
             "id",
             "genre",
@@ -202,6 +212,7 @@ class _Search:
             "rest",
             "text",
             "numbers",
+            F.slice("genres", 1, F.col("position")).alias("passed"),
             (F.size("genres") - 1 - F.col("position")).alias("genres_left"),
-            F.concat_ws("/", F.size("genres"), "position", "genre").alias("cell"),
+            F.xxhash64(F.size("genres"), "position", "genre").alias("cell"),
         )

@@ -77,16 +77,21 @@ def search_cells(
     kernel: Kernel,
     tile_size: int,
     schema: str = MATCHES,
+    batch_size: int | None = None,
 ) -> DataFrame:
     """Like ``search_shard``, for every shard of the cells that a query visits.
 
     ``visits`` and ``members`` assign the ids of queries and of targets to a ``cell``. Tiles are worked out on
     these narrow rows, and the vectors join them last. Their other columns go to the kernel with the vectors.
+
+    Every batch needs a copy of the cell's targets. Given a ``batch_size``, no smaller batches are made for idle cores.
     """
     visitors = visits.groupBy("cell").agg(F.count("*").alias("visitors"))
     sizes = visitors.join(members.groupBy("cell").agg(F.count("*").alias("members")), "cell")
     work = F.col("visitors") * F.least(F.col("members") / tile_size, F.lit(1)) / _SMALLEST_BATCH
     batches = F.greatest(F.col("visitors") / tile_size, F.least(work, F.lit(core_count(visits.sparkSession))))
+    if batch_size is not None:
+        batches = F.col("visitors") / batch_size
     grid = checkpoint(
         sizes.select(
             "cell", F.ceil(batches).alias("batch_count"), F.ceil(F.col("members") / tile_size).alias("shard_count")
@@ -106,10 +111,5 @@ def search_cells(
     return run_tiles(left, right, kernel, schema)
 
 
-def distinct_matches(matches: DataFrame) -> DataFrame:
-    """Each pair once, in however many cells it was found."""
-    return matches.repartition("id").groupBy("id", "target").agg(F.max("score").alias("score"))
-
-
 def _each_of(count: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), count.cast("int") - 1))
