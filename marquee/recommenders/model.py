@@ -21,7 +21,7 @@ from marquee.operators.content_similarity import content_similarity
 from marquee.operators.factorization import fit_svd
 from marquee.operators.joins import look_up
 from marquee.operators.ratings import current_ratings, interaction_matrix, with_rating_counts
-from marquee.runtime import checkpoint, concurrently
+from marquee.runtime import concurrently, current_scratch, result_for
 from marquee.sources.buckets import bucket_count, read_bucketed, write_bucketed
 from marquee.sources.versions import VersionedFolder
 
@@ -84,6 +84,8 @@ class Model:
         self._focus: dict[str, DataFrame] = {}
         self._focused_tables: dict[str, DataFrame] = {}
         self._locks: dict[str, threading.Lock] = {}
+        # Tables last as long as the model, whichever step happens to read them first.
+        self._scratch = current_scratch()
         self.spark = next(rows for rows in (movies, history, *self._tables.values()) if rows is not None).sparkSession
 
     @_table
@@ -205,7 +207,8 @@ class Model:
         with self._locks.setdefault(name, threading.Lock()):
             tables = self._focused_tables if name in self._focus else self._tables
             if name not in tables:
-                tables[name] = checkpoint(self.look_up(name, self._focus[name]) if self.has(name) else fit(self))
+                work = partial(self.look_up, name, self._focus[name]) if self.has(name) else partial(fit, self)
+                tables[name] = result_for(self._scratch, work)
             return tables[name]
 
 

@@ -7,6 +7,8 @@ import threading
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import ContextVar, copy_context
+from functools import partial
 from math import ceil
 from posixpath import normpath
 from typing import TypeVar
@@ -95,8 +97,56 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     Nothing reads the shuffles that led there again, so Spark drops them at once. Left to its garbage collection, those
     of all steps of a long job would lie on disk together.
     """
-    shared_folder(rows.sparkSession)
-    return _for_one_use(rows).checkpoint()
+    return _checkpoint(rows, current_scratch())[0]
+
+
+class Scratch:
+    """A ``with`` block at whose end the checkpoints made within it are removed, also those made ``concurrently``.
+
+    Spark removes a checkpoint only at some later garbage collection, and only if the session asks for that. Nothing that
+    reads one of these checkpoints may be used after the block.
+    """
+
+    def __enter__(self) -> Scratch:
+        self._removals: list[Callable[[], object]] = []
+        self._token = _SCRATCH.set(self)
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        _SCRATCH.reset(self._token)
+        while self._removals:
+            self._removals.pop()()
+
+
+_SCRATCH: ContextVar[Scratch | None] = ContextVar("scratch", default=None)
+
+
+def current_scratch() -> Scratch | None:
+    """The block that owns the checkpoints made here, if any."""
+    return _SCRATCH.get()
+
+
+def result_of(work: Callable[[], DataFrame]) -> DataFrame:
+    """Checkpoint what ``work`` returns, and remove the checkpoints that it made on the way."""
+    return result_for(current_scratch(), work)
+
+
+def result_for(owner: Scratch | None, work: Callable[[], DataFrame]) -> DataFrame:
+    """As ``result_of``, for a result that must last as long as an outer block, or with ``None`` outlast them all."""
+    with Scratch():
+        return _checkpoint(work(), owner)[0]
+
+
+def _checkpoint(rows: DataFrame, owner: Scratch | None) -> tuple[DataFrame, Callable[[], object]]:
+    """A new checkpoint, and the function that removes the folder which has just been made for it."""
+    spark = rows.sparkSession
+    shared_folder(spark)
+    kept = _for_one_use(rows).checkpoint()
+    made = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(kept._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    remove = partial(made.getFileSystem(spark._jsc.hadoopConfiguration()).delete, made, True)
+    if owner is not None:
+        owner._removals.append(remove)
+    return kept, remove
 
 
 def _for_one_use(rows: DataFrame) -> DataFrame:
@@ -131,5 +181,5 @@ def part_count(spark: SparkSession, size: int, smallest: int, largest: int) -> i
 def concurrently(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark jobs side by side, so that the tail of one does not idle the cluster."""
     with ThreadPoolExecutor(max_workers=16) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [future.result() for future in futures]
