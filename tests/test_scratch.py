@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from marquee.queries.common import unfitted_model
-from marquee.runtime import Scratch, checkpoint, concurrently
+from marquee.queries.index import all_queries
+from marquee.runtime import Scratch, Succession, checkpoint, concurrently
 from tests.disk import checkpoints_since
 
 
@@ -22,3 +23,20 @@ def test_a_model_keeps_its_tables_and_nothing_that_led_to_them(spark, awkward_di
     with Scratch():
         model.prepare("factors")
     assert left() == 2 and model.factors.count() and model.ratings.count()
+
+
+def test_an_iteration_keeps_only_its_last_state(spark):
+    left, states, rows = checkpoints_since(spark), Succession(), spark.range(3)
+    for _ in range(3):
+        rows = states.advance(rows.selectExpr("id + 1 AS id"))
+    assert left() == 1 and sorted(row.id for row in rows.collect()) == [3, 4, 5]
+
+
+def left_by(name: str, spark, folder: str) -> int:
+    left = checkpoints_since(spark)
+    assert all_queries()[name](spark, folder).toArrow().num_rows
+    return left()
+
+
+def test_updated_factors_leave_only_the_saved_versions(spark, awkward_dir):
+    assert left_by("update_svd", spark, awkward_dir) == 0
