@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import pytest
 
+from marquee.operators.requests import valid_requests
 from marquee.queries.common import unfitted_model
 from marquee.queries.index import all_queries
+from marquee.recommenders.router import Router
+from marquee.recommenders.strategies import recommend_diverse
 from marquee.runtime import Scratch, Succession, checkpoint, concurrently
+from marquee.sources.inputs import read_input
 from tests.disk import checkpoints_since
 
 
@@ -40,3 +44,9 @@ def left_by(name: str, spark, folder: str) -> int:
 
 def test_updated_factors_leave_only_the_saved_versions(spark, awkward_dir):
     assert left_by("update_svd", spark, awkward_dir) == 0
+
+
+def test_a_strategy_keeps_its_picks_and_not_the_searches_behind_them(spark, awkward_dir, model):
+    audience = Router(model).audience(valid_requests(read_input(spark, awkward_dir, "rec_requests")))
+    left = checkpoints_since(spark)
+    assert recommend_diverse(audience, model).toArrow().num_rows and left() <= 3
