@@ -50,3 +50,7 @@ def test_a_strategy_keeps_its_picks_and_not_the_searches_behind_them(spark, awkw
     audience = Router(model).audience(valid_requests(read_input(spark, awkward_dir, "rec_requests")))
     left = checkpoints_since(spark)
     assert recommend_diverse(audience, model).toArrow().num_rows and left() <= 3
+
+
+def test_a_model_published_for_lookup_is_not_also_kept_as_checkpoints(spark, awkward_dir):
+    assert left_by("publish_serving_model", spark, awkward_dir) == 0
