@@ -16,7 +16,7 @@ from marquee.operators.requests import route_users, valid_requests
 from marquee.plans.ratings import merge_feedback, seed_ratings
 from marquee.recommenders.model import Model, ModelStore
 from marquee.recommenders.router import Router
-from marquee.runtime import checkpoint
+from marquee.runtime import Scratch, checkpoint
 from marquee.sources.warehouse import Warehouse
 
 _TEXT_MODEL = ("vocabulary",)
@@ -48,7 +48,9 @@ def describe_model(model: Model) -> DataFrame:
 
 def train_model(movies: DataFrame, history: DataFrame, store: ModelStore, settings: Settings = DEFAULTS) -> Model:
     """Fit every component, publish them as a new version, and return that version as loaded and checked."""
-    return store.load(store.save(Model(movies, history, settings)))
+    with Scratch():
+        version = store.save(Model(movies, history, settings))
+    return store.load(version)
 
 
 def publish_for_lookup(model: Model, store: ModelStore) -> Model:

@@ -54,3 +54,7 @@ def test_a_strategy_keeps_its_picks_and_not_the_searches_behind_them(spark, awkw
 
 def test_a_model_published_for_lookup_is_not_also_kept_as_checkpoints(spark, awkward_dir):
     assert left_by("publish_serving_model", spark, awkward_dir) == 0
+
+
+def test_training_leaves_only_the_saved_model(spark, awkward_dir):
+    assert left_by("train_model", spark, awkward_dir) == 0
