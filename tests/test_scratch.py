@@ -7,10 +7,12 @@ import pytest
 from marquee.operators.requests import valid_requests
 from marquee.queries.common import unfitted_model
 from marquee.queries.index import all_queries
+from marquee.recommenders import offline
+from marquee.recommenders.model import ALL_TABLES
 from marquee.recommenders.router import Router
 from marquee.recommenders.strategies import recommend_diverse
 from marquee.runtime import Scratch, Succession, checkpoint, concurrently
-from marquee.sources.inputs import read_input
+from marquee.sources.inputs import read_input, read_inputs
 from tests.disk import checkpoints_since
 
 
@@ -58,3 +60,13 @@ def test_a_model_published_for_lookup_is_not_also_kept_as_checkpoints(spark, awk
 
 def test_training_leaves_only_the_saved_model(spark, awkward_dir):
     assert left_by("train_model", spark, awkward_dir) == 0
+
+
+@pytest.fixture(scope="module")
+def holdout(spark, awkward_dir):
+    return offline.Holdout(*read_inputs(spark, awkward_dir, "movies", "ratings"))
+
+
+def test_a_study_keeps_its_models_and_figures_but_no_lists(spark, holdout):
+    left = checkpoints_since(spark)
+    assert offline.improvement_study(holdout).count() == 3 and left() <= 2 * len(ALL_TABLES)
