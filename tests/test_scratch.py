@@ -70,3 +70,10 @@ def holdout(spark, awkward_dir):
 def test_a_study_keeps_its_models_and_figures_but_no_lists(spark, holdout):
     left = checkpoints_since(spark)
     assert offline.improvement_study(holdout).count() == 3 and left() <= 2 * len(ALL_TABLES)
+
+
+def test_factor_counts_are_tried_on_the_same_amount_of_disk(spark, holdout, monkeypatch):
+    left, recommend_svd, at_start = checkpoints_since(spark), offline.recommend_svd, []
+    monkeypatch.setattr(offline, "recommend_svd", lambda *given: at_start.append(left()) or recommend_svd(*given))
+    assert offline.tune_factor_count(holdout, (2, 3)).count() == 2
+    assert at_start == [1, 2] and left() == 3
