@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from marquee.operators.requests import valid_requests
+from marquee.plans import serving
 from marquee.queries.common import unfitted_model
 from marquee.queries.index import all_queries
 from marquee.recommenders import offline
@@ -77,3 +78,8 @@ def test_factor_counts_are_tried_on_the_same_amount_of_disk(spark, holdout, monk
     monkeypatch.setattr(offline, "recommend_svd", lambda *given: at_start.append(left()) or recommend_svd(*given))
     assert offline.tune_factor_count(holdout, (2, 3)).count() == 2
     assert at_start == [1, 2] and left() == 3
+
+
+def test_answering_around_dismissals_leaves_only_the_published_lists(spark, awkward_dir, model, out):
+    left, (requests, feedback) = checkpoints_since(spark), read_inputs(spark, awkward_dir, "rec_requests", "feedback")
+    assert serving.answer_requests(requests, model, out, feedback).count() and left() == 0
