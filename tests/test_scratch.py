@@ -83,3 +83,9 @@ def test_factor_counts_are_tried_on_the_same_amount_of_disk(spark, holdout, monk
 def test_answering_around_dismissals_leaves_only_the_published_lists(spark, awkward_dir, model, out):
     left, (requests, feedback) = checkpoints_since(spark), read_inputs(spark, awkward_dir, "rec_requests", "feedback")
     assert serving.answer_requests(requests, model, out, feedback).count() and left() == 0
+
+
+def test_responses_are_not_also_kept_as_checkpoints(spark, awkward_dir, model, out):
+    left = checkpoints_since(spark)
+    lines = serving.serve_responses(read_input(spark, awkward_dir, "rec_requests"), model, out)
+    assert lines.count() == serving.response_documents(out).read().count() > 0 and left() == 1
