@@ -89,3 +89,7 @@ def test_responses_are_not_also_kept_as_checkpoints(spark, awkward_dir, model, o
     left = checkpoints_since(spark)
     lines = serving.serve_responses(read_input(spark, awkward_dir, "rec_requests"), model, out)
     assert lines.count() == serving.response_documents(out).read().count() > 0 and left() == 1
+
+
+def test_a_stream_of_requests_leaves_no_checkpoints_of_its_batches(spark, awkward_dir):
+    assert left_by("stream_recommendations", spark, awkward_dir) == 0
