@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import pytest
 
+from marquee.config import TASK_SIZES, Settings
+from marquee.operators.rating_similarity import nearest_rows, update_nearest_rows
 from marquee.operators.requests import valid_requests
 from marquee.plans import serving
 from marquee.queries.common import unfitted_model
@@ -14,7 +16,9 @@ from marquee.recommenders.router import Router
 from marquee.recommenders.strategies import recommend_diverse
 from marquee.runtime import Scratch, Succession, checkpoint, concurrently
 from marquee.sources.inputs import read_input, read_inputs
+from tests.compare import assert_same_tables
 from tests.disk import checkpoints_since
+from tests.matrices import cells_of, exact_lists, planted_tastes
 
 
 def test_a_block_removes_only_its_own_checkpoints_even_when_it_fails(spark):
@@ -93,3 +97,14 @@ def test_responses_are_not_also_kept_as_checkpoints(spark, awkward_dir, model, o
 
 def test_a_stream_of_requests_leaves_no_checkpoints_of_its_batches(spark, awkward_dir):
     assert left_by("stream_recommendations", spark, awkward_dir) == 0
+
+
+def test_an_update_keeps_the_mended_lists_and_not_the_searches(spark):
+    matrix, settings = planted_tastes(200, tastes=5), Settings(neighbours=5)
+    stored = checkpoint(nearest_rows(cells_of(spark, matrix), settings, TASK_SIZES))
+    matrix[0] = matrix[1] + matrix[2]
+    cells = cells_of(spark, matrix)
+    left = checkpoints_since(spark)
+    updated = update_nearest_rows(stored, cells, spark.range(1), settings)
+    assert_same_tables(updated.toArrow(), exact_lists(matrix, 5, 200))
+    assert left() <= 7
