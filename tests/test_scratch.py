@@ -7,7 +7,7 @@ import pytest
 from marquee.config import TASK_SIZES, Settings
 from marquee.operators.rating_similarity import nearest_rows, update_nearest_rows
 from marquee.operators.requests import valid_requests
-from marquee.plans import serving
+from marquee.plans import full_run, serving
 from marquee.queries.common import unfitted_model
 from marquee.queries.index import all_queries
 from marquee.recommenders import offline
@@ -108,3 +108,15 @@ def test_an_update_keeps_the_mended_lists_and_not_the_searches(spark):
     updated = update_nearest_rows(stored, cells, spark.range(1), settings)
     assert_same_tables(updated.toArrow(), exact_lists(matrix, 5, 200))
     assert left() <= 7
+
+
+def test_a_stage_starts_without_the_checkpoints_of_earlier_ones(spark, awkward_dir, out, monkeypatch):
+    left = checkpoints_since(spark)
+
+    def stop(_):
+        raise InterruptedError(left())
+
+    monkeypatch.setattr(full_run.FullRun, "model", stop)
+    with pytest.raises(InterruptedError, match="^0$"):
+        full_run.FullRun(awkward_dir, out).run()
+    assert out["item_features"].read().count()
