@@ -25,8 +25,8 @@ from marquee.kernels.genres import MATCH_LISTS, genre_matches
 from marquee.kernels.search import feature_matches
 from marquee.operators.catalog import filter_quality
 from marquee.operators.features import GENRE_PREFIX, TEXT_PREFIX
-from marquee.operators.joins import narrow, skew_join
-from marquee.operators.neighbour_descent import descend
+from marquee.operators.joins import narrow, skew_join, without
+from marquee.operators.neighbour_descent import descend, reaches_recall
 from marquee.operators.neighbour_lists import mend_lists
 from marquee.operators.ordering import top_n
 from marquee.operators.tiles import search_cells, search_shard
@@ -36,6 +36,8 @@ _LIST = ("id", "rank", "target", "score")
 _BOUNDED = ("genres_left", "genre_weight", "rest", "text", "numbers")
 # The visitors and the members of a tile, and the most members of a cell that shares its shelf, in ``TaskSizes.vectors``.
 _TILE_VISITORS, _TILE_MEMBERS, _SMALL_CELL = 8, 16, 4
+# Approximate search leaves a cell of more tiles than this to the descent, so that its work per movie stays bounded.
+_HEAD_START_SHARDS = 4
 
 
 def filter_similarity(pairs: DataFrame, min_similarity: float) -> DataFrame:
@@ -64,7 +66,7 @@ def content_similarity(
 
     search = _Search(vectors, seeds, settings, sizes, effort)
     if settings.approximate:
-        matches = search.by_descent(candidates)
+        matches = search.by_descent(features, candidates)
     elif candidates.count() <= sizes.vectors:
         matches = search.in_one_shard(candidates)
     else:
@@ -111,9 +113,8 @@ def _pack(features: DataFrame) -> DataFrame:
     return marked.withColumn("features", pairs)
 
 
-def _listed_pairs(lists: DataFrame) -> DataFrame:
-    """The matches in lists, with those of one movie in one partition. They travel there as lists."""
-    return lists.repartition("id").select("id", F.inline(F.arrays_zip("targets", "scores")).alias("target", "score"))
+def _pairs(lists: DataFrame) -> DataFrame:
+    return lists.select("id", F.inline(F.arrays_zip("targets", "scores")).alias("target", "score"))
 
 
 class _Search:
@@ -131,13 +132,29 @@ class _Search:
     def _of_seeds(self, rows: DataFrame) -> DataFrame:
         return rows if self._seeds is None else rows.join(self._seeds, "id", "left_semi")
 
-    def by_descent(self, candidates: DataFrame) -> DataFrame:
-        """Search only as widely as the wanted recall takes."""
+    def by_descent(self, features: DataFrame, candidates: DataFrame) -> DataFrame:
+        """Search only as widely as the wanted recall takes. Beyond one task of candidates, start from the shelves."""
         marks = candidates.withColumn("eligible", F.lit(True))
         marked = self.vectors.join(marks, "id", "left").fillna({"eligible": False})
         vectors, settings = checkpoint(marked.select("id", "features", "fingerprint", "eligible")), self.settings
         wanted = settings.neighbours, settings.min_similarity, settings.recall
-        return self._of_seeds(descend(vectors, *wanted, self.sizes, self.effort))
+        # The descent needs everyone's list, not only those of the seeds.
+        everyone = _Search(self.vectors, None, settings, self.sizes, self.effort)
+        start = partial(everyone.head_start, features, candidates) if candidates.count() > self.sizes.vectors else None
+        return self._of_seeds(descend(vectors, *wanted, self.sizes, self.effort, head_start=start))
+
+    def head_start(self, features: DataFrame, candidates: DataFrame, truth: DataFrame) -> DataFrame:
+        """Matches from each movie's own shelf, and from the others only if the probes' ``truth`` shows the need.
+
+        A round of descent copies a vector some sixty times, and a pass over the shelves two or three times.
+        """
+        seekers, members, cells = self._shelved(features, candidates)
+        huge = F.col("size") > _HEAD_START_SHARDS * _TILE_MEMBERS * self.sizes.vectors
+        members = without(members, cells.where(huge), ["cell"])
+        found = checkpoint(self._at_home(seekers, members))
+        if not reaches_recall(found, truth, self.settings.recall):
+            found = found.union(self._away(seekers, members, cells.where(~huge), found))
+        return _pairs(found)
 
     def in_one_shard(self, candidates: DataFrame) -> DataFrame:
         """Search candidates that fit a single task, where cells would cost more than they save."""
@@ -150,7 +167,8 @@ class _Search:
         """Search each movie's own shelf, and then the shelves that could hold something better than it found."""
         seekers, members, cells = self._shelved(features, candidates)
         found = checkpoint(self._at_home(seekers, members))
-        return _listed_pairs(found.union(self._away(seekers, members, cells, found)))
+        # Matches are lighter as lists, so they are brought together for ranking before they become rows.
+        return _pairs(found.union(self._away(seekers, members, cells, found)).repartition("id"))
 
     def _shelved(self, features: DataFrame, candidates: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
         """The postings of the seeds, those of the candidates, and the maxima of each cell, all with their ``shelf``."""

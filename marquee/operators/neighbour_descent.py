@@ -124,6 +124,12 @@ def descend(
     return _best_pairs(lists, depth)
 
 
+def reaches_recall(lists: DataFrame, truth: DataFrame, recall: float) -> bool:
+    """Whether lists of ``scores`` by ``id`` would end the search, given the probes' exact neighbours."""
+    found, error = _recall(lists, truth)
+    return found - _STANDARD_ERRORS * error >= recall
+
+
 def _best_pairs(lists: DataFrame, depth: int) -> DataFrame:
     best = F.slice(F.arrays_zip("targets", "scores"), 1, depth)
     return lists.select("id", F.inline(best)).toDF("id", "target", "score")

@@ -7,11 +7,13 @@ import pyarrow as pa
 import pytest
 
 from marquee.config import Settings, TaskSizes
+from marquee.operators import neighbour_descent
 from marquee.operators.content_similarity import content_similarity
 from marquee.runtime import checkpoint
 from tests.compare import assert_same_tables
 from tests.disk import shuffled_since
 from tests.matrices import exact_lists
+from tests.test_search_effort import recall_of
 
 
 def catalog(spark, size: int, genre_shares: list[float]):
@@ -45,3 +47,10 @@ def test_lists_are_exact_across_genres_shelves_and_shards(spark, at_once):
     found = content_similarity(features, movies, Settings(neighbours=4, min_similarity=1e-6), TaskSizes(at_once))
     expected = exact_lists(vectors, 4, len(vectors)).drop_columns("shared")
     assert_same_tables(found.toDF(*expected.column_names).toArrow(), expected)
+
+
+def test_approximate_search_needs_no_round_where_the_shelves_give_the_recall(spark, monkeypatch):
+    vectors, features, movies = catalog(spark, 2000, [0.7, 0.3, 0.1, 0.01])
+    monkeypatch.setattr(neighbour_descent, "deal_pools", lambda *_: pytest.fail("a round of descent was run"))
+    found = content_similarity(features, movies, Settings(neighbours=10, approximate=True), TaskSizes(vectors=256))
+    assert recall_of(found.withColumnRenamed("movie_id", "id"), vectors, depth=10, rows=2000) >= 0.9
