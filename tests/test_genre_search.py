@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from marquee.config import Settings, TaskSizes
+from marquee.operators import content_similarity as content
 from marquee.operators import neighbour_descent
 from marquee.operators.content_similarity import content_similarity
 from marquee.runtime import checkpoint
@@ -54,3 +55,14 @@ def test_approximate_search_needs_no_round_where_the_shelves_give_the_recall(spa
     monkeypatch.setattr(neighbour_descent, "deal_pools", lambda *_: pytest.fail("a round of descent was run"))
     found = content_similarity(features, movies, Settings(neighbours=10, approximate=True), TaskSizes(vectors=256))
     assert recall_of(found.withColumnRenamed("movie_id", "id"), vectors, depth=10, rows=2000) >= 0.9
+
+
+def test_new_movies_are_offered_only_to_the_lists_that_they_can_enter(spark, monkeypatch):
+    (vectors, features, movies), settings = catalog(spark, 500, [1.0]), Settings(neighbours=5)
+    stored = checkpoint(content_similarity(features.where("movie_id < 490"), movies, settings))
+    mend_lists, offered = content.mend_lists, []
+    monkeypatch.setattr(content, "mend_lists", lambda *given: offered.append(given[2].count()) or mend_lists(*given))
+    updated = content.update_content_similarity(stored, features, movies, spark.range(490, 500), settings)
+    expected = exact_lists(vectors, 5, len(vectors)).drop_columns("shared")
+    assert_same_tables(updated.toDF(*expected.column_names).toArrow(), expected)
+    assert offered[0] < 200

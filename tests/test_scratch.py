@@ -120,3 +120,7 @@ def test_a_stage_starts_without_the_checkpoints_of_earlier_ones(spark, awkward_d
     with pytest.raises(InterruptedError, match="^0$"):
         full_run.FullRun(awkward_dir, out).run()
     assert out["item_features"].read().count()
+
+
+def test_added_movies_leave_only_the_saved_versions(spark, awkward_dir):
+    assert left_by("add_new_movies", spark, awkward_dir) == 0
