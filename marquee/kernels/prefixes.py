@@ -9,6 +9,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 
 from marquee.functions.scores import TIE_MARGIN
 from marquee.kernels.arrays import runs, spans, unnest
@@ -17,27 +18,72 @@ from marquee.kernels.search import MATCHES, feature_matches
 from marquee.kernels.sparse import BestLists, SparseRows, best_places
 
 SHARED_MATCHES = f"{MATCHES}, shared bigint"
+PACKED_CELLS = "part int, piece int, packed binary"
 
 _QUERIES_AT_ONCE = 256
 _ENTRIES_AT_ONCE = 2**15
 _SLOTS = 2**21
 _SCORE_LEVELS = 256
 _FIRST_BAND = 128
+_BYTES_PER_PIECE = 2**13
+_GOLDEN_RATIO = 0x9E3779B97F4A7C15
+
+
+def pack_cells(cells: pa.Table) -> pa.Table:
+    """The cells of one ``part`` as Parquet, cut into pieces. Without any loss, they take a fifth of what bags do."""
+    part, keys = cells["part"][0], ["id", "floor", "crowded", "weight"]
+    cells = cells.take(np.lexsort([cells[name].to_numpy() for name in ("weight", "crowded", "id")]))
+    # A row has few distinct weights, and each is stored once with all its columns.
+    values = [cells[name].to_numpy() for name in keys]
+    starts = np.flatnonzero(np.append(True, np.any([value[1:] != value[:-1] for value in values], axis=0)))
+    columns = pa.ListArray.from_arrays(np.append(starts, len(cells)).astype(np.int32), cells["column"].combine_chunks())
+    encodings = {"id": "DELTA_BINARY_PACKED", "columns.list.element": "BYTE_STREAM_SPLIT"}
+    bags, sink = cells.select(keys).take(starts).append_column("columns", columns), pa.BufferOutputStream()
+    pq.write_table(bags, sink, compression="zstd", use_dictionary=["floor", "weight"], column_encoding=encodings)
+    data = sink.getvalue().to_pybytes()
+    pieces = [data[start : start + _BYTES_PER_PIECE] for start in range(0, len(data), _BYTES_PER_PIECE)]
+    numbers = np.arange(len(pieces), dtype=np.int32)
+    return pa.table({"part": pa.repeat(part, len(pieces)), "piece": numbers, "packed": pieces})
+
+
+def _cells(rows: pa.Table) -> list[np.ndarray]:
+    """The id, column and weight of every cell in some bags or pieces, its row's floor, and whether it is crowded."""
+    if "packed" in rows.column_names:
+        data = pa.BufferReader(b"".join(rows.sort_by("piece")["packed"].to_pylist()))
+        rows = pq.ParquetFile(data).read(use_threads=False)
+        bags, columns = unnest(rows, "columns")
+        ids, weights = (rows[name].to_numpy()[bags] for name in ("id", "weight"))
+    else:
+        bags, ids, columns, weights = unnest(rows, "cells")
+    return [ids, columns, weights, *(rows[name].to_numpy()[bags] for name in ("floor", "crowded"))]
 
 
 class _Block:
-    """Bags of ``cells`` (id, column, weight), with the rows numbered in the order of their ids."""
+    """Some cells, with the rows numbered in the order of their ids."""
 
     def __init__(self, bags: pa.Table) -> None:
-        ids, columns, weights = (field.to_numpy() for field in pc.list_flatten(bags["cells"]).flatten())
-        sizes, self.ids = pc.list_value_length(bags["cells"]).to_numpy(), np.sort(pc.unique(ids))
+        ids, columns, weights, floors, crowded = _cells(bags)
+        self.ids = np.sort(pc.unique(ids))
         rows, self.floors = pc.index_in(ids, pa.array(self.ids)).to_numpy(), np.empty(len(self.ids))
-        self.floors[rows], crowded = (np.repeat(bags[name].to_numpy(), sizes) for name in ("floor", "crowded"))
+        self.floors[rows] = floors
         prefix, suffix = np.flatnonzero(~crowded), np.flatnonzero(crowded)
         prefix, suffix = prefix[np.argsort(columns[prefix])], suffix[np.lexsort((columns[suffix], rows[suffix]))]
         self.rows, self.columns, self.weights = rows[prefix], columns[prefix], weights[prefix]
         self.suffixes = np.bincount(rows[suffix], minlength=len(self.ids)), columns[suffix], weights[suffix]
         self.suffix_norms = np.sqrt(np.bincount(rows[suffix], weights[suffix] ** 2, len(self.ids)))
+        # Each column of a suffix sets one bit of its row's signature. Those whose bit is taken already are spare.
+        self.signatures, self.heaviest = np.zeros(len(self.ids), np.uint64), np.zeros(len(self.ids))
+        bits = columns[suffix].astype(np.uint64) * _GOLDEN_RATIO >> 58
+        np.bitwise_or.at(self.signatures, rows[suffix], 1 << bits)
+        np.maximum.at(self.heaviest, rows[suffix], weights[suffix])
+        self.spare = self.suffixes[0] - np.bitwise_count(self.signatures)
+
+
+def _overlap_bounds(queries: _Block, index: _Block, askers: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """What the suffixes of each pair add at most, given how many columns their signatures let them share."""
+    common = np.bitwise_count(queries.signatures[askers] & index.signatures[rows])
+    columns = (common + np.minimum(queries.spare[askers], index.spare[rows])) * (common > 0)
+    return columns * queries.heaviest[askers] * index.heaviest[rows]
 
 
 def _rough_cuts(askers: np.ndarray, scores: np.ndarray, count: int, depth: int) -> np.ndarray:
@@ -68,7 +114,9 @@ def _meetings(queries: _Block, index: _Block) -> Iterator[tuple[np.ndarray, ...]
         slots[pairs] = positions
         agreed = slots[pairs]
         distinct = np.flatnonzero(agreed == positions)
-        asker, row = np.divmod(pairs[distinct], len(index.ids))
+        pairs = pairs[distinct]
+        asker = pairs // len(index.ids)
+        asker, row = asker.astype(np.intp), (pairs - asker * len(index.ids)).astype(np.intp)
         yield asker + first, row, np.bincount(agreed, products)[distinct], np.bincount(agreed)[distinct]
 
 
@@ -78,10 +126,12 @@ def _search_shard(queries: _Block, index: _Block, best: BestLists, depth: int) -
     met, found, offered = 0, [], 0
     for asker, row, scores, shared in _meetings(queries, index):
         met, local, floors = met + len(asker), asker - asker[0], best.floors[asker[0] : asker[-1] + 1]
-        cuts = np.maximum(_rough_cuts(local, scores, len(floors), depth + 1), floors) - TIE_MARGIN
         slack = queries.suffix_norms[asker] * index.suffix_norms[row]
-        near = np.flatnonzero(scores + slack >= cuts[local])
-        unsure = near[slack[near] > 0]
+        near = np.flatnonzero(scores + slack >= (floors - TIE_MARGIN)[local])
+        cuts = np.maximum(_rough_cuts(local[near], scores[near], len(floors), depth + 1), floors) - TIE_MARGIN
+        slack = np.minimum(slack[near], _overlap_bounds(queries, index, asker[near], row[near]))
+        hopeful = scores[near] + slack >= cuts[local[near]]
+        near, unsure = near[hopeful], near[hopeful & (slack > 0)]
         more_score, more_shared = suffixes.products(asker[unsure], len(queries.ids) + row[unsure])
         scores[unsure] += more_score
         shared[unsure] += more_shared
@@ -117,8 +167,8 @@ def prefix_matches(
 ) -> Iterator[pa.RecordBatch]:
     """Each query's ``depth`` best among the other rows that share a column with its prefix, by their whole product.
 
-    Rows are bags of cells, ``crowded`` or not, sorted by ``tile`` and ``shard``. A tile's first shard holds its queries
-    with their ``floor``. The others stream past these, so only two shards are ever in memory.
+    Rows are bags of cells, ``crowded`` or not, or pieces of ``pack_cells``, sorted by ``tile`` and ``shard``. A tile's
+    first shard holds its queries with their ``floor``. The others stream past these, so only two are ever in memory.
     """
     for _, shards in groupby(_blocks(batches), itemgetter(0)):
         _, queries = next(shards)

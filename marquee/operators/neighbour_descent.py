@@ -86,8 +86,7 @@ def descend(
     ``fingerprint`` that equal vectors share, and says whether the vector is ``eligible`` as a neighbour. Scores below
     ``floor`` are left out. ``head_start`` gives some first pairs, and is shown the probes' exact neighbours for that.
     """
-    rows, entries = vectors.agg(F.count("*"), F.sum(F.size(space.column))).first()
-    tile_size = max(min(sizes.vectors, sizes.ratings * rows // (entries or 1)), 1)
+    rows, tile_size = _shape(vectors, space, sizes)
     packed = F.arrow_udf(space.pack, "binary")(space.column).alias("packed")
     packed = vectors.select("id", "eligible", F.size(space.column).alias("size"), packed)
     probe = partial(_probe_neighbours, vectors, partial(space.exact, effort=effort), depth, floor, tile_size)
@@ -130,6 +129,18 @@ def reaches_recall(lists: DataFrame, truth: DataFrame, recall: float) -> bool:
     return found - _STANDARD_ERRORS * error >= recall
 
 
+def probe_truth(vectors: DataFrame, depth: int, floor: float, sizes: TaskSizes, effort: Effort) -> DataFrame:
+    """The exact neighbours of the probes among sparse vectors, for measuring another search than the descent."""
+    _, tile_size = _shape(vectors, SPARSE, sizes)
+    return _probe_neighbours(vectors, partial(SPARSE.exact, effort=effort), depth, floor, tile_size)
+
+
+def _shape(vectors: DataFrame, space: Space, sizes: TaskSizes) -> tuple[int, int]:
+    """How many vectors there are, and how many fit one side of a tile."""
+    rows, entries = vectors.agg(F.count("*"), F.sum(F.size(space.column))).first()
+    return rows, max(min(sizes.vectors, sizes.ratings * rows // (entries or 1)), 1)
+
+
 def _best_pairs(lists: DataFrame, depth: int) -> DataFrame:
     best = F.slice(F.arrays_zip("targets", "scores"), 1, depth)
     return lists.select("id", F.inline(best)).toDF("id", "target", "score")
@@ -141,11 +152,12 @@ def _tile_bounds(sizes: TaskSizes) -> tuple[int, int]:
 
 def _probe_neighbours(vectors: DataFrame, kernel: Kernel, depth: int, floor: float, tile_size: int) -> DataFrame:
     """``id``, ``target`` and ``score`` of the exact neighbours of up to ``PROBES`` vectors, which are drawn by hash."""
-    probes = vectors.select("id", F.lit(0).alias("cell")).orderBy(F.xxhash64("id")).limit(PROBES)
+    probes = checkpoint(vectors.select("id", F.lit(0).alias("cell")).orderBy(F.xxhash64("id")).limit(PROBES))
     everyone = vectors.where("eligible").select("id", F.lit(0).alias("cell"))
     plain = vectors.drop("fingerprint", "eligible")
     queries = plain.withColumns({"depth": F.lit(depth), "floor": F.lit(floor), "excluded": F.array("id")})
-    found = search_cells(checkpoint(probes), everyone, queries, plain, kernel, tile_size)
+    queries = queries.join(F.broadcast(probes), "id", "left_semi")
+    found = search_cells(probes, everyone, queries, plain, kernel, tile_size)
     return checkpoint(top_n(found, ["id"], best_first("score", then="target"), depth).drop("rank"))
 
 

@@ -1,11 +1,14 @@
 """Users who rate alike and movies that are rated alike: nearest rows of a sparse matrix by cosine.
 
 Joining the ratings with themselves would write out every pair of a blockbuster's raters. Here a task passes on nothing
-but each row's best neighbours. Exact search is that of ``prefix_search``, and approximate search ``neighbour_descent``.
+but each row's best neighbours. Exact search is that of ``prefix_search``. Approximate search ends that as soon as its
+probes have their recall, or is ``neighbour_descent`` where the matrix is small or its rare columns make too many pairs.
 """
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,10 +16,10 @@ from marquee.config import DEFAULTS, TASK_SIZES, Settings, TaskSizes
 from marquee.functions.scores import TIE_MARGIN, best_first
 from marquee.kernels.effort import UNCOUNTED, Effort
 from marquee.operators.joins import narrow, skew_join, spread_join, without
-from marquee.operators.neighbour_descent import HOPS, descend
+from marquee.operators.neighbour_descent import HOPS, descend, probe_truth, reaches_recall
 from marquee.operators.neighbour_lists import mend_lists
 from marquee.operators.ordering import top_n
-from marquee.operators.prefix_search import exact_matches, uncrowded_matches
+from marquee.operators.prefix_search import exact_matches, sufficient_matches
 from marquee.runtime import checkpoint, result_of
 
 
@@ -112,21 +115,35 @@ def _nearest(
 
     depth, fits = settings.neighbours, F.col("size") <= sizes.block
     if approximate:
-        # Rows that share one rare column have few neighbours in common, so descent is slow to bring them together.
-        # They get a head start where that takes fewer products than a single round.
-        start = uncrowded_matches(entries.where(fits), depth, HOPS * depth, sizes, effort)
-        head_start = None if start is None else lambda _: start
-        # The floor keeps out rows that share nothing.
-        vectors = _vectors(entries.where(fits))
-        found = descend(vectors, depth, TIE_MARGIN, settings.recall, sizes, effort, head_start=head_start)
+        found = _approximate_matches(entries.where(fits), settings, sizes, effort)
         matches = asked_for(found.withColumn("shared", F.lit(None).cast("bigint")))
     else:
         queries = asked_for(entries.where(fits)).withColumn("floor", F.lit(0.0))
         matches = exact_matches(queries, entries.where(fits), depth, sizes, effort)
     if entries.agg(F.count_if(~fits)).first()[0]:
-        matches = matches.unionByName(asked_for(_oversized_matches(entries, sizes.block)))
-    nearest = top_n(matches, ["id"], best_first("score", then="target"), depth)
-    return nearest.select("id", "rank", "target", "score", "shared")
+        matches = matches.drop("rank").unionByName(asked_for(_oversized_matches(entries, sizes.block)))
+    if "rank" not in matches.columns:
+        matches = top_n(matches, ["id"], best_first("score", then="target"), depth)
+    return matches.select("id", "rank", "target", "score", "shared")
+
+
+def _approximate_matches(entries: DataFrame, settings: Settings, sizes: TaskSizes, effort: Effort) -> DataFrame:
+    """Pairs with the wanted recall. Where they are each row's final list, they come with their ``rank``.
+
+    A round of descent copies a vector to every pool that names it, and more rows need more rounds. So the index is
+    searched instead wherever its rare columns take fewer products than a single round.
+    """
+    depth, vectors = settings.neighbours, _vectors(entries)
+    # The floor keeps out rows that share nothing.
+    truth = cache(lambda: probe_truth(vectors, depth, TIE_MARGIN, sizes, effort))
+
+    def suffice(best: DataFrame) -> bool:
+        probed = best.join(F.broadcast(truth().select("id").distinct()), "id")
+        lists = probed.groupBy("id").agg(F.collect_list("score").alias("scores"))
+        return reaches_recall(lists, truth(), settings.recall)
+
+    found = sufficient_matches(entries, depth, HOPS * depth, suffice, sizes, effort)
+    return descend(vectors, depth, TIE_MARGIN, settings.recall, sizes, effort) if found is None else found
 
 
 def _vectors(entries: DataFrame) -> DataFrame:
