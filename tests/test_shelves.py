@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 from marquee.config import TaskSizes
+from marquee.kernels.effort import Effort
 from marquee.operators import vector_search
 from marquee.operators.ratings import PAIR
 from tests.rows import values
@@ -27,3 +28,22 @@ def test_only_users_who_search_on_are_shuffled_again(spark, monkeypatch):
     found = vector_search.best_unseen(by_user.selectExpr("*", "3 AS depth"), by_movie, seen, TaskSizes(vectors=8))
     assert [row[-1] for row in values(found, "user_id", "rank", "movie_id")] == [0, 1, 2] * 97 + [8, 9, 10] * 3
     assert searching == [3]
+
+
+def test_users_who_tie_with_nearly_every_movie_do_not_walk_the_catalog(spark):
+    random, effort = np.random.default_rng(5), Effort(spark)
+    users = random.normal(size=(120, 4)) * np.repeat([0, 1e-12, 1e-10, 1e-9, 1e-8, 1e-7], 20)[:, None]
+    movies = random.normal(size=(8000, 4)) / random.permutation(np.arange(1, 8001))[:, None] ** 0.5
+    known = np.eye(120, 8000, dtype=bool)
+    # This user has seen all the low ids of the first shelf, and must find the next ones elsewhere.
+    known[0, :100] = True
+    by_user, by_movie = (
+        spark.createDataFrame(pa.table({key: range(len(side)), "vector": list(side)}))
+        for key, side in zip(PAIR, (users, movies))
+    )
+    seen, sizes = spark.createDataFrame(pa.table(dict(zip(PAIR, np.nonzero(known))))), TaskSizes(vectors=512)
+    found = vector_search.best_unseen(by_user.selectExpr("*", "10 AS depth"), by_movie, seen, sizes, effort)
+    levels = np.where(known, -np.inf, np.floor(users @ movies.T * 1e9 + 0.5))
+    expected = np.argsort(-levels, kind="stable")[:, :10]
+    assert [row[-1] for row in values(found, "user_id", "rank", "movie_id")] == [*expected.ravel()]
+    assert effort.pairs < 0.15 * levels.size
