@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from math import sqrt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.config import DEFAULTS, TASK_SIZES, TaskSizes
@@ -15,7 +15,7 @@ from marquee.operators.feedback import CLICKED, DISMISSED, WATCHED, reactions
 from marquee.operators.joins import skew_join
 from marquee.operators.ratings import MAX_RATING, MIN_RATING, PAIR, rating_counts
 from marquee.operators.vector_search import best_unseen, with_zero_vectors
-from marquee.runtime import checkpoint, concurrently
+from marquee.runtime import Succession, checkpoint, concurrently
 
 # A user's or movie's bias is estimated as if it also had this many perfectly average ratings.
 _BIAS_PRIOR = 2.0
@@ -30,23 +30,31 @@ def fit_factors(
     """The ``vector`` of every user and of every movie, each side fitted to the other in turn.
 
     MLlib's ALS keeps all ratings of a user or movie in one task. Here a long history is spread over many.
+    Every turn but the first sends each block the vectors that it needs: at most one for each of its ratings.
     """
     cells = checkpoint(cells.select(*PAIR, "rating"))
     if cells.isEmpty():
         vector = F.array().cast("array<double>").alias("vector")
         return cells.select("user_id", vector), cells.select("movie_id", vector)
 
-    def packed(rows: DataFrame) -> BlockMatrix:
-        return BlockMatrix(skew_join(rows, rating_counts(rows), ["user_id"], salt_by="movie_id"), sizes)
+    def packed(rows: DataFrame) -> tuple[BlockMatrix, DataFrame]:
+        matrix = BlockMatrix(skew_join(rows, rating_counts(rows), ["user_id"], salt_by="movie_id"), sizes)
+        return matrix, checkpoint(matrix.movie_routes())
 
-    transposed = cells.toDF("movie_id", "user_id", "rating")
-    by_user, by_movie = concurrently(cells.sparkSession, [lambda: packed(cells), lambda: packed(transposed)])
-    start = F.array(*(F.hash("movie_id", F.lit(factor)) / 2**31 / sqrt(n_factors) for factor in range(n_factors)))
-    movies = cells.select("movie_id").distinct().select(F.col("movie_id").alias("id"), start.alias("vector"))
+    def start(movie_id: Column) -> Column:
+        as_given = movie_id.cast(cells.schema["movie_id"].dataType)
+        return F.array(*(F.hash(as_given, F.lit(factor)) / 2**31 / sqrt(n_factors) for factor in range(n_factors)))
+
+    spark, transposed = cells.sparkSession, cells.toDF("movie_id", "user_id", "rating")
+    packings = concurrently(spark, [lambda: packed(cells), lambda: packed(transposed)])
+    (by_user, movie_routes), (by_movie, user_routes) = packings
+    concurrently(spark, [lambda: by_user.address_rows(user_routes), lambda: by_movie.address_rows(movie_routes)])
+    tastes, traits, movies = Succession(), Succession(), None
     for _ in range(iterations):
-        users = checkpoint(by_user.fit_rows(movies, objective))
-        movies = checkpoint(by_movie.fit_rows(users, objective))
-    return users.toDF("user_id", "vector"), movies.toDF("movie_id", "vector")
+        fitted = by_user.start_rows(start, objective) if movies is None else by_user.fit_rows(movies, objective)
+        users = tastes.advance(fitted)
+        movies = traits.advance(by_movie.fit_rows(users, objective))
+    return users.drop("blocks").toDF("user_id", "vector"), movies.drop("blocks").toDF("movie_id", "vector")
 
 
 def _attach(pairs: DataFrame, values: DataFrame, side: str, name: str) -> DataFrame:
